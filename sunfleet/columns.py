@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 WEATHER_FEATURES = ("radiation", "temperature", "humidity")
-MONTH_FLAGS = tuple(f"month_{month}" for month in range(1, 13))
+MONTH_FLAGS = {f"month_{month}": month for month in range(1, 13)}
 FEATURES = (*WEATHER_FEATURES, *MONTH_FLAGS, "hour_cos")
 
 # Gaps in these are filled with a mean; a row without radiation is dropped instead.

@@ -57,6 +57,11 @@ def month_start(ts: str) -> str:
     return f"trunc(date({ts}), 'month')"
 
 
+def epoch_micros(ts: str) -> str:
+    """Microseconds since 1970, without passing through the session's time zone."""
+    return f"(({ts} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND)"
+
+
 def hour_number(ts: str) -> str:
     """Whole clock hours since 1970."""
     return f"(unix_date(date({ts})) * 24L + hour({ts}))"

@@ -11,7 +11,8 @@ from sunfleet.models.data import TrainingData
 from sunfleet.models.family import MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
 from sunfleet.models.level_wise import grow_nodes, pack_trees
 from sunfleet.models.model import LINEAR_TYPE, TreeModel
-from sunfleet.models.scoring import Scorer
+from sunfleet.models.scoring import Scorer, data_scorer
+from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all
 from sunfleet.workspace import materialize
@@ -41,14 +42,14 @@ class GradientBoosting(InTaskFamily):
         start = np.clip(sample.label.mean(), sample.label.min(), sample.label.max())
         residual = sample.label - start
         for number in range(self.n_trees):
-            tree = grow_trees(features, residual, sample.weights, params["max_depth"], number)
+            tree = grow_trees(features, residual, np.ones((1, len(residual))), params["max_depth"], number)
             residual = residual - self.learning_rate * next(tree.values_at(features.matrix, [np.inf]))[0]
             parts.append(tree._replace(value=start + self.n_trees * self.learning_rate * tree.value))
         return TreeModel(parts)
 
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
         asked, measured = Lookup.measured(tasks.selectExpr(*TASK_KEYS), "collect_set(candidate) AS candidates")
-        rows = asked.attach(data.training_rows, ["plant_id"]).where("segment <= fold_no")
+        rows = asked.attach(data.scaled_training_rows(), ["plant_id"]).where("segment <= fold_no")
         return union_all(
             self._boost(rows.where(f"candidate = {number}"), data.features, self.grid[number]["max_depth"])
             for number in measured["candidates"] or [0]
@@ -56,7 +57,7 @@ class GradientBoosting(InTaskFamily):
 
     def _boost(self, rows: DataFrame, features: Sequence[str], max_depth: int) -> DataFrame:
         starts = Lookup.of(summarize(rows, TASK_KEYS, f"{steady_mean('generation')} AS start", "count(*) AS n_rows"))
-        carried = ["row_id", *features]
+        carried = ["row_id", *compact(features)]
         rows = starts.attach(rows, TASK_KEYS).selectExpr(*TASK_KEYS, *carried, "generation - start AS label")
         trees = []
         for number in range(self.n_trees):
@@ -64,7 +65,7 @@ class GradientBoosting(InTaskFamily):
             draws = rows.selectExpr("*", f"{number} AS tree", "1 AS weight")
             trees.append(materialize(grow_nodes(draws, [*TASK_KEYS, "tree"], features, max_depth)))
             models = pack_trees(trees[-1], TASK_KEYS).selectExpr("*", f"CAST(NULL AS {LINEAR_TYPE}) AS linear")
-            scored = Scorer(models, TASK_KEYS, sizes=starts, features=features).predict(rows, *carried, "label")
+            scored = Scorer(models, None, TASK_KEYS, sizes=starts, features=features).predict(rows, *carried, "label")
             rows = scored.selectExpr(*TASK_KEYS, *carried, f"label - {self.learning_rate}D * predicted AS label")
         nodes = starts.attach(union_all(trees), TASK_KEYS).selectExpr(
             "* EXCEPT (node_value)", f"start + {self.n_trees * self.learning_rate}D * node_value AS node_value"
@@ -84,7 +85,7 @@ def learning_curves(data: TrainingData, models: DataFrame) -> DataFrame:
         is_test = chunk["segment"].to_numpy() > last_training_segment
         return {"round_no": np.arange(len(stages)), "train_error": squares @ ~is_test, "test_error": squares @ is_test}
 
-    errors = Scorer(models, sizes=data.plants, features=data.features).apply(
+    errors = data_scorer(data, models).apply(
         data.rows, ["row_id", "segment", "generation"], staged_errors, "round_no int, train_error double, test_error double"
     )
     return summarize(

@@ -9,9 +9,10 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 
 from sunfleet.columns import FEATURES, MODEL_MEASURES
-from sunfleet.operators.features import fill_gaps, weather_means, with_calendar_features
+from sunfleet.operators.features import compact, fill_gaps, weather_means, with_calendar, with_month_flags
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.scaling import fit_scalers, scale
+from sunfleet.operators.relational import spread
+from sunfleet.operators.scaling import fit_scalers, scale, scale_compact
 from sunfleet.operators.splits import TimeSplit, usable_rows
 from sunfleet.workspace import materialize
 
@@ -21,19 +22,28 @@ if TYPE_CHECKING:
 HISTORY_COLUMNS = ("row_id", "plant_id", "ts", *MODEL_MEASURES)
 
 
+def working_copy(history: DataFrame) -> DataFrame:
+    """The part of the history that models need, stored for work that passes over it many times."""
+    rows = history.where("radiation IS NOT NULL").selectExpr(*HISTORY_COLUMNS)
+    return materialize(spread(rows, "plant_id", "month(ts)"))
+
+
 def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) -> tuple[DataFrame, Lookup]:
-    """The usable rows with their unscaled features and `segment`, and their plants' `n_rows` and `n_train`.
+    """The usable rows with their features in compact form and `segment`, and their plants' `n_rows` and `n_train`.
 
     Plants with fewer than `min_rows` are left out. Cuts and means reach the rows in a single join.
     """
     rows = usable_rows(history).selectExpr(*HISTORY_COLUMNS)
     plants = Lookup.of(split.cuts(rows).where(f"n_rows >= {min_rows}").join(weather_means(history), "plant_id"))
-    return with_calendar_features(fill_gaps(split.assign(rows, plants))), plants.select("plant_id", "n_rows", "n_train")
+    return with_calendar(fill_gaps(split.assign(rows, plants))), plants.select("plant_id", "n_rows", "n_train")
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Cleaned, split and scaled rows, with each plant's sizes and scaler. No plant has over `largest` training rows."""
+    """Cleaned and split rows, with each plant's sizes and scaler. No plant has over `largest` training rows.
+
+    `rows` holds the features unscaled and in compact form. They are scaled where they are used.
+    """
 
     rows: DataFrame
     plants: Lookup
@@ -58,15 +68,14 @@ class TrainingData:
         rows, plants = clean_and_split(history, split, max(min_rows, split.min_rows))
         if steps:
             rows = steps.fit(rows).transform(rows)
-        rows = rows.selectExpr("row_id", "plant_id", "ts", "segment", "split_name", "generation", *features)
+        rows = rows.selectExpr("row_id", "plant_id", "ts", "segment", "generation", *compact(features))
+        if steps or not plants.is_small:
+            # Every later pass would repeat the steps, or the shuffle that joined the plants.
+            rows = materialize(rows)
         scalers, measured = Lookup.measured(
             fit_scalers(rows.where(f"NOT {split.is_test}"), features), "coalesce(max(n_train), 0) AS largest"
         )
-        return cls(scale(rows, scalers, features), plants, scalers, split, features, measured["largest"])
-
-    def stored(self) -> TrainingData:
-        """The same data with its rows computed once, for work that passes over them several times."""
-        return replace(self, rows=materialize(self.rows))
+        return cls(rows, plants, scalers, split, features, measured["largest"])
 
     def only(self, plants: Lookup) -> TrainingData:
         """The data of some of its plants."""
@@ -80,3 +89,11 @@ class TrainingData:
     @property
     def test_rows(self) -> DataFrame:
         return self.rows.where(self.split.is_test)
+
+    def scaled(self) -> DataFrame:
+        """All rows with `split_name` and a scaled column for every feature."""
+        return scale(with_month_flags(self.rows), self.scalers, self.features).selectExpr("*", self.split.split_name)
+
+    def scaled_training_rows(self) -> DataFrame:
+        """The training rows, scaled and still in compact form, for fits that work by aggregation."""
+        return scale_compact(self.training_rows, self.scalers, self.features)

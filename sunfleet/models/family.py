@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from sunfleet.models.data import TrainingData
 from sunfleet.models.model import MODEL_SCHEMA, LinearModel, TreeModel, build_table, feature_matrix
-from sunfleet.models.scoring import Scorer
+from sunfleet.models.scoring import data_scorer
 from sunfleet.operators.relational import no_rows, summarize, union_all
 from sunfleet.session import ship_package, task_slots, wide_partitions
 from sunfleet.workspace import materialize
@@ -26,6 +26,9 @@ ERRORS_SCHEMA = f"{_TASK_SCHEMA}, fit_error double, valid_error double, error st
 # Twenty years of hourly rows fit well within this. Larger plants are fitted across the cluster.
 MAX_ROWS_IN_TASK = 250_000
 
+# Random draws start from this, so they depend neither on partitioning or retries nor on the other plants.
+HOUR_HASH = "xxhash64(plant_id, ts)"
+
 Params = Mapping[str, float]
 
 
@@ -49,7 +52,7 @@ class ModelFamily(ABC):
             "plant_id", f"explode(sequence(0, {data.split.n_folds - 1})) AS fold_no"
         ).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
         fitted = materialize(self.fit(data, tasks))
-        scorer = Scorer(fitted.where("error IS NULL"), by=TASK_KEYS[1:], sizes=data.plants, features=data.features)
+        scorer = data_scorer(data, fitted.where("error IS NULL"), *TASK_KEYS[1:])
         errors = summarize(
             scorer.segment_errors(data.training_rows),
             TASK_KEYS,
@@ -66,12 +69,12 @@ class ModelFamily(ABC):
 
 
 class Sample(NamedTuple):
-    """A plant's rows in time order: features × rows, the label, the segments, and trees × rows of bootstrap weights."""
+    """A plant's rows in time order: scaled features × rows, the label, the segments, and a hash of plant and time."""
 
     matrix: np.ndarray
     label: np.ndarray
     segment: np.ndarray
-    weights: np.ndarray
+    hour_hash: np.ndarray
 
     def up_to(self, segment: int) -> "Sample":
         n_rows = np.searchsorted(self.segment, segment, side="right")
@@ -98,10 +101,6 @@ class InTaskFamily(ModelFamily):
         """Each candidate's predictions for a matrix. Override it if the candidates can share work."""
         return (self.fit_sample(sample, params).predict(matrix) for params in self.grid)
 
-    def with_weights(self, rows: DataFrame) -> DataFrame:
-        """Add `weights`: how often each tree draws the row."""
-        return rows.selectExpr("*", "array(1Y) AS weights")
-
     def fit(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
         features = list(data.features)
 
@@ -150,10 +149,11 @@ class InTaskFamily(ModelFamily):
             if not len(rows) or not len(own_tasks):
                 return schema.empty_table()
             rows = rows.sort_by([("segment", "ascending"), ("ts", "ascending"), ("row_id", "ascending")])
-            weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T
-            sample = Sample(feature_matrix(rows, features), rows["generation"].to_numpy(), rows["segment"].to_numpy(), weights)
+            matrix = feature_matrix(rows, features, own_tasks["ranges"][0])
+            sample = Sample(matrix, *(rows[name].to_numpy() for name in ("generation", "segment", "hour_hash")))
             try:
-                return pa.concat_tables([build_table(schema, run_task(sample, task), task) for task in own_tasks.to_pylist()])
+                asked = own_tasks.drop_columns("ranges").to_pylist()
+                return pa.concat_tables([build_table(schema, run_task(sample, task), task) for task in asked])
             except MemoryError:
                 raise
             except Exception as error:
@@ -163,6 +163,7 @@ class InTaskFamily(ModelFamily):
         ship_package(spark)
         # Fitting takes far longer than shuffling, so many small partitions balance the load best.
         n_partitions = max(wide_partitions(spark), 4 * task_slots(spark))
-        rows = self.with_weights(data.training_rows.drop("split_name"))
+        rows = data.training_rows.selectExpr("*", f"{HOUR_HASH} AS hour_hash")
+        tasks = data.scalers.select("plant_id", "ranges").attach(tasks, ["plant_id"])
         plants, own_tasks = (side.repartition(n_partitions, "plant_id").groupBy("plant_id") for side in (rows, tasks))
         return plants.cogroup(own_tasks).applyInArrow(run_plant, output)

@@ -1,7 +1,8 @@
 """One forest for the whole fleet, so that plants too young for a model of their own get predictions too.
 
 Generation is divided by each plant's training peak, which lets plants of all sizes share the trees. This is a
-single large fit, so it is left to Spark ML.
+single large fit, so it is left to Spark ML. Spark ML caches its input and passes over it once per level, so the
+rows are first reduced to weighted cells of a grid, whose number does not grow with the history.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from sunfleet import storage
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
 from sunfleet.models.forests import SEED
+from sunfleet.operators.features import with_month_flags
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
-from sunfleet.session import run_together, wide_partitions
+from sunfleet.operators.scaling import scale
+from sunfleet.session import run_together, task_slots
 from sunfleet.workspace import materialize
 
+# Into how many steps the grid cuts each scaled measure. With months and hours it has under two million cells.
+_GRID_STEPS = {"radiation": 63, "temperature": 11, "humidity": 11}
+
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.fillna(0, list(FEATURES)))
@@ -34,27 +40,37 @@ class FleetForest:
     plants: Lookup
 
     @classmethod
-    def fit(
-        cls, data: TrainingData, n_trees: int = 20, max_depth: int = 10, max_bins: int = 64, seed: int = SEED
-    ) -> FleetForest:
+    def fit(cls, data: TrainingData, n_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> FleetForest:
         """Fit on the training rows of all plants whose peak is positive."""
         peaks = summarize(data.training_rows, ["plant_id"], "max(generation) AS peak").where("peak > 0")
         plants = Lookup.of(data.scalers.table.join(peaks, "plant_id"))
         if not plants.n_rows:
             return cls(None, plants)
-        rows = plants.select("plant_id", "peak").attach(data.training_rows, ["plant_id"])
-        rows = rows.selectExpr("row_id", "generation / peak AS label", *FEATURES)
+        grid = [f"rint({name} * {steps}) / {steps} AS {name}" for name, steps in _GRID_STEPS.items()]
+        cells = summarize(
+            plants.select("plant_id", "peak").attach(data.scaled_training_rows(), ["plant_id"]),
+            [*grid, "hour_cos", "month"],
+            "count(*) AS weight",
+            "round(avg(generation / peak), 9) AS label",
+        )
+        # Spark ML draws its bootstrap by position, so a fixed layout makes reruns agree.
+        cell = [*_GRID_STEPS, "hour_cos", "month"]
+        cells = materialize(cells.repartition(task_slots(cells.sparkSession), *cell).sortWithinPartitions(*cell))
         regressor = RandomForestRegressor(
-            numTrees=n_trees, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all", seed=seed
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            maxBins=max(_GRID_STEPS.values()) + 1,
+            featureSubsetStrategy="all",
+            weightCol="weight",
+            seed=seed,
         )
-        # Every level of the trees waits for its slowest task, so the rows are dealt out evenly first.
-        even = materialize(rows.repartition(wide_partitions(rows.sparkSession), "row_id").sortWithinPartitions("row_id"))
-        return cls(regressor.fit(_with_vector(even)), plants)
+        return cls(regressor.fit(_with_vector(with_month_flags(cells))), plants)
 
-    def predict(self, scaled_rows: DataFrame) -> DataFrame:
-        """The rows of the plants served, with their `peak` and `predicted` generation."""
-        rows = self.plants.select("plant_id", "peak").attach(scaled_rows, ["plant_id"])
-        shares = self.forest.transform(_with_vector(rows)) if self.forest else rows.selectExpr("*", "0D AS prediction")
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The rows of the plants served, with `predicted` generation. They hold unscaled features in compact form."""
+        served = self.plants.select("plant_id", "peak").attach(rows, ["plant_id"])
+        scaled = scale(with_month_flags(served), self.plants)
+        shares = self.forest.transform(_with_vector(scaled)) if self.forest else served.selectExpr("*", "0D AS prediction")
         return shares.selectExpr(*rows.columns, "prediction * peak AS predicted")
 
     def save(self, path: str) -> None:

@@ -2,31 +2,36 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunfleet.columns import FOREST_MODEL, TREE_MODEL
 from sunfleet.models.cart import MAX_DEPTH, grow_forest
 from sunfleet.models.data import TrainingData
-from sunfleet.models.family import MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
+from sunfleet.models.family import HOUR_HASH, MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
 from sunfleet.models.level_wise import grow_nodes, node_depth, pack_trees
 from sunfleet.models.model import TreeModel, mean_of_trees
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
+from sunfleet.session import ship_package
+from sunfleet.workspace import materialize
 
 # The standard search grid and seed.
 DEPTHS = (5, 7, 10, 12, 15, 20)
 FOREST_SIZES = (1, 2, 5, 10, 15, 20)
 SEED = 42
 
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
-def _poisson_draw(uniform_hash: str) -> str:
-    """SQL that turns a uniform 32-bit hash into a Poisson(1) count."""
-    shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
-    steps = (f"WHEN {uniform_hash} < {int(share * 2**32) - 2**31} THEN {count}Y" for count, share in enumerate(shares))
-    return f"CASE {' '.join(steps)} ELSE 8Y END"
+
+def bootstrap_weights(hour_hash: np.ndarray, n_trees: int, seed: int) -> np.ndarray:
+    """How often each tree draws each row: a Poisson bootstrap (Oza and Russell, 2001), by multiplicative hashing."""
+    multipliers = np.random.PCG64(seed).random_raw(n_trees) | np.uint64(1)
+    uniform = multipliers[:, None] * hour_hash.view(np.uint64) / 2.0**64
+    return np.searchsorted(_POISSON_STEPS, uniform).astype(np.int8)
 
 
 class RandomForest(InTaskFamily):
@@ -50,20 +55,13 @@ class RandomForest(InTaskFamily):
         self.depths, self.sizes, self.seed, self.max_rows_in_task = sorted(depths), sorted(sizes), seed, max_rows_in_task
         self.grid = [{"max_depth": depth, "n_trees": size} for depth in self.depths for size in self.sizes]
 
-    def with_weights(self, rows: DataFrame) -> DataFrame:
-        """A Poisson bootstrap (Oza and Russell, 2001) of the plant's hours.
-
-        The draws are hashes, so they depend neither on partitioning or retries nor on the other plants.
-        """
-        draws = ", ".join(_poisson_draw(f"draw_{tree}") for tree in range(self.sizes[-1]))
-        return (
-            rows.selectExpr("*", f"xxhash64({self.seed}, plant_id, ts) AS hour_hash")
-            .selectExpr("*", *(f"hash(hour_hash, {tree}) AS draw_{tree}" for tree in range(self.sizes[-1])))
-            .selectExpr(*rows.columns, f"array({draws}) AS weights")
-        )
+    def weights(self, hour_hash: np.ndarray, n_trees: int) -> np.ndarray:
+        """Trees × rows: how often each tree draws each row."""
+        return bootstrap_weights(hour_hash, n_trees, self.seed)
 
     def fit_sample(self, sample: Sample, params: Params) -> TreeModel:
-        return grow_forest(sample.matrix, sample.label, sample.weights[: params["n_trees"]], params["max_depth"])
+        weights = self.weights(sample.hour_hash, params["n_trees"])
+        return grow_forest(sample.matrix, sample.label, weights, params["max_depth"])
 
     def predict_grid(self, sample: Sample, matrix: np.ndarray) -> Iterator[np.ndarray]:
         largest = self.fit_sample(sample, self.grid[-1])
@@ -72,6 +70,13 @@ class RandomForest(InTaskFamily):
             yield from (mean_of_trees(values[:size]) for size in self.sizes)
 
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
+        @F.arrow_udf("array<tinyint>")
+        def row_weights(hour_hash: pa.Array) -> pa.Array:
+            weights = self.weights(hour_hash.to_numpy(), self.sizes[-1]).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(weights) + 1, self.sizes[-1]), weights)
+
+        ship_package(tasks.sparkSession)
+        rows = materialize(data.scaled_training_rows().withColumn("weights", row_weights(F.expr(HOUR_HASH))))
         fold = ["plant_id", "fold_no"]
         asked, measured = Lookup.measured(
             tasks.selectExpr(*TASK_KEYS, *(f"int({self.params}['{name}']) AS {name}" for name in self.grid[0])),
@@ -79,7 +84,7 @@ class RandomForest(InTaskFamily):
         )
         forests = Lookup.of(summarize(asked.table, fold, "max(n_trees) AS n_trees"))
         draws = (
-            forests.attach(self.with_weights(data.training_rows), ["plant_id"])
+            forests.attach(rows, ["plant_id"])
             .where("segment <= fold_no")
             .selectExpr("*", "generation AS label", "posexplode(slice(weights, 1, n_trees)) AS (tree, weight)")
             .where("weight > 0")
@@ -101,5 +106,5 @@ class DecisionTree(RandomForest):
     def __init__(self, depths: Sequence[int] = DEPTHS, max_rows_in_task: int = MAX_ROWS_IN_TASK):
         super().__init__(depths, sizes=[1], max_rows_in_task=max_rows_in_task)
 
-    def with_weights(self, rows: DataFrame) -> DataFrame:
-        return InTaskFamily.with_weights(self, rows)
+    def weights(self, hour_hash: np.ndarray, n_trees: int) -> np.ndarray:
+        return np.ones((n_trees, len(hour_hash)), dtype=np.int8)

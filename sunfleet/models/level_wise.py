@@ -3,7 +3,8 @@
 Each level is one pass that sums the label per node and feature value, and a window over those sums that picks each
 node's split. The rules are those of `sunfleet.models.cart`, so both give the same trees.
 
-Rows have the columns that identify their tree, a `weight`, a `label` and features scaled to lie from 0 to 1.
+Rows have the columns that identify their tree, a `weight`, a `label`, and features in compact form that are
+scaled to lie from 0 to 1.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import MONTH_FLAGS
 from sunfleet.functions import literals
 from sunfleet.models.cart import MIN_GAP, NOISE, TIE_TOLERANCE
+from sunfleet.operators.features import compact, measured
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all, with_columns
 from sunfleet.workspace import materialize
@@ -37,17 +39,20 @@ def _node_figures(moments: str) -> str:
     return f"struct({mean} AS node_value, {moments}.n AS weight, {impurity} AS impurity)"
 
 
+def _flag_month(features: Sequence[str]) -> str:
+    """SQL for the month that `feature_no` stands for."""
+    return f"array({', '.join(str(MONTH_FLAGS.get(name, -1)) for name in features)})[feature_no]"
+
+
 def _value_cells(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The label's moments per key, `feature_no` and cell of values from `lo` to `hi`.
 
     A cell is `MIN_GAP` wide, so no threshold can fall inside one, and a feature has at most ten million of them
-    however many rows there are. The month flags are aggregated as one bit mask and taken apart afterwards.
+    however many rows there are. The month is aggregated once and then spelled out as its flags.
     """
-    flags = [number for number, name in enumerate(features) if name in MONTH_FLAGS]
-    ordered = [number for number in range(len(features)) if number not in flags]
-    mask = " + ".join(f"{features[number]} * {2**bit}" for bit, number in enumerate(flags))
-    values = [features[number] for number in ordered] + ([mask] if flags else [])
-    numbers = [f"array({number})" for number in ordered] + [f"array({', '.join(map(str, flags))})"]
+    values = compact(features)
+    numbers = [f"array({features.index(name)})" for name in values[:-1]]
+    flags = f"array({', '.join(str(number) for number, name in enumerate(features) if name in MONTH_FLAGS)})"
     cells = summarize(
         rows.selectExpr(*keys, "weight", "label", f"posexplode(array({', '.join(values)})) AS (slot, value)"),
         [*keys, "slot", f"floor(value / {MIN_GAP}) AS cell"],
@@ -55,9 +60,9 @@ def _value_cells(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
         "max(value) AS hi",
         *_ROW_MOMENTS,
     )
-    return cells.selectExpr("*", f"posexplode(array({', '.join(numbers)})[slot]) AS (bit, feature_no)").selectExpr(
-        "* EXCEPT (slot, bit, lo, hi)",
-        *(f"if(slot < {len(ordered)}, {end}, double(getbit(bigint(lo), bit))) AS {end}" for end in ("lo", "hi")),
+    return cells.selectExpr("*", f"explode(array({', '.join([*numbers, flags])})[slot]) AS feature_no").selectExpr(
+        "* EXCEPT (slot, lo, hi)",
+        *(f"if(slot < {len(numbers)}, {end}, double(lo = {_flag_month(features)})) AS {end}" for end in ("lo", "hi")),
     )
 
 
@@ -114,8 +119,10 @@ def grow_nodes(
     roots = summarize(rows, keys, *_ROW_MOMENTS).selectExpr(*keys, f"struct({', '.join(_MOMENTS)}) AS moments")
     roots = roots.selectExpr(*keys, "0 AS node", f"{_node_figures('moments')} AS figures")
 
-    carried = [*keys, "weight", "label", *features]
-    descend = f"2 * node + if(array({', '.join(features)})[feature_no] <= threshold, 1, 2) AS node"
+    carried = [*keys, "weight", "label", *compact(features)]
+    values = " ".join(f"WHEN {features.index(name)} THEN {name}" for name in measured(features))
+    value = f"CASE feature_no {values} ELSE double(month = {_flag_month(features)}) END"
+    descend = f"2 * node + if({value} <= threshold, 1, 2) AS node"
     placed, levels = rows.selectExpr(*carried, "0 AS node"), []
     while True:
         level = Lookup.of(best_splits(placed, node_key, features, binned))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sunfleet.columns import MONTH_FLAGS
 from sunfleet.sources.tables import NODES_TYPE
 
 # The term without a feature is the intercept.
@@ -140,9 +141,19 @@ def load_model(rows: pa.Table, features: Sequence[str]) -> TreeModel | LinearMod
     return TreeModel([Trees.from_arrow(nodes.values, features) for nodes in rows["nodes"]])
 
 
-def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    """Features × rows, with NaN for missing values."""
-    return np.array([rows[name].to_numpy() for name in features], dtype=np.float64)
+def feature_matrix(rows: pa.Table, features: Sequence[str], ranges: pa.ListScalar | None) -> np.ndarray:
+    """Features × rows from their compact form, scaled if a scaler's ranges are given.
+
+    Missing values are NaN, and so is a feature that the scaler does not list.
+    """
+    month = rows["month"].to_numpy()
+    columns = [month == MONTH_FLAGS[name] if name in MONTH_FLAGS else rows[name].to_numpy() for name in features]
+    matrix = np.array(columns, dtype=np.float64)
+    if ranges is None:
+        return matrix
+    bounds = {entry["feature"]: (entry["lo"], entry["hi"]) for entry in ranges.as_py()}
+    lo, hi = np.array([bounds.get(name, (None, None)) for name in features], dtype=np.float64).T[:, :, None]
+    return (matrix - lo) / np.where(hi == lo, 1, hi - lo)
 
 
 def build_table(schema: pa.Schema, columns: dict, constants: dict) -> pa.Table:

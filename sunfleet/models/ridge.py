@@ -9,21 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunfleet.columns import MONTH_FLAGS
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import FITTED_SCHEMA, ModelFamily
 from sunfleet.models.model import LinearModel, build_table
+from sunfleet.operators.features import measured
 from sunfleet.operators.relational import summarize
 from sunfleet.session import ship_package
 
 
-def _solve(segments: list[dict], n_features: int, alpha: float) -> LinearModel:
-    """The penalized least-squares fit from the sums of products of 1, the features and the label."""
-    lowest, highest = min(part["lowest"] for part in segments), max(part["highest"] for part in segments)
+def _all_products(sums: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """For each row of sums, the matrix of summed products of 1, all features and the label.
+
+    A row covers one month, in which that month's flag is the constant 1 and the other flags are 0.
+    """
+    terms, wanted = [None, *measured(features), "generation"], [None, *features, "generation"]
+    products = np.zeros((len(sums), len(terms), len(terms)))
+    upper, lower = np.triu_indices(len(terms))
+    products[:, upper, lower] = products[:, lower, upper] = sums["products"].to_pylist()
+    spelled_out = np.array(
+        [
+            [[term == (None if MONTH_FLAGS.get(name) == month else name) for term in terms] for name in wanted]
+            for month in sums["month"].to_pylist()
+        ]
+    )
+    return spelled_out @ products @ spelled_out.mT
+
+
+def _solve(products: np.ndarray, lowest: float, highest: float, alpha: float) -> LinearModel:
+    """The penalized least-squares fit from the summed products, for a label from `lowest` to `highest`."""
+    n_features = len(products) - 2
     if lowest == highest:
         return LinearModel(lowest, np.zeros(n_features))
-    products = np.zeros((n_features + 2, n_features + 2))
-    products[np.triu_indices_from(products)] = np.sum([part["products"] for part in segments], axis=0)
-    products += np.triu(products, 1).T
     solution = np.linalg.solve(products[:-1, :-1] + np.diag([0] + [alpha] * n_features), products[:-1, -1])
     return LinearModel(solution[0], solution[1:])
 
@@ -48,21 +65,23 @@ class Ridge(ModelFamily):
         schema = to_arrow_schema(StructType.fromDDL(FITTED_SCHEMA))
 
         def solve_plant(sums: pa.Table, own_tasks: pa.Table) -> pa.Table:
-            segments, fitted = sums.sort_by("segment").to_pylist(), [schema.empty_table()]
+            sums, fitted = sums.sort_by([("segment", "ascending"), ("month", "ascending")]), [schema.empty_table()]
+            products = _all_products(sums, features)
+            segment, lowest, highest = (sums[name].to_numpy() for name in ("segment", "lowest", "highest"))
             for task in own_tasks.to_pylist():
-                fitting = [part for part in segments if part["segment"] <= task["fold_no"]]
+                fits, alpha = segment <= task["fold_no"], grid[task["candidate"]]["alpha"]
                 try:
-                    model = _solve(fitting, len(features), grid[task["candidate"]]["alpha"])
+                    model = _solve(products[fits].sum(axis=0), lowest[fits].min(), highest[fits].max(), alpha)
                     fitted.append(build_table(schema, model.to_columns(features), task))
                 except np.linalg.LinAlgError as error:
                     fitted.append(build_table(schema, {}, task | {"error": repr(error)}))
             return pa.concat_tables(fitted)
 
         ship_package(tasks.sparkSession)
-        pairs = combinations_with_replacement(["1D", *features, "generation"], 2)
+        pairs = combinations_with_replacement(["1D", *measured(features), "generation"], 2)
         sums = summarize(
-            data.training_rows.fillna(0, features),
-            ["plant_id", "segment"],
+            data.scaled_training_rows().fillna(0, measured(features)),
+            ["plant_id", "segment", "month"],
             f"array({', '.join(f'sum({first} * {second})' for first, second in pairs)}) AS products",
             "min(generation) AS lowest",
             "max(generation) AS highest",

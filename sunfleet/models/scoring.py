@@ -1,7 +1,7 @@
 """Applying a table of models to a table of rows.
 
 Rows and models meet in a cogroup, so neither is broadcast or collected. A key with many rows is cut into chunks
-that each get a copy of its models.
+that each get a copy of its models. Scalers travel with the models, so the rows are shuffled only once, and narrow.
 """
 
 from collections import defaultdict
@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunfleet.columns import FEATURES
+from sunfleet.models.data import TrainingData
 from sunfleet.models.model import LinearModel, TreeModel, build_table, feature_matrix, load_model, mean_of_trees
+from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup, split_hot_keys
 from sunfleet.session import ship_package, wide_partitions
 
@@ -29,11 +31,13 @@ ModelFunction = Callable[[TreeModel | LinearModel, np.ndarray, pa.Table], dict]
 class Scorer:
     """Scores each row with the `models` that agree with it `on` some columns.
 
+    Rows hold the features in compact form, and are scaled with their plant's scaler unless `scalers` is None.
     Several models of one key differ in the `by` columns. `sizes` may give each key's `n_rows`, or an upper bound
     of it, which saves counting them.
     """
 
     models: DataFrame
+    scalers: Lookup | None
     on: Sequence[str] = ("plant_id",)
     by: Sequence[str] = ()
     sizes: Lookup | None = None
@@ -77,7 +81,8 @@ class Scorer:
         def score_chunk(chunk: pa.Table, parts: pa.Table) -> pa.Table:
             if not len(chunk) or not len(parts):
                 return arrow_schema.empty_table()
-            matrix, by_model = feature_matrix(chunk, features), defaultdict(list)
+            matrix = feature_matrix(chunk, features, parts["ranges"][0] if "ranges" in parts.column_names else None)
+            by_model = defaultdict(list)
             for place, key in enumerate(parts.select(keys).to_pylist()):
                 by_model[tuple(key.items())].append(parts.slice(place, 1))
             models = {key: load_model(pa.concat_tables(own), features) for key, own in by_model.items()}
@@ -86,16 +91,19 @@ class Scorer:
             )
 
         ship_package(rows.sparkSession)
-        sides = split_hot_keys(
-            rows.selectExpr(*self.on, *inputs, *features),
-            self.models.selectExpr(*keys, "nodes", "linear"),
-            self.on,
-            self.rows_per_chunk,
-            self.sizes,
-        )
+        models = self.models.selectExpr(*keys, "nodes", "linear")
+        if self.scalers:
+            models = self.scalers.select("plant_id", "ranges").attach(models, ["plant_id"])
+        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]))
+        sides = split_hot_keys(rows, models, self.on, self.rows_per_chunk, self.sizes)
         group, n_partitions = [*self.on, "chunk"], wide_partitions(rows.sparkSession)
-        chunks, models = (side.repartition(n_partitions, *group).groupBy(*group) for side in sides)
-        return chunks.cogroup(models).applyInArrow(score_chunk, schema)
+        chunks, copies = (side.repartition(n_partitions, *group).groupBy(*group) for side in sides)
+        return chunks.cogroup(copies).applyInArrow(score_chunk, schema)
+
+
+def data_scorer(data: TrainingData, models: DataFrame, *by: str) -> Scorer:
+    """A scorer for rows of the data that the models were fitted on."""
+    return Scorer(models, data.scalers, by=by, sizes=data.plants, features=data.features)
 
 
 def _fields(frame: DataFrame, names: Sequence[str], further: str) -> str:

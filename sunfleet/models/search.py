@@ -9,7 +9,7 @@ from sunfleet.functions import literal, literals
 from sunfleet.functions.statistics import accuracy, exact_variance, r_squared
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import ERRORS_SCHEMA, FITTED_SCHEMA, TASK_KEYS, ModelFamily
-from sunfleet.models.scoring import Scorer
+from sunfleet.models.scoring import data_scorer
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import no_rows, summarize, union_all
 from sunfleet.workspace import materialize
@@ -149,7 +149,7 @@ class ModelSearch:
     def test_scores(self) -> DataFrame:
         """All metrics of each refitted candidate on its plant's test rows, with `n_train`, `n_test` and `params`."""
         data, refitted = self.data, self._without_failures(self._refitted)
-        scorer = Scorer(refitted, by=["model_name", "candidate"], sizes=data.plants, features=data.features)
+        scorer = data_scorer(data, refitted, "model_name", "candidate")
         scores = summarize(
             scorer.predict(data.test_rows, "row_id", "generation"),
             [*_MODEL_KEY, "candidate"],

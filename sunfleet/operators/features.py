@@ -11,19 +11,31 @@ from sunfleet.functions.times import daily_wave
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, with_columns
 
-CALENDAR_FEATURES: Mapping[str, str] = {
-    **{flag: f"int(month(ts) = {month})" for month, flag in enumerate(MONTH_FLAGS, start=1)},
-    "hour_cos": daily_wave("ts", math.cos),
-}
+CALENDAR: Mapping[str, str] = {"month": "month(ts)", "hour_cos": daily_wave("ts", math.cos)}
 HOUR_SINE: Mapping[str, str] = {"hour_sin": daily_wave("ts", math.sin)}
 
 MEANS: Mapping[str, str] = {f"{name}_mean": steady_mean(name) for name in FILLED_MEASURES}
 FILLED: Mapping[str, str] = {name: f"coalesce({name}, {name}_mean)" for name in FILLED_MEASURES}
 
 
-def with_calendar_features(rows: DataFrame) -> DataFrame:
-    """Add all twelve month flags, whichever months occur, and `hour_cos`."""
-    return with_columns(rows, CALENDAR_FEATURES)
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add `month` and `hour_cos`."""
+    return with_columns(rows, CALENDAR)
+
+
+def with_month_flags(rows: DataFrame) -> DataFrame:
+    """Spell `month` out as twelve flags, whichever months occur."""
+    return with_columns(rows, {flag: f"int(month = {month})" for flag, month in MONTH_FLAGS.items()})
+
+
+def measured(features: Sequence[str]) -> list[str]:
+    """The features that are not month flags."""
+    return [name for name in features if name not in MONTH_FLAGS]
+
+
+def compact(features: Sequence[str]) -> list[str]:
+    """The columns that carry some features through shuffles: one `month` stands for all twelve flags."""
+    return [*measured(features), "month"]
 
 
 def weather_means(rows: DataFrame, keys: Sequence[str] = ("plant_id",)) -> DataFrame:
@@ -44,5 +56,5 @@ def fill_with_own_means(rows: DataFrame, keys: Sequence[str] = ("plant_id",)) ->
 
 def clean_history(history: DataFrame) -> DataFrame:
     """Each row that has radiation, as its keys, the label and the 16 features."""
-    cleaned = with_calendar_features(fill_with_own_means(history))
+    cleaned = with_month_flags(with_calendar(fill_with_own_means(history)))
     return cleaned.selectExpr("row_id", "plant_id", "ts", "generation", *FEATURES)

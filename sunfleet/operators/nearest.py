@@ -34,6 +34,11 @@ def _angle(gap: str) -> str:
     return f"2 * asin(least({chord} / 2, 1D))"
 
 
+def _within_horizon(angle: str) -> str:
+    """Whether a point at that angle could be as near, on the ellipsoid, as one at the angle `horizon`."""
+    return f"{angle} * (1 - {FLATTENING}D) <= horizon + 1e-12"
+
+
 class StationIndex:
     """The cell pyramid of some stations. Build it once and query it for any number of plants."""
 
@@ -81,9 +86,9 @@ class StationIndex:
                         {_angle("greatest({0} - {0}_min, {0}_max - {0})")}, NULL)) OVER (PARTITION BY plant_id))
                         AS horizon""",
                 )
-                .where(f"nearest_angle * (1 - {FLATTENING}D) <= horizon + 1e-12")
+                .where(_within_horizon("nearest_angle"))
             )
-        return reach.selectExpr(*plants.columns, "entry")
+        return reach.selectExpr(*site, "entry")
 
     def nearest(self, plants: DataFrame) -> DataFrame:
         """Each located plant's row, repeated with `station_id`, `distance_km` and `station_rank` (0 is nearest).
@@ -94,9 +99,16 @@ class StationIndex:
             "station_id",
             "station_lat",
             "station_lon",
+            *(f"{axis} AS station_{axis}" for axis in _AXES),
             f"shiftright(finest_cell, {6 * (_LEVELS[-1] - self._depth)}) AS entry",
         )
-        pairs = stations.attach(self._promising_cells(plants.where("lat IS NOT NULL")), ["entry"])
+        by_angle = "PARTITION BY plant_id ORDER BY angle ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        pairs = (
+            stations.attach(self._promising_cells(plants.where("lat IS NOT NULL")), ["entry"])
+            .selectExpr("*", f"{_angle('station_{0} - {0}')} AS angle")
+            .selectExpr("*", f"coalesce(nth_value(angle, {self.k}) OVER ({by_angle}), angle) AS horizon")
+            .where(_within_horizon("angle"))
+        )
         return (
             with_distance_km(pairs, ("lat", "lon"), ("station_lat", "station_lon"))
             .selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY distance_km, station_id) AS place")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from sunfleet.columns import MIN_TRAINING_ROWS, MODEL_MEASURES, PHYSICAL_LIMITS, REQUIRED_MEASURES
 from sunfleet.functions import literals
-from sunfleet.functions.times import hour_number
+from sunfleet.functions.times import epoch_micros
 from sunfleet.operators.relational import summarize
 
 IS_USABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_MEASURES)
 
+_MICROS_PER_HOUR = 3_600_000_000
+
 BLOCK_KEYS = ("plant_id", "block_no", "past_the_hour")
 _COUNTS = {
     "n_rows": "count(*)",
@@ -30,9 +32,11 @@ def block_counts(history: DataFrame) -> DataFrame:
     """
     timed = history.selectExpr(
         "*",
-        f"{hour_number('ts')} AS hour_no",
-        "minute(ts) * 60000000L + bigint(extract(SECOND FROM ts) * 1000000) AS past_the_hour",
-    ).selectExpr("*", "shiftright(hour_no, 6) AS block_no")
+        f"{epoch_micros('ts')} AS micros",
+        f"micros div {_MICROS_PER_HOUR} AS hour_no",
+        f"micros % {_MICROS_PER_HOUR} AS past_the_hour",
+        "shiftright(hour_no, 6) AS block_no",
+    )
     return summarize(timed, BLOCK_KEYS, *(f"{count} AS {name}" for name, count in _COUNTS.items()))
 
 

@@ -7,35 +7,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sunfleet.columns import FEATURES
+from sunfleet.columns import FEATURES, MONTH_FLAGS
 from sunfleet.functions.statistics import steady_mean
+from sunfleet.operators.features import measured
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, with_columns
 
 
+def _range_of(feature: str) -> str:
+    if feature in MONTH_FLAGS:
+        share = f"count_if(month = {MONTH_FLAGS[feature]}) / count(*)"
+        lo, hi, mean = f"floor({share})", f"ceil({share})", share
+    else:
+        lo, hi, mean = f"min({feature})", f"max({feature})", steady_mean(feature)
+    return f"struct('{feature}' AS feature, double({lo}) AS lo, double({hi}) AS hi, double({mean}) AS mean)"
+
+
 def fit_scalers(training_rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each plant's scaler, with the `n_train` rows behind it and their `train_end_ts`.
 
-    A feature without values has null figures.
+    The rows hold the features in compact form. A feature without values has null figures.
     """
-    ranges = ", ".join(
-        f"struct('{name}' AS feature, min({value}) AS lo, max({value}) AS hi, {steady_mean(value)} AS mean)"
-        for name in features
-        for value in [f"double({name})"]
-    )
-    return summarize(
-        training_rows, ["plant_id"], f"array({ranges}) AS ranges", "count(*) AS n_train", "max(ts) AS train_end_ts"
-    )
+    ranges = f"array({', '.join(map(_range_of, features))}) AS ranges"
+    return summarize(training_rows, ["plant_id"], ranges, "count(*) AS n_train", "max(ts) AS train_end_ts")
 
 
 def scaler_figure(feature: str, figure: str) -> str:
-    """SQL for the column ``<feature>_<figure>`` of a scaler, in whatever order it lists the features."""
-    return f"get(ranges, int(array_position(ranges.feature, '{feature}')) - 1).{figure} AS {feature}_{figure}"
+    """SQL for a feature's lo, hi or mean in a scaler, in whatever order it lists the features."""
+    return f"get(filter(ranges, range -> range.feature = '{feature}'), 0).{figure}"
 
 
-def _bounds(scalers: Lookup, features: Sequence[str]) -> Lookup:
-    figures = (scaler_figure(name, figure) for name in features for figure in ("lo", "hi"))
-    return scalers.select("plant_id", "true AS has_scaler", *figures)
+def _scaled(rows: DataFrame, scalers: Lookup, features: Sequence[str], *further: str) -> DataFrame:
+    """The rows with those features scaled, and with `further` columns from their scalers."""
+    bounds = []
+    for name in features:
+        lo, hi = scaler_figure(name, "lo"), scaler_figure(name, "hi")
+        bounds += [f"{lo} AS {name}_lo", f"coalesce(nullif({hi} - {lo}, 0), 1) AS {name}_span"]
+    fitted = scalers.select("plant_id", "true AS has_scaler", *bounds, *further).attach(rows, ["plant_id"], "left")
+    checked = fitted.where("coalesce(has_scaler, raise_error('no scaler was fitted for plant ' || plant_id))")
+    return with_columns(checked, {name: f"try_divide({name} - {name}_lo, {name}_span)" for name in features})
 
 
 def scale(rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -43,21 +53,29 @@ def scale(rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES)
 
     A row of a plant that has no scaler fails the job.
     """
-    scaled = {name: f"({name} - {name}_lo) / if({name}_hi = {name}_lo, 1D, {name}_hi - {name}_lo)" for name in features}
-    first = features[0]
-    scaled[first] = f"if(has_scaler, {scaled[first]}, raise_error('no scaler was fitted for plant ' || plant_id))"
-    return with_columns(_bounds(scalers, features).attach(rows, ["plant_id"], "left"), scaled).selectExpr(*rows.columns)
+    return _scaled(rows, scalers, features).selectExpr(*rows.columns)
+
+
+def scale_compact(training_rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES) -> DataFrame:
+    """`scale` for the rows that the scalers were fitted on, in compact form. `month` is 0 if no flag scales to 1."""
+    varying = " + ".join(
+        f"if({scaler_figure(flag, 'lo')} < {scaler_figure(flag, 'hi')}, {2**month}, 0)" for flag, month in MONTH_FLAGS.items()
+    )
+    scaled = _scaled(training_rows, scalers, measured(features), f"{varying} AS varying_months")
+    return with_columns(scaled, {"month": "month * getbit(varying_months, month)"}).selectExpr(*training_rows.columns)
 
 
 def range_drift(rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per plant with a scaler and per feature, how many unscaled values lie outside the range seen in training."""
+    bounds = (f"{scaler_figure(name, end)} AS {name}_{end}" for name in features for end in ("lo", "hi"))
     counts = ", ".join(
         f"""struct('{name}' AS feature, count({name}) AS n_values, count_if({name} < {name}_lo) AS n_below,
             count_if({name} > {name}_hi) AS n_above)"""
         for name in features
     )
+    bounded = scalers.select("plant_id", *bounds).attach(rows, ["plant_id"])
     return (
-        summarize(_bounds(scalers, features).attach(rows, ["plant_id"]), ["plant_id"], f"array({counts}) AS counts")
+        summarize(bounded, ["plant_id"], f"array({counts}) AS counts")
         .selectExpr("plant_id", "inline(counts)")
         .selectExpr("*", "try_divide(n_below + n_above, n_values) AS outside_share")
     )

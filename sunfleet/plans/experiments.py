@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import TREE_MODEL, WEATHER_FEATURES
 from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData
-from sunfleet.models.importance import blank_unselected, feature_importance, select_features
+from sunfleet.models.importance import feature_importance, restrict_scalers, select_features
 from sunfleet.models.level_wise import bin_features, grow_nodes, pack_trees
 from sunfleet.models.model import LINEAR_TYPE
-from sunfleet.models.scoring import Scorer
+from sunfleet.models.scoring import data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
+from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.workspace import materialize
@@ -24,8 +25,8 @@ def retrain_on_selection(full: ModelSearch, store: ModelStore, n_features: int)
         raise ValueError("features are selected for one model family at a time")
     data = full.data
     selections = Lookup.of(select_features(feature_importance(full.models, data.features), n_features))
-    reduced = ModelSearch(replace(data, rows=blank_unselected(data.rows, selections, data.features)), full.families)
-    store.save(reduced.scalers, selections.select("plant_id", "selected AS features").attach(reduced.models, ["plant_id"]))
+    reduced = ModelSearch(replace(data, scalers=restrict_scalers(data.scalers, selections)), full.families)
+    store.save(full.scalers, selections.select("plant_id", "selected AS features").attach(reduced.models, ["plant_id"]))
 
     before = full.test_scores().selectExpr("plant_id", "n_train", "n_test", "rmse AS full_rmse")
     after = reduced.test_scores().selectExpr("plant_id", "rmse AS reduced_rmse")
@@ -39,7 +40,8 @@ def train_binned_trees(data: TrainingData, store: ModelStore, max_depth: int) ->
 
     No step holds a plant's rows in one task, and with bins the sums that are shuffled do not grow with the rows.
     """
-    rows = bin_features(data.training_rows, WEATHER_FEATURES).selectExpr("*", "0 AS tree", "1 AS weight", "generation AS label")
+    scaled = data.scaled_training_rows().selectExpr("plant_id", "generation AS label", *compact(data.features))
+    rows = materialize(bin_features(scaled, WEATHER_FEATURES)).selectExpr("*", "0 AS tree", "1 AS weight")
     nodes = grow_nodes(rows, ["plant_id", "tree"], data.features, max_depth, binned=True)
     models = materialize(
         pack_trees(nodes, ["plant_id"]).selectExpr(
@@ -52,7 +54,7 @@ def train_binned_trees(data: TrainingData, store: ModelStore, max_depth: int) ->
     store.save(data.scalers.table, models)
 
     errors = summarize(
-        Scorer(models, sizes=data.plants, features=data.features).segment_errors(data.test_rows),
+        data_scorer(data, models).segment_errors(data.test_rows),
         ["plant_id"],
         "sum(squared_error) AS test_error",
     )

@@ -13,7 +13,7 @@ from sunfleet.functions import literal
 from sunfleet.operators import alignment, station_quality
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.nearest import N_STATIONS, StationIndex
-from sunfleet.operators.relational import summarize, union_all, with_columns
+from sunfleet.operators.relational import spread, summarize, union_all, with_columns
 from sunfleet.operators.sites import parse_headers, plant_sites, station_sites
 from sunfleet.operators.station_quality import JUDGED_MEASURES, MAX_ZERO_RATIO, ZERO_TOLERANCE
 from sunfleet.session import run_together
@@ -45,7 +45,7 @@ class FleetInputs:
         """From the tables of sheet rows, station headers and weather readings."""
         dated = readings.where("ts IS NOT NULL").selectExpr("*", "year(ts) AS year")
         return cls(
-            solar=parse_cells(solar_cells(cells), "row_id"),
+            solar=parse_cells(spread(solar_cells(cells), "plant_id", "day_text"), "row_id"),
             headers=parse_headers(headers),
             judged=station_quality.judged_measures(headers, standard_only=True),
             readings_of=lambda stations: stations.select("station_id").attach(dated, ["station_id"], "left_semi"),

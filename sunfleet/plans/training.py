@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.columns import MIN_TRAINING_ROWS
 from sunfleet.functions import literals
-from sunfleet.models.data import HISTORY_COLUMNS, TrainingData
+from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.importance import top_features
@@ -44,9 +44,8 @@ def check_plants(history: DataFrame, options: TrainingOptions) -> Lookup:
 def start_search(history: DataFrame, verdicts: Lookup, options: TrainingOptions, refit_all: bool = False) -> ModelSearch:
     """The search over the eligible plants among the verdicts."""
     eligible = verdicts.where("status = 'eligible'").select("plant_id")
-    rows = eligible.attach(history.where("radiation IS NOT NULL"), ["plant_id"], "left_semi")
-    data = TrainingData.build(materialize(rows.selectExpr(*HISTORY_COLUMNS)), options.split)
-    return ModelSearch(data.stored(), options.families, refit_all)
+    rows = eligible.attach(history, ["plant_id"], "left_semi")
+    return ModelSearch(TrainingData.build(working_copy(rows), options.split), options.families, refit_all)
 
 
 def store_winners(search: ModelSearch, store: ModelStore) -> None:

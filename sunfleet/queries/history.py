@@ -134,5 +134,5 @@ def fit_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready training and test rows, scaled with each plant's training ranges."""
-    rows = TrainingData.build(plant_history(spark, data_dir)).rows
+    rows = TrainingData.build(plant_history(spark, data_dir)).scaled()
     return rows.selectExpr("row_id", "plant_id", "split_name", "generation", *FEATURES)

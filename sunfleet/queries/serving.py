@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.columns import FOREST_MODEL
 from sunfleet.models import importance
 from sunfleet.models.store import ModelStore, current_models, current_scalers, load_artifacts
-from sunfleet.operators.features import with_calendar_features
+from sunfleet.operators.features import with_calendar, with_month_flags
 from sunfleet.operators.forecasts import compare_models
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.scaling import range_drift
@@ -25,7 +25,7 @@ def _requests(spark: SparkSession, data_dir: str, model_name: str | None = None)
 
 
 def _request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_calendar_features(_requests(spark, data_dir).where(prediction.IS_SCORABLE))
+    return with_month_flags(with_calendar(_requests(spark, data_dir).where(prediction.IS_SCORABLE)))
 
 
 def _selections(spark: SparkSession, data_dir: str) -> Lookup:

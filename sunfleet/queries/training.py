@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.columns import FOREST_MODEL, MIN_TRAINING_ROWS, TREE_MODEL
 from sunfleet.functions.statistics import accuracy
 from sunfleet.models.boosting import GradientBoosting, learning_curves
-from sunfleet.models.data import TrainingData
+from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.fleet_forest import FleetForest
 from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.level_wise import best_splits, node_depth
 from sunfleet.models.ridge import Ridge
-from sunfleet.models.scoring import Scorer
+from sunfleet.models.scoring import data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.forecasts import hourly_baseline
@@ -70,7 +70,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_first_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every plant, however large, the one feature threshold that best explains its generation."""
     data = TrainingData.build(plant_history(spark, data_dir))
-    rows = data.training_rows.selectExpr("*", "1 AS weight", "generation AS label")
+    rows = data.scaled_training_rows().selectExpr("*", "1 AS weight", "generation AS label")
     return best_splits(rows, ["plant_id"], data.features).selectExpr(
         "plant_id",
         "feature",
@@ -100,7 +100,7 @@ def fit_plant_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_plant_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a forest of 20 trees of depth 10 per eligible plant, and predict its held-out hours."""
     search = _stored_search(spark, data_dir, RandomForest(depths=[10], sizes=[20]))
-    scored = Scorer(search.models, sizes=search.data.plants).predict(search.data.test_rows, "row_id", "ts", "generation")
+    scored = data_scorer(search.data, search.models).predict(search.data.test_rows, "row_id", "ts", "generation")
     return scored.selectExpr("row_id", "plant_id", "ts", "generation AS actual", "predicted")
 
 
@@ -161,8 +161,8 @@ def retrain_on_selected_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_large_series_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a binned tree of depth 5 for every plant that is large enough, whatever its quality."""
-    data = TrainingData.build(plant_history(spark, data_dir), min_rows=MIN_TRAINING_ROWS)
-    return experiments.train_binned_trees(data.stored(), _new_store(spark), max_depth=5)
+    data = TrainingData.build(working_copy(plant_history(spark, data_dir)), min_rows=MIN_TRAINING_ROWS)
+    return experiments.train_binned_trees(data, _new_store(spark), max_depth=5)
 
 
 def fleet_wide_forest(spark: SparkSession, data_dir: str) -> DataFrame:

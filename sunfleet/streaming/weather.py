@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunfleet.columns import MODEL_MEASURES, STATION_MEASURES, WEATHER_FEATURES
+from sunfleet.functions.times import epoch_micros
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.sinks.upsert import UpsertTable, by_day
@@ -88,7 +89,7 @@ class GenerationWeatherJoin(StreamJob):
 
     def _timed(self, rows: DataFrame, name: str) -> DataFrame:
         """Turn `received_at` into an instant, which a watermark needs, whatever the session's time zone."""
-        instant = "timestamp_seconds(CAST(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(20, 6)))"
+        instant = f"timestamp_micros({epoch_micros('received_at')})"
         rows = rows.where("ts IS NOT NULL").selectExpr("* EXCEPT (received_at)", f"{instant} AS {name}")
         return rows.withWatermark(name, self.max_delay) if self.max_delay else rows
 
