@@ -17,6 +17,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hourly row compresses to a few bytes, so even small files and shuffle partitions hold a lot of work.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    # The jobs run many short statements that share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
