@@ -16,8 +16,8 @@ def exprs(*texts: str) -> list[Column]:
 
 
 def literal(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal. Dollar signs are escaped too, or Spark would substitute ``${name}``."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

@@ -65,7 +65,7 @@ class ModelFamily(ABC):
     def params(self) -> str:
         """SQL for the parameters of a row's `candidate`, as a map."""
         maps = (", ".join(f"'{name}', {value}D" for name, value in params.items()) for params in self.grid)
-        return f"CAST(array({', '.join(f'map({entries})' for entries in maps)})[candidate] AS map<string, double>)"
+        return f"CAST(get(array({', '.join(f'map({entries})' for entries in maps)}), candidate) AS map<string, double>)"
 
 
 class Sample(NamedTuple):

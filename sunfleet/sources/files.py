@@ -4,11 +4,12 @@ A delivery is either a folder of files or an archive of one: a Parquet table, na
 file. Archives spare the file system millions of small files. The format readers accept both alike.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet import storage
 from sunfleet.functions.text import cells, lines
-from sunfleet.sources.tables import ANY_FILE_AGE, FILES_SCHEMA, stream_parquet
+from sunfleet.sources.tables import FILES_SCHEMA, file_stream_reader, stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,7 +19,19 @@ def _is_archive(location: str) -> bool:
 
 
 def _scan_folder(reader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(folder)
+    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(folder)
+
+
+def _with_empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives no row for it. Add those rows, so that the files can be reported."""
+    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    listed = scan.sparkSession.createDataFrame(listing).selectExpr(
+        "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path", "X'' AS content"
+    )
+    return scan.select("path", "content").union(listed.join(scan.select("path"), "path", "left_anti"))
+
+
+def _relative_to(folder: str, files: DataFrame) -> DataFrame:
     relative = f"if(length(path) > {len(folder)}, substr(path, {len(folder) + 2}), substring_index(path, '/', -1))"
     return files.selectExpr(f"{relative} AS file_path", "content AS file_bytes")
 
@@ -28,7 +41,7 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     location = storage.require(spark, location)
     if _is_archive(location):
         return spark.read.schema(FILES_SCHEMA).parquet(location).drop("modified_at")
-    return _scan_folder(spark.read, location)
+    return _relative_to(location, _with_empty_files(_scan_folder(spark.read, location)))
 
 
 def stream_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,8 +49,7 @@ def stream_files(spark: SparkSession, location: str, files_per_batch: int | None
     location = storage.require(spark, location)
     if _is_archive(location):
         return stream_parquet(spark, location, FILES_SCHEMA, files_per_batch).drop("modified_at")
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return _scan_folder(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, location)
+    return _relative_to(location, _scan_folder(file_stream_reader(spark, files_per_batch), location))
 
 
 def delimited_lines(texts: DataFrame, separator: str, first_line: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landed Parquet tables, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType
 
 from sunfleet import storage
@@ -11,9 +12,6 @@ def doubles(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
 FILES_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 RANGES_TYPE = "array<struct<feature: string, lo: double, hi: double, mean: double>>"
 NODES_TYPE = (
@@ -77,14 +75,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file stream ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder to which Parquet files are added. A single file is a stream that never grows."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a folder or a pattern, and this pattern matches a file as well as a folder.
     parent, name = storage.require(spark, path).rsplit("/", 1)
-    return nan_as_null(reader.option("maxFileAge", ANY_FILE_AGE).parquet(f"{parent}/{{{name}}}"))
+    return nan_as_null(file_stream_reader(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

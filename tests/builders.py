@@ -33,7 +33,7 @@ def arrow_table(schema: str, rows: list[dict]) -> pa.Table:
 
 
 def frame(spark, schema: str, rows: list[dict]):
-    return nan_as_null(spark.createDataFrame(arrow_table(schema, rows)))
+    return nan_as_null(spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema)))
 
 
 def tuples(spark, schema: str, rows: list[tuple]):
