@@ -15,6 +15,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def computed_once(value: str) -> str:
+    """Select a costly value through a generator. Spark would otherwise compute it again for each filter on it."""
+    return f"explode(array({value}))"
+
+
 def literal(text: str) -> str:
     """A SQL string literal. Dollar signs are escaped too, or Spark would substitute ``${name}``."""
     return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"

@@ -77,12 +77,12 @@ def learning_curves(data: TrainingData, models: DataFrame) -> DataFrame:
     """Each plant's training and test error after each boosting step, `round_no` 0 being the start."""
     last_training_segment = data.split.final_fold
 
-    def staged_errors(model, matrix, chunk):
+    def staged_errors(model, matrix, batch):
         leaves, roots = model.leaf_values(matrix), model.leaf_values(matrix[:, :1], depth=0)
         # The residuals average 0, so a tree that stays at its root adds nothing to the start.
-        stages = roots[0] + np.cumsum(np.vstack([np.zeros(len(chunk)), leaves - roots]), axis=0) / len(leaves)
-        squares = (stages - chunk["generation"].to_numpy()) ** 2
-        is_test = chunk["segment"].to_numpy() > last_training_segment
+        stages = roots[0] + np.cumsum(np.vstack([np.zeros(len(batch)), leaves - roots]), axis=0) / len(leaves)
+        squares = (stages - batch["generation"].to_numpy()) ** 2
+        is_test = batch["segment"].to_numpy() > last_training_segment
         return {"round_no": np.arange(len(stages)), "train_error": squares @ ~is_test, "test_error": squares @ is_test}
 
     errors = data_scorer(data, models).apply(

@@ -34,7 +34,7 @@ def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) ->
     Plants with fewer than `min_rows` are left out. Cuts and means reach the rows in a single join.
     """
     rows = usable_rows(history).selectExpr(*HISTORY_COLUMNS)
-    plants = Lookup.of(split.cuts(rows).where(f"n_rows >= {min_rows}").join(weather_means(history), "plant_id"))
+    plants = Lookup.of(split.cuts(rows, min_rows).join(weather_means(history), "plant_id"))
     return with_calendar(fill_gaps(split.assign(rows, plants))), plants.select("plant_id", "n_rows", "n_train")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunfleet.models.data import TrainingData
-from sunfleet.models.model import MODEL_SCHEMA, LinearModel, TreeModel, build_table, feature_matrix
+from sunfleet.models.model import MODEL_SCHEMA, AnyModel, build_table, feature_matrix
 from sunfleet.models.scoring import data_scorer
 from sunfleet.operators.relational import no_rows, summarize, union_all
 from sunfleet.session import ship_package, task_slots, wide_partitions
@@ -90,7 +90,7 @@ class InTaskFamily(ModelFamily):
     max_rows_in_task: int = MAX_ROWS_IN_TASK
 
     @abstractmethod
-    def fit_sample(self, sample: Sample, params: Params) -> TreeModel | LinearModel:
+    def fit_sample(self, sample: Sample, params: Params) -> AnyModel:
         """Fit one candidate."""
 
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunfleet.columns import FOREST_MODEL, TREE_MODEL
+from sunfleet.columns import FOREST_MODEL, TREE_MODEL, WEATHER_FEATURES
 from sunfleet.models.cart import MAX_DEPTH, grow_forest
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import HOUR_HASH, MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
-from sunfleet.models.level_wise import grow_nodes, node_depth, pack_trees
+from sunfleet.models.level_wise import bin_features, grow_nodes, node_depth, pack_trees
 from sunfleet.models.model import TreeModel, mean_of_trees
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
@@ -39,6 +39,9 @@ class RandomForest(InTaskFamily):
 
     The grid is nested: a deep tree cut at depth d is the tree of depth d, and the first n trees of a forest are the
     forest of size n. So the search grows one forest per fold and reads every candidate off it.
+
+    Plants that are too large for a task get the same exact trees. With `binned`, their weather is first reduced to
+    256 quantiles, which makes the thresholds approximate and keeps the shuffled sums small for any data.
     """
 
     name = FOREST_MODEL
@@ -49,10 +52,12 @@ class RandomForest(InTaskFamily):
         sizes: Sequence[int] = FOREST_SIZES,
         seed: int = SEED,
         max_rows_in_task: int = MAX_ROWS_IN_TASK,
+        binned: bool = False,
     ):
         if not 1 <= min(depths) <= max(depths) <= MAX_DEPTH or min(sizes) < 1:
             raise ValueError(f"depths must be from 1 to {MAX_DEPTH} and sizes at least 1, not {depths} and {sizes}")
-        self.depths, self.sizes, self.seed, self.max_rows_in_task = sorted(depths), sorted(sizes), seed, max_rows_in_task
+        self.depths, self.sizes, self.seed = sorted(depths), sorted(sizes), seed
+        self.max_rows_in_task, self.binned = max_rows_in_task, binned
         self.grid = [{"max_depth": depth, "n_trees": size} for depth in self.depths for size in self.sizes]
 
     def weights(self, hour_hash: np.ndarray, n_trees: int) -> np.ndarray:
@@ -76,7 +81,10 @@ class RandomForest(InTaskFamily):
             return pa.ListArray.from_arrays(np.arange(0, len(weights) + 1, self.sizes[-1]), weights)
 
         ship_package(tasks.sparkSession)
-        rows = materialize(data.scaled_training_rows().withColumn("weights", row_weights(F.expr(HOUR_HASH))))
+        rows = data.scaled_training_rows()
+        if self.binned:
+            rows = bin_features(rows, [name for name in data.features if name in WEATHER_FEATURES])
+        rows = materialize(rows.withColumn("weights", row_weights(F.expr(HOUR_HASH))))
         fold = ["plant_id", "fold_no"]
         asked, measured = Lookup.measured(
             tasks.selectExpr(*TASK_KEYS, *(f"int({self.params}['{name}']) AS {name}" for name in self.grid[0])),
@@ -89,7 +97,7 @@ class RandomForest(InTaskFamily):
             .selectExpr("*", "generation AS label", "posexplode(slice(weights, 1, n_trees)) AS (tree, weight)")
             .where("weight > 0")
         )
-        nodes = grow_nodes(draws, [*fold, "tree"], data.features, measured["deepest"])
+        nodes = grow_nodes(draws, [*fold, "tree"], data.features, measured["deepest"], self.binned)
         cut = (
             asked.attach(nodes, fold)
             .where(f"tree < n_trees AND {node_depth('node')} <= max_depth")
@@ -103,8 +111,8 @@ class DecisionTree(RandomForest):
 
     name = TREE_MODEL
 
-    def __init__(self, depths: Sequence[int] = DEPTHS, max_rows_in_task: int = MAX_ROWS_IN_TASK):
-        super().__init__(depths, sizes=[1], max_rows_in_task=max_rows_in_task)
+    def __init__(self, depths: Sequence[int] = DEPTHS, max_rows_in_task: int = MAX_ROWS_IN_TASK, binned: bool = False):
+        super().__init__(depths, sizes=[1], max_rows_in_task=max_rows_in_task, binned=binned)
 
     def weights(self, hour_hash: np.ndarray, n_trees: int) -> np.ndarray:
         return np.ones((n_trees, len(hour_hash)), dtype=np.int8)

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from sunfleet.columns import MONTH_FLAGS
 from sunfleet.sources.tables import NODES_TYPE
@@ -61,22 +60,23 @@ class Trees(NamedTuple):
 
     @classmethod
     def from_arrow(cls, nodes: pa.StructArray, features: Sequence[str]) -> Trees:
-        def column(name: str, kind: type) -> np.ndarray:
-            return nodes.field(name).fill_null(0).to_numpy().astype(kind, copy=False)
+        def column(name: str) -> np.ndarray:
+            return nodes.field(name).to_numpy(zero_copy_only=False)
 
-        tree, node = column("tree", np.int64), column("node", np.int64)
-        ids = (tree << 32) + node
-        by_id = np.argsort(ids)
+        names = nodes.field("feature").dictionary_encode(null_encoding="encode")
+        numbers = {None: LEAF, **{name: number for number, name in enumerate(features)}}
+        if unknown := set(names.dictionary.to_pylist()) - numbers.keys():
+            raise ValueError(f"a model splits on a feature that the rows lack: {sorted(unknown)}")
+        feature = np.array([numbers[name] for name in names.dictionary.to_pylist()])[names.indices.to_numpy()]
+
+        tree, node = column("tree").astype(np.int64), column("node")
+        by_id = np.lexsort((node, tree))
         left, right = (
-            by_id[np.searchsorted(ids, (tree << 32) + column(side, np.int64), sorter=by_id)]
-            for side in ("left_node", "right_node")
+            by_id[np.searchsorted(((tree << 32) + node)[by_id], (tree << 32) + children.astype(np.int64))]
+            for children in (np.where(feature == LEAF, 0, column(side)) for side in ("left_node", "right_node"))
         )
-        feature = pc.index_in(nodes.field("feature"), pa.array(features))
-        if feature.null_count != nodes.field("feature").null_count:
-            raise ValueError(f"a model splits on a feature that is not among {list(features)}")
-        figures = (column(name, np.float64) for name in ("node_value", "weight", "impurity"))
-        numbers = feature.fill_null(LEAF).to_numpy().astype(np.int64)
-        return cls(tree, node, numbers, column("threshold", np.float64), left, right, *figures)
+        figures = map(column, ("node_value", "weight", "impurity"))
+        return cls(tree, node, feature, column("threshold"), left, right, *figures)
 
     def to_arrow(self, features: Sequence[str]) -> pa.StructArray:
         is_leaf = self.feature == LEAF
@@ -131,14 +131,17 @@ class LinearModel(NamedTuple):
         return {"linear": pa.array([[{"feature": name, "coefficient": float(value)} for name, value in terms]])}
 
 
-def load_model(rows: pa.Table, features: Sequence[str]) -> TreeModel | LinearModel:
+AnyModel = TreeModel | LinearModel
+
+
+def load_model(rows: pa.Table, features: Sequence[str]) -> AnyModel:
     """The model that some table rows make up, set to read a matrix of the given features."""
     if terms := rows["linear"][0].as_py():
         by_feature = {term["feature"]: term["coefficient"] for term in terms}
         if not by_feature.keys() <= {None, *features}:
             raise ValueError(f"a model weighs a feature that is not among {list(features)}")
         return LinearModel(by_feature[None], np.array([by_feature.get(name, 0.0) for name in features]))
-    return TreeModel([Trees.from_arrow(nodes.values, features) for nodes in rows["nodes"]])
+    return TreeModel([Trees.from_arrow(rows["nodes"].combine_chunks().flatten(), features)])
 
 
 def feature_matrix(rows: pa.Table, features: Sequence[str], ranges: pa.ListScalar | None) -> np.ndarray:
@@ -151,7 +154,8 @@ def feature_matrix(rows: pa.Table, features: Sequence[str], ranges: pa.ListScala
     matrix = np.array(columns, dtype=np.float64)
     if ranges is None:
         return matrix
-    bounds = {entry["feature"]: (entry["lo"], entry["hi"]) for entry in ranges.as_py()}
+    names, *ends = (ranges.values.field(name).to_numpy(zero_copy_only=False) for name in ("feature", "lo", "hi"))
+    bounds = dict(zip(names, zip(*ends, strict=True), strict=True))
     lo, hi = np.array([bounds.get(name, (None, None)) for name in features], dtype=np.float64).T[:, :, None]
     return (matrix - lo) / np.where(hi == lo, 1, hi - lo)
 

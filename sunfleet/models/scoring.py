@@ -1,30 +1,50 @@
 """Applying a table of models to a table of rows.
 
-Rows and models meet in a cogroup, so neither is broadcast or collected. A key with many rows is cut into chunks
-that each get a copy of its models. Scalers travel with the models, so the rows are shuffled only once, and narrow.
+Rows and models are shuffled together and sorted so that a key's models come just before its rows. A task then
+streams through them with one key's models in memory, so nothing is broadcast and no group is collected. A key with
+many rows is cut into chunks that each get a copy of its models. Scalers travel with the models, so the rows are
+shuffled only once, and narrow.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
-from sunfleet.models.model import LinearModel, TreeModel, build_table, feature_matrix, load_model, mean_of_trees
+from sunfleet.models.model import AnyModel, build_table, feature_matrix, load_model, mean_of_trees
 from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup, split_hot_keys
+from sunfleet.operators.relational import union_all
 from sunfleet.session import ship_package, wide_partitions
 
-ROWS_PER_CHUNK = 100_000
+ROWS_PER_CHUNK = 20_000
 
-# From a model, a chunk's feature matrix and its rows to some equally long output columns.
-ModelFunction = Callable[[TreeModel | LinearModel, np.ndarray, pa.Table], dict]
+# From a model, a feature matrix and the batch of rows behind it to some equally long output columns.
+ModelFunction = Callable[[AnyModel, np.ndarray, pa.Table], dict]
+
+
+def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
+    """Cut a sorted batch wherever its key changes."""
+    changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy() for name in keys], axis=0)
+    bounds = [0, *np.flatnonzero(changes) + 1, len(batch)]
+    runs = (batch.slice(start, end - start) for start, end in pairwise(bounds))
+    return zip(batch.select(keys).take(bounds[:-1]).to_pylist(), runs, strict=True)
+
+
+def _load_models(parts: pa.Table, keys: Sequence[str], features: Sequence[str]) -> list[tuple[dict, AnyModel]]:
+    by_model = defaultdict(list)
+    for place, key in enumerate(parts.select(keys).to_pylist()):
+        by_model[tuple(key.items())].append(parts.slice(place, 1))
+    return [(dict(key), load_model(pa.concat_tables(own), features)) for key, own in by_model.items()]
 
 
 @dataclass(frozen=True)
@@ -47,18 +67,18 @@ class Scorer:
     def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One row per row and model: the `on`, `by` and `kept` columns, and `predicted`."""
 
-        def predicted(model, matrix, chunk):
-            return {name: chunk[name] for name in kept} | {"predicted": model.predict(matrix)}
+        def predicted(model, matrix, batch):
+            return {name: batch[name] for name in kept} | {"predicted": model.predict(matrix)}
 
         return self.apply(rows, kept, predicted, _fields(rows, kept, "predicted double"))
 
     def spread(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Like `predict` for tree models, with their `n_trees` and the `lowest` and `highest` leaf reached."""
 
-        def band(model, matrix, chunk):
+        def band(model, matrix, batch):
             leaves = model.leaf_values(matrix)
             figures = {"predicted": mean_of_trees(leaves), "lowest": leaves.min(axis=0), "highest": leaves.max(axis=0)}
-            return {name: chunk[name] for name in kept} | {"n_trees": np.full(len(chunk), len(leaves))} | figures
+            return {name: batch[name] for name in kept} | {"n_trees": np.full(len(batch), len(leaves))} | figures
 
         output = "n_trees int, predicted double, lowest double, highest double"
         return self.apply(rows, kept, band, _fields(rows, kept, output))
@@ -66,39 +86,47 @@ class Scorer:
     def segment_errors(self, rows: DataFrame) -> DataFrame:
         """Partial sums of the `squared_error` against `generation`, per model and `segment`."""
 
-        def errors(model, matrix, chunk):
-            sums = np.bincount(chunk["segment"].to_numpy(), (model.predict(matrix) - chunk["generation"].to_numpy()) ** 2)
+        def errors(model, matrix, batch):
+            sums = np.bincount(batch["segment"].to_numpy(), (model.predict(matrix) - batch["generation"].to_numpy()) ** 2)
             return {"segment": np.arange(len(sums)), "squared_error": sums}
 
         return self.apply(rows, ["row_id", "segment", "generation"], errors, "segment int, squared_error double")
 
     def apply(self, rows: DataFrame, inputs: Sequence[str], function: ModelFunction, output: str) -> DataFrame:
-        """Run a function for each model and chunk of its rows, of which it sees the features and `inputs`."""
-        keys, features = [*self.on, *self.by], list(self.features)
+        """Run a function for each model and batch of its rows, of which it sees the features and `inputs`."""
+        keys, group, features = [*self.on, *self.by], [*self.on, "chunk"], list(self.features)
         schema = StructType.fromDDL(_fields(self.models, keys, output))
         arrow_schema = to_arrow_schema(schema)
 
-        def score_chunk(chunk: pa.Table, parts: pa.Table) -> pa.Table:
-            if not len(chunk) or not len(parts):
-                return arrow_schema.empty_table()
-            matrix = feature_matrix(chunk, features, parts["ranges"][0] if "ranges" in parts.column_names else None)
-            by_model = defaultdict(list)
-            for place, key in enumerate(parts.select(keys).to_pylist()):
-                by_model[tuple(key.items())].append(parts.slice(place, 1))
-            models = {key: load_model(pa.concat_tables(own), features) for key, own in by_model.items()}
-            return pa.concat_tables(
-                build_table(arrow_schema, function(model, matrix, chunk), dict(key)) for key, model in models.items()
-            )
+        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current = None
+            for batch in batches:
+                scored = []
+                for key, run in _runs(pa.table(batch), [*group, "is_row"]):
+                    is_row = key.pop("is_row")
+                    if key != current:
+                        current, parts, models = key, [], []
+                    if not is_row:
+                        parts.append(run)
+                    elif parts:
+                        models = models or _load_models(pa.concat_tables(parts), keys, features)
+                        ranges = parts[0]["ranges"][0] if "ranges" in run.column_names else None
+                        matrix = feature_matrix(run, features, ranges)
+                        scored += [build_table(arrow_schema, function(model, matrix, run), own) for own, model in models]
+                if scored:
+                    yield from pa.concat_tables(scored).combine_chunks().to_batches()
 
         ship_package(rows.sparkSession)
-        models = self.models.selectExpr(*keys, "nodes", "linear")
+        parts = self.models.selectExpr(*keys, "nodes", "linear", "false AS is_row")
         if self.scalers:
-            models = self.scalers.select("plant_id", "ranges").attach(models, ["plant_id"])
-        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]))
-        sides = split_hot_keys(rows, models, self.on, self.rows_per_chunk, self.sizes)
-        group, n_partitions = [*self.on, "chunk"], wide_partitions(rows.sparkSession)
-        chunks, copies = (side.repartition(n_partitions, *group).groupBy(*group) for side in sides)
-        return chunks.cogroup(copies).applyInArrow(score_chunk, schema)
+            parts = self.scalers.select("plant_id", "ranges").attach(parts, ["plant_id"])
+        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), "true AS is_row")
+        return (
+            union_all(split_hot_keys(rows, parts, self.on, self.rows_per_chunk, self.sizes))
+            .repartition(wide_partitions(rows.sparkSession), *group)
+            .sortWithinPartitions(*group, "is_row")
+            .mapInArrow(score_partition, schema)
+        )
 
 
 def data_scorer(data: TrainingData, models: DataFrame, *by: str) -> Scorer:

@@ -1,21 +1,22 @@
 """Joining generation and the weather of several candidate stations by hour.
 
 Within a year, the candidates with any reading take part, and an hour is *shared* if all of them report it. Repeated
-rows multiply: an hour with 4 meters and 2, 1 and 3 readings stands for 24 joined rows. `match_hours` carries that
+rows multiply: an hour with 4 meters and 2, 1 and 3 readings stands for 24 joined rows. `MatchedHours` carries that
 as a count, so stations are judged and plants summarized without building the rows.
 
 Readings have `station_id`, `year`, a non-null `ts` and measures. Candidates have `plant_id`, `station_rank`,
 `station_id`, and the `years` in which the station has readings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sunfleet.columns import PREPARED_MEASURES
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
+from sunfleet.session import wide_partitions
+from sunfleet.workspace import materialize
 
 STATION_HOUR = ["station_id", "year", "ts"]
 PLANT_HOUR = ["plant_id", "year", "ts"]
@@ -76,66 +77,119 @@ def plants_with_weather(candidates: Lookup, readings: DataFrame, shared_only: bo
     return counted.where("n_present = n_reporting").select("plant_id").distinct()
 
 
-def match_hours(
-    solar: DataFrame, candidates: Lookup, readings: DataFrame, measures: Sequence[str], shared_only: bool = True
-) -> DataFrame:
-    """One row per plant, candidate and hour that has both generation rows and readings.
+def _by_day(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], name: str) -> DataFrame:
+    """Total the rows by hour, and gather each key's hours into a list per day.
 
-    - `n_solar`, `n_values` and `generation` total the hour's generation rows; the measures total its readings.
-    - `is_joined` tells whether the hour counts: the candidate's `may_join` must be true and, with `shared_only`, the
-      hour must be shared. Otherwise each candidate is paired with the plant on its own hours.
-    - `n_combinations` is the number of joined rows for each generation row, and `n_copies` the number of those
-      that one reading of this candidate is part of.
-    - `is_lead` marks one candidate of each shared hour, which stands in for those that do not report that year.
+    Times that are not on the hour get lists of their own, so no list has more than 24 entries.
     """
-    generation = summarize(
-        solar.where("ts IS NOT NULL"),
-        ["plant_id", "ts"],
-        "count(*) AS n_solar",
-        "count(generation) AS n_values",
-        "sum(generation) AS generation",
-    )
-    weather = summarize(readings, STATION_HOUR, "count(*) AS n_readings", *(f"sum({m}) AS {m}" for m in measures))
-    stations = candidates.select("plant_id", "station_rank", "station_id", "reported_years", "may_join")
-    hours = stations.attach(generation, ["plant_id"]).join(weather, ["station_id", "ts"])
-    if shared_only:
-        over_hour = f"OVER (PARTITION BY {', '.join(PLANT_HOUR)})"
-        flags = {
-            "n_combinations": F.product("n_readings").over(Window.partitionBy(*PLANT_HOUR)).cast("bigint"),
-            "is_joined": F.expr(f"may_join AND count(*) {over_hour} = {_N_REPORTING}"),
-            "is_lead": F.expr(f"station_rank = min(station_rank) {over_hour}"),
-        }
-    else:
-        flags = {"n_combinations": F.expr("n_readings"), "is_joined": F.expr("may_join"), "is_lead": F.lit(False)}
-    return hours.withColumns(flags).selectExpr(
-        "* EXCEPT (reported_years, may_join, n_readings)", "n_combinations div n_readings AS n_copies"
-    )
+    hours = summarize(rows, [*keys, "ts"], *(f"{total} AS {column}" for column, total in totals.items()))
+    days = hours.selectExpr("*", "ts - hour(ts) * INTERVAL 1 HOUR AS day_start").repartition(*keys, "day_start")
+    return summarize(days, [*keys, "day_start"], f"collect_list(struct(ts, {', '.join(totals)})) AS {name}")
+
+
+class MatchedHours:
+    """Each plant's hours that have generation rows and a reading of at least one candidate.
 
+    `table` has a row per plant, year and hour:
 
-def chosen_hours(matches: DataFrame, choice: Lookup) -> DataFrame:
-    """One row per joined hour of each plant in `choice`, seen from its chosen station.
+    - `n_solar`, `n_values` and `generation` total its generation rows;
+    - ``n_readings_<rank>`` and ``<measure>_<rank>`` total each candidate's readings, and are null without any;
+    - `is_joined` tells whether the hour counts. The plant's candidates must have `may_join` true and, with
+      `shared_only`, the hour must be shared. Otherwise each candidate is paired with the plant on its own hours.
 
-    In a year without readings of that station the hours stay, with `has_radiation` false.
+    Whole days are joined rather than single hours, which shuffles and sorts 24 times fewer rows.
     """
-    chosen = choice.select("plant_id", "station_id AS chosen_id", "years AS chosen_years")
-    return (
-        chosen.attach(matches.where("is_joined"), ["plant_id"])
-        .where("station_id = chosen_id OR (is_lead AND NOT array_contains(chosen_years, year))")
-        .selectExpr(
-            *PLANT_HOUR,
-            "n_solar",
-            "n_values",
-            "generation",
-            "n_combinations",
-            "if(station_id = chosen_id, n_copies, n_combinations) AS n_copies",
-            "station_id = chosen_id AND radiation IS NOT NULL AS has_radiation",
-            "chosen_id AS station_id",
+
+    def __init__(
+        self, solar: DataFrame, candidates: Lookup, readings: DataFrame, k: int, measures: Sequence[str], shared_only: bool
+    ):
+        self.ranks, self.measures, self.shared_only = range(k), measures, shared_only
+        generation = {"n_solar": "count(*)", "n_values": "count(generation)", "generation": "sum(generation)"}
+        weather = {"n_readings": "count(*)", **{name: f"sum({name})" for name in measures}}
+        plant_days = _by_day(solar.where("ts IS NOT NULL"), ["plant_id"], generation, "solar_hours")
+        station_days = _by_day(readings, ["station_id", "year"], weather, "weather_hours")
+
+        stations = candidates.select("plant_id", "station_rank", "station_id", "reported_years", "may_join")
+        days = summarize(
+            stations.attach(plant_days, ["plant_id"])
+            .join(station_days, ["station_id", "day_start"])
+            .repartition(wide_partitions(solar.sparkSession), "plant_id", "day_start"),
+            ["plant_id", "day_start", "year", "may_join", f"{_N_REPORTING} AS n_reporting"],
+            "first(solar_hours) AS solar_hours",
+            *(f"first(if(station_rank = {rank}, weather_hours, NULL), true) AS day_{rank}" for rank in self.ranks),
+        )
+        n_present = " + ".join(f"int(at_{rank} >= 0)" for rank in self.ranks)
+        self.table = materialize(
+            days.selectExpr("*", *(f"day_{rank}.ts AS times_{rank}" for rank in self.ranks))
+            .selectExpr("* EXCEPT (solar_hours)", "inline(solar_hours)")
+            .selectExpr("*", *(f"coalesce(int(array_position(times_{r}, ts)), 0) - 1 AS at_{r}" for r in self.ranks))
+            .selectExpr(
+                *PLANT_HOUR,
+                *generation,
+                f"may_join AND {f'{n_present} = n_reporting' if shared_only else 'true'} AS is_joined",
+                *(f"get(day_{rank}, at_{rank}).{name} AS {name}_{rank}" for rank in self.ranks for name in weather),
+                f"{n_present} AS n_present",
+            )
+            .where("n_present > 0")
+        )
+
+    def _n_combinations(self, own_readings: str) -> str:
+        """SQL for the joined rows that each generation row gives."""
+        return " * ".join(f"coalesce(n_readings_{rank}, 1)" for rank in self.ranks) if self.shared_only else own_readings
+
+    def daily_sums(self) -> DataFrame:
+        """Per plant, `station_rank` and joined `day`, each measure's sum over the joined rows."""
+        sums = (
+            f"{rank}, count(n_readings_{rank}), " + ", ".join(f"sum({name}_{rank} * weight_{rank})" for name in self.measures)
+            for rank in self.ranks
+        )
+        days = summarize(
+            self._weighted(),
+            ["plant_id", "date(ts) AS day"],
+            f"stack({len(self.ranks)}, {', '.join(sums)}) AS (station_rank, n_hours, {', '.join(self.measures)})",
+        )
+        return days.where("n_hours > 0").drop("n_hours")
+
+    def reading_weights(self) -> DataFrame:
+        """Per plant, `station_rank` and joined hour, the `weight`: how many joined rows each reading is part of."""
+        weights = ", ".join(f"weight_{rank}" for rank in self.ranks)
+        return (
+            self._weighted()
+            .selectExpr(*PLANT_HOUR, f"posexplode(array({weights})) AS (station_rank, weight)")
+            .where("weight IS NOT NULL")
+        )
+
+    def _weighted(self) -> DataFrame:
+        weights = (f"n_solar * {self._n_combinations(f'n_readings_{r}')} / n_readings_{r} AS weight_{r}" for r in self.ranks)
+        return self.table.where("is_joined").selectExpr("*", *weights)
+
+    def chosen(self, choice: Lookup) -> DataFrame:
+        """The joined hours of each plant in `choice`, seen from its chosen station.
+
+        Each generation row gives `n_combinations` rows, of which `n_copies` share one reading of that station. In a
+        year in which it has no readings, the hours that the other candidates share stay.
+        """
+        n_readings = f"array({', '.join(f'n_readings_{rank}' for rank in self.ranks)})[station_rank]"
+        radiation = f"array({', '.join(f'radiation_{rank}' for rank in self.ranks)})[station_rank]"
+        return (
+            choice.select("plant_id", "station_id", "station_rank")
+            .attach(self.table.where("is_joined"), ["plant_id"])
+            .selectExpr(
+                *PLANT_HOUR,
+                "station_id",
+                "n_solar",
+                "n_values",
+                "generation",
+                f"{radiation} IS NOT NULL AS has_radiation",
+                f"{self._n_combinations(n_readings)} AS n_combinations",
+                f"n_combinations div coalesce({n_readings}, 1) AS n_copies",
+            )
+            .where("n_combinations IS NOT NULL")
         )
-    )
 
 
 def joined_rows(solar: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rows that `chosen_hours` stand for: each generation row with each reading, as often as it was joined."""
+    """The rows that `MatchedHours.chosen` stand for: each generation row with each reading, as often as it was joined."""
     weather = hours.selectExpr("plant_id", *STATION_HOUR, "n_copies").join(
         readings.selectExpr(*STATION_HOUR, *PREPARED_MEASURES), STATION_HOUR, "left"
     )

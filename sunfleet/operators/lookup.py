@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from sunfleet.functions import exprs
+from sunfleet.session import wide_partitions
 from sunfleet.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "sunfleet.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 128 * 2**20
-JOIN_ROWS_PER_CHUNK = 2_000_000
+JOIN_ROWS_PER_CHUNK = 1_000_000
 
 
 def _size_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
@@ -94,12 +95,14 @@ class Lookup:
 def split_hot_keys(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], rows_per_chunk: int, sizes: Lookup | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a `chunk` column to both sides, so that no key and chunk holds much over `rows_per_chunk` rows.
+    """Add a `chunk` column to both sides, so that a hot key is shared among many tasks.
 
-    A hot key's rows are dealt over as many chunks as it needs, and its facts are repeated for each chunk. All other
-    keys have one chunk. `sizes` saves a counting pass if each key's `n_rows`, or an upper bound of it, is known.
+    A key with over `rows_per_chunk` rows gets chunks of about that size, up to a few per shuffle partition, and its
+    facts are repeated for each. All other keys have one chunk. `sizes` saves a counting pass if each key's `n_rows`,
+    or an upper bound of it, is known.
     """
-    is_hot, n_chunks = f"n_rows > {rows_per_chunk}", f"int(ceil(n_rows / {rows_per_chunk})) AS n_chunks"
+    is_hot = f"n_rows > {rows_per_chunk}"
+    n_chunks = f"int(least(ceil(n_rows / {rows_per_chunk}), {4 * wide_partitions(rows.sparkSession)})) AS n_chunks"
     if sizes and sizes.is_small:
         hot = sizes.where(is_hot).select(*keys, n_chunks)
     else:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import MIN_TRAINING_ROWS, MODEL_MEASURES, PHYSICAL_LIMITS, REQUIRED_MEASURES
 from sunfleet.functions import literals
 from sunfleet.functions.times import epoch_micros
+from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 
 IS_USABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_MEASURES)
@@ -24,20 +25,23 @@ FAULT_COUNTS = ("duplicate_ts", *(limit.name for limit in PHYSICAL_LIMITS))
 REPORT_COLUMNS = ("plant_id", "n_rows", "missing_columns", *FAULT_COUNTS, "passed")
 
 
-def block_counts(history: DataFrame) -> DataFrame:
-    """All checks' counts per plant and block of 64 hours. It works on a stream as on a batch.
-
-    One bit per hour tells the distinct times of a block, so repeats are found without shuffling every timestamp.
-    Times that are not on the hour get blocks of their own, which keeps the count exact.
-    """
-    timed = history.selectExpr(
+def _with_block(history: DataFrame) -> DataFrame:
+    return history.selectExpr(
         "*",
         f"{epoch_micros('ts')} AS micros",
         f"micros div {_MICROS_PER_HOUR} AS hour_no",
         f"micros % {_MICROS_PER_HOUR} AS past_the_hour",
         "shiftright(hour_no, 6) AS block_no",
     )
-    return summarize(timed, BLOCK_KEYS, *(f"{count} AS {name}" for name, count in _COUNTS.items()))
+
+
+def block_counts(history: DataFrame) -> DataFrame:
+    """All checks' counts per plant and block of 64 hours. It works on a stream as on a batch.
+
+    One bit per hour tells the distinct times of a block, so repeats are found without shuffling every timestamp.
+    Times that are not on the hour get blocks of their own, which keeps the count exact.
+    """
+    return summarize(_with_block(history), BLOCK_KEYS, *(f"{count} AS {name}" for name, count in _COUNTS.items()))
 
 
 def plant_verdicts(blocks: DataFrame) -> DataFrame:
@@ -80,8 +84,9 @@ def file_issues(rows: DataFrame, columns: DataFrame) -> DataFrame:
 
 def duplicate_hours(history: DataFrame) -> DataFrame:
     """Each repeated plant and `ts`. `n_versions` is 1 for plain copies and more where the values conflict."""
+    suspect = Lookup.of(block_counts(history).where("duplicate_ts > 0").selectExpr(*BLOCK_KEYS))
     versions = summarize(
-        history,
+        suspect.attach(_with_block(history), BLOCK_KEYS, "left_semi"),
         ["plant_id", "ts", *MODEL_MEASURES],
         "count(*) AS n_rows",
         "min(row_id) AS first_row_id",

@@ -92,8 +92,8 @@ class TimeSplit:
         """The fewest rows that leave no segment empty."""
         return math.ceil((self.n_folds + 1) / self._train_share)
 
-    def cuts(self, rows: DataFrame) -> DataFrame:
-        """Each plant's `n_rows`, `n_train`, and as ``cut_<s>`` the first row of each segment s after segment 0."""
+    def cuts(self, rows: DataFrame, min_rows: int = 0) -> DataFrame:
+        """Per plant with `min_rows`: `n_rows`, `n_train`, and as ``cut_<s>`` the first row of each later segment s."""
         fold_size = f"({self.n_train} div {self.n_folds + 1})"
         starts = ", ".join(f"{self.n_train} - {later} * {fold_size}" for later in range(self.n_folds, -1, -1))
         found = (
@@ -103,6 +103,7 @@ class TimeSplit:
                 "sum(size) OVER (PARTITION BY plant_id ORDER BY day) - size AS before",
                 "sum(size) OVER (PARTITION BY plant_id) AS n_rows",
             )
+            .where(f"n_rows >= {min_rows}")
             .selectExpr("*", f"posexplode(array({starts})) AS (cut_no, start)")
             .selectExpr("* EXCEPT (before, start)", "start - before AS skip")
             .where("skip >= 0 AND skip < size")
@@ -166,7 +167,7 @@ class TimeSplit:
 
     def fold_rows(self, rows: DataFrame) -> DataFrame:
         """The training rows, with their `segment`, of the plants that have enough of them for every fold."""
-        plants = Lookup.of(self.cuts(rows).where(f"n_rows >= {self.min_rows}"))
+        plants = Lookup.of(self.cuts(rows, self.min_rows))
         return self.assign(rows, plants).where(f"NOT {self.is_test}")
 
 

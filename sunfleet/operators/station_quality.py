@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import STATION_MEASURES
 from sunfleet.functions import exprs, literals
 from sunfleet.functions.times import hour_number, hour_start
-from sunfleet.operators.alignment import STATION_HOUR
+from sunfleet.operators.alignment import STATION_HOUR, MatchedHours
+from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 
 MAX_ZERO_RATIO = 0.75
@@ -26,52 +27,53 @@ def judged_measures(declared: DataFrame, standard_only: bool) -> DataFrame:
     return summarize(names.where(is_judged), ["station_id"], "collect_set(name) AS judged")
 
 
-def _live_days(hours: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per key, the first and last day and, for each measure, the days on which its joined rows do not sum to 0."""
-    days = summarize(hours, [*keys, "date(ts) AS day"], *(f"sum({m} * n_solar * n_copies) AS {m}" for m in measures))
+def _live_days(days: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, the first and last day and, for each measure, the number of days whose sum is not 0."""
     return summarize(
         days,
         keys,
         "min(day) AS first_day",
         "max(day) AS last_day",
-        *(f"count_if(abs({m}) >= {ZERO_TOLERANCE}) AS {m}" for m in measures),
+        *(f"count_if(abs({name}) >= {ZERO_TOLERANCE}) AS {name}" for name in measures),
     )
 
 
-def _with_other_measures(live: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """Extend `live_days` by the entries of the readings' `other_measures`, whose names only the data knows."""
+def _other_live_days(candidates: Lookup, matches: MatchedHours, readings: DataFrame) -> DataFrame:
+    """Per candidate, a map of live days for the readings' `other_measures`, whose names only the data knows."""
     values = summarize(
         readings.selectExpr(*STATION_HOUR, "explode(other_measures) AS (name, value)"),
         [*STATION_HOUR, "name"],
         "sum(value) AS value",
     ).where(f"name NOT IN ({literals(JUDGED_MEASURES)})")
-    by_name = _live_days(hours.join(values, STATION_HOUR), [*_CANDIDATE, "name"], ["value"])
-    others = summarize(by_name, _CANDIDATE, "map_from_entries(collect_list(struct(name, value))) AS others")
-    return live.join(others, _CANDIDATE, "left").selectExpr(
-        "* EXCEPT (live_days, others)", "if(others IS NULL, live_days, map_concat(live_days, others)) AS live_days"
+    hours = candidates.select(*_CANDIDATE, "station_id").attach(matches.reading_weights(), _CANDIDATE)
+    keys = [*_CANDIDATE, "name"]
+    days = summarize(hours.join(values, STATION_HOUR), [*keys, "date(ts) AS day"], "sum(value * weight) AS value")
+    return summarize(
+        _live_days(days, keys, ["value"]), _CANDIDATE, "map_from_entries(collect_list(struct(name, value))) AS others"
     )
 
 
-def judge_candidates(candidates: DataFrame, matches: DataFrame, readings: DataFrame, shared_only: bool) -> DataFrame:
+def judge_candidates(candidates: Lookup, matches: MatchedHours, readings: DataFrame) -> DataFrame:
     """The candidates of plants with joined hours, with `total_days`, `zero_days` by measure, and `worst_days`.
 
-    The days run from the plant's first to its last joined hour; without `shared_only`, from the candidate's own.
-    Days without rows or values are zero days.
+    The days run from the plant's first to its last joined hour, or from the candidate's own if hours need not be
+    shared. Days without rows or values are zero days.
     """
-    hours = matches.where("is_joined")
     entries = ", ".join(f"'{name}', {name}" for name in JUDGED_MEASURES)
-    live = _live_days(hours, _CANDIDATE, JUDGED_MEASURES).selectExpr(
+    live = _live_days(matches.daily_sums(), _CANDIDATE, JUDGED_MEASURES).selectExpr(
         *_CANDIDATE, "first_day", "last_day", f"map({entries}) AS live_days"
     )
     if "other_measures" in readings.columns:
-        live = _with_other_measures(live, hours, readings)
+        live = live.join(_other_live_days(candidates, matches, readings), _CANDIDATE, "left").selectExpr(
+            "* EXCEPT (live_days, others)", "if(others IS NULL, live_days, map_concat(live_days, others)) AS live_days"
+        )
     span = "max(last_day) OVER (PARTITION BY plant_id), min(first_day) OVER (PARTITION BY plant_id)"
     return (
-        candidates.join(live, _CANDIDATE, "left")
-        .selectExpr("*", f"datediff({span if shared_only else 'last_day, first_day'}) + 1 AS total_days")
+        candidates.table.join(live, _CANDIDATE, "left")
+        .selectExpr("*", f"datediff({span if matches.shared_only else 'last_day, first_day'}) + 1 AS total_days")
         .where("total_days IS NOT NULL")
         .selectExpr(
-            *candidates.columns,
+            *candidates.table.columns,
             "total_days",
             """map_from_arrays(judged, transform(judged, name -> total_days - int(coalesce(live_days[name], 0))))
                 AS zero_days""",

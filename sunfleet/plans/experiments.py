@@ -1,22 +1,14 @@
-"""Training variants beside the standard job: fewer features, and binned trees for series of any size."""
+"""Studies beside the standard training job: how well single trees fit, and what fewer features cost."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from sunfleet.columns import TREE_MODEL, WEATHER_FEATURES
-from sunfleet.functions import literals
-from sunfleet.models.data import TrainingData
 from sunfleet.models.importance import feature_importance, restrict_scalers, select_features
-from sunfleet.models.level_wise import bin_features, grow_nodes, pack_trees
-from sunfleet.models.model import LINEAR_TYPE
-from sunfleet.models.scoring import data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
-from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
-from sunfleet.workspace import materialize
 
 
 def retrain_on_selection(full: ModelSearch, store: ModelStore, n_features: int) -> DataFrame:
@@ -35,41 +27,20 @@ def retrain_on_selection(full: ModelSearch, store: ModelStore, n_features: int)
     )
 
 
-def train_binned_trees(data: TrainingData, store: ModelStore, max_depth: int) -> DataFrame:
-    """Fit, store and measure a tree per plant with the weather binned into quantiles.
-
-    No step holds a plant's rows in one task, and with bins the sums that are shuffled do not grow with the rows.
-    """
-    scaled = data.scaled_training_rows().selectExpr("plant_id", "generation AS label", *compact(data.features))
-    rows = materialize(bin_features(scaled, WEATHER_FEATURES)).selectExpr("*", "0 AS tree", "1 AS weight")
-    nodes = grow_nodes(rows, ["plant_id", "tree"], data.features, max_depth, binned=True)
-    models = materialize(
-        pack_trees(nodes, ["plant_id"]).selectExpr(
-            "*",
-            f"'{TREE_MODEL}' AS model_name",
-            f"CAST(NULL AS {LINEAR_TYPE}) AS linear",
-            f"array({literals(data.features)}) AS features",
-        )
-    )
-    store.save(data.scalers.table, models)
-
-    errors = summarize(
-        data_scorer(data, models).segment_errors(data.test_rows),
-        ["plant_id"],
-        "sum(squared_error) AS test_error",
-    )
+def describe_trees(search: ModelSearch) -> DataFrame:
+    """The size of each plant's single tree and its mean squared errors. The nodes already hold the training error."""
     fits = summarize(
-        models.selectExpr("plant_id", "inline(nodes)"),
+        search.models.selectExpr("plant_id", "inline(nodes)"),
         ["plant_id"],
         "max(if(node = 0, impurity, NULL)) AS train_variance",
         "int(count_if(feature IS NULL)) AS n_leaves",
         "sum(if(feature IS NULL, weight * impurity, 0)) AS train_error",
     )
-    return data.plants.attach(fits.join(errors, "plant_id"), ["plant_id"]).selectExpr(
+    return fits.join(search.test_scores(), "plant_id").selectExpr(
         "plant_id",
         "n_train",
         "train_variance",
         "n_leaves",
         "least(train_error / n_train, train_variance) AS train_mse",
-        "test_error / (n_rows - n_train) AS test_mse",
+        "mse AS test_mse",
     )

@@ -131,17 +131,16 @@ class FleetMatch:
         return self.solar.join(aligned, ["plant_id", "ts"])
 
     @cached_property
-    def _matches(self) -> DataFrame:
+    def _matches(self) -> alignment.MatchedHours:
         candidates = self.candidates.select("*", f"NOT ({self._has_bad_time}) AS may_join")
-        return materialize(
-            alignment.match_hours(self.solar, candidates, self.readings, JUDGED_MEASURES, self.options.shared_hours)
+        return alignment.MatchedHours(
+            self.solar, candidates, self.readings, self.options.n_stations, JUDGED_MEASURES, self.options.shared_hours
         )
 
     @cached_property
     def judged(self) -> Lookup:
         """The candidates of the plants that have joined hours, with their days without a signal."""
-        candidates = self.candidates.table.drop("reported_years")
-        return Lookup.of(station_quality.judge_candidates(candidates, self._matches, self.readings, self.options.shared_hours))
+        return Lookup.of(station_quality.judge_candidates(self.candidates, self._matches, self.readings))
 
     @cached_property
     def choice(self) -> Lookup:
@@ -151,7 +150,7 @@ class FleetMatch:
     @cached_property
     def hours(self) -> DataFrame:
         """The joined hours of the plants that get a station, with the number of rows that each stands for."""
-        return alignment.chosen_hours(self._matches, self.choice)
+        return self._matches.chosen(self.choice)
 
     def datasets(self) -> DataFrame:
         """Each plant's hourly dataset: its generation with its chosen station's weather, repeats included."""
@@ -211,7 +210,7 @@ class FleetMatch:
             rows.selectExpr("plant_id", "ts", f"{step} AS step")
             for rows, step in (
                 (self.solar, "if(ts IS NULL, 0, 1)"),
-                (self._matches, "if(is_joined, 3, 2)"),
+                (self._matches.table, "if(is_joined, 3, 2)"),
                 (self.hours, "if(has_radiation AND n_values > 0, 5, 4)"),
             )
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.columns import FOREST_MODEL, MIN_TRAINING_ROWS, TREE_MODEL
 from sunfleet.functions.statistics import accuracy
 from sunfleet.models.boosting import GradientBoosting, learning_curves
-from sunfleet.models.data import TrainingData, working_copy
+from sunfleet.models.data import TrainingData
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.fleet_forest import FleetForest
 from sunfleet.models.forests import DecisionTree, RandomForest
@@ -160,9 +160,14 @@ def retrain_on_selected_features(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_large_series_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store a binned tree of depth 5 for every plant that is large enough, whatever its quality."""
-    data = TrainingData.build(working_copy(plant_history(spark, data_dir)), min_rows=MIN_TRAINING_ROWS)
-    return experiments.train_binned_trees(data, _new_store(spark), max_depth=5)
+    """Fit and store a tree of depth 5 for every plant that has enough rows, whatever their quality or number.
+
+    A plant with over 20,000 training rows is fitted across the cluster, with approximate thresholds.
+    """
+    data = TrainingData.build(plant_history(spark, data_dir), min_rows=MIN_TRAINING_ROWS)
+    search = ModelSearch(data, [DecisionTree(depths=[5], max_rows_in_task=20_000, binned=True)])
+    training.store_winners(search, _new_store(spark))
+    return experiments.describe_trees(search)
 
 
 def fleet_wide_forest(spark: SparkSession, data_dir: str) -> DataFrame:

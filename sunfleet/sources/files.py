@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet import storage
+from sunfleet.functions import computed_once
 from sunfleet.functions.text import cells, lines
 from sunfleet.sources.tables import FILES_SCHEMA, file_stream_reader, stream_parquet
 
@@ -58,6 +59,5 @@ def delimited_lines(texts: DataFrame, separator: str, first_line: int) -> DataFr
     return (
         texts.selectExpr(*kept, f"posexplode({lines('text')}) AS (line_index, line)")
         .where(f"line_index + 1 >= {first_line}")
-        # As a generator's output, the cells are split once however many filters refer to them.
-        .selectExpr(*kept, "line_index + 1 AS line_no", f"explode(array({cells('line', separator)})) AS cells")
+        .selectExpr(*kept, "line_index + 1 AS line_no", f"{computed_once(cells('line', separator))} AS cells")
     )

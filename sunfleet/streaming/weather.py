@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunfleet.columns import MODEL_MEASURES, STATION_MEASURES, WEATHER_FEATURES
+from sunfleet.functions import computed_once
 from sunfleet.functions.times import epoch_micros
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
@@ -94,7 +95,9 @@ class GenerationWeatherJoin(StreamJob):
         return rows.withWatermark(name, self.max_delay) if self.max_delay else rows
 
     def writer(self, cells: DataFrame, readings: DataFrame) -> DataStreamWriter:
-        solar = parse_cells(solar_cells(cells), "row_id", "received_at").drop("lat", "lon")
+        solar = parse_cells(solar_cells(cells), "row_id", "received_at").selectExpr(
+            "* EXCEPT (ts, lat, lon)", f"{computed_once('ts')} AS ts"
+        )
         solar = self._timed(solar, "metered_at").join(self.stations.select("plant_id", "station_id").hinted, "plant_id")
         weather = readings.selectExpr("reading_id", "station_id", "ts", "received_at", *WEATHER_FEATURES)
         weather = self._timed(weather, "uploaded_at").dropDuplicates(["reading_id", "uploaded_at"])

@@ -18,7 +18,7 @@ from sunfleet.models.scoring import Scorer, data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.splits import TimeSplit
-from sunfleet.plans.experiments import retrain_on_selection, train_binned_trees
+from sunfleet.plans.experiments import describe_trees, retrain_on_selection
 from tests.builders import frame, numbered, sunny_hours
 from tests.support import assert_same_rows, rows_of
 
@@ -194,15 +194,14 @@ def test_retraining_uses_only_the_selected_features(spark, plain, tmp_path, max_
     assert rows_of(used) == [(None,), ("radiation",)]
 
 
-def test_binned_trees_are_nearly_as_good_as_exact_ones(spark, plain, tmp_path):
+def test_binned_trees_are_nearly_as_good_as_exact_ones(plain):
     def mean_squared_errors(models, rows) -> dict:
         scored = data_scorer(plain, models).predict(rows, "generation").toPandas()
         return ((scored.predicted - scored.generation) ** 2).groupby(scored.plant_id).mean().to_dict()
 
-    store = ModelStore(spark, str(tmp_path / "models"))
-    report = train_binned_trees(plain, store, max_depth=3).collect()
+    binned = ModelSearch(plain, [DecisionTree([3], max_rows_in_task=0, binned=True)])
+    report, stored = describe_trees(binned).collect(), binned.models
     exact = mean_squared_errors(ModelSearch(plain, [DecisionTree([3])]).models, plain.training_rows)
-    stored = store.load_all().models.rows
     assert {row.plant_id: row.train_mse for row in report} == pytest.approx(mean_squared_errors(stored, plain.training_rows))
     assert {row.plant_id: row.test_mse for row in report} == pytest.approx(mean_squared_errors(stored, plain.test_rows))
     assert {row.plant_id: row.n_leaves > 1 for row in report} == dict(zip(PLANTS, (False, True, True), strict=True))
