@@ -18,6 +18,7 @@ from sunfleet.plans.preparation import prepare_from_files
 from sunfleet.plans.training import TrainingOptions, run_training
 from sunfleet.session import build_session
 from sunfleet.sources.history import INPUT_FORMATS
+from sunfleet.workspace import scratch_scope
 
 FAMILIES = {family.name: family for family in (DecisionTree, RandomForest, GradientBoosting, Ridge)}
 
@@ -74,8 +75,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the first rows of its result."""
     args = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.job(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)
+        with scratch_scope(spark):
+            args.job(spark, args).show(truncate=False)
     except (FileNotFoundError, MissingArtifactError) as error:
         print(f"sunfleet: {error}", file=sys.stderr)
         return 1

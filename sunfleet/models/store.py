@@ -81,22 +81,24 @@ def _keep_winners(rows: DataFrame, precedence: str) -> DataFrame:
 
 
 class ModelStore:
-    """Scalers and models in one Parquet table, in `n_buckets` partitions by plant. Keep that number for its life.
+    """Scalers and models in one Parquet table, in `n_buckets` partitions by plant.
 
     A plant's artifacts share a partition, so those saved in one call are replaced together or not at all.
     """
 
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
+        self._n_buckets = n_buckets
         self._table = UpsertTable(spark, path, _SCHEMA, by_hash("plant_id", n_buckets))
 
     def save(self, scalers: DataFrame | None = None, models: DataFrame | None = None) -> None:
         """Store artifacts in place of those with the same names, and leave all others as they are."""
         now = datetime.now(UTC).replace(tzinfo=None)
         stamped = _as_saves(scalers, models).selectExpr("*", f"TIMESTAMP_NTZ '{now}' AS saved_at", "0L AS save_id")
-        if storage.exists(self._table.spark, self._table.path):
-            self._table.merge(conform(stamped, _SCHEMA), lambda rows: _keep_winners(rows, "is_change, saved_at, save_id"))
+        saves = conform(stamped, _SCHEMA)
+        if self._table.is_new:
+            self._table.overwrite_partitions(saves)
         else:
-            self._table.overwrite_partitions(conform(stamped, _SCHEMA))
+            self._table.merge(saves, lambda rows: _keep_winners(rows, "is_change, saved_at, save_id"))
 
     def apply_saves(self, scaler_saves: DataFrame, model_saves: DataFrame) -> None:
         """Take in logs of dated saves. The latest wins, in whatever order and however often they are applied."""
@@ -121,7 +123,7 @@ class ModelStore:
     def _artifact(self, plant_id: str, model_name: str | None) -> DataFrame:
         kind, name = ("scaler", SCALER_NAME) if model_name is None else ("model", model_name)
         named = f"plant_id = {literal(plant_id)} AND artifact_kind = '{kind}' AND model_name = {literal(name)}"
-        return self._table.read().where(f"{named} AND {_IS_LOADABLE}")
+        return self._table.read([by_hash(literal(plant_id), self._n_buckets)]).where(f"{named} AND {_IS_LOADABLE}")
 
     def exists(self, plant_id: str, model_name: str | None = None) -> bool:
         """Whether a plant's model, or without a name its scaler, can be loaded."""

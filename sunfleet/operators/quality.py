@@ -65,21 +65,27 @@ def eligibility(history: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFr
     return plant_verdicts(block_counts(history)).selectExpr("plant_id", "n_rows", "n_usable", f"{status} AS status")
 
 
-def file_issues(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per plant, `issue` and `column_name`. A column is missing if `columns` lacks it, not if it is empty."""
+def list_issues(verdicts: DataFrame) -> DataFrame:
+    """The long form of `plant_verdicts`: one row per plant, `issue` and `column_name`, and none for a clean plant."""
+
+    def issue(kind: str, column: str, n_rows: str = "NULL", limit: object = "NULL") -> str:
+        return f"struct('{kind}' AS issue, {column} AS column_name, bigint({n_rows}) AS n_rows, double({limit}) AS limit_value)"
+
     counted = [
-        "'duplicate_ts', 'ts', duplicate_ts, double(NULL)",
-        *(f"'{limit.issue}', '{limit.measure}', {limit.name}, {limit.value}D" for limit in PHYSICAL_LIMITS),
+        issue("duplicate_ts", "'ts'", "duplicate_ts"),
+        *(issue(limit.issue, f"'{limit.measure}'", limit.name, limit.value) for limit in PHYSICAL_LIMITS),
     ]
-    faults = plant_verdicts(block_counts(rows)).selectExpr(
-        "plant_id", f"stack({len(counted)}, {', '.join(counted)}) AS (issue, column_name, n_rows, limit_value)"
-    )
-    absent = columns.selectExpr(
-        "plant_id",
-        "'missing_column' AS issue",
-        f"explode(array_except(array({literals(REQUIRED_MEASURES)}), column_names)) AS column_name",
+    absent = f"transform(missing_columns, name -> {issue('missing_column', 'name')})"
+    return verdicts.selectExpr(
+        "plant_id", f"inline({absent} || filter(array({', '.join(counted)}), found -> found.n_rows > 0))"
     )
-    return faults.where("n_rows > 0").unionByName(absent, allowMissingColumns=True)
+
+
+def file_issues(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """`list_issues` for files. There a column is missing if a file's `column_names` lack it, not if it is empty."""
+    missing = f"array_except(array({literals(REQUIRED_MEASURES)}), column_names) AS missing_columns"
+    verdicts = plant_verdicts(block_counts(rows)).drop("missing_columns")
+    return list_issues(columns.selectExpr("plant_id", missing).join(verdicts, "plant_id", "left"))
 
 
 def duplicate_hours(history: DataFrame) -> DataFrame:

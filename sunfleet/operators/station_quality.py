@@ -123,10 +123,19 @@ def threshold_sweep(judged: DataFrame, percents: Sequence[int] = (0, 10, 25, 50,
 
 
 def station_outages(readings: DataFrame) -> DataFrame:
-    """Each station's runs of unreported hours. The window sees one row per clock hour, however many readings."""
-    hours = readings.where("ts IS NOT NULL").selectExpr("station_id", f"{hour_number('ts')} AS hour_no").distinct()
+    """Each station's runs of unreported hours.
+
+    Readings are reduced to a bit per hour before the shuffle, so the window sees one row per 64 hours.
+    """
+    blocks = summarize(
+        readings.where("ts IS NOT NULL").selectExpr("station_id", f"{hour_number('ts')} AS hour_no"),
+        ["station_id", "shiftright(hour_no, 6) * 64 AS block_start"],
+        "bit_or(shiftleft(1L, int(hour_no & 63))) AS reported",
+    ).selectExpr("*", "filter(sequence(block_start, block_start + 63), at -> getbit(reported, int(at & 63)) = 1) AS hours")
     return (
-        hours.selectExpr("*", "lag(hour_no) OVER (PARTITION BY station_id ORDER BY hour_no) AS previous")
+        blocks.selectExpr("*", "lag(array_max(hours)) OVER (PARTITION BY station_id ORDER BY block_start) AS earlier")
+        .selectExpr("*", "posexplode(hours) AS (place, hour_no)")
+        .selectExpr("station_id", "hour_no", "coalesce(get(hours, place - 1), earlier) AS previous")
         .where("hour_no > previous + 1")
         .selectExpr(
             "station_id",

@@ -137,6 +137,10 @@ class FleetMatch:
             self.solar, candidates, self.readings, self.options.n_stations, JUDGED_MEASURES, self.options.shared_hours
         )
 
+    def daily_sums(self) -> DataFrame:
+        """What the candidates are judged on: each measure's sum per plant, `station_rank` and `day` with joined rows."""
+        return self._matches.daily_sums()
+
     @cached_property
     def judged(self) -> Lookup:
         """The candidates of the plants that have joined hours, with their days without a signal."""

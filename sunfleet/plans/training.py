@@ -14,7 +14,7 @@ from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.forests import DecisionTree, RandomForest
-from sunfleet.models.importance import top_features
+from sunfleet.models.importance import MODEL_KEY, top_features
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.lookup import Lookup
@@ -78,13 +78,13 @@ def _train(
                 "rmse",
             )
         )
-        write_report(results, f"{results_dir}/training_results", "plant_id", "model_name")
+        write_report(results, results_dir, "training_results", MODEL_KEY)
         return results
 
     writes = [
         lambda: store_winners(search, store),
-        lambda: write_csv(top_features(models, features=search.data.features), f"{results_dir}/top_features"),
-        lambda: write_csv(skipped, f"{results_dir}/skipped_plants"),
+        lambda: write_csv(top_features(models, features=search.data.features), results_dir, "top_features"),
+        lambda: write_csv(skipped, results_dir, "skipped_plants"),
     ]
     if options.split.n_folds:
         writes.append(lambda: search.fold_scores.write.mode("overwrite").parquet(f"{results_dir}/fold_scores"))

@@ -36,7 +36,7 @@ def wide_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return tree and forest accuracy side by side, one row per plant."""
     scores = regression_metrics(spark, data_dir)
     report = materialize(forecasts.wide_report(scores, ["plant_id"], [TREE_MODEL, FOREST_MODEL], ["n_pairs"]))
-    write_report(report, new_folder(spark, "forecast_accuracy"), "plant_id")
+    write_report(report, new_folder(spark, "forecasts"), "accuracy")
     return report
 
 

@@ -28,6 +28,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(plant_history(spark, data_dir))
 
 
+def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What exactly is wrong with each plant that fails validation, one row per issue."""
+    return quality.list_issues(quality_report(spark, data_dir))
+
+
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated hours that make plants fail validation, telling harmless copies from conflicts."""
     return quality.duplicate_hours(plant_history(spark, data_dir))

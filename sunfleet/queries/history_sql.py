@@ -60,6 +60,11 @@ FROM history GROUP BY plant_id, ts HAVING n_extra > 0"""
 OUT_OF_RANGE_VALUES = f"""WITH {HISTORY}, {LIMITS}
 SELECT row_id, column_name, plant_id, ts, issue, bad_value, limit_value FROM {out_of_range("history")}"""
 
+QUALITY_ISSUES = f"""WITH {HISTORY}, {VERDICTS}, {LIMITS}
+SELECT plant_id, issue, column_name, count(*) AS n_rows, limit_value FROM {out_of_range("history")} GROUP BY ALL
+UNION ALL SELECT plant_id, 'duplicate_ts', 'ts', duplicate_ts, NULL FROM report WHERE duplicate_ts > 0
+UNION ALL SELECT plant_id, 'missing_column', unnest(missing_columns), NULL, NULL FROM report"""
+
 DAILY_SUMS = f"""WITH {HISTORY}
 SELECT plant_id, calendar_day, count(ts) AS n_rows, coalesce(sum(generation), 0) AS generation_sum,
        coalesce(sum(radiation), 0) AS radiation_sum

@@ -28,7 +28,7 @@ def _delivery(spark: SparkSession, data_dir: str, table: str):
 def _recorded_delivery(spark: SparkSession, data_dir: str, table: str):
     """A delivery whose faulty files have been written down."""
     delivery = _delivery(spark, data_dir, table)
-    write_csv(delivery.rejected(), f"{new_folder(spark, table)}/rejected_files")
+    write_csv(delivery.rejected(), new_folder(spark, table), "rejected_files")
     return delivery
 
 
@@ -56,7 +56,7 @@ def rejected_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the delivered files that the readers ignore or cannot fully use, with the reason."""
     faults = run_together(spark, *(lambda table=table: _delivery(spark, data_dir, table).rejected() for table in _READERS))
     rejected = materialize(list_rejected(dict(zip(_READERS, faults, strict=True))))
-    write_csv(rejected, new_folder(spark, "rejected_files"))
+    write_csv(rejected, new_folder(spark, "deliveries"), "rejected_files")
     return rejected
 
 

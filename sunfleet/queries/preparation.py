@@ -127,6 +127,11 @@ def join_generation_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.selectExpr("row_id", "plant_id", "ts", "generation", "radiation_0", "radiation_1", "radiation_2")
 
 
+def candidate_daily_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sensor sums of each plant's candidate stations, which show on which days a station went silent."""
+    return FleetMatch(_inputs(spark, data_dir)).daily_sums().withColumnRenamed("day", "calendar_day")
+
+
 def station_quality_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, candidate station and sensor, the share of days without a signal."""
     return station_quality.zero_ratios(FleetMatch(_inputs(spark, data_dir)).judged.table)

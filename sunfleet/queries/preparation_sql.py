@@ -49,6 +49,7 @@ candidates AS (
     FROM distances QUALIFY station_rank < 3)"""
 
 READINGS = f"readings AS ({without_nan('weather_readings', *STATION_MEASURES)} WHERE ts IS NOT NULL)"
+_JUDGED = [name for name in STATION_MEASURES if name != "precipitation"]
 
 
 def _of_rank(rank: int) -> str:
@@ -57,15 +58,14 @@ def _of_rank(rank: int) -> str:
 
 def _zero_days(pairs: str, span: str) -> str:
     """Each judged measure's zero days over `pairs`, which hold a `reading` for each candidate's joined rows."""
-    judged = [name for name in STATION_MEASURES if name != "precipitation"]
     return f"""
 judged AS (
     SELECT DISTINCT * FROM (SELECT station_id, unnest(measure_names) AS measure_name FROM station_headers)
-    WHERE measure_name IN {judged}),
+    WHERE measure_name IN {_JUDGED}),
 daily AS (
-    UNPIVOT (SELECT plant_id, station_rank, ts::DATE AS day, {each("sum(reading.{0}) AS {0}", judged)}
+    UNPIVOT (SELECT plant_id, station_rank, ts::DATE AS day, {each("sum(reading.{0}) AS {0}", _JUDGED)}
              FROM {pairs} GROUP BY ALL)
-    ON {", ".join(judged)} INTO NAME measure_name VALUE total),
+    ON {", ".join(_JUDGED)} INTO NAME measure_name VALUE total),
 ratios AS (
     SELECT plant_id, station_rank, measure_name, station_id, total_days,
            (total_days - count(total) FILTER (abs(total) >= 1e-6))::INT AS zero_days, zero_days / total_days AS zero_ratio
@@ -151,6 +151,10 @@ FROM aligned"""
 JOINED_WEATHER = f"""WITH {_prepared()}
 SELECT row_id, plant_id, ts, generation, {each("r{0}.radiation AS radiation_{0}", list("012"))} FROM joined"""
 
+CANDIDATE_DAILY_SUMS = f"""WITH {_prepared()}
+SELECT plant_id, ts::DATE AS calendar_day, station_rank, {each("sum(reading.{0}) AS {0}", _JUDGED)}
+FROM pairs WHERE reading.reading_id IS NOT NULL GROUP BY ALL"""
+
 SKIPPED_PLANTS = f"""WITH {_prepared()}
 SELECT plant_id,
        CASE WHEN lat IS NULL THEN 'no_coordinates'
@@ -167,8 +171,9 @@ SELECT plant_id, station_id, count(*) AS n_rows, count(DISTINCT ts) AS n_hours,
 FROM prepared GROUP BY ALL"""
 
 OWN_HOURS_SUMMARY = f"""WITH {CANDIDATES}, {READINGS}, {_DATED},
+wanted AS MATERIALIZED (SELECT * FROM dated JOIN candidates USING (plant_id)),
 pairs AS (SELECT plant_id, station_rank, ts, generation, readings AS reading
-          FROM dated JOIN candidates USING (plant_id) JOIN readings USING (station_id, ts)),
+          FROM wanted JOIN readings USING (station_id, ts)),
 {_zero_days("pairs", "plant_id, station_rank")}
 SELECT plant_id, station_id, station_rank, (max(ts)::DATE - min(ts)::DATE + 1)::INT AS total_days,
        count(*) AS n_rows, count(DISTINCT ts) AS n_hours, sum(generation) AS generation_sum

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import FOREST_MODEL
+from sunfleet.columns import FOREST_MODEL, TREE_MODEL
 from sunfleet.models import importance
 from sunfleet.models.store import ModelStore, current_models, current_scalers, load_artifacts
 from sunfleet.operators.features import with_calendar, with_month_flags
-from sunfleet.operators.forecasts import compare_models
+from sunfleet.operators.forecasts import compare_models, wide_report
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.scaling import range_drift
 from sunfleet.plans import evaluation, prediction
@@ -28,6 +28,10 @@ def _request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_month_flags(with_calendar(_requests(spark, data_dir).where(prediction.IS_SCORABLE)))
 
 
+def _evaluation(spark: SparkSession, data_dir: str) -> evaluation.Evaluation:
+    return evaluation.evaluate(read_table(spark, data_dir, "plant_hours"), load_artifacts(spark, data_dir))
+
+
 def _selections(spark: SparkSession, data_dir: str) -> Lookup:
     return Lookup.of(importance.select_features(feature_importance(spark, data_dir), max_count=8, threshold=0.00001))
 
@@ -40,8 +44,18 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's stored models, ranked on every test metric."""
-    history = read_table(spark, data_dir, "plant_hours")
-    return compare_models(evaluation.evaluate(history, load_artifacts(spark, data_dir)).scores)
+    return compare_models(_evaluation(spark, data_dir).scores)
+
+
+def wide_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test metrics of the stored tree and forest side by side, one row per plant."""
+    return wide_report(_evaluation(spark, data_dir).scores, ["plant_id", "n_test"], [TREE_MODEL, FOREST_MODEL])
+
+
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered against predicted generation on each stored model's test rows: the hours behind its metrics."""
+    predictions = _evaluation(spark, data_dir).predictions
+    return predictions.selectExpr("row_id", "plant_id", "model_name", "ts", "predicted", "generation AS actual")
 
 
 def plants_with_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +121,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each new weather row to the features selected for its plant and model, and report what was absent."""
     rows, selections = _request_features(spark, data_dir), _selections(spark, data_dir)
-    write_csv(importance.selection_gaps(rows, selections), new_folder(spark, "selection_gaps"))
+    write_csv(importance.selection_gaps(rows, selections), new_folder(spark, "feature_selection"), "gaps")
     return importance.selected_values(rows, selections).where("feature_value IS NOT NULL").drop("model_name")
 
 

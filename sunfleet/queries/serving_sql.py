@@ -68,6 +68,14 @@ scores AS (SELECT plant_id, model_name, count(*) AS n_test, {metrics("actual", "
 
 STORED_MODEL_SCORES = f"WITH {_SCORES} SELECT * FROM scores"
 
+HOLDOUT_PREDICTIONS = f"WITH {_SCORES} SELECT row_id, plant_id, model_name, ts, predicted, actual FROM predictions"
+
+_MODEL_COLUMNS = "{0}.mae AS {0}_mae, {0}.mse AS {0}_mse, {0}.rmse AS {0}_rmse, {0}.r2 AS {0}_r2"
+WIDE_SCORES = f"""WITH {_SCORES}
+SELECT plant_id, n_test, {each(_MODEL_COLUMNS, ["decision_tree", "random_forest"])}
+FROM (FROM scores WHERE model_name = 'decision_tree') decision_tree
+FULL JOIN (FROM scores WHERE model_name = 'random_forest') random_forest USING (plant_id, n_test)"""
+
 MODEL_RANKING = f"""WITH {_SCORES}
 SELECT plant_id, metric, model_name, metric_value,
        (row_number() OVER (contest ORDER BY round(metric_value, 9) * if(metric = 'r2', -1, 1), model_name))::INT

@@ -22,10 +22,11 @@ LATEST_WEATHER = f"""WITH {READINGS}
 SELECT station_id, ts, reading_id, received_at, {", ".join(STATION_MEASURES)} FROM readings
 QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, reading_id DESC) = 1"""
 
-LIVE_JOIN = f"""WITH {CANDIDATES}, {READINGS}
+LIVE_JOIN = f"""WITH {CANDIDATES}, {READINGS},
+wanted AS MATERIALIZED (SELECT * FROM solar JOIN candidates USING (plant_id) WHERE station_rank = 0)
 SELECT row_id, reading_id, plant_id, station_id, ts, generation, radiation, temperature, humidity
-FROM solar JOIN candidates USING (plant_id) JOIN (SELECT DISTINCT * FROM readings) weather USING (station_id, ts)
-WHERE station_rank = 0 AND abs(epoch(solar.received_at) - epoch(weather.received_at)) <= 7 * 86400"""
+FROM wanted JOIN (SELECT DISTINCT * FROM readings) weather USING (station_id, ts)
+WHERE abs(epoch(wanted.received_at) - epoch(weather.received_at)) <= 7 * 86400"""
 
 STATION_YEARS = f"""WITH {STATION_FILES}
 SELECT station_id, folder_year, file_path, count(*) AS n_readings, min(ts) AS first_ts, max(ts) AS last_ts,

@@ -1,5 +1,7 @@
 """CSV output that reads back exactly: white space, quotes, line breaks and empty text all survive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,15 +11,15 @@ WRITE_OPTIONS = {**_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 READ_OPTIONS = {**_FORMAT, "multiLine": "true", "nullValue": "\0null\0", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a folder of CSV files, in place of an earlier result."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Write one of a job's results as CSV files in ``<output_dir>/<name>``, in place of its last run's."""
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{output_dir}/{name}")
 
 
-def write_report(report: DataFrame, path: str, *order: str) -> None:
-    """Write a stored result as CSV in the given order, unless it is empty."""
+def write_report(report: DataFrame, output_dir: str, name: str, order: Sequence[str] = ("plant_id",)) -> None:
+    """`write_csv` in order, unless the report is empty. It is read more than once, so it should be a stored table."""
     if not report.isEmpty():
-        write_csv(report.orderBy(*order), path)
+        write_csv(report.orderBy(*order), output_dir, name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -40,6 +40,21 @@ def _position(name: str) -> str:
     return f"int(least({', '.join(found)}))"
 
 
+def with_standard_names(rows: DataFrame, *kept: str) -> DataFrame:
+    """For tables from elsewhere that bear the files' titles: the `kept` columns, then all measures as numbers.
+
+    A measure is taken from its leftmost column, which may hold text. It is null if there is none.
+    """
+
+    def measure(name: str) -> str:
+        for title, kind in rows.dtypes:
+            if title in (name, LONG_TITLES[name], SHORT_TITLES[name]):
+                return number(f"`{title}`") if kind == "string" else f"nanvl(double(`{title}`), NULL)"
+        return "double(NULL)"
+
+    return rows.selectExpr(*kept, *(f"{measure(name)} AS {name}" for name in HISTORY_VALUES))
+
+
 class PreparedFiles:
     """The rows, columns and faults of a delivery of prepared files.
 

@@ -19,23 +19,22 @@ class QualityMonitor(MicroBatchJob):
     """Keeps every plant's quality verdict while its history arrives.
 
     The state is one fixed-size row per plant and 64 hours, which finds a repeated hour however far apart its rows
-    arrive. The stored copies of those rows are added up again for the buckets of plants that a batch touches.
+    arrive. Copies of those rows are stored by period, so a batch rewrites only the recent ones, and added up per plant.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, n_buckets: int = 8):
         super().__init__(spark, output_dir)
-        bucket = by_hash("plant_id", n_buckets)
         blocks = f"plant_id string, {_counts(quality.BLOCK_KEYS[1:] + quality.BLOCK_COUNTS)}"
         report = f"plant_id string, n_rows bigint, missing_columns array<string>, {_counts(quality.FAULT_COUNTS)}, passed boolean"
-        self._blocks = UpsertTable(spark, f"{output_dir}/block_counts", blocks, bucket)
-        self._report = UpsertTable(spark, f"{output_dir}/quality_report", report, bucket)
+        self._blocks = UpsertTable(spark, f"{output_dir}/block_counts", blocks, "shiftright(block_no, 5)")
+        self._report = UpsertTable(spark, f"{output_dir}/quality_report", report, by_hash("plant_id", n_buckets))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return quality.block_counts(feed)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._blocks.upsert(batch, quality.BLOCK_KEYS)
-        self._report.overwrite_partitions(quality.plant_verdicts(self._blocks.read(touched)))
+        self._blocks.upsert(batch, quality.BLOCK_KEYS)
+        self._report.overwrite_partitions(quality.plant_verdicts(self._blocks.read()))
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -57,7 +56,11 @@ class DailyErrors(MicroBatchJob):
         self._days = UpsertTable(spark, f"{output_dir}/daily_errors", days, by_month("calendar_day"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._pairs.upsert(with_actuals(batch, self.history), FORECAST_KEY, REVISION_ORDER)
+        first, last = batch.selectExpr("min(ts)", "max(ts)").first()
+        if first is None:
+            return
+        metered = self.history.where(f"ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        touched = self._pairs.upsert(with_actuals(batch, metered), FORECAST_KEY, REVISION_ORDER)
         # Days without a pair are stored too, so that they overwrite what a withdrawn forecast left behind.
         days = summarize(
             self._pairs.read(touched),

@@ -120,7 +120,7 @@ def test_from_delivered_files_to_predictions_on_the_command_line(spark, tmp_path
     assert run("evaluate", *history, *shared) == 0
     assert read_report(tmp_path / "results/evaluation_results").random_forest_r2[0] > 0.95
     assert run("predict", *request, "UFV Ç/1", *shared, "--model", "ridge") == 0
-    predictions = read_report(tmp_path / "results/predictions")
+    predictions = read_report(tmp_path / "results/predictions_by_plant")
     assert predictions.columns[0] == "ts"
     assert list(predictions.predicted) == pytest.approx([0, 2], abs=0.4)
     assert run("predict", *request, "unknown", *shared) == 1

@@ -42,6 +42,7 @@ STATEMENTS = {
     preparation.candidate_station_readings: preparation_sql.CANDIDATE_READINGS,
     preparation.align_candidate_weather: preparation_sql.ALIGNED_WEATHER,
     preparation.join_generation_weather: preparation_sql.JOINED_WEATHER,
+    preparation.candidate_daily_sums: preparation_sql.CANDIDATE_DAILY_SUMS,
     preparation.station_quality_ratios: preparation_sql.STATION_QUALITY_RATIOS,
     preparation.choose_station: preparation_sql.CHOSEN_STATIONS,
     preparation.station_threshold_sweep: preparation_sql.THRESHOLD_SWEEP,
@@ -51,6 +52,7 @@ STATEMENTS = {
     preparation.clock_offset_scan: preparation_sql.CLOCK_OFFSETS,
     preparation.station_outages: preparation_sql.STATION_OUTAGES,
     history.quality_report: history_sql.QUALITY_REPORT,
+    history.quality_issues: history_sql.QUALITY_ISSUES,
     history.duplicate_timestamps: history_sql.DUPLICATE_HOURS,
     history.quarantine_out_of_range: history_sql.OUT_OF_RANGE_VALUES,
     history.training_eligibility: history_sql.ELIGIBILITY,
@@ -69,6 +71,8 @@ STATEMENTS = {
     training.hourly_baseline_backtest: training_sql.HOURLY_BASELINE_SCORES,
     serving.evaluate_stored_models: serving_sql.STORED_MODEL_SCORES,
     serving.metric_comparison: serving_sql.MODEL_RANKING,
+    serving.wide_evaluation_report: serving_sql.WIDE_SCORES,
+    serving.holdout_predictions: serving_sql.HOLDOUT_PREDICTIONS,
     serving.plants_with_models: serving_sql.PLANT_READINESS,
     serving.predict_generation: serving_sql.PREDICTED_GENERATION,
     serving.predict_from_csv_files: serving_sql.PREDICTED_FILE_LINES,

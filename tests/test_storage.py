@@ -52,7 +52,7 @@ def test_a_large_plant_is_written_in_order_by_several_tasks_and_replaced_alone(s
 
 
 def test_an_empty_report_is_not_written(spark, tmp_path):
-    write_report(tuples(spark, SCHEMA, []), str(tmp_path / "report"), "plant_id")
+    write_report(tuples(spark, SCHEMA, []), str(tmp_path), "report")
     assert not (tmp_path / "report").exists()
 
 
@@ -72,7 +72,11 @@ def test_an_upsert_that_stops_in_the_swap_loses_nothing(spark, tmp_path, monkeyp
         patch.setattr(UpsertTable, "overwrite_partitions", stop_half_way)
         table.upsert(tuples(spark, SCHEMA, [(1, "A", hour(12), "new")]), ["row_id"])
     assert rows_of(table.read(), "row_id", "note") == [(0, "old"), (1, "new"), (2, "old")]
+    table.upsert(tuples(spark, SCHEMA, [(3, "A", hour(48), "new")]), ["row_id"])
+    assert rows_of(spark.read.parquet(str(folder)), "row_id", "note") == [(0, "old"), (1, "new"), (2, "old"), (3, "new")]
     assert untouched < data_files(folder)
+    with pytest.raises(ValueError, match="is not partitioned by"):
+        UpsertTable(spark, str(folder), SCHEMA, "year(ts)").read()
 
 
 def test_merging_the_same_hours_again_changes_nothing(spark, tmp_path):
