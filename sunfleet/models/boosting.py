@@ -35,7 +35,8 @@ class GradientBoosting(InTaskFamily):
         max_rows_in_task: int = MAX_ROWS_IN_TASK,
     ):
         self.n_trees, self.learning_rate, self.max_rows_in_task = n_trees, learning_rate, max_rows_in_task
-        self.grid = [{"max_depth": depth, "n_trees": n_trees, "learning_rate": learning_rate} for depth in sorted(depths)]
+        fixed = {"n_trees": n_trees, "learning_rate": learning_rate}
+        self.grid = [{"max_depth": depth, **fixed} for depth in sorted(depths)]
 
     def fit_sample(self, sample: Sample, params: Params) -> TreeModel:
         features, parts = CodedFeatures(sample.matrix), []
@@ -85,9 +86,8 @@ def learning_curves(data: TrainingData, models: DataFrame) -> DataFrame:
         is_test = batch["segment"].to_numpy() > last_training_segment
         return {"round_no": np.arange(len(stages)), "train_error": squares @ ~is_test, "test_error": squares @ is_test}
 
-    errors = data_scorer(data, models).apply(
-        data.rows, ["row_id", "segment", "generation"], staged_errors, "round_no int, train_error double, test_error double"
-    )
+    output = "round_no int, train_error double, test_error double"
+    errors = data_scorer(data, models).apply(data.rows, ["row_id", "segment", "generation"], staged_errors, output)
     return summarize(
         data.plants.attach(errors, ["plant_id"]),
         ["plant_id", "round_no", "n_train", "n_rows - n_train AS n_test"],

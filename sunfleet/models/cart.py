@@ -66,6 +66,7 @@ class CodedFeatures:
             yield self._flag_candidates(draws, n_nodes)
 
     def _ordered_candidates(self, number: int, draws: _Draws, n_nodes: int) -> _Candidates:
+        """Order the draws by cell (node, then value), by counting if cells are few, and split at each gap."""
         values, codes = self._ordered[number]
         bits = (len(values) - 1).bit_length()
         cell = (draws.node << bits) | codes[draws.row]
@@ -101,8 +102,9 @@ class CodedFeatures:
         node, code = np.divmod(cell, n_codes)
         unset = np.bincount(node, weight[cell], n_nodes)[node] - weight[cell]
         usable = np.flatnonzero((code > 0) & (unset > 0))
-        flag = code[usable] - 1
-        return _Candidates(node[usable], self._flags[flag], self._flag_thresholds[flag], unset[usable], -pull[cell[usable]])
+        # Rows with the flag set go right. A node's pulls add up to 0, so the left side's pull is the opposite.
+        flag, left_pull = code[usable] - 1, -pull[cell[usable]]
+        return _Candidates(node[usable], self._flags[flag], self._flag_thresholds[flag], unset[usable], left_pull)
 
 
 def _best_splits(
@@ -158,6 +160,7 @@ def grow_trees(
         tree, node = np.repeat(tree[is_split], 2), (2 * node[is_split, None] + [1, 2]).ravel()
 
     tree, node, feature, threshold, mean, weight, impurity = map(np.concatenate, zip(*levels, strict=True))
+    # Level by level, the roots come first and then the children of each split node in turn.
     is_split = feature != LEAF
     left = (len(weights) + 2 * (np.cumsum(is_split) - 1)) * is_split
     return Trees(tree, node, feature, threshold, left, left + is_split, mean, weight, impurity)
@@ -167,5 +170,5 @@ def grow_forest(matrix: np.ndarray, label: np.ndarray, weights: np.ndarray, max_
     """`grow_trees` in batches small enough for the processor's cache. A tree that drew no row takes them all."""
     features, batch = CodedFeatures(matrix), max(1, _DRAWS_PER_BATCH // len(label))
     weights = np.where(weights.any(axis=1, keepdims=True), weights, 1)
-    starts = range(0, len(weights), batch)
-    return TreeModel([grow_trees(features, label, weights[first : first + batch], max_depth, first) for first in starts])
+    batches = {first: weights[first : first + batch] for first in range(0, len(weights), batch)}
+    return TreeModel([grow_trees(features, label, drawn, max_depth, first) for first, drawn in batches.items()])

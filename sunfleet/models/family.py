@@ -32,6 +32,10 @@ HOUR_HASH = "xxhash64(plant_id, ts)"
 Params = Mapping[str, float]
 
 
+def _plant_folds(data: TrainingData) -> DataFrame:
+    return data.plants.table.selectExpr("plant_id", f"explode(sequence(0, {data.split.n_folds - 1})) AS fold_no")
+
+
 class ModelFamily(ABC):
     """A `name`, a `grid` of candidates in order of preference, and a way to fit them.
 
@@ -48,9 +52,7 @@ class ModelFamily(ABC):
 
     def fold_errors(self, data: TrainingData) -> DataFrame:
         """Each candidate's summed squared error on each fold's fitting and validation rows, in `ERRORS_SCHEMA`."""
-        tasks = data.plants.table.selectExpr(
-            "plant_id", f"explode(sequence(0, {data.split.n_folds - 1})) AS fold_no"
-        ).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
+        tasks = _plant_folds(data).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
         fitted = materialize(self.fit(data, tasks))
         scorer = data_scorer(data, fitted.where("error IS NULL"), *TASK_KEYS[1:])
         errors = summarize(
@@ -125,8 +127,7 @@ class InTaskFamily(ModelFamily):
         small, large = self._by_size(data)
         errors = [no_rows(data.rows.sparkSession, ERRORS_SCHEMA)]
         if small:
-            folds = small.plants.table.selectExpr("plant_id", f"explode(sequence(0, {data.split.n_folds - 1})) AS fold_no")
-            errors.append(self._per_plant(small, folds, score_fold, ERRORS_SCHEMA))
+            errors.append(self._per_plant(small, _plant_folds(small), score_fold, ERRORS_SCHEMA))
         if large:
             errors.append(super().fold_errors(large))
         return union_all(errors)

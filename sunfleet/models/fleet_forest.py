@@ -69,8 +69,9 @@ class FleetForest:
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of the plants served, with `predicted` generation. They hold unscaled features in compact form."""
         served = self.plants.select("plant_id", "peak").attach(rows, ["plant_id"])
-        scaled = scale(with_month_flags(served), self.plants)
-        shares = self.forest.transform(_with_vector(scaled)) if self.forest else served.selectExpr("*", "0D AS prediction")
+        if self.forest is None:
+            return served.selectExpr(*rows.columns, "double(NULL) AS predicted")
+        shares = self.forest.transform(_with_vector(scale(with_month_flags(served), self.plants)))
         return shares.selectExpr(*rows.columns, "prediction * peak AS predicted")
 
     def save(self, path: str) -> None:

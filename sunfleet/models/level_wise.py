@@ -78,7 +78,8 @@ def best_splits(rows: DataFrame, keys: Sequence[str], features: Sequence[str], b
 
     def side(order: str, end: str) -> str:
         frame = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
-        return f"struct({', '.join(f'{combine}({name}) {frame} AS {name}' for name, (combine, _) in _MOMENTS.items())})"
+        moments = (f"{combine}({name}) {frame} AS {name}" for name, (combine, _) in _MOMENTS.items())
+        return f"struct({', '.join(moments)})"
 
     candidates = (
         _value_cells(rows, keys, features)
@@ -129,7 +130,8 @@ def grow_nodes(
         levels.append(level.table)
         if len(levels) == max_depth or not level.n_rows:
             break
-        placed = level.select(*node_key, "feature_no", "threshold").attach(placed, node_key).selectExpr(*carried, descend)
+        rules = level.select(*node_key, "feature_no", "threshold")
+        placed = rules.attach(placed, node_key).selectExpr(*carried, descend)
         if not level.is_small or len(levels) % _LEVELS_PER_LINEAGE == 0:
             placed = materialize(placed)
 

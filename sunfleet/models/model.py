@@ -114,7 +114,8 @@ class TreeModel(NamedTuple):
 
     def to_columns(self, features: Sequence[str]) -> dict[str, pa.Array]:
         offsets = pa.array(np.cumsum([0, *(len(part.node) for part in self.parts)]), pa.int32())
-        return {"nodes": pa.ListArray.from_arrays(offsets, pa.concat_arrays([p.to_arrow(features) for p in self.parts]))}
+        nodes = pa.concat_arrays([part.to_arrow(features) for part in self.parts])
+        return {"nodes": pa.ListArray.from_arrays(offsets, nodes)}
 
 
 class LinearModel(NamedTuple):

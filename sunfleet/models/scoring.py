@@ -9,6 +9,7 @@ shuffled only once, and narrow.
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -40,11 +41,26 @@ def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table
     return zip(batch.select(keys).take(bounds[:-1]).to_pylist(), runs, strict=True)
 
 
-def _load_models(parts: pa.Table, keys: Sequence[str], features: Sequence[str]) -> list[tuple[dict, AnyModel]]:
-    by_model = defaultdict(list)
-    for place, key in enumerate(parts.select(keys).to_pylist()):
-        by_model[tuple(key.items())].append(parts.slice(place, 1))
-    return [(dict(key), load_model(pa.concat_tables(own), features)) for key, own in by_model.items()]
+class _Chunk:
+    """The scaler and models of the chunk that a task is reading, loaded when its first rows arrive."""
+
+    def __init__(self, key: dict, model_keys: Sequence[str], features: Sequence[str]):
+        self.key, self.model_keys, self.features = key, model_keys, features
+        self.model_rows: list[pa.Table] = []
+
+    @cached_property
+    def models(self) -> list[tuple[dict, AnyModel]]:
+        rows, by_model = pa.concat_tables(self.model_rows), defaultdict(list)
+        for place, key in enumerate(rows.select(self.model_keys).to_pylist()):
+            by_model[tuple(key.items())].append(rows.slice(place, 1))
+        return [(dict(key), load_model(pa.concat_tables(own), self.features)) for key, own in by_model.items()]
+
+    def score(self, rows: pa.Table, function: ModelFunction, schema: pa.Schema) -> list[pa.Table]:
+        if not self.model_rows:
+            return []
+        ranges = self.model_rows[0]["ranges"][0] if "ranges" in rows.column_names else None
+        matrix = feature_matrix(rows, self.features, ranges)
+        return [build_table(schema, function(model, matrix, rows), key) for key, model in self.models]
 
 
 @dataclass(frozen=True)
@@ -87,7 +103,8 @@ class Scorer:
         """Partial sums of the `squared_error` against `generation`, per model and `segment`."""
 
         def errors(model, matrix, batch):
-            sums = np.bincount(batch["segment"].to_numpy(), (model.predict(matrix) - batch["generation"].to_numpy()) ** 2)
+            error = model.predict(matrix) - batch["generation"].to_numpy()
+            sums = np.bincount(batch["segment"].to_numpy(), error**2)
             return {"segment": np.arange(len(sums)), "squared_error": sums}
 
         return self.apply(rows, ["row_id", "segment", "generation"], errors, "segment int, squared_error double")
@@ -99,20 +116,17 @@ class Scorer:
         arrow_schema = to_arrow_schema(schema)
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current = None
+            chunk = None
             for batch in batches:
                 scored = []
                 for key, run in _runs(pa.table(batch), [*group, "is_row"]):
                     is_row = key.pop("is_row")
-                    if key != current:
-                        current, parts, models = key, [], []
-                    if not is_row:
-                        parts.append(run)
-                    elif parts:
-                        models = models or _load_models(pa.concat_tables(parts), keys, features)
-                        ranges = parts[0]["ranges"][0] if "ranges" in run.column_names else None
-                        matrix = feature_matrix(run, features, ranges)
-                        scored += [build_table(arrow_schema, function(model, matrix, run), own) for own, model in models]
+                    if chunk is None or chunk.key != key:
+                        chunk = _Chunk(key, keys, features)
+                    if is_row:
+                        scored += chunk.score(run, function, arrow_schema)
+                    else:
+                        chunk.model_rows.append(run)
                 if scored:
                     yield from pa.concat_tables(scored).combine_chunks().to_batches()
 

@@ -86,7 +86,8 @@ class ModelSearch:
         compared = "mean_r2"
         for family in self.families:
             if family.score_decimals is not None:
-                compared = f"if(model_name = {literal(family.name)}, round(mean_r2, {family.score_decimals}), {compared})"
+                rounded = f"round(mean_r2, {family.score_decimals})"
+                compared = f"if(model_name = {literal(family.name)}, {rounded}, {compared})"
         best_first = f"PARTITION BY plant_id, model_name ORDER BY {compared} DESC NULLS LAST"
         return (
             summarize(
@@ -111,8 +112,8 @@ class ModelSearch:
         if self.data.split.n_folds:
             chosen = self.candidates.selectExpr(*_MODEL_KEY, "candidate", "is_best")
             return Lookup.of(chosen if self.refit_all else chosen.where("is_best"))
-        names = f"CAST(array({literals(family.name for family in self.families)}) AS array<string>)"
-        return self.data.plants.select("plant_id", f"explode({names}) AS model_name", "0 AS candidate", "true AS is_best")
+        names = f"explode(CAST(array({literals(family.name for family in self.families)}) AS array<string>))"
+        return self.data.plants.select("plant_id", f"{names} AS model_name", "0 AS candidate", "true AS is_best")
 
     @cached_property
     def _refitted(self) -> DataFrame:

@@ -63,8 +63,12 @@ def current_models(saves: DataFrame) -> Models:
 
 
 def _as_saves(scalers: DataFrame | None, models: DataFrame | None) -> DataFrame:
-    kinds = ((scalers, ["'scaler' AS artifact_kind", f"'{SCALER_NAME}' AS model_name"]), (models, ["'model' AS artifact_kind"]))
-    return union_all(rows.selectExpr("*", *labels, "true AS is_current") for rows, labels in kinds if rows is not None)
+    saves = []
+    if scalers is not None:
+        saves.append(scalers.selectExpr("*", "'scaler' AS artifact_kind", f"'{SCALER_NAME}' AS model_name"))
+    if models is not None:
+        saves.append(models.selectExpr("*", "'model' AS artifact_kind"))
+    return union_all(saves).selectExpr("*", "true AS is_current")
 
 
 def _keep_winners(rows: DataFrame, precedence: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from sunfleet.columns import PREPARED_MEASURES
+from sunfleet.columns import JUDGED_MEASURES, PREPARED_MEASURES
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.session import wide_partitions
@@ -21,6 +21,9 @@ from sunfleet.workspace import materialize
 STATION_HOUR = ["station_id", "year", "ts"]
 PLANT_HOUR = ["plant_id", "year", "ts"]
 
+_SOLAR_TOTALS = {"n_solar": "count(*)", "n_values": "count(generation)", "generation": "sum(generation)"}
+_WEATHER_TOTALS = {"n_readings": "count(*)", **{name: f"sum({name})" for name in JUDGED_MEASURES}}
+
 # How many of the plant's candidates take part in the row's year.
 _N_REPORTING = "size(reported_years) - size(array_remove(reported_years, year))"
 
@@ -87,6 +90,18 @@ def _by_day(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], nam
     return summarize(days, [*keys, "day_start"], f"collect_list(struct(ts, {', '.join(totals)})) AS {name}")
 
 
+def _candidate_days(plant_days: DataFrame, station_days: DataFrame, candidates: Lookup, ranks: range) -> DataFrame:
+    """Each plant's day with the hours of all its candidates beside it, as the lists ``day_<rank>``."""
+    stations = candidates.select("plant_id", "station_rank", "station_id", "reported_years", "may_join")
+    pairs = stations.attach(plant_days, ["plant_id"]).join(station_days, ["station_id", "day_start"])
+    return summarize(
+        pairs.repartition(wide_partitions(pairs.sparkSession), "plant_id", "day_start"),
+        ["plant_id", "day_start", "year", "may_join", f"{_N_REPORTING} AS n_reporting"],
+        "first(solar_hours) AS solar_hours",
+        *(f"first(if(station_rank = {rank}, weather_hours, NULL), true) AS day_{rank}" for rank in ranks),
+    )
+
+
 class MatchedHours:
     """Each plant's hours that have generation rows and a reading of at least one candidate.
 
@@ -100,55 +115,38 @@ class MatchedHours:
     Whole days are joined rather than single hours, which shuffles and sorts 24 times fewer rows.
     """
 
-    def __init__(
-        self, solar: DataFrame, candidates: Lookup, readings: DataFrame, k: int, measures: Sequence[str], shared_only: bool
-    ):
-        self.ranks, self.measures, self.shared_only = range(k), measures, shared_only
-        generation = {"n_solar": "count(*)", "n_values": "count(generation)", "generation": "sum(generation)"}
-        weather = {"n_readings": "count(*)", **{name: f"sum({name})" for name in measures}}
-        plant_days = _by_day(solar.where("ts IS NOT NULL"), ["plant_id"], generation, "solar_hours")
-        station_days = _by_day(readings, ["station_id", "year"], weather, "weather_hours")
-
-        stations = candidates.select("plant_id", "station_rank", "station_id", "reported_years", "may_join")
-        days = summarize(
-            stations.attach(plant_days, ["plant_id"])
-            .join(station_days, ["station_id", "day_start"])
-            .repartition(wide_partitions(solar.sparkSession), "plant_id", "day_start"),
-            ["plant_id", "day_start", "year", "may_join", f"{_N_REPORTING} AS n_reporting"],
-            "first(solar_hours) AS solar_hours",
-            *(f"first(if(station_rank = {rank}, weather_hours, NULL), true) AS day_{rank}" for rank in self.ranks),
+    def __init__(self, solar: DataFrame, candidates: Lookup, readings: DataFrame, k: int, shared_only: bool):
+        self.ranks, self.shared_only = range(k), shared_only
+        plant_days = _by_day(solar.where("ts IS NOT NULL"), ["plant_id"], _SOLAR_TOTALS, "solar_hours")
+        station_days = _by_day(readings, ["station_id", "year"], _WEATHER_TOTALS, "weather_hours")
+        places = (f"coalesce(int(array_position(times_{rank}, ts)), 0) - 1 AS place_{rank}" for rank in self.ranks)
+        n_present = " + ".join(f"int(place_{rank} >= 0)" for rank in self.ranks)
+        weather = (
+            f"get(day_{rank}, place_{rank}).{name} AS {name}_{rank}" for rank in self.ranks for name in _WEATHER_TOTALS
         )
-        n_present = " + ".join(f"int(at_{rank} >= 0)" for rank in self.ranks)
+        is_joined = f"may_join AND {n_present} = n_reporting" if shared_only else "may_join"
         self.table = materialize(
-            days.selectExpr("*", *(f"day_{rank}.ts AS times_{rank}" for rank in self.ranks))
+            _candidate_days(plant_days, station_days, candidates, self.ranks)
+            .selectExpr("*", *(f"day_{rank}.ts AS times_{rank}" for rank in self.ranks))
             .selectExpr("* EXCEPT (solar_hours)", "inline(solar_hours)")
-            .selectExpr("*", *(f"coalesce(int(array_position(times_{r}, ts)), 0) - 1 AS at_{r}" for r in self.ranks))
-            .selectExpr(
-                *PLANT_HOUR,
-                *generation,
-                f"may_join AND {f'{n_present} = n_reporting' if shared_only else 'true'} AS is_joined",
-                *(f"get(day_{rank}, at_{rank}).{name} AS {name}_{rank}" for rank in self.ranks for name in weather),
-                f"{n_present} AS n_present",
-            )
-            .where("n_present > 0")
+            .selectExpr("*", *places)
+            .where(f"{n_present} > 0")
+            .selectExpr(*PLANT_HOUR, *_SOLAR_TOTALS, *weather, f"{is_joined} AS is_joined")
         )
 
     def _n_combinations(self, own_readings: str) -> str:
         """SQL for the joined rows that each generation row gives."""
-        return " * ".join(f"coalesce(n_readings_{rank}, 1)" for rank in self.ranks) if self.shared_only else own_readings
+        if self.shared_only:
+            return " * ".join(f"coalesce(n_readings_{rank}, 1)" for rank in self.ranks)
+        return own_readings
 
-    def daily_sums(self) -> DataFrame:
-        """Per plant, `station_rank` and joined `day`, each measure's sum over the joined rows."""
-        sums = (
-            f"{rank}, count(n_readings_{rank}), " + ", ".join(f"sum({name}_{rank} * weight_{rank})" for name in self.measures)
+    def _weighted(self) -> DataFrame:
+        """The joined hours with ``weight_<rank>``: how many joined rows each reading of that candidate is part of."""
+        weights = (
+            f"n_solar * {self._n_combinations(f'n_readings_{rank}')} / n_readings_{rank} AS weight_{rank}"
             for rank in self.ranks
         )
-        days = summarize(
-            self._weighted(),
-            ["plant_id", "date(ts) AS day"],
-            f"stack({len(self.ranks)}, {', '.join(sums)}) AS (station_rank, n_hours, {', '.join(self.measures)})",
-        )
-        return days.where("n_hours > 0").drop("n_hours")
+        return self.table.where("is_joined").selectExpr("*", *weights)
 
     def reading_weights(self) -> DataFrame:
         """Per plant, `station_rank` and joined hour, the `weight`: how many joined rows each reading is part of."""
@@ -159,9 +157,16 @@ class MatchedHours:
             .where("weight IS NOT NULL")
         )
 
-    def _weighted(self) -> DataFrame:
-        weights = (f"n_solar * {self._n_combinations(f'n_readings_{r}')} / n_readings_{r} AS weight_{r}" for r in self.ranks)
-        return self.table.where("is_joined").selectExpr("*", *weights)
+    def daily_sums(self) -> DataFrame:
+        """Per plant, joined `day` and `station_rank`, each judged measure's sum over the joined rows."""
+
+        def of_rank(rank: int) -> str:
+            sums = ", ".join(f"sum({name}_{rank} * weight_{rank}) AS {name}" for name in JUDGED_MEASURES)
+            return f"struct({rank} AS station_rank, count(weight_{rank}) AS n_hours, {sums})"
+
+        candidates = f"array({', '.join(map(of_rank, self.ranks))}) AS candidates"
+        days = summarize(self._weighted(), ["plant_id", "date(ts) AS day"], candidates)
+        return days.selectExpr("plant_id", "day", "inline(candidates)").where("n_hours > 0").drop("n_hours")
 
     def chosen(self, choice: Lookup) -> DataFrame:
         """The joined hours of each plant in `choice`, seen from its chosen station.
@@ -189,7 +194,7 @@ class MatchedHours:
 
 
 def joined_rows(solar: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rows that `MatchedHours.chosen` stand for: each generation row with each reading, as often as it was joined."""
+    """The rows behind `MatchedHours.chosen`: each generation row with each reading, as often as it was joined."""
     weather = hours.selectExpr("plant_id", *STATION_HOUR, "n_copies").join(
         readings.selectExpr(*STATION_HOUR, *PREPARED_MEASURES), STATION_HOUR, "left"
     )

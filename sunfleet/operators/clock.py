@@ -22,9 +22,10 @@ def offset_scan(solar: DataFrame, readings: DataFrame, choice: Lookup, max_shift
     shifts = f"explode(sequence({-max_shift}, {max_shift})) AS shift_hours"
     chosen = choice.select("plant_id", "station_id")
     generation = chosen.attach(_hourly_mean(solar, "plant_id", "generation"), ["plant_id"])
+    needed = chosen.select("station_id").attach(readings, ["station_id"], "left_semi")
     # No more stations are chosen than there are plants, so theirs is the cheaper side to repeat for each shift.
     radiation = (
-        _hourly_mean(chosen.select("station_id").attach(readings, ["station_id"], "left_semi"), "station_id", "radiation")
+        _hourly_mean(needed, "station_id", "radiation")
         .selectExpr("*", shifts)
         .selectExpr("station_id", "ts - shift_hours * INTERVAL 1 HOUR AS ts", "shift_hours", "radiation")
     )

@@ -61,7 +61,8 @@ def quality_report(history: DataFrame) -> DataFrame:
 
 def eligibility(history: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Each plant's `status` for training: failed_quality, too_small or eligible. One bad row fails its plant."""
-    status = f"CASE WHEN NOT passed THEN 'failed_quality' WHEN n_usable < {min_rows} THEN 'too_small' ELSE 'eligible' END"
+    status = f"""CASE WHEN NOT passed THEN 'failed_quality' WHEN n_usable < {min_rows} THEN 'too_small'
+        ELSE 'eligible' END"""
     return plant_verdicts(block_counts(history)).selectExpr("plant_id", "n_rows", "n_usable", f"{status} AS status")
 
 
@@ -69,7 +70,8 @@ def list_issues(verdicts: DataFrame) -> DataFrame:
     """The long form of `plant_verdicts`: one row per plant, `issue` and `column_name`, and none for a clean plant."""
 
     def issue(kind: str, column: str, n_rows: str = "NULL", limit: object = "NULL") -> str:
-        return f"struct('{kind}' AS issue, {column} AS column_name, bigint({n_rows}) AS n_rows, double({limit}) AS limit_value)"
+        return f"""struct('{kind}' AS issue, {column} AS column_name, bigint({n_rows}) AS n_rows,
+            double({limit}) AS limit_value)"""
 
     counted = [
         issue("duplicate_ts", "'ts'", "duplicate_ts"),

@@ -53,9 +53,7 @@ def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a schema, in its order and types; those that the rows lack are null."""
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schema)
-        )
+        *(f"CAST({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
     )

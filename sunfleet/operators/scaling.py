@@ -59,7 +59,8 @@ def scale(rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES)
 def scale_compact(training_rows: DataFrame, scalers: Lookup, features: Sequence[str] = FEATURES) -> DataFrame:
     """`scale` for the rows that the scalers were fitted on, in compact form. `month` is 0 if no flag scales to 1."""
     varying = " + ".join(
-        f"if({scaler_figure(flag, 'lo')} < {scaler_figure(flag, 'hi')}, {2**month}, 0)" for flag, month in MONTH_FLAGS.items()
+        f"if({scaler_figure(flag, 'lo')} < {scaler_figure(flag, 'hi')}, {2**month}, 0)"
+        for flag, month in MONTH_FLAGS.items()
     )
     scaled = _scaled(training_rows, scalers, measured(features), f"{varying} AS varying_months")
     return with_columns(scaled, {"month": "month * getbit(varying_months, month)"}).selectExpr(*training_rows.columns)

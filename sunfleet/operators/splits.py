@@ -151,7 +151,8 @@ class TimeSplit:
             .sortWithinPartitions(*order)
             .selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS place")
         )
-        shifts = summarize(ranges, ["plant_id", "range_no"], "count(*) AS size", "min(place) AS first_place").selectExpr(
+        sizes = summarize(ranges, ["plant_id", "range_no"], "count(*) AS size", "min(place) AS first_place")
+        shifts = sizes.selectExpr(
             "plant_id",
             "range_no",
             "sum(size) OVER (PARTITION BY plant_id ORDER BY range_no) - size - first_place AS shift",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sunfleet.columns import STATION_MEASURES
+from sunfleet.columns import JUDGED_MEASURES
 from sunfleet.functions import exprs, literals
 from sunfleet.functions.times import hour_number, hour_start
 from sunfleet.operators.alignment import STATION_HOUR, MatchedHours
@@ -14,9 +14,6 @@ from sunfleet.operators.relational import summarize
 MAX_ZERO_RATIO = 0.75
 ZERO_TOLERANCE = 1e-6
 
-# A lack of rain says nothing about a station, so precipitation is never judged.
-JUDGED_MEASURES = tuple(name for name in STATION_MEASURES if name != "precipitation")
-
 _CANDIDATE = ["plant_id", "station_rank"]
 
 
@@ -131,9 +128,11 @@ def station_outages(readings: DataFrame) -> DataFrame:
         readings.where("ts IS NOT NULL").selectExpr("station_id", f"{hour_number('ts')} AS hour_no"),
         ["station_id", "shiftright(hour_no, 6) * 64 AS block_start"],
         "bit_or(shiftleft(1L, int(hour_no & 63))) AS reported",
-    ).selectExpr("*", "filter(sequence(block_start, block_start + 63), at -> getbit(reported, int(at & 63)) = 1) AS hours")
+    )
+    hours = "filter(sequence(block_start, block_start + 63), hour_no -> getbit(reported, int(hour_no & 63)) = 1)"
     return (
-        blocks.selectExpr("*", "lag(array_max(hours)) OVER (PARTITION BY station_id ORDER BY block_start) AS earlier")
+        blocks.selectExpr("*", f"{hours} AS hours")
+        .selectExpr("*", "lag(array_max(hours)) OVER (PARTITION BY station_id ORDER BY block_start) AS earlier")
         .selectExpr("*", "posexplode(hours) AS (place, hour_no)")
         .selectExpr("station_id", "hour_no", "coalesce(get(hours, place - 1), earlier) AS previous")
         .where("hour_no > previous + 1")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from sunfleet.columns import WEATHER_FEATURES
 from sunfleet.functions import literal
+from sunfleet.functions.geodesy import valid_site
 from sunfleet.operators import alignment, station_quality
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.nearest import N_STATIONS, StationIndex
 from sunfleet.operators.relational import spread, summarize, union_all, with_columns
 from sunfleet.operators.sites import parse_headers, plant_sites, station_sites
-from sunfleet.operators.station_quality import JUDGED_MEASURES, MAX_ZERO_RATIO, ZERO_TOLERANCE
+from sunfleet.operators.station_quality import MAX_ZERO_RATIO, ZERO_TOLERANCE
 from sunfleet.session import run_together
 from sunfleet.sources.station_files import StationFiles
 from sunfleet.sources.workbooks import Workbooks, parse_cells, solar_cells
@@ -113,7 +114,8 @@ class FleetMatch:
         solar = materialize(solar)
         plants = plant_sites(solar, self.inputs.row_order)
         if self.inputs.register is not None:
-            plants = plants.drop("lat", "lon").join(self.inputs.register.select("plant_id", "lat", "lon"), "plant_id", "left")
+            registered = self.inputs.register.where(valid_site("lat", "lon")).select("plant_id", "lat", "lon")
+            plants = plants.drop("lat", "lon").join(registered, "plant_id", "left")
         return solar, Lookup.of(plants)
 
     @property
@@ -134,11 +136,11 @@ class FleetMatch:
     def _matches(self) -> alignment.MatchedHours:
         candidates = self.candidates.select("*", f"NOT ({self._has_bad_time}) AS may_join")
         return alignment.MatchedHours(
-            self.solar, candidates, self.readings, self.options.n_stations, JUDGED_MEASURES, self.options.shared_hours
+            self.solar, candidates, self.readings, self.options.n_stations, self.options.shared_hours
         )
 
     def daily_sums(self) -> DataFrame:
-        """What the candidates are judged on: each measure's sum per plant, `station_rank` and `day` with joined rows."""
+        """What the candidates are judged on: each measure's sum per plant, joined `day` and `station_rank`."""
         return self._matches.daily_sums()
 
     @cached_property

@@ -41,7 +41,9 @@ def check_plants(history: DataFrame, options: TrainingOptions) -> Lookup:
     return Lookup.of(eligibility(history, max(options.min_rows, options.split.min_rows)))
 
 
-def start_search(history: DataFrame, verdicts: Lookup, options: TrainingOptions, refit_all: bool = False) -> ModelSearch:
+def start_search(
+    history: DataFrame, verdicts: Lookup, options: TrainingOptions, refit_all: bool = False
+) -> ModelSearch:
     """The search over the eligible plants among the verdicts."""
     eligible = verdicts.where("status = 'eligible'").select("plant_id")
     rows = eligible.attach(history, ["plant_id"], "left_semi")
@@ -126,4 +128,5 @@ def run_training(
     input_format: str = "parquet",
 ) -> DataFrame:
     """`train`, from and to locations."""
-    return train(read_history(spark, history_location, input_format), ModelStore(spark, store_path), results_dir, options)
+    history = read_history(spark, history_location, input_format)
+    return train(history, ModelStore(spark, store_path), results_dir, options)

@@ -6,10 +6,12 @@ from sunfleet.queries.ingest_sql import LIMITS, out_of_range
 VERDICTS = """
 report AS (
     SELECT plant_id, count(*) AS n_rows,
-           if(count(radiation) = 0, ['radiation'], []) || if(count(generation) = 0, ['generation'], []) AS missing_columns,
+           if(count(radiation) = 0, ['radiation'], [])
+               || if(count(generation) = 0, ['generation'], []) AS missing_columns,
            count(*) - count(DISTINCT ts) AS duplicate_ts,
            count(*) FILTER (radiation < 0) AS radiation_low, count(*) FILTER (radiation > 5000) AS radiation_high,
-           count(*) FILTER (temperature < -50) AS temperature_low, count(*) FILTER (temperature > 60) AS temperature_high,
+           count(*) FILTER (temperature < -50) AS temperature_low,
+           count(*) FILTER (temperature > 60) AS temperature_high,
            count(*) FILTER (humidity < 0) AS humidity_low, count(*) FILTER (humidity > 100) AS humidity_high,
            count(*) FILTER (generation < 0) AS generation_low,
            len(missing_columns) + duplicate_ts + radiation_low + radiation_high + temperature_low + temperature_high
@@ -17,13 +19,15 @@ report AS (
     FROM history GROUP BY plant_id),
 verdicts AS (
     SELECT plant_id, n_rows, count(radiation + generation) AS n_usable,
-           CASE WHEN NOT passed THEN 'failed_quality' WHEN n_usable < 10000 THEN 'too_small' ELSE 'eligible' END AS status
+           CASE WHEN NOT passed THEN 'failed_quality' WHEN n_usable < 10000 THEN 'too_small'
+               ELSE 'eligible' END AS status
     FROM history JOIN report USING (plant_id) GROUP BY plant_id, n_rows, passed)"""
 
 _CLEAN = f"""{HISTORY},
 clean AS (
     SELECT row_id, plant_id, ts, generation, radiation,
-           {each("coalesce({0}, avg({0}) OVER (PARTITION BY plant_id)) AS {0}", ["temperature", "humidity"])}, {CALENDAR}
+           {each("coalesce({0}, avg({0}) OVER (PARTITION BY plant_id)) AS {0}", ["temperature", "humidity"])},
+           {CALENDAR}
     FROM history WHERE radiation IS NOT NULL)"""
 
 SPLIT = f"""{_CLEAN},
@@ -34,7 +38,8 @@ split AS (
     FROM clean WHERE generation IS NOT NULL)"""
 
 _SCALED = """({0} - min({0}) FILTER (split_name = 'train') OVER plant) / coalesce(nullif(
-    max({0}) FILTER (split_name = 'train') OVER plant - min({0}) FILTER (split_name = 'train') OVER plant, 0), 1) AS {0}"""
+    max({0}) FILTER (split_name = 'train') OVER plant
+        - min({0}) FILTER (split_name = 'train') OVER plant, 0), 1) AS {0}"""
 SCALED = f"""{SPLIT},
 scaled AS (
     SELECT row_id, plant_id, split_name, generation, {each(_SCALED, FEATURES)}
@@ -53,7 +58,8 @@ CHRONOLOGICAL_SPLIT = f"WITH {SPLIT} SELECT row_id, plant_id, ts, seq_no, split_
 SCALED_FEATURES = f"WITH {SCALED} SELECT * FROM scaled"
 
 DUPLICATE_HOURS = f"""WITH {HISTORY}
-SELECT plant_id, ts, count(*) - 1 AS n_extra, count(DISTINCT (generation, radiation, temperature, humidity)) AS n_versions,
+SELECT plant_id, ts, count(*) - 1 AS n_extra,
+       count(DISTINCT (generation, radiation, temperature, humidity)) AS n_versions,
        min(row_id) AS first_row_id, max(row_id) AS last_row_id
 FROM history GROUP BY plant_id, ts HAVING n_extra > 0"""
 

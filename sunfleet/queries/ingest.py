@@ -1,9 +1,11 @@
 """Reading delivered files, and keeping the stored history up to date with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.operators import profiles, quality
-from sunfleet.operators.relational import summarize, union_all
+from sunfleet.operators.relational import summarize
 from sunfleet.plans.preparation import export_raw_rows, list_rejected
 from sunfleet.plans.refresh import MergedHistory, PlantHistories
 from sunfleet.session import run_together
@@ -54,8 +56,9 @@ def read_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the delivered files that the readers ignore or cannot fully use, with the reason."""
-    faults = run_together(spark, *(lambda table=table: _delivery(spark, data_dir, table).rejected() for table in _READERS))
-    rejected = materialize(list_rejected(dict(zip(_READERS, faults, strict=True))))
+    deliveries = run_together(spark, *(partial(_delivery, spark, data_dir, table) for table in _READERS))
+    faults = {table: delivery.rejected() for table, delivery in zip(_READERS, deliveries, strict=True)}
+    rejected = materialize(list_rejected(faults))
     write_csv(rejected, new_folder(spark, "deliveries"), "rejected_files")
     return rejected
 
@@ -76,9 +79,8 @@ def export_generation_per_plant(spark: SparkSession, data_dir: str) -> DataFrame
     path = new_folder(spark, "generation")
     export_raw_rows(solar_cells(read_table(spark, data_dir, "generation_cells")), path, "row_id")
     exported = PlantFolders(spark, path, "csv").read(f"ts timestamp_ntz, {SCHEMAS['generation_cells']}")
-    return summarize(
-        parse_cells(exported), ["plant_id"], "count(*) AS n_rows", "count_if(ts IS NULL) AS n_undated", *PERIOD_AND_TOTAL
-    )
+    counts = ("count(*) AS n_rows", "count_if(ts IS NULL) AS n_undated")
+    return summarize(parse_cells(exported), ["plant_id"], *counts, *PERIOD_AND_TOTAL)
 
 
 def union_generation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def replace_prepared_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store.replace(delivered)
 
-    origins = union_all([history.selectExpr("plant_id", "false AS is_new"), delivered.selectExpr("plant_id", "true AS is_new")])
+    origins = history.selectExpr("plant_id", "false AS is_new").union(delivered.selectExpr("plant_id", "true"))
     outcome = "CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'replaced' ELSE 'kept' END AS outcome"
     stored = summarize(store.read(), ["plant_id"], "count(*) AS n_rows", *PERIOD_AND_TOTAL)
     return summarize(origins, ["plant_id"], outcome).join(stored, "plant_id")

@@ -104,7 +104,9 @@ def candidate_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = read_table(spark, data_dir, "weather_readings").where("ts IS NOT NULL")
     candidates.select("station_id").attach(dated, ["station_id"], "left_semi").write.parquet(path)
 
-    demand = summarize(candidates.table, ["station_id"], "count(*) AS n_plants", "count_if(station_rank = 0) AS n_nearest")
+    demand = summarize(
+        candidates.table, ["station_id"], "count(*) AS n_plants", "count_if(station_rank = 0) AS n_nearest"
+    )
     supply = summarize(
         spark.read.schema(dated.schema).parquet(path),
         ["station_id"],

@@ -68,7 +68,8 @@ daily AS (
     ON {", ".join(_JUDGED)} INTO NAME measure_name VALUE total),
 ratios AS (
     SELECT plant_id, station_rank, measure_name, station_id, total_days,
-           (total_days - count(total) FILTER (abs(total) >= 1e-6))::INT AS zero_days, zero_days / total_days AS zero_ratio
+           (total_days - count(total) FILTER (abs(total) >= 1e-6))::INT AS zero_days,
+           zero_days / total_days AS zero_ratio
     FROM (SELECT {span}, (max(ts)::DATE - min(ts)::DATE + 1)::INT AS total_days FROM {pairs} GROUP BY ALL)
     JOIN candidates USING ({span}) JOIN judged USING (station_id)
     LEFT JOIN daily USING (plant_id, station_rank, measure_name)
@@ -131,22 +132,23 @@ FROM (SELECT 'plant' AS site_kind, plant_id AS site_id, lat, lon FROM plants WHE
 
 SHARING_GROUPS = f"""WITH {CANDIDATES},
 links AS (SELECT a.plant_id, b.plant_id AS other FROM candidates a JOIN candidates b USING (station_id)),
-reach AS (SELECT * FROM links UNION SELECT reach.plant_id, links.other FROM reach JOIN links ON reach.other = links.plant_id),
+reach AS (SELECT * FROM links UNION SELECT reach.plant_id, links.other
+      FROM reach JOIN links ON reach.other = links.plant_id),
 groups AS (SELECT plant_id, min(other) AS group_id, count(*) AS n_plants FROM reach GROUP BY plant_id)
 SELECT plant_id, group_id, n_plants, n_stations FROM groups
-JOIN (SELECT group_id, count(DISTINCT station_id) AS n_stations FROM groups JOIN candidates USING (plant_id) GROUP BY ALL)
+JOIN (SELECT group_id, count(DISTINCT station_id) AS n_stations
+      FROM groups JOIN candidates USING (plant_id) GROUP BY ALL)
 USING (group_id)"""
 
 CANDIDATE_READINGS = f"""WITH {CANDIDATES}, {READINGS}
 SELECT station_id, n_plants, n_nearest, count(ts) AS n_readings, count(DISTINCT ts) AS n_hours,
        min(ts) AS first_ts, max(ts) AS last_ts
-FROM (SELECT station_id, count(*) AS n_plants, count(*) FILTER (station_rank = 0) AS n_nearest FROM candidates GROUP BY ALL)
+FROM (SELECT station_id, count(*) AS n_plants, count(*) FILTER (station_rank = 0) AS n_nearest
+      FROM candidates GROUP BY ALL)
 LEFT JOIN readings USING (station_id) GROUP BY ALL"""
 
-ALIGNED_WEATHER = f"""WITH {_prepared()}
-SELECT plant_id, ts,
-       {each("r{0}.radiation AS radiation_{0}, r{0}.temperature AS temperature_{0}, r{0}.humidity AS humidity_{0}", list("012"))}
-FROM aligned"""
+_RANK_COLUMNS = "r{0}.radiation AS radiation_{0}, r{0}.temperature AS temperature_{0}, r{0}.humidity AS humidity_{0}"
+ALIGNED_WEATHER = f"WITH {_prepared()} SELECT plant_id, ts, {each(_RANK_COLUMNS, list('012'))} FROM aligned"
 
 JOINED_WEATHER = f"""WITH {_prepared()}
 SELECT row_id, plant_id, ts, generation, {each("r{0}.radiation AS radiation_{0}", list("012"))} FROM joined"""
@@ -179,9 +181,10 @@ SELECT plant_id, station_id, station_rank, (max(ts)::DATE - min(ts)::DATE + 1)::
        count(*) AS n_rows, count(DISTINCT ts) AS n_hours, sum(generation) AS generation_sum
 FROM choice JOIN pairs USING (plant_id, station_rank) GROUP BY ALL"""
 
+_STEPS = ["reported", "any_station", "joined", "prepared", "usable"]
 HOUR_LOSSES = f"""WITH {_prepared()}
 SELECT plant_id,
-       {each("count(DISTINCT ts) FILTER (step = '{0}') AS n_{0}", ["reported", "any_station", "joined", "prepared", "usable"])}
+       {each("count(DISTINCT ts) FILTER (step = '{0}') AS n_{0}", _STEPS)}
 FROM (SELECT plant_id, ts, 'reported' AS step FROM solar
       UNION ALL SELECT plant_id, ts, 'any_station' FROM solar SEMI JOIN offered USING (plant_id, ts)
       UNION ALL SELECT plant_id, ts, 'joined' FROM joined
@@ -207,7 +210,8 @@ produced AS (SELECT plant_id, ts, avg(generation) AS g FROM solar WHERE generati
 received AS (SELECT station_id, ts, avg(radiation) AS r FROM readings WHERE radiation BETWEEN 0 AND 5000 GROUP BY ALL),
 shifts AS (SELECT plant_id, station_id, unnest(range(-6, 7))::INT AS shift_hours FROM choice),
 scores AS (
-    SELECT plant_id, shift_hours, count(*) AS n, if(min(g) < max(g) AND min(r) < max(r), corr(g, r), NULL) AS correlation
+    SELECT plant_id, shift_hours, count(*) AS n,
+           if(min(g) < max(g) AND min(r) < max(r), corr(g, r), NULL) AS correlation
     FROM (SELECT * REPLACE (ts + to_hours(shift_hours) AS ts) FROM shifts JOIN produced USING (plant_id))
     JOIN received USING (station_id, ts) GROUP BY ALL)
 SELECT plant_id, shift_hours, coalesce(n, 0) AS n_pairs, correlation,

@@ -64,7 +64,8 @@ SELECT plant_id, row_id AS line_no, ts, predicted, actual FROM predictions"""
 _SCORES = f"""RECURSIVE {SCALERS}, {MODELS}, {SPLIT},
 inputs AS (SELECT * EXCLUDE (nodes) FROM split JOIN models USING (plant_id) WHERE n >= 10000 AND split_name = 'test'),
 {PREDICTIONS},
-scores AS (SELECT plant_id, model_name, count(*) AS n_test, {metrics("actual", "predicted")} FROM predictions GROUP BY ALL)"""
+scores AS (SELECT plant_id, model_name, count(*) AS n_test, {metrics("actual", "predicted")}
+      FROM predictions GROUP BY ALL)"""
 
 STORED_MODEL_SCORES = f"WITH {_SCORES} SELECT * FROM scores"
 
@@ -100,7 +101,8 @@ SELECT plant_id, model_name,
 FROM (SELECT plant_id, model_name, plant_id IN (SELECT plant_id FROM scalers) AS has_scaler, count(*) AS n_requested
       FROM requests GROUP BY plant_id, model_name)
 LEFT JOIN (SELECT plant_id, model_name, true AS has_model FROM models) USING (plant_id, model_name)
-LEFT JOIN (SELECT plant_id, model_name, count(*) AS n, min(ts) AS earliest, max(ts) AS latest FROM scorable GROUP BY ALL)
+LEFT JOIN (SELECT plant_id, model_name, count(*) AS n, min(ts) AS earliest, max(ts) AS latest
+      FROM scorable GROUP BY ALL)
     USING (plant_id, model_name)"""
 
 RANGE_DRIFT = f"""WITH {SCALERS}, {REQUESTS}

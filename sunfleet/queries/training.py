@@ -175,9 +175,8 @@ def fleet_wide_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingData.build(plant_history(spark, data_dir))
     model = FleetForest.fit(data)
     model.save(new_folder(spark, "fleet_forest"))
-    scores = summarize(
-        model.predict(data.test_rows), ["plant_id"], "count(*) AS n_test", *accuracy("generation", "predicted", "rmse", "r2")
-    )
+    metrics = accuracy("generation", "predicted", "rmse", "r2")
+    scores = summarize(model.predict(data.test_rows), ["plant_id"], "count(*) AS n_test", *metrics)
     return model.plants.attach(scores, ["plant_id"]).selectExpr("plant_id", "peak", "n_train", "n_test", "rmse", "r2")
 
 

@@ -75,11 +75,12 @@ class PreparedFiles:
     def _bound(self) -> DataFrame:
         """The readable files with the position of each measure. The first column is never a measure."""
         header = cells("header", _SEPARATOR)
+        positions = (f"{_position(name)} AS {name}_at" for name in HISTORY_VALUES)
         return (
             self._files.where("reason IS NULL")
             .selectExpr("file_path", "plant_id", "text", f"{lines('text', 2)}[0] AS header")
             .selectExpr("*", f"{header} AS all_titles", "slice(all_titles, 2, size(all_titles)) AS titles")
-            .selectExpr("file_path", "plant_id", "text", *(f"{_position(name)} AS {name}_at" for name in HISTORY_VALUES))
+            .selectExpr("file_path", "plant_id", "text", *positions)
         )
 
     def rows(self) -> DataFrame:

@@ -25,7 +25,8 @@ class QualityMonitor(MicroBatchJob):
     def __init__(self, spark: SparkSession, output_dir: str, n_buckets: int = 8):
         super().__init__(spark, output_dir)
         blocks = f"plant_id string, {_counts(quality.BLOCK_KEYS[1:] + quality.BLOCK_COUNTS)}"
-        report = f"plant_id string, n_rows bigint, missing_columns array<string>, {_counts(quality.FAULT_COUNTS)}, passed boolean"
+        faults = _counts(quality.FAULT_COUNTS)
+        report = f"plant_id string, n_rows bigint, missing_columns array<string>, {faults}, passed boolean"
         self._blocks = UpsertTable(spark, f"{output_dir}/block_counts", blocks, "shiftright(block_no, 5)")
         self._report = UpsertTable(spark, f"{output_dir}/quality_report", report, by_hash("plant_id", n_buckets))
 

@@ -11,13 +11,16 @@ from sunfleet.sources.tables import doubles
 from sunfleet.streaming.job import MicroBatchJob
 
 _STATION_YEAR = ["station_id", "folder_year"]
-_SCHEMA = f"file_path string, line_no int, folder_year int, station_id string, ts timestamp_ntz, {doubles(STATION_MEASURES)}"
+_SCHEMA = (
+    f"file_path string, line_no int, folder_year int, station_id string, ts timestamp_ntz, {doubles(STATION_MEASURES)}"
+)
 
 
 def _keep_least_paths(rows: DataFrame) -> DataFrame:
     """The rows of each station and year's least file. Of a file that came twice, the stored copy stays."""
     ranked = rows.selectExpr("*", "struct(file_path, is_change) AS source")
-    winners = Lookup.of(summarize(ranked.selectExpr(*_STATION_YEAR, "source").distinct(), _STATION_YEAR, "min(source) AS source"))
+    sources = ranked.selectExpr(*_STATION_YEAR, "source").distinct()
+    winners = Lookup.of(summarize(sources, _STATION_YEAR, "min(source) AS source"))
     return winners.attach(ranked, [*_STATION_YEAR, "source"], "left_semi").drop("source")
 
 

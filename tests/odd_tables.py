@@ -6,7 +6,17 @@ from pathlib import Path
 
 from sunfleet.columns import FEATURES, SOLAR_SOURCE, STATION_MEASURES
 from sunfleet.sources.tables import FILES_SCHEMA, SCHEMAS
-from tests.builders import file_rows, hour, numbered, reading_line, sheet_row, station_file, sunny_hours, workbook, write_table
+from tests.builders import (
+    file_rows,
+    hour,
+    numbered,
+    reading_line,
+    sheet_row,
+    station_file,
+    sunny_hours,
+    workbook,
+    write_table,
+)
 
 NAN = float("nan")
 PLANTS = ["HOT", "A", "a", "A ", "A_II", 'B/C "x" 100%=', "Ção's", "007", "", *(f"P{number}" for number in range(9))]
@@ -21,9 +31,14 @@ def _maybe(draw: random.Random, value, share: float = 0.1):
 def _generation_cells(draw: random.Random) -> list[dict]:
     rows = []
     for number, plant_id in enumerate([*PLANTS, None]):
-        site = {"P0": ("n/d", "1"), "P1": ("0", "0"), "P2": ("91", "0")}.get(plant_id, (f"-{number},3", f"-4{number % 7}.1"))
+        site = {
+            "P0": ("n/d", "1"),
+            "P1": ("0", "0"),
+            "P2": ("91", "0"),
+        }.get(plant_id, (f"-{number},3", f"-4{number % 7}.1"))
         for at in range(-60, 60, 3):
             ts = hour(at + (9000 if plant_id == "P3" else 0))
+            has_bad_hour = plant_id == "P4" and at % 12 == 0
             for _ in range(9 if plant_id == "HOT" else draw.choice([0, 1, 1, 1, 2])):
                 rows.append(
                     {
@@ -31,7 +46,7 @@ def _generation_cells(draw: random.Random) -> list[dict]:
                         "plant_id": plant_id,
                         "energy_source": draw.choice([SOLAR_SOURCE] * 12 + [None, "solar fotovoltaica"]),
                         "day_text": draw.choice([f"{ts:%Y-%m-%d %H:%M}", f" {ts.day}/{ts.month}/{ts.year}"]),
-                        "hour_text": "7,0" if plant_id == "P4" and at % 12 == 0 else f"{ts.hour - draw.choice([0, 24])}.0",
+                        "hour_text": "7,0" if has_bad_hour else f"{ts.hour - draw.choice([0, 24])}.0",
                         "generation_text": draw.choice([None, "", 'a;"b"\nc', "0", ",5", "1,25", "-2e-1", "7"]),
                         "lat_text": site[0],
                         "lon_text": site[1],
@@ -77,7 +92,9 @@ def weather_readings(draw: random.Random) -> list[dict]:
 
 
 def plant_hours(draw: random.Random) -> list[dict]:
-    rows = [row for size, plant_id in enumerate(PLANTS[1:], start=1) for row in sunny_hours(plant_id, size**2 // 3 + 1, 31)]
+    rows = [
+        row for size, plant_id in enumerate(PLANTS[1:], start=1) for row in sunny_hours(plant_id, size**2 // 3 + 1, 31)
+    ]
     rows += [{**row, "generation": row["generation"] + meter} for row in sunny_hours("HOT", 40) for meter in range(9)]
     for row in rows:
         row |= {name: _maybe(draw, row[name], 0.05) for name in ("generation", "radiation", "temperature")}
@@ -153,7 +170,9 @@ def forecast_log(draw: random.Random, history: list[dict]) -> list[dict]:
 
 def delivered_files() -> dict[str, dict[str, bytes]]:
     hours = [hour(at) for at in range(-30, 30)]
-    readings = {year: [reading_line(ts, 100.5 * ts.hour, 20, 50) for ts in hours if ts.year == year] for year in (2022, 2023)}
+    readings = {
+        year: [reading_line(ts, 100.5 * ts.hour, 20, 50) for ts in hours if ts.year == year] for year in (2022, 2023)
+    }
     return {
         "generation_books": {
             "one.xlsx": workbook([sheet_row(plant_id, ts) for plant_id in PLANTS[:4] for ts in hours]),

@@ -51,9 +51,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(ours[name], theirs[name], rtol=tolerance, atol=tolerance, equal_nan=True)
         else:
             same = (ours[name] == theirs[name]).to_numpy()
-        assert same.all(), (
-            f"{name} differs in {(~same).sum()} rows:\n{ours[~same].head(2).to_string()}\n{theirs[~same].head(2).to_string()}"
-        )
+        assert same.all(), f"{name} differs:\n{ours[~same].head(2).to_string()}\n{theirs[~same].head(2).to_string()}"
         assert actual[name].null_count == expected[name].null_count, f"{name} holds NaN in place of null"
 
 

@@ -64,10 +64,16 @@ def test_impossible_splits(arguments):
 
 
 def test_scaling_does_not_clip_and_needs_a_scaler(spark):
-    schema, names = "plant_id string, ts timestamp_ntz, wide double, flat double, blank double", ["wide", "flat", "blank"]
+    schema, names = "plant_id string, ts timestamp_ntz, wide double, flat double, blank double", [
+        "wide",
+        "flat",
+        "blank",
+    ]
     training = tuples(spark, schema, [("A", hour(0), 10, 3, None), ("A", hour(1), 20, 3, None)])
     scalers = Lookup.of(fit_scalers(training, names))
-    assert rows_of(scale(tuples(spark, schema, [("A", hour(2), 25, 4, 1)]), scalers, names), *names) == [(1.5, 1.0, None)]
+    assert rows_of(scale(tuples(spark, schema, [("A", hour(2), 25, 4, 1)]), scalers, names), *names) == [
+        (1.5, 1.0, None)
+    ]
     with pytest.raises(SparkRuntimeException, match="no scaler was fitted for plant B"):
         scale(tuples(spark, schema, [("B", hour(2), 25, 4, 1)]), scalers, names).collect()
 
@@ -126,7 +132,9 @@ def test_holdout_cutoffs_are_near_the_exact_ones(spark):
     assert len(cutoffs) == len(plants)
     for row in cutoffs:
         times = plants.get_group(row.plant_id)
-        assert (row.n_rows, row.n_train, row.n_test) == (len(times), (times <= row.cutoff_ts).sum(), (times > row.cutoff_ts).sum())
+        assert (row.n_rows, row.n_train, row.n_test) == (
+            len(times), (times <= row.cutoff_ts).sum(), (times > row.cutoff_ts).sum()
+        )
         assert_near_percentile(times, row.cutoff_ts, 80)
 
 

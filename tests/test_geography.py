@@ -19,8 +19,12 @@ def named(prefix: str, sites: list[tuple]) -> list[tuple]:
 
 
 def brute_force(spark, plants: list[tuple], stations: list[tuple], k: int) -> list[tuple]:
-    pairs = tuples(spark, f"{PLANT_SCHEMA}, station_id string, a double, b double", [p + s for p in plants for s in stations])
-    distances = with_distance_km(pairs, ("lat", "lon"), ("a", "b")).toPandas().sort_values(["distance_km", "station_id"])
+    pairs = tuples(
+        spark, f"{PLANT_SCHEMA}, station_id string, a double, b double", [p + s for p in plants for s in stations]
+    )
+    distances = with_distance_km(
+        pairs, ("lat", "lon"), ("a", "b")
+    ).toPandas().sort_values(["distance_km", "station_id"])
     return [
         (plant_id, rank, station_id)
         for plant_id, own in distances.groupby("plant_id")
@@ -62,7 +66,10 @@ def test_the_ellipsoid_decides_between_stations_that_a_sphere_would_swap(spark):
 
 def test_fewer_stations_than_asked_for(spark):
     plants = [("P", -10.0, -40.0), ("nowhere", None, None)]
-    assert nearest(spark, plants, [("far", 12.0, 130.0), ("near", -9.0, -40.0)], 3) == [("P", 0, "near"), ("P", 1, "far")]
+    assert nearest(spark, plants, [("far", 12.0, 130.0), ("near", -9.0, -40.0)], 3) == [
+        ("P", 0, "near"),
+        ("P", 1, "far"),
+    ]
     assert nearest(spark, plants, [], 3) == []
     with pytest.raises(ValueError, match="at least one station"):
         nearest(spark, plants, [], 0)
@@ -70,8 +77,12 @@ def test_fewer_stations_than_asked_for(spark):
 
 def test_sharing_groups_follow_long_chains_and_hubs(spark):
     chain = [(f"chain{number:03}", rank, f"c{number + rank}") for number in range(200) for rank in range(2)]
-    hub = [(f"hub{number:03}", rank, f"h{number}" if rank == 0 else "centre") for number in range(50) for rank in range(2)]
-    candidates = tuples(spark, "plant_id string, station_rank int, station_id string", [*chain, *hub, ("alone", 0, "own")])
+    hub = [
+        (f"hub{number:03}", rank, f"h{number}" if rank == 0 else "centre") for number in range(50) for rank in range(2)
+    ]
+    candidates = tuples(
+        spark, "plant_id string, station_rank int, station_id string", [*chain, *hub, ("alone", 0, "own")]
+    )
     groups = sharing_groups(Lookup.of(candidates))
     expected = {"c": ("chain000", 200, 201), "h": ("hub000", 50, 51), "a": ("alone", 1, 1)}
     plants = sorted({plant for plant, _, _ in chain + hub} | {"alone"})

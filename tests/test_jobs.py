@@ -53,7 +53,10 @@ def test_training_reports(home):
     ]
     assert results.r2.min() > 0.95
     skipped = read_report(home / "training/skipped_plants")
-    assert dict(zip(skipped.plant_id, skipped.reason, strict=True)) == {"faulty": "failed_quality", "small": "too_small"}
+    assert dict(zip(skipped.plant_id, skipped.reason, strict=True)) == {
+        "faulty": "failed_quality",
+        "small": "too_small",
+    }
     features = read_report(home / "training/top_features")
     assert len(features) == 40
     assert set(features[features.feature_rank == 1].feature) == {"radiation"}
@@ -75,7 +78,10 @@ def test_evaluating_the_store_repeats_the_test_scores_of_training(spark, home, t
 
 def test_prediction_reports_what_it_cannot_serve_and_fails_for_a_named_plant(spark, home, tmp_path):
     asked = [("A", None), ("A", "random_forest"), ("A", "ridge"), ("small", None), ("A_II", None)]
-    rows = [{"batch_id": 1, "plant_id": plant, "model_name": name, "ts": hour(14), "radiation": 2000.0} for plant, name in asked]
+    rows = [
+        {"batch_id": 1, "plant_id": plant, "model_name": name, "ts": hour(14), "radiation": 2000.0}
+        for plant, name in asked
+    ]
     write_table(tmp_path / "requests.parquet", "scoring_rows", numbered(rows))
     locations = (f"{tmp_path}/requests.parquet", f"{home}/models", f"{tmp_path}/out")
 
@@ -91,12 +97,21 @@ def test_prediction_reports_what_it_cannot_serve_and_fails_for_a_named_plant(spa
 def test_resuming_trains_only_incomplete_plants(spark, home, tmp_path):
     complete, store = ModelStore(spark, f"{home}/models").load_all(), ModelStore(spark, f"{tmp_path}/models")
     foreign = complete.scalers.table.where("plant_id = 'A'").selectExpr("'faulty' AS plant_id", "ranges")
-    store.save(complete.scalers.table.union(foreign), complete.models.rows.where("plant_id = 'A' OR model_name = 'decision_tree'"))
+    store.save(
+        complete.scalers.table.union(foreign),
+        complete.models.rows.where("plant_id = 'A' OR model_name = 'decision_tree'"),
+    )
     history = read_history(spark, f"{home}/history.parquet")
 
     for outcome in ("trained", "kept"):
-        assert rows_of(train_incomplete(history, store, str(tmp_path), OPTIONS).table) == [("A", "kept"), ("A_II", outcome)]
-        assert rows_of(store.catalog().where("n_saves > 1"), "artifact_name") == [("A_II_decision_tree",), ("A_II_processor",)]
+        assert rows_of(train_incomplete(history, store, str(tmp_path), OPTIONS).table) == [
+            ("A", "kept"),
+            ("A_II", outcome),
+        ]
+        assert rows_of(store.catalog().where("n_saves > 1"), "artifact_name") == [
+            ("A_II_decision_tree",),
+            ("A_II_processor",),
+        ]
     assert store.exists("faulty")
     models = (store.load_all().models.rows, complete.models.rows)
     assert_same_rows(*(rows.selectExpr("plant_id", "model_name", "inline(nodes)") for rows in models))
@@ -107,7 +122,9 @@ def test_from_delivered_files_to_predictions_on_the_command_line(spark, tmp_path
         return main([str(argument) for argument in arguments])
 
     rows = sunny_hours("UFV Ç/1", 400)
-    books = write_files(tmp_path / "books", {"a.xlsx": workbook([sheet_row(r["plant_id"], r["ts"], r["generation"]) for r in rows])})
+    books = write_files(
+        tmp_path / "books", {"a.xlsx": workbook([sheet_row(r["plant_id"], r["ts"], r["generation"]) for r in rows])}
+    )
     lines = [reading_line(row["ts"], row["radiation"], row["temperature"], row["humidity"]) for row in rows]
     stations = write_files(tmp_path / "stations", {"2023/s.csv": station_file("S", lines)})
     (tmp_path / "new.csv").write_text(",RADIACAO,TEMPERATURA\n2024-01-05 02:00:00,0,20\n2024-01-05 14:00:00,2000,\n")

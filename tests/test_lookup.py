@@ -7,7 +7,9 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 'hot' WHEN id > 1005 THEN string(id % 200) END AS key")
+    return spark.range(3000).selectExpr(
+        "id", "CASE WHEN id < 1000 THEN 'hot' WHEN id > 1005 THEN string(id % 200) END AS key"
+    )
 
 
 @pytest.fixture

@@ -83,7 +83,9 @@ def test_the_search_equals_a_loop_over_plants_folds_and_candidates(folded, famil
             means.append(ranked.mean_r2)
         assert [number for number in range(3) if ranking[plant_id, number].is_best] == [np.argmax(means)]
 
-    assert [(ranking["idle", number].mean_r2, ranking["idle", number].score_rank) for number in range(3)] == [(1, 1)] * 3
+    assert [
+        (ranking["idle", number].mean_r2, ranking["idle", number].score_rank) for number in range(3)
+    ] == [(1, 1)] * 3
     assert rows_of(search.models, "plant_id", "candidate") == sorted(key for key, row in ranking.items() if row.is_best)
     assert ranking["idle", 0].is_best
 
@@ -93,7 +95,9 @@ def nodes_of(search: ModelSearch):
 
 
 def test_a_plant_too_large_for_a_task_gets_the_same_forest(folded):
-    in_task, across = (ModelSearch(folded, [RandomForest([2, 6], [1, 3], max_rows_in_task=rows)]) for rows in (999, 500))
+    in_task, across = (
+        ModelSearch(folded, [RandomForest([2, 6], [1, 3], max_rows_in_task=rows)]) for rows in (999, 500)
+    )
     assert_same_rows(across.fold_scores, in_task.fold_scores)
     assert_same_rows(nodes_of(across), nodes_of(in_task))
 
@@ -126,7 +130,9 @@ def test_a_forest_ignores_test_rows_other_plants_and_row_order(spark, plain):
 def test_scoring_a_hot_plant_in_chunks_changes_nothing(plain):
     models = ModelSearch(plain, [RandomForest([4], [3]), Ridge([1])]).models
     chunked = Scorer(models, plain.scalers, by=["model_name"], rows_per_chunk=50)
-    assert_same_rows(*(scorer.predict(plain.rows, "row_id") for scorer in (chunked, data_scorer(plain, models, "model_name"))))
+    assert_same_rows(
+        *(scorer.predict(plain.rows, "row_id") for scorer in (chunked, data_scorer(plain, models, "model_name")))
+    )
     sizes = chunked.apply(plain.rows, ["row_id"], lambda model, matrix, chunk: {"size": [len(chunk)]}, "size int")
     assert sizes.selectExpr("max(size)").first()[0] < 80
 
@@ -173,9 +179,17 @@ def test_impossible_searches(plain):
 def test_importance_and_selection(plain):
     models = ModelSearch(plain, [RandomForest([6], [4]), Ridge([1])]).models
     importances = feature_importance(models.where("model_name != 'ridge'"))
-    assert rows_of(select_features(importances), "n_selected", "round(kept_importance, 9)") == [(16, 0), (16, 1), (16, 1)]
+    assert rows_of(select_features(importances), "n_selected", "round(kept_importance, 9)") == [
+        (16, 0),
+        (16, 1),
+        (16, 1),
+    ]
     strong = select_features(importances, max_count=1000, threshold=0.5)
-    assert rows_of(strong, "plant_id", "selected") == [("idle", []), ("large", ["radiation"]), ("no humidity", ["radiation"])]
+    assert rows_of(strong, "plant_id", "selected") == [
+        ("idle", []),
+        ("large", ["radiation"]),
+        ("no humidity", ["radiation"]),
+    ]
     for arguments in ({"max_count": 0}, {"threshold": -0.1}, {"threshold": 1.1}):
         with pytest.raises(ValueError, match="not"):
             select_features(importances, **arguments)
@@ -202,7 +216,9 @@ def test_binned_trees_are_nearly_as_good_as_exact_ones(plain):
     binned = ModelSearch(plain, [DecisionTree([3], max_rows_in_task=0, binned=True)])
     report, stored = describe_trees(binned).collect(), binned.models
     exact = mean_squared_errors(ModelSearch(plain, [DecisionTree([3])]).models, plain.training_rows)
-    assert {row.plant_id: row.train_mse for row in report} == pytest.approx(mean_squared_errors(stored, plain.training_rows))
+    assert {row.plant_id: row.train_mse for row in report} == pytest.approx(
+        mean_squared_errors(stored, plain.training_rows)
+    )
     assert {row.plant_id: row.test_mse for row in report} == pytest.approx(mean_squared_errors(stored, plain.test_rows))
     assert {row.plant_id: row.n_leaves > 1 for row in report} == dict(zip(PLANTS, (False, True, True), strict=True))
     assert all(row.train_mse <= exact[row.plant_id] + 0.01 * row.train_variance for row in report)
@@ -213,9 +229,13 @@ def test_the_fleet_forest_serves_a_young_plant_and_survives_saving(spark, tmp_pa
     data = TrainingData.build(frame(spark, "plant_hours", numbered([*fleet()[:1300], *newcomers])))
     model = FleetForest.fit(data, n_trees=5, max_depth=6)
     predicted = model.predict(data.test_rows).select("row_id", "plant_id", "generation", "predicted")
-    scores = {name: r_squared(rows.generation, rows.predicted) for name, rows in predicted.toPandas().groupby("plant_id")}
+    scores = {
+        name: r_squared(rows.generation, rows.predicted) for name, rows in predicted.toPandas().groupby("plant_id")
+    }
     assert scores.keys() == {"large", "no humidity", "young"}
     assert min(scores.values()) > 0.9
 
     model.save(str(tmp_path))
-    assert_same_rows(FleetForest.load(spark, str(tmp_path)).predict(data.test_rows).select(*predicted.columns), predicted)
+    assert_same_rows(
+        FleetForest.load(spark, str(tmp_path)).predict(data.test_rows).select(*predicted.columns), predicted
+    )

@@ -25,7 +25,10 @@ OPTIONS = MatchOptions(n_stations=2)
 def station(name: str, lat: float, values=lambda ts: (500, 25, 60), extra=(), hours=NOONS) -> dict[str, bytes]:
     return {
         f"{year}/{name}.csv": station_file(
-            name, [reading_line(ts, *values(ts)) for ts in hours if ts.year == year], lat, titles=[*STATION_TITLES, *extra]
+            name,
+            [reading_line(ts, *values(ts)) for ts in hours if ts.year == year],
+            lat,
+            titles=[*STATION_TITLES, *extra],
         )
         for year in {ts.year for ts in hours}
     }
@@ -103,7 +106,9 @@ def test_a_missing_input_folder_is_an_error(spark, delivery, tmp_path):
 
 
 def test_without_stations_nothing_is_prepared_and_no_summary_written(spark, delivery, tmp_path):
-    summary = preparation.prepare_from_files(spark, delivery[0], write_files(tmp_path / "none", {}), str(tmp_path / "out"))
+    summary = preparation.prepare_from_files(
+        spark, delivery[0], write_files(tmp_path / "none", {}), str(tmp_path / "out")
+    )
     assert summary.isEmpty()
     assert not (tmp_path / "out" / "summary").exists()
 
@@ -111,7 +116,9 @@ def test_without_stations_nothing_is_prepared_and_no_summary_written(spark, deli
 def test_lenient_options_and_a_plant_register(spark, inputs):
     sites = [("no site", -25.0, -40.0), ("bad day", -15.0, -40.0), ("no weather", -45.0, -40.0)]
     register = tuples(spark, "plant_id string, lat double, lon double", sites)
-    match = FleetMatch(replace(inputs, register=register), replace(OPTIONS, shared_hours=False, skip_undated_plants=False))
+    match = FleetMatch(
+        replace(inputs, register=register), replace(OPTIONS, shared_hours=False, skip_undated_plants=False)
+    )
     assert rows_of(match.summary(), "plant_id", "station_id", "n_rows") == [
         ("bad day", "twice", 2),
         ("no site", "new", 1),
@@ -174,8 +181,12 @@ def test_the_sample_delivery_against_a_plant_by_plant_match(spark):
     for row in match.candidates.table.orderBy("station_rank").collect():
         candidates[row.plant_id].append(row.station_id)
     for row in match.readings.collect():
-        readings[row.station_id].setdefault(row.year, {}).setdefault(row.ts, []).append(row.asDict() | row.other_measures)
+        readings[row.station_id].setdefault(row.year, {}).setdefault(row.ts, []).append(
+            row.asDict() | row.other_measures
+        )
 
     expected = sorted(plant_by_plant(match.solar.collect(), candidates, readings, dict(match.inputs.judged.collect())))
     assert len(expected) > 10
-    assert rows_of(prepare_fleet_from_files(spark, folder), "plant_id", "station_id", "n_rows", "total_days") == expected
+    assert rows_of(
+        prepare_fleet_from_files(spark, folder), "plant_id", "station_id", "n_rows", "total_days"
+    ) == expected

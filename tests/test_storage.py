@@ -73,7 +73,12 @@ def test_an_upsert_that_stops_in_the_swap_loses_nothing(spark, tmp_path, monkeyp
         table.upsert(tuples(spark, SCHEMA, [(1, "A", hour(12), "new")]), ["row_id"])
     assert rows_of(table.read(), "row_id", "note") == [(0, "old"), (1, "new"), (2, "old")]
     table.upsert(tuples(spark, SCHEMA, [(3, "A", hour(48), "new")]), ["row_id"])
-    assert rows_of(spark.read.parquet(str(folder)), "row_id", "note") == [(0, "old"), (1, "new"), (2, "old"), (3, "new")]
+    assert rows_of(spark.read.parquet(str(folder)), "row_id", "note") == [
+        (0, "old"),
+        (1, "new"),
+        (2, "old"),
+        (3, "new"),
+    ]
     assert untouched < data_files(folder)
     with pytest.raises(ValueError, match="is not partitioned by"):
         UpsertTable(spark, str(folder), SCHEMA, "year(ts)").read()
@@ -107,7 +112,9 @@ def test_the_store_ends_the_same_whatever_the_order_of_saves(spark, tmp_path):
 def test_saving_overwrites_only_the_artifact_named(spark, tmp_path):
     def model(plant_id: str, name: str, value: float | None):
         nodes = value and [{"tree": 0, "node": 0, "node_value": value}]
-        return frame(spark, "stored_models", [{"plant_id": plant_id, "model_name": name, "nodes": nodes}]).drop("saved_at")
+        return frame(
+            spark, "stored_models", [{"plant_id": plant_id, "model_name": name, "nodes": nodes}]
+        ).drop("saved_at")
 
     store = ModelStore(spark, str(tmp_path / "models"), n_buckets=1)
     store.save(models=model("A", "b_c", 1.0).union(model("A_b", "c", 2.0)).union(model("A", "processor", 3.0)))

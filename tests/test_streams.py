@@ -90,7 +90,9 @@ def test_daily_errors(spark, folder, tmp_path, monkeypatch):
 
 def test_a_withdrawn_forecast_takes_its_day_out_of_the_errors(spark, tmp_path):
     key = {"plant_id": "A", "model_name": "m", "ts": hour(5)}
-    job = DailyErrors(spark, str(tmp_path / "out"), frame(spark, "plant_hours", [key | {"row_id": 1, "generation": 1.0}]))
+    job = DailyErrors(
+        spark, str(tmp_path / "out"), frame(spark, "plant_hours", [key | {"row_id": 1, "generation": 1.0}])
+    )
     for number, (forecast, expected) in enumerate([(3.0, [(2.0,)]), (None, [])]):
         revision = key | {"forecast_id": number, "forecast": forecast, "issued_at": hour(number)}
         write_table(tmp_path / "forecast_log.parquet" / f"{number}.parquet", "forecast_log", [revision])
@@ -99,7 +101,9 @@ def test_a_withdrawn_forecast_takes_its_day_out_of_the_errors(spark, tmp_path):
 
 @pytest.mark.parametrize("max_delay", [None, "1000 days"])
 def test_generation_weather_join(spark, folder, tmp_path, max_delay):
-    nearest, tables = station_candidates(spark, folder).where("station_rank = 0"), ("generation_cells", "weather_readings")
+    nearest, tables = station_candidates(spark, folder).where("station_rank = 0"), (
+        "generation_cells", "weather_readings"
+    )
     job = GenerationWeatherJoin(spark, str(tmp_path / "out"), nearest, max_delay=max_delay)
     for part in range(2):
         for table in tables:

@@ -118,7 +118,8 @@ def test_trees_for_all_large_plants(spark, folder, plants):
 
 def test_one_forest_serves_most_of_the_fleet(spark, folder):
     scores = training.fleet_wide_forest(spark, folder).toPandas()
-    peaks = "SELECT plant_id, max(generation) AS peak FROM split WHERE split_name = 'train' GROUP BY ALL HAVING peak > 0"
+    peaks = """SELECT plant_id, max(generation) AS peak FROM split WHERE split_name = 'train'
+        GROUP BY plant_id HAVING peak > 0"""
     expected = run_sql(f"WITH {history_sql.SPLIT} {peaks}", folder).to_pandas()
     assert scores.set_index("plant_id").peak.to_dict() == expected.set_index("plant_id").peak.to_dict()
     assert scores.r2.median() > 0.8
