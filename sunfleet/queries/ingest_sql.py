@@ -26,7 +26,8 @@ FROM solar GROUP BY plant_id"""
 
 def _lines(texts: str, separator: str) -> str:
     return rf"""SELECT file_path, line_no::INT AS line_no,
-        [trim(cell, '"') FOR cell IN regexp_extract_all('{separator}' || line, '{separator}("[^"]*"|[^{separator}]*)', 1)]
+        [trim(cell, '"')
+         FOR cell IN regexp_extract_all('{separator}' || line, '{separator}("[^"]*"|[^{separator}]*)', 1)]
             AS cells
     FROM (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
           FROM (SELECT file_path, regexp_split_to_array(text, '\r?\n') AS lines FROM {texts}))"""

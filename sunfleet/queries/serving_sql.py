@@ -128,7 +128,8 @@ importances AS (
 ranked AS (
     SELECT plant_id, model_name, (row_number() OVER best_first)::INT AS feature_rank, feature, importance,
            sum(importance) OVER best_first AS cumulative_importance
-    FROM importances WINDOW best_first AS (PARTITION BY plant_id, model_name ORDER BY round(importance, 9) DESC, feature)),
+    FROM importances
+    WINDOW best_first AS (PARTITION BY plant_id, model_name ORDER BY round(importance, 9) DESC, feature)),
 kept AS (SELECT * FROM ranked WHERE feature_rank <= 8 AND round(importance, 9) >= 0.00001)"""
 
 FEATURE_IMPORTANCES = f"WITH {_IMPORTANCES} SELECT * FROM importances"
