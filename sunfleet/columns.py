@@ -1,4 +1,4 @@
-"""The measures, features and physical limits that all jobs share."""
+"""The measures, features, keys and physical limits that all jobs share."""
 
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ STATION_MEASURES = (*PREPARED_MEASURES, "wind_gust", "wind_direction")
 JUDGED_MEASURES = tuple(name for name in STATION_MEASURES if name != "precipitation")
 HISTORY_VALUES = ("generation", *PREPARED_MEASURES, "lat", "lon")
 
+MODEL_KEY = ("plant_id", "model_name")
+
 SOLAR_SOURCE = "Solar Fotovoltaica"
 TREE_MODEL = "decision_tree"
 FOREST_MODEL = "random_forest"

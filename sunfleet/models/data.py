@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import FEATURES, MODEL_MEASURES
 from sunfleet.operators.features import compact, fill_gaps, weather_means, with_calendar, with_month_flags
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import spread
 from sunfleet.operators.scaling import fit_scalers, scale, scale_compact
 from sunfleet.operators.splits import TimeSplit, usable_rows
 from sunfleet.workspace import materialize
@@ -24,8 +23,7 @@ HISTORY_COLUMNS = ("row_id", "plant_id", "ts", *MODEL_MEASURES)
 
 def working_copy(history: DataFrame) -> DataFrame:
     """The part of the history that models need, stored for work that passes over it many times."""
-    rows = history.where("radiation IS NOT NULL").selectExpr(*HISTORY_COLUMNS)
-    return materialize(spread(rows, "plant_id", "month(ts)"))
+    return materialize(history.where("radiation IS NOT NULL").selectExpr(*HISTORY_COLUMNS))
 
 
 def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) -> tuple[DataFrame, Lookup]:

@@ -21,11 +21,12 @@ from sunfleet.operators.features import with_month_flags
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.operators.scaling import scale
-from sunfleet.session import run_together, task_slots
+from sunfleet.session import run_together
 from sunfleet.workspace import materialize
 
-# Into how many steps the grid cuts each scaled measure. With months and hours it has under two million cells.
-_GRID_STEPS = {"radiation": 63, "temperature": 11, "humidity": 11}
+# Into how many steps the grid cuts each scaled feature. Months are kept as they are.
+_GRID_STEPS = {"radiation": 63, "temperature": 11, "humidity": 11, "hour_cos": 63}
+_FIT_PARTITIONS = 8
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -49,13 +50,13 @@ class FleetForest:
         grid = [f"rint({name} * {steps}) / {steps} AS {name}" for name, steps in _GRID_STEPS.items()]
         cells = summarize(
             plants.select("plant_id", "peak").attach(data.scaled_training_rows(), ["plant_id"]),
-            [*grid, "hour_cos", "month"],
+            [*grid, "month"],
             "count(*) AS weight",
             "round(avg(generation / peak), 9) AS label",
         )
         # Spark ML draws its bootstrap by position, so a fixed layout makes reruns agree.
-        cell = [*_GRID_STEPS, "hour_cos", "month"]
-        cells = materialize(cells.repartition(task_slots(cells.sparkSession), *cell).sortWithinPartitions(*cell))
+        cell = [*_GRID_STEPS, "month"]
+        cells = materialize(cells).repartition(_FIT_PARTITIONS, *cell).sortWithinPartitions(*cell)
         regressor = RandomForestRegressor(
             numTrees=n_trees,
             maxDepth=max_depth,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from sunfleet.columns import MONTH_FLAGS
 from sunfleet.functions import literals
 from sunfleet.models.cart import MIN_GAP, NOISE, TIE_TOLERANCE
-from sunfleet.operators.features import compact, measured
+from sunfleet.operators.features import compact, numeric
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all, with_columns
 from sunfleet.workspace import materialize
@@ -121,7 +121,7 @@ def grow_nodes(
     roots = roots.selectExpr(*keys, "0 AS node", f"{_node_figures('moments')} AS figures")
 
     carried = [*keys, "weight", "label", *compact(features)]
-    values = " ".join(f"WHEN {features.index(name)} THEN {name}" for name in measured(features))
+    values = " ".join(f"WHEN {features.index(name)} THEN {name}" for name in numeric(features))
     value = f"CASE feature_no {values} ELSE double(month = {_flag_month(features)}) END"
     descend = f"2 * node + if({value} <= threshold, 1, 2) AS node"
     placed, levels = rows.selectExpr(*carried, "0 AS node"), []

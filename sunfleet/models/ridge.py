@@ -13,7 +13,7 @@ from sunfleet.columns import MONTH_FLAGS
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import FITTED_SCHEMA, ModelFamily
 from sunfleet.models.model import LinearModel, build_table
-from sunfleet.operators.features import measured
+from sunfleet.operators.features import numeric
 from sunfleet.operators.relational import summarize
 from sunfleet.session import ship_package
 
@@ -23,7 +23,7 @@ def _all_products(sums: pa.Table, features: Sequence[str]) -> np.ndarray:
 
     A row covers one month, in which that month's flag is the constant 1 and the other flags are 0.
     """
-    terms, wanted = [None, *measured(features), "generation"], [None, *features, "generation"]
+    terms, wanted = [None, *numeric(features), "generation"], [None, *features, "generation"]
     products = np.zeros((len(sums), len(terms), len(terms)))
     upper, lower = np.triu_indices(len(terms))
     products[:, upper, lower] = products[:, lower, upper] = sums["products"].to_pylist()
@@ -78,9 +78,9 @@ class Ridge(ModelFamily):
             return pa.concat_tables(fitted)
 
         ship_package(tasks.sparkSession)
-        pairs = combinations_with_replacement(["1D", *measured(features), "generation"], 2)
+        pairs = combinations_with_replacement(["1D", *numeric(features), "generation"], 2)
         sums = summarize(
-            data.scaled_training_rows().fillna(0, measured(features)),
+            data.scaled_training_rows().fillna(0, numeric(features)),
             ["plant_id", "segment", "month"],
             f"array({', '.join(f'sum({first} * {second})' for first, second in pairs)}) AS products",
             "min(generation) AS lowest",

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from sunfleet.columns import MODEL_KEY
 from sunfleet.functions import literal, literals
 from sunfleet.functions.statistics import accuracy, exact_variance, r_squared
 from sunfleet.models.data import TrainingData
@@ -14,8 +15,6 @@ from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import no_rows, summarize, union_all
 from sunfleet.workspace import materialize
 
-_MODEL_KEY = ["plant_id", "model_name"]
-
 
 def _fold_targets(data: TrainingData) -> DataFrame:
     """The size and the label's variance of each fold's fitting and validation rows."""
@@ -66,7 +65,7 @@ class ModelSearch:
         )
         return materialize(
             errors.join(_fold_targets(self.data), ["plant_id", "fold_no"], "left").selectExpr(
-                *_MODEL_KEY, "candidate", self._params, "fold_no", "n_fit", "n_valid", *scores, "error"
+                *MODEL_KEY, "candidate", self._params, "fold_no", "n_fit", "n_valid", *scores, "error"
             )
         )
 
@@ -91,8 +90,8 @@ class ModelSearch:
         best_first = f"PARTITION BY plant_id, model_name ORDER BY {compared} DESC NULLS LAST"
         return (
             summarize(
-                self.fold_scores.repartition(*_MODEL_KEY),
-                [*_MODEL_KEY, "candidate"],
+                self.fold_scores.repartition(*MODEL_KEY),
+                [*MODEL_KEY, "candidate"],
                 "first(params) AS params",
                 "max(n_valid) AS n_valid",
                 "sort_array(collect_list(struct(fold_no, fit_r2, valid_r2))) AS folds",
@@ -110,7 +109,7 @@ class ModelSearch:
     def _chosen(self) -> Lookup:
         """The candidates to refit."""
         if self.data.split.n_folds:
-            chosen = self.candidates.selectExpr(*_MODEL_KEY, "candidate", "is_best")
+            chosen = self.candidates.selectExpr(*MODEL_KEY, "candidate", "is_best")
             return Lookup.of(chosen if self.refit_all else chosen.where("is_best"))
         names = f"explode(CAST(array({literals(family.name for family in self.families)}) AS array<string>))"
         return self.data.plants.select("plant_id", f"{names} AS model_name", "0 AS candidate", "true AS is_best")
@@ -139,7 +138,7 @@ class ModelSearch:
         """The rows of each plant's best model of each family, refitted on all its training rows."""
         refitted = self._without_failures(self._refitted).selectExpr("* EXCEPT (error)", self._params)
         if self.refit_all:
-            return self._chosen.where("is_best").attach(refitted, [*_MODEL_KEY, "candidate"], "left_semi")
+            return self._chosen.where("is_best").attach(refitted, [*MODEL_KEY, "candidate"], "left_semi")
         return refitted
 
     @property
@@ -153,7 +152,7 @@ class ModelSearch:
         scorer = data_scorer(data, refitted, "model_name", "candidate")
         scores = summarize(
             scorer.predict(data.test_rows, "row_id", "generation"),
-            [*_MODEL_KEY, "candidate"],
+            [*MODEL_KEY, "candidate"],
             "count(*) AS n_test",
             *accuracy("generation", "predicted"),
         )

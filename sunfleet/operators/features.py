@@ -28,14 +28,14 @@ def with_month_flags(rows: DataFrame) -> DataFrame:
     return with_columns(rows, {flag: f"int(month = {month})" for flag, month in MONTH_FLAGS.items()})
 
 
-def measured(features: Sequence[str]) -> list[str]:
+def numeric(features: Sequence[str]) -> list[str]:
     """The features that are not month flags."""
     return [name for name in features if name not in MONTH_FLAGS]
 
 
 def compact(features: Sequence[str]) -> list[str]:
     """The columns that carry some features through shuffles: one `month` stands for all twelve flags."""
-    return [*measured(features), "month"]
+    return [*numeric(features), "month"]
 
 
 def weather_means(rows: DataFrame, keys: Sequence[str] = ("plant_id",)) -> DataFrame:

@@ -6,12 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sunfleet import storage
 from sunfleet.functions import exprs
-from sunfleet.session import task_slots
-
-# Spark gives a scan task at least this much of a file, which can be over a million compressed hourly rows.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -24,15 +19,6 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*exprs(*keys)).agg(*exprs(*aggregates))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows over all task slots if their files are too few and small to fill them. Otherwise do nothing."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    slots = task_slots(spark)
-    if len(files) >= slots or sum(storage.size(spark, file) for file in files) >= slots * _SMALLEST_SPLIT_BYTES / 2:
-        return rows
-    return rows.repartition(slots, *exprs(*keys))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

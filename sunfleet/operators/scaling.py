@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from sunfleet.columns import FEATURES, MONTH_FLAGS
 from sunfleet.functions.statistics import steady_mean
-from sunfleet.operators.features import measured
+from sunfleet.operators.features import numeric
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, with_columns
 
@@ -62,7 +62,7 @@ def scale_compact(training_rows: DataFrame, scalers: Lookup, features: Sequence[
         f"if({scaler_figure(flag, 'lo')} < {scaler_figure(flag, 'hi')}, {2**month}, 0)"
         for flag, month in MONTH_FLAGS.items()
     )
-    scaled = _scaled(training_rows, scalers, measured(features), f"{varying} AS varying_months")
+    scaled = _scaled(training_rows, scalers, numeric(features), f"{varying} AS varying_months")
     return with_columns(scaled, {"month": "month * getbit(varying_months, month)"}).selectExpr(*training_rows.columns)
 
 

@@ -9,12 +9,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import MIN_TRAINING_ROWS
+from sunfleet.columns import MIN_TRAINING_ROWS, MODEL_KEY
 from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.forests import DecisionTree, RandomForest
-from sunfleet.models.importance import MODEL_KEY, top_features
+from sunfleet.models.importance import top_features
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.lookup import Lookup

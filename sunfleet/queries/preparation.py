@@ -8,13 +8,16 @@ from sunfleet.operators.relational import summarize
 from sunfleet.plans import preparation
 from sunfleet.plans.matching import FleetInputs, FleetMatch, MatchOptions, find_candidates
 from sunfleet.queries.ingest import PERIOD_AND_TOTAL, parse_generation_cells
-from sunfleet.sources.tables import read_table, table_path
+from sunfleet.sources.tables import read_table, read_table_spread, table_path
 from sunfleet.workspace import materialize, new_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> FleetInputs:
-    tables = ("generation_cells", "station_headers", "weather_readings")
-    return FleetInputs.landed(*(read_table(spark, data_dir, table) for table in tables))
+    return FleetInputs.landed(
+        read_table_spread(spark, data_dir, "generation_cells", "plant_id", "day_text"),
+        read_table(spark, data_dir, "station_headers"),
+        read_table(spark, data_dir, "weather_readings"),
+    )
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet import storage
 from sunfleet.functions import computed_once
 from sunfleet.functions.text import cells, lines
+from sunfleet.session import wide_partitions
 from sunfleet.sources.tables import FILES_SCHEMA, file_stream_reader, stream_parquet
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES_PER_BLOCK = 1000
 
 
 def _is_archive(location: str) -> bool:
@@ -54,10 +56,19 @@ def stream_files(spark: SparkSession, location: str, files_per_batch: int | None
 
 
 def delimited_lines(texts: DataFrame, separator: str, first_line: int) -> DataFrame:
-    """One row per line of each `text`, with `line_no` (from 1) and `cells` beside the file's other columns."""
-    kept = [name for name in texts.columns if name != "text"]
+    """One row per line of each `text`, with `line_no` (from 1) and `cells` beside the file's other columns.
+
+    Parsing a line costs far more than moving it. So the lines are dealt over the cluster in blocks, and a long
+    file is parsed by many tasks.
+    """
+    kept, size = [name for name in texts.columns if name != "text"], _LINES_PER_BLOCK
+    blocks = f"transform(sequence(1, size(lines), {size}), start -> slice(lines, start, {size}))"
     return (
-        texts.selectExpr(*kept, f"posexplode({lines('text')}) AS (line_index, line)")
-        .where(f"line_index + 1 >= {first_line}")
-        .selectExpr(*kept, "line_index + 1 AS line_no", f"{computed_once(cells('line', separator))} AS cells")
+        texts.selectExpr(*kept, f"{lines('text')} AS lines")
+        .selectExpr(*kept, f"posexplode({blocks}) AS (block_no, block)")
+        .repartition(wide_partitions(texts.sparkSession), "file_path", "block_no")
+        .selectExpr(*kept, "block_no", "posexplode(block) AS (place, line)")
+        .selectExpr(*kept, f"block_no * {size} + place + 1 AS line_no", "line")
+        .where(f"line_no >= {first_line}")
+        .selectExpr(*kept, "line_no", f"{computed_once(cells('line', separator))} AS cells")
     )

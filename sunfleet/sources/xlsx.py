@@ -60,7 +60,8 @@ def sheet_rows(content: bytes, sheet_number: int) -> Iterator[tuple[int, dict[in
         if len(sheets) < sheet_number:
             raise MissingSheetError(f"{len(sheets)} sheets")
         (link_id,) = (value for key, value in sheets[sheet_number - 1].items() if key.endswith("}id"))
-        strings = ElementTree.fromstring(book.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
+        strings_part = parts.get("sharedStrings", "xl/sharedStrings.xml")
+        strings = ElementTree.fromstring(book.read(strings_part)) if strings_part in book.namelist() else ()
         shared = [_string(item, namespace) for item in strings]
 
         row_number, row_tag = 0, f"{namespace}row"

@@ -1,7 +1,5 @@
 """Path operations on any file system that Spark can reach."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +22,10 @@ def require(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as by ``DataFrame.inputFiles``."""
-    file_system, location = resolve(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

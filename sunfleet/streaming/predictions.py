@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunfleet.columns import MODEL_KEY
 from sunfleet.models.store import Artifacts
-from sunfleet.plans.prediction import IS_SCORABLE, REQUEST_KEY, asking_for, start_prediction
+from sunfleet.plans.prediction import IS_SCORABLE, asking_for, start_prediction
 from sunfleet.session import run_together, ship_package
 from sunfleet.streaming.job import MicroBatchJob
 
@@ -26,8 +27,8 @@ class LivePredictions(MicroBatchJob):
         run = start_prediction(requests, self.artifacts, stored_means=True)
         reason = "CASE WHEN ts IS NULL THEN 'no_timestamp' WHEN radiation IS NULL THEN 'no_radiation' ELSE status END"
         unscored = (
-            run.spans.select(*REQUEST_KEY, "status")
-            .attach(requests, REQUEST_KEY)
+            run.spans.select(*MODEL_KEY, "status")
+            .attach(requests, MODEL_KEY)
             .where(f"status != 'scored' OR NOT ({IS_SCORABLE})")
             .selectExpr(*requests.columns, f"{reason} AS reason")
         )

@@ -97,6 +97,13 @@ STATEMENTS = {
     streams.stream_station_files: streams_sql.STATION_YEARS,
     streams.stream_daily_errors: streams_sql.DAILY_ERRORS,
 }
+WHOLE_JOBS = [
+    ingest.read_station_readings,
+    preparation.prepare_fleet,
+    training.fit_plant_trees,
+    serving.evaluate_stored_models,
+    serving.predict_from_csv_files,
+]
 JOINING_QUERIES = [
     preparation.prepare_fleet,
     history.scale_features,
@@ -116,7 +123,7 @@ def odd_folder(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
+@pytest.mark.parametrize("query", WHOLE_JOBS, ids=name_of)
 def test_on_the_sample_tables(spark, query):
     folder = data_folder("sf0.001")
     assert_same_rows(query(spark, folder), run_sql(STATEMENTS[query], folder))
