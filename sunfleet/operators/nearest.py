@@ -30,8 +30,8 @@ def _finest_cell() -> str:
 
 def _angle(gap: str) -> str:
     """The angle that spans a chord; `gap` is the chord's extent along the axis written as ``{0}``."""
-    chord = "hypot(hypot({}, {}), {})".format(*(gap.format(axis) for axis in _AXES))
-    return f"2 * asin(least({chord} / 2, 1D))"
+    squared_chord = " + ".join(f"pow({gap.format(axis)}, 2)" for axis in _AXES)
+    return f"2 * asin(least(sqrt({squared_chord}) / 2, 1D))"
 
 
 def _within_horizon(angle: str) -> str:
@@ -42,7 +42,7 @@ def _within_horizon(angle: str) -> str:
 class StationIndex:
     """The cell pyramid of some stations. Build it once and query it for any number of plants."""
 
-    def __init__(self, stations: DataFrame, k: int = N_STATIONS, stations_per_cell: int = 128):
+    def __init__(self, stations: DataFrame, k: int = N_STATIONS, stations_per_cell: int = 32):
         if k < 1:
             raise ValueError(f"a plant needs at least one station, not {k}")
         self.k = k
@@ -67,7 +67,10 @@ class StationIndex:
         self._depth = min(measured["crowded_level"] + 1, _LEVELS[-1])
 
     def _promising_cells(self, plants: DataFrame) -> DataFrame:
-        """Each plant with the cells of the deepest level that may hold one of its k nearest stations."""
+        """Each plant with the cells of the deepest level that may hold one of its k nearest stations.
+
+        `horizon` is an angle within which the plant is known to have k stations.
+        """
         site = [*plants.columns, *_AXES]
         reach = plants.selectExpr("*", *unit_vector("lat", "lon")).selectExpr(
             "*", "pi() AS horizon", f"explode(sequence(0L, {_CHILDREN - 1}L)) AS entry"
@@ -88,7 +91,7 @@ class StationIndex:
                 )
                 .where(_within_horizon("nearest_angle"))
             )
-        return reach.selectExpr(*site, "entry")
+        return reach.selectExpr(*site, "entry", "horizon")
 
     def nearest(self, plants: DataFrame) -> DataFrame:
         """Each located plant's row, repeated with `station_id`, `distance_km` and `station_rank` (0 is nearest).
@@ -103,10 +106,13 @@ class StationIndex:
             f"shiftright(finest_cell, {6 * (_LEVELS[-1] - self._depth)}) AS entry",
         )
         by_angle = "PARTITION BY plant_id ORDER BY angle ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        kth_angle = f"nth_value(angle, {self.k}) OVER ({by_angle})"
+        # Angles are cheap, so they pick the few stations whose true distance is worth computing.
         pairs = (
             stations.attach(self._promising_cells(plants.where("lat IS NOT NULL")), ["entry"])
             .selectExpr("*", f"{_angle('station_{0} - {0}')} AS angle")
-            .selectExpr("*", f"coalesce(nth_value(angle, {self.k}) OVER ({by_angle}), angle) AS horizon")
+            .where(_within_horizon("angle"))
+            .selectExpr("* EXCEPT (horizon)", f"coalesce({kth_angle}, angle) AS horizon")
             .where(_within_horizon("angle"))
         )
         return (

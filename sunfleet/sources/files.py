@@ -27,7 +27,7 @@ def _scan_folder(reader, folder: str) -> DataFrame:
 
 def _with_empty_files(scan: DataFrame) -> DataFrame:
     """Spark lists a file of no bytes but gives no row for it. Add those rows, so that the files can be reported."""
-    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    listing = pa.table({"uri": pa.array(storage.listed_files(scan), pa.string())})
     listed = scan.sparkSession.createDataFrame(listing).selectExpr(
         "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path", "X'' AS content"
     )

@@ -1,6 +1,6 @@
 """Path operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -28,6 +28,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs that Spark has listed for a scan. ``DataFrame.inputFiles`` would fetch them one call at a time."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)

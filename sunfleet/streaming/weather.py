@@ -8,7 +8,7 @@ from sunfleet.columns import MODEL_MEASURES, STATION_MEASURES, WEATHER_FEATURES
 from sunfleet.functions import computed_once
 from sunfleet.functions.times import epoch_micros
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize
+from sunfleet.operators.relational import conform, summarize
 from sunfleet.sinks.upsert import UpsertTable, by_day
 from sunfleet.sources.tables import SCHEMAS, doubles
 from sunfleet.sources.workbooks import parse_cells, solar_cells
@@ -16,29 +16,34 @@ from sunfleet.streaming.job import MicroBatchJob, StreamJob
 
 
 class DailyWeather(MicroBatchJob):
-    """Keeps each station's daily totals. A reading counts once however often, and however late, it is delivered."""
+    """Keeps each station's daily totals. A reading counts once however often, and however late, it is delivered.
+
+    No watermark could ever release such state, so the readings seen are kept in a table by day instead. A batch
+    reads and rewrites only the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        figures = doubles(("radiation_sum", "precipitation_sum", "mean_temperature"))
-        schema = f"station_id string, calendar_day date, n_readings bigint, {figures}"
-        self._days = UpsertTable(spark, f"{output_dir}/daily_weather", schema, by_day("calendar_day"))
+        day = "station_id string, calendar_day date"
+        seen = f"{day}, reading_id bigint, {doubles(('radiation', 'precipitation', 'temperature'))}"
+        totals = f"{day}, n_readings bigint, {doubles(('radiation_sum', 'precipitation_sum', 'mean_temperature'))}"
+        self._seen = UpsertTable(spark, f"{output_dir}/seen_readings", seen, by_day("calendar_day"))
+        self._days = UpsertTable(spark, f"{output_dir}/daily_weather", totals, by_day("calendar_day"))
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        readings = feed.where("ts IS NOT NULL").selectExpr(
-            "reading_id", "station_id", "date(ts) AS calendar_day", "radiation", "precipitation", "temperature"
-        )
-        return summarize(
-            readings.dropDuplicates(["reading_id"]),
+        return conform(feed.where("ts IS NOT NULL").selectExpr("*", "date(ts) AS calendar_day"), self._seen.schema)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        touched = self._seen.merge(batch, lambda rows: rows.drop("is_change").distinct())
+        days = summarize(
+            self._seen.read(touched),
             ["station_id", "calendar_day"],
             "count(*) AS n_readings",
             "coalesce(sum(radiation), 0) AS radiation_sum",
             "coalesce(sum(precipitation), 0) AS precipitation_sum",
             "avg(temperature) AS mean_temperature",
         )
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._days.upsert(batch, ["station_id", "calendar_day"])
+        self._days.overwrite_partitions(days)
 
     def result(self) -> DataFrame:
         return self._days.read()
