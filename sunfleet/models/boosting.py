@@ -52,21 +52,22 @@ class GradientBoosting(InTaskFamily):
         asked, measured = Lookup.measured(tasks.selectExpr(*TASK_KEYS), "collect_set(candidate) AS candidates")
         rows = asked.attach(data.scaled_training_rows(), ["plant_id"]).where("segment <= fold_no")
         return union_all(
-            self._boost(rows.where(f"candidate = {number}"), data.features, self.grid[number]["max_depth"])
+            self._boost(rows.where(f"candidate = {number}"), data, self.grid[number]["max_depth"])
             for number in measured["candidates"] or [0]
         )
 
-    def _boost(self, rows: DataFrame, features: Sequence[str], max_depth: int) -> DataFrame:
+    def _boost(self, rows: DataFrame, data: TrainingData, max_depth: int) -> DataFrame:
         starts = Lookup.of(summarize(rows, TASK_KEYS, f"{steady_mean('generation')} AS start", "count(*) AS n_rows"))
-        carried = ["row_id", *compact(features)]
+        carried = ["row_id", *compact(data.features)]
         rows = starts.attach(rows, TASK_KEYS).selectExpr(*TASK_KEYS, *carried, "generation - start AS label")
         trees = []
         for number in range(self.n_trees):
             rows = materialize(rows)
             draws = rows.selectExpr("*", f"{number} AS tree", "1 AS weight")
-            trees.append(materialize(grow_nodes(draws, [*TASK_KEYS, "tree"], features, max_depth)))
+            trees.append(materialize(grow_nodes(draws, [*TASK_KEYS, "tree"], data.features, data.largest, max_depth)))
             models = pack_trees(trees[-1], TASK_KEYS).selectExpr("*", f"CAST(NULL AS {LINEAR_TYPE}) AS linear")
-            scored = Scorer(models, None, TASK_KEYS, sizes=starts, features=features).predict(rows, *carried, "label")
+            scorer = Scorer(models, scalers=None, on=TASK_KEYS, sizes=starts, features=data.features)
+            scored = scorer.predict(rows, *carried, "label")
             rows = scored.selectExpr(*TASK_KEYS, *carried, f"label - {self.learning_rate}D * predicted AS label")
         nodes = starts.attach(union_all(trees), TASK_KEYS).selectExpr(
             "* EXCEPT (node_value)", f"start + {self.n_trees * self.learning_rate}D * node_value AS node_value"

@@ -20,7 +20,7 @@ NOISE = 1e-20
 # Node numbers must fit 32 bits.
 MAX_DEPTH = 30
 
-_DRAWS_PER_BATCH = 2**16
+_DRAWS_PER_BATCH = 2**17
 
 
 class _Draws(NamedTuple):
@@ -167,7 +167,7 @@ def grow_trees(
 
 
 def grow_forest(matrix: np.ndarray, label: np.ndarray, weights: np.ndarray, max_depth: int) -> TreeModel:
-    """`grow_trees` in batches small enough for the processor's cache. A tree that drew no row takes them all."""
+    """`grow_trees` in batches of bounded size. A tree that drew no row takes them all."""
     features, batch = CodedFeatures(matrix), max(1, _DRAWS_PER_BATCH // len(label))
     weights = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     batches = {first: weights[first : first + batch] for first in range(0, len(weights), batch)}

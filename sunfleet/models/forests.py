@@ -97,7 +97,7 @@ class RandomForest(InTaskFamily):
             .selectExpr("*", "generation AS label", "posexplode(slice(weights, 1, n_trees)) AS (tree, weight)")
             .where("weight > 0")
         )
-        nodes = grow_nodes(draws, [*fold, "tree"], data.features, measured["deepest"], self.binned)
+        nodes = grow_nodes(draws, [*fold, "tree"], data.features, data.largest, measured["deepest"], self.binned)
         cut = (
             asked.attach(nodes, fold)
             .where(f"tree < n_trees AND {node_depth('node')} <= max_depth")

@@ -30,6 +30,14 @@ _MOMENTS = {
 _ROW_MOMENTS = [f"{combine}({term}) AS {name}" for name, (combine, term) in _MOMENTS.items()]
 _LEVELS_PER_LINEAGE = 5
 
+# Where a feature could have more cells than this, they are searched in ranges that each hold no more.
+_MAX_CELLS_IN_TASK = 200_000
+_N_RANGES = round(1 / MIN_GAP / _MAX_CELLS_IN_TASK)
+
+
+def _rows_up_to(end: str) -> str:
+    return f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+
 
 def _node_figures(moments: str) -> str:
     """A node's value, weight and impurity from a struct of its moments."""
@@ -66,25 +74,37 @@ def _value_cells(rows: DataFrame, keys: Sequence[str], features: Sequence[str])
     )
 
 
-def best_splits(rows: DataFrame, keys: Sequence[str], features: Sequence[str], binned: bool = False) -> DataFrame:
-    """Each key's best `feature`, `threshold` and `gain`, with the figures of the sides `below` and `above` it.
+def _in_ranges(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each feature's cells into ranges that tasks can search apart from each other.
 
-    Keys with a constant label or without a candidate give no row. If the features are `binned`, a threshold is
-    the upper edge of a bin instead of the midpoint between two values.
+    Each range gets two further cells, which hold the moments of all that lies below it and above it.
     """
+    feature = [*keys, "feature_no"]
+    ranged = materialize(cells.selectExpr("*", f"coalesce(floor(lo * {_N_RANGES}), {_N_RANGES + 1}) AS range_no"))
+    combined = {"lo": "min(lo)", **{name: f"{combine}({name})" for name, (combine, _) in _MOMENTS.items()}}
+    totals = summarize(ranged, [*feature, "range_no"], *(f"{total} AS {name}" for name, total in combined.items()))
+
+    def outside(direction: str) -> DataFrame:
+        frame = f"OVER (PARTITION BY {', '.join(feature)} ORDER BY range_no {direction} {_rows_up_to('1 PRECEDING')})"
+        moments = (f"{total} {frame} AS {name}" for name, total in combined.items())
+        return totals.selectExpr(*feature, "range_no", *moments).where("n IS NOT NULL")
+
+    return union_all([ranged, outside("ASC"), outside("DESC")]).repartition(*keys, "range_no")
+
+
+def _candidates(cells: DataFrame, keys: Sequence[str], binned: bool) -> DataFrame:
+    """A split at each gap between neighboring cells, with its `gain` and the figures `below` and `above` it."""
     per_feature = f"PARTITION BY {', '.join(keys)}, feature_no"
     upward = f"{per_feature} ORDER BY lo NULLS LAST, cell"
     downward = f"{per_feature} ORDER BY lo DESC NULLS FIRST, cell DESC"
 
     def side(order: str, end: str) -> str:
-        frame = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        frame = f"OVER ({order} {_rows_up_to(end)})"
         moments = (f"{combine}({name}) {frame} AS {name}" for name, (combine, _) in _MOMENTS.items())
         return f"struct({', '.join(moments)})"
 
-    candidates = (
-        _value_cells(rows, keys, features)
-        .repartition(*keys)
-        .selectExpr(
+    return (
+        cells.selectExpr(
             *keys,
             "feature_no",
             "hi",
@@ -103,19 +123,41 @@ def best_splits(rows: DataFrame, keys: Sequence[str], features: Sequence[str], b
             "pow(below.node_value - above.node_value, 2) / (1 / below.weight + 1 / above.weight) AS gain",
         )
     )
+
+
+def _tied_for_best(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     noise = f"{NOISE} * (below.weight * below.impurity + above.weight * above.impurity)"
-    tied = candidates.selectExpr("*", f"max(gain) OVER (PARTITION BY {', '.join(keys)}) AS best_gain").where(
-        f"gain >= best_gain * (1 - {TIE_TOLERANCE}) - {noise}"
+    return (
+        candidates.selectExpr("*", f"max(gain) OVER (PARTITION BY {', '.join(keys)}) AS best_gain")
+        .where(f"gain >= best_gain * (1 - {TIE_TOLERANCE}) - {noise}")
+        .drop("best_gain")
     )
-    return summarize(tied, keys, "min(struct(feature_no, threshold, gain, below, above)) AS best").selectExpr(
-        *keys, "best.*", f"array({literals(features)})[best.feature_no] AS feature"
+
+
+def best_splits(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int, binned: bool = False
+) -> DataFrame:
+    """Each key's best `feature`, `threshold` and `gain`, with the figures of the sides `below` and `above` it.
+
+    No key has over `most_rows` rows. Keys with a constant label or without a candidate give no row. If the features
+    are `binned`, a threshold is the upper edge of a bin instead of the midpoint between two values.
+    """
+    cells = _value_cells(rows, keys, features)
+    if binned or most_rows <= _MAX_CELLS_IN_TASK:
+        candidates = _candidates(cells.repartition(*keys), keys, binned)
+    else:
+        ranges = [*keys, "range_no"]
+        candidates = _tied_for_best(_candidates(_in_ranges(cells, keys), ranges, binned), ranges)
+    winners = summarize(
+        _tied_for_best(candidates, keys), keys, "min(struct(feature_no, threshold, gain, below, above)) AS best"
     )
+    return winners.selectExpr(*keys, "best.*", f"array({literals(features)})[best.feature_no] AS feature")
 
 
 def grow_nodes(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], max_depth: int, binned: bool = False
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int, max_depth: int, binned: bool = False
 ) -> DataFrame:
-    """One tree per key, as one row per node."""
+    """One tree per key, as one row per node. The arguments are those of `best_splits`."""
     node_key = [*keys, "node"]
     roots = summarize(rows, keys, *_ROW_MOMENTS).selectExpr(*keys, f"struct({', '.join(_MOMENTS)}) AS moments")
     roots = roots.selectExpr(*keys, "0 AS node", f"{_node_figures('moments')} AS figures")
@@ -126,7 +168,7 @@ def grow_nodes(
     descend = f"2 * node + if({value} <= threshold, 1, 2) AS node"
     placed, levels = rows.selectExpr(*carried, "0 AS node"), []
     while True:
-        level = Lookup.of(best_splits(placed, node_key, features, binned))
+        level = Lookup.of(best_splits(placed, node_key, features, most_rows, binned))
         levels.append(level.table)
         if len(levels) == max_depth or not level.n_rows:
             break

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,11 @@ from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, with_columns
 
 CALENDAR: Mapping[str, str] = {"month": "month(ts)", "hour_cos": daily_wave("ts", math.cos)}
-HOUR_SINE: Mapping[str, str] = {"hour_sin": daily_wave("ts", math.sin)}
+
+# Features beyond the standard 16, as SQL over a cleaned row. Training and serving must be given the same ones.
+ExtraFeatures = Mapping[str, str]
+NO_EXTRAS: ExtraFeatures = MappingProxyType({})
+HOUR_SINE: ExtraFeatures = {"hour_sin": daily_wave("ts", math.sin)}
 
 MEANS: Mapping[str, str] = {f"{name}_mean": steady_mean(name) for name in FILLED_MEASURES}
 FILLED: Mapping[str, str] = {name: f"coalesce({name}, {name}_mean)" for name in FILLED_MEASURES}

@@ -7,9 +7,10 @@ and ``fold_scores`` as Parquet.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import MIN_TRAINING_ROWS, MODEL_KEY
+from sunfleet.columns import FEATURES, MIN_TRAINING_ROWS, MODEL_KEY
 from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
@@ -17,10 +18,12 @@ from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.importance import top_features
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
+from sunfleet.operators.features import ExtraFeatures
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.quality import eligibility
 from sunfleet.operators.relational import summarize, union_all
 from sunfleet.operators.splits import N_FOLDS, TimeSplit
+from sunfleet.operators.steps import RowStep
 from sunfleet.session import run_together
 from sunfleet.sinks.csv import write_csv, write_report
 from sunfleet.sources.history import read_history
@@ -29,11 +32,12 @@ from sunfleet.workspace import materialize
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """Which families are trained, on which folds, and how many usable rows a plant needs."""
+    """Which families are trained, on which folds and features, and how many usable rows a plant needs."""
 
     families: Sequence[ModelFamily] = field(default_factory=lambda: (DecisionTree(), RandomForest()))
     split: TimeSplit = TimeSplit(n_folds=N_FOLDS)
     min_rows: int = MIN_TRAINING_ROWS
+    extra_features: ExtraFeatures = field(default_factory=dict)
 
 
 def check_plants(history: DataFrame, options: TrainingOptions) -> Lookup:
@@ -47,7 +51,10 @@ def start_search(
     """The search over the eligible plants among the verdicts."""
     eligible = verdicts.where("status = 'eligible'").select("plant_id")
     rows = eligible.attach(history, ["plant_id"], "left_semi")
-    return ModelSearch(TrainingData.build(working_copy(rows), options.split), options.families, refit_all)
+    extras = options.extra_features
+    steps = Pipeline(stages=[RowStep(extras)]) if extras else None
+    data = TrainingData.build(working_copy(rows), options.split, steps=steps, features=[*FEATURES, *extras])
+    return ModelSearch(data, options.families, refit_all)
 
 
 def store_winners(search: ModelSearch, store: ModelStore) -> None:

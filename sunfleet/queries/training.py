@@ -71,7 +71,7 @@ def best_first_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every plant, however large, the one feature threshold that best explains its generation."""
     data = TrainingData.build(plant_history(spark, data_dir))
     rows = data.scaled_training_rows().selectExpr("*", "1 AS weight", "generation AS label")
-    return best_splits(rows, ["plant_id"], data.features).selectExpr(
+    return best_splits(rows, ["plant_id"], data.features, data.largest).selectExpr(
         "plant_id",
         "feature",
         "threshold",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.columns import MODEL_KEY
 from sunfleet.models.store import Artifacts
+from sunfleet.operators.features import NO_EXTRAS, ExtraFeatures
 from sunfleet.plans.prediction import IS_SCORABLE, asking_for, start_prediction
 from sunfleet.session import run_together, ship_package
 from sunfleet.streaming.job import MicroBatchJob
@@ -17,14 +18,16 @@ class LivePredictions(MicroBatchJob):
     Gaps are filled with the scalers' training means, so it does not matter how the rows are batched.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, artifacts: Artifacts):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, artifacts: Artifacts, extra_features: ExtraFeatures = NO_EXTRAS
+    ):
         super().__init__(spark, output_dir)
-        self.artifacts = artifacts
+        self.artifacts, self.extra_features = artifacts, extra_features
         ship_package(spark)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         requests = asking_for(batch)
-        run = start_prediction(requests, self.artifacts, stored_means=True)
+        run = start_prediction(requests, self.artifacts, self.extra_features, stored_means=True)
         reason = "CASE WHEN ts IS NULL THEN 'no_timestamp' WHEN radiation IS NULL THEN 'no_radiation' ELSE status END"
         unscored = (
             run.spans.select(*MODEL_KEY, "status")

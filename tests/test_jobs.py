@@ -9,7 +9,9 @@ from sunfleet.cli import main
 from sunfleet.errors import MissingArtifactError
 from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.store import ModelStore
+from sunfleet.operators.features import HOUR_SINE
 from sunfleet.operators.forecasts import compare_models
+from sunfleet.operators.splits import TimeSplit
 from sunfleet.plans.evaluation import run_evaluation
 from sunfleet.plans.prediction import prepare_and_predict, run_prediction
 from sunfleet.plans.training import TrainingOptions, run_training, train_incomplete
@@ -94,6 +96,23 @@ def test_prediction_reports_what_it_cannot_serve_and_fails_for_a_named_plant(spa
             run_prediction(spark, *locations, *named)
 
 
+def test_an_extra_feature_goes_through_training_evaluation_and_prediction(spark, tmp_path):
+    # Only the hour's sine tells this plant's productive mornings from its shaded afternoons.
+    rows = [
+        {"batch_id": 1, "plant_id": "A", "ts": hour(at), "radiation": 1.0, "generation": float(0 < at % 24 < 12)}
+        for at in range(120)
+    ]
+    write_table(tmp_path / "rows.parquet", "scoring_rows", numbered(rows))
+    locations = (f"{tmp_path}/rows.parquet", f"{tmp_path}/models", f"{tmp_path}/out")
+    options = TrainingOptions([DecisionTree([1])], TimeSplit(), min_rows=100, extra_features=HOUR_SINE)
+
+    assert rows_of(run_training(spark, *locations, options), "n_features", "r2") == [(17, 1.0)]
+    assert rows_of(run_evaluation(spark, *locations, min_rows=100, extra_features=HOUR_SINE), "r2") == [(1.0,)]
+    assert read_report(tmp_path / "out/top_features").query("feature_rank == 1").feature.item() == "hour_sin"
+    predictions = run_prediction(spark, *locations, extra_features=HOUR_SINE)
+    assert rows_of(predictions, "predicted = actual") == [(True,)] * 120
+
+
 def test_resuming_trains_only_incomplete_plants(spark, home, tmp_path):
     complete, store = ModelStore(spark, f"{home}/models").load_all(), ModelStore(spark, f"{tmp_path}/models")
     foreign = complete.scalers.table.where("plant_id = 'A'").selectExpr("'faulty' AS plant_id", "ranges")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml import Pipeline
 
 from sunfleet.columns import FEATURES
 from sunfleet.models.boosting import GradientBoosting, learning_curves
@@ -18,6 +19,7 @@ from sunfleet.models.scoring import Scorer, data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.splits import TimeSplit
+from sunfleet.operators.steps import RowStep
 from sunfleet.plans.experiments import describe_trees, retrain_on_selection
 from tests.builders import frame, numbered, sunny_hours
 from tests.support import assert_same_rows, rows_of
@@ -102,6 +104,15 @@ def test_a_plant_too_large_for_a_task_gets_the_same_forest(folded):
     assert_same_rows(nodes_of(across), nodes_of(in_task))
 
 
+def test_searching_a_feature_in_ranges_gives_the_same_tree(spark, monkeypatch):
+    monkeypatch.setattr("sunfleet.models.level_wise._MAX_CELLS_IN_TASK", 0)
+    patchy = Pipeline(stages=[RowStep({"patchy": "if(radiation > 1500, NULL, -radiation)"})])
+    data = TrainingData.build(frame(spark, "plant_hours", fleet()), steps=patchy, features=["patchy", *FEATURES[1:]])
+    in_task, across = (ModelSearch(data, [DecisionTree([4], max_rows_in_task=rows)]) for rows in (999, 0))
+    assert_same_rows(nodes_of(across), nodes_of(in_task))
+    assert ("patchy",) in rows_of(nodes_of(across), "feature")
+
+
 def test_boosting_across_the_cluster_equals_boosting_in_a_task(plain):
     in_task, across = (ModelSearch(plain, [GradientBoosting([2], 3, max_rows_in_task=rows)]) for rows in (999, 0))
     assert_same_rows(nodes_of(across), nodes_of(in_task))
