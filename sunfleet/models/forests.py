@@ -16,7 +16,7 @@ from sunfleet.models.level_wise import bin_features, grow_nodes, node_depth, pac
 from sunfleet.models.model import TreeModel, mean_of_trees
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
-from sunfleet.session import ship_package
+from sunfleet.session import ship_package, wide_partitions
 from sunfleet.workspace import materialize
 
 # The standard search grid and seed.
@@ -81,10 +81,12 @@ class RandomForest(InTaskFamily):
             return pa.ListArray.from_arrays(np.arange(0, len(weights) + 1, self.sizes[-1]), weights)
 
         ship_package(tasks.sparkSession)
-        rows = data.scaled_training_rows()
+        # A large plant's rows tend to lie together, and every level would wait for the few tasks that hold them.
+        rows = data.scaled_training_rows().repartition(wide_partitions(tasks.sparkSession), "row_id")
+        rows = rows.withColumn("weights", row_weights(F.expr(HOUR_HASH)))
         if self.binned:
             rows = bin_features(rows, [name for name in data.features if name in WEATHER_FEATURES])
-        rows = materialize(rows.withColumn("weights", row_weights(F.expr(HOUR_HASH))))
+        rows = materialize(rows.drop("row_id", "ts"))
         fold = ["plant_id", "fold_no"]
         asked, measured = Lookup.measured(
             tasks.selectExpr(*TASK_KEYS, *(f"int({self.params}['{name}']) AS {name}" for name in self.grid[0])),

@@ -134,7 +134,9 @@ class Scorer:
         parts = self.models.selectExpr(*keys, "nodes", "linear", "false AS is_row")
         if self.scalers:
             parts = self.scalers.select("plant_id", "ranges").attach(parts, ["plant_id"])
-        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), "true AS is_row")
+        # Arrow takes quadratic time to write a run of null lists, so the rows get empty ones.
+        blanks = (f"array() AS {name}" for name, kind in parts.dtypes if kind.startswith("array"))
+        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), *blanks, "true AS is_row")
         return (
             union_all(split_hot_keys(rows, parts, self.on, self.rows_per_chunk, self.sizes))
             .repartition(wide_partitions(rows.sparkSession), *group)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from sunfleet.functions.geodesy import FLATTENING, unit_vector, with_distance_km
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
+from sunfleet.session import wide_partitions
 
 N_STATIONS = 3
 
@@ -72,8 +73,10 @@ class StationIndex:
         `horizon` is an angle within which the plant is known to have k stations.
         """
         site = [*plants.columns, *_AXES]
-        reach = plants.selectExpr("*", *unit_vector("lat", "lon")).selectExpr(
-            "*", "pi() AS horizon", f"explode(sequence(0L, {_CHILDREN - 1}L)) AS entry"
+        reach = (
+            plants.repartition(wide_partitions(plants.sparkSession), "plant_id")
+            .selectExpr("*", *unit_vector("lat", "lon"))
+            .selectExpr("*", "pi() AS horizon", f"explode(sequence(0L, {_CHILDREN - 1}L)) AS entry")
         )
         for level in range(1, self._depth + 1):
             entry = "cell" if level == 1 else f"cell div {_CHILDREN}"
