@@ -108,7 +108,7 @@ class MatchedHours:
     `table` has a row per plant, year and hour:
 
     - `n_solar`, `n_values` and `generation` total its generation rows;
-    - ``n_readings_<rank>`` and ``<measure>_<rank>`` total each candidate's readings, and are null without any;
+    - ``weather_<rank>`` holds a candidate's `n_readings` and its measures' totals, and is null without readings;
     - `is_joined` tells whether the hour counts. The plant's candidates must have `may_join` true and, with
       `shared_only`, the hour must be shared. Otherwise each candidate is paired with the plant on its own hours.
 
@@ -121,9 +121,7 @@ class MatchedHours:
         station_days = _by_day(readings, ["station_id", "year"], _WEATHER_TOTALS, "weather_hours")
         places = (f"coalesce(int(array_position(times_{rank}, ts)), 0) - 1 AS place_{rank}" for rank in self.ranks)
         n_present = " + ".join(f"int(place_{rank} >= 0)" for rank in self.ranks)
-        weather = (
-            f"get(day_{rank}, place_{rank}).{name} AS {name}_{rank}" for rank in self.ranks for name in _WEATHER_TOTALS
-        )
+        weather = (f"get(day_{rank}, place_{rank}) AS weather_{rank}" for rank in self.ranks)
         is_joined = f"may_join AND {n_present} = n_reporting" if shared_only else "may_join"
         self.table = materialize(
             _candidate_days(plant_days, station_days, candidates, self.ranks)
@@ -137,15 +135,13 @@ class MatchedHours:
     def _n_combinations(self, own_readings: str) -> str:
         """SQL for the joined rows that each generation row gives."""
         if self.shared_only:
-            return " * ".join(f"coalesce(n_readings_{rank}, 1)" for rank in self.ranks)
+            return " * ".join(f"coalesce(weather_{rank}.n_readings, 1)" for rank in self.ranks)
         return own_readings
 
     def _weighted(self) -> DataFrame:
         """The joined hours with ``weight_<rank>``: how many joined rows each reading of that candidate is part of."""
-        weights = (
-            f"n_solar * {self._n_combinations(f'n_readings_{rank}')} / n_readings_{rank} AS weight_{rank}"
-            for rank in self.ranks
-        )
+        own = [f"weather_{rank}.n_readings" for rank in self.ranks]
+        weights = (f"n_solar * {self._n_combinations(own[rank])} / {own[rank]} AS weight_{rank}" for rank in self.ranks)
         return self.table.where("is_joined").selectExpr("*", *weights)
 
     def reading_weights(self) -> DataFrame:
@@ -161,7 +157,7 @@ class MatchedHours:
         """Per plant, joined `day` and `station_rank`, each judged measure's sum over the joined rows."""
 
         def of_rank(rank: int) -> str:
-            sums = ", ".join(f"sum({name}_{rank} * weight_{rank}) AS {name}" for name in JUDGED_MEASURES)
+            sums = ", ".join(f"sum(weather_{rank}.{name} * weight_{rank}) AS {name}" for name in JUDGED_MEASURES)
             return f"struct({rank} AS station_rank, count(weight_{rank}) AS n_hours, {sums})"
 
         candidates = f"array({', '.join(map(of_rank, self.ranks))}) AS candidates"
@@ -174,8 +170,10 @@ class MatchedHours:
         Each generation row gives `n_combinations` rows, of which `n_copies` share one reading of that station. In a
         year in which it has no readings, the hours that the other candidates share stay.
         """
-        n_readings = f"array({', '.join(f'n_readings_{rank}' for rank in self.ranks)})[station_rank]"
-        radiation = f"array({', '.join(f'radiation_{rank}' for rank in self.ranks)})[station_rank]"
+        n_readings, radiation = (
+            f"array({', '.join(f'weather_{rank}.{name}' for rank in self.ranks)})[station_rank]"
+            for name in ("n_readings", "radiation")
+        )
         return (
             choice.select("plant_id", "station_id", "station_rank")
             .attach(self.table.where("is_joined"), ["plant_id"])
