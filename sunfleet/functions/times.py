@@ -22,8 +22,10 @@ def sheet_day(text: str) -> str:
     """A workbook's day cell: a spreadsheet serial, an ISO date with or without time, or day/month/year."""
     serial = point_number(text)
     return f"""CASE
-        WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast(regexp_extract({text}, r'{_ISO_DAY}') AS DATE)
-        WHEN {text} RLIKE r'{_DAY_FIRST}' THEN try_cast(regexp_replace({text}, r'{_DAY_FIRST}', '$3-$2-$1') AS DATE)
+        WHEN contains({text}, '-') AND {text} RLIKE r'{_ISO_DAY}'
+            THEN try_cast(regexp_extract({text}, r'{_ISO_DAY}') AS DATE)
+        WHEN contains({text}, '/') AND {text} RLIKE r'{_DAY_FIRST}'
+            THEN try_cast(regexp_replace({text}, r'{_DAY_FIRST}', '$3-$2-$1') AS DATE)
         WHEN {serial} > {_SERIAL_BEFORE_YEAR_ONE} AND try_cast({text} AS DOUBLE) < {SERIAL_LIMIT}
             THEN date_add(DATE '{SERIAL_EPOCH}', int(double({text})))
         END"""
