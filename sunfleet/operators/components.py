@@ -1,45 +1,55 @@
-"""Groups of plants that are tied together by shared stations."""
+"""Connected components, and the groups of plants that are tied together by shared stations."""
 
 from pyspark.sql import DataFrame
 
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
+from sunfleet.workspace import materialize
 
 
-def _station_groups(links: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each `station_id` with the `component` that the links (`a`, `b`) put it in.
+def _distinct_edges(links: DataFrame) -> Lookup:
+    return Lookup.of(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    Every step merges each vertex into its neighbor with the least hash, under a new hash each time. That shrinks
-    any graph by a constant factor, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+
+def with_components(vertices: DataFrame, vertex: str, links: DataFrame) -> DataFrame:
+    """Add the `component` that the links (`a`, `b`) put each value of the column `vertex` in.
+
+    A component is named after one of its vertices. Every step merges each vertex into its least neighbor: in turn
+    by value, which closes a star at once, and by a new hash. The latter shrinks any graph by a constant factor, so
+    even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     merges = []
-    edges = Lookup.of(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
+    edges = _distinct_edges(links)
     while edges.n_rows:
-        by_hash = "struct(xxhash64({step}, {0}) AS draw, {0} AS vertex)"
-        own, neighbor = (by_hash.format(end, step=len(merges)) for end in "ab")
-        merge = Lookup.of(summarize(edges.table, ["a AS vertex"], f"min(least({own}, {neighbor})).vertex AS leader"))
-        merges.append(merge)
+        draw = f"xxhash64({len(merges)}, {{0}})" if len(merges) % 2 else "0"
+        ends = ", ".join(f"struct({draw.format(end)} AS draw, {end} AS vertex)" for end in "ab")
+        offers = edges.table.selectExpr("explode(array(a, b)) AS vertex", f"least({ends}) AS offer")
+        merges.append(Lookup.of(summarize(offers, ["vertex"], "min(offer).vertex AS leader")))
         contracted = edges.table
         for end in "ab":
-            contracted = (
-                merge.select(f"vertex AS {end}", "leader")
-                .attach(contracted, [end])
-                .selectExpr(f"* EXCEPT ({end}, leader)", f"leader AS {end}")
-            )
-        edges = Lookup.of(contracted.where("a != b").distinct())
-
-    groups = stations.selectExpr("station_id", "station_id AS vertex")
+            contracted = _merged(contracted, end, merges[-1])
+        edges = _distinct_edges(contracted)
+
+    labeled = vertices.selectExpr("*", f"{vertex} AS component")
     for merge in merges:
-        groups = merge.attach(groups, ["vertex"], "left").selectExpr("station_id", "coalesce(leader, vertex) AS vertex")
-    return groups.selectExpr("station_id", "vertex AS component")
+        labeled = _merged(labeled, "component", merge)
+    return labeled
+
+
+def _merged(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
+    """Replace each vertex in a column by its leader, if it has one."""
+    # A salted join reads its rows twice, which a chain of them would multiply.
+    rows = rows if merge.is_small else materialize(rows)
+    joined = merge.select(f"vertex AS {column}", "leader").attach(rows, [column], "left")
+    return joined.selectExpr(f"* EXCEPT ({column}, leader)", f"coalesce(leader, {column}) AS {column}")
 
 
 def sharing_groups(candidates: Lookup) -> DataFrame:
     """Each plant's `group_id`, the least plant that chains of shared stations lead to, and the group's size."""
     nearest = "first(station_id) OVER (PARTITION BY plant_id ORDER BY station_rank)"
     links = candidates.table.selectExpr(f"{nearest} AS a", "station_id AS b")
-    components = Lookup.of(_station_groups(links, candidates.table.select("station_id").distinct()))
+    components = Lookup.of(with_components(candidates.table.select("station_id").distinct(), "station_id", links))
 
     members = components.attach(candidates.table.where("station_rank = 0"), ["station_id"])
     plants = summarize(members, ["component"], "min(plant_id) AS group_id", "count(*) AS n_plants")

@@ -4,13 +4,13 @@ A result that is used more than once is written to Parquet under ``spark.checkpo
 survives the loss of executors, cuts the lineage and tells Spark its true size before the next join is planned.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from sunfleet import storage
@@ -20,14 +20,18 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a single-process session may leave it unset. Its tables then lie in the session's own folder, which Spark
+    removes when it stops.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sunfleet-"))
+    context.setCheckpointDir(f"file://{SparkFiles.getRootDirectory()}/tables")
     return context.getCheckpointDir()
 
 
