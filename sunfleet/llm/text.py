@@ -50,6 +50,14 @@ class Words(NamedTuple):
         per_text = np.diff(np.searchsorted(start, characters.offsets))
         return cls(scramble(polynomial), start, end, np.repeat(np.arange(len(per_text)), per_text))
 
+    def stems(self, characters: Characters, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are longer than `length`, and a hash of that many first letters of each in lower case."""
+        longer = np.flatnonzero(self.end - self.start > length)
+        stems, start = np.full(len(longer), length, np.uint32), self.start[longer]
+        for place in range(length):
+            stems = stems * MULTIPLIER + lower_case_table(digits=True).take(characters.points.take(start + place))
+        return longer, scramble(stems)
+
 
 def all_characters() -> np.ndarray:
     """Every Unicode character at the place of its code point."""

@@ -21,11 +21,24 @@ from sunfleet.operators.relational import summarize
 from sunfleet.workspace import materialize
 
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
+# The first letters of a word are a feature too, so that the inflected forms of an insult are learned together.
+_STEM_LENGTHS = (5, 7)
+# A word is weighed if toxic documents hold it more often than chance would by this many standard deviations.
 _MIN_EVIDENCE = 3.0
+# A word's purity is how nearly it is confined to toxic documents, as if this many more of any kind held it.
+_SKEPTICISM = 8
+# Before the fit, a word is expected to weigh nothing at this purity, and that much at a purity of 1.
+_NEUTRAL_PURITY, _CONVICTING_WEIGHT = 0.3, 9.0
+_PRIOR_STRENGTH = 0.1
 _START_BIAS = -7.0
-_N_STEPS = 600
+_N_STEPS = 300
 _LEARNING_RATE = 0.3
-_SPARSITY = 2.0
+
+
+def _terms(characters: Characters, words: Words) -> tuple[np.ndarray, ...]:
+    """For every word and stem: the word's number, and the hash."""
+    stems = (words.stems(characters, length) for length in _STEM_LENGTHS)
+    return tuple(map(np.concatenate, zip((np.arange(len(words.term)), words.term), *stems, strict=True)))
 
 
 class Sentences(NamedTuple):
@@ -45,9 +58,10 @@ class Sentences(NamedTuple):
         marks = np.flatnonzero(np.isin(characters.points, _SENTENCE_ENDS, kind="sort"))
         bounds = np.unique(np.searchsorted(words.start, np.append(0, marks)))
         first, last = bounds[:-1], bounds[1:] - 1
-        known = pc.index_in(words.term, pa.array(vocabulary, pa.uint32())).fill_null(-1).to_numpy()
+        word, term = _terms(characters, words)
+        known = pc.index_in(term, pa.array(vocabulary, pa.uint32())).fill_null(-1).to_numpy()
         hits = np.flatnonzero(known >= 0)
-        hit_sentence, hit_word, _ = count_pairs(np.searchsorted(last, hits), known[hits])
+        hit_sentence, hit_word, _ = count_pairs(np.searchsorted(last, word[hits]), known[hits])
         origin = characters.offsets[words.text[first]]
         return cls(words.text[first], words.start[first] - origin, words.end[last] - origin, hit_sentence, hit_word)
 
@@ -84,21 +98,27 @@ class ToxicityModel(NamedTuple):
 
 
 def _count_documents(batch: pa.RecordBatch) -> dict:
-    words = Words.of(Characters.of(batch["text"]))
-    term, text, _ = count_pairs(words.term, words.text)
+    characters = Characters.of(batch["text"])
+    words = Words.of(characters)
+    word, term = _terms(characters, words)
+    term, text, _ = count_pairs(term, words.text[word])
     term, toxic, n_documents = count_pairs(term, batch["toxic"].to_numpy()[text])
     return {"term": term, "n_toxic": n_documents * toxic, "n_documents": n_documents}
 
 
 def _suspect_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words that are most surely more common in toxic documents, and that excess in standard deviations."""
+    """The words that are most surely more common in toxic documents, and the purity of each."""
     share = sample.selectExpr("coalesce(avg(toxic), 0)").first()[0]
     counts = map_texts(sample, _count_documents, "term bigint, n_toxic bigint, n_documents bigint")
     excess, variance = f"sum(n_toxic) - sum(n_documents) * {share}D", f"sum(n_documents) * {share * (1 - share)}D"
-    words = summarize(counts, ["term"], f"try_divide({excess}, sqrt({variance})) AS evidence")
-    words = words.where(f"evidence >= {_MIN_EVIDENCE}")
+    words = summarize(
+        counts,
+        ["term"],
+        f"try_divide({excess}, sqrt({variance})) AS evidence",
+        f"try_divide({excess}, {1 - share}D * (sum(n_documents) + {_SKEPTICISM})) AS purity",
+    ).where(f"evidence >= {_MIN_EVIDENCE}")
     best = words.orderBy(words["evidence"].desc(), "term").limit(max_words).toArrow()
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    return best["term"].to_numpy(), best["purity"].to_numpy()
 
 
 def _bags(batch: pa.RecordBatch, vocabulary: np.ndarray) -> dict:
@@ -114,11 +134,11 @@ def _bags(batch: pa.RecordBatch, vocabulary: np.ndarray) -> dict:
     }
 
 
-def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_noisy_or(bags: pa.Table, purity: np.ndarray) -> tuple[np.ndarray, float]:
     """The word weights and the bias under which the documents' labels are most likely.
 
-    No word can excuse another, so weights are not negative. A weight costs more the less evidence there is for its
-    word, which leaves the blame with the few words that explain many documents.
+    No word can excuse another, so weights are not negative. Each is drawn toward what its word's purity suggests,
+    or else an insult that always came with others would never be learned.
     """
     toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     hit_word = pc.list_flatten(bags["hit_word"]).to_numpy()
@@ -127,6 +147,7 @@ def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, floa
     keys, hit_sentence = np.unique(keys, return_inverse=True)
     bag = keys >> 32
     n_plain = n_sentences - np.bincount(bag, minlength=len(bags))
+    expected = _CONVICTING_WEIGHT * (purity - _NEUTRAL_PURITY) / (1 - _NEUTRAL_PURITY)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
@@ -135,10 +156,10 @@ def fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, floa
         hazard = np.bincount(bag, np.logaddexp(0, logits), len(bags)) + n_plain * np.logaddexp(0, bias)
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-np.maximum(hazard, 1e-12)), 1)
         by_logit = by_hazard[bag] * sigmoid(logits)
-        by_weight = np.bincount(hit_word, by_logit[hit_sentence], len(weights)) + _SPARSITY / evidence**2
+        by_weight = np.bincount(hit_word, by_logit[hit_sentence], len(weights)) + _PRIOR_STRENGTH * (weights - expected)
         return np.append(by_weight, by_logit.sum() + by_hazard @ n_plain * sigmoid(bias))
 
-    start, lowest = np.append(np.log(evidence), _START_BIAS), np.append(np.zeros(len(evidence)), 2 * _START_BIAS)
+    start, lowest = np.append(purity, _START_BIAS), np.append(np.zeros(len(purity)), 2 * _START_BIAS)
     parameters = descend(gradient, start, _N_STEPS, _LEARNING_RATE, lowest)
     return parameters[:-1], float(parameters[-1])
 
@@ -157,8 +178,8 @@ def fit_toxicity_model(
     examples = drawn.attach(documents.selectExpr("doc_id", f"{TEXT} AS text"), ["doc_id"])
     sample = materialize(examples.selectExpr("xxhash64(text, toxic) AS text_hash", "text", "toxic").distinct())
 
-    vocabulary, evidence = _suspect_words(sample, max_words)
+    vocabulary, purity = _suspect_words(sample, max_words)
     columns = "text_hash bigint, toxic int, n_sentences bigint, hit_sentence array<bigint>, hit_word array<bigint>"
     bags = map_texts(sample, partial(_bags, vocabulary=vocabulary), columns).toArrow().sort_by("text_hash")
-    weights, bias = fit_noisy_or(bags, evidence)
+    weights, bias = fit_noisy_or(bags, purity)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
