@@ -171,7 +171,9 @@ def fit_quality_model(measured: DataFrame, max_training_rows: int = 20_000) -> Q
     grade = f"floor({_GRADES_PER_LOGIT} * ({ranking.logit})) AS grade"
     counts = summarize(measured, [grade], "count_if(is_trusted) AS n_trusted", "count(*) AS n_rows").collect()
     prior = estimate_prior(*np.array(sorted(counts, reverse=True)).T[1:])
-    return model._replace(weights=minimize_non_negative_risk(trusted, unlabeled, prior, ranking.weights), prior=prior)
+    # A prior that is a little too high lets as much bad text pass, while one too low costs only some confidence.
+    weights = minimize_non_negative_risk(trusted, unlabeled, prior / (1 + len(trusted) ** -0.5), ranking.weights)
+    return model._replace(weights=weights, prior=prior)
 
 
 def quality_scores(documents: DataFrame, trusted: DataFrame, max_training_rows: int = 20_000) -> DataFrame:
