@@ -2,7 +2,7 @@
 
 A logistic model scores each sentence by its words, and noisy-or combines them: the document is clean only if every
 sentence is (Maron and Lozano-Pérez, 1998). Training needs only labels of whole documents, yet the sentence scores
-show where the offense lies.
+show where the offense lies. A sentence without a suspect word is clean for certain, so length alone convicts no text.
 """
 
 from functools import partial
@@ -30,7 +30,7 @@ _SKEPTICISM = 8
 # Before the fit, a word is expected to weigh nothing at this purity, and that much at a purity of 1.
 _NEUTRAL_PURITY, _CONVICTING_WEIGHT = 0.3, 9.0
 _PRIOR_STRENGTH = 0.1
-_START_BIAS = -7.0
+_BIAS = -8.0
 _N_STEPS = 300
 _LEARNING_RATE = 0.3
 
@@ -67,15 +67,15 @@ class Sentences(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of some words, what each adds to a sentence's log odds of being toxic, and the odds without any."""
+    """The hashes of some words, and what each adds to a sentence's log odds of being toxic."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def _predict(self, texts: pa.Array, min_sentence_score: float) -> dict:
         sentences = Sentences.of(texts, self.vocabulary)
-        logits = self.bias + np.bincount(sentences.hit_sentence, self.weights[sentences.hit_word], len(sentences.text))
+        weight = np.bincount(sentences.hit_sentence, self.weights[sentences.hit_word], len(sentences.text))
+        logits = np.where(weight > 0, _BIAS + weight, -np.inf)
         scores = sigmoid(logits)
         found = np.flatnonzero(scores >= min_sentence_score)
         spans = pa.StructArray.from_arrays(
@@ -128,40 +128,37 @@ def _bags(batch: pa.RecordBatch, vocabulary: np.ndarray) -> dict:
     return {
         "text_hash": batch["text_hash"],
         "toxic": batch["toxic"],
-        "n_sentences": n_sentences,
         "hit_sentence": lists(sentences.hit_sentence - offsets_of(n_sentences)[hit_text], n_hits),
         "hit_word": lists(sentences.hit_word, n_hits),
     }
 
 
-def fit_noisy_or(bags: pa.Table, purity: np.ndarray) -> tuple[np.ndarray, float]:
-    """The word weights and the bias under which the documents' labels are most likely.
+def fit_noisy_or(bags: pa.Table, purity: np.ndarray) -> np.ndarray:
+    """The word weights under which the documents' labels are most likely.
 
     No word can excuse another, so weights are not negative. Each is drawn toward what its word's purity suggests,
-    or else an insult that always came with others would never be learned.
+    or else an insult that always came with others would never be learned. A leak, the same in every document, takes
+    the blame for the toxic ones that no word explains.
     """
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+    toxic = bags["toxic"].to_numpy()
     hit_word = pc.list_flatten(bags["hit_word"]).to_numpy()
     hit_bag = pc.list_parent_indices(bags["hit_word"]).to_numpy()
     keys = (hit_bag << 32) + pc.list_flatten(bags["hit_sentence"]).to_numpy()
     keys, hit_sentence = np.unique(keys, return_inverse=True)
     bag = keys >> 32
-    n_plain = n_sentences - np.bincount(bag, minlength=len(bags))
     expected = _CONVICTING_WEIGHT * (purity - _NEUTRAL_PURITY) / (1 - _NEUTRAL_PURITY)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        weights, bias = parameters[:-1], parameters[-1]
-        logits = bias + np.bincount(hit_sentence, weights[hit_word], len(bag))
+        weights, leak = parameters[:-1], np.exp(parameters[-1])
+        logits = _BIAS + np.bincount(hit_sentence, weights[hit_word], len(bag))
         # A document is clean with the probability exp(-hazard).
-        hazard = np.bincount(bag, np.logaddexp(0, logits), len(bags)) + n_plain * np.logaddexp(0, bias)
-        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-np.maximum(hazard, 1e-12)), 1)
-        by_logit = by_hazard[bag] * sigmoid(logits)
-        by_weight = np.bincount(hit_word, by_logit[hit_sentence], len(weights)) + _PRIOR_STRENGTH * (weights - expected)
-        return np.append(by_weight, by_logit.sum() + by_hazard @ n_plain * sigmoid(bias))
+        hazard = leak + np.bincount(bag, np.logaddexp(0, logits), len(bags))
+        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
+        by_weight = np.bincount(hit_word, (by_hazard[bag] * sigmoid(logits))[hit_sentence], len(weights))
+        return np.append(by_weight + _PRIOR_STRENGTH * (weights - expected), leak * by_hazard.sum())
 
-    start, lowest = np.append(purity, _START_BIAS), np.append(np.zeros(len(purity)), 2 * _START_BIAS)
-    parameters = descend(gradient, start, _N_STEPS, _LEARNING_RATE, lowest)
-    return parameters[:-1], float(parameters[-1])
+    start, lowest = np.append(purity, _BIAS), np.append(np.zeros(len(purity)), _BIAS)
+    return descend(gradient, start, _N_STEPS, _LEARNING_RATE, lowest)[:-1]
 
 
 def fit_toxicity_model(
@@ -179,7 +176,7 @@ def fit_toxicity_model(
     sample = materialize(examples.selectExpr("xxhash64(text, toxic) AS text_hash", "text", "toxic").distinct())
 
     vocabulary, purity = _suspect_words(sample, max_words)
-    columns = "text_hash bigint, toxic int, n_sentences bigint, hit_sentence array<bigint>, hit_word array<bigint>"
+    columns = "text_hash bigint, toxic int, hit_sentence array<bigint>, hit_word array<bigint>"
     bags = map_texts(sample, partial(_bags, vocabulary=vocabulary), columns).toArrow().sort_by("text_hash")
-    weights, bias = fit_noisy_or(bags, purity)
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
+    weights = fit_noisy_or(bags, purity)
+    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0])
