@@ -10,7 +10,7 @@ import numpy as np
 
 # HTML elements by the part they play. All of these start a block; any other element is inline.
 ROLES = {
-    "container": "address body caption center dd details div dt fieldset hgroup html legend section summary",
+    "container": "address caption center dd details div dt fieldset hgroup legend section summary",
     "paragraph": "blockquote figcaption figure p pre",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6",
@@ -34,10 +34,8 @@ CONTENT_WORDS = "article body content entry main post prose story text".split()
 _ROLE_OF = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _TEXT_ROLE = list(ROLES).index("text")
 # Elements whose content is not prose that a reader sees.
-_SKIPPED = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
-    for tag in "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-}
+_UNREAD = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+_SKIPPED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNREAD}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS_OPEN = {
     "li": ("li",),
@@ -86,6 +84,13 @@ class Nodes(NamedTuple):
     def page(self) -> np.ndarray:
         return np.cumsum(self.depth == 0) - 1
 
+    @property
+    def is_furniture(self) -> np.ndarray:
+        """Whether a node's own markup calls it furniture. A class on a wrapper of the page's title does not count."""
+        is_site_header = self.has_role("header") & (self.above(self.has_role("landmark") + self.content_word) == 0)
+        wraps_page = (self.below(self.has_role("title")) > 0) & (self.below(self.has_role("paragraph")) > 1)
+        return self.has_role("furniture") | is_site_header | (self.hidden > 0) | (self.furniture_word > wraps_page)
+
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""
         running = np.append(0, np.cumsum(amounts))
@@ -175,7 +180,7 @@ class _PageReader:
 
 
 def read_pages(pages: list[str]) -> Nodes:
-    """The nodes of one or more pages. Each page has a root of depth 0, which is its own parent."""
+    """The nodes of one or more pages. A root of depth 0, its own parent, stands for ``html`` and ``body``."""
     rows, texts = [], {}
     for page in pages:
         _PageReader(rows, texts).read(page)
@@ -200,18 +205,20 @@ def node_features(nodes: Nodes) -> np.ndarray:
         running = np.cumsum(amounts) - amounts
         return running - running[start]
 
+    is_title, is_landmark, is_furniture = nodes.has_role("title"), nodes.has_role("landmark"), nodes.is_furniture
+    in_furniture = nodes.above(is_furniture) > 0
     chars, link_chars, runs = nodes.below(nodes.chars), nodes.below(nodes.link_chars), nodes.below(is_text)
-    prose, is_title, is_landmark = chars - link_chars, nodes.has_role("title"), nodes.has_role("landmark")
-    is_furniture = nodes.has_role("furniture") | (nodes.furniture_word + nodes.hidden > 0)
-    furniture_chars = nodes.below(nodes.chars * (nodes.above(is_furniture) > 0))
+    prose, furniture_chars = chars - link_chars, nodes.below(nodes.chars * in_furniture)
     largest_sibling = np.zeros_like(prose)
     np.maximum.at(largest_sibling, parent, prose * is_child)
     family = parent * len(ROLES) + nodes.role
+    n_alike, beside_title = size(np.bincount(family)[family]), among_siblings(is_title & ~in_furniture) > 0
 
-    markup = [*(nodes.has_role(role) for role in ROLES), is_furniture, nodes.content_word, nodes.role[parent]]
-    for flag in (is_landmark, nodes.content_word, is_title):
-        markup += [nodes.above(flag) > 0, nodes.below(flag) > 0, nodes.below(flag)[root] > 0]
-    markup += [nodes.above(is_furniture) > is_furniture, nodes.below(is_title)[parent] > 0]
+    markup = [*(nodes.has_role(role) for role in ROLES), nodes.role[parent], nodes.furniture_word, nodes.content_word]
+    for flag in (is_landmark & ~in_furniture, nodes.content_word * ~in_furniture, is_title & ~in_furniture):
+        holds = nodes.below(flag) > 0
+        markup += [(nodes.above(flag) > 0) & (chars > furniture_chars), holds, holds[parent], holds[root]]
+    markup += [in_furniture, share(furniture_chars[root], chars[root])]
     density = [
         size(chars),
         size(runs),
@@ -225,9 +232,13 @@ def node_features(nodes: Nodes) -> np.ndarray:
     place = [size(nodes.depth), share(before(nodes.chars, root), chars[root]), before(is_title, root) > 0]
     siblings = [
         size(among_siblings(1)),
-        size(np.bincount(family)[family]),
+        n_alike,
+        n_alike[parent],
+        beside_title,
+        beside_title[parent],
         size(among_siblings(chars) / np.maximum(among_siblings(1), 1)),
         share(prose, prose[parent]),
+        share(among_siblings(prose * nodes.has_role("paragraph")), prose[root]),
         share(prose, largest_sibling[parent]) * is_child,
         share(link_chars[parent], chars[parent]),
         share(before(nodes.chars, parent), chars[parent]),

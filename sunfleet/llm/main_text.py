@@ -22,9 +22,12 @@ from sunfleet.session import ship_package
 from sunfleet.workspace import materialize
 
 _LEARNING_RATE = 0.4
-_LARGEST_STEP = 3.0
-# Nodes that the trees so far are this sure about sit out the next one.
-_LEAST_CURVATURE = 2e-3
+# Added to the weight of every leaf, so that a few odd nodes cannot give theirs a large value.
+_LEAF_PENALTY = 3.0
+# Nodes that are already certain keep some weight, so that later trees leave their kind alone. To save time they take
+# turns in this many shifts.
+_LEAST_CURVATURE = 0.02
+_N_SHIFTS = 8
 _SEMANTIC_TAGS = "|".join(" ".join(ROLES[role] for role in ("landmark", "header", "furniture")).split())
 
 
@@ -74,8 +77,8 @@ class Extractor(NamedTuple):
 
 def _marked_text(pages: pa.Array) -> dict:
     nodes = read_pages(pages.to_pylist())
-    is_furniture = nodes.has_role("furniture") | (nodes.furniture_word + nodes.hidden > 0)
-    return _page_texts(nodes, (nodes.above(nodes.has_role("landmark")) > 0) & (nodes.above(is_furniture) == 0))
+    is_marked = nodes.above(nodes.has_role("landmark")) > 0
+    return _page_texts(nodes, is_marked & (nodes.above(nodes.is_furniture) == 0))
 
 
 def self_labeled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
@@ -131,11 +134,12 @@ def fit_extractor(
     for number in range(n_trees):
         probability = sigmoid(log_odds)
         curvature = np.maximum(probability * (1 - probability), _LEAST_CURVATURE)
-        weights = curvature * (np.abs(label - probability) > _LEAST_CURVATURE)
+        on_shift = np.arange(len(label)) % _N_SHIFTS == number % _N_SHIFTS
+        weights = curvature * np.where(np.abs(label - probability) > _LEAST_CURVATURE, 1, _N_SHIFTS * on_shift)
         if not weights.any():
             break
         tree = grow_trees(features, (label - probability) / curvature, weights[None], max_depth, number)
-        trees.append(tree._replace(value=_LEARNING_RATE * tree.value.clip(-_LARGEST_STEP, _LARGEST_STEP)))
+        trees.append(tree._replace(value=_LEARNING_RATE * tree.value * tree.weight / (tree.weight + _LEAF_PENALTY)))
         log_odds += next(trees[-1].values_at(features.matrix, [np.inf]))[0]
     return Extractor(trees)
 

@@ -14,6 +14,7 @@ class _Page:
     def __init__(self, seed: int):
         self.random, self.main_text = Random(seed), []
         self.is_semantic, self.paragraph_words = self.chance(0.6), self.random.choice([8, 40, 80, 160])
+        self.clutter = self.random.choice([0.1, 0.5, 0.5, 0.7])
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -41,6 +42,10 @@ class _Page:
         tag = self.random.choice(["div", "div", "section", "p" if "<" not in inner else "ul"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def nested(self, inner: str) -> str:
+        depth = self.random.choice([0, 0, 0, 0, 1, 2, 6])
+        return "<div>" * depth + inner + "</div>" * depth
+
     def links(self, most_words: int) -> str:
         def link() -> str:
             return f'<a href="/">{self.words(1, most_words)}</a>'
@@ -67,11 +72,14 @@ class _Page:
         thread = self.repeated(lambda: f"<{tag}><b>{self.words(1, 3)}</b><p>{self.prose(80)}</p></{tag}>", 1, 5)
         return self.box("", f"<h3>{self.words(1, 2)}</h3>" * self.chance(0.6) + thread)
 
+    def paragraph(self) -> str:
+        return self.main("p", self.prose(self.paragraph_words))
+
     def article_block(self) -> str:
         blocks = {
-            lambda: self.main("p", self.prose(self.paragraph_words)): 14,
+            self.paragraph: 10,
             lambda: self.main(self.random.choice(["div", "blockquote", "pre"]), self.prose(self.paragraph_words)): 2,
-            lambda: self.main("h2", self.words(1, 8)): 2,
+            lambda: self.main("h2", self.words(1, 6)) + self.paragraph(): 5,
             lambda: f"<ul>{self.repeated(lambda: self.main('li', self.words(1, 14)), 2, 4)}</ul>": 1,
             lambda: f"<table><tr>{self.repeated(lambda: self.main('td', self.words(1, 4)), 2, 4)}</tr></table>": 1,
             lambda: f"<section>{self.repeated(self.article_block, 1, 3)}</section>": 1,
@@ -81,25 +89,28 @@ class _Page:
 
     def article(self) -> str:
         title = self.main("h1", self.words(2, 12)) if self.chance(0.85) else ""
-        title = f"<header>{title}</header>" if self.is_semantic and self.chance(0.2) else title
-        body = self.main("p", self.prose(self.paragraph_words)) + self.repeated(self.article_block, 0, 9)
+        body = self.repeated(self.paragraph, 1, 1 + 80 * self.chance(0.05)) + self.repeated(self.article_block, 0, 9)
         named = f'<div class="{self.random.choice(CONTENT_WORDS)}">{{}}</div>'
-        inner = title + (named.format(body) if self.chance(0.3) else body) + self.comments() * self.chance(0.15)
         semantic = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"]
-        return self.random.choice([named, named, "<div>{}</div>", "{}", *semantic * 3 * self.is_semantic]).format(inner)
+        wrapper = self.random.choice([named, named, "<div>{}</div>", "{}", *semantic * 3 * self.is_semantic])
+        title = f"<header>{title}</header>" if wrapper in semantic and self.chance(0.2) else title
+        body = named.format(body) if self.chance(0.3) else self.nested(body)
+        return wrapper.format(title + body + self.comments() * self.chance(0.15))
 
     def some(self, *parts) -> str:
-        return "".join(part() for part in self.random.sample(parts, len(parts)) if self.chance(0.45))
+        return "".join(part() for part in self.random.sample(parts, len(parts)) if self.chance(self.clutter))
 
     def html(self) -> str:
-        middle = self.some(self.notice) + self.article() + self.some(self.comments, self.form, self.notice)
+        middle = self.some(self.notice) + self.nested(self.article()) + self.some(self.comments, self.form, self.notice)
         wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
         middle = self.random.choice([*wrappers, *["<main>{}</main>"] * self.is_semantic]).format(middle)
         columns = "".join(self.random.sample([middle, self.some(self.sidebar)], 2))
         wrappers += ['<div class="has-sidebar">{}</div>', '<div id="content">{}</div>']
-        header = self.box("header", f"<div>{self.words(1, 8)}</div>{self.some(self.menu, self.form)}")
+        site_name = self.random.choice(["<div>{}</div>", "<h1>{}</h1>", "<p>{}</p>", "{}"]).format(self.words(1, 8))
+        header = self.box("header", site_name + self.some(self.menu, self.form))
         footer = self.box("footer", self.prose(25) + self.some(self.menu))
-        top, bottom = header * self.chance(0.6) + self.some(self.menu, self.notice), footer * self.chance(0.8)
+        top = header * self.chance(self.clutter) + self.some(self.menu, self.notice)
+        bottom = footer * self.chance(1.4 * self.clutter)
         return f"<html><body>{top}{self.random.choice(wrappers).format(columns)}{bottom}</body></html>"
 
 
