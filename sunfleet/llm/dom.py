@@ -86,10 +86,13 @@ class Nodes(NamedTuple):
 
     @property
     def is_furniture(self) -> np.ndarray:
-        """Whether a node's own markup calls it furniture. A class on a wrapper of the page's title does not count."""
+        """Whether a node's own markup calls it furniture, unless it wraps a title and most of the page's text."""
         is_site_header = self.has_role("header") & (self.above(self.has_role("landmark") + self.content_word) == 0)
-        wraps_page = (self.below(self.has_role("title")) > 0) & (self.below(self.has_role("paragraph")) > 1)
-        return self.has_role("furniture") | is_site_header | (self.hidden > 0) | (self.furniture_word > wraps_page)
+        prose = self.below(self.chars - self.link_chars)
+        has_article = self.below(self.has_role("title")) * self.below(self.has_role("paragraph")) > 0
+        wraps_page = has_article & (2 * prose > prose[self.depth == 0][self.page])
+        is_named = self.has_role("furniture") | (self.furniture_word > 0)
+        return is_named & ~wraps_page | is_site_header | (self.hidden > 0)
 
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""

@@ -105,7 +105,7 @@ class _Page:
         wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
         middle = self.random.choice([*wrappers, *["<main>{}</main>"] * self.is_semantic]).format(middle)
         columns = "".join(self.random.sample([middle, self.some(self.sidebar)], 2))
-        wrappers += ['<div class="has-sidebar">{}</div>', '<div id="content">{}</div>']
+        wrappers += ['<div class="has-sidebar">{}</div>', '<div id="content">{}</div>', "<form>{}</form>"]
         site_name = self.random.choice(["<div>{}</div>", "<h1>{}</h1>", "<p>{}</p>", "{}"]).format(self.words(1, 8))
         header = self.box("header", site_name + self.some(self.menu, self.form))
         footer = self.box("footer", self.prose(25) + self.some(self.menu))
