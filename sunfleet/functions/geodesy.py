@@ -1,5 +1,8 @@
 """Distances on the WGS-84 ellipsoid."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 EQUATORIAL_RADIUS_KM = 6378.137
@@ -29,10 +32,50 @@ _LENGTH = (
     "u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2))) AS bend",
     """bend * sin_arc * (cos_middle + bend / 4 * (cos_arc * (2 * cos_middle * cos_middle - 1)
         - bend / 6 * cos_middle * (4 * sin_arc * sin_arc - 3) * (4 * cos_middle * cos_middle - 3))) AS arc_excess""",
-    f"round({_POLAR_RADIUS_KM}D * stretch * (arc - arc_excess), 9) AS distance_km",
+    f"{_POLAR_RADIUS_KM}D * stretch * (arc - arc_excess) AS length_km",
+)
+_SETTLED_TURN = 1e-9
+
+# Near the antipode the passes do not settle. There the geodesic is followed from the site farther from the equator,
+# mirrored to the south, at some `azimuth` to the other's latitude. The longitude that it has then covered grows with
+# the azimuth (Karney, "Algorithms for geodesics", 2013), so bisection always finds the right one.
+_BISECTIONS = 48
+_SHOT = (
+    "greatest(abs(sin_from), abs(sin_to)) AS sin_start",
+    "least(abs(sin_from), abs(sin_to)) * if(sin_from * sin_to > 0, -1, 1) AS sin_end",
+    "sin(azimuth) * least(cos_from, cos_to) AS sin_bearing",
+    "cos(azimuth) * least(cos_from, cos_to) AS north_start",
+    "sqrt(north_start * north_start + (sin_start - sin_end) * (sin_start + sin_end)) AS north_end",
+    "atan2(sin_end, north_end) + atan2(sin_start, north_start) AS arc",
+    "cos(atan2(sin_end, north_end) - atan2(sin_start, north_start)) AS cos_middle",
+    "atan2(sin_bearing * sin_end, north_end) + atan2(sin_bearing * sin_start, north_start) AS turn",
 )
 
 
+def _spelled_out(result: str, definitions: Sequence[str]) -> str:
+    """An expression with the names of some ``value AS name`` replaced. A lambda cannot refer to such aliases."""
+    for value, name in (definition.rsplit(" AS ", 1) for definition in reversed(definitions)):
+        result = re.sub(rf"(?<![.\w]){name}\b", f"({value})", result)
+    return result
+
+
+def _length_by_bisection() -> str:
+    figures = ("sin_bearing", "arc", "cos_middle", "turn")
+    shot = ", ".join(f"{_spelled_out(name, _SHOT)} AS {name}" for name in figures)
+    known = [*(f"shot.{name} AS {name}" for name in figures), "sin(arc) AS sin_arc", "cos(arc) AS cos_arc"]
+    series = [step for step in _PASS if step.endswith(("tilt", "drag", "next_turn"))]
+
+    def at(azimuth: str, result: str) -> str:
+        shots = f"transform(array({azimuth}), azimuth -> struct({shot}))"
+        return f"transform({shots}, shot -> {_spelled_out(result, [*known, *series, *_LENGTH])})[0]"
+
+    trial = "low + pi() / pow(2, step)"
+    # What longitude the best shot still lacks is added by Clairaut's relation.
+    length = f"length_km + (next_turn - turn) * sin_bearing * {EQUATORIAL_RADIUS_KM}D"
+    return f"""aggregate(sequence(1, {_BISECTIONS}), 0D,
+        (low, step) -> if({at(trial, "next_turn > turn")}, {trial}, low), low -> {at("low", length)})"""
+
+
 def valid_site(lat: str, lon: str) -> str:
     return f"abs({lat}) <= 90 AND abs({lon}) <= 180"
 
@@ -58,7 +101,7 @@ def unit_vector(lat: str, lon: str) -> list[str]:
 def with_distance_km(pairs: DataFrame, origin: tuple[str, str], target: tuple[str, str]) -> DataFrame:
     """Add `distance_km`, the geodesic distance between two (lat, lon) pairs of columns.
 
-    It is good to a millimeter across a continent. Within a few degrees of the antipode it may be 0.2% off.
+    It is good to a millimeter across a continent, and to a centimeter anywhere.
     """
     lon_gap = f"abs({origin[1]} - {target[1]})"
     fixed = (*pairs.columns, "sin_from", "cos_from", "sin_to", "cos_to", "lon_gap")
@@ -71,5 +114,7 @@ def with_distance_km(pairs: DataFrame, origin: tuple[str, str], target: tuple[st
         f"radians(least({lon_gap}, 360 - {lon_gap})) AS lon_gap",
     ).selectExpr("*", "lon_gap AS next_turn")
     for _ in range(_PASSES):
-        solving = solving.selectExpr(*fixed, "next_turn AS turn").selectExpr(*fixed, *_PASS)
-    return solving.selectExpr(*pairs.columns, *_LENGTH).selectExpr(*pairs.columns, "distance_km")
+        solving = solving.selectExpr(*fixed, "next_turn AS turn").selectExpr(*fixed, "turn", *_PASS)
+    is_open = f"abs(next_turn - turn) > {_SETTLED_TURN} OR cos_arc < -0.999"
+    distance = f"round(if({is_open}, {_length_by_bisection()}, length_km), 9) AS distance_km"
+    return solving.selectExpr("*", *_LENGTH).selectExpr(*pairs.columns, distance)

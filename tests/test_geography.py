@@ -87,3 +87,18 @@ def test_sharing_groups_follow_long_chains_and_hubs(spark):
     expected = {"c": ("chain000", 200, 201), "h": ("hub000", 50, 51), "a": ("alone", 1, 1)}
     plants = sorted({plant for plant, _, _ in chain + hub} | {"alone"})
     assert rows_of(groups) == [(plant, *expected[plant[0]]) for plant in plants]
+
+
+def test_distances_near_the_antipode(spark):
+    # Half a meridian, an arc of the equator, and the worked example of Karney's "Algorithms for geodesics" (2013).
+    known = [
+        (0.0, 0.0, 0.0, 180.0, 20003.931458625),
+        (-10.0, -40.0, 10.0, 140.0, 20003.931458625),
+        (90.0, 0.0, -90.0, 30.0, 20003.931458625),
+        (0.0, 0.0, 0.0, 179.0, 19926.188851996),
+        (-30.0, 0.0, 29.9, 179.8, 19989.832827610),
+        (-29.9, 179.8, 30.0, 0.0, 19989.832827610),
+    ]
+    pairs = tuples(spark, "a double, b double, c double, d double, expected double", known)
+    errors = rows_of(with_distance_km(pairs, ("a", "b"), ("c", "d")), "abs(distance_km - expected)")
+    assert max(errors)[0] < 1e-5
