@@ -1,12 +1,12 @@
 """One forest for the whole fleet, so that plants too young for a model of their own get predictions too.
 
 Generation is divided by each plant's training peak, which lets plants of all sizes share the trees. This is a
-single large fit, so it is left to Spark ML. Spark ML caches its input and passes over it once per level, so the
-rows are first reduced to weighted cells of a grid, whose number does not grow with the history.
+single large fit on all training rows, so it is left to Spark ML, which takes its thresholds from quantiles.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,16 +17,14 @@ from sunfleet import storage
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
 from sunfleet.models.forests import SEED
-from sunfleet.operators.features import with_month_flags
+from sunfleet.operators.features import compact, with_month_flags
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.operators.scaling import scale
 from sunfleet.session import run_together
-from sunfleet.workspace import materialize
 
-# Into how many steps the grid cuts each scaled feature. Months are kept as they are.
-_GRID_STEPS = {"radiation": 63, "temperature": 11, "humidity": 11, "hour_cos": 63}
-_FIT_PARTITIONS = 8
+_MAX_BINS = 64
+_ROWS_PER_PARTITION = 100_000
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -44,28 +42,21 @@ class FleetForest:
     def fit(cls, data: TrainingData, n_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> FleetForest:
         """Fit on the training rows of all plants whose peak is positive."""
         peaks = summarize(data.training_rows, ["plant_id"], "max(generation) AS peak").where("peak > 0")
-        plants = Lookup.of(data.scalers.table.join(peaks, "plant_id"))
+        plants, measured = Lookup.measured(data.scalers.table.join(peaks, "plant_id"), "sum(n_train) AS n_train")
         if not plants.n_rows:
             return cls(None, plants)
-        grid = [f"rint({name} * {steps}) / {steps} AS {name}" for name, steps in _GRID_STEPS.items()]
-        cells = summarize(
-            plants.select("plant_id", "peak").attach(data.scaled_training_rows(), ["plant_id"]),
-            [*grid, "month"],
-            "count(*) AS weight",
-            "round(avg(generation / peak), 9) AS label",
+        rows = plants.select("plant_id", "peak").attach(data.scaled_training_rows(), ["plant_id"])
+        # Spark ML draws its bootstrap by position. A layout that follows from the rows alone makes reruns agree.
+        identity, n_partitions = ("plant_id", "row_id"), math.ceil(measured["n_train"] / _ROWS_PER_PARTITION)
+        examples = (
+            rows.selectExpr(*identity, *compact(FEATURES), "generation / peak AS label")
+            .repartition(n_partitions, *identity)
+            .sortWithinPartitions(*identity)
         )
-        # Spark ML draws its bootstrap by position, so a fixed layout makes reruns agree.
-        cell = [*_GRID_STEPS, "month"]
-        cells = materialize(cells).repartition(_FIT_PARTITIONS, *cell).sortWithinPartitions(*cell)
         regressor = RandomForestRegressor(
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            maxBins=max(_GRID_STEPS.values()) + 1,
-            featureSubsetStrategy="all",
-            weightCol="weight",
-            seed=seed,
+            numTrees=n_trees, maxDepth=max_depth, maxBins=_MAX_BINS, featureSubsetStrategy="all", seed=seed
         )
-        return cls(regressor.fit(_with_vector(with_month_flags(cells))), plants)
+        return cls(regressor.fit(_with_vector(with_month_flags(examples))), plants)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows of the plants served, with `predicted` generation. They hold unscaled features in compact form."""
