@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ SHEET_COLUMNS = {
     "lon_text": "NumCoordEEmpreendimento",
 }
 
+_ROWS_PER_BATCH = 10_000
 _CELLS = pa.schema(
     [("file_path", pa.string()), ("reason", pa.string()), ("sheet_row", pa.int32())]
     + [(name, pa.string()) for name in SHEET_COLUMNS]
@@ -41,39 +43,43 @@ class SheetLayout:
     header_row: int = 15
 
 
-def _table_rows(content: bytes, layout: SheetLayout) -> list[dict]:
-    rows, positions = [], {}
+def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[dict]:
+    positions = {}
     for row_number, texts in sheet_rows(content, layout.sheet_number):
         if row_number == layout.header_row:
             leftmost = {title: column for column, title in sorted(texts.items(), reverse=True)}
             positions = {name: leftmost[title] for name, title in SHEET_COLUMNS.items() if title in leftmost}
-        elif positions:
-            rows.append({"sheet_row": row_number} | {name: texts.get(column) for name, column in positions.items()})
-    return rows if "energy_source" in positions else [{"reason": "no_source_column"}]
+        elif "energy_source" in positions:
+            yield {"sheet_row": row_number} | {name: texts.get(column) for name, column in positions.items()}
+    if "energy_source" not in positions:
+        yield {"reason": "no_source_column"}
 
 
-def _unpack_file(path: str, content: bytes, layout: SheetLayout) -> list[dict]:
-    """A file's table, or a single row with its fault. The format allows a sheet about a million rows."""
+def _unpack_file(path: str, content: bytes, layout: SheetLayout) -> list[pa.RecordBatch]:
+    """A file's table, or a single row with its fault. The rows are held back until the whole sheet has proved sound."""
     if "/" in path or not path.endswith(".xlsx"):
-        return [{"reason": "ignored_path"}]
-    if not content:
-        return [{"reason": "empty"}]
-    try:
-        return _table_rows(content, layout)
-    except MissingSheetError:
-        return [{"reason": "too_few_sheets"}]
-    except MemoryError:
-        raise
-    except Exception:
-        # Damage surfaces as any of a dozen errors from the zip, compression and XML layers.
-        return [{"reason": "not_workbook"}]
+        reason = "ignored_path"
+    elif not content:
+        reason = "empty"
+    else:
+        try:
+            parts = batched(_table_rows(content, layout), _ROWS_PER_BATCH)
+            return [pa.RecordBatch.from_pylist(list(rows), _CELLS) for rows in parts]
+        except MissingSheetError:
+            reason = "too_few_sheets"
+        except MemoryError:
+            raise
+        except Exception:
+            # Damage surfaces as any of a dozen errors from the zip, compression and XML layers.
+            reason = "not_workbook"
+    return [pa.RecordBatch.from_pylist([{"reason": reason}], _CELLS)]
 
 
 def _unpack(layout: SheetLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["file_bytes"], strict=True):
-            table = pa.RecordBatch.from_pylist(_unpack_file(path.as_py(), content.as_py(), layout), _CELLS)
-            yield table.set_column(0, "file_path", pa.repeat(path, len(table)))
+            for rows in _unpack_file(path.as_py(), content.as_py(), layout):
+                yield rows.set_column(0, "file_path", pa.repeat(path, len(rows)))
 
 
 def solar_cells(cells: DataFrame, energy_source: str = SOLAR_SOURCE) -> DataFrame:
