@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import MIN_TRAINING_ROWS
+from sunfleet.columns import MIN_TRAINING_ROWS, UNUSED_VALUES
 from sunfleet.errors import MissingArtifactError
 from sunfleet.models.boosting import GradientBoosting
 from sunfleet.models.forests import DecisionTree, RandomForest
+from sunfleet.models.power_curve import PowerCurve
 from sunfleet.models.ridge import Ridge
 from sunfleet.plans.evaluation import run_evaluation
 from sunfleet.plans.matching import MatchOptions
@@ -20,16 +21,21 @@ from sunfleet.session import build_session
 from sunfleet.sources.history import INPUT_FORMATS
 from sunfleet.workspace import scratch_scope
 
-FAMILIES = {family.name: family for family in (DecisionTree, RandomForest, GradientBoosting, Ridge)}
+FAMILIES = {family.name: family for family in (DecisionTree, RandomForest, GradientBoosting, Ridge, PowerCurve)}
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = MatchOptions(args.stations_per_plant, args.max_zero_ratio, not args.own_hours, args.generation_zone)
-    return prepare_from_files(spark, args.workbooks, args.stations, args.output, options)
+    return prepare_from_files(spark, args.workbooks, args.stations, args.output, options, output_format=args.format)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = TrainingOptions([FAMILIES[name]() for name in args.families], min_rows=args.min_rows)
+    options = TrainingOptions(
+        [FAMILIES[name]() for name in args.families],
+        min_rows=args.min_rows,
+        further_columns=args.further_columns,
+        dropped_columns=args.drop,
+    )
     return run_training(spark, args.input, args.store, args.output, options, args.format)
 
 
@@ -50,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--workbooks", required=True, help="folder or archive of generation workbooks")
     prepare.add_argument("--stations", required=True, help="folder or archive of <year>/<station>.csv files")
     prepare.add_argument("--output", required=True, help="folder for the datasets and reports")
+    prepare.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="format of the datasets")
     prepare.add_argument("--stations-per-plant", type=int, default=MatchOptions.n_stations)
     prepare.add_argument("--max-zero-ratio", type=float, default=MatchOptions.max_zero_ratio)
     prepare.add_argument("--own-hours", action="store_true", help="do not require hours shared by all candidates")
@@ -67,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (train, evaluate):
         command.add_argument("--min-rows", type=int, default=MIN_TRAINING_ROWS, help="usable rows that a plant needs")
     train.add_argument("--families", nargs="+", choices=FAMILIES, default=[DecisionTree.name, RandomForest.name])
+    train.add_argument("--further-columns", action="store_true", help="learn from each plant's other columns too")
+    train.add_argument("--drop", nargs="*", default=UNUSED_VALUES, help="further columns to leave out")
     predict.add_argument("--plant", help="predict only this plant, and fail if its model is missing")
     predict.add_argument("--model", help="use this model for all rows")
     return parser

@@ -15,6 +15,10 @@ STATION_MEASURES = (*PREPARED_MEASURES, "wind_gust", "wind_direction")
 # A lack of rain says nothing about a station, so precipitation is never judged.
 JUDGED_MEASURES = tuple(name for name in STATION_MEASURES if name != "precipitation")
 HISTORY_VALUES = ("generation", *PREPARED_MEASURES, "lat", "lon")
+# No model uses these unless it is told to learn from further columns.
+UNUSED_VALUES = tuple(name for name in HISTORY_VALUES if name not in MODEL_MEASURES)
+# As a feature, a further column goes by its title after this, so no title can pass for a standard feature.
+COLUMN_PREFIX = "column:"
 
 MODEL_KEY = ("plant_id", "model_name")
 

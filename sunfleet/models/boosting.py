@@ -10,7 +10,7 @@ from sunfleet.models.cart import CodedFeatures, grow_trees
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
 from sunfleet.models.level_wise import grow_nodes, pack_trees
-from sunfleet.models.model import LINEAR_TYPE, TreeModel
+from sunfleet.models.model import TreeModel
 from sunfleet.models.scoring import Scorer, data_scorer
 from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup
@@ -65,7 +65,7 @@ class GradientBoosting(InTaskFamily):
             rows = materialize(rows)
             draws = rows.selectExpr("*", f"{number} AS tree", "1 AS weight")
             trees.append(materialize(grow_nodes(draws, [*TASK_KEYS, "tree"], data.features, data.largest, max_depth)))
-            models = pack_trees(trees[-1], TASK_KEYS).selectExpr("*", f"CAST(NULL AS {LINEAR_TYPE}) AS linear")
+            models = pack_trees(trees[-1], TASK_KEYS)
             scorer = Scorer(models, scalers=None, on=TASK_KEYS, sizes=starts, features=data.features)
             scored = scorer.predict(rows, *carried, "label")
             rows = scored.selectExpr(*TASK_KEYS, *carried, f"label - {self.learning_rate}D * predicted AS label")

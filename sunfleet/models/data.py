@@ -8,7 +8,9 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from sunfleet.columns import FEATURES, MODEL_MEASURES
+from sunfleet.columns import FEATURES, MODEL_MEASURES, UNUSED_VALUES
+from sunfleet.functions import literals
+from sunfleet.models.further import Slots
 from sunfleet.operators.features import compact, fill_gaps, weather_means, with_calendar, with_month_flags
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.scaling import fit_scalers, scale, scale_compact
@@ -21,9 +23,9 @@ if TYPE_CHECKING:
 HISTORY_COLUMNS = ("row_id", "plant_id", "ts", *MODEL_MEASURES)
 
 
-def working_copy(history: DataFrame) -> DataFrame:
+def working_copy(history: DataFrame, *also: str) -> DataFrame:
     """The part of the history that models need, stored for work that passes over it many times."""
-    return materialize(history.where("radiation IS NOT NULL").selectExpr(*HISTORY_COLUMNS))
+    return materialize(history.where("radiation IS NOT NULL").selectExpr(*HISTORY_COLUMNS, *also))
 
 
 def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) -> tuple[DataFrame, Lookup]:
@@ -31,7 +33,8 @@ def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) ->
 
     Plants with fewer than `min_rows` are left out. Cuts and means reach the rows in a single join.
     """
-    rows = usable_rows(history).selectExpr(*HISTORY_COLUMNS)
+    optional = (name for name in (*UNUSED_VALUES, "further") if name in history.columns)
+    rows = usable_rows(history).selectExpr(*HISTORY_COLUMNS, *optional)
     plants = Lookup.of(split.cuts(rows, min_rows).join(weather_means(history), "plant_id"))
     return with_calendar(fill_gaps(split.assign(rows, plants))), plants.select("plant_id", "n_rows", "n_train")
 
@@ -49,6 +52,7 @@ class TrainingData:
     split: TimeSplit
     features: Sequence[str]
     largest: int
+    slots: Slots | None = None
 
     @classmethod
     def build(
@@ -61,19 +65,29 @@ class TrainingData:
     ) -> TrainingData:
         """Prepare the plants that have `min_rows` usable rows, and training rows for every fold.
 
-        `steps` is fitted and applied before scaling, and may add columns that `features` then names.
+        `steps` is fitted and applied before scaling, and may add columns that `features` then names. If the history
+        has `further` columns, each plant's own are features too.
         """
         rows, plants = clean_and_split(history, split, max(min_rows, split.min_rows))
         if steps:
             rows = steps.fit(rows).transform(rows)
+        slots = Slots.of(rows.where(f"NOT {split.is_test}")) if "further" in rows.columns else None
+        if slots:
+            rows, features = slots.fill(rows), [*features, *slots.names]
         rows = rows.selectExpr("row_id", "plant_id", "ts", "segment", "generation", *compact(features))
-        if steps or not plants.is_small:
+        if steps or slots or not plants.is_small:
             # Every later pass would repeat the steps, or the shuffle that joined the plants.
             rows = materialize(rows)
         scalers, measured = Lookup.measured(
             fit_scalers(rows.where(f"NOT {split.is_test}"), features), "coalesce(max(n_train), 0) AS largest"
         )
-        return cls(rows, plants, scalers, split, features, measured["largest"])
+        return cls(rows, plants, scalers, split, features, measured["largest"], slots)
+
+    def for_store(self, scalers: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Scalers and models of this data as they are saved: each model with its own `features` and `ranges`."""
+        ranged = self.scalers.select("plant_id", "ranges").attach(models, ["plant_id"])
+        models = ranged.selectExpr("*", f"array({literals(self.features)}) AS features")
+        return (self.slots.by_title(scalers), self.slots.by_title(models)) if self.slots else (scalers, models)
 
     def only(self, plants: Lookup) -> TrainingData:
         """The data of some of its plants."""

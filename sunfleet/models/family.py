@@ -1,6 +1,7 @@
 """What a model family must supply to be tuned, refitted and stored like the built-in ones."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData
 from sunfleet.models.model import MODEL_SCHEMA, AnyModel, build_table, feature_matrix
 from sunfleet.models.scoring import data_scorer
@@ -32,7 +34,7 @@ HOUR_HASH = "xxhash64(plant_id, ts)"
 Params = Mapping[str, float]
 
 
-def _plant_folds(data: TrainingData) -> DataFrame:
+def plant_folds(data: TrainingData) -> DataFrame:
     return data.plants.table.selectExpr("plant_id", f"explode(sequence(0, {data.split.n_folds - 1})) AS fold_no")
 
 
@@ -52,7 +54,7 @@ class ModelFamily(ABC):
 
     def fold_errors(self, data: TrainingData) -> DataFrame:
         """Each candidate's summed squared error on each fold's fitting and validation rows, in `ERRORS_SCHEMA`."""
-        tasks = _plant_folds(data).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
+        tasks = plant_folds(data).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
         fitted = materialize(self.fit(data, tasks))
         scorer = data_scorer(data, fitted.where("error IS NULL"), *TASK_KEYS[1:])
         errors = summarize(
@@ -95,76 +97,104 @@ class InTaskFamily(ModelFamily):
     def fit_sample(self, sample: Sample, params: Params) -> AnyModel:
         """Fit one candidate."""
 
+    @abstractmethod
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
-        """Like `fit`, across the cluster; absent columns count as null. By default the plants are reported."""
-        return tasks.selectExpr(*TASK_KEYS, f"'over {self.max_rows_in_task} training rows' AS error")
+        """Like `fit`, across the cluster, so that no plant is lost to its size. Absent columns count as null."""
 
     def predict_grid(self, sample: Sample, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Each candidate's predictions for a matrix. Override it if the candidates can share work."""
         return (self.fit_sample(sample, params).predict(matrix) for params in self.grid)
 
     def fit(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
-        features = list(data.features)
-
-        def fit_task(sample: Sample, task: dict) -> dict:
-            return self.fit_sample(sample.up_to(task["fold_no"]), self.grid[task["candidate"]]).to_columns(features)
-
-        small, large = self._by_size(data)
-        fitted = [no_rows(tasks.sparkSession, FITTED_SCHEMA)]
-        if small:
-            fitted.append(self._per_plant(small, tasks, fit_task, FITTED_SCHEMA))
-        if large:
-            fitted.append(self.fit_large(large, large.plants.attach(tasks, ["plant_id"], "left_semi")))
-        return union_all(fitted)
-
-    def fold_errors(self, data: TrainingData) -> DataFrame:
-        def score_fold(sample: Sample, task: dict) -> dict:
-            fitting, seen = sample.up_to(task["fold_no"]), sample.up_to(task["fold_no"] + 1)
-            squares = ((predicted - seen.label) ** 2 for predicted in self.predict_grid(fitting, seen.matrix))
-            sums = np.array([np.add.reduceat(square, [0, len(fitting.label)]) for square in squares])
-            return {"candidate": np.arange(len(sums)), "fit_error": sums[:, 0], "valid_error": sums[:, 1]}
-
-        small, large = self._by_size(data)
-        errors = [no_rows(data.rows.sparkSession, ERRORS_SCHEMA)]
-        if small:
-            errors.append(self._per_plant(small, _plant_folds(small), score_fold, ERRORS_SCHEMA))
-        if large:
-            errors.append(super().fold_errors(large))
-        return union_all(errors)
-
-    def _by_size(self, data: TrainingData) -> tuple[TrainingData | None, TrainingData | None]:
-        """The plants that fit in a task and those that do not; None where there are none."""
-        if data.largest <= self.max_rows_in_task:
-            return data, None
-        sides = (data.plants.where(f"n_train {compare} {self.max_rows_in_task}") for compare in ("<=", ">"))
-        small, large = (None if plants.table.isEmpty() else data.only(plants) for plants in sides)
-        return small, large
-
-    def _per_plant(
-        self, data: TrainingData, tasks: DataFrame, run_task: Callable[[Sample, dict], dict], output: str
-    ) -> DataFrame:
-        """Run each plant's tasks on its training rows. A failure becomes that plant's `error` and stops no other."""
-        features, schema = list(data.features), to_arrow_schema(StructType.fromDDL(output))
-
-        def run_plant(key: tuple, rows: pa.Table, own_tasks: pa.Table) -> pa.Table:
-            if not len(rows) or not len(own_tasks):
-                return schema.empty_table()
-            rows = rows.sort_by([("segment", "ascending"), ("ts", "ascending"), ("row_id", "ascending")])
-            matrix = feature_matrix(rows, features, own_tasks["ranges"][0])
-            sample = Sample(matrix, *(rows[name].to_numpy() for name in ("generation", "segment", "hour_hash")))
-            try:
-                asked = own_tasks.drop_columns("ranges").to_pylist()
-                return pa.concat_tables([build_table(schema, run_task(sample, task), task) for task in asked])
-            except MemoryError:
-                raise
-            except Exception as error:
-                return build_table(schema, {}, {"plant_id": key[0].as_py(), "error": repr(error)})
-
-        spark = tasks.sparkSession
-        ship_package(spark)
-        # Fitting takes far longer than shuffling, so many small partitions balance the load best.
-        n_partitions = max(wide_partitions(spark), 4 * task_slots(spark))
-        rows = data.training_rows.selectExpr("*", f"{HOUR_HASH} AS hour_hash")
-        tasks = data.scalers.select("plant_id", "ranges").attach(tasks, ["plant_id"])
-        plants, own_tasks = (side.repartition(n_partitions, "plant_id").groupBy("plant_id") for side in (rows, tasks))
-        return plants.cogroup(own_tasks).applyInArrow(run_plant, output)
+        return fit_families(data, [self], _named(tasks, self)).drop("model_name")
+
+    def _fit_task(self, sample: Sample, task: dict, features: Sequence[str]) -> dict:
+        return self.fit_sample(sample.up_to(task["fold_no"]), self.grid[task["candidate"]]).to_columns(features)
+
+    def _score_fold(self, sample: Sample, task: dict, features: Sequence[str]) -> dict:
+        fitting, seen = sample.up_to(task["fold_no"]), sample.up_to(task["fold_no"] + 1)
+        squares = ((predicted - seen.label) ** 2 for predicted in self.predict_grid(fitting, seen.matrix))
+        sums = np.array([np.add.reduceat(square, [0, len(fitting.label)]) for square in squares])
+        return {"candidate": np.arange(len(sums)), "fit_error": sums[:, 0], "valid_error": sums[:, 1]}
+
+
+def _named(rows: DataFrame, *families: ModelFamily) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array({literals(family.name for family in families)})) AS model_name")
+
+
+def _division_of_work(data: TrainingData, families: Sequence[ModelFamily]) -> tuple[list, list]:
+    """The plants that some families fit in tasks, and those that a family fits across the cluster, with them."""
+    in_tasks, across = [], [(data, family) for family in families if not isinstance(family, InTaskFamily)]
+    by_limit = defaultdict(list)
+    for family in families:
+        if isinstance(family, InTaskFamily):
+            by_limit[family.max_rows_in_task].append(family)
+    for limit, sharing in by_limit.items():
+        if data.largest <= limit:
+            in_tasks.append((data, sharing))
+            continue
+        small, large = (data.plants.where(f"n_train {compare} {limit}") for compare in ("<=", ">"))
+        if not small.table.isEmpty():
+            in_tasks.append((data.only(small), sharing))
+        across += [(data.only(large), family) for family in sharing]
+    return in_tasks, across
+
+
+def fit_families(data: TrainingData, families: Sequence[ModelFamily], tasks: DataFrame) -> DataFrame:
+    """`ModelFamily.fit` for tasks with a `model_name`. The families that fit in tasks share one shuffle."""
+
+    def tasks_of(plants: TrainingData, *own: ModelFamily) -> DataFrame:
+        asked = tasks.where(tasks.model_name.isin([family.name for family in own]))
+        return asked if plants is data else plants.plants.attach(asked, ["plant_id"], "left_semi")
+
+    in_tasks, across = _division_of_work(data, families)
+    schema = f"{FITTED_SCHEMA}, model_name string"
+    fitted = [no_rows(tasks.sparkSession, schema)]
+    for plants, sharing in in_tasks:
+        runners = {family.name: family._fit_task for family in sharing}
+        fitted.append(_per_plant(plants, tasks_of(plants, *sharing), runners, schema))
+    for plants, family in across:
+        fit = family.fit_large if isinstance(family, InTaskFamily) else family.fit
+        fitted.append(_named(fit(plants, tasks_of(plants, family).selectExpr(*TASK_KEYS)), family))
+    return union_all(fitted)
+
+
+def score_families(data: TrainingData, families: Sequence[ModelFamily]) -> DataFrame:
+    """`ModelFamily.fold_errors` by `model_name`. The families that fit in tasks share one shuffle."""
+    in_tasks, across = _division_of_work(data, families)
+    schema = f"{ERRORS_SCHEMA}, model_name string"
+    errors = [no_rows(data.rows.sparkSession, schema)]
+    for plants, sharing in in_tasks:
+        runners = {family.name: family._score_fold for family in sharing}
+        errors.append(_per_plant(plants, _named(plant_folds(plants), *sharing), runners, schema))
+    return union_all([*errors, *(_named(family.fold_errors(plants), family) for plants, family in across)])
+
+
+def _per_plant(data: TrainingData, tasks: DataFrame, runners: Mapping[str, Callable], output: str) -> DataFrame:
+    """Run each plant's tasks on its training rows. A failure becomes that plant's `error` and stops no other."""
+    features, schema = list(data.features), to_arrow_schema(StructType.fromDDL(output))
+
+    def run_plant(key: tuple, rows: pa.Table, own_tasks: pa.Table) -> pa.Table:
+        if not len(rows) or not len(own_tasks):
+            return schema.empty_table()
+        rows = rows.sort_by([("segment", "ascending"), ("ts", "ascending"), ("row_id", "ascending")])
+        matrix = feature_matrix(rows, features, own_tasks["ranges"][0])
+        sample = Sample(matrix, *(rows[name].to_numpy() for name in ("generation", "segment", "hour_hash")))
+        try:
+            asked = own_tasks.drop_columns("ranges").to_pylist()
+            return pa.concat_tables(
+                [build_table(schema, runners[task["model_name"]](sample, task, features), task) for task in asked]
+            )
+        except MemoryError:
+            raise
+        except Exception as error:
+            return build_table(schema, {}, {"plant_id": key[0].as_py(), "error": repr(error)})
+
+    spark = tasks.sparkSession
+    ship_package(spark)
+    # Fitting takes far longer than shuffling, so many small partitions balance the load best.
+    n_partitions = max(wide_partitions(spark), 4 * task_slots(spark))
+    rows = data.training_rows.selectExpr("*", f"{HOUR_HASH} AS hour_hash")
+    tasks = data.scalers.select("plant_id", "ranges").attach(tasks, ["plant_id"])
+    plants, own_tasks = (side.repartition(n_partitions, "plant_id").groupBy("plant_id") for side in (rows, tasks))
+    return plants.cogroup(own_tasks).applyInArrow(run_plant, output)

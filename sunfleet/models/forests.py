@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sunfleet.columns import FOREST_MODEL, TREE_MODEL, WEATHER_FEATURES
 from sunfleet.models.cart import MAX_DEPTH, grow_forest
 from sunfleet.models.data import TrainingData
-from sunfleet.models.family import HOUR_HASH, MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample
+from sunfleet.models.family import HOUR_HASH, MAX_ROWS_IN_TASK, TASK_KEYS, InTaskFamily, Params, Sample, plant_folds
 from sunfleet.models.level_wise import bin_features, grow_nodes, node_depth, pack_trees
 from sunfleet.models.model import TreeModel, mean_of_trees
+from sunfleet.models.scoring import Scorer
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.session import ship_package, wide_partitions
@@ -40,8 +41,8 @@ class RandomForest(InTaskFamily):
     The grid is nested: a deep tree cut at depth d is the tree of depth d, and the first n trees of a forest are the
     forest of size n. So the search grows one forest per fold and reads every candidate off it.
 
-    Plants that are too large for a task get the same exact trees. With `binned`, their weather is first reduced to
-    256 quantiles, which makes the thresholds approximate and keeps the shuffled sums small for any data.
+    Plants that are too large for a task get the same exact trees. With `binned`, every plant is fitted across the
+    cluster on weather reduced to 256 quantiles, which makes thresholds approximate and keeps the shuffled sums small.
     """
 
     name = FOREST_MODEL
@@ -57,7 +58,7 @@ class RandomForest(InTaskFamily):
         if not 1 <= min(depths) <= max(depths) <= MAX_DEPTH or min(sizes) < 1:
             raise ValueError(f"depths must be from 1 to {MAX_DEPTH} and sizes at least 1, not {depths} and {sizes}")
         self.depths, self.sizes, self.seed = sorted(depths), sorted(sizes), seed
-        self.max_rows_in_task, self.binned = max_rows_in_task, binned
+        self.max_rows_in_task, self.binned = 0 if binned else max_rows_in_task, binned
         self.grid = [{"max_depth": depth, "n_trees": size} for depth in self.depths for size in self.sizes]
 
     def weights(self, hour_hash: np.ndarray, n_trees: int) -> np.ndarray:
@@ -69,11 +70,34 @@ class RandomForest(InTaskFamily):
         return grow_forest(sample.matrix, sample.label, weights, params["max_depth"])
 
     def predict_grid(self, sample: Sample, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        largest = self.fit_sample(sample, self.grid[-1])
+        return self._read_grid(self.fit_sample(sample, self.grid[-1]), matrix)
+
+    def _read_grid(self, largest: TreeModel, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        in_order = np.argsort(np.concatenate([part.tree[part.roots] for part in largest.parts]))
         for parts in zip(*(part.values_at(matrix, self.depths) for part in largest.parts), strict=True):
-            values = np.concatenate(parts)
+            values = np.concatenate(parts)[in_order]
             yield from (mean_of_trees(values[:size]) for size in self.sizes)
 
+    def fold_errors(self, data: TrainingData) -> DataFrame:
+        """For plants of any size: only each fold's largest forest is grown and sent to the rows."""
+
+        def grid_errors(largest: TreeModel, matrix: np.ndarray, batch: pa.Table) -> dict:
+            label, validates = batch["generation"].to_numpy(), batch["segment"].to_numpy() > batch["fold_no"].to_numpy()
+            squares = (np.array(list(self._read_grid(largest, matrix))) - label) ** 2
+            sums = {"fit_error": squares @ ~validates, "valid_error": squares @ validates}
+            return {"candidate": np.arange(len(squares))} | sums
+
+        forests = self.fit(data, plant_folds(data).selectExpr("*", f"{len(self.grid) - 1} AS candidate"))
+        folds = f"explode(sequence(greatest(segment - 1, 0), {data.split.n_folds - 1})) AS fold_no"
+        scorer = Scorer(forests, data.scalers, TASK_KEYS[:2], features=data.features, rows_per_chunk=MAX_ROWS_IN_TASK)
+        errors = scorer.apply(
+            data.training_rows.selectExpr("*", folds),
+            ["row_id", "segment", "generation"],
+            grid_errors,
+            "candidate int, fit_error double, valid_error double",
+        )
+        return summarize(errors, TASK_KEYS, "sum(fit_error) AS fit_error", "sum(valid_error) AS valid_error")
+
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
         @F.arrow_udf("array<tinyint>")
         def row_weights(hour_hash: pa.Array) -> pa.Array:
@@ -99,7 +123,9 @@ class RandomForest(InTaskFamily):
             .selectExpr("*", "generation AS label", "posexplode(slice(weights, 1, n_trees)) AS (tree, weight)")
             .where("weight > 0")
         )
-        nodes = grow_nodes(draws, [*fold, "tree"], data.features, data.largest, measured["deepest"], self.binned)
+        nodes = grow_nodes(
+            draws, [*fold, "tree"], data.features, data.largest, measured["deepest"], self.binned, self.max_rows_in_task
+        )
         cut = (
             asked.attach(nodes, fold)
             .where(f"tree < n_trees AND {node_depth('node')} <= max_depth")

@@ -1,7 +1,8 @@
 """Growing regression trees with Spark aggregations, for series of any size.
 
 Each level is one pass that sums the label per node and feature value, and a window over those sums that picks each
-node's split. The rules are those of `sunfleet.models.cart`, so both give the same trees.
+node's split. The rules are those of `sunfleet.models.cart`, so both give the same trees. Only the top levels need
+this: once a node's rows fit in a task, its whole subtree is grown there.
 
 Rows have the columns that identify their tree, a `weight`, a `label`, and features in compact form that are
 scaled to lie from 0 to 1.
@@ -9,14 +10,20 @@ scaled to lie from 0 to 1.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sunfleet.columns import MONTH_FLAGS
 from sunfleet.functions import literals
-from sunfleet.models.cart import MIN_GAP, NOISE, TIE_TOLERANCE
+from sunfleet.models.cart import MIN_GAP, NOISE, TIE_TOLERANCE, CodedFeatures, grow_trees
+from sunfleet.models.model import build_table, feature_matrix
 from sunfleet.operators.features import compact, numeric
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all, with_columns
+from sunfleet.session import ship_package, task_slots, wide_partitions
 from sunfleet.workspace import materialize
 
 # The label's moments: how each is combined, and what a row contributes to it.
@@ -154,36 +161,74 @@ def best_splits(
     return winners.selectExpr(*keys, "best.*", f"array({literals(features)})[best.feature_no] AS feature")
 
 
+def _subtrees(rows: DataFrame, keys: Sequence[str], features: Sequence[str], max_depth: int) -> DataFrame:
+    """The nodes of the subtree under each key's `node`, itself included, each subtree grown in a task."""
+    figures = "node int, feature string, threshold double, node_value double, weight bigint, impurity double"
+    schema = StructType.fromDDL(f"{rows.select(*keys).schema.toNullable().toDDL()}, {figures}")
+    arrow_schema, features = to_arrow_schema(schema), list(features)
+
+    def grow(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        *tree, top = (value.as_py() for value in key)
+        coded, depth_left = CodedFeatures(feature_matrix(own, features, None)), max_depth + 1 - (top + 1).bit_length()
+        grown = grow_trees(coded, own["label"].to_numpy(), own["weight"].to_numpy()[None], depth_left)
+        nodes, depth = grown.to_arrow(features), np.frexp(grown.node + 1)[1] - 1
+        columns = {name: nodes.field(name) for name in schema.names[len(keys) :]}
+        columns["node"] = (top << depth) + grown.node
+        return build_table(arrow_schema, columns, dict(zip(keys, tree, strict=True)))
+
+    spark = rows.sparkSession
+    ship_package(spark)
+    spread = rows.repartition(max(wide_partitions(spark), 4 * task_slots(spark)), *keys, "node")
+    return spread.groupBy(*keys, "node").applyInArrow(grow, schema)
+
+
 def grow_nodes(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], most_rows: int, max_depth: int, binned: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    most_rows: int,
+    max_depth: int,
+    binned: bool = False,
+    rows_in_task: int = 0,
 ) -> DataFrame:
-    """One tree per key, as one row per node. The arguments are those of `best_splits`."""
+    """One tree per key, as one row per node. The first arguments are those of `best_splits`.
+
+    A node with a weight of at most `rows_in_task` leaves the aggregations, and is finished in a task.
+    """
     node_key = [*keys, "node"]
     roots = summarize(rows, keys, *_ROW_MOMENTS).selectExpr(*keys, f"struct({', '.join(_MOMENTS)}) AS moments")
-    roots = roots.selectExpr(*keys, "0 AS node", f"{_node_figures('moments')} AS figures")
+    roots = Lookup.of(roots.selectExpr(*keys, "0 AS node", f"{_node_figures('moments')} AS figures"))
 
     carried = [*keys, "weight", "label", *compact(features)]
     values = " ".join(f"WHEN {features.index(name)} THEN {name}" for name in numeric(features))
-    value = f"CASE feature_no {values} ELSE double(month = {_flag_month(features)}) END"
-    descend = f"2 * node + if({value} <= threshold, 1, 2) AS node"
-    placed, levels = rows.selectExpr(*carried, "0 AS node"), []
+    goes_left = f"CASE feature_no {values} ELSE double(month = {_flag_month(features)}) END <= threshold"
+    descend = (f"2 * node + if({goes_left}, 1, 2) AS node", f"if({goes_left}, left_size, right_size) AS size")
+    placed = roots.select(*node_key, "figures.weight AS size").attach(rows.selectExpr(*carried), keys)
+    levels, handed_over = [], []
     while True:
+        handed_over.append(placed.where(f"size <= {rows_in_task}"))
+        placed = placed.where(f"size > {rows_in_task}")
         level = Lookup.of(best_splits(placed, node_key, features, most_rows, binned))
         levels.append(level.table)
         if len(levels) == max_depth or not level.n_rows:
             break
-        rules = level.select(*node_key, "feature_no", "threshold")
-        placed = rules.attach(placed, node_key).selectExpr(*carried, descend)
-        if not level.is_small or len(levels) % _LEVELS_PER_LINEAGE == 0:
+        sizes = ("below.weight AS left_size", "above.weight AS right_size")
+        rules = level.select(*node_key, "feature_no", "threshold", *sizes)
+        placed = rules.attach(placed, node_key).selectExpr(*carried, *descend)
+        if rows_in_task or not level.is_small or len(levels) % _LEVELS_PER_LINEAGE == 0:
             placed = materialize(placed)
 
     splits = union_all(levels)
     children = splits.selectExpr(*keys, "stack(2, 2 * node + 1, below, 2 * node + 2, above) AS (node, figures)")
-    return (
-        roots.unionByName(children)
+    aggregated = (
+        roots.table.unionByName(children)
+        .where(f"figures.weight > {rows_in_task} OR {node_depth('node')} = {max_depth}")
         .join(splits.selectExpr(*node_key, "feature", "threshold"), node_key, "left")
         .selectExpr(*node_key, "feature", "threshold", "figures.*")
     )
+    if not rows_in_task:
+        return aggregated
+    return aggregated.unionByName(_subtrees(union_all(handed_over), keys, features, max_depth))
 
 
 def node_depth(node: str) -> str:

@@ -1,22 +1,27 @@
 """A fitted model inside a task, and its conversion to and from table rows.
 
-In a table a model is one or more rows. Each holds whole trees in `nodes`, or a linear model's terms in `linear`.
+In a table a model is one or more rows. Each holds whole trees in `nodes`, a linear model's terms in `linear`, or the
+`kind` and `arrays` of a `CustomModel`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 
-from sunfleet.columns import MONTH_FLAGS
+from sunfleet.columns import COLUMN_PREFIX, MONTH_FLAGS
 from sunfleet.sources.tables import NODES_TYPE
 
 # The term without a feature is the intercept.
 LINEAR_TYPE = "array<struct<feature: string, coefficient: double>>"
-MODEL_SCHEMA = f"nodes {NODES_TYPE}, linear {LINEAR_TYPE}"
+ARRAYS_TYPE = "array<struct<name: string, values: array<double>>>"
+MODEL_SCHEMA = f"nodes {NODES_TYPE}, linear {LINEAR_TYPE}, kind string, arrays {ARRAYS_TYPE}"
 
 LEAF = -1
 
@@ -50,6 +55,8 @@ class Trees(NamedTuple):
         children = np.stack([self.right, self.left], axis=1).ravel()
         for depth in depths:
             while level < depth and len(walker):
+                if level > len(self.node):
+                    raise ValueError("a tree's nodes form a cycle")
                 inner = np.flatnonzero(offset[at] >= 0)
                 if len(inner) < len(at):
                     walker, at, row = walker[inner], at[inner], row[inner]
@@ -132,11 +139,47 @@ class LinearModel(NamedTuple):
         return {"linear": pa.array([[{"feature": name, "coefficient": float(value)} for name, value in terms]])}
 
 
-AnyModel = TreeModel | LinearModel
+CUSTOM_KINDS: dict[str, type[CustomModel]] = {}
 
 
-def load_model(rows: pa.Table, features: Sequence[str]) -> AnyModel:
+class CustomModel(ABC):
+    """A model of your own kind: a dataclass whose fields are one-dimensional arrays of numbers, with a `predict`.
+
+    The store holds only the class's name and the arrays, never code. So any program that has imported the class can
+    evaluate such models and predict with them.
+    """
+
+    def __init_subclass__(cls):
+        CUSTOM_KINDS[cls.__name__] = cls
+
+    @abstractmethod
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """A value for each column of a matrix of scaled features × rows."""
+
+    def to_columns(self, features: Sequence[str]) -> dict[str, pa.Array]:
+        arrays = [{"name": name, "values": np.asarray(values, np.float64)} for name, values in vars(self).items()]
+        return {"kind": pa.array([type(self).__name__]), "arrays": pa.array([arrays])}
+
+    @classmethod
+    def as_columns(cls, **fields: str) -> list[str]:
+        """For a fit that Spark computes: the model's columns, from SQL for each of its fields."""
+        arrays = ", ".join(f"named_struct('name', '{name}', 'values', {values})" for name, values in fields.items())
+        return [f"'{cls.__name__}' AS kind", f"array({arrays}) AS arrays"]
+
+
+AnyModel = TreeModel | LinearModel | CustomModel
+
+
+def packed_kinds() -> dict[str, bytes]:
+    """The custom classes for `load_model` in a task, which unpacks only those that it meets."""
+    return {name: cloudpickle.dumps(kind) for name, kind in CUSTOM_KINDS.items()}
+
+
+def load_model(rows: pa.Table, features: Sequence[str], kinds: Mapping[str, bytes] | None = None) -> AnyModel:
     """The model that some table rows make up, set to read a matrix of the given features."""
+    if kinds and (kind := rows["kind"][0].as_py()):
+        arrays = {array["name"]: np.array(array["values"]) for array in rows["arrays"][0].as_py()}
+        return cloudpickle.loads(kinds[kind])(**arrays)
     if terms := rows["linear"][0].as_py():
         by_feature = {term["feature"]: term["coefficient"] for term in terms}
         if not by_feature.keys() <= {None, *features}:
@@ -151,8 +194,13 @@ def feature_matrix(rows: pa.Table, features: Sequence[str], ranges: pa.ListScala
     Missing values are NaN, and so is a feature that the scaler does not list.
     """
     month = rows["month"].to_numpy()
-    columns = [month == MONTH_FLAGS[name] if name in MONTH_FLAGS else rows[name].to_numpy() for name in features]
-    matrix = np.array(columns, dtype=np.float64)
+
+    def column(name: str) -> np.ndarray:
+        if name.startswith(COLUMN_PREFIX):
+            return pc.map_lookup(rows["further"], name.removeprefix(COLUMN_PREFIX), "first").to_numpy()
+        return month == MONTH_FLAGS[name] if name in MONTH_FLAGS else rows[name].to_numpy()
+
+    matrix = np.array([column(name) for name in features], dtype=np.float64)
     if ranges is None:
         return matrix
     names, *ends = (ranges.values.field(name).to_numpy(zero_copy_only=False) for name in ("feature", "lo", "hi"))

@@ -3,14 +3,16 @@
 Rows and models are shuffled together and sorted so that a key's models come just before its rows. A task then
 streams through them with one key's models in memory, so nothing is broadcast and no group is collected. A key with
 many rows is cut into chunks that each get a copy of its models. Scalers travel with the models, so the rows are
-shuffled only once, and narrow.
+shuffled only once, and narrow. A model that cannot be loaded or applied predicts null, and stops no other.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,25 @@ from pyspark.sql.types import StructType
 
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
-from sunfleet.models.model import AnyModel, build_table, feature_matrix, load_model, mean_of_trees
+from sunfleet.models.model import (
+    MODEL_SCHEMA,
+    AnyModel,
+    build_table,
+    feature_matrix,
+    load_model,
+    mean_of_trees,
+    packed_kinds,
+)
 from sunfleet.operators.features import compact
 from sunfleet.operators.lookup import Lookup, split_hot_keys
-from sunfleet.operators.relational import union_all
+from sunfleet.operators.relational import conform, union_all, with_columns
 from sunfleet.session import ship_package, wide_partitions
+from sunfleet.sources.tables import RANGES_TYPE
 
 ROWS_PER_CHUNK = 20_000
 
-# From a model, a feature matrix and the batch of rows behind it to some equally long output columns.
-ModelFunction = Callable[[AnyModel, np.ndarray, pa.Table], dict]
+# From a model (None if it is damaged), a feature matrix and the rows behind it to some equally long output columns.
+ModelFunction = Callable[[AnyModel | None, np.ndarray, pa.Table], dict]
 
 
 def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
@@ -41,35 +52,58 @@ def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table
     return zip(batch.select(keys).take(bounds[:-1]).to_pylist(), runs, strict=True)
 
 
+def _unless_faulty(action: Callable):
+    """The result of an action on one model, or None if it fails. Damaged nodes or a user's code can raise anything."""
+    try:
+        return action()
+    except MemoryError:
+        raise
+    except Exception:
+        logging.getLogger(__name__).exception("a model cannot be applied")
+        return None
+
+
+class _Loaded(NamedTuple):
+    key: dict
+    model: AnyModel | None
+    features: list[str]
+    ranges: pa.ListScalar | None
+
+
 class _Chunk:
-    """The scaler and models of the chunk that a task is reading, loaded when its first rows arrive."""
+    """The models of the chunk that a task is reading, loaded when its first rows arrive."""
 
-    def __init__(self, key: dict, model_keys: Sequence[str], features: Sequence[str]):
-        self.key, self.model_keys, self.features = key, model_keys, features
+    def __init__(self, key: dict, model_keys: Sequence[str], features: list[str], kinds: dict[str, bytes]):
+        self.key, self.model_keys, self.features, self.kinds = key, model_keys, features, kinds
         self.model_rows: list[pa.Table] = []
 
+    def _load(self, key: dict, rows: pa.Table) -> _Loaded:
+        features, ranges = rows["features"][0].as_py() or self.features, rows["ranges"][0]
+        model = _unless_faulty(lambda: load_model(rows, features, self.kinds))
+        return _Loaded(key, model, features, ranges if ranges.is_valid else None)
+
     @cached_property
-    def models(self) -> list[tuple[dict, AnyModel]]:
+    def models(self) -> list[_Loaded]:
         rows, by_model = pa.concat_tables(self.model_rows), defaultdict(list)
         for place, key in enumerate(rows.select(self.model_keys).to_pylist()):
             by_model[tuple(key.items())].append(rows.slice(place, 1))
-        return [(dict(key), load_model(pa.concat_tables(own), self.features)) for key, own in by_model.items()]
+        return [self._load(dict(key), pa.concat_tables(own)) for key, own in by_model.items()]
 
-    def score(self, rows: pa.Table, function: ModelFunction, schema: pa.Schema) -> list[pa.Table]:
-        if not self.model_rows:
-            return []
-        ranges = self.model_rows[0]["ranges"][0] if "ranges" in rows.column_names else None
-        matrix = feature_matrix(rows, self.features, ranges)
-        return [build_table(schema, function(model, matrix, rows), key) for key, model in self.models]
+    def score(self, rows: pa.Table, function: ModelFunction, schema: pa.Schema) -> Iterator[pa.Table]:
+        scaling = None
+        for key, model, *own_scaling in self.models if self.model_rows else ():
+            if own_scaling != scaling:
+                scaling, matrix = own_scaling, feature_matrix(rows, *own_scaling)
+            yield build_table(schema, function(model, matrix, rows), key)
 
 
 @dataclass(frozen=True)
 class Scorer:
     """Scores each row with the `models` that agree with it `on` some columns.
 
-    Rows hold the features in compact form, and are scaled with their plant's scaler unless `scalers` is None.
-    Several models of one key differ in the `by` columns. `sizes` may give each key's `n_rows`, or an upper bound
-    of it, which saves counting them.
+    Rows hold the features in compact form. They are scaled with a model's own `ranges`, or else with their plant's
+    scaler unless `scalers` is None. Several models of one key differ in the `by` columns. `sizes` may give each key's
+    `n_rows`, or an upper bound of it, which saves counting them.
     """
 
     models: DataFrame
@@ -84,7 +118,8 @@ class Scorer:
         """One row per row and model: the `on`, `by` and `kept` columns, and `predicted`."""
 
         def predicted(model, matrix, batch):
-            return {name: batch[name] for name in kept} | {"predicted": model.predict(matrix)}
+            values = _unless_faulty(lambda: pa.array(model.predict(matrix).reshape(len(batch)), from_pandas=True))
+            return {name: batch[name] for name in kept} | ({} if values is None else {"predicted": values})
 
         return self.apply(rows, kept, predicted, _fields(rows, kept, "predicted double"))
 
@@ -92,7 +127,8 @@ class Scorer:
         """Like `predict` for tree models, with their `n_trees` and the `lowest` and `highest` leaf reached."""
 
         def band(model, matrix, batch):
-            leaves = model.leaf_values(matrix)
+            if (leaves := _unless_faulty(lambda: model.leaf_values(matrix))) is None:
+                return {name: batch[name] for name in kept}
             figures = {"predicted": mean_of_trees(leaves), "lowest": leaves.min(axis=0), "highest": leaves.max(axis=0)}
             return {name: batch[name] for name in kept} | {"n_trees": np.full(len(batch), len(leaves))} | figures
 
@@ -113,7 +149,7 @@ class Scorer:
         """Run a function for each model and batch of its rows, of which it sees the features and `inputs`."""
         keys, group, features = [*self.on, *self.by], [*self.on, "chunk"], list(self.features)
         schema = StructType.fromDDL(_fields(self.models, keys, output))
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, kinds = to_arrow_schema(schema), packed_kinds()
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk = None
@@ -122,7 +158,7 @@ class Scorer:
                 for key, run in _runs(pa.table(batch), [*group, "is_row"]):
                     is_row = key.pop("is_row")
                     if chunk is None or chunk.key != key:
-                        chunk = _Chunk(key, keys, features)
+                        chunk = _Chunk(key, keys, features, kinds)
                     if is_row:
                         scored += chunk.score(run, function, arrow_schema)
                     else:
@@ -131,9 +167,13 @@ class Scorer:
                     yield from pa.concat_tables(scored).combine_chunks().to_batches()
 
         ship_package(rows.sparkSession)
-        parts = self.models.selectExpr(*keys, "nodes", "linear", "false AS is_row")
+        content = f"{MODEL_SCHEMA}, features array<string>, ranges {RANGES_TYPE}"
+        parts = conform(self.models, _fields(self.models, keys, content)).selectExpr("*", "false AS is_row")
         if self.scalers:
-            parts = self.scalers.select("plant_id", "ranges").attach(parts, ["plant_id"])
+            parts = self.scalers.select("plant_id", "ranges AS shared").attach(parts, ["plant_id"])
+            parts = with_columns(parts, {"ranges": "coalesce(ranges, shared)"}).drop("shared")
+        if "further" in rows.columns:
+            inputs = [*inputs, "further"]
         # Arrow takes quadratic time to write a run of null lists, so the rows get empty ones.
         blanks = (f"array() AS {name}" for name, kind in parts.dtypes if kind.startswith("array"))
         rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), *blanks, "true AS is_row")

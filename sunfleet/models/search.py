@@ -9,10 +9,10 @@ from sunfleet.columns import MODEL_KEY
 from sunfleet.functions import literal, literals
 from sunfleet.functions.statistics import accuracy, exact_variance, r_squared
 from sunfleet.models.data import TrainingData
-from sunfleet.models.family import ERRORS_SCHEMA, FITTED_SCHEMA, TASK_KEYS, ModelFamily
+from sunfleet.models.family import ModelFamily, fit_families, score_families
 from sunfleet.models.scoring import data_scorer
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import no_rows, summarize, union_all
+from sunfleet.operators.relational import summarize, union_all
 from sunfleet.workspace import materialize
 
 
@@ -42,14 +42,6 @@ class ModelSearch:
             raise ValueError("choosing among several candidates needs a split with folds")
         self.data, self.families, self.refit_all = data, families, refit_all
 
-    def _each_family(self, schema: str, results: Sequence[DataFrame]) -> DataFrame:
-        """Stack one result per family, each with its `model_name`."""
-        named = [
-            rows.selectExpr("*", f"{literal(family.name)} AS model_name")
-            for family, rows in zip(self.families, results, strict=True)
-        ]
-        return union_all(named or [no_rows(self.data.rows.sparkSession, f"{schema}, model_name string")])
-
     @property
     def _params(self) -> str:
         """SQL for the `params` of a row's model and candidate."""
@@ -58,7 +50,7 @@ class ModelSearch:
 
     @cached_property
     def _scored_folds(self) -> DataFrame:
-        errors = self._each_family(ERRORS_SCHEMA, [family.fold_errors(self.data) for family in self.families])
+        errors = score_families(self.data, self.families)
         scores = (
             f"{r_squared(f'n_{role}', f'{role}_error / n_{role}', f'{role}_variance')} AS {role}_r2"
             for role in ("fit", "valid")
@@ -116,12 +108,8 @@ class ModelSearch:
 
     @cached_property
     def _refitted(self) -> DataFrame:
-        tasks = self._chosen.table.selectExpr("*", f"{self.data.split.final_fold} AS fold_no")
-        fitted = [
-            family.fit(self.data, tasks.where(f"model_name = {literal(family.name)}").selectExpr(*TASK_KEYS))
-            for family in self.families
-        ]
-        return materialize(self._each_family(FITTED_SCHEMA, fitted).drop("fold_no"))
+        tasks = self._chosen.table.selectExpr(*MODEL_KEY, "candidate", f"{self.data.split.final_fold} AS fold_no")
+        return materialize(fit_families(self.data, self.families, tasks).drop("fold_no"))
 
     @cached_property
     def failures(self) -> Lookup:

@@ -4,42 +4,74 @@ An *artifact* is a plant's scaler or one of its models. Saving overwrites: only
 *current*, and if that one is not *loadable* (it has no content) the plant has no such artifact.
 """
 
+import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet import storage
+from sunfleet.columns import COLUMN_PREFIX, MODEL_KEY
 from sunfleet.errors import MissingArtifactError
-from sunfleet.functions import literal
-from sunfleet.models.model import LINEAR_TYPE, MODEL_SCHEMA
+from sunfleet.functions import literal, literals
+from sunfleet.models.further import with_further
+from sunfleet.models.model import CUSTOM_KINDS, MODEL_SCHEMA
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import conform, latest_rows, summarize, union_all
+from sunfleet.operators.relational import conform, latest_rows, no_rows, summarize, union_all, with_columns
 from sunfleet.session import run_together
-from sunfleet.sinks.upsert import UpsertTable, by_hash
 from sunfleet.sources.tables import RANGES_TYPE, read_table, table_path
 
 SCALER_NAME = "processor"
 
 _ARTIFACT = ["plant_id", "artifact_kind", "model_name"]
-_SAVE = [*_ARTIFACT, "saved_at", "save_id"]
+_SAVE = [*_ARTIFACT, "saved_at", "save_id", "revision"]
+_MODEL_ROWS = f"plant_id string, model_name string, {MODEL_SCHEMA}, features array<string>, ranges {RANGES_TYPE}"
 _SCHEMA = (
-    "plant_id string, artifact_kind string, model_name string, saved_at timestamp_ntz, save_id bigint,"
-    f" is_current boolean, ranges {RANGES_TYPE}, train_end_ts timestamp_ntz, {MODEL_SCHEMA},"
-    " features array<string>, params map<string, double>"
+    f"{_MODEL_ROWS}, artifact_kind string, saved_at timestamp_ntz, save_id bigint, revision string, overrides boolean,"
+    " train_end_ts timestamp_ntz, params map<string, double>"
 )
-_IS_LOADABLE = "(is_current AND (size(ranges) > 0 OR size(nodes.node) > 0 OR size(linear) > 0)) IS TRUE"
+_HAS_CONTENT = """if(artifact_kind = 'scaler', size(ranges) > 0,
+    size(nodes.node) > 0 OR size(linear) > 0 OR kind IS NOT NULL) IS TRUE"""
 
 
 class Models(NamedTuple):
-    """The current loadable models: their `names` (`plant_id`, `model_name`) and the `rows` with their content."""
+    """The current models: all that were `saved`, with whether each is `loadable`, and the `rows` of those that are.
 
-    names: Lookup
+    `use_further` tells whether any has learned from a plant's further columns.
+    """
+
+    saved: Lookup
     rows: DataFrame
+    use_further: bool = False
+
+    @property
+    def names(self) -> Lookup:
+        """`plant_id` and `model_name` of the loadable models."""
+        return self.saved.where("loadable").select(*MODEL_KEY)
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `further` columns, if a model needs any."""
+        return with_further(rows) if self.use_further else rows
+
+    def faults(self, rows: DataFrame, features: Sequence[str]) -> Lookup:
+        """Each saved model with the `fault`, or null, that keeps it from scoring rows with those features."""
+        saved, supplied = self.saved, f"array({literals(features)})"
+        if self.use_further:
+            titles = with_further(rows).selectExpr("plant_id", "explode(map_keys(further)) AS title")
+            columns = summarize(titles, ["plant_id"], f"collect_set('{COLUMN_PREFIX}' || title) AS own_features")
+            saved = Lookup.of(saved.table.join(columns, "plant_id", "left"))
+            supplied += " || coalesce(own_features, array())"
+        return saved.select(
+            *MODEL_KEY,
+            f"""CASE WHEN NOT loadable THEN 'unloadable_model'
+                WHEN kind NOT IN ({literals(["", *CUSTOM_KINDS])}) THEN 'unknown_kind'
+                WHEN size(array_except(features, {supplied})) > 0 THEN 'missing_feature' END AS fault""",
+        )
 
 
 class Artifacts(NamedTuple):
-    """The current loadable scalers and models."""
+    """The current loadable scalers, and the current models."""
 
     scalers: Lookup
     models: Models
@@ -53,13 +85,11 @@ def current_scalers(saves: DataFrame) -> Lookup:
 
 def current_models(saves: DataFrame) -> Models:
     """From a log of model saves. The winners are found by their ids alone, so the nodes are not shuffled."""
-    heads = saves.selectExpr("* EXCEPT (nodes)", "size(nodes.node) > 0 AS loadable")
-    latest = Lookup.of(latest_rows(heads, ["plant_id", "model_name"], ["saved_at", "model_id"]).where("loadable"))
-    rows = latest.select("model_id").attach(saves, ["model_id"], "left_semi")
-    return Models(
-        latest.select("plant_id", "model_name"),
-        rows.selectExpr("plant_id", "model_name", "nodes", f"CAST(NULL AS {LINEAR_TYPE}) AS linear"),
-    )
+    heads = saves.selectExpr("* EXCEPT (nodes)", "(size(nodes.node) > 0) IS TRUE AS loadable")
+    latest = Lookup.of(latest_rows(heads, MODEL_KEY, ["saved_at", "model_id"]))
+    rows = latest.where("loadable").select("model_id").attach(saves, ["model_id"], "left_semi")
+    standard = ("string(NULL) AS kind", "CAST(NULL AS array<string>) AS features")
+    return Models(latest.select(*MODEL_KEY, "loadable", *standard), conform(rows, _MODEL_ROWS))
 
 
 def _as_saves(scalers: DataFrame | None, models: DataFrame | None) -> DataFrame:
@@ -68,66 +98,102 @@ def _as_saves(scalers: DataFrame | None, models: DataFrame | None) -> DataFrame:
         saves.append(scalers.selectExpr("*", "'scaler' AS artifact_kind", f"'{SCALER_NAME}' AS model_name"))
     if models is not None:
         saves.append(models.selectExpr("*", "'model' AS artifact_kind"))
-    return union_all(saves).selectExpr("*", "true AS is_current")
-
-
-def _keep_winners(rows: DataFrame, precedence: str) -> DataFrame:
-    """Keep the content of each artifact's winning save. Of the other saves only the time and id remain."""
-    ranked = rows.selectExpr("*", f"struct(is_current, {precedence}) AS standing")
-    ranked = Lookup.of(summarize(ranked, _ARTIFACT, "max(standing) AS winner")).attach(ranked, _ARTIFACT)
-    overwritten = ranked.where("saved_at != winner.saved_at OR save_id != winner.save_id")
-    return union_all(
-        [
-            ranked.where("standing = winner").drop("standing", "winner"),
-            overwritten.selectExpr(*_SAVE, "false AS is_current").distinct(),
-        ]
+    return union_all(saves)
+
+
+def _current_saves(stored: DataFrame, *figures: str) -> DataFrame:
+    """Each artifact's winning save, with `loadable`, `n_saves` and further aggregates of its rows.
+
+    The latest wins, of those that were not stored before the last one that `overrides`.
+    """
+    artifact = f"PARTITION BY {', '.join(_ARTIFACT)}"
+    standing = "is_overridden, saved_at DESC, save_id DESC, revision DESC"
+    return (
+        summarize(stored, [*_SAVE, "overrides"], f"bool_or({_HAS_CONTENT}) AS loadable", *figures)
+        .selectExpr(
+            "*",
+            f"revision < max(if(overrides, revision, '')) OVER ({artifact}) AS is_overridden",
+            f"bigint(size(collect_set(struct(saved_at, save_id)) OVER ({artifact}))) AS n_saves",
+        )
+        .selectExpr("*", f"row_number() OVER ({artifact} ORDER BY {standing}) AS place")
+        .where("place = 1")
     )
 
 
 class ModelStore:
-    """Scalers and models in one Parquet table, in `n_buckets` partitions by plant.
+    """Scalers and models as a log of Parquet folders, with one writer at a time.
 
-    A plant's artifacts share a partition, so those saved in one call are replaced together or not at all.
+    A save adds one folder and touches no other, so it costs only what it stores. It counts once its marker exists,
+    so artifacts that are saved in one call appear together or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
-        self._n_buckets = n_buckets
-        self._table = UpsertTable(spark, path, _SCHEMA, by_hash("plant_id", n_buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _revisions(self) -> list[str]:
+        return storage.names_in(self.spark, f"{self.path}/committed")
+
+    def _stored(self) -> DataFrame:
+        # Stores of version 0.1 have a folder per bucket of plants, whose rows count as the oldest revision.
+        buckets = [name for name in storage.names_in(self.spark, self.path) if name.startswith("part=")]
+        folders = [f"{self.path}/{name}" for name in (*buckets, *(f"revisions/{name}" for name in self._revisions()))]
+        reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true")
+        stored = reader.parquet(*folders) if folders else no_rows(self.spark, _SCHEMA)
+        return with_columns(stored, {"revision": "coalesce(revision, '')"})
+
+    def _append(self, saves: DataFrame, **stamps: str) -> None:
+        revision = f"{len(self._revisions()):09}-{uuid.uuid4().hex[:8]}"
+        rows = conform(with_columns(saves, {**stamps, "revision": f"'{revision}'"}), _SCHEMA)
+        rows.sortWithinPartitions("plant_id").write.parquet(f"{self.path}/revisions/{revision}")
+        storage.write_marker(self.spark, f"{self.path}/committed/{revision}")
 
     def save(self, scalers: DataFrame | None = None, models: DataFrame | None = None) -> None:
-        """Store artifacts in place of those with the same names, and leave all others as they are."""
+        """Store artifacts in place of those with the same names, and leave all others as they are.
+
+        A model that comes with its own `ranges` is always scaled with those, whatever becomes of its plant's scaler.
+        """
         now = datetime.now(UTC).replace(tzinfo=None)
-        stamped = _as_saves(scalers, models).selectExpr("*", f"TIMESTAMP_NTZ '{now}' AS saved_at", "0L AS save_id")
-        saves = conform(stamped, _SCHEMA)
-        if self._table.is_new:
-            self._table.overwrite_partitions(saves)
-        else:
-            self._table.merge(saves, lambda rows: _keep_winners(rows, "is_change, saved_at, save_id"))
+        self._append(_as_saves(scalers, models), saved_at=f"TIMESTAMP_NTZ '{now}'", save_id="0L", overrides="true")
+
+    def save_trained(self, scalers: DataFrame, models: DataFrame) -> None:
+        """Like `save`, but other models that rely on a replaced scaler are saved again with its old ranges."""
+        if storage.exists(self.spark, self.path):
+            stored = self.load_all()
+            replaced = stored.scalers.within(Lookup.of(scalers.select("plant_id")), ["plant_id"])
+            reliant = replaced.attach(stored.models.rows.where("ranges IS NULL").drop("ranges"), ["plant_id"])
+            retrained = Lookup.of(models.select(*MODEL_KEY).distinct())
+            models = union_all([models, retrained.attach(reliant, MODEL_KEY, "left_anti")])
+        self.save(scalers, models)
 
     def apply_saves(self, scaler_saves: DataFrame, model_saves: DataFrame) -> None:
         """Take in logs of dated saves. The latest wins, in whatever order and however often they are applied."""
-        saves = _as_saves(
-            scaler_saves.withColumnRenamed("scaler_id", "save_id"), model_saves.withColumnRenamed("model_id", "save_id")
-        )
-        self._table.merge(conform(saves, _SCHEMA), lambda rows: _keep_winners(rows, "saved_at, save_id, is_change"))
+        scalers = scaler_saves.withColumnRenamed("scaler_id", "save_id")
+        self._append(_as_saves(scalers, model_saves.withColumnRenamed("model_id", "save_id")))
+
+    def compact_into(self, path: str) -> "ModelStore":
+        """A new store that holds only the current saves. This one is left as it is."""
+        stored, compacted = self._stored(), ModelStore(self.spark, path)
+        compacted._append(Lookup.of(_current_saves(stored).select(*_SAVE)).attach(stored, _SAVE, "left_semi"))
+        return compacted
 
     def catalog(self) -> DataFrame:
         """One row per artifact, in name order. `artifact_name` is only a label, and need not be unique."""
-        has_trees = "is_current AND size(nodes.node) > 0"
-        return summarize(
-            self._table.read(),
-            [*_ARTIFACT, "plant_id || '_' || replace(lower(model_name), ' ', '_') AS artifact_name"],
-            "count_if(NOT is_current) + 1 AS n_saves",
-            "max(if(is_current, saved_at, NULL)) AS saved_at",
-            f"bool_or({_IS_LOADABLE}) AS loadable",
-            f"int(sum(if({has_trees}, size(array_distinct(nodes.tree)), NULL))) AS n_trees",
-            f"int(sum(if({has_trees}, size(nodes.node), NULL))) AS n_nodes",
-        ).orderBy("artifact_name", *_ARTIFACT)
+        sizes = (
+            f"int(sum(if(size(nodes.node) > 0, size({items}), NULL))) AS {name}"
+            for name, items in (("n_trees", "array_distinct(nodes.tree)"), ("n_nodes", "nodes.node"))
+        )
+        label = "plant_id || '_' || replace(lower(model_name), ' ', '_') AS artifact_name"
+        return (
+            _current_saves(self._stored(), *sizes)
+            .selectExpr(*_ARTIFACT, label, "n_saves", "saved_at", "loadable", "n_trees", "n_nodes")
+            .orderBy("artifact_name", *_ARTIFACT)
+        )
 
     def _artifact(self, plant_id: str, model_name: str | None) -> DataFrame:
         kind, name = ("scaler", SCALER_NAME) if model_name is None else ("model", model_name)
         named = f"plant_id = {literal(plant_id)} AND artifact_kind = '{kind}' AND model_name = {literal(name)}"
-        return self._table.read([by_hash(literal(plant_id), self._n_buckets)]).where(f"{named} AND {_IS_LOADABLE}")
+        own = self._stored().where(named)
+        return own.join(_current_saves(own).where("loadable").select(*_SAVE), _SAVE, "left_semi")
 
     def exists(self, plant_id: str, model_name: str | None = None) -> bool:
         """Whether a plant's model, or without a name its scaler, can be loaded."""
@@ -140,15 +206,21 @@ class ModelStore:
         return self._artifact(plant_id, model_name)
 
     def load_all(self) -> Artifacts:
-        """Every current loadable artifact. Load again after a save, which replaces the files behind the models."""
-        stored = self._table.read().where(_IS_LOADABLE)
-        models = stored.where("artifact_kind = 'model'").selectExpr("plant_id", "model_name", "nodes", "linear")
-        scalers, names = run_together(
-            self._table.spark,
-            lambda: Lookup.of(stored.where("artifact_kind = 'scaler'").selectExpr("plant_id", "ranges")),
-            lambda: Lookup.of(models.selectExpr("plant_id", "model_name").distinct()),
+        """Every current artifact. Later saves do not change what was loaded."""
+        stored = self._stored()
+        current, measured = Lookup.measured(
+            _current_saves(stored, "first(kind) AS kind", "first(features) AS features"),
+            f"count_if(exists(features, name -> startswith(name, '{COLUMN_PREFIX}'))) AS n_further",
         )
-        return Artifacts(scalers, Models(names, models))
+
+        def content(kind: str) -> DataFrame:
+            of_kind = f"artifact_kind = '{kind}'"
+            wanted = current.where(f"loadable AND {of_kind}").select(*_SAVE)
+            return wanted.attach(stored.where(of_kind), _SAVE, "left_semi")
+
+        saved = current.where("artifact_kind = 'model'").select(*MODEL_KEY, "loadable", "kind", "features")
+        models = Models(saved, conform(content("model"), _MODEL_ROWS), measured["n_further"] > 0)
+        return Artifacts(Lookup.of(content("scaler").select("plant_id", "ranges")), models)
 
 
 def load_artifacts(spark: SparkSession, location: str) -> Artifacts:

@@ -191,12 +191,12 @@ class MatchedHours:
         )
 
 
-def joined_rows(solar: DataFrame, hours: DataFrame, readings: DataFrame) -> DataFrame:
+def joined_rows(solar: DataFrame, hours: DataFrame, readings: DataFrame, *also: str) -> DataFrame:
     """The rows behind `MatchedHours.chosen`: each generation row with each reading, as often as it was joined."""
     weather = hours.selectExpr("plant_id", *STATION_HOUR, "n_copies").join(
         readings.selectExpr(*STATION_HOUR, *PREPARED_MEASURES), STATION_HOUR, "left"
     )
-    columns = ("row_id", "plant_id", "ts", "station_id", "generation", *PREPARED_MEASURES)
+    columns = ("row_id", "plant_id", "ts", "station_id", "generation", *PREPARED_MEASURES, *also)
     return (
         solar.join(weather, ["plant_id", "ts"])
         .selectExpr(*columns, "explode(sequence(1L, n_copies)) AS copy_no")

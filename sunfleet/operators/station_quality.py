@@ -88,15 +88,11 @@ def zero_ratios(judged: DataFrame) -> DataFrame:
     )
 
 
-def choose_station(judged: DataFrame, max_zero_ratio: float = MAX_ZERO_RATIO) -> DataFrame:
-    """Each plant's nearest candidate whose `worst_ratio` is within the limit, even if a farther one is cleaner."""
-    return (
-        judged.selectExpr("* EXCEPT (zero_days, worst_days)", "worst_days / total_days AS worst_ratio")
-        .where(f"worst_ratio <= {max_zero_ratio}D")
-        .selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY station_rank) AS place")
-        .where("place = 1")
-        .drop("place")
-    )
+def mark_choice(judged: DataFrame, max_zero_ratio: float = MAX_ZERO_RATIO) -> DataFrame:
+    """Add `worst_ratio`, and `is_chosen` for each plant's nearest candidate within the limit."""
+    nearest = f"min(if(worst_ratio <= {max_zero_ratio}D, station_rank, NULL)) OVER (PARTITION BY plant_id)"
+    rated = judged.selectExpr("*", "worst_days / total_days AS worst_ratio")
+    return rated.selectExpr("*", f"station_rank <=> {nearest} AS is_chosen")
 
 
 def threshold_sweep(judged: DataFrame, percents: Sequence[int] = (0, 10, 25, 50, 75, 90)) -> DataFrame:

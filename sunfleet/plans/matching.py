@@ -146,21 +146,22 @@ class FleetMatch:
     @cached_property
     def judged(self) -> Lookup:
         """The candidates of the plants that have joined hours, with their days without a signal."""
-        return Lookup.of(station_quality.judge_candidates(self.candidates, self._matches, self.readings))
+        judged = station_quality.judge_candidates(self.candidates, self._matches, self.readings)
+        return Lookup.of(station_quality.mark_choice(judged, self.options.max_zero_ratio))
 
-    @cached_property
+    @property
     def choice(self) -> Lookup:
         """One row per plant that gets a station."""
-        return Lookup.of(station_quality.choose_station(self.judged.table, self.options.max_zero_ratio))
+        return self.judged.where("is_chosen")
 
     @cached_property
     def hours(self) -> DataFrame:
         """The joined hours of the plants that get a station, with the number of rows that each stands for."""
         return self._matches.chosen(self.choice)
 
-    def datasets(self) -> DataFrame:
+    def datasets(self, *also: str) -> DataFrame:
         """Each plant's hourly dataset: its generation with its chosen station's weather, repeats included."""
-        return alignment.joined_rows(self.solar, self.hours, self.readings)
+        return alignment.joined_rows(self.solar, self.hours, self.readings, *also)
 
     def summary(self) -> DataFrame:
         """Per dataset: its station, size and period, and how many of its days have no or zero generation."""

@@ -1,20 +1,21 @@
 """The training job: per plant validate, clean, split by time, scale, tune each family, test and store.
 
 Under its results folder it writes the CSV reports ``training_results``, ``top_features`` and ``skipped_plants``,
-and ``fold_scores`` as Parquet.
+and ``fold_scores`` as Parquet. From CSV files it also writes ``rejected_files``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import FEATURES, MIN_TRAINING_ROWS, MODEL_KEY
-from sunfleet.functions import literals
+from sunfleet import storage
+from sunfleet.columns import FEATURES, MIN_TRAINING_ROWS, MODEL_KEY, UNUSED_VALUES
 from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.forests import DecisionTree, RandomForest
+from sunfleet.models.further import with_further
 from sunfleet.models.importance import top_features
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
@@ -25,19 +26,25 @@ from sunfleet.operators.relational import summarize, union_all
 from sunfleet.operators.splits import N_FOLDS, TimeSplit
 from sunfleet.operators.steps import RowStep
 from sunfleet.session import run_together
-from sunfleet.sinks.csv import write_csv, write_report
-from sunfleet.sources.history import read_history
+from sunfleet.sinks.csv import read_csv, write_csv, write_report
+from sunfleet.sources.history import open_history
 from sunfleet.workspace import materialize
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """Which families are trained, on which folds and features, and how many usable rows a plant needs."""
+    """Which families are trained, on which folds and features, and how many usable rows a plant needs.
+
+    With `further_columns`, each plant also learns from the other numeric columns of its input, except for the
+    `dropped_columns`. These are standard names such as ``wind_speed``, or the titles of a file's own columns.
+    """
 
     families: Sequence[ModelFamily] = field(default_factory=lambda: (DecisionTree(), RandomForest()))
     split: TimeSplit = TimeSplit(n_folds=N_FOLDS)
     min_rows: int = MIN_TRAINING_ROWS
     extra_features: ExtraFeatures = field(default_factory=dict)
+    further_columns: bool = False
+    dropped_columns: Sequence[str] = UNUSED_VALUES
 
 
 def check_plants(history: DataFrame, options: TrainingOptions) -> Lookup:
@@ -53,21 +60,29 @@ def start_search(
     rows = eligible.attach(history, ["plant_id"], "left_semi")
     extras = options.extra_features
     steps = Pipeline(stages=[RowStep(extras)]) if extras else None
-    data = TrainingData.build(working_copy(rows), options.split, steps=steps, features=[*FEATURES, *extras])
+    also = [name for name in UNUSED_VALUES if extras and name in rows.columns]
+    if options.further_columns:
+        rows, also = with_further(rows, options.dropped_columns), [*also, "further"]
+    data = TrainingData.build(working_copy(rows, *also), options.split, steps=steps, features=[*FEATURES, *extras])
     return ModelSearch(data, options.families, refit_all)
 
 
 def store_winners(search: ModelSearch, store: ModelStore) -> None:
     """Save each trained plant's scaler together with its best model of each family."""
-    features = f"array({literals(search.data.features)}) AS features"
-    store.save(search.scalers, search.models.selectExpr("*", features))
+    store.save_trained(*search.data.for_store(search.scalers, search.models))
 
 
-def _train(
-    history: DataFrame, verdicts: Lookup, store: ModelStore, results_dir: str, options: TrainingOptions
+def train_eligible(
+    history: DataFrame,
+    verdicts: Lookup,
+    store: ModelStore,
+    results_dir: str,
+    options: TrainingOptions,
+    kept: Lookup | None = None,
 ) -> DataFrame:
-    search = start_search(history, verdicts, options)
-    models = search.models
+    """`train` for the verdicts of `check_plants`. The reports keep their earlier rows about the `kept` plants."""
+    spark, search = history.sparkSession, start_search(history, verdicts, options)
+    scalers, models = search.data.for_store(search.scalers, search.models)
     skipped = union_all(
         [
             verdicts.table.where("status != 'eligible'").selectExpr("plant_id", "status AS reason"),
@@ -75,36 +90,50 @@ def _train(
         ]
     )
 
+    def with_earlier(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{results_dir}/{name}"
+        if kept is None or not storage.exists(spark, path):
+            return rows
+        is_csv = name != "fold_scores"
+        earlier = read_csv(spark, path, rows.schema) if is_csv else spark.read.schema(rows.schema).parquet(path)
+        return materialize(rows.unionByName(kept.attach(earlier, ["plant_id"], "left_semi")))
+
     def report() -> DataFrame:
+        widths = replace(search.data.scalers, table=scalers).select("plant_id", "size(ranges) AS n_features")
         results = materialize(
-            search.test_scores().selectExpr(
+            widths.attach(search.test_scores(), ["plant_id"]).selectExpr(
                 "plant_id",
                 "model_name",
                 "n_train + n_test AS n_samples",
-                f"{len(search.data.features)} AS n_features",
+                "n_features",
                 *(f"int(params['{name}']) AS {name}" for name in ("max_depth", "n_trees")),
                 "r2",
                 "rmse",
             )
         )
-        write_report(results, results_dir, "training_results", MODEL_KEY)
+        write_report(with_earlier(results, "training_results"), results_dir, "training_results", MODEL_KEY)
         return results
 
-    writes = [
-        lambda: store_winners(search, store),
-        lambda: write_csv(top_features(models, features=search.data.features), results_dir, "top_features"),
+    def write_fold_scores() -> None:
+        if options.split.n_folds:
+            scores = with_earlier(search.fold_scores, "fold_scores")
+            scores.write.mode("overwrite").parquet(f"{results_dir}/fold_scores")
+
+    return run_together(
+        spark,
+        report,
+        write_fold_scores,
+        lambda: store.save_trained(scalers, models),
+        lambda: write_csv(with_earlier(top_features(models), "top_features"), results_dir, "top_features"),
         lambda: write_csv(skipped, results_dir, "skipped_plants"),
-    ]
-    if options.split.n_folds:
-        writes.append(lambda: search.fold_scores.write.mode("overwrite").parquet(f"{results_dir}/fold_scores"))
-    return run_together(history.sparkSession, report, *writes)[0]
+    )[0]
 
 
 def train(
     history: DataFrame, store: ModelStore, results_dir: str, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
     """Train all eligible plants, and return each model's chosen size and its accuracy on the test rows."""
-    return _train(history, check_plants(history, options), store, results_dir, options)
+    return train_eligible(history, check_plants(history, options), store, results_dir, options)
 
 
 def train_incomplete(
@@ -112,7 +141,7 @@ def train_incomplete(
 ) -> Lookup:
     """Train only the eligible plants that lack a loadable scaler or model, as after a run that stopped.
 
-    Returns each eligible plant with its `outcome`: kept or trained.
+    Returns each eligible plant with its `outcome`: kept or trained. The reports cover the plants of both runs.
     """
     verdicts, stored = run_together(history.sparkSession, lambda: check_plants(history, options), store.load_all)
     names = stored.models.names.within(stored.scalers, ["plant_id"]).table
@@ -122,7 +151,8 @@ def train_incomplete(
             "plant_id", "status", f"if(n_models = {len(options.families)}, 'kept', 'trained') AS outcome"
         )
     )
-    _train(history, outcomes.where("status != 'eligible' OR outcome = 'trained'"), store, results_dir, options)
+    is_kept = "status = 'eligible' AND outcome = 'kept'"
+    train_eligible(history, outcomes.where(f"NOT ({is_kept})"), store, results_dir, options, outcomes.where(is_kept))
     return outcomes.where("status = 'eligible'").select("plant_id", "outcome")
 
 
@@ -135,5 +165,7 @@ def run_training(
     input_format: str = "parquet",
 ) -> DataFrame:
     """`train`, from and to locations."""
-    history = read_history(spark, history_location, input_format)
+    history, files = open_history(spark, history_location, input_format)
+    if files:
+        write_csv(files.rejected(), results_dir, "rejected_files")
     return train(history, ModelStore(spark, store_path), results_dir, options)

@@ -2,24 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunfleet.columns import HISTORY_VALUES
 from sunfleet.operators import clock, components, sites, station_quality
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.plans import preparation
 from sunfleet.plans.matching import FleetInputs, FleetMatch, MatchOptions, find_candidates
 from sunfleet.queries.ingest import PERIOD_AND_TOTAL, parse_generation_cells
-from sunfleet.sources.tables import read_table, read_table_spread, table_path
+from sunfleet.sources.history import read_history
+from sunfleet.sources.tables import read_table, table_path
 from sunfleet.workspace import materialize, new_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> FleetInputs:
     return FleetInputs.landed(
-        read_table_spread(spark, data_dir, "generation_cells", "plant_id", "day_text"),
+        read_table(spark, data_dir, "generation_cells"),
         read_table(spark, data_dir, "station_headers"),
         read_table(spark, data_dir, "weather_readings"),
     )
 
 
+def delivery_locations(data_dir: str) -> tuple[str, str]:
+    """Where the delivered workbooks and station files are."""
+    return table_path(data_dir, "generation_books"), table_path(data_dir, "station_files")
+
+
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.parse_headers(read_table(spark, data_dir, "station_headers"))
 
@@ -36,8 +43,14 @@ def prepare_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_fleet_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job on the delivered workbooks and station files."""
-    workbooks, stations = table_path(data_dir, "generation_books"), table_path(data_dir, "station_files")
-    return preparation.prepare_from_files(spark, workbooks, stations, new_folder(spark, "prepared"))
+    return preparation.prepare_from_files(spark, *delivery_locations(data_dir), new_folder(spark, "prepared"))
+
+
+def prepared_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the delivered files as one CSV file per plant, and return the rows as training would load them."""
+    output_dir = new_folder(spark, "prepared")
+    preparation.prepare_from_files(spark, *delivery_locations(data_dir), output_dir, output_format="csv")
+    return read_history(spark, f"{output_dir}/full", "csv").selectExpr("plant_id", "ts", *HISTORY_VALUES)
 
 
 def prepare_fleet_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +157,7 @@ def station_quality_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's nearest station none of whose sensors is silent on more than three quarters of the days."""
-    choice = station_quality.choose_station(FleetMatch(_inputs(spark, data_dir)).judged.table)
+    choice = FleetMatch(_inputs(spark, data_dir)).choice.table
     return choice.selectExpr("plant_id", "station_id", "station_rank", "distance_km", "worst_ratio")
 
 
@@ -165,6 +178,12 @@ def skipped_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     return FleetMatch(_inputs(spark, data_dir)).skipped()
 
 
+def skipped_plants_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each solar plant of the delivered workbooks that gets no dataset was skipped."""
+    delivery = preparation.open_delivery(spark, *delivery_locations(data_dir), new_folder(spark, "prepared"))
+    return FleetMatch(FleetInputs.delivered(*delivery)).skipped()
+
+
 def preparation_hour_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which step of the preparation each plant loses its hours."""
     return FleetMatch(_inputs(spark, data_dir)).hour_losses()

@@ -42,6 +42,12 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.run_evaluation(spark, history, data_dir, new_folder(spark, "evaluation"))
 
 
+def evaluate_from_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the evaluation job on the plants' CSV files: every stored model gets its errors, or the reason for none."""
+    files, results_dir = table_path(data_dir, "history_files"), new_folder(spark, "evaluation")
+    return evaluation.evaluate_locations(spark, files, data_dir, results_dir, input_format="csv").outcomes
+
+
 def metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's stored models, ranked on every test metric."""
     return compare_models(_evaluation(spark, data_dir).scores)

@@ -2,25 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import FOREST_MODEL, MIN_TRAINING_ROWS, TREE_MODEL
+from sunfleet.columns import FOREST_MODEL, MIN_TRAINING_ROWS, MODEL_KEY, TREE_MODEL
 from sunfleet.functions.statistics import accuracy
 from sunfleet.models.boosting import GradientBoosting, learning_curves
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.fleet_forest import FleetForest
 from sunfleet.models.forests import DecisionTree, RandomForest
+from sunfleet.models.importance import further_importance
 from sunfleet.models.level_wise import best_splits, node_depth
+from sunfleet.models.power_curve import PowerCurve
 from sunfleet.models.ridge import Ridge
 from sunfleet.models.scoring import data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.forecasts import hourly_baseline
+from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.operators.splits import N_FOLDS, TimeSplit
 from sunfleet.plans import experiments, training
-from sunfleet.plans.evaluation import evaluate
+from sunfleet.plans.evaluation import evaluate, run_evaluation, write_reports
 from sunfleet.plans.prediction import run_prediction
+from sunfleet.plans.refresh import MergedHistory
+from sunfleet.plans.retraining import retrain_on_delivery
 from sunfleet.queries.history import plant_history, usable_history
+from sunfleet.queries.preparation import delivery_locations
+from sunfleet.sources.history import read_history
 from sunfleet.sources.tables import read_table, table_path
 from sunfleet.workspace import new_folder
 
@@ -48,6 +55,48 @@ def train_fleet_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(spark, table_path(data_dir, "plant_hours"), f"{output_dir}/models", output_dir)
 
 
+def train_from_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job on the plants' whole histories as CSV files."""
+    files, output_dir = table_path(data_dir, "history_files"), new_folder(spark, "training")
+    return training.run_training(spark, files, f"{output_dir}/models", output_dir, input_format="csv")
+
+
+def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train each plant on its file's own further columns too, and show what they add to the stored models."""
+    history = read_history(spark, table_path(data_dir, "history_files"), "csv")
+    store, output_dir = _new_store(spark), new_folder(spark, "training")
+    trained = training.train(history, store, output_dir, training.TrainingOptions(further_columns=True))
+    stored = store.load_all()
+    scores = write_reports(evaluate(history, stored), f"{output_dir}/evaluation").scores
+    return (
+        trained.select(*MODEL_KEY, "n_samples", "n_features")
+        .join(further_importance(stored.models.rows), list(MODEL_KEY))
+        .join(scores.select(*MODEL_KEY, "r2", "rmse"), list(MODEL_KEY))
+    )
+
+
+def raw_files_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered files to the stored history, then retrain and evaluate the plants that they cover."""
+    output_dir = new_folder(spark, "retraining")
+    history, store = MergedHistory(spark, f"{output_dir}/history"), ModelStore(spark, f"{output_dir}/models")
+    history.replace_hours(plant_history(spark, data_dir))
+    plants = retrain_on_delivery(spark, *delivery_locations(data_dir), history, store, output_dir)
+    errors = (f"{name}_rmse" for name in (TREE_MODEL, FOREST_MODEL))
+    return plants.select("plant_id", "n_delivered", "n_rows", "n_usable", "status", "n_test", *errors)
+
+
+def power_curve_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and store a power curve per eligible plant, evaluate it, and predict the new weather rows with it."""
+    search, store = _search(spark, data_dir, PowerCurve()), _new_store(spark)
+    training.store_winners(search, store)
+    run_evaluation(spark, table_path(data_dir, "plant_hours"), store.path, new_folder(spark, "evaluation"))
+    requests, output_dir = table_path(data_dir, "scoring_rows"), new_folder(spark, "prediction")
+    predictions = run_prediction(spark, requests, store.path, output_dir, model_name=PowerCurve.name)
+    best = search.candidates.where("is_best").selectExpr("plant_id", "int(params['n_bands']) AS n_bands", "mean_r2")
+    described = Lookup.of(best).attach(predictions, ["plant_id"])
+    return described.select("row_id", "plant_id", "ts", "n_bands", "mean_r2", "predicted")
+
+
 def train_store_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job, then predict the new weather rows from the store that it wrote."""
     output_dir = new_folder(spark, "training")
@@ -162,10 +211,10 @@ def retrain_on_selected_features(spark: SparkSession, data_dir: str) -> DataFram
 def approx_large_series_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a tree of depth 5 for every plant that has enough rows, whatever their quality or number.
 
-    A plant with over 20,000 training rows is fitted across the cluster, with approximate thresholds.
+    Every plant is fitted across the cluster, with thresholds from 256 quantiles of each kind of weather.
     """
     data = TrainingData.build(plant_history(spark, data_dir), min_rows=MIN_TRAINING_ROWS)
-    search = ModelSearch(data, [DecisionTree(depths=[5], max_rows_in_task=20_000, binned=True)])
+    search = ModelSearch(data, [DecisionTree(depths=[5], binned=True)])
     training.store_winners(search, _new_store(spark))
     return experiments.describe_trees(search)
 

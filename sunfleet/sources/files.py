@@ -2,18 +2,29 @@
 
 A delivery is either a folder of files or an archive of one: a Parquet table, named ``*.parquet``, with a row per
 file. Archives spare the file system millions of small files. The format readers accept both alike.
+
+Spark's own file scans pass over empty files and names that start with ``_`` or ``.``, yet a plant's code may start
+with either. So folders are listed and read by tasks, through Arrow's file systems.
 """
 
+import warnings
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet import storage
-from sunfleet.functions import computed_once
+from sunfleet.functions import computed_once, literal
 from sunfleet.functions.text import cells, lines
-from sunfleet.session import wide_partitions
+from sunfleet.session import ship_package, wide_partitions
 from sunfleet.sources.tables import FILES_SCHEMA, file_stream_reader, stream_parquet
+from sunfleet.workspace import materialize
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_COLUMNS = "file_path string, is_folder boolean, n_bytes bigint"
+_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
 _LINES_PER_BLOCK = 1000
 
 
@@ -25,13 +36,51 @@ def _scan_folder(reader, folder: str) -> DataFrame:
     return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(folder)
 
 
-def _with_empty_files(scan: DataFrame) -> DataFrame:
-    """Spark lists a file of no bytes but gives no row for it. Add those rows, so that the files can be reported."""
-    listing = pa.table({"uri": pa.array(storage.listed_files(scan), pa.string())})
-    listed = scan.sparkSession.createDataFrame(listing).selectExpr(
-        "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path", "X'' AS content"
-    )
-    return scan.select("path", "content").union(listed.join(scan.select("path"), "path", "left_anti"))
+def _tasks_can_reach(location: str) -> bool:
+    try:
+        file_system, path = storage.resolve_in_task(location)
+        if file_system.get_file_info(path).type != FileType.NotFound:
+            return True
+    except (OSError, pa.ArrowException):
+        pass
+    warnings.warn(f"only Spark can read {location}, so empty files and names that start with _ or . are not seen")
+    return False
+
+
+def _open_folders(location: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among some entries by its content."""
+    file_system, root = storage.resolve_in_task(location)
+    for batch in batches:
+        entries = [entry for entry in batch.to_pylist() if not entry["is_folder"]]
+        for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
+            entries += [
+                {"file_path": info.path[len(root) + 1 :], "is_folder": not info.is_file, "n_bytes": info.size}
+                for info in file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
+                if info.is_file or (info.type == FileType.Directory and not recursive)
+            ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+
+
+def _list_folder(spark: SparkSession, location: str) -> DataFrame:
+    """`file_path` and `n_bytes` of all files. One task lists the top level, and many list its sub-folders."""
+    ship_package(spark)
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder", "0L AS n_bytes")
+    top = entries.mapInArrow(partial(_open_folders, location, False), _ENTRY_COLUMNS)
+    dealt = top.repartition(wide_partitions(spark), "file_path")
+    return materialize(dealt.mapInArrow(partial(_open_folders, location, True), _ENTRY_COLUMNS).drop("is_folder"))
+
+
+def _read_listed(location: str, listing: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = storage.resolve_in_task(location)
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                with file_system.open_input_file(f"{root}/{path}") as content:
+                    yield pa.record_batch({"file_path": [path], "file_bytes": [content.read()]})
+
+    ship_package(listing.sparkSession)
+    dealt = listing.select("file_path").repartition(wide_partitions(listing.sparkSession), "file_path")
+    return dealt.mapInArrow(read, "file_path string, file_bytes binary")
 
 
 def _relative_to(folder: str, files: DataFrame) -> DataFrame:
@@ -44,11 +93,25 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     location = storage.require(spark, location)
     if _is_archive(location):
         return spark.read.schema(FILES_SCHEMA).parquet(location).drop("modified_at")
-    return _relative_to(location, _with_empty_files(_scan_folder(spark.read, location)))
+    if not _tasks_can_reach(location):
+        return _relative_to(location, _scan_folder(spark.read, location))
+    if storage.is_folder(spark, location):
+        return _read_listed(location, _list_folder(spark, location))
+    folder, name = location.rsplit("/", 1)
+    return _read_listed(folder, spark.range(1).selectExpr(f"{literal(name)} AS file_path"))
+
+
+def overlooked_files(spark: SparkSession, location: str, known: DataFrame) -> DataFrame | None:
+    """The files of a folder that `stream_files` never gives, except the `known` paths. An archive has none."""
+    location = storage.require(spark, location)
+    if _is_archive(location) or not _tasks_can_reach(location):
+        return None
+    overlooked = _list_folder(spark, location).where("n_bytes = 0 OR file_path RLIKE '(^|/)[_.]'")
+    return _read_listed(location, overlooked.join(known, "file_path", "left_anti"))
 
 
 def stream_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder or archive as they arrive, each one once."""
+    """The files of a folder or archive as they arrive, each one once, except the `overlooked_files`."""
     location = storage.require(spark, location)
     if _is_archive(location):
         return stream_parquet(spark, location, FILES_SCHEMA, files_per_batch).drop("modified_at")

@@ -1,30 +1,46 @@
 """The hourly history as the training, evaluation and prediction jobs take it in."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.sources.files import read_files
 from sunfleet.sources.prepared_files import PreparedFiles
 from sunfleet.sources.tables import read_as
+from sunfleet.workspace import materialize
 
 INPUT_FORMATS = ("parquet", "csv")
 
 
-def _is_csv(input_format: str) -> bool:
+def is_csv(input_format: str) -> bool:
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"unknown input format {input_format!r}; choose from {list(INPUT_FORMATS)}")
     return input_format == "csv"
 
 
-def history_of(files: PreparedFiles) -> DataFrame:
+class History(NamedTuple):
+    """The hourly `rows`, and the prepared `files` that they come from, if they do."""
+
+    rows: DataFrame
+    files: PreparedFiles | None = None
+
+
+def history_of(files: PreparedFiles, other_columns: bool = False) -> DataFrame:
     """The rows of prepared files. The line number serves as `row_id`, which only has to order one plant's rows."""
-    return files.rows().selectExpr("bigint(line_no) AS row_id", "* EXCEPT (file_path, line_no)")
+    return files.rows(other_columns).selectExpr("bigint(line_no) AS row_id", "* EXCEPT (file_path, line_no)")
+
+
+def open_history(spark: SparkSession, location: str, input_format: str = "parquet") -> History:
+    """From a Parquet table, the ``hourly`` output of the preparation job, or prepared CSV files, parsed once."""
+    if is_csv(input_format):
+        files = PreparedFiles(read_files(spark, location))
+        return History(materialize(history_of(files, other_columns=True)), files)
+    return History(read_as(spark, location, "plant_hours"))
 
 
 def read_history(spark: SparkSession, location: str, input_format: str = "parquet") -> DataFrame:
-    """From a Parquet table, the ``hourly`` output of the preparation job, or prepared CSV files."""
-    if _is_csv(input_format):
-        return history_of(PreparedFiles(read_files(spark, location)))
-    return read_as(spark, location, "plant_hours")
+    """The rows of `open_history`."""
+    return open_history(spark, location, input_format).rows
 
 
 def read_requests(
@@ -34,8 +50,8 @@ def read_requests(
 
     A `plant_id` picks that plant's rows from a Parquet table, and makes all CSV files that plant's.
     """
-    if _is_csv(input_format):
-        rows = PreparedFiles(read_files(spark, location), plant_id).rows()
+    if is_csv(input_format):
+        rows = PreparedFiles(read_files(spark, location), plant_id).rows(other_columns=True)
         return rows.selectExpr("*", "bigint(line_no) AS row_id", "file_path AS batch_id", "string(NULL) AS model_name")
     rows = read_as(spark, location, "scoring_rows")
     return rows if plant_id is None else rows.where(rows.plant_id == plant_id)

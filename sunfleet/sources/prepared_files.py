@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sunfleet.columns import HISTORY_VALUES
-from sunfleet.functions import literal
+from sunfleet.functions import literal, literals
 from sunfleet.functions.text import cells, lines, number
 from sunfleet.functions.times import full_timestamp
 from sunfleet.sources.files import delimited_lines
@@ -32,6 +32,13 @@ LONG_TITLES = {
 }
 
 _SEPARATOR = ","
+_KNOWN_TITLES = ["", *(titles[name] for titles in (LONG_TITLES, SHORT_TITLES) for name in HISTORY_VALUES)]
+_ENCODED = "encoded-"
+
+
+def encoded_file_name(plant_id: str) -> str:
+    """SQL for the file of a plant whose code no file name can hold. Its first title is that code in hexadecimal."""
+    return f"'{_ENCODED}' || sha2({plant_id}, 256) || '{FILE_ENDING}'"
 
 
 def _position(name: str) -> str:
@@ -62,7 +69,10 @@ class PreparedFiles:
     """
 
     def __init__(self, files: DataFrame, plant_id: str | None = None):
-        from_name = f"""CASE WHEN endswith(file_path, '{FILE_ENDING}') AND NOT contains(file_path, '/')
+        in_header = f"string(unhex(substring_index(string(file_bytes), '{_SEPARATOR}', 1)))"
+        from_name = f"""CASE
+            WHEN startswith(file_path, '{_ENCODED}') AND file_path = {encoded_file_name(in_header)} THEN {in_header}
+            WHEN endswith(file_path, '{FILE_ENDING}') AND NOT contains(file_path, '/')
             THEN left(file_path, length(file_path) - {len(FILE_ENDING)}) END"""
         self._files = files.selectExpr(
             "file_path",
@@ -80,11 +90,22 @@ class PreparedFiles:
             self._files.where("reason IS NULL")
             .selectExpr("file_path", "plant_id", "text", f"{lines('text', 2)}[0] AS header")
             .selectExpr("*", f"{header} AS all_titles", "slice(all_titles, 2, size(all_titles)) AS titles")
-            .selectExpr("file_path", "plant_id", "text", *positions)
+            .selectExpr(
+                "file_path",
+                "plant_id",
+                "text",
+                *positions,
+                f"array_except(titles, array({literals(_KNOWN_TITLES)})) AS other_titles",
+                "transform(other_titles, title -> int(array_position(titles, title))) AS others_at",
+            )
         )
 
-    def rows(self) -> DataFrame:
-        """One typed row per line that starts with a timestamp, named by `file_path`, `plant_id` and `line_no`."""
+    def rows(self, other_columns: bool = False) -> DataFrame:
+        """One typed row per line that starts with a timestamp, named by `file_path`, `plant_id` and `line_no`.
+
+        If asked for, `other_columns` maps the titles of any further named columns to their numbers.
+        """
+        others = f"transform(others_at, place -> {number('get(cells, place)')})"
         return (
             delimited_lines(self._bound(), _SEPARATOR, first_line=2)
             .selectExpr(
@@ -93,6 +114,7 @@ class PreparedFiles:
                 "line_no",
                 f"{full_timestamp('cells[0]')} AS ts",
                 *(f"{number(f'get(cells, {name}_at)')} AS {name}" for name in HISTORY_VALUES),
+                *([f"map_from_arrays(other_titles, {others}) AS other_columns"] if other_columns else []),
             )
             .where("ts IS NOT NULL")
         )

@@ -33,6 +33,11 @@ MEASURE_TITLES = {
     "wind_direction": "VENTO, DIREÇÃO HORARIA (gr) (° (gr))",
 }
 
+HEADS_SCHEMA = (
+    "file_path string, folder_year int, station_id string, titles array<string>, lat double, lon double,"
+    " has_site boolean, has_readings boolean, fault string"
+)
+
 _SEPARATOR = ";"
 _PATH = r"^\d{4}/[^/]+\.(csv|CSV)\z"
 _STATION_YEAR = ["station_id", "folder_year"]
@@ -80,11 +85,14 @@ def _describe(files: DataFrame) -> DataFrame:
 
 
 class StationFiles:
-    """The headers, readings and faults of a delivery of station files."""
+    """The headers, readings and faults of a delivery of station files.
+
+    All but the readings follow from the files' `heads`, which may be given if they were kept from an earlier look.
+    """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame | None, heads: DataFrame | None = None):
         self._files = files
-        self.heads = Lookup.of(_describe(files))
+        self.heads = Lookup.of(_describe(files) if heads is None else heads)
 
     def headers(self) -> DataFrame:
         """The station id and coordinates of every file with a usable head."""

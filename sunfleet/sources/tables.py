@@ -6,7 +6,6 @@ from pyspark.sql.types import DoubleType
 
 from sunfleet import storage
 from sunfleet.columns import HISTORY_VALUES, MODEL_MEASURES, PREPARED_MEASURES, STATION_MEASURES
-from sunfleet.session import task_slots
 
 
 def doubles(names: tuple[str, ...]) -> str:
@@ -76,17 +75,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, table), table)
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, table: str, *keys: str) -> DataFrame:
-    """`read_table` ahead of costly work on each row.
-
-    Spark scans up to 4 MB in a single task, and that can be millions of well compressed rows. So a table that is
-    too small to fill the task slots, yet worth a shuffle, is dealt out by the keys.
-    """
-    rows, slots = read_table(spark, data_dir, table), task_slots(spark)
-    megabytes = storage.size(spark, table_path(data_dir, table)) / 2**20
-    return rows.repartition(slots, *keys) if 0.25 < megabytes < 2 * slots else rows
-
-
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a file stream ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")

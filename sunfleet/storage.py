@@ -1,6 +1,9 @@
 """Path operations on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -14,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """The fully qualified form of an input path; a missing input is an error."""
     file_system, location = resolve(spark, path)
@@ -22,16 +30,20 @@ def require(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def resolve_in_task(qualified: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a result of `require`, and the path in Arrow's form. It needs no session."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", qualified, re.DOTALL).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return file_system, root.rstrip("/") + path
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs that Spark has listed for a scan. ``DataFrame.inputFiles`` would fetch them one call at a time."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder, such as one of markers. A missing folder has none."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

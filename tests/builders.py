@@ -1,5 +1,6 @@
 """Small inputs that the tests make up: tables, workbooks and station files."""
 
+import csv
 import io
 import math
 import random
@@ -13,7 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunfleet.columns import SOLAR_SOURCE
+from sunfleet.columns import MODEL_MEASURES, SOLAR_SOURCE
+from sunfleet.sources.prepared_files import SHORT_TITLES
 from sunfleet.sources.station_files import MEASURE_TITLES
 from sunfleet.sources.tables import FILES_SCHEMA, SCHEMAS, nan_as_null
 from sunfleet.sources.workbooks import SHEET_COLUMNS
@@ -87,6 +89,22 @@ def sunny_hours(plant_id: str, n_rows: int, step_hours: int = 5, peak: float = 3
     return rows
 
 
+def prepared_file(rows: list[dict], titles: dict[str, str] | None = None) -> bytes:
+    """The rows' generation and weather under their short titles, or else the given titles by field."""
+    titles = titles or {name: SHORT_TITLES[name] for name in MODEL_MEASURES}
+    content = io.StringIO()
+    csv.writer(content).writerows([["", *titles.values()], *([row["ts"], *map(row.get, titles)] for row in rows)])
+    return content.getvalue().encode()
+
+
+def delivery(folder: Path, rows: list[dict]) -> tuple[str, str]:
+    """Folders with a workbook of the rows' generation, and with one station that has their weather."""
+    book = workbook([sheet_row(row["plant_id"], row["ts"], row["generation"]) for row in rows])
+    lines = {row["ts"]: reading_line(row["ts"], row["radiation"], row["temperature"], row["humidity"]) for row in rows}
+    stations = write_files(folder / "stations", {"2023/s.csv": station_file("S", lines.values())})
+    return write_files(folder / "books", {"a.xlsx": book}), stations
+
+
 def _cell(address: str, value, strings: list[str] | None) -> str:
     if not isinstance(value, str):
         return f'<c r="{address}"><v>{value}</v></c>'

@@ -210,6 +210,7 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
         "forecast_log": forecast_log(draw, history),
         **{name: file_rows(contents) for name, contents in delivered_files().items()},
     }
+    tables["history_files"] = tables["prepared_files"]
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", SCHEMAS.get(name, FILES_SCHEMA), [] if empty else rows)
     return str(folder)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -55,6 +57,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert actual[name].null_count == expected[name].null_count, f"{name} holds NaN in place of null"
 
 
+def file_times(folder: Path) -> set[tuple[Path, int]]:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("part-*")}
+
+
+def read_report(folder: Path) -> pd.DataFrame:
+    return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))), ignore_index=True)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     selected = frame.selectExpr(*columns) if columns else frame

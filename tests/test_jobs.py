@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from sunfleet.cli import main
@@ -16,26 +15,12 @@ from sunfleet.plans.evaluation import run_evaluation
 from sunfleet.plans.prediction import prepare_and_predict, run_prediction
 from sunfleet.plans.training import TrainingOptions, run_training, train_incomplete
 from sunfleet.sources.history import read_history
-from tests.builders import (
-    hour,
-    numbered,
-    reading_line,
-    sheet_row,
-    station_file,
-    sunny_hours,
-    workbook,
-    write_files,
-    write_table,
-)
-from tests.support import assert_same_rows, rows_of
+from tests.builders import delivery, hour, numbered, sunny_hours, write_table
+from tests.support import assert_same_rows, read_report, rows_of
 
 OPTIONS = TrainingOptions([DecisionTree([2, 6]), RandomForest([2, 6], [1, 5])], min_rows=500)
 
 
-def read_report(folder: Path) -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))), ignore_index=True)
-
-
 @pytest.fixture(scope="module")
 def home(spark, tmp_path_factory) -> Path:
     """A folder with a history, and the store and results of training on it."""
@@ -141,11 +126,7 @@ def test_from_delivered_files_to_predictions_on_the_command_line(spark, tmp_path
         return main([str(argument) for argument in arguments])
 
     rows = sunny_hours("UFV Ç/1", 400)
-    books = write_files(
-        tmp_path / "books", {"a.xlsx": workbook([sheet_row(r["plant_id"], r["ts"], r["generation"]) for r in rows])}
-    )
-    lines = [reading_line(row["ts"], row["radiation"], row["temperature"], row["humidity"]) for row in rows]
-    stations = write_files(tmp_path / "stations", {"2023/s.csv": station_file("S", lines)})
+    books, stations = delivery(tmp_path, rows)
     (tmp_path / "new.csv").write_text(",RADIACAO,TEMPERATURA\n2024-01-05 02:00:00,0,20\n2024-01-05 14:00:00,2000,\n")
     shared = ["--store", tmp_path / "models", "--output", tmp_path / "results"]
     history = ["--input", tmp_path / "prepared/hourly", "--min-rows", 100]

@@ -1,23 +1,27 @@
 """Model families and the search that they share."""
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline
+from pyspark.ml.regression import RandomForestRegressor
 
 from sunfleet.columns import FEATURES
 from sunfleet.models.boosting import GradientBoosting, learning_curves
 from sunfleet.models.cart import grow_forest
 from sunfleet.models.data import TrainingData
-from sunfleet.models.family import InTaskFamily
+from sunfleet.models.family import TASK_KEYS, InTaskFamily
 from sunfleet.models.fleet_forest import FleetForest
 from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.importance import feature_importance, select_features
-from sunfleet.models.model import LinearModel
+from sunfleet.models.model import CustomModel
 from sunfleet.models.ridge import Ridge
 from sunfleet.models.scoring import Scorer, data_scorer
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
+from sunfleet.operators.relational import summarize
 from sunfleet.operators.splits import TimeSplit
 from sunfleet.operators.steps import RowStep
 from sunfleet.plans.experiments import describe_trees, retrain_on_selection
@@ -96,9 +100,10 @@ def nodes_of(search: ModelSearch):
     return search.models.selectExpr("plant_id", "candidate", "inline(nodes)")
 
 
-def test_a_plant_too_large_for_a_task_gets_the_same_forest(folded):
+@pytest.mark.parametrize("limit", [500, 40])
+def test_a_plant_too_large_for_a_task_gets_the_same_forest(folded, limit):
     in_task, across = (
-        ModelSearch(folded, [RandomForest([2, 6], [1, 3], max_rows_in_task=rows)]) for rows in (999, 500)
+        ModelSearch(folded, [RandomForest([2, 6], [1, 3], max_rows_in_task=rows)]) for rows in (999, limit)
     )
     assert_same_rows(across.fold_scores, in_task.fold_scores)
     assert_same_rows(nodes_of(across), nodes_of(in_task))
@@ -149,6 +154,13 @@ def test_scoring_a_hot_plant_in_chunks_changes_nothing(plain):
 
 
 def test_a_users_family_plugs_in_and_its_failure_costs_one_plant(folded):
+    @dataclass
+    class Slope(CustomModel):
+        slope: np.ndarray
+
+        def predict(self, matrix):
+            return self.slope * matrix[0]
+
     class Proportional(InTaskFamily):
         name = "proportional"
         grid = ({"share": 0.5}, {"share": 1.0})
@@ -158,18 +170,25 @@ def test_a_users_family_plugs_in_and_its_failure_costs_one_plant(folded):
             if np.ptp(sample.label) == 0:
                 raise ArithmeticError("nothing to learn")
             slope = params["share"] * sample.label.sum() / sample.matrix[0].sum()
-            return LinearModel(0.0, slope * np.eye(len(sample.matrix))[0])
-
-    search = ModelSearch(folded, [DecisionTree([2]), Proportional()])
-    assert rows_of(search.failures.table) == [
-        ("idle", "ArithmeticError('nothing to learn')"),
-        ("large", "over 500 training rows"),
-    ]
-    assert rows_of(search.test_scores(), "plant_id", "model_name", "params['share']") == [
-        ("no humidity", "decision_tree", None),
-        ("no humidity", "proportional", 1.0),
+            return Slope(np.array([slope]))
+
+    class ProportionalAtAnySize(Proportional):
+        def fit_large(self, data, tasks):
+            rows = data.scaled_training_rows().join(tasks, "plant_id").where("segment <= fold_no")
+            sums = summarize(rows, TASK_KEYS, "sum(generation) / sum(radiation) AS slope")
+            return sums.selectExpr(*TASK_KEYS, *Slope.as_columns(slope=f"array({self.params}['share'] * slope)"))
+
+    with pytest.raises(TypeError, match="fit_large"):
+        Proportional()
+    search = ModelSearch(folded, [DecisionTree([2]), ProportionalAtAnySize()])
+    assert rows_of(search.failures.table) == [("idle", "ArithmeticError('nothing to learn')")]
+    assert rows_of(search.test_scores(), "plant_id", "model_name", "params['share']", "r2 > 0.9") == [
+        ("large", "decision_tree", None, True),
+        ("large", "proportional", 1.0, True),
+        ("no humidity", "decision_tree", None, True),
+        ("no humidity", "proportional", 1.0, True),
     ]
-    assert rows_of(search.scalers, "plant_id") == [("no humidity",)]
+    assert rows_of(search.scalers, "plant_id") == [("large",), ("no humidity",)]
 
 
 def test_no_families_give_no_models(folded):
@@ -250,3 +269,16 @@ def test_the_fleet_forest_serves_a_young_plant_and_survives_saving(spark, tmp_pa
     assert_same_rows(
         FleetForest.load(spark, str(tmp_path)).predict(data.test_rows).select(*predicted.columns), predicted
     )
+
+
+def test_the_fleet_forest_is_fitted_on_every_training_row_and_reruns_agree(spark, plain, monkeypatch):
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def counting_fit(regressor, rows):
+        sizes.append(rows.count())
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counting_fit)
+    first, second = (FleetForest.fit(replace(plain, rows=plain.rows.repartition(count)), 3, 4) for count in (2, 7))
+    assert sizes == [720 + 320 + 80] * 2
+    assert_same_rows(first.predict(plain.test_rows), second.predict(plain.test_rows))

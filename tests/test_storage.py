@@ -16,7 +16,7 @@ from sunfleet.sinks.upsert import UpsertTable, by_day
 from sunfleet.sources.tables import read_table
 from tests.builders import frame, hour, numbered, sunny_hours, tuples
 from tests.odd_tables import PLANTS, write_odd_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, file_times, rows_of
 
 SCHEMA = "row_id bigint, plant_id string, ts timestamp_ntz, note string"
 
@@ -96,7 +96,7 @@ def test_merging_the_same_hours_again_changes_nothing(spark, tmp_path):
 def test_the_store_ends_the_same_whatever_the_order_of_saves(spark, tmp_path):
     folder = write_odd_tables(tmp_path / "logs")
     logs = [read_table(spark, folder, table) for table in ("stored_scalers", "stored_models")]
-    at_once, backwards = (ModelStore(spark, str(tmp_path / name), n_buckets=3) for name in ("at_once", "backwards"))
+    at_once, backwards = (ModelStore(spark, str(tmp_path / name)) for name in ("at_once", "backwards"))
     at_once.apply_saves(*logs)
     for condition in ("hour(saved_at) = 1", "hour(saved_at) = 0", "true"):
         backwards.apply_saves(*(saves.where(condition) for saves in logs))
@@ -109,14 +109,45 @@ def test_the_store_ends_the_same_whatever_the_order_of_saves(spark, tmp_path):
     assert_same_rows(loaded.models.rows, saved.models.rows)
 
 
-def test_saving_overwrites_only_the_artifact_named(spark, tmp_path):
-    def model(plant_id: str, name: str, value: float | None):
+@pytest.fixture
+def model(spark):
+    def of_one_leaf(plant_id: str, name: str, value: float | None):
         nodes = value and [{"tree": 0, "node": 0, "node_value": value}]
-        return frame(
-            spark, "stored_models", [{"plant_id": plant_id, "model_name": name, "nodes": nodes}]
-        ).drop("saved_at")
+        return frame(spark, "stored_models", [{"plant_id": plant_id, "model_name": name, "nodes": nodes}])
 
-    store = ModelStore(spark, str(tmp_path / "models"), n_buckets=1)
+    return of_one_leaf
+
+
+def leaves(store: ModelStore) -> list[tuple]:
+    return rows_of(store.load_all().models.rows, "plant_id", "nodes[0].node_value")
+
+
+def test_a_save_touches_no_earlier_file_and_counts_only_when_complete(spark, model, tmp_path, monkeypatch):
+    store = ModelStore(spark, str(tmp_path / "models"))
+    store.save(models=model("A", "m", 1.0).union(model("B", "m", 2.0)))
+    before = file_times(tmp_path)
+    with monkeypatch.context() as patch:
+        # A made-up stop between the rows and their marker.
+        patch.setattr("sunfleet.storage.write_marker", lambda *_: None)
+        store.save(models=model("B", "m", 9.0))
+    store.save(models=model("A", "m", 3.0))
+    assert before < file_times(tmp_path)
+    compacted = store.compact_into(str(tmp_path / "compacted"))
+    assert leaves(store) == leaves(compacted) == [("A", 3.0), ("B", 2.0)]
+    assert rows_of(compacted.catalog(), "n_saves") == [(1,), (1,)]
+
+
+def test_a_store_in_buckets_of_any_count_is_read_and_continued(spark, model, tmp_path):
+    rows = model("A", "m", 1.0).union(model("B", "m", 2.0)).drop("saved_at")
+    stamps = ("'model' AS artifact_kind", "TIMESTAMP_NTZ '2999-01-01' AS saved_at", "0L AS save_id", "plant_id AS part")
+    rows.selectExpr("*", *stamps).write.partitionBy("part").parquet(str(tmp_path / "models"))
+    store = ModelStore(spark, str(tmp_path / "models"))
+    store.save(models=model("A", "m", 3.0))
+    assert leaves(store) == [("A", 3.0), ("B", 2.0)]
+
+
+def test_saving_overwrites_only_the_artifact_named(spark, model, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "models"))
     store.save(models=model("A", "b_c", 1.0).union(model("A_b", "c", 2.0)).union(model("A", "processor", 3.0)))
     store.save(models=model("A", "b_c", 4.0).union(model("A", "broken", None)))
     values = [store.load(*key).first().nodes[0].node_value for key in (("A", "b_c"), ("A_b", "c"), ("A", "processor"))]

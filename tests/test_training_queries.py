@@ -1,5 +1,7 @@
 """The ready-made training queries on the sample history: what must hold for any data, and held-out accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -123,3 +125,40 @@ def test_one_forest_serves_most_of_the_fleet(spark, folder):
     expected = run_sql(f"WITH {history_sql.SPLIT} {peaks}", folder).to_pandas()
     assert scores.set_index("plant_id").peak.to_dict() == expected.set_index("plant_id").peak.to_dict()
     assert scores.r2.median() > 0.8
+
+
+def test_power_curves_equal_a_plain_loop(run, folder):
+    def curve(rows: pd.DataFrame, n_bands: int):
+        bands = rows.groupby(np.minimum(np.floor((rows.x * n_bands).round(9)), n_bands - 1))
+        return partial(np.interp, xp=bands.x.mean(), fp=bands.generation.median())
+
+    def mean_r2(rows: pd.DataFrame, n_bands: int) -> float:
+        size, scores = len(rows) // 6, []
+        for start in range(len(rows) - 5 * size, len(rows), size):
+            valid = rows[start : start + size]
+            error = curve(rows[:start], n_bands)(valid.x) - valid.generation
+            scores.append(1 - (error**2).mean() / valid.generation.var(ddof=0))
+        return np.mean(scores)
+
+    sql = f"WITH {history_sql.SPLIT} FROM split WHERE split_name = 'train' ORDER BY ts"
+    history, requests = run_sql(sql, folder).to_pandas(), pd.read_parquet(f"{folder}/scoring_rows.parquet")
+    for plant_id, result in run(training.power_curve_train_predict).sort_values("row_id").groupby("plant_id"):
+        rows = history[history.plant_id == plant_id]
+        lowest, span = rows.radiation.min(), np.ptp(rows.radiation)
+        rows = rows.assign(x=(rows.radiation - lowest) / span)
+        best = max((5, 10, 20, 40), key=partial(mean_r2, rows))
+        asked = requests[requests.plant_id == plant_id].dropna(subset=["ts", "radiation"]).sort_values("row_id")
+        assert (result.n_bands.iloc[0], result.mean_r2.iloc[0]) == pytest.approx((best, mean_r2(rows, best)))
+        assert list(result.predicted) == pytest.approx(list(curve(rows, best)((asked.radiation - lowest) / span)))
+
+
+def test_further_columns_help_their_plants_and_change_no_other(spark):
+    queries = (training.train_from_prepared_files, training.train_with_extra_columns)
+    plain, extended = (query(spark, data_folder("sf0.001")).toPandas() for query in queries)
+    both = extended.merge(plain, on=["plant_id", "model_name", "n_samples"], suffixes=("", "_plain"))
+    n_extra = both.extra_features.map(len)
+    assert len(both) == len(plain) == len(extended) > (n_extra > 0).sum() > 0
+    assert (both.n_features == 16 + n_extra).all()
+    assert ((both.extra_importance > 0) == (n_extra > 0)).all()
+    assert list(both.rmse[n_extra == 0]) == pytest.approx(list(both.rmse_plain[n_extra == 0]))
+    assert (both.rmse < both.rmse_plain)[n_extra > 0].all()
