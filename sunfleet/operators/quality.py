@@ -13,10 +13,11 @@ IS_USABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_MEASURES)
 _MICROS_PER_HOUR = 3_600_000_000
 
 BLOCK_KEYS = ("plant_id", "block_no", "past_the_hour")
+_HOURS_SEEN = "bit_or(shiftleft(1L, int(pmod(hour_no, 64))))"
 _COUNTS = {
     "n_rows": "count(*)",
     "n_usable": f"count_if({IS_USABLE})",
-    "duplicate_ts": "count(*) - bit_count(bit_or(shiftleft(1L, int(pmod(hour_no, 64)))))",
+    "duplicate_ts": f"count(*) - bit_count({_HOURS_SEEN})",
     **{f"n_{name}": f"count({name})" for name in REQUIRED_MEASURES},
     **{limit.name: f"count_if({limit.crossed})" for limit in PHYSICAL_LIMITS},
 }
@@ -36,12 +37,13 @@ def _with_block(history: DataFrame) -> DataFrame:
 
 
 def block_counts(history: DataFrame) -> DataFrame:
-    """All checks' counts per plant and block of 64 hours. It works on a stream as on a batch.
+    """All checks' counts per plant and block of 64 hours, and the bits of the `hours_seen`.
 
     One bit per hour tells the distinct times of a block, so repeats are found without shuffling every timestamp.
     Times that are not on the hour get blocks of their own, which keeps the count exact.
     """
-    return summarize(_with_block(history), BLOCK_KEYS, *(f"{count} AS {name}" for name, count in _COUNTS.items()))
+    counts = (f"{count} AS {name}" for name, count in _COUNTS.items())
+    return summarize(_with_block(history), BLOCK_KEYS, *counts, f"{_HOURS_SEEN} AS hours_seen")
 
 
 def plant_verdicts(blocks: DataFrame) -> DataFrame:

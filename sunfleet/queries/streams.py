@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.models.store import load_artifacts
 from sunfleet.operators.relational import summarize
 from sunfleet.queries.preparation import station_candidates
-from sunfleet.sources.files import stream_files
 from sunfleet.sources.tables import read_table, stream_table, table_path
 from sunfleet.streaming.monitoring import DailyErrors, QualityMonitor
 from sunfleet.streaming.predictions import LivePredictions
@@ -49,7 +48,7 @@ def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the station files as they land, and describe each station's stored years."""
     job = StationFileIngest(spark, new_folder(spark, "station_ingest"))
     return summarize(
-        job.catch_up(stream_files(spark, table_path(data_dir, "station_files"))),
+        job.ingest(table_path(data_dir, "station_files")),
         ["station_id", "folder_year", "file_path"],
         "count(*) AS n_readings",
         "min(ts) AS first_ts",

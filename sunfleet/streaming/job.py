@@ -3,32 +3,32 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sunfleet import storage
 from sunfleet.operators.relational import no_rows
-from sunfleet.session import default_settings
 from sunfleet.workspace import scratch_scope
 
-# Rows count however late they are, so state outgrows the heap and belongs on the executors' disks.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+class MicroBatchJob(ABC):
+    """A streaming query and the tables that it maintains under `output_dir`.
 
-class StreamJob(ABC):
-    """A streaming query and the tables that it maintains under `output_dir`."""
+    Rows count however late they are, so no watermark could ever release Spark's own state. The jobs therefore keep
+    what they have seen in tables by time. After a stop the last batch may be handed to a job again.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, output_dir
 
+    def changes(self, *feeds: DataFrame) -> DataFrame:
+        """The streaming part of the job: the one stream that `store` gets in batches."""
+        (feed,) = feeds
+        return feed
+
     @abstractmethod
-    def writer(self, *feeds: DataFrame) -> DataStreamWriter:
-        """The query over the given streams."""
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        """Bring the tables up to date with a batch of `changes`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,42 +36,27 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new rows at every `interval`, such as ``1 minute``; without one, stop once all are processed."""
+
+        def store_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_no)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(*feeds).option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
-        with default_settings(self.spark, _STATE_ON_DISK):
-            return writer.start()
+        writer = self.changes(*feeds).writeStream.foreachBatch(store_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start(*feeds).awaitTermination()
         return self.result()
 
-
-class MicroBatchJob(StreamJob):
-    """A job that stores each micro-batch itself. After a stop the last batch may be handed to it again."""
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job. An aggregation passes on the groups that changed."""
-        return feed
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring the tables up to date with a batch of `changes`."""
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        def store_batch(batch: DataFrame, batch_no: int) -> None:
-            with scratch_scope(self.spark):
-                self.store(batch, batch_no)
-
-        return self.changes(feed).writeStream.outputMode("update").foreachBatch(store_batch)
-
     def append(self, table: str, rows: DataFrame, batch_no: int) -> None:
         """Add rows to a table. Each batch has a folder of its own, so a repeated batch replaces its first try."""
         rows.write.mode("overwrite").parquet(f"{self.output_dir}/{table}/batch_no={batch_no}")
 
     def appended(self, table: str, schema: str) -> DataFrame:
-        """All rows that `append` has added to a table."""
+        """All rows that `append` has added to a table. The schema may ask for their `batch_no`."""
         path = f"{self.output_dir}/{table}"
         if not storage.exists(self.spark, path):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).drop("batch_no")
+        return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

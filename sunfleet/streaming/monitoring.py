@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.functions.statistics import accuracy
 from sunfleet.operators import quality
 from sunfleet.operators.forecasts import FORECAST_KEY, REVISION_ORDER, with_actuals
-from sunfleet.operators.relational import summarize
-from sunfleet.sinks.upsert import UpsertTable, by_hash, by_month
+from sunfleet.operators.relational import summarize, with_columns
+from sunfleet.sinks.batch_log import BatchLog
+from sunfleet.sinks.upsert import UpsertTable, by_day
 from sunfleet.sources.tables import SCHEMAS
 from sunfleet.streaming.job import MicroBatchJob
+from sunfleet.workspace import materialize_measured
 
 
 def _counts(names: tuple[str, ...]) -> str:
@@ -18,34 +20,43 @@ def _counts(names: tuple[str, ...]) -> str:
 class QualityMonitor(MicroBatchJob):
     """Keeps every plant's quality verdict while its history arrives.
 
-    The state is one fixed-size row per plant and 64 hours, which finds a repeated hour however far apart its rows
-    arrive. Copies of those rows are stored by period, so a batch rewrites only the recent ones, and added up per plant.
+    One bit per plant and hour is kept by period, which finds a repeated hour however far apart its rows arrive. A
+    batch reads only the periods that it touches, and adds its counts to the totals of its own plants.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        blocks = f"plant_id string, {_counts(quality.BLOCK_KEYS[1:] + quality.BLOCK_COUNTS)}"
-        faults = _counts(quality.FAULT_COUNTS)
-        report = f"plant_id string, n_rows bigint, missing_columns array<string>, {faults}, passed boolean"
-        self._blocks = UpsertTable(spark, f"{output_dir}/block_counts", blocks, "shiftright(block_no, 5)")
-        self._report = UpsertTable(spark, f"{output_dir}/quality_report", report, by_hash("plant_id", n_buckets))
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        return quality.block_counts(feed)
+        hours = f"plant_id string, {_counts((*quality.BLOCK_KEYS[1:], 'hours_seen'))}"
+        totals = _counts((*quality.BLOCK_COUNTS, "last_batch"))
+        report = f"plant_id string, {totals}, missing_columns array<string>, passed boolean"
+        self._hours = BatchLog(spark, f"{output_dir}/seen_hours", hours, "shiftright(block_no, 4)")
+        self._report = UpsertTable.hashed(spark, f"{output_dir}/quality_report", report, "plant_id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._blocks.upsert(batch, quality.BLOCK_KEYS)
-        self._report.overwrite_partitions(quality.plant_verdicts(self._blocks.read()))
+        def totals(counts: DataFrame) -> DataFrame:
+            return quality.plant_verdicts(counts).selectExpr("*", f"{batch_no}L AS last_batch")
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            # Totals that already hold this batch, as after a stop, do not get it again.
+            is_added = f"bool_or(NOT is_change AND last_batch = {batch_no}) OVER (PARTITION BY plant_id) AS is_added"
+            return totals(rows.selectExpr("*", is_added).where("NOT (is_change AND is_added)"))
+
+        blocks, measured = materialize_measured(quality.block_counts(batch), self._hours.touched)
+        earlier = self._hours.earlier(measured["touched"], batch_no)
+        known = summarize(earlier, quality.BLOCK_KEYS, "bit_or(hours_seen) AS known")
+        repeats = {"duplicate_ts": "duplicate_ts + coalesce(bit_count(hours_seen & known), 0)"}
+        self._report.merge(totals(with_columns(blocks.join(known, list(quality.BLOCK_KEYS), "left"), repeats)), add_up)
+        self._hours.append(blocks, batch_no)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self._report.read().select(*quality.REPORT_COLUMNS)
 
 
 class DailyErrors(MicroBatchJob):
     """Keeps each plant and model's daily accuracy against the metered `history` as forecasts and revisions arrive.
 
     A revision must take back the error of the forecast it replaces. So the latest forecast of each hour is stored
-    with its actual, and the days of the months that a batch touches are measured again from those pairs.
+    with its actual, and the days that a batch touches are measured again from those pairs.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, history: DataFrame):
@@ -53,15 +64,11 @@ class DailyErrors(MicroBatchJob):
         self.history = history
         pairs = f"{SCHEMAS['forecast_log']}, actual double"
         days = "plant_id string, model_name string, calendar_day date, n_pairs bigint, mae double, rmse double"
-        self._pairs = UpsertTable(spark, f"{output_dir}/latest_forecasts", pairs, by_month("ts"))
-        self._days = UpsertTable(spark, f"{output_dir}/daily_errors", days, by_month("calendar_day"))
+        self._pairs = UpsertTable(spark, f"{output_dir}/latest_forecasts", pairs, by_day("ts"))
+        self._days = UpsertTable(spark, f"{output_dir}/daily_errors", days, by_day("calendar_day"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        first, last = batch.selectExpr("min(ts)", "max(ts)").first()
-        if first is None:
-            return
-        metered = self.history.where(f"ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-        touched = self._pairs.upsert(with_actuals(batch, metered), FORECAST_KEY, REVISION_ORDER)
+        touched = self._pairs.upsert(with_actuals(batch, self.history), FORECAST_KEY, REVISION_ORDER)
         # Days without a pair are stored too, so that they overwrite what a withdrawn forecast left behind.
         days = summarize(
             self._pairs.read(touched),

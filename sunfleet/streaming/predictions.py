@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sunfleet.columns import MODEL_KEY
 from sunfleet.models.store import Artifacts
 from sunfleet.operators.features import NO_EXTRAS, ExtraFeatures
+from sunfleet.operators.relational import union_all
 from sunfleet.plans.prediction import IS_SCORABLE, asking_for, start_prediction
 from sunfleet.session import run_together, ship_package
 from sunfleet.streaming.job import MicroBatchJob
+from sunfleet.workspace import materialize
 
 _REQUEST = "row_id bigint, plant_id string, model_name string, ts timestamp_ntz"
 
@@ -35,10 +37,12 @@ class LivePredictions(MicroBatchJob):
             .where(f"status != 'scored' OR NOT ({IS_SCORABLE})")
             .selectExpr(*requests.columns, f"{reason} AS reason")
         )
+        scored = materialize(run.predictions())
+        failed = scored.where("predicted IS NULL").selectExpr("row_id", *MODEL_KEY, "ts", "'failed_scoring' AS reason")
         run_together(
             self.spark,
-            lambda: self.append("predictions", run.predictions(), batch_no),
-            lambda: self.append("unscored", unscored, batch_no),
+            lambda: self.append("predictions", scored.where("predicted IS NOT NULL"), batch_no),
+            lambda: self.append("unscored", union_all([unscored, failed]), batch_no),
         )
 
     def result(self) -> DataFrame:

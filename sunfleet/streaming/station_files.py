@@ -1,50 +1,53 @@
 """Ingesting station files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from sunfleet.columns import STATION_MEASURES
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize, union_all
-from sunfleet.sinks.upsert import UpsertTable, by_hash
-from sunfleet.sources.station_files import StationFiles
+from sunfleet.operators.relational import summarize
+from sunfleet.sources.files import overlooked_files, stream_files
+from sunfleet.sources.station_files import HEADS_SCHEMA, StationFiles
 from sunfleet.sources.tables import doubles
 from sunfleet.streaming.job import MicroBatchJob
+from sunfleet.workspace import materialize
 
-_STATION_YEAR = ["station_id", "folder_year"]
 _SCHEMA = (
     f"file_path string, line_no int, folder_year int, station_id string, ts timestamp_ntz, {doubles(STATION_MEASURES)}"
 )
 
 
-def _keep_least_paths(rows: DataFrame) -> DataFrame:
-    """The rows of each station and year's least file. Of a file that came twice, the stored copy stays."""
-    ranked = rows.selectExpr("*", "struct(file_path, is_change) AS source")
-    sources = ranked.selectExpr(*_STATION_YEAR, "source").distinct()
-    winners = Lookup.of(summarize(sources, _STATION_YEAR, "min(source) AS source"))
-    return winners.attach(ranked, [*_STATION_YEAR, "source"], "left_semi").drop("source")
-
-
 class StationFileIngest(MicroBatchJob):
-    """Stores the typed readings by station and year, partitioned by year and `n_buckets` groups of stations.
+    """Appends each file's head, and its typed readings in order of year and station. Nothing is ever rewritten.
 
-    Only the file with the least path supplies a station's year, so such a file replaces one that arrived earlier.
+    Only the file with the least path supplies a station's year. Which one that is follows from all heads so far, so
+    neither the readings nor the rejections depend on the order of arrival.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, n_buckets: int = 8):
-        super().__init__(spark, output_dir)
-        partition = f"concat_ws('-', folder_year, {by_hash('station_id', n_buckets)})"
-        self._readings = UpsertTable(spark, f"{output_dir}/readings", _SCHEMA, partition)
-
     def store(self, batch: DataFrame, batch_no: int) -> None:
         files = StationFiles(batch)
-        self.append("rejected_files", files.rejected(), batch_no)
-        # An undated row per file lets a file without readings hold its place, and replace another, too.
-        placeholders = files.used.table.selectExpr("file_path", *_STATION_YEAR)
-        self._readings.merge(union_all([files.readings().drop("other_measures"), placeholders]), _keep_least_paths)
+        readings = files.readings().drop("other_measures").sortWithinPartitions("folder_year", "station_id", "line_no")
+        self.append("readings", readings, batch_no)
+        self.append("heads", files.heads.table, batch_no)
+
+    def sweep(self, location: str) -> None:
+        """Ingest a folder's empty and hidden files, which no stream gives. Sweeps take negative batch numbers."""
+        known = self.appended("heads", "file_path string")
+        files = overlooked_files(self.spark, location, known)
+        if files is not None and not (files := materialize(files)).isEmpty():
+            self.store(files, -1 - known.count())
+
+    def ingest(self, location: str) -> DataFrame:
+        """Take in all files that have landed in a folder or archive since the last run, and return the result."""
+        self.sweep(location)
+        return self.catch_up(stream_files(self.spark, location))
 
     def result(self) -> DataFrame:
-        return self._readings.read().where("ts IS NOT NULL")
+        heads = self.appended("heads", f"{HEADS_SCHEMA}, batch_no bigint").where("has_readings")
+        winners = summarize(heads, ["station_id", "folder_year"], "min(struct(file_path, batch_no)) AS winner")
+        readings = self.appended("readings", f"{_SCHEMA}, batch_no bigint")
+        used = Lookup.of(winners.select("winner.*")).attach(readings, ["file_path", "batch_no"], "left_semi")
+        return used.drop("batch_no")
 
     def rejected(self) -> DataFrame:
-        """The files that had a fault, or a lesser rival in their own batch, when they arrived."""
-        return self.appended("rejected_files", "file_path string, reason string")
+        """The files that have a fault or a lesser rival, as a batch run over all of them would list them."""
+        return StationFiles(None, self.appended("heads", HEADS_SCHEMA).distinct()).rejected()

@@ -1,25 +1,24 @@
 """Jobs on the live weather feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sunfleet.columns import MODEL_MEASURES, STATION_MEASURES, WEATHER_FEATURES
 from sunfleet.functions import computed_once
-from sunfleet.functions.times import epoch_micros
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import conform, summarize
+from sunfleet.operators.relational import conform, summarize, union_all
+from sunfleet.session import run_together
+from sunfleet.sinks.batch_log import BatchLog
 from sunfleet.sinks.upsert import UpsertTable, by_day
 from sunfleet.sources.tables import SCHEMAS, doubles
 from sunfleet.sources.workbooks import parse_cells, solar_cells
-from sunfleet.streaming.job import MicroBatchJob, StreamJob
+from sunfleet.streaming.job import MicroBatchJob
+from sunfleet.workspace import materialize, materialize_measured
 
 
 class DailyWeather(MicroBatchJob):
     """Keeps each station's daily totals. A reading counts once however often, and however late, it is delivered.
 
-    No watermark could ever release such state, so the readings seen are kept in a table by day instead. A batch
-    reads and rewrites only the days that it touches.
+    The readings seen are kept in a table by day. A batch reads and rewrites only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -69,53 +68,51 @@ class LatestWeather(MicroBatchJob):
         return self.appended("quarantine", SCHEMAS["weather_readings"])
 
 
-class GenerationWeatherJoin(StreamJob):
+class GenerationWeatherJoin(MicroBatchJob):
     """Appends each solar row with each reading of its plant's station for the same hour.
 
     `stations` has one `station_id` per `plant_id`. A pair counts if the two were received at most `max_days_apart`.
-    By default no row is ever too late, so all rows stay in the state. If rows are known to be processed within
-    `max_delay` of their `received_at`, such as ``2 days``, naming it lets Spark discard older state.
+    Solar rows and the readings of those stations are kept by day, and a batch meets only the days that it touches.
     """
 
-    _SCHEMA = (
+    _SOLAR = "row_id bigint, plant_id string, generation double, metered_at timestamp_ntz"
+    _WEATHER = f"reading_id bigint, {doubles(WEATHER_FEATURES)}, uploaded_at timestamp_ntz"
+    _JOINED = (
         "row_id bigint, reading_id bigint, plant_id string, station_id string, ts timestamp_ntz,"
         f" {doubles(MODEL_MEASURES)}"
     )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        stations: Lookup,
-        max_days_apart: int = 7,
-        max_delay: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, stations: Lookup, max_days_apart: int = 7):
         super().__init__(spark, output_dir)
-        self.stations, self.max_days_apart, self.max_delay = stations, max_days_apart, max_delay
+        self.stations, self.max_days_apart = stations.select("plant_id", "station_id"), max_days_apart
+        self._solar, self._weather = (
+            BatchLog(spark, f"{output_dir}/{name}", f"station_id string, ts timestamp_ntz, {columns}", by_day("ts"))
+            for name, columns in (("seen_solar", self._SOLAR), ("seen_weather", self._WEATHER))
+        )
 
-    def _timed(self, rows: DataFrame, name: str) -> DataFrame:
-        """Turn `received_at` into an instant, which a watermark needs, whatever the session's time zone."""
-        instant = f"timestamp_micros({epoch_micros('received_at')})"
-        rows = rows.where("ts IS NOT NULL").selectExpr("* EXCEPT (received_at)", f"{instant} AS {name}")
-        return rows.withWatermark(name, self.max_delay) if self.max_delay else rows
+    def changes(self, cells: DataFrame, readings: DataFrame) -> DataFrame:
+        solar = parse_cells(solar_cells(cells), "row_id", "received_at AS metered_at")
+        solar = solar.selectExpr("* EXCEPT (ts, lat, lon)", f"{computed_once('ts')} AS ts")
+        weather = readings.selectExpr("reading_id", "station_id", "ts", "received_at AS uploaded_at", *WEATHER_FEATURES)
+        return union_all([solar, weather]).where("ts IS NOT NULL")
 
-    def writer(self, cells: DataFrame, readings: DataFrame) -> DataStreamWriter:
-        solar = parse_cells(solar_cells(cells), "row_id", "received_at").selectExpr(
-            "* EXCEPT (ts, lat, lon)", f"{computed_once('ts')} AS ts"
-        )
-        solar = self._timed(solar, "metered_at").join(self.stations.select("plant_id", "station_id").hinted, "plant_id")
-        weather = readings.selectExpr("reading_id", "station_id", "ts", "received_at", *WEATHER_FEATURES)
-        weather = self._timed(weather, "uploaded_at").dropDuplicates(["reading_id", "uploaded_at"])
-        apart = f"INTERVAL {self.max_days_apart * 24} HOURS"
-        is_pair = f"""solar.station_id = weather.station_id AND solar.ts = weather.ts
-            AND uploaded_at >= metered_at - {apart} AND uploaded_at <= metered_at + {apart}"""
-        return (
-            solar.alias("solar")
-            .join(weather.alias("weather"), F.expr(is_pair))
-            .selectExpr("row_id", "reading_id", "plant_id", "solar.station_id", "solar.ts", *MODEL_MEASURES)
-            .writeStream.format("parquet")
-            .option("path", f"{self.output_dir}/joined")
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        batch, measured = materialize_measured(batch, self._solar.touched)
+        old_solar, old_weather = (log.earlier(measured["touched"], batch_no) for log in (self._solar, self._weather))
+        solar = conform(self.stations.attach(batch.drop("station_id"), ["plant_id"]), self._solar.schema)
+        needed = self.stations.select("station_id").attach(batch, ["station_id"], "left_semi")
+        weather = conform(needed, self._weather.schema).distinct().join(old_weather, "reading_id", "left_anti")
+        solar, weather = run_together(self.spark, lambda: materialize(solar), lambda: materialize(weather))
+
+        hour = ["station_id", "ts"]
+        pairs = union_all([solar.join(union_all([old_weather, weather]), hour), old_solar.join(weather, hour)])
+        timely = pairs.where(f"abs(uploaded_at - metered_at) <= INTERVAL {self.max_days_apart} DAYS")
+        run_together(
+            self.spark,
+            lambda: self.append("joined", conform(timely, self._JOINED), batch_no),
+            lambda: self._solar.append(solar, batch_no),
+            lambda: self._weather.append(weather, batch_no),
         )
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.output_dir}/joined")
+        return self.appended("joined", self._JOINED)

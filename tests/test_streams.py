@@ -10,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 from sunfleet.models.store import load_artifacts
 from sunfleet.queries import history_sql, streams_sql
 from sunfleet.queries.preparation import station_candidates
-from sunfleet.sources.files import stream_files
-from sunfleet.sources.tables import read_table, stream_table
+from sunfleet.sources.files import read_files
+from sunfleet.sources.station_files import StationFiles
+from sunfleet.sources.tables import read_as, read_table, stream_table
 from sunfleet.streaming.monitoring import DailyErrors, QualityMonitor
 from sunfleet.streaming.predictions import LivePredictions
 from sunfleet.streaming.station_files import StationFileIngest
 from sunfleet.streaming.weather import DailyWeather, GenerationWeatherJoin, LatestWeather
 from tests.builders import frame, hour, reading_line, station_file, write_files, write_table
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, file_times, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -99,31 +100,63 @@ def test_a_withdrawn_forecast_takes_its_day_out_of_the_errors(spark, tmp_path):
         assert rows_of(job.catch_up(stream_table(spark, str(tmp_path), "forecast_log")), "mae") == expected
 
 
-@pytest.mark.parametrize("max_delay", [None, "1000 days"])
-def test_generation_weather_join(spark, folder, tmp_path, max_delay):
-    nearest, tables = station_candidates(spark, folder).where("station_rank = 0"), (
-        "generation_cells", "weather_readings"
-    )
-    job = GenerationWeatherJoin(spark, str(tmp_path / "out"), nearest, max_delay=max_delay)
+def test_a_new_forecast_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    job = DailyErrors(spark, str(tmp_path / "out"), frame(spark, "plant_hours", []))
+    for day in range(2):
+        before = {entry for entry in file_times(tmp_path / "out") if "part=2023-01-01" in entry[0].parts}
+        forecast = {"forecast_id": day, "plant_id": "A", "model_name": "m", "ts": hour(24 * day), "forecast": 1.0}
+        write_table(tmp_path / "forecast_log.parquet" / f"{day}.parquet", "forecast_log", [forecast])
+        job.catch_up(stream_table(spark, str(tmp_path), "forecast_log"))
+    assert set() < before < file_times(tmp_path / "out")
+
+
+def test_new_hours_of_one_plant_rewrite_only_its_part_of_the_quality_report(spark, tmp_path):
+    job = QualityMonitor(spark, str(tmp_path / "out"))
+    for number, plants in enumerate(["ABCDEFGHIJ", "A"]):
+        before = file_times(tmp_path / "out")
+        rows = [{"plant_id": plant_id, "ts": hour(0)} for plant_id in plants]
+        write_table(tmp_path / "plant_hours.parquet" / f"{number}.parquet", "plant_hours", rows)
+        report = job.catch_up(stream_table(spark, str(tmp_path), "plant_hours"))
+    assert rows_of(report.where("duplicate_ts > 0"), "plant_id", "n_rows") == [("A", 2)]
+    assert len(before) > 3
+    assert len(before - file_times(tmp_path / "out")) == 1
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_generation_weather_join(spark, folder, tmp_path, request, broadcasts):
+    nearest = station_candidates(spark, folder).where("station_rank = 0")
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    job, tables = GenerationWeatherJoin(spark, str(tmp_path / "out"), nearest), ("generation_cells", "weather_readings")
     for part in range(2):
+        before = file_times(tmp_path / "out")
         for table in tables:
             land(folder, tmp_path, table, part, 2)
         job.catch_up(*(stream_table(spark, str(tmp_path), table) for table in tables))
     assert_same_rows(job.result(), run_sql(streams_sql.LIVE_JOIN, folder))
 
+    # The last batch comes again, as after a stop.
+    again = (read_as(spark, f"{tmp_path}/{table}.parquet/1.parquet", table) for table in tables)
+    job.store(job.changes(*again), 1)
+    assert_same_rows(job.result(), run_sql(streams_sql.LIVE_JOIN, folder))
+    assert before < file_times(tmp_path / "out")
+
 
 def test_a_station_file_with_a_lesser_path_replaces_an_earlier_one(spark, tmp_path):
     def readings(station_id: str, count: int) -> bytes:
         return station_file(station_id, [reading_line(hour(at), 1, 2, 3) for at in range(count)])
 
     def arrive(contents: dict[str, bytes]) -> dict:
-        stored = job.catch_up(stream_files(spark, write_files(tmp_path / "landing", contents)))
-        return dict(stored.groupBy("file_path").count().collect())
+        return dict(job.ingest(write_files(tmp_path / "landing", contents)).groupBy("file_path").count().collect())
 
-    job = StationFileIngest(spark, str(tmp_path / "out"), n_buckets=2)
+    job = StationFileIngest(spark, str(tmp_path / "out"))
     first = {"2023/m.csv": readings("A", 3), "2023/n.csv": readings("B", 2), "2023/o.csv": readings("C", 1)}
     assert arrive(first | {"stray.csv": readings("D", 1)}) == {"2023/m.csv": 3, "2023/n.csv": 2, "2023/o.csv": 1}
+    before = file_times(tmp_path / "out")
     second = {"2023/a.csv": readings("A", 1), "2023/z.csv": readings("B", 9), "2023/b.csv": readings("C", 0)}
     assert arrive(second | {"2022/z.csv": readings("B", 4)}) == {"2023/a.csv": 1, "2023/n.csv": 2, "2022/z.csv": 4}
-    assert "2023/c.csv" not in arrive({"2023/c.csv": readings("C", 5)})
-    assert rows_of(job.rejected()) == [("stray.csv", "ignored_path")]
+    third = {"2023/c.csv": readings("C", 5), "2023/_a.csv": readings("A", 7), "2023/empty.csv": b""}
+    assert arrive(third) == {"2023/_a.csv": 7, "2023/n.csv": 2, "2022/z.csv": 4}
+    assert before < file_times(tmp_path / "out")
+    assert {reason for _, reason in rows_of(job.rejected())} == {"ignored_path", "superseded", "empty"}
+    assert_same_rows(job.rejected(), StationFiles(read_files(spark, str(tmp_path / "landing"))).rejected())
