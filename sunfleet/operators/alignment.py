@@ -28,9 +28,9 @@ _WEATHER_TOTALS = {"n_readings": "count(*)", **{name: f"sum({name})" for name in
 _N_REPORTING = "size(reported_years) - size(array_remove(reported_years, year))"
 
 
-def with_reporting_years(candidates: DataFrame, station_years: DataFrame) -> DataFrame:
-    """Add the station's `years`, and `reported_years`: those of all the plant's candidates, one after another."""
-    return candidates.join(station_years, "station_id", "left").selectExpr(
+def with_reporting_years(candidates: DataFrame) -> DataFrame:
+    """From their stations' `years`, add `reported_years`: those of all the plant's candidates, one after another."""
+    return candidates.selectExpr(
         "* EXCEPT (years)",
         "coalesce(years, array()) AS years",
         "flatten(collect_list(years) OVER (PARTITION BY plant_id)) AS reported_years",
@@ -70,14 +70,13 @@ def side_by_side(candidates: Lookup, readings: DataFrame, k: int, measures: Sequ
 
 
 def plants_with_weather(candidates: Lookup, readings: DataFrame, shared_only: bool) -> DataFrame:
-    """The `plant_id` of each plant that has a shared hour, or any hour, whether or not it has generation then."""
+    """The `plant_id`, once or more, of each plant with a shared hour, or any hour, with or without generation."""
     if not shared_only:
-        return candidates.table.where("size(years) > 0").select("plant_id").distinct()
-    hours = candidates.select("plant_id", "station_id", "reported_years").attach(
-        readings.selectExpr(*STATION_HOUR).distinct(), ["station_id"]
-    )
-    counted = summarize(hours, [*PLANT_HOUR, f"{_N_REPORTING} AS n_reporting"], "count(*) AS n_present")
-    return counted.where("n_present = n_reporting").select("plant_id").distinct()
+        return candidates.table.where("size(years) > 0").select("plant_id")
+    stations = candidates.select("plant_id", "station_id", "station_rank", "reported_years")
+    hours = stations.attach(readings.selectExpr(*STATION_HOUR), ["station_id"])
+    counted = summarize(hours, [*PLANT_HOUR, f"{_N_REPORTING} AS n_reporting"], "collect_set(station_rank) AS present")
+    return counted.where("size(present) = n_reporting").select("plant_id")
 
 
 def _by_day(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], name: str) -> DataFrame:

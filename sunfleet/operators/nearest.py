@@ -52,9 +52,9 @@ class StationIndex:
         self._stations = Lookup.of(
             stations.selectExpr("*", "row_number() OVER (PARTITION BY lat, lon ORDER BY station_id) AS place")
             .where(f"place <= {k}")
-            .selectExpr("station_id", "lat AS station_lat", "lon AS station_lon", *unit_vector("lat", "lon"))
+            .selectExpr("* EXCEPT (lat, lon)", "lat AS station_lat", "lon AS station_lon", *unit_vector("lat", "lon"))
             .selectExpr("*", *(f"least(floor(({a} + 1) / 2 * {steps}), {steps - 1}) AS {a}_step" for a in _AXES))
-            .selectExpr("station_id", "station_lat", "station_lon", *_AXES, f"{_finest_cell()} AS finest_cell")
+            .selectExpr("* EXCEPT (place, x_step, y_step, z_step)", f"{_finest_cell()} AS finest_cell")
         )
         self._cells, measured = Lookup.measured(
             summarize(
@@ -96,13 +96,14 @@ class StationIndex:
             )
         return reach.selectExpr(*site, "entry", "horizon")
 
-    def nearest(self, plants: DataFrame) -> DataFrame:
+    def nearest(self, plants: DataFrame, *carried: str) -> DataFrame:
         """Each located plant's row, repeated with `station_id`, `distance_km` and `station_rank` (0 is nearest).
 
-        Equal distances go to the lesser station id.
+        Equal distances go to the lesser station id. The stations' `carried` columns come along.
         """
         stations = self._stations.select(
             "station_id",
+            *carried,
             "station_lat",
             "station_lon",
             *(f"{axis} AS station_{axis}" for axis in _AXES),
@@ -122,5 +123,5 @@ class StationIndex:
             with_distance_km(pairs, ("lat", "lon"), ("station_lat", "station_lon"))
             .selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY distance_km, station_id) AS place")
             .where(f"place <= {self.k}")
-            .selectExpr(*plants.columns, "place - 1 AS station_rank", "station_id", "distance_km")
+            .selectExpr(*plants.columns, "place - 1 AS station_rank", "station_id", "distance_km", *carried)
         )

@@ -23,6 +23,10 @@ from sunfleet.sources.workbooks import Workbooks, parse_cells, solar_cells
 from sunfleet.workspace import materialize
 
 
+def _years_of(readings: DataFrame) -> DataFrame:
+    return summarize(readings, ["station_id"], "collect_set(year) AS years")
+
+
 @dataclass(frozen=True)
 class FleetInputs:
     """What matching needs, from whatever source.
@@ -32,6 +36,7 @@ class FleetInputs:
     - `headers`: `file_path`, `folder_year`, `station_id`, `lat`, `lon`.
     - `judged`: each `station_id` with the names of its `judged` measures.
     - `readings_of`: from some stations to their dated readings, with `station_id`, `year`, `ts` and the measures.
+    - `years`: each `station_id` with the `years` of its readings, if that is known without parsing them.
     """
 
     solar: DataFrame
@@ -40,6 +45,7 @@ class FleetInputs:
     readings_of: Callable[[Lookup], DataFrame]
     row_order: Sequence[str] = ("row_id",)
     register: DataFrame | None = None
+    years: DataFrame | None = None
 
     @classmethod
     def landed(cls, cells: DataFrame, headers: DataFrame, readings: DataFrame) -> FleetInputs:
@@ -50,6 +56,7 @@ class FleetInputs:
             headers=parse_headers(headers),
             judged=station_quality.judged_measures(headers, standard_only=True),
             readings_of=lambda stations: stations.select("station_id").attach(dated, ["station_id"], "left_semi"),
+            years=_years_of(dated),
         )
 
     @classmethod
@@ -95,17 +102,21 @@ class FleetMatch:
 
     def __init__(self, inputs: FleetInputs, options: MatchOptions = MatchOptions()):
         self.inputs, self.options = inputs, options
+        stations = station_sites(inputs.headers).join(inputs.judged, "station_id", "left")
+        if inputs.years is not None:
+            stations = stations.join(inputs.years, "station_id", "left")
         (self.solar, self.plants), index = run_together(
-            inputs.solar.sparkSession,
-            self._read_plants,
-            lambda: StationIndex(station_sites(inputs.headers), options.n_stations),
-        )
-        nearest = Lookup.of(index.nearest(self.plants.table.drop("n_rows")))
-        self.readings = inputs.readings_of(nearest)
-        years = summarize(self.readings, ["station_id"], "collect_set(year) AS years")
-        self.candidates = Lookup.of(
-            alignment.with_reporting_years(nearest.table.join(inputs.judged, "station_id", "left"), years)
+            inputs.solar.sparkSession, self._read_plants, lambda: StationIndex(stations, options.n_stations)
         )
+        sites = self.plants.table.drop("n_rows")
+        if inputs.years is not None:
+            self.candidates = Lookup.of(alignment.with_reporting_years(index.nearest(sites, "judged", "years")))
+            self.readings = inputs.readings_of(self.candidates)
+        else:
+            needed = Lookup.of(index.nearest(sites, "judged"))
+            self.readings = inputs.readings_of(needed)
+            dated = needed.table.join(_years_of(self.readings), "station_id", "left")
+            self.candidates = Lookup.of(alignment.with_reporting_years(dated))
 
     def _read_plants(self) -> tuple[DataFrame, Lookup]:
         solar, zone = self.inputs.solar, self.options.generation_zone
@@ -196,19 +207,18 @@ class FleetMatch:
 
     def skipped(self) -> DataFrame:
         """The plants that get no station, each with the first `reason` that applies and its `n_rows`."""
-        plant = ["plant_id"]
-        unjoined = self.candidates.without(self.judged, plant)
+        unjoined = self.candidates.without(self.judged, ["plant_id"])
         with_weather = alignment.plants_with_weather(unjoined, self.readings, self.options.shared_hours)
-        progress = union_all(
-            [
-                with_weather.selectExpr("plant_id", "false AS has_join"),
-                self.judged.table.selectExpr("plant_id", "true AS has_join").distinct(),
-            ]
-        )
+        stages = [
+            self.plants.table,
+            with_weather.selectExpr("plant_id", "false AS has_join"),
+            self.judged.table.selectExpr("plant_id", "true AS has_join", "is_chosen"),
+        ]
+        facts = (f"max({name}) AS {name}" for name in ("n_rows", "n_undated", "lat", "has_join", "is_chosen"))
         reason = f"""CASE WHEN lat IS NULL THEN 'no_coordinates' WHEN has_join IS NULL THEN 'no_weather'
             WHEN {self._has_bad_time} THEN 'bad_timestamp' WHEN NOT has_join THEN 'empty_join' ELSE 'no_station' END"""
-        unserved = self.plants.without(self.choice, plant).table
-        return unserved.join(progress, plant, "left").selectExpr("plant_id", f"{reason} AS reason", "n_rows")
+        unserved = summarize(union_all(stages), ["plant_id"], *facts).where("is_chosen IS NOT TRUE")
+        return unserved.selectExpr("plant_id", f"{reason} AS reason", "n_rows")
 
     def hour_losses(self) -> DataFrame:
         """Per plant, how many distinct hours are left after each step."""
