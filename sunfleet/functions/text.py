@@ -5,7 +5,8 @@ _POINT_NUMBER = _NUMBER.replace("[.,]", "[.]")
 
 
 def _finite(value: str) -> str:
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    """Null for an infinity, whose remainder is NaN. Unlike a comparison, this computes the value only once."""
+    return f"nanvl({value} % double('inf'), NULL)"
 
 
 def number(text: str) -> str:
