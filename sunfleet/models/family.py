@@ -193,7 +193,7 @@ def _per_plant(data: TrainingData, tasks: DataFrame, runners: Mapping[str, Calla
     spark = tasks.sparkSession
     ship_package(spark)
     # Fitting takes far longer than shuffling, so many small partitions balance the load best.
-    n_partitions = max(wide_partitions(spark), 4 * task_slots(spark))
+    n_partitions = max(wide_partitions(spark), 16 * task_slots(spark))
     rows = data.training_rows.selectExpr("*", f"{HOUR_HASH} AS hour_hash")
     tasks = data.scalers.select("plant_id", "ranges").attach(tasks, ["plant_id"])
     plants, own_tasks = (side.repartition(n_partitions, "plant_id").groupBy("plant_id") for side in (rows, tasks))

@@ -50,9 +50,9 @@ class MicroBatchJob(ABC):
         self.start(*feeds).awaitTermination()
         return self.result()
 
-    def append(self, table: str, rows: DataFrame, batch_no: int) -> None:
+    def append(self, table: str, rows: DataFrame, batch_no: int, *partitions: str) -> None:
         """Add rows to a table. Each batch has a folder of its own, so a repeated batch replaces its first try."""
-        rows.write.mode("overwrite").parquet(f"{self.output_dir}/{table}/batch_no={batch_no}")
+        rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.output_dir}/{table}/batch_no={batch_no}")
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """All rows that `append` has added to a table. The schema may ask for their `batch_no`."""

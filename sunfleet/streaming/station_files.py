@@ -17,7 +17,7 @@ _SCHEMA = (
 
 
 class StationFileIngest(MicroBatchJob):
-    """Appends each file's head, and its typed readings in order of year and station. Nothing is ever rewritten.
+    """Appends each file's head, and its typed readings by year in order of station. Nothing is ever rewritten.
 
     Only the file with the least path supplies a station's year. Which one that is follows from all heads so far, so
     neither the readings nor the rejections depend on the order of arrival.
@@ -26,7 +26,7 @@ class StationFileIngest(MicroBatchJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         files = StationFiles(batch)
         readings = files.readings().drop("other_measures").sortWithinPartitions("folder_year", "station_id", "line_no")
-        self.append("readings", readings, batch_no)
+        self.append("readings", readings, batch_no, "folder_year")
         self.append("heads", files.heads.table, batch_no)
 
     def sweep(self, location: str) -> None:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunfleet.columns import HISTORY_VALUES, MODEL_MEASURES
@@ -13,13 +14,13 @@ from sunfleet.plans.evaluation import evaluate_locations
 from sunfleet.plans.prediction import run_prediction
 from sunfleet.plans.preparation import prepare_from_files, read_datasets
 from sunfleet.plans.training import TrainingOptions, run_training
-from sunfleet.queries import ingest, preparation
+from sunfleet.queries import ingest, ingest_sql, preparation, serving, serving_sql
 from sunfleet.sinks.prepared_files import write_prepared_files
 from sunfleet.sources.history import read_history
 from sunfleet.sources.prepared_files import SHORT_TITLES
 from tests.builders import delivery, frame, hour, prepared_file, sunny_hours, write_files
 from tests.odd_tables import PLANTS
-from tests.support import assert_same_rows, data_folder, read_report, rows_of
+from tests.support import assert_same_rows, data_folder, read_report, rows_of, run_sql
 
 OPTIONS = TrainingOptions([DecisionTree([6])], TimeSplit(), min_rows=100)
 TITLES = {name: SHORT_TITLES[name] for name in MODEL_MEASURES}
@@ -91,6 +92,19 @@ def test_every_stored_model_of_a_file_gets_its_errors_or_a_reason(spark, tmp_pat
     assert read_report(tmp_path / "out/rejected_files").to_numpy().tolist() == [["binary_full.csv", "not_text"]]
 
 
+def test_the_sample_files_score_as_their_rows_do_in_plain_sql(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    for table in ("stored_scalers", "stored_models", "history_files"):
+        (tmp_path / f"{table.replace('history', 'prepared')}.parquet").symlink_to(f"{folder}/{table}.parquet")
+    rows = run_sql(f"SELECT line_no::BIGINT AS row_id, * FROM ({ingest_sql.PREPARED_FILE_ROWS})", str(tmp_path))
+    pq.write_table(rows, tmp_path / "plant_hours.parquet")
+    outcomes = serving.evaluate_from_prepared_files(spark, folder)
+    expected = spark.createDataFrame(run_sql(serving_sql.STORED_MODEL_SCORES, str(tmp_path)))
+    expected = expected.join(outcomes.where("status = 'missing_column'"), "plant_id", "left_anti")
+    assert not expected.isEmpty()
+    assert_same_rows(outcomes.where("status = 'evaluated'").drop("status"), expected)
+
+
 def test_each_plant_learns_from_its_own_further_columns(spark, tmp_path):
     def curtailed(plant_id: str) -> list[dict]:
         return [
