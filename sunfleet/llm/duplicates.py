@@ -29,7 +29,8 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def without_copies(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that a duplicate finder has `kept`, once each and with all their columns.
 
-    Texts are shuffled only if the list of dropped rows is too large to broadcast.
+    Of rows that repeat id and text, any one stays. Texts are shuffled only if the list of dropped rows is too large
+    to broadcast.
     """
     affected = verdicts.where("NOT kept OR n_rows > 1").select("row_key", "kept")
     affected, measured = Lookup.measured(affected, "count_if(kept) AS n_repeated")
