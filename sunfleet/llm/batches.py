@@ -126,3 +126,12 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.BinaryArray:
     """The stretches of `data` between the offsets, without copying it."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row's bytes, for number types that Spark lacks."""
+    return cut_bytes(matrix.tobytes(), np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize)
+
+
+def unpacked(rows: pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
+    return raw_bytes(rows.combine_chunks())[0].view(kind).reshape(len(rows), width)

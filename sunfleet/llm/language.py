@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from sunfleet.llm.batches import as_matrix, matrix_rows, text_function
+from sunfleet.llm.batches import packed, text_function, unpacked
 from sunfleet.llm.learning import bounded_sample
 from sunfleet.llm.text import MULTIPLIER, Characters, lower_case_table, scramble
 
@@ -52,22 +52,24 @@ def letter_ngrams(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def fit_svm(positives: np.ndarray, negatives: np.ndarray, cost: float) -> np.ndarray:
+def fit_svm(features: np.ndarray, positives: np.ndarray, negatives: np.ndarray, cost: float) -> np.ndarray:
     """A linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
-    Both classes weigh the same in all. There is no intercept, so a text with little evidence has a small margin.
+    The classes are given as row numbers, and weigh the same in all. There is no intercept, so a text with little
+    evidence has a small margin.
     """
-    signed, sizes = np.concatenate([positives, -negatives]), [len(positives), len(negatives)]
-    slack = np.repeat(sizes, sizes) / (cost * len(signed))
-    weights, duals, random = np.zeros(signed.shape[1], signed.dtype), np.zeros(len(signed)), np.random.default_rng(0)
+    rows, sizes = np.concatenate([positives, negatives]), [len(positives), len(negatives)]
+    signs, slack = np.repeat(np.float32([1, -1]), sizes), np.repeat(sizes, sizes) / (cost * len(rows))
+    weights, duals, random = np.zeros(features.shape[1], np.float32), np.zeros(len(rows)), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for row in random.permutation(len(signed)):
+        for at in random.permutation(len(rows)):
+            signed = signs[at] * features[rows[at]]
             # Rows have unit length, which makes the curvature 1 plus the slack.
-            step = float(max((1 - signed[row] @ weights - slack[row] * duals[row]) / (1 + slack[row]), -duals[row]))
+            step = float(max((1 - signed @ weights - slack[at] * duals[at]) / (1 + slack[at]), -duals[at]))
             if step:
-                duals[row] += step
-                weights += step * signed[row]
+                duals[at] += step
+                weights += step * signed
                 largest_step = max(largest_step, abs(step))
         if largest_step < _TOLERANCE:
             break
@@ -81,9 +83,9 @@ class OneVersusOne(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Mapping[str, np.ndarray], cost: float) -> "OneVersusOne":
-        classes = sorted(examples)
-        machines = [fit_svm(examples[first], examples[second], cost) for first, second in combinations(classes, 2)]
+    def fit(cls, features: np.ndarray, rows: Mapping[str, np.ndarray], cost: float) -> "OneVersusOne":
+        classes = sorted(rows)
+        machines = [fit_svm(features, rows[first], rows[second], cost) for first, second in combinations(classes, 2)]
         return cls(classes, np.array(machines, np.float64).reshape(-1, _N_SLOTS))
 
     def vote(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +145,10 @@ class LanguageModel(NamedTuple):
         return documents.where(prediction["has_letter"] & (prediction["score"] >= min_score * bool(self.languages)))
 
 
+def _packed_ngrams(texts: pa.Array) -> dict:
+    return {"slots": packed(letter_ngrams(texts).astype(np.float16))}
+
+
 def fit_language_model(
     labeled: DataFrame,
     max_rows_per_language: int = 1000,
@@ -151,18 +157,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole `text` and the `lang` of at most `max_rows_per_language` rows each, drawn by `doc_id`.
 
-    Rows without a language or a letter teach nothing. A sampled row takes 16 KB of the caller's memory.
+    Rows without a language or a letter teach nothing. A sampled row takes 8 KB of the caller's memory.
     """
     sample = bounded_sample(labeled, max_rows_per_language, "doc_id", "lang")
-    encoded = text_function(sample, lambda texts: {"slots": matrix_rows(letter_ngrams(texts))}, "slots array<float>")
-    examples = sample.select("lang", "doc_id", encoded["slots"].alias("slots")).toArrow().sort_by("doc_id")
-    features, languages = as_matrix(examples["slots"], _N_SLOTS), examples["lang"].to_numpy()
+    encoded = text_function(sample, _packed_ngrams, "slots binary")["slots"].alias("slots")
+    examples = sample.select("lang", "doc_id", encoded).toArrow().sort_by("doc_id")
+    features, languages = unpacked(examples["slots"], np.float16, _N_SLOTS), examples["lang"].to_numpy()
     has_letter = features.any(axis=1)
 
     family_of = {language: family for family, members in families.items() for language in members}
     by_family = defaultdict(dict)
     for language in sorted(set(languages[has_letter])):
-        by_family[family_of.get(language, "other")][language] = features[has_letter & (languages == language)]
+        by_family[family_of.get(language, "other")][language] = np.flatnonzero(has_letter & (languages == language))
     pooled = {family: np.concatenate(list(members.values())) for family, members in by_family.items()}
-    within = {family: OneVersusOne.fit(members, cost) for family, members in by_family.items()}
-    return LanguageModel(OneVersusOne.fit(pooled, cost), within)
+    within = {family: OneVersusOne.fit(features, members, cost) for family, members in by_family.items()}
+    return LanguageModel(OneVersusOne.fit(features, pooled, cost), within)

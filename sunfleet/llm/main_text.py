@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunfleet.llm.batches import cut_bytes, map_texts, raw_bytes, text_function
+from sunfleet.llm.batches import map_texts, packed, text_function, unpacked
 from sunfleet.llm.dom import ROLES, Nodes, node_features, read_pages
 from sunfleet.llm.learning import bounded_sample, sigmoid
 from sunfleet.llm.page_layouts import example_page
@@ -104,9 +104,7 @@ def _labeled_nodes(batch: pa.RecordBatch) -> dict:
     page, lines = nodes.page, [set(text.split("\n")) for text in batch["main_text"].to_pylist()]
     is_main = np.zeros(len(page), bool)
     is_main[[node for node, text in nodes.texts.items() if text in lines[page[node]]]] = True
-    features = np.ascontiguousarray(node_features(nodes).T)
-    rows = cut_bytes(features, np.arange(len(features) + 1) * features.shape[1])
-    return {"features": rows, "holds_main": nodes.below(is_main) > 0}
+    return {"features": packed(node_features(nodes).T), "holds_main": nodes.below(is_main) > 0}
 
 
 def fit_extractor(
@@ -128,7 +126,7 @@ def fit_extractor(
         return Extractor([])
 
     sample = sample.sort_by([("features", "ascending"), ("holds_main", "ascending")])
-    matrix = raw_bytes(sample["features"].combine_chunks())[0].reshape(len(sample), -1).T
+    matrix = unpacked(sample["features"], np.uint8, -1).T
     features, label = CodedFeatures(matrix.astype(np.int16)), sample["holds_main"].to_numpy()
     log_odds, trees = np.zeros(len(label)), []
     for number in range(n_trees):
