@@ -58,7 +58,7 @@ class ShardMap(NamedTuple):
         """Each text's `shard`. Its draw, from 0 to 1, places it within its topic."""
         topic = _topics(Words.of(Characters.of(texts)), len(texts))
         start, end = self.topic_offsets[topic], self.topic_offsets[topic + 1]
-        return {"shard": (start + draws.to_numpy() * (end - start)).astype(np.int64)}
+        return {"shard": (start + draws.to_numpy() * (end - start)).astype(np.int32)}
 
 
 def measure_corpus(documents: DataFrame, shard_bytes: int) -> tuple[TermWeights, ShardMap]:

@@ -81,9 +81,9 @@ def pack_documents(
         return pa.table(pieces, schema)
 
     draw = f"pmod(xxhash64(doc_id, text), {2**32}) / {2**32}"
-    shard = text_function(documents, shard_map.route, "shard bigint", draw)["shard"]
+    shard = text_function(documents, shard_map.route, "shard int", draw)["shard"]
     routed = documents.select(F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT} AS text"), shard.alias("shard"))
-    spread = routed.repartition(wide_partitions(documents.sparkSession), "shard")
+    spread = routed.repartitionById(wide_partitions(documents.sparkSession), "shard")
     return spread.groupBy("shard").applyInArrow(pack_shard, _PIECE_COLUMNS)
 
 
