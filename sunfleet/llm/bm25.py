@@ -69,25 +69,30 @@ def measure_corpus(documents: DataFrame, shard_bytes: int) -> tuple[TermWeights,
     return TermWeights(idf, max(n_words, 1) / max(n_documents, 1)), ShardMap(offsets_of(topic_bytes) / shard_bytes)
 
 
+def _postings(texts: pa.Array, first_number: int, weights: TermWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a term and the number of a text that has it, in that order, and the term's weight there."""
+    words = Words.of(Characters.of(texts))
+    term, text, count = count_pairs(words.term, words.text)
+    relative_length = np.bincount(words.text, minlength=len(texts)) / weights.mean_length
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    weight = weights.idf[term >> (32 - _TERM_BITS)] * count * (SATURATION + 1) / (count + damping[text])
+    return term.astype(np.uint32), (first_number + text).astype(np.int32), weight.astype(np.float32)
+
+
 class ShardIndex:
     """The inverted index of one shard's texts."""
 
     def __init__(self, texts: pa.Array, weights: TermWeights):
-        self.n_texts, terms, owners = len(texts), [], []
-        for part in text_slices(texts):
-            words = Words.of(Characters.of(texts[part]))
-            terms.append(words.term)
-            owners.append((words.text + part.start).astype(np.uint32))
-        term, text, count = count_pairs(np.concatenate(terms), np.concatenate(owners))
-        relative_length = np.bincount(text, count, self.n_texts) / weights.mean_length
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-
+        parts = (_postings(texts[part], part.start, weights) for part in text_slices(texts))
+        term, text, weight = map(np.concatenate, zip(*parts, strict=True))
+        # Each part is in order of terms already, so this only merges them.
+        by_term = np.argsort(term, kind="stable")
+        sizes = np.unique_counts(term).counts
         # A word that only one text has leads to no other.
-        sizes = np.diff(np.flatnonzero(np.diff(term, prepend=-1, append=-2)))
-        shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        term, self._text, count, self._sizes = term[shared], text[shared], count[shared], sizes[sizes > 1]
-        self._weight = weights.idf[term >> (32 - _TERM_BITS)] * count * (SATURATION + 1) / (count + damping[self._text])
-        self._starts, self._list = offsets_of(self._sizes), np.repeat(np.arange(len(self._sizes)), self._sizes)
+        shared = by_term[np.repeat(sizes > 1, sizes)]
+        self.n_texts, self._text, self._weight, self._sizes = len(texts), text[shared], weight[shared], sizes[sizes > 1]
+        self._starts = offsets_of(self._sizes)
+        self._list = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         self._by_text = np.argsort(self._text.astype(np.min_scalar_type(self.n_texts)), kind="stable")
         self._text_starts = offsets_of(np.bincount(self._text, minlength=self.n_texts))
 

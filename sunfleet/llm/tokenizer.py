@@ -1,21 +1,22 @@
 """Token ids of whole texts under a byte-level BPE vocabulary, encoding each distinct word only once."""
 
-import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sunfleet.llm.batches import cut_bytes, raw_bytes
 from sunfleet.llm.text import all_characters
 
-# Common words turn up early, so a worker keeps the first ones that it sees.
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 8192
+# Common words turn up early, so a worker keeps the first ones that it sees, up to this size with their ids.
+_CACHE_BYTES = 24 * 2**20
+_WORDS_PER_CALL = 2048
 
 
 def vocabulary_path(file_name: str) -> str:
@@ -41,32 +42,37 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self._tokenizer, self._known = Tokenizer.from_file(path), {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
-        splitter = settings["pre_tokenizer"] or {}
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         self._can_cut = (
-            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-            and settings["normalizer"] is None
-            and all(
-                added["content"].split() == [added["content"]] and not added["rstrip"]
-                for added in settings["added_tokens"]
-            )
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and all(token.content.split() == [token.content] and not token.rstrip for token in added)
         )
 
-    def _encode_words(self, words: np.ndarray) -> pa.BinaryArray:
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            texts = [word.decode() for word in words[places]]
+    def _encode_anew(self, words: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            texts = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = array("I", result.ids).tobytes()
-            if len(self._known) < _CACHED_WORDS:
-                self._known.update((words[at], encoded[at]) for at in places if len(words[at]) <= _LONGEST_CACHED_WORD)
-        return pa.array(encoded, pa.binary())
+            yield pa.array([array("I", result.ids).tobytes() for result in results], pa.binary())
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of some distinct words, as bytes."""
+        # The known words far outnumber these, so it is they that are looked up.
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        place, known = np.full(len(words), -1), np.flatnonzero(found >= 0)
+        place[found[known]] = known
+        unknown = words.filter(place < 0)
+        place[place < 0] = len(found) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._known_ids, *self._encode_anew(unknown)])
+        if ids.nbytes + self._known_words.nbytes + unknown.nbytes <= _CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, unknown]), ids
+        return ids.take(place)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
@@ -78,8 +84,10 @@ class WordTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_words(words.dictionary)
         ids, word_offsets = raw_bytes(encoded.take(words.indices))
+        # Arrow would keep what it has just freed, and NumPy could not reuse it.
+        pa.default_memory_pool().release_unused()
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
 
