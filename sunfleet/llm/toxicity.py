@@ -25,8 +25,10 @@ _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _STEM_LENGTHS = (5, 7)
 # A word is weighed if toxic documents hold it more often than chance would by this many standard deviations.
 _MIN_EVIDENCE = 3.0
-# A word's purity is how nearly it is confined to toxic documents, as if this many more of any kind held it.
+# A word's purity is how nearly it is confined to toxic documents, as if this many more of any kind held it. In a
+# large sample even everyday words have evidence, but they lack purity.
 _SKEPTICISM = 8
+_MIN_PURITY = 0.15
 # Before the fit, a word is expected to weigh nothing at this purity, and that much at a purity of 1.
 _NEUTRAL_PURITY, _CONVICTING_WEIGHT = 0.3, 9.0
 _PRIOR_STRENGTH = 0.1
@@ -116,7 +118,7 @@ def _suspect_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
         ["term"],
         f"try_divide({excess}, sqrt({variance})) AS evidence",
         f"try_divide({excess}, {1 - share}D * (sum(n_documents) + {_SKEPTICISM})) AS purity",
-    ).where(f"evidence >= {_MIN_EVIDENCE}")
+    ).where(f"evidence >= {_MIN_EVIDENCE} AND purity >= {_MIN_PURITY}")
     best = words.orderBy(words["evidence"].desc(), "term").limit(max_words).toArrow()
     return best["term"].to_numpy(), best["purity"].to_numpy()
 
@@ -133,8 +135,8 @@ def _bags(batch: pa.RecordBatch, vocabulary: np.ndarray) -> dict:
     }
 
 
-def fit_noisy_or(bags: pa.Table, purity: np.ndarray) -> np.ndarray:
-    """The word weights under which the documents' labels are most likely.
+def fit_noisy_or(bags: pa.Table, purity: np.ndarray, clean_weight: float) -> np.ndarray:
+    """The word weights under which the labels are most likely, with each clean document counted `clean_weight` times.
 
     No word can excuse another, so weights are not negative. Each is drawn toward what its word's purity suggests,
     or else an insult that always came with others would never be learned. A leak, the same in every document, takes
@@ -153,7 +155,7 @@ def fit_noisy_or(bags: pa.Table, purity: np.ndarray) -> np.ndarray:
         logits = _BIAS + np.bincount(hit_sentence, weights[hit_word], len(bag))
         # A document is clean with the probability exp(-hazard).
         hazard = leak + np.bincount(bag, np.logaddexp(0, logits), len(bags))
-        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
+        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
         by_weight = np.bincount(hit_word, (by_hazard[bag] * sigmoid(logits))[hit_sentence], len(weights))
         return np.append(by_weight + _PRIOR_STRENGTH * (weights - expected), leak * by_hazard.sum())
 
@@ -178,5 +180,7 @@ def fit_toxicity_model(
     vocabulary, purity = _suspect_words(sample, max_words)
     columns = "text_hash bigint, toxic int, hit_sentence array<bigint>, hit_word array<bigint>"
     bags = map_texts(sample, partial(_bags, vocabulary=vocabulary), columns).toArrow().sort_by("text_hash")
-    weights = fit_noisy_or(bags, purity)
+    # The sample has thinned the larger class more, which the fit makes up for.
+    thinning = [f"greatest(count_if(toxic = {label}) / {max_rows_per_class}, 1)" for label in (0, 1)]
+    weights = fit_noisy_or(bags, purity, verdicts.selectExpr(" / ".join(thinning)).first()[0])
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0])
