@@ -87,7 +87,7 @@ def self_labeled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     return materialize(_with_main_text(sample, _marked_text).select("page.html", "main_text")).where("main_text != ''")
 
 
-def layout_examples(spark: SparkSession, n_pages: int = 600) -> DataFrame:
+def layout_examples(spark: SparkSession, n_pages: int = 900) -> DataFrame:
     """`html` and `main_text` of made-up pages in common layouts."""
     ship_package(spark)
 

@@ -14,7 +14,8 @@ class _Page:
     def __init__(self, seed: int):
         self.random, self.main_text = Random(seed), []
         self.is_semantic, self.paragraph_words = self.chance(0.6), self.random.choice([8, 40, 80, 160])
-        self.clutter = self.random.choice([0.1, 0.5, 0.5, 0.7])
+        self.is_brief = self.chance(0.25)
+        self.clutter = self.random.choice([0, 0.2] if self.is_brief else [0.1, 0.5, 0.5, 0.7])
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -88,8 +89,9 @@ class _Page:
         return self.random.choices(list(blocks), list(blocks.values()))[0]()
 
     def article(self) -> str:
-        title = self.main("h1", self.words(2, 12)) if self.chance(0.85) else ""
-        body = self.repeated(self.paragraph, 1, 1 + 80 * self.chance(0.05)) + self.repeated(self.article_block, 0, 9)
+        title = self.main("h1", self.words(2, 12)) if self.chance(0.5 if self.is_brief else 0.85) else ""
+        body = self.repeated(self.paragraph, 1, 1 + 80 * self.chance(0.05))
+        body += self.repeated(self.article_block, 0, 0 if self.is_brief else 9)
         named = f'<div class="{self.random.choice(CONTENT_WORDS)}">{{}}</div>'
         semantic = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"]
         wrapper = self.random.choice([named, named, "<div>{}</div>", "{}", *semantic * 3 * self.is_semantic])
