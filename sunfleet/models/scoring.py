@@ -174,15 +174,15 @@ class Scorer:
             parts = with_columns(parts, {"ranges": "coalesce(ranges, shared)"}).drop("shared")
         if "further" in rows.columns:
             inputs = [*inputs, "further"]
-        # Arrow takes quadratic time to write a run of null lists, so the rows get empty ones.
-        blanks = (f"array() AS {name}" for name, kind in parts.dtypes if kind.startswith("array"))
-        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), *blanks, "true AS is_row")
-        return (
+        # Arrow takes quadratic time to write a run of null lists, so after the shuffle the rows get empty ones.
+        blanks = {name: f"if(is_row, array(), {name})" for name, kind in parts.dtypes if kind.startswith("array")}
+        rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), "true AS is_row")
+        together = (
             union_all(split_hot_keys(rows, parts, self.on, self.rows_per_chunk, self.sizes))
             .repartition(wide_partitions(rows.sparkSession), *group)
             .sortWithinPartitions(*group, "is_row")
-            .mapInArrow(score_partition, schema)
         )
+        return with_columns(together, blanks).mapInArrow(score_partition, schema)
 
 
 def data_scorer(data: TrainingData, models: DataFrame, *by: str) -> Scorer:
