@@ -5,6 +5,7 @@ are laid end to end by their size and cut into equal shards. So related document
 third of the corpus simply spans a third of the shards.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,13 @@ _TERM_BITS = 20
 _TOPIC_BITS = 16
 # A document takes this much room in its shard besides its text, which bounds the number of short ones there.
 _BYTES_PER_DOCUMENT = 2048
+# From this share of a shard's texts on, a word's weights for all of them take at most four times its postings' room.
+_COMMON_SHARE = 1 / 8
+
+
+def room_taken(texts: pa.Array) -> np.ndarray:
+    """The bytes that each text counts for in its shard."""
+    return pc.binary_length(texts).to_numpy() + float(_BYTES_PER_DOCUMENT)
 
 
 def _topics(words: Words, n_texts: int) -> np.ndarray:
@@ -37,8 +45,7 @@ def _add_counts(batch: pa.RecordBatch, total: np.ndarray) -> None:
         texts = batch["text"][part]
         words = Words.of(Characters.of(texts))
         sizes += [len(texts), len(words.term)]
-        room = pc.binary_length(texts).to_numpy() + float(_BYTES_PER_DOCUMENT)
-        np.add.at(topic_bytes, _topics(words, len(texts)), room)
+        np.add.at(topic_bytes, _topics(words, len(texts)), room_taken(texts))
         np.add.at(frequencies, count_pairs(words.term >> (32 - _TERM_BITS), words.text)[0], 1.0)
 
 
@@ -80,7 +87,11 @@ def _postings(texts: pa.Array, first_number: int, weights: TermWeights) -> tuple
 
 
 class ShardIndex:
-    """The inverted index of one shard's texts."""
+    """The inverted index of one shard's texts.
+
+    A word that many of them have keeps a weight for every text, which is faster to add than a long list of postings.
+    So a seed can ask for all its words, however common.
+    """
 
     def __init__(self, texts: pa.Array, weights: TermWeights):
         parts = (_postings(texts[part], part.start, weights) for part in text_slices(texts))
@@ -92,13 +103,25 @@ class ShardIndex:
         shared = by_term[np.repeat(sizes > 1, sizes)]
         self.n_texts, self._text, self._weight, self._sizes = len(texts), text[shared], weight[shared], sizes[sizes > 1]
         self._starts = offsets_of(self._sizes)
-        self._list = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        self._by_text = np.argsort(self._text.astype(np.min_scalar_type(self.n_texts)), kind="stable")
+        word = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+        self._words_by_text = word[np.argsort(self._text.astype(np.min_scalar_type(self.n_texts)), kind="stable")]
         self._text_starts = offsets_of(np.bincount(self._text, minlength=self.n_texts))
-
-    def scores(self, seed: int, query_terms: int | None) -> np.ndarray:
-        """Every text's BM25 score for a query of the seed's `query_terms` weightiest shared words, or of them all."""
-        own = self._by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
-        asked = self._list[own[np.argsort(-self._weight[own], kind="stable")[:query_terms]]]
-        postings = ranges(self._starts[asked], self._sizes[asked])
-        return np.bincount(self._text[postings], self._weight[postings], self.n_texts)
+        self._is_common = self._sizes >= _COMMON_SHARE * self.n_texts
+        self._common_row = np.cumsum(self._is_common) - 1
+
+    @cached_property
+    def _common_weights(self) -> np.ndarray:
+        """Common words × texts."""
+        weights = np.zeros((self._is_common.sum(), self.n_texts), np.float32)
+        for row, word in zip(weights, np.flatnonzero(self._is_common), strict=True):
+            postings = slice(*self._starts[word : word + 2])
+            row[self._text[postings]] = self._weight[postings]
+        return weights
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every other text's BM25 score for a query of all the seed's words."""
+        words = self._words_by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
+        common, rare = words[self._is_common[words]], words[~self._is_common[words]]
+        postings = ranges(self._starts[rare], self._sizes[rare])
+        from_rare = np.bincount(self._text[postings], self._weight[postings], self.n_texts)
+        return from_rare + self._common_weights[self._common_row[common]].sum(axis=0)

@@ -5,13 +5,17 @@ A seed document's nearest unused neighbors under BM25 fill its window, as in str
 except the last one of each shard.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunfleet.llm.batches import TEXT, arrow_schema, cut_bytes, offsets_of, text_function
-from sunfleet.llm.bm25 import ShardIndex, measure_corpus
+from sunfleet.llm.bm25 import ShardIndex, measure_corpus, room_taken
 from sunfleet.llm.tokenizer import load_tokenizer
 from sunfleet.operators.relational import summarize
 from sunfleet.session import wide_partitions
@@ -21,12 +25,12 @@ _PIECE_COLUMNS = (
 )
 
 
-def retrieval_order(index: ShardIndex, n_tokens: np.ndarray, window: int, query_terms: int | None) -> list[int]:
-    """The order in which a shard's texts fill its windows. Ties, and texts that share no word, go by position."""
-    order, used, room = [0], np.zeros(index.n_texts), -int(n_tokens[0]) % window
+def retrieval_order(index: ShardIndex, n_tokens: np.ndarray, window: int, n_packed: int = 0) -> list[int]:
+    """The order in which texts fill the windows after `n_packed` tokens. Ties go by position."""
+    order, used, room = [0], np.zeros(index.n_texts), -(n_packed + int(n_tokens[0])) % window
     used[0] = -np.inf
     while len(order) < index.n_texts:
-        scores, room = index.scores(order[-1], query_terms) + used, room or window
+        scores, room = index.scores(order[-1]) + used, room or window
         while room > 0 and len(order) < index.n_texts:
             best = int(scores.argmax())
             order.append(best)
@@ -36,12 +40,26 @@ def retrieval_order(index: ShardIndex, n_tokens: np.ndarray, window: int, query_
     return order
 
 
+def _bounded_parts(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows whose texts start within one stretch of `part_bytes`, however they were batched."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        taken = 0
+        for batch in batches:
+            offsets = taken + offsets_of(room_taken(batch["text"]))
+            stretches = np.unique(offsets[:-1] // part_bytes, return_index=True, return_counts=True)
+            yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
+            taken = offsets[-1]
+
+    for _, slices in groupby(numbered(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in slices])
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str,
     window: int = 1024,
     end_id: int = 0,
-    query_terms: int | None = 32,
     shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Cut documents (`doc_id`, `text`), each followed by `end_id`, into pieces of sequences of `window` tokens.
@@ -51,40 +69,45 @@ def pack_documents(
     text is the end id alone, and a long one spans many sequences. Repeated rows and null ids are packed like all
     others. Equally good neighbors go by id. No rows give none.
 
-    A seed asks for its `query_terms` most distinctive words, or for all if that is None. One task holds a shard of
-    about `shard_bytes`, and texts are shuffled once.
+    A seed asks for all its words. One task holds a shard of about `shard_bytes`, and texts are shuffled once. Rows
+    that repeat id and text share a shard; if they overfill it, it is indexed in parts of twice that size.
     """
     weights, shard_map = measure_corpus(documents, shard_bytes)
     schema = arrow_schema(_PIECE_COLUMNS)
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].combine_chunks()
-        ids, offsets = load_tokenizer(tokenizer_path).encode(texts)
+    def pack_part(part: pa.RecordBatch, shard: int, n_packed: int) -> dict:
+        ids, offsets = load_tokenizer(tokenizer_path).encode(part["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         n_tokens = np.diff(offsets)
-        order = np.array(retrieval_order(ShardIndex(texts, weights), n_tokens, window, query_terms))
+        order = np.array(retrieval_order(ShardIndex(part["text"], weights), n_tokens, window, n_packed))
 
         stream = np.concatenate([ids[offsets[text] : offsets[text + 1]] for text in order], dtype="<u4")
         starts = offsets_of(n_tokens[order])
-        cuts = np.union1d(starts, np.arange(0, len(stream), window))
+        cuts = np.union1d(starts, np.arange(-n_packed % window, len(stream), window))
         place = np.searchsorted(starts, cuts[:-1], side="right") - 1
-        pieces = {
-            "doc_id": shard["doc_id"].take(order[place]),
+        sequence, offset = np.divmod(n_packed + cuts[:-1], window)
+        return {
+            "doc_id": part["doc_id"].take(order[place]),
             "start": cuts[:-1] - starts[place],
             "length": np.diff(cuts),
             "ids": cut_bytes(stream, 4 * cuts),
             "doc_tokens": n_tokens[order[place]],
-            "sequence_id": (key[0].as_py() << 32) + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
+            "sequence_id": (shard << 32) + sequence,
+            "offset": offset,
         }
-        return pa.table(pieces, schema)
+
+    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_packed = 0
+        for part in _bounded_parts(batches, 2 * shard_bytes):
+            pieces = pack_part(part, key[0].as_py(), n_packed)
+            n_packed += int(pieces["length"].sum())
+            yield pa.record_batch(pieces, schema)
 
     draw = f"pmod(xxhash64(doc_id, text), {2**32}) / {2**32}"
     shard = text_function(documents, shard_map.route, "shard int", draw)["shard"]
     routed = documents.select(F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT} AS text"), shard.alias("shard"))
     spread = routed.repartitionById(wide_partitions(documents.sparkSession), "shard")
-    return spread.groupBy("shard").applyInArrow(pack_shard, _PIECE_COLUMNS)
+    return spread.sortWithinPartitions("shard", "doc_id", "text").groupBy("shard").applyInArrow(pack_shard, _PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from sunfleet.llm import queries
 from sunfleet.llm.bm25 import ShardIndex, measure_corpus
 from sunfleet.llm.packing import assemble_sequences, pack_documents
 from sunfleet.llm.tokenizer import load_tokenizer, vocabulary_path
+from sunfleet.session import default_settings
 from sunfleet.workspace import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -35,7 +36,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
-def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("n_in_shard", [12, 30])
+def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark, n_in_shard):
     draw = random.Random(0)
     texts = [prose(draw, draw.randint(5, 30)) for _ in range(30)]
     counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
@@ -46,8 +48,8 @@ def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark):
         return idf * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * length))
 
     weights, _ = measure_corpus(documents(spark, list(enumerate(texts))), 2**20)
-    scores = ShardIndex(pa.array(texts[:12]), weights).scores(0, None)
-    expected = [sum(weight(word, own) for word in counts[0]) for own in counts[1:12]]
+    scores = ShardIndex(pa.array(texts[:n_in_shard]), weights).scores(0)
+    expected = [sum(weight(word, own) for word in counts[0]) for own in counts[1:n_in_shard]]
     assert scores[1:].tolist() == pytest.approx(expected, rel=1e-5)
     assert max(expected) > 0
 
@@ -71,6 +73,23 @@ def test_a_crowd_of_copies_is_shared_among_shards_and_reruns_agree(spark):
     assert_same_rows(first, second)
 
 
+def test_every_word_of_a_long_seed_finds_its_neighbor(spark):
+    words = [f"word{number}" for number in range(200)]
+    texts = [" ".join(words), *words, "unrelated"]
+    weights, _ = measure_corpus(documents(spark, list(enumerate(texts))), 2**20)
+    assert (ShardIndex(pa.array(texts), weights).scores(0)[1:] > 0).tolist() == [True] * 200 + [False]
+
+
+def test_a_shard_that_repeated_rows_overfill_is_packed_in_parts_without_gaps(spark):
+    rows, n_tokens = documents(spark, [(7, "one and the same row")] * 500), len(plain_ids("one and the same row")) + 1
+    whole = materialize(pack_documents(rows, PATH, window=64, shard_bytes=20_000))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(materialize(pack_documents(rows, PATH, window=64, shard_bytes=20_000)), whole)
+    sizes = [len(row.ids) // 4 for row in assemble_sequences(whole).orderBy("sequence_id").collect()]
+    assert (set(sizes[:-1]), sum(sizes)) == ({64}, 500 * n_tokens)
+    assert whole.where("start = 0").count() == 500
+
+
 def test_the_sample_documents_are_covered_exactly_and_sequences_are_full(spark):
     folder, covered, filled = data_folder("sf0.01"), defaultdict(int), defaultdict(int)
     texts = rows_of(queries.read_corpus_table(spark, folder, "documents"), "doc_id", "text")
