@@ -118,8 +118,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings in a row, and the offsets of the strings."""
     _, offsets, data = values.buffers()
     width = np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32
-    offsets = np.frombuffer(offsets, width)[values.offset : values.offset + len(values) + 1].astype(np.int64)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    offsets = np.frombuffer(offsets, width)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - np.int64(offsets[0])
 
 
 def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.BinaryArray:

@@ -123,5 +123,5 @@ class ShardIndex:
         words = self._words_by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
         common, rare = words[self._is_common[words]], words[~self._is_common[words]]
         postings = ranges(self._starts[rare], self._sizes[rare])
-        from_rare = np.bincount(self._text[postings], self._weight[postings], self.n_texts)
-        return from_rare + self._common_weights[self._common_row[common]].sum(axis=0)
+        from_rare = np.bincount(self._text.take(postings), self._weight.take(postings), self.n_texts)
+        return from_rare + self._common_weights.take(self._common_row[common], axis=0).sum(axis=0)

@@ -1,6 +1,7 @@
 """Token ids of whole texts under a byte-level BPE vocabulary, encoding each distinct word only once."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -9,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sunfleet.llm.batches import cut_bytes, raw_bytes
+from sunfleet.llm.batches import cut_bytes, offsets_of, raw_bytes
 from sunfleet.llm.text import all_characters
 
 # Common words turn up early, so a worker keeps the first ones that it sees, up to this size with their ids.
@@ -34,11 +36,45 @@ def _ends_white_space() -> np.ndarray:
     return table
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if this is a plain byte-level BPE whose texts may be cut."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    vocabulary = tokenizer.get_vocab()
+    is_plain = (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(byte in vocabulary for byte in ByteLevel.alphabet())
+        and all(re.fullmatch(r"[^\s.,]+", token.content) and token.content.isascii() for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+    )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset in some UTF-8 text: whether the split pattern parts it there, whatever lies farther off."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    last_two = data.take(gaps).astype(np.uint16) << 8 | data[1:].take(gaps)
+    is_cut[2:][gaps] = ~_ends_white_space().take(last_two)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[1:][marks] = np.strings.isalpha(data.take(marks).view("S1"))
+    return is_cut
+
+
 class WordTokenizer:
     """Gives the ids of a `tokenizers` file, without added special tokens.
 
-    The byte-level split pattern never joins anything but white space to the white space after it. So a text can be
-    cut there, and the parts encoded on their own. Under any other kind of tokenizer texts are encoded in one piece.
+    The byte-level split pattern never joins anything but white space to the white space after it, nor a letter to a
+    full stop or comma. So a text can be cut there, and the parts encoded on their own or joined in another order.
+    Under any other kind of tokenizer texts are encoded in one piece.
     """
 
     def __init__(self, path: str):
@@ -46,20 +82,21 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._can_cut = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and self._tokenizer.normalizer is None
-            and all(token.content.split() == [token.content] and not token.rstrip for token in added)
-        )
+        self._sizes = _token_sizes(self._tokenizer)
+
+    def _encode_each(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        results = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", result.ids).tobytes() for result in results], pa.binary())
+
+    def _encode_joined(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Like `_encode_each`, with one result to unpack for each run of words that can be joined."""
+        data, offsets = raw_bytes(words)
+        ids, _ = raw_bytes(self._encode_each(cut_bytes(data, offsets[~_safe_cuts(data)[offsets]])))
+        return cut_bytes(ids, 4 * np.searchsorted(offsets_of(self._sizes.take(ids.view(np.uint32))), offsets))
 
     def _encode_anew(self, words: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            texts = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            yield pa.array([array("I", result.ids).tobytes() for result in results], pa.binary())
+        encode = self._encode_each if self._sizes is None else self._encode_joined
+        return (encode(words.slice(first, _WORDS_PER_CALL)) for first in range(0, len(words), _WORDS_PER_CALL))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of some distinct words, as bytes."""
@@ -77,10 +114,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-            is_cut[gaps] = ~_ends_white_space()[data[gaps - 2], data[gaps - 1]]
+        is_cut = np.zeros(len(data) + 1, bool) if self._sizes is None else _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()

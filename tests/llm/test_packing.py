@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, data_folder, rows_of
 
 PATH = vocabulary_path(queries.BPE_VOCABULARY)
 PLAIN = Tokenizer.from_file(PATH)
-PARTS = [*" \n\t\r\x1c\x85  　aéàß7.'😀", "'s", "word", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85  　aéàß7.,'😀", "'s", "word", "<|endoftext|>"]
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -36,6 +36,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_another_kind_of_tokenizer_gets_whole_texts():
+    path, texts = vocabulary_path("word_bpe_49k.json"), ["One word, two words. Three", "", " \n"]
+    ids, offsets = load_tokenizer(path).encode(pa.array(texts))
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [own.ids for own in expected]
+
+
 @pytest.mark.parametrize("n_in_shard", [12, 30])
 def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark, n_in_shard):
     draw = random.Random(0)
