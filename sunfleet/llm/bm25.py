@@ -1,127 +1,189 @@
 """A BM25 index (Robertson and Zaragoza, 2009) that is sharded by document and weighted by the whole corpus.
 
-A document's topic is the least hash among its words, which two documents share as often as they share words. Topics
-are laid end to end by their size and cut into equal shards. So related documents tend to meet, and a topic with a
-third of the corpus simply spans a third of the shards.
+A block of queries goes to every shard, and the shards' best matches are merged. So the answers are those of one
+index over all documents, and the work is the number of queries times the number of documents.
 """
 
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sunfleet.llm.batches import TEXT, offsets_of, ranges, text_slices, vector_total
-from sunfleet.llm.text import Characters, Words, count_pairs, scramble
+from sunfleet.llm.batches import TEXT, cut_bytes, offsets_of, ranges, raw_bytes, text_slices, vector_total
+from sunfleet.llm.text import Characters, Words, count_pairs
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+INDEX_COLUMNS = "room bigint, terms binary, weights binary"
 
-# Documents are counted by slot of a word's hash, so the statistics have a fixed size of 9 MB.
+# Documents are counted by slot of a word's hash, so the statistics have a fixed size of 8 MB.
 _TERM_BITS = 20
-_TOPIC_BITS = 16
 # A document takes this much room in its shard besides its text, which bounds the number of short ones there.
 _BYTES_PER_DOCUMENT = 2048
-# From this share of a shard's texts on, a word's weights for all of them take at most four times its postings' room.
-_COMMON_SHARE = 1 / 8
+# A word that joins this share of all pairs of a query and a text is added faster by a matrix product.
+_COMMON_SHARE = 1 / 200
+_QUERIES_PER_BLOCK = 128
+# Multiples of this add up exactly in any order, so a score does not depend on the shard that computes it.
+_WEIGHT_STEP = 2.0**-30
+_LAST_NUMBER = 2**32 - 1
 
 
-def room_taken(texts: pa.Array) -> np.ndarray:
-    """The bytes that each text counts for in its shard."""
-    return pc.binary_length(texts).to_numpy() + float(_BYTES_PER_DOCUMENT)
-
+class TermWeights(NamedTuple):
+    """The inverse document frequency of each slot of words, and the mean number of words in a document."""
 
-def _topics(words: Words, n_texts: int) -> np.ndarray:
-    least = np.full(n_texts, 2**32 - 1, np.uint32)
-    np.minimum.at(least, words.text, words.term)
-    return scramble(least) >> (32 - _TOPIC_BITS)
+    idf: np.ndarray
+    mean_length: float
 
 
 def _add_counts(batch: pa.RecordBatch, total: np.ndarray) -> None:
-    sizes, topic_bytes, frequencies = np.split(total, [2, 2 + 2**_TOPIC_BITS])
+    sizes, frequencies = np.split(total, [2])
     for part in text_slices(batch["text"]):
         texts = batch["text"][part]
         words = Words.of(Characters.of(texts))
         sizes += [len(texts), len(words.term)]
-        np.add.at(topic_bytes, _topics(words, len(texts)), room_taken(texts))
         np.add.at(frequencies, count_pairs(words.term >> (32 - _TERM_BITS), words.text)[0], 1.0)
 
 
-class TermWeights(NamedTuple):
-    """The inverse document frequency of each slot of words, and the mean number of words in a document."""
-
-    idf: np.ndarray
-    mean_length: float
-
-
-class ShardMap(NamedTuple):
-    """Where each topic starts if all are laid end to end, in shards."""
-
-    topic_offsets: np.ndarray
-
-    def route(self, texts: pa.Array, draws: pa.Array) -> dict:
-        """Each text's `shard`. Its draw, from 0 to 1, places it within its topic."""
-        topic = _topics(Words.of(Characters.of(texts)), len(texts))
-        start, end = self.topic_offsets[topic], self.topic_offsets[topic + 1]
-        return {"shard": (start + draws.to_numpy() * (end - start)).astype(np.int32)}
-
-
-def measure_corpus(documents: DataFrame, shard_bytes: int) -> tuple[TermWeights, ShardMap]:
-    """Count words and topics in one pass over every `text`."""
-    total = vector_total(documents.selectExpr(f"{TEXT} AS text"), _add_counts, 2 + 2**_TOPIC_BITS + 2**_TERM_BITS)
-    (n_documents, n_words), topic_bytes, frequencies = np.split(total, [2, 2 + 2**_TOPIC_BITS])
+def measure_corpus(documents: DataFrame) -> TermWeights:
+    """Count words in one pass over every `text`."""
+    total = vector_total(documents.selectExpr(f"{TEXT} AS text"), _add_counts, 2 + 2**_TERM_BITS)
+    (n_documents, n_words), frequencies = np.split(total, [2])
     idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return TermWeights(idf, max(n_words, 1) / max(n_documents, 1)), ShardMap(offsets_of(topic_bytes) / shard_bytes)
+    return TermWeights(idf, max(n_words, 1) / max(n_documents, 1))
 
 
-def _postings(texts: pa.Array, first_number: int, weights: TermWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair of a term and the number of a text that has it, in that order, and the term's weight there."""
+def index_entries(texts: pa.Array, weights: TermWeights) -> dict:
+    """The `room` that each text takes in a shard, its distinct `terms`, and their `weights` in it."""
     words = Words.of(Characters.of(texts))
-    term, text, count = count_pairs(words.term, words.text)
+    text, term, count = count_pairs(words.text, words.term)
     relative_length = np.bincount(words.text, minlength=len(texts)) / weights.mean_length
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     weight = weights.idf[term >> (32 - _TERM_BITS)] * count * (SATURATION + 1) / (count + damping[text])
-    return term.astype(np.uint32), (first_number + text).astype(np.int32), weight.astype(np.float32)
-
-
-class ShardIndex:
-    """The inverted index of one shard's texts.
-
-    A word that many of them have keeps a weight for every text, which is faster to add than a long list of postings.
-    So a seed can ask for all its words, however common.
+    offsets = 4 * offsets_of(np.bincount(text, minlength=len(texts)))
+    return {
+        "room": pc.binary_length(texts).to_numpy() + np.int64(_BYTES_PER_DOCUMENT),
+        "terms": cut_bytes(term.astype("<u4"), offsets),
+        "weights": cut_bytes((np.ceil(weight / _WEIGHT_STEP) * _WEIGHT_STEP).astype("<f4"), offsets),
+    }
+
+
+def _terms_and_rows(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = raw_bytes(terms)
+    return data.view("<u4"), np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(offsets) // 4)
+
+
+class Queries(NamedTuple):
+    """The `vocabulary` of some queries, and each pair of a `query` and a `word` of that, in order of queries."""
+
+    n_queries: int
+    vocabulary: np.ndarray
+    query: np.ndarray
+    word: np.ndarray
+
+    @classmethod
+    def of(cls, terms: pa.Array) -> "Queries":
+        term, query = _terms_and_rows(terms)
+        coded = pa.array(term).dictionary_encode()
+        return cls(len(terms), coded.dictionary.to_numpy(), query, coded.indices.to_numpy())
+
+
+def shard_scores(shard: pa.RecordBatch, queries: Queries) -> Iterator[np.ndarray]:
+    """Queries × texts, block by block: the BM25 score of every entry of a shard for all the words of each query."""
+    (term, text), n_texts, n_words = _terms_and_rows(shard["terms"]), len(shard), len(queries.vocabulary)
+    word = pc.index_in(term, pa.array(queries.vocabulary)).fill_null(-1).to_numpy()
+    asked = np.flatnonzero(word >= 0)
+    word, text, weight = word[asked], text[asked], raw_bytes(shard["weights"])[0].view("<f4")[asked].astype(float)
+    sizes = np.bincount(word, minlength=n_words)
+    is_common = sizes * np.bincount(queries.word, minlength=n_words) >= _COMMON_SHARE * n_texts * queries.n_queries
+    row, common = np.cumsum(is_common) - 1, is_common[word]
+    common_weights = np.zeros((is_common.sum(), n_texts))
+    common_weights[row[word[common]], text[common]] = weight[common]
+    by_word, sizes = np.flatnonzero(~common)[np.argsort(word[~common])], sizes * ~is_common
+    text, weight, starts = text[by_word], weight[by_word], offsets_of(sizes)
+
+    firsts = np.append(np.arange(0, queries.n_queries, _QUERIES_PER_BLOCK), queries.n_queries)
+    bounds = np.searchsorted(queries.query, firsts)
+    for first, size, start, end in zip(firsts[:-1], np.diff(firsts), bounds[:-1], bounds[1:], strict=True):
+        query, word = queries.query[start:end] - first, queries.word[start:end]
+        common, asks = is_common[word], np.zeros((size, len(common_weights)))
+        asks[query[common], row[word[common]]] = 1
+        rare = word[~common]
+        postings = ranges(starts[rare], sizes[rare])
+        cells = np.repeat(query[~common] * n_texts, sizes[rare]) + text.take(postings)
+        scores = asks @ common_weights
+        np.add.at(scores.reshape(-1), cells, weight.take(postings))
+        yield scores
+
+
+def cut_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive entries whose `room` starts within one stretch of `shard_bytes`, however they were batched."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        taken = 0
+        for batch in batches:
+            offsets = taken + offsets_of(batch["room"].to_numpy())
+            stretches = np.unique(offsets[:-1] // shard_bytes, return_index=True, return_counts=True)
+            yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
+            taken = offsets[-1]
+
+    for _, slices in groupby(numbered(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in slices])
+
+
+def nearest_neighbors(
+    index: DataFrame, row_nos: np.ndarray, seeds: np.ndarray, is_candidate: np.ndarray, depth: int, shard_bytes: int
+) -> np.ndarray:
+    """Seeds × ranks: the `depth` best candidates in all shards for each seed's words, or all if there are fewer.
+
+    `index` has the `index_entries` and a unique `row_no`. A document is known by its position in `row_nos`, which
+    also settles ties. There must be a candidate, and a seed that is one may find itself.
     """
-
-    def __init__(self, texts: pa.Array, weights: TermWeights):
-        parts = (_postings(texts[part], part.start, weights) for part in text_slices(texts))
-        term, text, weight = map(np.concatenate, zip(*parts, strict=True))
-        # Each part is in order of terms already, so this only merges them.
-        by_term = np.argsort(term, kind="stable")
-        sizes = np.unique_counts(term).counts
-        # A word that only one text has leads to no other.
-        shared = by_term[np.repeat(sizes > 1, sizes)]
-        self.n_texts, self._text, self._weight, self._sizes = len(texts), text[shared], weight[shared], sizes[sizes > 1]
-        self._starts = offsets_of(self._sizes)
-        word = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        self._words_by_text = word[np.argsort(self._text.astype(np.min_scalar_type(self.n_texts)), kind="stable")]
-        self._text_starts = offsets_of(np.bincount(self._text, minlength=self.n_texts))
-        self._is_common = self._sizes >= _COMMON_SHARE * self.n_texts
-        self._common_row = np.cumsum(self._is_common) - 1
-
-    @cached_property
-    def _common_weights(self) -> np.ndarray:
-        """Common words × texts."""
-        weights = np.zeros((self._is_common.sum(), self.n_texts), np.float32)
-        for row, word in zip(weights, np.flatnonzero(self._is_common), strict=True):
-            postings = slice(*self._starts[word : word + 2])
-            row[self._text[postings]] = self._weight[postings]
-        return weights
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every other text's BM25 score for a query of all the seed's words."""
-        words = self._words_by_text[self._text_starts[seed] : self._text_starts[seed + 1]]
-        common, rare = words[self._is_common[words]], words[~self._is_common[words]]
-        postings = ranges(self._starts[rare], self._sizes[rare])
-        from_rare = np.bincount(self._text.take(postings), self._weight.take(postings), self.n_texts)
-        return from_rare + self._common_weights.take(self._common_row[common], axis=0).sum(axis=0)
+    spark, by_row = index.sparkSession, np.argsort(row_nos)
+    wanted = spark.createDataFrame(pa.table({"row_no": row_nos[seeds], "place": np.arange(len(seeds))}))
+    terms = index.join(F.broadcast(wanted), "row_no").select("place", "terms").toArrow().sort_by("place")["terms"]
+    request = spark.sparkContext.broadcast((terms, row_nos[by_row], np.where(is_candidate[by_row], by_row, -1)))
+
+    def best_of(*matches: np.ndarray) -> np.ndarray:
+        joined = np.hstack(matches)
+        return np.partition(joined, -depth)[:, -depth:].copy() if joined.shape[1] > depth else joined
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed_terms, known_rows, numbers = request.value
+        queries, best = Queries.of(seed_terms.combine_chunks()), {}
+
+        def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
+            number = numbers[np.searchsorted(known_rows, batch["row_no"].to_numpy())]
+            return batch.append_column("number", pa.array(number)).filter(number >= 0)
+
+        for shard in cut_shards(map(candidates, batches), shard_bytes):
+            tie = _LAST_NUMBER - shard["number"].to_numpy()
+            for block, scores in enumerate(shard_scores(shard, queries)):
+                # Floats that are not negative sort as their bits do, so one integer orders by score and position.
+                matches = (scores.astype(np.float32).view(np.int32).astype(np.int64) << 32) | tie
+                best[block] = best_of(best.get(block, matches[:, :0]), matches)
+        for block, matches in best.items():
+            yield pa.record_batch({"block": [block], "n_seeds": [len(matches)], "matches": [matches.tobytes()]})
+
+    def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for own in batch.to_pylist():
+                yield np.frombuffer(own["matches"], np.int64).reshape(own["n_seeds"], -1)
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = np.sort(reduce(best_of, matrices(batches)))[:, ::-1]
+        yield pa.record_batch({"block": [key[0].as_py()], "n_seeds": [len(matches)], "matches": [matches.tobytes()]})
+
+    columns = "block bigint, n_seeds bigint, matches binary"
+    try:
+        by_task = index.select("row_no", "room", "terms", "weights").mapInArrow(search, columns)
+        merged = by_task.groupBy("block").applyInArrow(merge, columns).toArrow().sort_by("block")
+    finally:
+        request.destroy()
+    return _LAST_NUMBER - (np.vstack(list(matrices(merged.to_batches()))) & _LAST_NUMBER)

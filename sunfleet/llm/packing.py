@@ -1,58 +1,83 @@
 """Packing documents into training sequences, with related documents side by side.
 
-A seed document's nearest unused neighbors under BM25 fill its window, as in structured packing (Staniszewski et al.,
-2023). The neighbor that does not fit is cut, and its rest is the seed of the next window. So every sequence is full,
-except the last one of each shard.
-"""
+A seed document's nearest unused neighbors under BM25, in the whole corpus, fill its window, as in structured packing
+(Staniszewski et al., 2023). The neighbor that does not fit is cut, and its rest is the seed of a later window. So
+every sequence is full, except the last one.
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+Seeds ask in blocks. One whose neighbors have all gone to earlier seeds asks again, so the length of an answer bounds
+memory but never makes a seed settle for a worse neighbor.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sunfleet.llm.batches import TEXT, arrow_schema, cut_bytes, offsets_of, text_function
-from sunfleet.llm.bm25 import ShardIndex, measure_corpus, room_taken
+from sunfleet.llm.batches import TEXT, cut_bytes, offsets_of, text_function
+from sunfleet.llm.bm25 import INDEX_COLUMNS, index_entries, measure_corpus, nearest_neighbors
 from sunfleet.llm.tokenizer import load_tokenizer
+from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
-from sunfleet.session import wide_partitions
-
-_PIECE_COLUMNS = (
-    "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-)
-
-
-def retrieval_order(index: ShardIndex, n_tokens: np.ndarray, window: int, n_packed: int = 0) -> list[int]:
-    """The order in which texts fill the windows after `n_packed` tokens. Ties go by position."""
-    order, used, room = [0], np.zeros(index.n_texts), -(n_packed + int(n_tokens[0])) % window
-    used[0] = -np.inf
-    while len(order) < index.n_texts:
-        scores, room = index.scores(order[-1]) + used, room or window
-        while room > 0 and len(order) < index.n_texts:
-            best = int(scores.argmax())
-            order.append(best)
-            scores[best] = used[best] = -np.inf
-            room -= int(n_tokens[best])
-        room %= window
-    return order
-
-
-def _bounded_parts(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows whose texts start within one stretch of `part_bytes`, however they were batched."""
-
-    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
-        taken = 0
-        for batch in batches:
-            offsets = taken + offsets_of(room_taken(batch["text"]))
-            stretches = np.unique(offsets[:-1] // part_bytes, return_index=True, return_counts=True)
-            yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
-            taken = offsets[-1]
-
-    for _, slices in groupby(numbered(), itemgetter(0)):
-        yield pa.concat_batches([rows for _, rows in slices])
+from sunfleet.workspace import materialize
+
+_SEEDS_PER_SEARCH = 4096
+_LINKS_PER_SEARCH = 2**19
+
+
+class _Layout:
+    """Runs of documents' tokens, laid end to end. A run is a document's position, a start in it and a length."""
+
+    def __init__(self, n_tokens: np.ndarray, window: int):
+        self.n_tokens, self.window = n_tokens, window
+        self.left, self.n_left = n_tokens.copy(), int(n_tokens.sum())
+        self.runs = [np.empty((0, 3), np.int64)]
+
+    def seeds(self) -> np.ndarray:
+        """The documents with tokens left, the cut ones first."""
+        is_unused = self.left == self.n_tokens
+        return np.append(np.flatnonzero(~is_unused & (self.left > 0)), np.flatnonzero(is_unused))
+
+    def candidates(self) -> np.ndarray:
+        """Which documents are unused. Once they cannot fill a window, the rests of cut ones count as well."""
+        is_unused = self.left == self.n_tokens
+        return is_unused if self.left[is_unused].sum() >= self.window else self.left > 0
+
+    def fill(self, seeds: np.ndarray, neighbors: np.ndarray) -> None:
+        """Fill the window of each seed that enough of its neighbors are left for."""
+        waiting, is_free, runs = dict(zip(seeds.tolist(), neighbors, strict=True)), self.left > 0, []
+        for seed in seeds.tolist():
+            while seed in waiting and self.left[seed]:
+                ranked = waiting.pop(seed)
+                members = np.append(seed, ranked[is_free[ranked] & (ranked != seed)])
+                ends = np.cumsum(self.left[members])
+                size = min(int(ends[0] + -ends[0] % self.window), self.n_left)
+                if ends[-1] < size:
+                    break
+                members = members[: np.searchsorted(ends, size) + 1]
+                lengths = np.diff(np.minimum(ends[: len(members)], size), prepend=0)
+                runs.append(np.column_stack([members, self.n_tokens[members] - self.left[members], lengths]))
+                self.left[members] -= lengths
+                self.n_left -= size
+                is_free[members], seed = False, int(members[-1])
+        if runs:
+            self.runs.append(np.concatenate(runs))
+
+
+def _retrieval_runs(
+    index: DataFrame, row_nos: np.ndarray, n_tokens: np.ndarray, window: int, shard_bytes: int
+) -> np.ndarray:
+    """The runs of a complete layout. While most seeds run out of neighbors, fewer of them ask for more."""
+    layout, n_seeds = _Layout(n_tokens, window), _SEEDS_PER_SEARCH
+    while layout.n_left:
+        seeds = layout.seeds()[:n_seeds]
+        # Every document has a token, so a lone seed always gets enough neighbors.
+        depth = max(_LINKS_PER_SEARCH, window) // len(seeds)
+        layout.fill(seeds, nearest_neighbors(index, row_nos, seeds, layout.candidates(), depth, shard_bytes))
+        served = np.mean(layout.left[seeds] == 0)
+        if served < 1 / 3:
+            n_seeds = max(len(seeds) // 2, 1)
+        elif served > 2 / 3:
+            n_seeds = min(2 * n_seeds, _SEEDS_PER_SEARCH)
+    return np.concatenate(layout.runs)
 
 
 def pack_documents(
@@ -69,45 +94,48 @@ def pack_documents(
     text is the end id alone, and a long one spans many sequences. Repeated rows and null ids are packed like all
     others. Equally good neighbors go by id. No rows give none.
 
-    A seed asks for all its words. One task holds a shard of about `shard_bytes`, and texts are shuffled once. Rows
-    that repeat id and text share a shard; if they overfill it, it is indexed in parts of twice that size.
+    A seed asks every shard for all its words, so the work grows with the square of the number of documents. A task
+    indexes about `shard_bytes` at a time. The caller holds one block of seeds' words and a few numbers for each
+    document, but no text.
     """
-    weights, shard_map = measure_corpus(documents, shard_bytes)
-    schema = arrow_schema(_PIECE_COLUMNS)
+    weights = measure_corpus(documents)
 
-    def pack_part(part: pa.RecordBatch, shard: int, n_packed: int) -> dict:
-        ids, offsets = load_tokenizer(tokenizer_path).encode(part["text"])
+    def encode(texts: pa.Array) -> dict:
+        ids, offsets = load_tokenizer(tokenizer_path).encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        n_tokens = np.diff(offsets)
-        order = np.array(retrieval_order(ShardIndex(part["text"], weights), n_tokens, window, n_packed))
-
-        stream = np.concatenate([ids[offsets[text] : offsets[text + 1]] for text in order], dtype="<u4")
-        starts = offsets_of(n_tokens[order])
-        cuts = np.union1d(starts, np.arange(-n_packed % window, len(stream), window))
-        place = np.searchsorted(starts, cuts[:-1], side="right") - 1
-        sequence, offset = np.divmod(n_packed + cuts[:-1], window)
-        return {
-            "doc_id": part["doc_id"].take(order[place]),
-            "start": cuts[:-1] - starts[place],
-            "length": np.diff(cuts),
-            "ids": cut_bytes(stream, 4 * cuts),
-            "doc_tokens": n_tokens[order[place]],
-            "sequence_id": (shard << 32) + sequence,
-            "offset": offset,
-        }
-
-    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_packed = 0
-        for part in _bounded_parts(batches, 2 * shard_bytes):
-            pieces = pack_part(part, key[0].as_py(), n_packed)
-            n_packed += int(pieces["length"].sum())
-            yield pa.record_batch(pieces, schema)
-
-    draw = f"pmod(xxhash64(doc_id, text), {2**32}) / {2**32}"
-    shard = text_function(documents, shard_map.route, "shard int", draw)["shard"]
-    routed = documents.select(F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT} AS text"), shard.alias("shard"))
-    spread = routed.repartitionById(wide_partitions(documents.sparkSession), "shard")
-    return spread.sortWithinPartitions("shard", "doc_id", "text").groupBy("shard").applyInArrow(pack_shard, _PIECE_COLUMNS)
+        tokens = {"ids": cut_bytes(ids.astype("<u4"), 4 * offsets), "doc_tokens": np.diff(offsets)}
+        return tokens | index_entries(texts, weights)
+
+    entry = text_function(documents, encode, f"ids binary, doc_tokens bigint, {INDEX_COLUMNS}").alias("entry")
+    keys = "monotonically_increasing_id() AS row_no", "bigint(doc_id) AS doc_id", f"xxhash64({TEXT}) AS text_hash"
+    index = materialize(documents.select("doc_id", "text", entry).selectExpr(*keys, "entry.*"))
+    sizes = index.select("row_no", "doc_id", "text_hash", "doc_tokens").toArrow()
+    sizes = sizes.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    row_nos, n_tokens = sizes["row_no"].to_numpy(), sizes["doc_tokens"].to_numpy()
+
+    document, start, length = _retrieval_runs(index, row_nos, n_tokens, window, shard_bytes).T
+    places = offsets_of(length)
+    runs = {"row_no": row_nos[document], "skipped": start, "run_start": places[:-1], "run_end": places[1:]}
+    runs = Lookup.of(documents.sparkSession.createDataFrame(pa.table(runs)))
+    first = f"greatest(run_start, number * {window})"
+    return (
+        index.join(runs.hinted, "row_no")
+        .selectExpr("*", f"explode(sequence(run_start DIV {window}, (run_end - 1) DIV {window})) AS number")
+        .selectExpr(
+            "*",
+            f"skipped + {first} - run_start AS start",
+            f"least(run_end, (number + 1) * {window}) - {first} AS length",
+        )
+        .selectExpr(
+            "doc_id",
+            "start",
+            "length",
+            "substring(ids, int(4 * start + 1), int(4 * length)) AS ids",
+            "doc_tokens",
+            "number AS sequence_id",
+            f"{first} % {window} AS offset",
+        )
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

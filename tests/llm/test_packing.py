@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sunfleet.llm import queries
-from sunfleet.llm.bm25 import ShardIndex, measure_corpus
+from sunfleet.llm.bm25 import Queries, cut_shards, index_entries, measure_corpus, shard_scores
 from sunfleet.llm.packing import assemble_sequences, pack_documents
 from sunfleet.llm.tokenizer import load_tokenizer, vocabulary_path
 from sunfleet.session import default_settings
@@ -29,6 +29,20 @@ def plain_ids(text: str | None) -> list[int]:
     return PLAIN.encode(text or "", add_special_tokens=False).ids
 
 
+def scores_for_first(texts: list[str], weights) -> np.ndarray:
+    shard = pa.record_batch(index_entries(pa.array(texts), weights))
+    return next(shard_scores(shard, Queries.of(shard["terms"])))[0]
+
+
+def plain_scores(texts: list[str]) -> np.ndarray:
+    """Seeds × texts: BM25 by brute force."""
+    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    count = np.array([[own[word] for own in counts] for word in sorted(set().union(*counts))])
+    frequency, length = (count > 0).sum(axis=1, keepdims=True), count.sum(axis=0)
+    idf = np.log(1 + (len(texts) - frequency + 0.5) / (frequency + 0.5))
+    return (count.T > 0) @ (idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / length.mean())))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
@@ -54,8 +68,8 @@ def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark, n_in_shard):
         idf = math.log(1 + (30 - frequency + 0.5) / (frequency + 0.5))
         return idf * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * length))
 
-    weights, _ = measure_corpus(documents(spark, list(enumerate(texts))), 2**20)
-    scores = ShardIndex(pa.array(texts[:n_in_shard]), weights).scores(0)
+    weights = measure_corpus(documents(spark, list(enumerate(texts))))
+    scores = scores_for_first(texts[:n_in_shard], weights)
     expected = [sum(weight(word, own) for word in counts[0]) for own in counts[1:n_in_shard]]
     assert scores[1:].tolist() == pytest.approx(expected, rel=1e-5)
     assert max(expected) > 0
@@ -70,21 +84,42 @@ def test_related_documents_share_their_windows(spark):
     assert sum(len(row.ids) != 4 * 256 for row in sequences) <= 1
 
 
+@pytest.mark.parametrize("short_answers", [False, True])
+def test_a_window_holds_the_best_unused_neighbors_of_all_shards(spark, monkeypatch, short_answers):
+    if short_answers:
+        monkeypatch.setattr("sunfleet.llm.packing._SEEDS_PER_SEARCH", 16)
+        monkeypatch.setattr("sunfleet.llm.packing._LINKS_PER_SEARCH", 256)
+    draw = random.Random(3)
+    texts = [prose(draw, draw.randint(5, 30)) for _ in range(150)]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), PATH, window=256, shard_bytes=30_000)
+    sequences = assemble_sequences(pieces).orderBy("sequence_id").collect()
+    scores, unused = plain_scores(texts), set(range(150))
+    for seed, *neighbors in (row.doc_ids for row in sequences):
+        unused.discard(seed)
+        for neighbor in neighbors:
+            assert scores[seed, neighbor] >= scores[seed, list(unused)].max(initial=0) * (1 - 1e-5)
+            unused.discard(neighbor)
+    sizes = [len(row.ids) // 4 for row in sequences]
+    assert (unused, set(sizes[:-1]), sum(sizes)) == (set(), {256}, sum(len(plain_ids(text)) + 1 for text in texts))
+
+
 def test_a_crowd_of_copies_is_shared_among_shards_and_reruns_agree(spark):
     draw = random.Random(2)
     texts = [prose(draw, 20) for _ in range(600)] + ["one and the same text"] * 600
     rows = documents(spark, list(enumerate(texts)))
     first, second = (materialize(pack_documents(own, PATH, shard_bytes=200_000)) for own in (rows, rows.repartition(3)))
-    sizes = first.where("start = 0").selectExpr("shiftright(sequence_id, 32) AS shard").groupBy("shard").count()
-    assert max(size for _, size in rows_of(sizes)) < 140
+    entries = pa.record_batch(index_entries(pa.array(texts), measure_corpus(rows)))
+    sizes = [len(shard) for shard in cut_shards([entries], 200_000)]
+    assert max(sizes) < 140
+    assert sum(sizes) == first.where("start = 0").count() == 1200
     assert_same_rows(first, second)
 
 
 def test_every_word_of_a_long_seed_finds_its_neighbor(spark):
     words = [f"word{number}" for number in range(200)]
     texts = [" ".join(words), *words, "unrelated"]
-    weights, _ = measure_corpus(documents(spark, list(enumerate(texts))), 2**20)
-    assert (ShardIndex(pa.array(texts), weights).scores(0)[1:] > 0).tolist() == [True] * 200 + [False]
+    weights = measure_corpus(documents(spark, list(enumerate(texts))))
+    assert (scores_for_first(texts, weights)[1:] > 0).tolist() == [True] * 200 + [False]
 
 
 def test_a_shard_that_repeated_rows_overfill_is_packed_in_parts_without_gaps(spark):
