@@ -1,9 +1,9 @@
 """Removing personal data, and the words that would give it away. Only built-in Spark functions are used.
 
-Patterns find the protected entities, such as one e-mail address. A word near an entity can still reveal it, as a rare
-surname does. The corpus tells how much: the word's pointwise mutual information with the entity, as a share of the
-entity's own information content (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization", 2016). A word that discloses too much is generalized to its first letters, or removed if those
+Patterns find the protected entities, such as one e-mail address. A word anywhere in the same document can still reveal
+one, as a rare surname does. The corpus tells how much: the word's pointwise mutual information with the entity, as a
+share of the entity's own information content (Sánchez and Batet, "C-sanitized: a privacy model for document redaction
+and sanitization", 2016). A word that discloses too much is generalized to its first letters, or removed if those
 disclose too much as well.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunfleet.llm.batches import TEXT
 from sunfleet.llm.duplicates import ROW_KEY
-from sunfleet.llm.spans import let, regexp_spans, replace_spans, with_slices
+from sunfleet.llm.spans import let, regexp_spans, replace_spans
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.workspace import materialize
@@ -74,15 +74,14 @@ DETECTORS = (
 class Policy:
     """What is protected, and how strictly.
 
-    A word co-occurs with an entity in a document if it stands within `context_chars` of it. It is sanitized there if
-    it discloses at least the share `max_disclosure` of the entity's information. That takes evidence from
-    `min_contexts` differently worded passages, since in a single one every rare word would seem to.
+    A word co-occurs with an entity if one document holds both. It is sanitized throughout such documents if it
+    discloses at least the share `max_disclosure` of the entity's information. That takes evidence from
+    `min_contexts` differently worded texts, since in a single one every rare word would seem to.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     min_contexts: int = 3
-    context_chars: int = 200
     stem_chars: int = 3
 
 
@@ -98,91 +97,88 @@ def _entities(text: Column, detector: Detector) -> Column:
     return F.transform(F.filter(regexp_spans(text, detector.pattern), lambda m: detector.is_valid(m["value"])), entity)
 
 
-def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each entity in each row, with the `context` around it, in which all entities are blanked out."""
-    text, entities, reach = F.col("text"), F.col("entities"), policy.context_chars + 1
+def _holders(documents: DataFrame, policy: Policy) -> DataFrame:
+    """The rows that have `entities`, with all of those blanked out in the `text`."""
+    text, entities = F.col("text"), F.col("entities")
     cues = "".join(sorted({detector.cue for detector in policy.detectors}))
     found = F.sort_array(F.concat(*(_entities(text, detector) for detector in policy.detectors)))
     rows = documents.where(text.rlike(f"[{cues}]")).selectExpr(
         f"{ROW_KEY} AS row_key", "monotonically_increasing_id() AS row_no", f"{TEXT} AS text"
     )
     rows = rows.withColumn("entities", F.explode(F.array(found))).where(F.size(entities) > 0)
+    return rows.withColumn("text", replace_spans(text, entities, lambda _, length: F.repeat(F.lit(" "), length)))
 
-    def with_context(between: Callable[[Column, Column], Column], entity: Column) -> Column:
-        start = F.greatest(entity["start"] - reach, F.lit(0))
-        return entity.withField("context_start", start).withField("context", between(start, entity["end"] + reach))
 
-    blanked = replace_spans(text, entities, lambda _, length: F.repeat(F.lit(" "), length))
-    mentions = with_slices(blanked, lambda between: F.transform(entities, lambda own: with_context(between, own)))
-    return rows.select("row_key", "row_no", F.inline(mentions))
+def _folded(value: str) -> str:
+    """Lower case that is the same for a word alone and in its text. That of a sigma would depend on what follows."""
+    return f"replace(lower({value}), 'ς', 'σ')"
 
 
 def _stem(term: str, policy: Policy) -> str:
     return f"left({term}, {policy.stem_chars}) || '*'"
 
 
-def _neighbors(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The words within reach of each mention. A context is one character wider, which exposes words cut in two."""
-    words = mentions.withColumn("word", F.explode(regexp_spans(F.col("context"), _TERM))).where(
-        f"context_start + word.start >= start - {policy.context_chars}"
-        f" AND context_start + word.end <= end + {policy.context_chars}"
-    )
-    return words.selectExpr(
-        "row_key",
-        "row_no",
-        "entity",
-        "xxhash64(context) AS passage",
-        "context_start + word.start AS start",
-        "context_start + word.end AS end",
-        "word.value",
-        "lower(word.value) AS term",
-        f"{_stem('lower(word.value)', policy)} AS stem",
-    )
+def _forms(rows: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """Each distinct `form`, a word or a stem, of each whole `text`."""
+    terms = F.array_distinct(F.regexp_extract_all(F.expr(_folded(TEXT)), F.lit(_TERM), 0))
+    stems = f"array_distinct(transform(terms, term -> {_stem('term', policy)}))"
+    listed = rows.select(*kept, F.explode(F.array(terms)).alias("terms"))
+    return listed.selectExpr(*kept, f"explode(terms || {stems}) AS form")
 
 
-def _document_frequencies(documents: DataFrame, wanted: Lookup, policy: Policy) -> DataFrame:
-    """In how many of all rows each `form`, a word or a stem, occurs. At least the wanted forms are listed."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(F.expr(TEXT)), F.lit(_TERM), 0))
-    stems = f"array_distinct(transform(terms, term -> {_stem('term', policy)}))"
-    forms = documents.select(F.explode(F.array(terms)).alias("terms")).selectExpr(f"explode(terms || {stems}) AS form")
-    if wanted.is_small:
-        forms = wanted.select("form").attach(forms, ["form"], "left_semi")
-    return summarize(forms, ["form"], "count(*) AS n_with_form")
-
-
-def _revealing_forms(documents: DataFrame, neighbors: DataFrame, entities: Lookup, policy: Policy) -> Lookup:
-    """The pairs of an `entity` and a `form` that discloses too much of it."""
-    pairs = summarize(
-        neighbors.selectExpr("entity", "row_no", "passage", "explode(array(term, stem)) AS form"),
-        ["entity", "form"],
-        "count(DISTINCT row_no) AS n_with_both",
-        "count(DISTINCT passage) AS n_contexts",
-    )
-    pairs = Lookup.of(pairs.where(f"n_contexts >= {policy.min_contexts}"))
-    if not pairs.n_rows:
-        return pairs.select("entity", "form")
-    forms = Lookup.of(_document_frequencies(documents, pairs, policy))
-    counted, n_documents = entities.attach(forms.attach(pairs.table, ["form"]), ["entity"]), documents.count()
+def _document_frequencies(documents: DataFrame, holders: DataFrame, held_forms: DataFrame, policy: Policy) -> Lookup:
+    """In how many of all rows each `form` occurs outside an entity. At least the holders' forms are listed."""
+    held = Lookup.of(summarize(held_forms, ["form"], "count(*) AS n_rows"))
+    rows = documents.selectExpr(f"{ROW_KEY} AS row_key", "text")
+    others = _forms(rows.join(Lookup.of(holders.select("row_key").distinct()).hinted, "row_key", "left_anti"), policy)
+    if held.is_small:
+        others = held.select("form").attach(others, ["form"], "left_semi")
+    counts = held.table.unionByName(others.selectExpr("form", "1L AS n_rows"))
+    return Lookup.of(summarize(counts, ["form"], "sum(n_rows) AS n_with_form"))
+
+
+def _cohorts(holders: DataFrame) -> Lookup:
+    """Each row's entities with their `n_with_entity`. Those that occur in the very same rows are one `cohort`.
+
+    A word discloses all of a cohort alike, so a directory of thousands of addresses pairs its words only once.
+    """
+    held = holders.selectExpr("row_no", "explode(array_distinct(entities.entity)) AS entity")
+    counts = summarize(held, ["entity"], "count(*) AS n_with_entity", "bit_xor(xxhash64(row_no)) AS cohort")
+    return Lookup.of(Lookup.of(counts).attach(held, ["entity"]).drop("entity").distinct())
+
+
+def _discloses(n_with_both: str, n_documents: int, policy: Policy) -> str:
+    """SQL for whether a form discloses too much of an entity. More rows with both never make it false."""
     information = f"ln({n_documents} / n_with_entity)"
-    mutual_information = f"{information} + ln(n_with_both / n_with_form)"
-    too_much = f"try_divide({mutual_information}, {information}) >= {policy.max_disclosure}"
-    return Lookup.of(counted.where(too_much).select("entity", "form"))
+    mutual_information = f"{information} + ln({n_with_both} / n_with_form)"
+    return f"try_divide({mutual_information}, {information}) >= {policy.max_disclosure}"
 
 
-def _term_spans(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_forms(documents: DataFrame, holders: DataFrame, policy: Policy) -> Lookup:
+    """Each `row_no` with each `form` in it that discloses too much of one of its entities."""
+    held_forms, n_documents = materialize(_forms(holders, policy, "row_no")), documents.count()
+    counted = _document_frequencies(documents, holders, held_forms, policy).attach(held_forms, ["form"])
+    # Only pairs that would fall short even if the rarer of the two always came with the other are left uncounted.
+    could_disclose = _discloses("least(n_with_entity, n_with_form)", n_documents, policy)
+    pairs = materialize(_cohorts(holders).attach(counted, ["row_no"]).where(could_disclose))
     counts = summarize(
-        mentions.selectExpr("entity", "row_no", "xxhash64(context) AS passage"),
-        ["entity"],
-        "count(DISTINCT row_no) AS n_with_entity",
-        "count(DISTINCT passage) AS n_passages",
-    )
-    # No word can have enough evidence with an entity that has not.
-    entities = Lookup.of(counts.where(f"n_passages >= {policy.min_contexts}"))
-    neighbors = _neighbors(entities.attach(mentions, ["entity"], "left_semi"), policy)
-    revealing = _revealing_forms(documents, neighbors, entities, policy)
-
-    terms = revealing.select("entity", "form AS term").attach(neighbors, ["entity", "term"], "left_semi")
-    terms = revealing.select("entity", "form AS stem", "true AS stem_reveals").attach(terms, ["entity", "stem"], "left")
+        pairs.join(holders.selectExpr("row_no", "xxhash64(text) AS wording"), "row_no"),
+        ["cohort", "form", "n_with_entity", "n_with_form"],
+        "count(*) AS n_with_both",
+        "count(DISTINCT wording) AS n_contexts",
+    ).where(f"n_contexts >= {policy.min_contexts}")
+    revealing = Lookup.of(counts.where(_discloses("n_with_both", n_documents, policy)).select("cohort", "form"))
+    return Lookup.of(revealing.attach(pairs, ["cohort", "form"], "left_semi").select("row_no", "form").distinct())
+
+
+def _term_spans(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    revealing = _revealing_forms(documents, holders, policy)
+    affected = holders.join(revealing.select("row_no").hinted, "row_no", "left_semi")
+    words = affected.select("row_key", "row_no", F.inline(regexp_spans(F.col("text"), _TERM)))
+    words = words.selectExpr("*", f"{_folded('value')} AS term", f"{_stem(_folded('value'), policy)} AS stem")
+
+    terms = revealing.select("row_no", "form AS term").attach(words, ["row_no", "term"], "left_semi")
+    terms = revealing.select("row_no", "form AS stem", "true AS stem_reveals").attach(terms, ["row_no", "stem"], "left")
     is_removed = f"count(stem_reveals) > 0 OR length(value) <= {policy.stem_chars}"
     return summarize(
         terms,
@@ -194,9 +190,10 @@ def _term_spans(documents: DataFrame, mentions: DataFrame, policy: Policy) -> Da
 
 def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each row as the struct `document`, with its `spans`."""
-    mentions = materialize(_mentions(documents, policy))
+    holders = materialize(_holders(documents, policy))
+    mentions = holders.select("row_key", F.inline("entities"))
     protected = mentions.selectExpr("row_key", "start", "end", "kind", "'[' || upper(kind) || ']' AS replacement")
-    spans = protected.unionByName(_term_spans(documents, mentions, policy))
+    spans = protected.unionByName(_term_spans(documents, holders, policy))
     by_row = summarize(spans, ["row_key"], "sort_array(collect_set(struct(start, end, kind, replacement))) AS spans")
     rows = documents.selectExpr(f"{ROW_KEY} AS row_key", "struct(*) AS document")
     joined = rows.join(Lookup.of(by_row).hinted, "row_key", "left")

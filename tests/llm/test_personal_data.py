@@ -57,7 +57,15 @@ def test_revealing_words_are_generalized_or_removed(spark):
     for number, text in enumerate(personal):
         assert texts[number] == text.split("Quixby")[0] + "[REDACTED] é of Mar*, reach [EMAIL] or call."
     assert [texts[number] for number in range(4, 304)] == others[:300]
-    assert (texts[304], texts[305]) == ("Zyxwv wrote once, from [EMAIL]", f"Quixby {'x ' * 150} [EMAIL]")
+    assert (texts[304], texts[305]) == ("Zyxwv wrote once, from [EMAIL]", f"[REDACTED] {'x ' * 150} [EMAIL]")
+
+
+def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
+    letters = [f"Quixby {'and so on ' * n}QUIXBY {'and so on ' * n}jo@example.org" for n in (50, 60, 70, 80)]
+    others = ["and so on"] * 300 + ["Quixby and so on"]
+    cleaned = rows_of(sanitize(documents(spark, list(enumerate(letters + others)))), "doc_id", "text")
+    expected = [re.sub("(?i)quixby", "[REDACTED]", text).replace("jo@example.org", "[EMAIL]") for text in letters]
+    assert cleaned == list(enumerate(expected + others))
 
 
 def test_overlaps_long_runs_and_a_detector_of_ones_own(spark):
