@@ -75,14 +75,15 @@ class Policy:
     """What is protected, and how strictly.
 
     A word co-occurs with an entity if one document holds both. It is sanitized throughout such documents if it
-    discloses at least the share `max_disclosure` of the entity's information. That takes evidence from
-    `min_contexts` differently worded texts, since in a single one every rare word would seem to.
+    discloses at least the share `max_disclosure` of the entity's information. Every entity is scored, even one that
+    occurs once. Thin evidence is discounted, as if `smoothing` more documents held the word and had the entity only
+    by chance.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    min_contexts: int = 3
     stem_chars: int = 3
+    smoothing: float = 0.5
 
 
 def _entities(text: Column, detector: Detector) -> Column:
@@ -150,7 +151,8 @@ def _cohorts(holders: DataFrame) -> Lookup:
 def _discloses(n_with_both: str, n_documents: int, policy: Policy) -> str:
     """SQL for whether a form discloses too much of an entity. More rows with both never make it false."""
     information = f"ln({n_documents} / n_with_entity)"
-    mutual_information = f"{information} + ln({n_with_both} / n_with_form)"
+    by_chance = f"{policy.smoothing}D * n_with_entity / {max(n_documents, 1)}"
+    mutual_information = f"{information} + ln(({n_with_both} + {by_chance}) / (n_with_form + {policy.smoothing}D))"
     return f"try_divide({mutual_information}, {information}) >= {policy.max_disclosure}"
 
 
@@ -161,12 +163,7 @@ def _revealing_forms(documents: DataFrame, holders: DataFrame, policy: Policy) -
     # Only pairs that would fall short even if the rarer of the two always came with the other are left uncounted.
     could_disclose = _discloses("least(n_with_entity, n_with_form)", n_documents, policy)
     pairs = materialize(_cohorts(holders).attach(counted, ["row_no"]).where(could_disclose))
-    counts = summarize(
-        pairs.join(holders.selectExpr("row_no", "xxhash64(text) AS wording"), "row_no"),
-        ["cohort", "form", "n_with_entity", "n_with_form"],
-        "count(*) AS n_with_both",
-        "count(DISTINCT wording) AS n_contexts",
-    ).where(f"n_contexts >= {policy.min_contexts}")
+    counts = summarize(pairs, ["cohort", "form", "n_with_entity", "n_with_form"], "count(*) AS n_with_both")
     revealing = Lookup.of(counts.where(_discloses("n_with_both", n_documents, policy)).select("cohort", "form"))
     return Lookup.of(revealing.attach(pairs, ["cohort", "form"], "left_semi").select("row_no", "form").distinct())
 

@@ -1,6 +1,8 @@
 """Small corpora that the tests make up, and brute-force helpers."""
 
+import math
 import random
+import re
 
 from tests.builders import tuples
 
@@ -46,6 +48,32 @@ def prose(draw: random.Random, n_words: int, language: str = "en") -> str:
     return " ".join(" ".join(words[at : at + 9]).capitalize() + "." for at in range(0, n_words, 9))
 
 
+def plain_sanitized(texts: list[str]) -> list[str]:
+    """The standard policy by brute force, for texts whose only entities are addresses at example.org."""
+    address = r"\w+@example\.org"
+    entities = [set(re.findall(address, text)) for text in texts]
+    words = [set(re.findall(r"\w+", re.sub(address, " ", text).lower())) for text in texts]
+    forms = [own | {f"{word[:3]}*" for word in own} for own in words]
+
+    def reveals(form: str, entity: str) -> bool:
+        chance = sum(entity in own for own in entities) / len(texts)
+        together = [entity in own for own, held in zip(entities, forms, strict=True) if form.lower() in held]
+        return math.log((sum(together) + chance / 2) / (len(together) + 1 / 2) / chance) >= -0.9 * math.log(chance)
+
+    def cleaned(text: str, own: set[str]) -> str:
+        def replacement(match: re.Match) -> str:
+            word, stem = match[0], f"{match[0][:3]}*"
+            if word in own:
+                return "[EMAIL]"
+            if not any(reveals(word, entity) for entity in own):
+                return word
+            return "[REDACTED]" if len(word) <= 3 or any(reveals(stem, entity) for entity in own) else stem
+
+        return re.sub(rf"{address}|\w+", replacement, text)
+
+    return list(map(cleaned, texts, entities))
+
+
 def least_reachable(ids: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     least = {own: own for own in ids}
     while any(least[a] != least[b] for a, b in links):

@@ -7,7 +7,7 @@ import re
 from sunfleet.llm import queries
 from sunfleet.llm.personal_data import DETECTORS, Detector, Policy, personal_spans, sanitize
 from tests.builders import write_table
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, plain_sanitized, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,10 +54,21 @@ def test_revealing_words_are_generalized_or_removed(spark):
     others = [f"The market of {prose(draw, 30)} Reach é or call." for _ in range(300)]
     others += ["Zyxwv wrote once, from solo@example.org", f"Quixby {'x ' * 150} jo@example.org"]
     texts = dict(rows_of(sanitize(documents(spark, list(enumerate(personal + others)))), "doc_id", "text"))
-    for number, text in enumerate(personal):
-        assert texts[number] == text.split("Quixby")[0] + "[REDACTED] é of Mar*, reach [EMAIL] or call."
+    assert texts == dict(enumerate(plain_sanitized(personal + others)))
+    assert all(texts[number].endswith(". [REDACTED] é of Mar*, reach [EMAIL] or call.") for number in range(4))
     assert [texts[number] for number in range(4, 304)] == others[:300]
-    assert (texts[304], texts[305]) == ("Zyxwv wrote once, from [EMAIL]", f"[REDACTED] {'x ' * 150} [EMAIL]")
+    # No document without the address has any of these words.
+    assert texts[304] == "[REDACTED] [REDACTED] [REDACTED], [REDACTED] [EMAIL]"
+    assert texts[305] == f"{'[REDACTED] ' * 151} [EMAIL]"
+
+
+def test_an_entity_seen_once_twice_or_only_in_copies_is_scored(spark):
+    letters = ["Zyxwv wrote from zyxwv@example.org", "Quixby wrote from jo@example.org", "jo@example.org from Quixby"]
+    letters += ["Vorlak wrote from al@example.org"] * 5
+    others = ["Someone wrote from home"] * 300
+    cleaned = rows_of(sanitize(documents(spark, list(enumerate(letters + others)))), "doc_id", "text")
+    expected = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Zyxwv|Quixby|Vorlak", "[REDACTED]", text)) for text in letters]
+    assert cleaned == list(enumerate(expected + others))
 
 
 def test_a_name_is_removed_however_far_it_stands_from_the_address(spark):
@@ -77,7 +88,7 @@ def test_overlaps_long_runs_and_a_detector_of_ones_own(spark):
         f"{'[IP].' * 12_500}x [EMAIL]",
         f"{LONG_TEXT} 4111111111111111": f"{LONG_TEXT} [CARD]",
     }
-    policy = Policy([*DETECTORS, Detector("badge", "#[0-9]{5}", "#")], min_contexts=10**6)
+    policy = Policy([*DETECTORS, Detector("badge", "#[0-9]{5}", "#")])
     cleaned = rows_of(sanitize(documents(spark, list(enumerate(cases))), policy), "doc_id", "text")
     assert cleaned == list(enumerate(cases.values()))
 
@@ -91,7 +102,7 @@ def test_odd_rows_pass_unchanged_and_without_python(spark, monkeypatch):
 
     monkeypatch.setattr(type(spark.range(0).write), "parquet", record)
     before, after = ([(None, text), (7, text), (7, text)] for text in ("to a@b.c", "to [EMAIL]"))
-    cleaned = sanitize(documents(spark, ODD_DOCUMENTS + before), Policy(min_contexts=1, max_disclosure=2))
+    cleaned = sanitize(documents(spark, ODD_DOCUMENTS + before), Policy(max_disclosure=2))
     assert_same_rows(cleaned, documents(spark, ODD_DOCUMENTS + after))
     assert len(plans) > 3
     assert not re.search("Python|Pandas|Arrow", "".join(plans))
