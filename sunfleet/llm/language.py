@@ -155,13 +155,15 @@ def fit_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     cost: float = 10.0,
 ) -> LanguageModel:
-    """Learn from the whole `text` and the `lang` of at most `max_rows_per_language` rows each, drawn by `doc_id`.
+    """Learn from the whole `text` and the `lang` of at most `max_rows_per_language` rows each.
 
-    Rows without a language or a letter teach nothing. A sampled row takes 8 KB of the caller's memory.
+    They are drawn by `doc_id` and text, so ids may be null or repeated. Rows without a language or a letter teach
+    nothing. A sampled row takes 8 KB of the caller's memory.
     """
-    sample = bounded_sample(labeled, max_rows_per_language, "doc_id", "lang")
+    sample = bounded_sample(labeled.select("doc_id", "text", "lang"), max_rows_per_language, "doc_id, text", "lang")
     encoded = text_function(sample, _packed_ngrams, "slots binary")["slots"].alias("slots")
-    examples = sample.select("lang", "doc_id", encoded).toArrow().sort_by("doc_id")
+    examples = sample.select("lang", "doc_id", encoded).toArrow()
+    examples = examples.sort_by([("doc_id", "ascending"), ("slots", "ascending")])
     features, languages = unpacked(examples["slots"], np.float16, _N_SLOTS), examples["lang"].to_numpy()
     has_letter = features.any(axis=1)
 

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GRADES_PER_DOUBLING = 32
@@ -13,22 +13,36 @@ _GRADES_PER_DOUBLING = 32
 def bounded_sample(rows: DataFrame, max_rows: int, key: str, stratum: str = "0") -> DataFrame:
     """At most `max_rows` rows for each value of the SQL expression `stratum`, chosen by a hash of `key`.
 
-    Rows are graded by the logarithm of the hash, and as many whole grades are taken as fit. So the sample is a plain
-    filter that depends on no order or partitioning, and falls short of the bound by about 2% at most. There must be
-    few strata; rows of a null one are never taken.
+    Rows are graded by the logarithm of the hash, and as many whole grades are taken as fit. Only the next grade is
+    ranked, to fill the rest of the bound. So a stratum gives `max_rows` rows or all that it has, even if they share
+    one key, and the sample depends on no order or partitioning. There must be few strata; rows of a null one are
+    never taken.
     """
-    grade = F.expr(f"floor({_GRADES_PER_DOUBLING} * log2(shiftrightunsigned(xxhash64({key}), 1) + 1D))")
+    draw = F.expr(f"shiftrightunsigned(xxhash64({key}), 1)")
+    grade = F.floor(_GRADES_PER_DOUBLING * F.log2(draw + 1.0))
     name = F.expr(stratum).cast("string")
-    sizes, last_grades = Counter(), {}
+    sizes, last_grades, split_grades, quotas = Counter(), {}, {}, {}
     for cell in sorted(rows.where(name.isNotNull()).groupBy(name, grade).count().collect()):
         value, number, n_rows = cell
-        sizes[value] += n_rows
-        if sizes[value] <= max_rows:
+        if sizes[value] + n_rows <= max_rows:
             last_grades[value] = number
-    if not last_grades:
-        return rows.limit(0)
-    limits = F.create_map(*(F.lit(item) for entry in last_grades.items() for item in entry))
-    return rows.where(grade <= F.try_element_at(limits, name))
+        elif sizes[value] < max_rows:
+            split_grades[value], quotas[value] = number, max_rows - sizes[value]
+        sizes[value] += n_rows
+
+    def of_stratum(numbers: dict[str, int]) -> Column:
+        return F.try_element_at(F.create_map(*(F.lit(item) for entry in numbers.items() for item in entry)), name)
+
+    whole = rows.where(grade <= of_stratum(last_grades)) if last_grades else rows.limit(0)
+    if not quotas:
+        return whole
+    split = rows.where(grade == of_stratum(split_grades)).select(
+        F.struct("*").alias("row"), name.alias("name"), draw.alias("draw"), of_stratum(quotas).alias("quota")
+    )
+    order = Window.partitionBy("name").orderBy("draw", F.xxhash64(F.to_json("row")))
+    # A constant bound lets Spark cut a crowded grade down in each task, before the shuffle.
+    ranked = split.withColumn("place", F.row_number().over(order)).where(f"place <= {max(quotas.values())}")
+    return whole.union(ranked.where("place <= quota").select("row.*"))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

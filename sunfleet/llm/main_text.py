@@ -83,7 +83,7 @@ def _marked_text(pages: pa.Array) -> dict:
 
 def self_labeled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     """`html` and `main_text` of those of up to `max_pages` pages that mark it with ``article`` or ``main``."""
-    sample = bounded_sample(pages, max_pages, "page_id").select("html")
+    sample = bounded_sample(pages.select("page_id", "html"), max_pages, "page_id, html").select("html")
     return materialize(_with_main_text(sample, _marked_text).select("page.html", "main_text")).where("main_text != ''")
 
 

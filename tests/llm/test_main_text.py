@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from sunfleet.llm import queries
 from sunfleet.llm.dom import node_features, read_pages
-from sunfleet.llm.main_text import decode, extract_main_text, fit_extractor, layout_examples
+from sunfleet.llm.main_text import decode, extract_main_text, fit_extractor, layout_examples, self_labeled_pages
 from sunfleet.llm.page_layouts import example_page
 from tests.builders import tuples
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
@@ -108,3 +108,8 @@ def test_odd_pages(spark, extractor):
 
 def test_no_pages(spark):
     assert extract_main_text(tuples(spark, "page_id bigint, html string", [])).count() == 0
+
+
+def test_pages_without_ids_fill_the_training_sample(spark):
+    pages = spark.range(30).selectExpr("bigint(NULL) AS page_id", "'<article>Story ' || id || '</article>' AS html")
+    assert self_labeled_pages(pages, max_pages=20).count() == 20
