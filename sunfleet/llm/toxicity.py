@@ -108,8 +108,8 @@ def _count_documents(batch: pa.RecordBatch) -> dict:
     return {"term": term, "n_toxic": n_documents * toxic, "n_documents": n_documents}
 
 
-def _suspect_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words that are most surely more common in toxic documents, and the purity of each."""
+def _suspect_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words that are surely more common in toxic documents, and the purity of each."""
     share = sample.selectExpr("coalesce(avg(toxic), 0)").first()[0]
     counts = map_texts(sample, _count_documents, "term bigint, n_toxic bigint, n_documents bigint")
     excess, variance = f"sum(n_toxic) - sum(n_documents) * {share}D", f"sum(n_documents) * {share * (1 - share)}D"
@@ -119,7 +119,7 @@ def _suspect_words(sample: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
         f"try_divide({excess}, sqrt({variance})) AS evidence",
         f"try_divide({excess}, {1 - share}D * (sum(n_documents) + {_SKEPTICISM})) AS purity",
     ).where(f"evidence >= {_MIN_EVIDENCE} AND purity >= {_MIN_PURITY}")
-    best = words.orderBy(words["evidence"].desc(), "term").limit(max_words).toArrow()
+    best = words.orderBy(words["evidence"].desc(), "term").toArrow()
     return best["term"].to_numpy(), best["purity"].to_numpy()
 
 
@@ -163,12 +163,10 @@ def fit_noisy_or(bags: pa.Table, purity: np.ndarray, clean_weight: float) -> np.
     return descend(gradient, start, _N_STEPS, _LEARNING_RATE, lowest)[:-1]
 
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_rows_per_class: int = 5000, max_words: int = 2000
-) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows_per_class: int = 5000) -> ToxicityModel:
     """Learn from documents (`doc_id`, `text`) and their labels (`doc_id`, `toxic` as 0 or 1).
 
-    At most `max_rows_per_class` toxic and as many clean documents are drawn and read whole, and `max_words` words
+    At most `max_rows_per_class` toxic and as many clean documents are drawn and read whole, and all suspect words
     are weighed. Null labels and ids are ignored, an id with both labels is toxic, and copies of a text count once.
     Without examples of both classes no word is learned.
     """
@@ -177,7 +175,7 @@ def fit_toxicity_model(
     examples = drawn.attach(documents.selectExpr("doc_id", f"{TEXT} AS text"), ["doc_id"])
     sample = materialize(examples.selectExpr("xxhash64(text, toxic) AS text_hash", "text", "toxic").distinct())
 
-    vocabulary, purity = _suspect_words(sample, max_words)
+    vocabulary, purity = _suspect_words(sample)
     columns = "text_hash bigint, toxic int, hit_sentence array<bigint>, hit_word array<bigint>"
     bags = map_texts(sample, partial(_bags, vocabulary=vocabulary), columns).toArrow().sort_by("text_hash")
     # The sample has thinned the larger class more, which the fit makes up for.
