@@ -15,7 +15,7 @@ from sunfleet.plans.prediction import run_prediction
 from sunfleet.plans.preparation import prepare_from_files, read_datasets
 from sunfleet.plans.training import TrainingOptions, run_training
 from sunfleet.queries import ingest, ingest_sql, preparation, serving, serving_sql
-from sunfleet.sinks.prepared_files import write_prepared_files
+from sunfleet.sinks.prepared_files import file_parts, write_prepared_files
 from sunfleet.sources.history import read_history
 from sunfleet.sources.prepared_files import SHORT_TITLES
 from tests.builders import delivery, frame, hour, prepared_file, sunny_hours, write_files
@@ -47,6 +47,17 @@ def test_prepared_files_keep_any_code_and_value_and_are_replaced_one_by_one(spar
     assert read_back().count() == len(rows) - 4
 
 
+def test_a_large_plant_is_sorted_by_many_tasks_into_one_ordered_file(spark, tmp_path):
+    hours = [at * 7 % 2000 for at in range(2000)]
+    rows = frame(spark, "plant_hours", [{"plant_id": "A", "ts": hour(at), "generation": float(at)} for at in hours])
+    parts = file_parts(rows).selectExpr("spark_partition_id() AS task", "length(content) AS size")
+    sizes = [size for _, size in rows_of(parts.groupBy("task").sum("size"))]
+    assert max(sizes) < sum(sizes) / 3
+    write_prepared_files(rows, str(tmp_path))
+    times = [line[:19] for line in (tmp_path / "A_full.csv").read_text().splitlines()[1:]]
+    assert times == [str(hour(at)) for at in range(2000)]
+
+
 def test_training_reads_what_preparation_wrote_as_csv(spark, tmp_path):
     prepare_from_files(spark, *delivery(tmp_path, sunny_hours("_Ç/1", 300)), f"{tmp_path}/out", output_format="csv")
     results = run_training(spark, f"{tmp_path}/out/full", f"{tmp_path}/models", f"{tmp_path}/out", OPTIONS, "csv")
