@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.functions import literals
+from sunfleet.llm.divergence import source_divergence
 from sunfleet.llm.embedding_dedup import embedding_duplicates
 from sunfleet.llm.exact_dedup import exact_duplicates
+from sunfleet.llm.infilling import fill_in_middle, restored_text
 from sunfleet.llm.language import LanguageModel, fit_language_model
 from sunfleet.llm.main_text import extract_main_text
 from sunfleet.llm.packing import pack_documents
 from sunfleet.llm.personal_data import DETECTORS, TERM_KIND, personal_spans
 from sunfleet.llm.quality import quality_scores
+from sunfleet.llm.quality_rules import RULE_COUNTS, apply_quality_rules
 from sunfleet.llm.segmentation import sample_segmentations
 from sunfleet.llm.simhash import simhash_duplicates
 from sunfleet.llm.tokenizer import vocabulary_path
@@ -109,3 +112,28 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three different SentencePiece encodings of each document, with their probabilities and inclusion scores."""
     return sample_segmentations(read_corpus_table(spark, data_dir, "documents"), vocabulary_path(PIECE_VOCABULARY))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is like enough to those marked as good."""
+    trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    verdicts = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"), trusted)
+    return verdicts.select("doc_id", *RULE_COUNTS, "base_failed", "kept", "score", "threshold")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the output and of its way back."""
+    return fill_in_middle(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        f"sha2({restored_text()}, 256) AS restored_sha256",
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of every other in its language, and the 200 that it overuses most."""
+    return source_divergence(read_corpus_table(spark, data_dir, "documents"))

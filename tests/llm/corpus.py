@@ -29,7 +29,7 @@ ODD_DOCUMENTS = [
 ]
 CLASHING_COLUMNS = (
     "row_key kept score document spans shard fingerprint prediction features winner chunk start seed page main_text"
-    " point cell n_links component toxic a.b"
+    " point cell n_links component toxic a.b words keys is_trusted cuts form output term count number item"
 ).split()
 
 
