@@ -5,7 +5,7 @@ survives the loss of executors, cuts the lineage and tells Spark its true size b
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -57,12 +57,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and return a scan of the result."""
-    spark = frame.sparkSession
+def _stored_at(path: str, frame: DataFrame, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute a DataFrame once and return a scan of the result. The options go to the Parquet writer."""
+    return _stored_at(new_folder(frame.sparkSession, "table"), frame, **options)
+
+
+def materialize_in_scope(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function builds, and remove the intermediate tables that it has made on the way."""
     path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored_at(path, build())
 
 
 def materialize_measured(frame: DataFrame, *figures: str) -> tuple[DataFrame, dict[str, Any]]:
