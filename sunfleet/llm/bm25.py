@@ -1,189 +1,321 @@
-"""A BM25 index (Robertson and Zaragoza, 2009) that is sharded by document and weighted by the whole corpus.
+"""An inverted BM25 index (Robertson and Zaragoza, 2009), sharded by document and weighted by the whole corpus.
 
-A block of queries goes to every shard, and the shards' best matches are merged. So the answers are those of one
-index over all documents, and the work is the number of queries times the number of documents.
+The shards and the terms' document frequencies are tables in the shared folder. Queries are dealt to tasks, and each
+task reads past all shards with a running list of every query's best matches. So the answers are those of one index
+over all documents, and neither postings nor partial answers are shuffled or broadcast. Every word of a query counts,
+and the arithmetic grows with the number of queries times the number of documents.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sunfleet.llm.batches import TEXT, cut_bytes, offsets_of, ranges, raw_bytes, text_slices, vector_total
-from sunfleet.llm.text import Characters, Words, count_pairs
+from sunfleet.llm.batches import arrow_schema, cut_bytes, offsets_of, ranges, raw_bytes, text_function
+from sunfleet.llm.shared_tables import SharedTable
+from sunfleet.llm.text import MULTIPLIER, Characters, count_pairs, lower_case_table
+from sunfleet.operators.relational import summarize
+from sunfleet.session import ship_package, task_slots
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
-INDEX_COLUMNS = "room bigint, terms binary, weights binary"
-
-# Documents are counted by slot of a word's hash, so the statistics have a fixed size of 8 MB.
-_TERM_BITS = 20
-# A document takes this much room in its shard besides its text, which bounds the number of short ones there.
-_BYTES_PER_DOCUMENT = 2048
-# A word that joins this share of all pairs of a query and a text is added faster by a matrix product.
+ENTRY_COLUMNS = "n_words bigint, top_term bigint, terms binary, counts binary, room bigint"
+# Documents are numbered in 32 bits, so that a score and a number make one sortable integer.
+MAX_DOCUMENTS = 2**32
+TASK_BYTES = 20 * 2**20
+
+_ENTRY = ("number", "n_words", "top_term", "terms", "counts", "room")
+# An entry takes this much room besides its terms, which bounds the number of short ones in a task.
+_BYTES_PER_DOCUMENT = 1024
+_BYTES_PER_MATCH = 16
+_DOCUMENTS_PER_SHARD = 2048
+_MOST_VOCABULARIES = 12
+# A term that joins this share of all pairs of a query and a text is added faster by a matrix product.
 _COMMON_SHARE = 1 / 200
-_QUERIES_PER_BLOCK = 128
-# Multiples of this add up exactly in any order, so a score does not depend on the shard that computes it.
-_WEIGHT_STEP = 2.0**-30
-_LAST_NUMBER = 2**32 - 1
+_CELLS_PER_PRODUCT = 2**23
+_POSTINGS_PER_STEP = 2**15
+_QUERIES_PER_STEP = 256
+# Weights are whole multiples of this. They add up exactly to a score of 1,024, whichever shard computes it.
+WEIGHT_STEP = 2.0**-14
+_N_RESERVES = 27
+
+
+def index_entries(texts: pa.Array) -> dict:
+    """Each text's distinct `terms`, 64-bit hashes of its words in lower case, their `counts` and the `room` for both."""
+    characters, n_texts = Characters.of(texts), len(texts)
+    folded = lower_case_table(digits=True).take(characters.points)
+    start, end = np.flatnonzero(np.diff(folded != 0, prepend=False)).reshape(-1, 2).T
+    words = cut_bytes(folded[folded != 0], 4 * offsets_of(end - start)).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+
+    n_words = np.diff(np.searchsorted(start, characters.offsets))
+    text, word, count = count_pairs(np.repeat(np.arange(n_texts), n_words), words.indices.to_numpy())
+    term, offsets = hashes[word].view("<i8"), offsets_of(np.bincount(text, minlength=n_texts))
+    most_used = np.zeros(n_texts, np.int64)
+    np.maximum.at(most_used, text, (count << 32) | (term & 0xFFFFFFFF))
+    return {
+        "n_words": n_words,
+        "top_term": most_used & 0xFFFFFFFF,
+        "terms": cut_bytes(term, 8 * offsets),
+        "counts": cut_bytes(count.astype("<i4"), 4 * offsets),
+        "room": 12 * np.diff(offsets) + _BYTES_PER_DOCUMENT,
+    }
 
 
-class TermWeights(NamedTuple):
-    """The inverse document frequency of each slot of words, and the mean number of words in a document."""
+def entries_of(documents: DataFrame) -> DataFrame:
+    """The `index_entries` of rows with a `text` and a unique `number` from 0 up to `MAX_DOCUMENTS`."""
+    entry = text_function(documents, index_entries, ENTRY_COLUMNS)
+    return documents.select("number", entry.alias("entry")).select("number", "entry.*")
 
-    idf: np.ndarray
-    mean_length: float
 
+def bounded_loads(batches: Iterable[pa.RecordBatch], task_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive entries whose `room` starts within one stretch of `task_bytes`, however they were batched."""
 
-def _add_counts(batch: pa.RecordBatch, total: np.ndarray) -> None:
-    sizes, frequencies = np.split(total, [2])
-    for part in text_slices(batch["text"]):
-        texts = batch["text"][part]
-        words = Words.of(Characters.of(texts))
-        sizes += [len(texts), len(words.term)]
-        np.add.at(frequencies, count_pairs(words.term >> (32 - _TERM_BITS), words.text)[0], 1.0)
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        taken = 0
+        for batch in batches:
+            offsets = taken + offsets_of(batch["room"].to_numpy())
+            stretches = np.unique(offsets[:-1] // task_bytes, return_index=True, return_counts=True)
+            yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
+            taken = offsets[-1]
 
+    for _, slices in groupby(numbered(), itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in slices])
+        pa.default_memory_pool().release_unused()
 
-def measure_corpus(documents: DataFrame) -> TermWeights:
-    """Count words in one pass over every `text`."""
-    total = vector_total(documents.selectExpr(f"{TEXT} AS text"), _add_counts, 2 + 2**_TERM_BITS)
-    (n_documents, n_words), frequencies = np.split(total, [2])
-    idf = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5)).astype(np.float32)
-    return TermWeights(idf, max(n_words, 1) / max(n_documents, 1))
 
+class Shard(NamedTuple):
+    """Some documents' `numbers` and `lengths`, and for each of their sorted `terms` a list of postings.
 
-def index_entries(texts: pa.Array, weights: TermWeights) -> dict:
-    """The `room` that each text takes in a shard, its distinct `terms`, and their `weights` in it."""
-    words = Words.of(Characters.of(texts))
-    text, term, count = count_pairs(words.text, words.term)
-    relative_length = np.bincount(words.text, minlength=len(texts)) / weights.mean_length
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    weight = weights.idf[term >> (32 - _TERM_BITS)] * count * (SATURATION + 1) / (count + damping[text])
-    offsets = 4 * offsets_of(np.bincount(text, minlength=len(texts)))
-    return {
-        "room": pc.binary_length(texts).to_numpy() + np.int64(_BYTES_PER_DOCUMENT),
-        "terms": cut_bytes(term.astype("<u4"), offsets),
-        "weights": cut_bytes((np.ceil(weight / _WEIGHT_STEP) * _WEIGHT_STEP).astype("<f4"), offsets),
-    }
+    The lists have the given `sizes`. A posting is a document's place in the shard and the term's count there.
+    """
 
+    numbers: np.ndarray
+    lengths: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
 
-def _terms_and_rows(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = raw_bytes(terms)
-    return data.view("<u4"), np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(offsets) // 4)
+    @classmethod
+    def of(cls, entries: pa.Table) -> "Shard":
+        (hashes, offsets), (counts, _) = (raw_bytes(entries[name].combine_chunks()) for name in ("terms", "counts"))
+        coded = pa.array(hashes.view("<i8")).dictionary_encode()
+        terms, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        rank = ranks[coded.indices.to_numpy()]
+        # Sorting the ranks with their places in the low bits is much faster than a stable argsort.
+        by_term = np.sort((rank << 32) | np.arange(len(rank))) & 0xFFFFFFFF
+        places = np.repeat(np.arange(len(entries), dtype=np.uint16), np.diff(offsets) // 8)
+        documents = entries["number"].to_numpy().astype(np.uint32), entries["n_words"].to_numpy()
+        return cls(*documents, terms, np.bincount(rank), places[by_term], counts.view("<i4")[by_term])
 
+    def postings(self, terms: np.ndarray) -> np.ndarray:
+        """Where the postings of the terms at some positions are, one list after another."""
+        return ranges(offsets_of(self.sizes)[terms], self.sizes[terms])
 
-class Queries(NamedTuple):
-    """The `vocabulary` of some queries, and each pair of a `query` and a `word` of that, in order of queries."""
 
-    n_queries: int
-    vocabulary: np.ndarray
-    query: np.ndarray
-    word: np.ndarray
+_SHARD_TYPES = Shard(np.uint32, np.int64, np.int64, np.int64, np.uint16, np.int32)
 
-    @classmethod
-    def of(cls, terms: pa.Array) -> "Queries":
-        term, query = _terms_and_rows(terms)
-        coded = pa.array(term).dictionary_encode()
-        return cls(len(terms), coded.dictionary.to_numpy(), query, coded.indices.to_numpy())
-
-
-def shard_scores(shard: pa.RecordBatch, queries: Queries) -> Iterator[np.ndarray]:
-    """Queries × texts, block by block: the BM25 score of every entry of a shard for all the words of each query."""
-    (term, text), n_texts, n_words = _terms_and_rows(shard["terms"]), len(shard), len(queries.vocabulary)
-    word = pc.index_in(term, pa.array(queries.vocabulary)).fill_null(-1).to_numpy()
-    asked = np.flatnonzero(word >= 0)
-    word, text, weight = word[asked], text[asked], raw_bytes(shard["weights"])[0].view("<f4")[asked].astype(float)
-    sizes = np.bincount(word, minlength=n_words)
-    is_common = sizes * np.bincount(queries.word, minlength=n_words) >= _COMMON_SHARE * n_texts * queries.n_queries
-    row, common = np.cumsum(is_common) - 1, is_common[word]
-    common_weights = np.zeros((is_common.sum(), n_texts))
-    common_weights[row[word[common]], text[common]] = weight[common]
-    by_word, sizes = np.flatnonzero(~common)[np.argsort(word[~common])], sizes * ~is_common
-    text, weight, starts = text[by_word], weight[by_word], offsets_of(sizes)
-
-    firsts = np.append(np.arange(0, queries.n_queries, _QUERIES_PER_BLOCK), queries.n_queries)
-    bounds = np.searchsorted(queries.query, firsts)
-    for first, size, start, end in zip(firsts[:-1], np.diff(firsts), bounds[:-1], bounds[1:], strict=True):
-        query, word = queries.query[start:end] - first, queries.word[start:end]
-        common, asks = is_common[word], np.zeros((size, len(common_weights)))
-        asks[query[common], row[word[common]]] = 1
-        rare = word[~common]
-        postings = ranges(starts[rare], sizes[rare])
-        cells = np.repeat(query[~common] * n_texts, sizes[rare]) + text.take(postings)
-        scores = asks @ common_weights
-        np.add.at(scores.reshape(-1), cells, weight.take(postings))
-        yield scores
-
-
-def cut_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive entries whose `room` starts within one stretch of `shard_bytes`, however they were batched."""
 
-    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
-        taken = 0
-        for batch in batches:
-            offsets = taken + offsets_of(batch["room"].to_numpy())
-            stretches = np.unique(offsets[:-1] // shard_bytes, return_index=True, return_counts=True)
-            yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
-            taken = offsets[-1]
+def invert(entries: pa.Table) -> Iterator[Shard]:
+    """Shards for a load of entries. Texts of one language and length go together, so that few pairs of shards are dense.
+
+    A text's most used term stands for its language. This changes the time that a search takes, never its answer.
+    """
+    _, kind, sizes = np.unique(entries["top_term"].to_numpy(), return_inverse=True, return_counts=True)
+    kind = np.where(sizes[kind] * _MOST_VOCABULARIES >= len(entries), kind, -1)
+    by_length = np.argsort(entries["n_words"].to_numpy(), kind="stable")
+    for own in (by_length[kind[by_length] == number] for number in np.unique(kind)):
+        yield from (Shard.of(entries.take(rows)) for rows in np.array_split(own, ceil(len(own) / _DOCUMENTS_PER_SHARD)))
 
-    for _, slices in groupby(numbered(), itemgetter(0)):
-        yield pa.concat_batches([rows for _, rows in slices])
 
+def _shared_terms(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions, among some sorted terms and among any others, of those that both hold."""
+    place = np.searchsorted(own, others)
+    inside = np.flatnonzero(place < len(own))
+    found = inside[own[place[inside]] == others[inside]]
+    return place[found], found
 
-def nearest_neighbors(
-    index: DataFrame, row_nos: np.ndarray, seeds: np.ndarray, is_candidate: np.ndarray, depth: int, shard_bytes: int
-) -> np.ndarray:
-    """Seeds × ranks: the `depth` best candidates in all shards for each seed's words, or all if there are fewer.
 
-    `index` has the `index_entries` and a unique `row_no`. A document is known by its position in `row_nos`, which
-    also settles ties. There must be a candidate, and a seed that is one may find itself.
+class Statistics(NamedTuple):
+    """The table of every `term` with its `n_texts`, and the number and mean length of all documents."""
+
+    frequencies: SharedTable
+    n_documents: int
+    mean_length: float
+
+    @classmethod
+    def of(cls, entries: DataFrame, task_bytes: int = TASK_BYTES) -> "Statistics":
+        def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for load in bounded_loads(batches, task_bytes):
+                terms = pa.chunked_array([raw_bytes(chunk)[0].view("<i8") for chunk in load["terms"].chunks])
+                yield pa.record_batch(pc.value_counts(terms).flatten(), names=["term", "n_texts"])
+
+        ship_package(entries.sparkSession)
+        counted = entries.select("terms", "room").mapInArrow(count_terms, "term bigint, n_texts bigint")
+        frequencies = SharedTable.of(summarize(counted, ["term"], "sum(n_texts) AS n_texts"))
+        n_documents, n_words = entries.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
+        return cls(frequencies, n_documents, max(n_words, 1) / max(n_documents, 1))
+
+    def rarities(self, blocks: list[Shard]) -> list[np.ndarray]:
+        """In a task: the inverse document frequency of each block's terms, from one pass over the table."""
+        terms = np.unique(np.concatenate([block.terms for block in blocks]))
+        n_texts = np.zeros(len(terms))
+        for batch in self.frequencies.batches(2**18):
+            wanted, listed = _shared_terms(terms, batch["term"].to_numpy())
+            n_texts[wanted] = batch["n_texts"].to_numpy()[listed]
+        idf = np.log1p((self.n_documents - n_texts + 0.5) / (n_texts + 0.5))
+        return [idf[np.searchsorted(terms, block.terms)] for block in blocks]
+
+    def scores(self, queries: Shard, idf: np.ndarray, shard: Shard) -> np.ndarray:
+        """Queries × texts: the BM25 score, in `WEIGHT_STEP`, of every text of a shard for all terms of each query."""
+        n_queries, n_texts = len(queries.numbers), len(shard.numbers)
+        held, asked = _shared_terms(shard.terms, queries.terms)
+        is_common = queries.sizes[asked] * shard.sizes[held] >= _COMMON_SHARE * n_queries * n_texts
+        is_common &= np.cumsum(is_common) * (n_queries + n_texts) <= _CELLS_PER_PRODUCT
+        damping = np.float32(SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * shard.lengths / self.mean_length))
+
+        def lists(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+            postings, n_holders = shard.postings(held[chosen]), shard.sizes[held[chosen]]
+            text, count = shard.places[postings].astype(np.int64), shard.counts[postings].astype(np.float32)
+            ceiling = np.repeat(np.float32(idf[asked[chosen]] * (SATURATION + 1) / WEIGHT_STEP), n_holders)
+            weight = np.maximum(np.rint(ceiling * count / (count + damping[text])), 1)
+            query = queries.places[queries.postings(asked[chosen])]
+            return queries.sizes[asked[chosen]], query, n_holders, text, weight
+
+        def dense(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray | int, width: int) -> np.ndarray:
+            cells = np.zeros(len(sizes) * width, np.float32)
+            cells[np.repeat(np.arange(len(sizes)) * width, sizes) + columns] = values
+            return cells.reshape(len(sizes), width)
+
+        n_askers, query, n_holders, text, weight = lists(is_common)
+        scores = dense(n_askers, query, 1, n_queries).T @ dense(n_holders, text, weight, n_texts)
+
+        n_askers, query, n_holders, text, weight = lists(~is_common)
+        by_query = np.argsort(query, kind="stable")
+        term, row = np.repeat(np.arange(len(n_askers)), n_askers)[by_query], query[by_query].astype(np.int64) * n_texts
+        starts, sizes = offsets_of(n_holders)[term], n_holders[term]
+        steps = np.searchsorted(offsets_of(sizes), np.arange(0, sizes.sum(), _POSTINGS_PER_STEP))
+        for step in (slice(*ends) for ends in pairwise([*steps, len(sizes)])):
+            postings = ranges(starts[step], sizes[step])
+            np.add.at(scores.reshape(-1), np.repeat(row[step], sizes[step]) + text[postings], weight[postings])
+        return scores
+
+
+def _tags(numbers: np.ndarray) -> np.ndarray:
+    return (numbers * MULTIPLIER).astype(np.int64)
+
+
+class _Ranking:
+    """The best matches so far for a block of queries, and their reserves.
+
+    A match is one integer: the bits of its score, then how far the tags of query and document agree. So every query
+    breaks ties in an order of its own, and the copies of a text are not all asked for the same few among them.
     """
-    spark, by_row = index.sparkSession, np.argsort(row_nos)
-    wanted = spark.createDataFrame(pa.table({"row_no": row_nos[seeds], "place": np.arange(len(seeds))}))
-    terms = index.join(F.broadcast(wanted), "row_no").select("place", "terms").toArrow().sort_by("place")["terms"]
-    request = spark.sparkContext.broadcast((terms, row_nos[by_row], np.where(is_candidate[by_row], by_row, -1)))
-
-    def best_of(*matches: np.ndarray) -> np.ndarray:
-        joined = np.hstack(matches)
-        return np.partition(joined, -depth)[:, -depth:].copy() if joined.shape[1] > depth else joined
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed_terms, known_rows, numbers = request.value
-        queries, best = Queries.of(seed_terms.combine_chunks()), {}
-
-        def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-            number = numbers[np.searchsorted(known_rows, batch["row_no"].to_numpy())]
-            return batch.append_column("number", pa.array(number)).filter(number >= 0)
-
-        for shard in cut_shards(map(candidates, batches), shard_bytes):
-            tie = _LAST_NUMBER - shard["number"].to_numpy()
-            for block, scores in enumerate(shard_scores(shard, queries)):
-                # Floats that are not negative sort as their bits do, so one integer orders by score and position.
-                matches = (scores.astype(np.float32).view(np.int32).astype(np.int64) << 32) | tie
-                best[block] = best_of(best.get(block, matches[:, :0]), matches)
-        for block, matches in best.items():
-            yield pa.record_batch({"block": [block], "n_seeds": [len(matches)], "matches": [matches.tobytes()]})
-
-    def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for own in batch.to_pylist():
-                yield np.frombuffer(own["matches"], np.int64).reshape(own["n_seeds"], -1)
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = np.sort(reduce(best_of, matrices(batches)))[:, ::-1]
-        yield pa.record_batch({"block": [key[0].as_py()], "n_seeds": [len(matches)], "matches": [matches.tobytes()]})
-
-    columns = "block bigint, n_seeds bigint, matches binary"
-    try:
-        by_task = index.select("row_no", "room", "terms", "weights").mapInArrow(search, columns)
-        merged = by_task.groupBy("block").applyInArrow(merge, columns).toArrow().sort_by("block")
-    finally:
-        request.destroy()
-    return _LAST_NUMBER - (np.vstack(list(matrices(merged.to_batches()))) & _LAST_NUMBER)
+
+    def __init__(self, queries: Shard, depth: int, with_reserves: bool):
+        self._numbers, self._depth = queries.numbers, depth
+        self._masks = _tags(queries.numbers) ^ (MAX_DOCUMENTS - 1)
+        self._best = np.full((len(queries.numbers), depth), -1)
+        self._reserves = np.full((len(queries.numbers), (_N_RESERVES + 1) * with_reserves), -1)
+
+    def add(self, scores: np.ndarray, shard: Shard) -> None:
+        bits, tags = scores.view(np.int32), _tags(shard.numbers)
+        for first in range(0, len(bits), _QUERIES_PER_STEP):
+            step = slice(first, first + _QUERIES_PER_STEP)
+            self._keep_best(self._best[step], self._masks[step], bits[step], tags)
+        if self._reserves.size:
+            self._keep_reserves(bits, tags)
+
+    def _keep_best(self, best: np.ndarray, masks: np.ndarray, bits: np.ndarray, tags: np.ndarray) -> None:
+        """The worst match that a query holds is first in its row. Few documents of a later shard beat it."""
+        floor = (best[:, :1] >> 32).astype(np.int32)
+        reaches = bits >= floor
+        if np.count_nonzero(reaches) > 2 * best.size:
+            reaches = bits >= np.maximum(floor, np.partition(bits, -self._depth)[:, [-self._depth]])
+        cells = np.flatnonzero(reaches)
+        query, text = np.divmod(cells, len(tags))
+        matches = (bits.reshape(-1)[cells].astype(np.int64) << 32) | (masks[query] ^ tags[text])
+        is_better = matches > best[query, 0]
+        sizes = np.bincount(query[is_better], minlength=len(best))
+        changed = np.flatnonzero(sizes)
+        found = np.full((len(changed), sizes.max()), -1)
+        found[np.arange(sizes.max()) < sizes[changed, None]] = matches[is_better]
+        best[changed] = np.partition(np.hstack([best[changed], found]), -self._depth)[:, -self._depth :]
+
+    def _keep_reserves(self, bits: np.ndarray, tags: np.ndarray) -> None:
+        """Reserve k is the best of the documents whose tag first differs from the query's own in bit k."""
+        by_tag, own = np.argsort(tags), _tags(self._numbers)
+        groups = tags[by_tag] >> _N_RESERVES
+        start, end = (np.searchsorted(groups, own >> _N_RESERVES, side) for side in ("left", "right"))
+        query, text = np.repeat(np.arange(len(own)), end - start), by_tag[ranges(start, end - start)]
+        matches = (bits[query, text].astype(np.int64) << 32) | (self._masks[query] ^ tags[text])
+        cells = query * (_N_RESERVES + 1) + np.frexp(own[query] ^ tags[text])[1]
+        np.maximum.at(self._reserves.reshape(-1), cells, matches)
+
+    def answers(self) -> dict:
+        ranked = np.sort(np.hstack([self._best, self._reserves]))[:, ::-1]
+        is_listed = (ranked >= 0) & (np.diff(ranked, prepend=-1) != 0)
+        query, matches = np.nonzero(is_listed)[0], ranked[is_listed]
+        untag = np.uint32(pow(int(MULTIPLIER), -1, MAX_DOCUMENTS))
+        return {
+            "query": self._numbers[query],
+            "rank": is_listed.cumsum(axis=1)[is_listed],
+            "number": (matches ^ self._masks[query]).astype(np.uint32) * untag,
+            "score": (matches >> 32).astype(np.int32).view(np.float32) * WEIGHT_STEP,
+        }
+
+
+class Index(NamedTuple):
+    """The stored `shards` of some documents, and the `statistics` of the corpus that they belong to."""
+
+    shards: SharedTable
+    statistics: Statistics
+    task_bytes: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, statistics: Statistics, task_bytes: int = TASK_BYTES) -> "Index":
+        """Invert some entries where they lie, about `task_bytes` of them at a time."""
+
+        def shard_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (shard for load in bounded_loads(batches, task_bytes) for shard in invert(load)):
+                yield pa.record_batch({name: [values.tobytes()] for name, values in shard._asdict().items()})
+
+        columns = ", ".join(f"{name} binary" for name in Shard._fields)
+        return cls(SharedTable.of(entries.select(*_ENTRY).mapInArrow(shard_rows, columns)), statistics, task_bytes)
+
+    def read_shards(self) -> Iterator[Shard]:
+        for row in self.shards.batches(1):
+            yield Shard(*(np.frombuffer(own[0].as_buffer(), kind) for own, kind in zip(row, _SHARD_TYPES, strict=True)))
+
+    def search(self, queries: DataFrame, depth: int, with_reserves: bool = False) -> DataFrame:
+        """Each `query` with the `rank`, `number` and `score` of its `depth` best documents, or of all there are.
+
+        The queries are entries, and one that is indexed may find itself. A query's reserves rank after its best: the
+        best of a random 64th of the documents, of another 128th, and so on. They differ from query to query, however
+        alike those are.
+        """
+        columns = "query bigint, rank int, number bigint, score double"
+        schema, n_slots = arrow_schema(columns), task_slots(queries.sparkSession)
+
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for blocks in map(list, map(invert, bounded_loads(batches, self.task_bytes))):
+                pa.default_memory_pool().release_unused()
+                rankings = [_Ranking(block, depth, with_reserves) for block in blocks]
+                rarities = self.statistics.rarities(blocks)
+                for shard in self.read_shards():
+                    for block, idf, ranking in zip(blocks, rarities, rankings, strict=True):
+                        ranking.add(self.statistics.scores(block, idf, shard), shard)
+                yield from (pa.record_batch(ranking.answers(), schema) for ranking in rankings)
+
+        queries = queries.selectExpr(*_ENTRY[:-1], f"room + {_BYTES_PER_MATCH * depth} AS room")
+        # Every load reads the whole index, so tasks get nearly full ones, and all cores get equally many.
+        n_loads = 1.1 * queries.selectExpr("coalesce(sum(room), 1)").first()[0] / self.task_bytes
+        return queries.repartition(n_slots * ceil(n_loads / n_slots)).mapInArrow(answer, columns)

@@ -1,83 +1,172 @@
 """Packing documents into training sequences, with related documents side by side.
 
-A seed document's nearest unused neighbors under BM25, in the whole corpus, fill its window, as in structured packing
-(Staniszewski et al., 2023). The neighbor that does not fit is cut, and its rest is the seed of a later window. So
-every sequence is full, except the last one.
+A long document fills windows of its own. What is left of each goes to a pool, where a seed's nearest unused
+neighbors under BM25 fill its window, as in structured packing (Staniszewski et al., 2023). The neighbor that does not
+fit is cut, and its rest stays in the pool. So every sequence is full, except the last one.
 
-Seeds ask in blocks. One whose neighbors have all gone to earlier seeds asks again, so the length of an answer bounds
-memory but never makes a seed settle for a worse neighbor.
+Windows are filled in waves, each of which about halves the pool. The shortest documents become seeds, all shards of
+an index over the others are searched for them, and Spark settles their competing claims. A seed that is left with
+room asks again in the next wave. Once the pool fits in a task, its seeds choose there one after another.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from math import ceil
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import TEXT, cut_bytes, offsets_of, text_function
-from sunfleet.llm.bm25 import INDEX_COLUMNS, index_entries, measure_corpus, nearest_neighbors
+from sunfleet.llm.batches import TEXT, cut_bytes, map_texts
+from sunfleet.llm.bm25 import ENTRY_COLUMNS, MAX_DOCUMENTS, TASK_BYTES, Index, Shard, Statistics, index_entries, invert
+from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.tokenizer import load_tokenizer
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize
-from sunfleet.workspace import materialize
-
-_SEEDS_PER_SEARCH = 4096
-_LINKS_PER_SEARCH = 2**19
-
-
-class _Layout:
-    """Runs of documents' tokens, laid end to end. A run is a document's position, a start in it and a length."""
-
-    def __init__(self, n_tokens: np.ndarray, window: int):
-        self.n_tokens, self.window = n_tokens, window
-        self.left, self.n_left = n_tokens.copy(), int(n_tokens.sum())
-        self.runs = [np.empty((0, 3), np.int64)]
-
-    def seeds(self) -> np.ndarray:
-        """The documents with tokens left, the cut ones first."""
-        is_unused = self.left == self.n_tokens
-        return np.append(np.flatnonzero(~is_unused & (self.left > 0)), np.flatnonzero(is_unused))
-
-    def candidates(self) -> np.ndarray:
-        """Which documents are unused. Once they cannot fill a window, the rests of cut ones count as well."""
-        is_unused = self.left == self.n_tokens
-        return is_unused if self.left[is_unused].sum() >= self.window else self.left > 0
-
-    def fill(self, seeds: np.ndarray, neighbors: np.ndarray) -> None:
-        """Fill the window of each seed that enough of its neighbors are left for."""
-        waiting, is_free, runs = dict(zip(seeds.tolist(), neighbors, strict=True)), self.left > 0, []
-        for seed in seeds.tolist():
-            while seed in waiting and self.left[seed]:
-                ranked = waiting.pop(seed)
-                members = np.append(seed, ranked[is_free[ranked] & (ranked != seed)])
-                ends = np.cumsum(self.left[members])
-                size = min(int(ends[0] + -ends[0] % self.window), self.n_left)
-                if ends[-1] < size:
-                    break
-                members = members[: np.searchsorted(ends, size) + 1]
-                lengths = np.diff(np.minimum(ends[: len(members)], size), prepend=0)
-                runs.append(np.column_stack([members, self.n_tokens[members] - self.left[members], lengths]))
-                self.left[members] -= lengths
-                self.n_left -= size
-                is_free[members], seed = False, int(members[-1])
-        if runs:
-            self.runs.append(np.concatenate(runs))
-
-
-def _retrieval_runs(
-    index: DataFrame, row_nos: np.ndarray, n_tokens: np.ndarray, window: int, shard_bytes: int
-) -> np.ndarray:
-    """The runs of a complete layout. While most seeds run out of neighbors, fewer of them ask for more."""
-    layout, n_seeds = _Layout(n_tokens, window), _SEEDS_PER_SEARCH
-    while layout.n_left:
-        seeds = layout.seeds()[:n_seeds]
-        # Every document has a token, so a lone seed always gets enough neighbors.
-        depth = max(_LINKS_PER_SEARCH, window) // len(seeds)
-        layout.fill(seeds, nearest_neighbors(index, row_nos, seeds, layout.candidates(), depth, shard_bytes))
-        served = np.mean(layout.left[seeds] == 0)
-        if served < 1 / 3:
-            n_seeds = max(len(seeds) // 2, 1)
-        elif served > 2 / 3:
-            n_seeds = min(2 * n_seeds, _SEEDS_PER_SEARCH)
-    return np.concatenate(layout.runs)
+from sunfleet.operators.relational import summarize, union_all
+from sunfleet.session import task_slots
+from sunfleet.workspace import materialize, materialize_in_scope
+
+# A run is some tokens of a document, at an offset in the window of a seed. Windows are numbered by their `turn`.
+_RUN = ("row_no", "number", "start", "length", "seed", "offset", "turn")
+_WINDOWS_PER_SEED = 2
+_LINKS_PER_NEIGHBOR = 28
+_CLAIMS_PER_SEARCH = 3
+_SEEDS_PER_STEP = 256
+_POOL_ROWS_PER_TASK = 100_000
+
+
+class _Pool(NamedTuple):
+    """The documents with tokens `left`, and the seeds whose window is only partly `filled`, with their totals."""
+
+    rows: Lookup
+    window: int
+    n_tokens: int
+    n_seeds: int
+    room: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, window: int) -> "_Pool":
+        totals = {"n_tokens": "left + filled", "n_seeds": "int(filled > 0)", "room": "room"}
+        rows, measured = Lookup.measured(
+            rows.where(f"left + filled BETWEEN 1 AND {window - 1}"),
+            *(f"coalesce(sum({amount}), 0) AS {name}" for name, amount in totals.items()),
+        )
+        return cls(rows, window, *(measured[name] for name in totals))
+
+    @property
+    def n_windows_wanted(self) -> int:
+        return self.n_tokens // (_WINDOWS_PER_SEED * self.window)
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Rows about the pool in no more partitions than it needs, for it keeps shrinking."""
+        return rows.coalesce(max(task_slots(rows.sparkSession), self.rows.n_rows // _POOL_ROWS_PER_TASK))
+
+    def entries(self, encoded: DataFrame, condition: str = "true") -> DataFrame:
+        members = self.rows.where(condition).select("row_no", "number", "left", "filled")
+        return encoded.drop("ids").join(members.hinted, "row_no")
+
+    def after(self, runs: DataFrame) -> "_Pool":
+        moves = runs.selectExpr("stack(2, number, -length, 0L, seed, 0L, length) AS (number, left, filled)")
+        sums = (f"sum({name}) AS {name}" for name in self.rows.table.columns if name != "number")
+        return _Pool.of(self.sized(summarize(union_all([self.rows.table, moves]), ["number"], *sums)), self.window)
+
+    def new_seeds(self, turn: int) -> DataFrame:
+        """The runs with which the shortest documents open windows. They have most room, and differ most in taste."""
+        ranked = with_total_before(self.rows.table.where("left > 0"), ["number"], "1", "place")
+        run = "doc_tokens - left AS start", "left AS length", "number AS seed", "0L AS offset", f"{turn}L AS turn"
+        return ranked.where(f"place < {self.n_windows_wanted - self.n_seeds}").selectExpr("row_no", "number", *run)
+
+    def settled(self, links: DataFrame) -> DataFrame:
+        """Each document is offered to the seed that ranks it highest, and each seed takes its best offers until full."""
+        seeds = self.rows.where("filled > 0").select("number AS query", "filled")
+        unused = self.rows.where("left > 0").select("number", "row_no", "doc_tokens", "left")
+        open_links = unused.attach(links.join(seeds.hinted, "query", "left_semi"), ["number"], "left_semi")
+        # Equal ranks are decided by lot. Rank and seed share one number, whose minimum needs no sort.
+        lot = f"(xxhash64(number) & {MAX_DOCUMENTS - 1})"
+        claims = summarize(open_links, ["number"], f"min(rank * {MAX_DOCUMENTS} + (query ^ {lot})) AS claim")
+        offers = claims.selectExpr("number", "claim", f"(claim % {MAX_DOCUMENTS}) ^ {lot} AS query")
+        offset = "filled + sum(left) OVER (PARTITION BY query ORDER BY claim) - left AS offset"
+        run = "doc_tokens - left AS start", f"least(left, {self.window} - offset) AS length", "query AS seed", "offset"
+        placed = offers.join(unused.hinted, "number").join(seeds.hinted, "query").selectExpr("*", offset)
+        return placed.where(f"offset < {self.window}").selectExpr("row_no", "number", *run)
+
+
+def _wave(pool: _Pool, encoded: DataFrame, statistics: Statistics, turn: int, task_bytes: int) -> DataFrame:
+    """The runs that one search gives. Offers that a seed does not need go to the others, a few times over.
+
+    Where most seeds have been outbid before, as among near copies, they also claim their reserves. These differ from
+    seed to seed, so even then the pool shrinks by a steady share.
+    """
+    is_contested = 2 * pool.n_seeds > pool.n_windows_wanted
+    depth = ceil(_LINKS_PER_NEIGHBOR * pool.window * pool.rows.n_rows / pool.n_tokens)
+    runs = [materialize(pool.sized(pool.new_seeds(turn)))]
+    pool = pool.after(runs[-1])
+    n_tasks = max(task_slots(encoded.sparkSession), pool.room // (2 * task_bytes))
+    index = Index.of(pool.entries(encoded, "left > 0").coalesce(n_tasks), statistics, task_bytes)
+    links = materialize(index.search(pool.entries(encoded, "filled > 0"), depth, is_contested).drop("score"))
+    for claim in range(_CLAIMS_PER_SEARCH):
+        pool = pool.after(runs[-1]) if claim else pool
+        runs.append(materialize(pool.sized(pool.settled(links))))
+    return pool.sized(union_all(runs))
+
+
+def _fill_in_turn(
+    batches: Iterable[pa.RecordBatch], statistics: Statistics, window: int, first_turn: int
+) -> Iterator[pa.RecordBatch]:
+    """The runs that empty a small pool. Open windows come first, then the rests of cut documents, then the others."""
+    if not (batches := list(batches)):
+        return
+    pool, runs = pa.Table.from_batches(batches).sort_by("number"), []
+    row_no, number, doc_tokens, left, filled = (
+        pool[name].to_numpy().copy() for name in ("row_no", "number", "doc_tokens", "left", "filled")
+    )
+    shards = list(invert(pool))
+    by_number = np.argsort(np.concatenate([shard.numbers for shard in shards]))
+    waiting = np.lexsort((left == doc_tokens, filled == 0))
+    steps = np.array_split(waiting, ceil(len(pool) / _SEEDS_PER_STEP))
+    blocks = [Shard.of(pool.take(seeds)) for seeds in steps]
+    for seeds, block, idf in zip(steps, blocks, statistics.rarities(blocks), strict=True):
+        if not (left[seeds] + filled[seeds]).any():
+            continue
+        scores = np.hstack([statistics.scores(block, idf, shard) for shard in shards])
+        for seed, own_scores in zip(seeds, scores, strict=True):
+            if not left[seed] + filled[seed]:
+                continue
+            own_scores[by_number[seed]], unused = np.inf, np.flatnonzero(left)
+            ranked = unused[np.argsort(-own_scores[by_number[unused]], kind="stable")]
+            offset = filled[seed] + np.cumsum(left[ranked]) - left[ranked]
+            taken, offset = ranked[offset < window], offset[offset < window]
+            start, length = doc_tokens[taken] - left[taken], np.minimum(left[taken], window - offset)
+            run = row_no[taken], number[taken], start, length, number[seed], offset, first_turn + len(runs)
+            runs.append(np.broadcast_arrays(*run))
+            left[taken] -= length
+    yield pa.record_batch(list(np.hstack(runs)), names=_RUN)
+
+
+def _retrieval_runs(encoded: DataFrame, heads: Lookup, window: int, task_bytes: int) -> DataFrame:
+    """The runs of all tokens that do not fill windows of their document's own."""
+    statistics, waves = Statistics.of(encoded, task_bytes), []
+    pool = _Pool.of(heads.table.selectExpr("*", f"doc_tokens % {window} AS left", "0L AS filled"), window)
+    while pool.room > task_bytes and pool.n_windows_wanted:
+        wave = partial(_wave, pool, encoded, statistics, len(waves), task_bytes)
+        waves.append(materialize_in_scope(encoded.sparkSession, wave))
+        pool = pool.after(waves[-1])
+    fill = partial(_fill_in_turn, statistics=statistics, window=window, first_turn=len(waves))
+    last = pool.entries(encoded).repartition(1).mapInArrow(fill, ", ".join(f"{name} bigint" for name in _RUN))
+    return union_all([*waves, materialize(last)])
+
+
+def _placed(runs: DataFrame, heads: DataFrame, window: int) -> DataFrame:
+    """All runs with their place among all tokens. A document's own windows come just before the one that it seeds."""
+    turns = runs.where("offset = 0").select("number", "turn")
+    owners = heads.join(turns, "number", "left").selectExpr("*", f"doc_tokens - doc_tokens % {window} AS n_own")
+    size = f"n_own + if(turn IS NULL, 0, {window})"
+    owners = with_total_before(owners.where(f"{size} > 0"), ["turn", "number"], size, "first")
+    own = owners.where("n_own > 0").selectExpr("row_no", "0L AS skipped", "first AS run_start", "n_own AS length")
+    shared = runs.join(owners.selectExpr("number AS seed", "first + n_own AS window_start"), "seed")
+    both = own.union(shared.selectExpr("row_no", "start", "window_start + offset", "length"))
+    return both.selectExpr("* EXCEPT (length)", "run_start + length AS run_end")
 
 
 def pack_documents(
@@ -85,41 +174,38 @@ def pack_documents(
     tokenizer_path: str,
     window: int = 1024,
     end_id: int = 0,
-    shard_bytes: int = 2**23,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Cut documents (`doc_id`, `text`), each followed by `end_id`, into pieces of sequences of `window` tokens.
 
     A piece has its `start` and `length` among the `doc_tokens` of its document, its `ids` as little-endian unsigned
     32-bit numbers, its `sequence_id` and its `offset` there. Every token is in exactly one piece. A null or empty
     text is the end id alone, and a long one spans many sequences. Repeated rows and null ids are packed like all
-    others. Equally good neighbors go by id. No rows give none.
+    others. Ties are broken the same way on every run. Other columns are ignored, and no rows give none.
 
     A seed asks every shard for all its words, so the work grows with the square of the number of documents. A task
-    indexes about `shard_bytes` at a time. The caller holds one block of seeds' words and a few numbers for each
-    document, but no text.
+    holds about `task_bytes` of terms at a time, and the caller holds only totals.
     """
-    weights = measure_corpus(documents)
 
-    def encode(texts: pa.Array) -> dict:
-        ids, offsets = load_tokenizer(tokenizer_path).encode(texts)
+    def encode(batch: pa.RecordBatch) -> dict:
+        ids, offsets = load_tokenizer(tokenizer_path).encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         tokens = {"ids": cut_bytes(ids.astype("<u4"), 4 * offsets), "doc_tokens": np.diff(offsets)}
-        return tokens | index_entries(texts, weights)
-
-    entry = text_function(documents, encode, f"ids binary, doc_tokens bigint, {INDEX_COLUMNS}").alias("entry")
-    keys = "monotonically_increasing_id() AS row_no", "bigint(doc_id) AS doc_id", f"xxhash64({TEXT}) AS text_hash"
-    index = materialize(documents.select("doc_id", "text", entry).selectExpr(*keys, "entry.*"))
-    sizes = index.select("row_no", "doc_id", "text_hash", "doc_tokens").toArrow()
-    sizes = sizes.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    row_nos, n_tokens = sizes["row_no"].to_numpy(), sizes["doc_tokens"].to_numpy()
-
-    document, start, length = _retrieval_runs(index, row_nos, n_tokens, window, shard_bytes).T
-    places = offsets_of(length)
-    runs = {"row_no": row_nos[document], "skipped": start, "run_start": places[:-1], "run_end": places[1:]}
-    runs = Lookup.of(documents.sparkSession.createDataFrame(pa.table(runs)))
+        return {name: batch[name] for name in ("doc_id", "text_hash")} | tokens | index_entries(batch["text"])
+
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
+    columns = f"doc_id bigint, text_hash bigint, ids binary, doc_tokens bigint, {ENTRY_COLUMNS}"
+    encoded = map_texts(texts, encode, columns).selectExpr("*", "monotonically_increasing_id() AS row_no")
+    encoded = materialize(encoded, compression="zstd")
+    order = ["doc_tokens", "doc_id", "text_hash", "row_no"]
+    heads = Lookup.of(with_total_before(encoded.select(*order, "room"), order, "1", "number").drop(*order[1:3]))
+    if heads.n_rows > MAX_DOCUMENTS:
+        raise ValueError(f"{heads.n_rows} documents are more than the {MAX_DOCUMENTS} that an index can number")
+
+    runs = Lookup.of(_placed(_retrieval_runs(encoded, heads, window, task_bytes), heads.table, window))
     first = f"greatest(run_start, number * {window})"
     return (
-        index.join(runs.hinted, "row_no")
+        encoded.join(runs.hinted, "row_no")
         .selectExpr("*", f"explode(sequence(run_start DIV {window}, (run_end - 1) DIV {window})) AS number")
         .selectExpr(
             "*",

@@ -1,4 +1,3 @@
-import math
 import random
 import re
 import zlib
@@ -11,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sunfleet.llm import queries
-from sunfleet.llm.bm25 import Queries, cut_shards, index_entries, measure_corpus, shard_scores
+from sunfleet.llm import packing, queries
+from sunfleet.llm.bm25 import WEIGHT_STEP, Index, Statistics, entries_of
 from sunfleet.llm.packing import assemble_sequences, pack_documents
+from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.tokenizer import load_tokenizer, vocabulary_path
 from sunfleet.session import default_settings
 from sunfleet.workspace import materialize
@@ -29,18 +29,46 @@ def plain_ids(text: str | None) -> list[int]:
     return PLAIN.encode(text or "", add_special_tokens=False).ids
 
 
-def scores_for_first(texts: list[str], weights) -> np.ndarray:
-    shard = pa.record_batch(index_entries(pa.array(texts), weights))
-    return next(shard_scores(shard, Queries.of(shard["terms"])))[0]
+def entries(spark, texts: list[str]):
+    return materialize(entries_of(documents(spark, list(enumerate(texts))).selectExpr("doc_id AS number", "text")))
 
 
 def plain_scores(texts: list[str]) -> np.ndarray:
     """Seeds × texts: BM25 by brute force."""
-    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
-    count = np.array([[own[word] for own in counts] for word in sorted(set().union(*counts))])
-    frequency, length = (count > 0).sum(axis=1, keepdims=True), count.sum(axis=0)
-    idf = np.log(1 + (len(texts) - frequency + 0.5) / (frequency + 0.5))
-    return (count.T > 0) @ (idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / length.mean())))
+    counts, holders = [Counter(re.findall(r"[^\W_]+", text.lower())) for text in texts], defaultdict(list)
+    for number, own in enumerate(counts):
+        for word, count in own.items():
+            holders[word].append((number, count))
+    scores, length = np.zeros((len(texts), len(texts))), np.array([own.total() for own in counts])
+    for held, count in map(np.transpose, holders.values()):
+        idf = np.log(1 + (len(texts) - len(held) + 0.5) / (len(held) + 0.5))
+        scores[np.ix_(held, held)] += idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length[held] / length.mean()))
+    return scores
+
+
+@pytest.fixture
+def waves(monkeypatch) -> list:
+    """The number of documents in the pool before each wave."""
+    sizes, wave = [], packing._wave
+
+    def counted(pool, *arguments):
+        sizes.append(pool.rows.n_rows)
+        return wave(pool, *arguments)
+
+    monkeypatch.setattr(packing, "_wave", counted)
+    return sizes
+
+
+def assert_whole_and_full(pieces, texts: dict[int, str], window: int) -> None:
+    ids, filled = defaultdict(list), defaultdict(int)
+    for doc_id, start, piece in rows_of(pieces, "doc_id", "start", "ids"):
+        assert start == len(ids[doc_id])
+        ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
+    for sequence_id, offset, length in rows_of(pieces, "sequence_id", "offset", "length"):
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += length
+    assert ids == {doc_id: [*plain_ids(text), 0] for doc_id, text in texts.items()}
+    assert list(filled.items())[:-1] == [(number, window) for number in range(len(filled) - 1)]
 
 
 @settings(deadline=None, max_examples=300)
@@ -57,22 +85,41 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [own.ids for own in expected]
 
 
-@pytest.mark.parametrize("n_in_shard", [12, 30])
-def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark, n_in_shard):
+@pytest.mark.parametrize("n_indexed", [12, 30])
+def test_scores_are_bm25_with_the_counts_of_the_whole_corpus(spark, n_indexed):
     draw = random.Random(0)
     texts = [prose(draw, draw.randint(5, 30)) for _ in range(30)]
-    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    rows = entries(spark, texts)
+    found = Index.of(rows.where(f"number < {n_indexed}"), Statistics.of(rows)).search(rows, depth=30)
+    scores = [score for _, _, score in rows_of(found, "query", "number", "score")]
+    # Each of up to 30 shared words is rounded by at most half a step.
+    assert scores == pytest.approx(plain_scores(texts)[:, :n_indexed].ravel().tolist(), abs=15 * WEIGHT_STEP)
+
+
+def test_every_twentieth_sample_document_finds_its_true_neighbors_among_many_shards(spark):
+    sample = queries.read_corpus_table(spark, data_folder("sf0.01"), "documents")
+    texts = [text or "" for _, text in rows_of(sample, "doc_id", "text")]
+    rows, scores = entries(spark, texts), plain_scores(texts)
+    index = Index.of(rows, Statistics.of(rows, 500_000), 500_000)
+    found = rows_of(index.search(rows.where("number % 20 = 0"), depth=10), "query", "rank", "number")
+    best = -np.sort(-scores[::20])[:, :10]
+    assert [scores[query, number] for query, _, number in found] == pytest.approx(best.ravel().tolist(), rel=1e-5)
+    sizes = [len(shard.numbers) for shard in index.read_shards()]
+    assert (sum(sizes), max(sizes) < 140) == (len(texts), True)
+
+
+def test_copies_of_a_query_get_different_neighbors_and_reserves(spark):
+    texts = ["the query"] * 100 + [f"the query {'and more ' * (number // 20)}" for number in range(20, 1020)]
+    rows = entries(spark, texts + ["unrelated"] * 100)
+    found = Index.of(rows.where("number >= 100"), Statistics.of(rows)).search(rows.where("number < 100"), 3, True)
+    assert {number for (number,) in rows_of(found.where("rank = 1"), "number")} == set(range(100, 120))
+    assert found.select("number").distinct().count() > 250
 
-    def weight(word: str, own: Counter) -> float:
-        frequency, length = sum(word in other for other in counts), own.total() * 30 / sum(map(Counter.total, counts))
-        idf = math.log(1 + (30 - frequency + 0.5) / (frequency + 0.5))
-        return idf * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * length))
 
-    weights = measure_corpus(documents(spark, list(enumerate(texts))))
-    scores = scores_for_first(texts[:n_in_shard], weights)
-    expected = [sum(weight(word, own) for word in counts[0]) for own in counts[1:n_in_shard]]
-    assert scores[1:].tolist() == pytest.approx(expected, rel=1e-5)
-    assert max(expected) > 0
+def test_running_totals_span_ranges(spark):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = rows_of(with_total_before(spark.range(500).repartition(3), ["id"], "id + 1", "before"))
+    assert totals == [(number, number * (number + 1) // 2) for number in range(500)]
 
 
 def test_related_documents_share_their_windows(spark):
@@ -84,14 +131,10 @@ def test_related_documents_share_their_windows(spark):
     assert sum(len(row.ids) != 4 * 256 for row in sequences) <= 1
 
 
-@pytest.mark.parametrize("short_answers", [False, True])
-def test_a_window_holds_the_best_unused_neighbors_of_all_shards(spark, monkeypatch, short_answers):
-    if short_answers:
-        monkeypatch.setattr("sunfleet.llm.packing._SEEDS_PER_SEARCH", 16)
-        monkeypatch.setattr("sunfleet.llm.packing._LINKS_PER_SEARCH", 256)
+def test_a_window_holds_the_best_unused_neighbors_of_all_shards(spark):
     draw = random.Random(3)
     texts = [prose(draw, draw.randint(5, 30)) for _ in range(150)]
-    pieces = pack_documents(documents(spark, list(enumerate(texts))), PATH, window=256, shard_bytes=30_000)
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), PATH, window=256)
     sequences = assemble_sequences(pieces).orderBy("sequence_id").collect()
     scores, unused = plain_scores(texts), set(range(150))
     for seed, *neighbors in (row.doc_ids for row in sequences):
@@ -103,33 +146,60 @@ def test_a_window_holds_the_best_unused_neighbors_of_all_shards(spark, monkeypat
     assert (unused, set(sizes[:-1]), sum(sizes)) == (set(), {256}, sum(len(plain_ids(text)) + 1 for text in texts))
 
 
-def test_a_crowd_of_copies_is_shared_among_shards_and_reruns_agree(spark):
-    draw = random.Random(2)
-    texts = [prose(draw, 20) for _ in range(600)] + ["one and the same text"] * 600
+def test_a_wave_settles_claims_as_a_plain_loop_does(spark, no_broadcasts):
+    draw, window = random.Random(4), 100
+    sizes = [draw.randint(1, 60) for _ in range(80)]
+    members = [(at, at, 1, size, size * (at >= 20), size * (at < 20)) for at, size in enumerate(sizes)]
+    # No two seeds rank a document alike, so no lots are drawn.
+    links = [(seed, 20 * rank + seed, at) for seed in range(20) for rank, at in enumerate(draw.sample(range(20, 80), 9))]
+    offers = {at: (rank, seed) for seed, rank, at in sorted(links, key=lambda link: -link[1])}
+    expected, filled = [], sizes[:20]
+    for at, (_, seed) in sorted(offers.items(), key=lambda offer: offer[1]):
+        if filled[seed] < window:
+            expected.append((at, seed, filled[seed], min(sizes[at], window - filled[seed])))
+            filled[seed] += sizes[at]
+
+    columns = "row_no bigint, number bigint, room bigint, doc_tokens bigint, left bigint, filled bigint"
+    pool = packing._Pool.of(spark.createDataFrame(members, columns), window)
+    runs = pool.settled(spark.createDataFrame(links, "query bigint, rank int, number bigint"))
+    assert rows_of(runs, "number", "seed", "offset", "length") == sorted(expected)
+
+
+def test_waves_bring_each_seed_its_one_relative_from_any_shard(spark, waves):
+    draw = random.Random(5)
+    names = [" ".join(f"{letter}{number}" for letter in "xyz") for number in range(40)]
+    texts = [*names, *(f"{name} {prose(draw, 22)}" for name in names), *(prose(draw, 15) for _ in range(520))]
+    pieces = materialize(pack_documents(documents(spark, list(enumerate(texts))), PATH, 128, task_bytes=300_000))
+    assert len(waves) == 2
+    assert_whole_and_full(pieces, dict(enumerate(texts)), 128)
+    assert {tuple(row.doc_ids[:2]) for row in assemble_sequences(pieces).collect() if row.doc_ids[0] < 40} == {
+        (number, number + 40) for number in range(40)
+    }
+
+
+def test_crowds_of_exact_and_near_copies_take_few_waves_and_reruns_agree(spark, waves):
+    texts = ["one and the same text"] * 400 + [f"nearly the same{' again' * number}" for number in range(800)]
     rows = documents(spark, list(enumerate(texts)))
-    first, second = (materialize(pack_documents(own, PATH, shard_bytes=200_000)) for own in (rows, rows.repartition(3)))
-    entries = pa.record_batch(index_entries(pa.array(texts), measure_corpus(rows)))
-    sizes = [len(shard) for shard in cut_shards([entries], 200_000)]
-    assert max(sizes) < 140
-    assert sum(sizes) == first.where("start = 0").count() == 1200
-    assert_same_rows(first, second)
+    first = materialize(pack_documents(rows, PATH, window=16, task_bytes=400_000))
+    assert 2 <= len(waves) <= 4
+    assert_whole_and_full(first, dict(enumerate(texts)), 16)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        assert_same_rows(pack_documents(rows.repartition(3), PATH, window=16, task_bytes=400_000), first)
 
 
 def test_every_word_of_a_long_seed_finds_its_neighbor(spark):
     words = [f"word{number}" for number in range(200)]
-    texts = [" ".join(words), *words, "unrelated"]
-    weights = measure_corpus(documents(spark, list(enumerate(texts))))
-    assert (scores_for_first(texts, weights)[1:] > 0).tolist() == [True] * 200 + [False]
+    rows = entries(spark, [" ".join(words), *words, "unrelated", ""])
+    found = Index.of(rows.where("number > 0"), Statistics.of(rows)).search(rows.where("number = 0"), depth=999)
+    assert [is_found for _, is_found in rows_of(found, "number", "score > 0")] == [True] * 200 + [False] * 2
 
 
-def test_a_shard_that_repeated_rows_overfill_is_packed_in_parts_without_gaps(spark):
+def test_repeated_rows_that_overfill_a_task_are_packed_without_gaps(spark, waves):
     rows, n_tokens = documents(spark, [(7, "one and the same row")] * 500), len(plain_ids("one and the same row")) + 1
-    whole = materialize(pack_documents(rows, PATH, window=64, shard_bytes=20_000))
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same_rows(materialize(pack_documents(rows, PATH, window=64, shard_bytes=20_000)), whole)
-    sizes = [len(row.ids) // 4 for row in assemble_sequences(whole).orderBy("sequence_id").collect()]
-    assert (set(sizes[:-1]), sum(sizes)) == ({64}, 500 * n_tokens)
-    assert whole.where("start = 0").count() == 500
+    pieces = materialize(pack_documents(rows, PATH, window=64, task_bytes=400_000))
+    sizes = [len(row.ids) // 4 for row in assemble_sequences(pieces).orderBy("sequence_id").collect()]
+    assert (waves, set(sizes[:-1]), sum(sizes)) == ([500], {64}, 500 * n_tokens)
+    assert pieces.where("start = 0").count() == 500
 
 
 def test_the_sample_documents_are_covered_exactly_and_sequences_are_full(spark):
