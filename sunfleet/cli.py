@@ -1,4 +1,4 @@
-"""The four batch jobs on the command line: ``sunfleet prepare | train | evaluate | predict``."""
+"""The jobs on the command line: ``sunfleet prepare | intake | train | evaluate | predict | explain | shortfalls``."""
 
 import argparse
 import sys
@@ -6,22 +6,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import MIN_TRAINING_ROWS, UNUSED_VALUES
-from sunfleet.errors import MissingArtifactError
+from sunfleet.columns import MIN_TRAINING_ROWS, TREE_MODEL, UNUSED_VALUES
+from sunfleet.errors import ConcurrentRunError, MissingArtifactError, UnreachableFilesError
 from sunfleet.models.boosting import GradientBoosting
 from sunfleet.models.forests import DecisionTree, RandomForest
 from sunfleet.models.power_curve import PowerCurve
 from sunfleet.models.ridge import Ridge
+from sunfleet.models.similar_hours import similar_hours
 from sunfleet.plans.evaluation import run_evaluation
+from sunfleet.plans.explanation import run_explanation
 from sunfleet.plans.matching import MatchOptions
 from sunfleet.plans.prediction import run_prediction
 from sunfleet.plans.preparation import prepare_from_files
+from sunfleet.plans.shortfalls import MIN_SHARE, run_shortfalls
 from sunfleet.plans.training import TrainingOptions, run_training
 from sunfleet.session import build_session
 from sunfleet.sources.history import INPUT_FORMATS
+from sunfleet.streaming.history_intake import HistoryIntake
 from sunfleet.workspace import scratch_scope
 
-FAMILIES = {family.name: family for family in (DecisionTree, RandomForest, GradientBoosting, Ridge, PowerCurve)}
+FAMILIES = {
+    family().name: family for family in (DecisionTree, RandomForest, GradientBoosting, Ridge, PowerCurve, similar_hours)
+}
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -47,6 +53,22 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_prediction(spark, args.input, args.store, args.output, args.plant, args.model, args.format)
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = HistoryIntake(spark, args.output)
+    if not args.every:
+        return job.ingest(args.input)
+    job.watch(args.input, args.every).awaitTermination()
+    return job.result()
+
+
+def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_explanation(spark, args.input, args.store, args.output, args.model, args.format)
+
+
+def _shortfalls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_shortfalls(spark, args.input, args.store, args.output, args.model, args.min_share, args.format)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunfleet", description="Forecast the hourly output of solar plants.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -62,10 +84,19 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--own-hours", action="store_true", help="do not require hours shared by all candidates")
     prepare.add_argument("--generation-zone", help="time zone of the generation hours, if not UTC")
 
+    intake = jobs.add_parser("intake", help="validate the plants' history files, and store or quarantine each")
+    intake.set_defaults(job=_intake)
+    intake.add_argument("--input", required=True, help="folder or archive in which the files land")
+    intake.add_argument("--output", required=True, help="folder for the history, the quarantine and the records")
+    intake.add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+
     train = jobs.add_parser("train", help="tune, test and store models for every eligible plant")
     evaluate = jobs.add_parser("evaluate", help="score the stored models on the last fifth of the history")
     predict = jobs.add_parser("predict", help="predict generation from new weather rows")
-    for command, job in ((train, _train), (evaluate, _evaluate), (predict, _predict)):
+    explain = jobs.add_parser("explain", help="show what each kind of input adds to every prediction")
+    shortfalls = jobs.add_parser("shortfalls", help="find the periods in which plants produced far too little")
+    with_store = {train: _train, evaluate: _evaluate, predict: _predict, explain: _explain, shortfalls: _shortfalls}
+    for command, job in with_store.items():
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="hourly rows")
         command.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="format of the input")
@@ -77,7 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--further-columns", action="store_true", help="learn from each plant's other columns too")
     train.add_argument("--drop", nargs="*", default=UNUSED_VALUES, help="further columns to leave out")
     predict.add_argument("--plant", help="predict only this plant, and fail if its model is missing")
-    predict.add_argument("--model", help="use this model for all rows")
+    for command in (predict, explain):
+        command.add_argument("--model", help="use this model for all rows")
+    shortfalls.add_argument("--model", default=TREE_MODEL, help="the model that tells what to expect")
+    shortfalls.add_argument("--min-share", type=float, default=MIN_SHARE, help="a day under this share is short")
     return parser
 
 
@@ -88,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.job(spark, args).show(truncate=False)
-    except (FileNotFoundError, MissingArtifactError) as error:
+    except (FileNotFoundError, MissingArtifactError, UnreachableFilesError, ConcurrentRunError) as error:
         print(f"sunfleet: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,3 +7,11 @@ class NotFittedError(RuntimeError):
 
 class MissingArtifactError(LookupError):
     """A scaler or model was asked for by name and the store has no loadable one."""
+
+
+class UnreachableFilesError(OSError):
+    """A folder holds files that cannot even be listed from here, so reading it would lose them without a trace."""
+
+
+class ConcurrentRunError(RuntimeError):
+    """Two runs wrote to one place at the same time. The later one was not published, and has changed nothing."""

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from sunfleet.columns import FEATURES, MODEL_MEASURES, UNUSED_VALUES
 from sunfleet.functions import literals
-from sunfleet.models.further import Slots
+from sunfleet.models.further import SLOT_PREFIX, fit_own_features, with_own_values
 from sunfleet.operators.features import compact, fill_gaps, weather_means, with_calendar, with_month_flags
 from sunfleet.operators.lookup import Lookup
+from sunfleet.operators.relational import with_columns
 from sunfleet.operators.scaling import fit_scalers, scale, scale_compact
 from sunfleet.operators.splits import TimeSplit, usable_rows
 from sunfleet.workspace import materialize
@@ -43,7 +44,9 @@ def clean_and_split(history: DataFrame, split: TimeSplit, min_rows: int = 0) ->
 class TrainingData:
     """Cleaned and split rows, with each plant's sizes and scaler. No plant has over `largest` training rows.
 
-    `rows` holds the features unscaled and in compact form. They are scaled where they are used.
+    `rows` holds the features unscaled and in compact form. They are scaled where they are used. If any plant has
+    features of its own, the rows also hold `own_values` and the scalers `own_features`, and `own_widths` lists how many
+    of them the plants have.
     """
 
     rows: DataFrame
@@ -52,7 +55,7 @@ class TrainingData:
     split: TimeSplit
     features: Sequence[str]
     largest: int
-    slots: Slots | None = None
+    own_widths: Sequence[int] = ()
 
     @classmethod
     def build(
@@ -71,23 +74,44 @@ class TrainingData:
         rows, plants = clean_and_split(history, split, max(min_rows, split.min_rows))
         if steps:
             rows = steps.fit(rows).transform(rows)
-        slots = Slots.of(rows.where(f"NOT {split.is_test}")) if "further" in rows.columns else None
-        if slots:
-            rows, features = slots.fill(rows), [*features, *slots.names]
-        rows = rows.selectExpr("row_id", "plant_id", "ts", "segment", "generation", *compact(features))
-        if steps or slots or not plants.is_small:
+        own, carried = None, ["row_id", "plant_id", "ts", "segment", "generation", *compact(features)]
+        if "further" in rows.columns and (found := fit_own_features(rows.where(f"NOT {split.is_test}"))).n_rows:
+            own, rows, carried = found, with_own_values(rows, found), [*carried, "own_values"]
+        rows = rows.selectExpr(*carried)
+        if steps or own or not plants.is_small:
             # Every later pass would repeat the steps, or the shuffle that joined the plants.
             rows = materialize(rows)
-        scalers, measured = Lookup.measured(
-            fit_scalers(rows.where(f"NOT {split.is_test}"), features), "coalesce(max(n_train), 0) AS largest"
-        )
-        return cls(rows, plants, scalers, split, features, measured["largest"], slots)
+        scalers, figures = fit_scalers(rows.where(f"NOT {split.is_test}"), features), []
+        if own:
+            both = {"ranges": "ranges || coalesce(own_ranges, array())", "own_features": "nvl(own_features, array())"}
+            scalers = with_columns(scalers.join(own.hinted, "plant_id", "left"), both).drop("own_ranges")
+            figures = ["collect_set(size(own_features)) AS widths"]
+        scalers, measured = Lookup.measured(scalers, "coalesce(max(n_train), 0) AS largest", *figures)
+        return cls(rows, plants, scalers, split, features, measured["largest"], sorted(measured.get("widths", ())))
+
+    @property
+    def plant_features(self) -> str:
+        """SQL for all `features` of a scaler's plant."""
+        return f"array({literals(self.features)}){' || own_features' if self.own_widths else ''} AS features"
 
     def for_store(self, scalers: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Scalers and models of this data as they are saved: each model with its own `features` and `ranges`."""
-        ranged = self.scalers.select("plant_id", "ranges").attach(models, ["plant_id"])
-        models = ranged.selectExpr("*", f"array({literals(self.features)}) AS features")
-        return (self.slots.by_title(scalers), self.slots.by_title(models)) if self.slots else (scalers, models)
+        return scalers, self.scalers.select("plant_id", "ranges", self.plant_features).attach(models, ["plant_id"])
+
+    def in_columns(self) -> list[TrainingData]:
+        """The data for fits that need every feature as a column: plants of equal width together, with numbered slots."""
+        if not self.own_widths:
+            return [self]
+        groups, present = [], self.scalers.within(self.plants, ["plant_id"])
+        for width in sorted(present.table.selectExpr("collect_set(size(own_features))").first()[0]):
+            slots = {f"{SLOT_PREFIX}{slot}": f"own_values[{slot}]" for slot in range(width)}
+            features, alike = [*self.features, *slots], present.where(f"size(own_features) = {width}")
+            renamed = "(feature, own) -> struct(feature AS feature, own.lo, own.hi, own.mean)"
+            scalers = alike.select("plant_id", f"zip_with(array({literals(features)}), ranges, {renamed}) AS ranges")
+            group = self.only(alike)
+            rows = with_columns(group.rows.where(f"size(own_values) = {width}"), slots).drop("own_values")
+            groups.append(replace(group, rows=rows, scalers=scalers, features=features, own_widths=()))
+        return groups
 
     def only(self, plants: Lookup) -> TrainingData:
         """The data of some of its plants."""

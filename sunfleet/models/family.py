@@ -3,6 +3,8 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData
-from sunfleet.models.model import MODEL_SCHEMA, AnyModel, build_table, feature_matrix
-from sunfleet.models.scoring import data_scorer
-from sunfleet.operators.relational import no_rows, summarize, union_all
+from sunfleet.models.further import slots_by_title
+from sunfleet.models.model import MODEL_SCHEMA, AnyModel, build_table, checked_predictions, feature_matrix
+from sunfleet.models.scoring import attempt, data_scorer
+from sunfleet.operators.relational import conform, no_rows, summarize, union_all
 from sunfleet.session import ship_package, task_slots, wide_partitions
 from sunfleet.workspace import materialize
 
@@ -55,13 +58,14 @@ class ModelFamily(ABC):
     def fold_errors(self, data: TrainingData) -> DataFrame:
         """Each candidate's summed squared error on each fold's fitting and validation rows, in `ERRORS_SCHEMA`."""
         tasks = plant_folds(data).selectExpr("*", f"explode(sequence(0, {len(self.grid) - 1})) AS candidate")
-        fitted = materialize(self.fit(data, tasks))
+        fitted = materialize(conform(self.fit(data, tasks), FITTED_SCHEMA))
         scorer = data_scorer(data, fitted.where("error IS NULL"), *TASK_KEYS[1:])
         errors = summarize(
             scorer.segment_errors(data.training_rows),
             TASK_KEYS,
             "sum(if(segment <= fold_no, squared_error, 0)) AS fit_error",
             "sum(if(segment = fold_no + 1, squared_error, 0)) AS valid_error",
+            "min(error) AS error",
         )
         return union_all([errors, fitted.where("error IS NOT NULL").selectExpr(*TASK_KEYS, "error")])
 
@@ -103,7 +107,7 @@ class InTaskFamily(ModelFamily):
 
     def predict_grid(self, sample: Sample, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Each candidate's predictions for a matrix. Override it if the candidates can share work."""
-        return (self.fit_sample(sample, params).predict(matrix) for params in self.grid)
+        return (checked_predictions(self.fit_sample(sample, params), matrix) for params in self.grid)
 
     def fit(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
         return fit_families(data, [self], _named(tasks, self)).drop("model_name")
@@ -137,7 +141,7 @@ def _division_of_work(data: TrainingData, families: Sequence[ModelFamily]) -> tu
         if not small.table.isEmpty():
             in_tasks.append((data.only(small), sharing))
         across += [(data.only(large), family) for family in sharing]
-    return in_tasks, across
+    return in_tasks, [(alike, family) for plants, family in across for alike in plants.in_columns()]
 
 
 def fit_families(data: TrainingData, families: Sequence[ModelFamily], tasks: DataFrame) -> DataFrame:
@@ -155,7 +159,8 @@ def fit_families(data: TrainingData, families: Sequence[ModelFamily], tasks: Dat
         fitted.append(_per_plant(plants, tasks_of(plants, *sharing), runners, schema))
     for plants, family in across:
         fit = family.fit_large if isinstance(family, InTaskFamily) else family.fit
-        fitted.append(_named(fit(plants, tasks_of(plants, family).selectExpr(*TASK_KEYS)), family))
+        models = _named(fit(plants, tasks_of(plants, family).selectExpr(*TASK_KEYS)), family)
+        fitted.append(slots_by_title(models, data.scalers) if data.own_widths else models)
     return union_all(fitted)
 
 
@@ -170,31 +175,47 @@ def score_families(data: TrainingData, families: Sequence[ModelFamily]) -> DataF
     return union_all([*errors, *(_named(family.fold_errors(plants), family) for plants, family in across)])
 
 
-def _per_plant(data: TrainingData, tasks: DataFrame, runners: Mapping[str, Callable], output: str) -> DataFrame:
+def fit_in_parts(family: InTaskFamily, data: TrainingData, tasks: DataFrame) -> DataFrame:
+    """A `fit_large` for any family of `CustomModel`: a model for each random part of a plant that fits in a task."""
+    sizes = data.plants.select("plant_id", f"ceil(n_train / {family.max_rows_in_task}) AS n_parts")
+    rows = sizes.attach(data.rows, ["plant_id"]).selectExpr("*", "pmod(xxhash64(ts, row_id), n_parts) AS part")
+    tasks = sizes.attach(tasks, ["plant_id"]).selectExpr(*TASK_KEYS, "explode(sequence(0, n_parts - 1)) AS part")
+    runners, keys = {family.name: family._fit_task}, ("plant_id", "part")
+    return _per_plant(replace(data, rows=rows.drop("n_parts")), _named(tasks, family), runners, FITTED_SCHEMA, keys)
+
+
+def _per_plant(
+    data: TrainingData, tasks: DataFrame, runners: Mapping[str, Callable], output: str, keys: tuple = ("plant_id",)
+) -> DataFrame:
     """Run each plant's tasks on its training rows. A failure becomes that plant's `error` and stops no other."""
-    features, schema = list(data.features), to_arrow_schema(StructType.fromDDL(output))
+    schema = to_arrow_schema(StructType.fromDDL(output))
 
-    def run_plant(key: tuple, rows: pa.Table, own_tasks: pa.Table) -> pa.Table:
+    def run_plant(rows: pa.Table, own_tasks: pa.Table) -> pa.Table:
         if not len(rows) or not len(own_tasks):
             return schema.empty_table()
         rows = rows.sort_by([("segment", "ascending"), ("ts", "ascending"), ("row_id", "ascending")])
+        features, results = own_tasks["features"][0].as_py(), []
         matrix = feature_matrix(rows, features, own_tasks["ranges"][0])
         sample = Sample(matrix, *(rows[name].to_numpy() for name in ("generation", "segment", "hour_hash")))
-        try:
-            asked = own_tasks.drop_columns("ranges").to_pylist()
-            return pa.concat_tables(
-                [build_table(schema, runners[task["model_name"]](sample, task, features), task) for task in asked]
-            )
-        except MemoryError:
-            raise
-        except Exception as error:
-            return build_table(schema, {}, {"plant_id": key[0].as_py(), "error": repr(error)})
+        # All families and candidates share the sample, so none may change it.
+        for values in sample:
+            values.flags.writeable = False
+
+        def run(task: dict) -> pa.Table:
+            return build_table(schema, runners[task["model_name"]](sample, task, features), task)
+
+        for task in own_tasks.drop_columns(["ranges", "features"]).to_pylist():
+            result, error = attempt(partial(run, task))
+            if error:
+                return build_table(schema, {}, task | {"error": error})
+            results.append(result)
+        return pa.concat_tables(results)
 
     spark = tasks.sparkSession
     ship_package(spark)
     # Fitting takes far longer than shuffling, so many small partitions balance the load best.
     n_partitions = max(wide_partitions(spark), 16 * task_slots(spark))
     rows = data.training_rows.selectExpr("*", f"{HOUR_HASH} AS hour_hash")
-    tasks = data.scalers.select("plant_id", "ranges").attach(tasks, ["plant_id"])
-    plants, own_tasks = (side.repartition(n_partitions, "plant_id").groupBy("plant_id") for side in (rows, tasks))
+    tasks = data.scalers.select("plant_id", "ranges", data.plant_features).attach(tasks, ["plant_id"])
+    plants, own_tasks = (side.repartition(n_partitions, *keys).groupBy(*keys) for side in (rows, tasks))
     return plants.cogroup(own_tasks).applyInArrow(run_plant, output)

@@ -96,7 +96,8 @@ class RandomForest(InTaskFamily):
             grid_errors,
             "candidate int, fit_error double, valid_error double",
         )
-        return summarize(errors, TASK_KEYS, "sum(fit_error) AS fit_error", "sum(valid_error) AS valid_error")
+        sums = "sum(fit_error) AS fit_error", "sum(valid_error) AS valid_error"
+        return summarize(errors, TASK_KEYS, *sums, "min(error) AS error")
 
     def fit_large(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
         @F.arrow_udf("array<tinyint>")

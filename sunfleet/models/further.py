@@ -1,22 +1,21 @@
 """Further input columns as features, which differ from plant to plant.
 
-Rows carry them in the map `further`, by title. For a fit each plant's own columns are laid into numbered slots, so
-every family sees one set of features for the whole fleet. Stored models name them by title again.
+Input rows carry them in the map `further`, by title. For training, each plant lists its `own_features`, and its rows
+hold their `own_values` as an array of just that length. So no plant's rows or fits are widened by another's columns.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sunfleet.columns import COLUMN_PREFIX, UNUSED_VALUES
 from sunfleet.functions import literals
+from sunfleet.functions.statistics import steady_mean
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, with_columns
 
+SLOT_PREFIX = "own_slot_"
+
 
 def with_further(rows: DataFrame, dropped: Sequence[str] = ()) -> DataFrame:
     """Add `further`: the standard measures that are no feature, and a file's `other_columns`, unless `dropped`."""
@@ -24,43 +23,39 @@ def with_further(rows: DataFrame, dropped: Sequence[str] = ()) -> DataFrame:
     entries = ", ".join(f"'{name}', {name}" for name in measures)
     maps = [f"map_filter(CAST(map({entries}) AS map<string, double>), (title, value) -> value IS NOT NULL)"]
     if "other_columns" in rows.columns:
-        maps.append(f"map_filter(other_columns, (title, _) -> title NOT IN ({literals(['', *dropped, *measures])}))")
+        unwanted = literals(["", *dropped, *measures])
+        maps.append(f"map_filter(coalesce(other_columns, map()), (title, _) -> title NOT IN ({unwanted}))")
     return with_columns(rows, {"further": f"map_concat({', '.join(maps)})"})
 
 
-class Slots(NamedTuple):
-    """Each plant's `titles` in the order of its slots, and the names of as many slots as any plant needs."""
-
-    titles: Lookup
-    names: list[str]
+def fit_own_features(training_rows: DataFrame) -> Lookup:
+    """Each plant's `own_features`, the further columns with a number in a training row, and their `own_ranges`."""
+    cells = training_rows.selectExpr("plant_id", "explode(further) AS (title, value)").where("value IS NOT NULL")
+    figures = "min(value) AS lo", "max(value) AS hi", f"{steady_mean('value')} AS mean"
+    columns = summarize(cells, ["plant_id", f"'{COLUMN_PREFIX}' || title AS feature"], *figures)
+    ranges = summarize(columns, ["plant_id"], "sort_array(collect_list(struct(feature, lo, hi, mean))) AS own_ranges")
+    return Lookup.of(ranges.selectExpr("*", "own_ranges.feature AS own_features"))
 
-    @classmethod
-    def of(cls, training_rows: DataFrame) -> Slots:
-        """A slot for each further column that holds a number in one of a plant's training rows."""
-        cells = training_rows.selectExpr("plant_id", "explode(further) AS (title, value)").where("value IS NOT NULL")
-        titles, measured = Lookup.measured(
-            summarize(cells, ["plant_id"], "sort_array(collect_set(title)) AS titles"),
-            "coalesce(max(size(titles)), 0) AS width",
-        )
-        return cls(titles, [f"further_{slot}" for slot in range(measured["width"])])
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """Add the slots, which are null where a plant has no column or a row no value."""
-        values = {name: f"further[get(titles, {slot})]" for slot, name in enumerate(self.names)}
-        return with_columns(self.titles.attach(rows, ["plant_id"], "left"), values)
+def with_own_values(rows: DataFrame, own: Lookup) -> DataFrame:
+    """Add each row's `own_values` in the order of its plant's features. A missing one is null."""
+    titles = f"transform(own_features, name -> substr(name, {len(COLUMN_PREFIX) + 1}))"
+    wanted = own.select("plant_id", f"map_from_arrays({titles}, array_repeat(true, size(own_features))) AS wanted")
+    # Zipping keeps the first map's keys in front and in order, and unlike a lookup per title it takes linear time.
+    values = "slice(map_values(map_zip_with(wanted, further, (title, _, value) -> value)), 1, size(wanted))"
+    return with_columns(wanted.attach(rows, ["plant_id"], "left"), {"own_values": f"coalesce({values}, array())"})
 
-    def by_title(self, artifacts: DataFrame) -> DataFrame:
-        """Scalers or models with the slots named after their plant's columns, and its empty slots left out."""
 
-        def renamed(feature: Column) -> Column:
-            slot = F.array_position(F.lit(self.names).cast("array<string>"), feature).cast("int") - 1
-            return F.when(slot >= 0, F.concat(F.lit(COLUMN_PREFIX), F.get("titles", slot))).otherwise(feature)
+def slots_by_title(fitted: DataFrame, scalers: Lookup) -> DataFrame:
+    """Models whose own features go by numbered slots, with those named after their plant's columns instead."""
+    own = f"own_features[int(substr(item.feature, {len(SLOT_PREFIX) + 1}))]"
+    feature = f"if(startswith(item.feature, '{SLOT_PREFIX}'), {own}, item.feature) AS feature"
 
-        def renamed_items(column: str) -> Column:
-            used = F.filter(column, lambda item: item["feature"].isNull() | renamed(item["feature"]).isNotNull())
-            return F.transform(used, lambda item: item.withField("feature", renamed(item["feature"])))
+    def renamed(column: str) -> str:
+        names = fitted.schema[column].dataType.elementType.names
+        fields = ", ".join(feature if name == "feature" else f"item.{name} AS {name}" for name in names)
+        return f"transform({column}, item -> struct({fields}))"
 
-        changes = {name: renamed_items(name) for name in ("ranges", "nodes", "linear") if name in artifacts.columns}
-        if "features" in artifacts.columns:
-            changes["features"] = F.array_compact(F.transform("features", renamed))
-        return self.titles.attach(artifacts, ["plant_id"], "left").withColumns(changes).drop("titles")
+    changes = {column: renamed(column) for column in ("nodes", "linear") if column in fitted.columns}
+    titled = scalers.select("plant_id", "own_features").attach(fitted, ["plant_id"])
+    return with_columns(titled, changes).drop("own_features")

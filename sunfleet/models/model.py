@@ -1,7 +1,7 @@
 """A fitted model inside a task, and its conversion to and from table rows.
 
 In a table a model is one or more rows. Each holds whole trees in `nodes`, a linear model's terms in `linear`, or the
-`kind` and `arrays` of a `CustomModel`.
+`kind` and `arrays` of a `CustomModel`. Several rows of the last sort make up a `Committee`.
 """
 
 from __future__ import annotations
@@ -167,7 +167,24 @@ class CustomModel(ABC):
         return [f"'{cls.__name__}' AS kind", f"array({arrays}) AS arrays"]
 
 
-AnyModel = TreeModel | LinearModel | CustomModel
+class Committee(NamedTuple):
+    """Predicts the mean of some models that were each fitted to a part of a plant's rows."""
+
+    members: list[CustomModel]
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        return mean_of_trees(np.sort([checked_predictions(member, matrix) for member in self.members], axis=0))
+
+
+AnyModel = TreeModel | LinearModel | CustomModel | Committee
+
+
+def checked_predictions(model: AnyModel, matrix: np.ndarray) -> np.ndarray:
+    """A model's predictions. It is an error unless they are one finite number for each row."""
+    values = np.asarray(model.predict(matrix), np.float64).reshape(matrix.shape[1])
+    if not np.isfinite(values).all():
+        raise ValueError("a prediction is not a finite number")
+    return values
 
 
 def packed_kinds() -> dict[str, bytes]:
@@ -178,8 +195,11 @@ def packed_kinds() -> dict[str, bytes]:
 def load_model(rows: pa.Table, features: Sequence[str], kinds: Mapping[str, bytes] | None = None) -> AnyModel:
     """The model that some table rows make up, set to read a matrix of the given features."""
     if kinds and (kind := rows["kind"][0].as_py()):
-        arrays = {array["name"]: np.array(array["values"]) for array in rows["arrays"][0].as_py()}
-        return cloudpickle.loads(kinds[kind])(**arrays)
+        members = [
+            cloudpickle.loads(kinds[kind])(**{array["name"]: np.array(array["values"]) for array in arrays})
+            for arrays in rows["arrays"].to_pylist()
+        ]
+        return Committee(members) if len(members) > 1 else members[0]
     if terms := rows["linear"][0].as_py():
         by_feature = {term["feature"]: term["coefficient"] for term in terms}
         if not by_feature.keys() <= {None, *features}:
@@ -188,16 +208,29 @@ def load_model(rows: pa.Table, features: Sequence[str], kinds: Mapping[str, byte
     return TreeModel([Trees.from_arrow(rows["nodes"].combine_chunks().flatten(), features)])
 
 
+def _own_columns(rows: pa.Table, titles: Sequence[str]) -> np.ndarray:
+    """Titles × rows of one plant: from `own_values`, which hold just those in order, or else from `further`."""
+    if "own_values" in rows.column_names:
+        return pc.list_flatten(rows["own_values"]).to_numpy().reshape(len(rows), len(titles)).T
+    maps = rows["further"].combine_chunks()
+    lists = pa.ListArray.from_arrays(maps.offsets, maps.values)
+    (found, values), columns = lists.flatten().flatten(), np.full((len(titles) + 1, len(rows)), np.nan)
+    place = pc.index_in(found, pa.array(titles, found.type)).fill_null(len(titles))
+    columns[place.to_numpy(), pc.list_parent_indices(lists).to_numpy()] = values.to_numpy(zero_copy_only=False)
+    return columns[:-1]
+
+
 def feature_matrix(rows: pa.Table, features: Sequence[str], ranges: pa.ListScalar | None) -> np.ndarray:
     """Features × rows from their compact form, scaled if a scaler's ranges are given.
 
     Missing values are NaN, and so is a feature that the scaler does not list.
     """
-    month = rows["month"].to_numpy()
+    titles = [name.removeprefix(COLUMN_PREFIX) for name in features if name.startswith(COLUMN_PREFIX)]
+    month, own_columns = rows["month"].to_numpy(), iter(_own_columns(rows, titles) if titles else ())
 
     def column(name: str) -> np.ndarray:
         if name.startswith(COLUMN_PREFIX):
-            return pc.map_lookup(rows["further"], name.removeprefix(COLUMN_PREFIX), "first").to_numpy()
+            return next(own_columns)
         return month == MONTH_FLAGS[name] if name in MONTH_FLAGS else rows[name].to_numpy()
 
     matrix = np.array([column(name) for name in features], dtype=np.float64)

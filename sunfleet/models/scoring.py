@@ -3,10 +3,9 @@
 Rows and models are shuffled together and sorted so that a key's models come just before its rows. A task then
 streams through them with one key's models in memory, so nothing is broadcast and no group is collected. A key with
 many rows is cut into chunks that each get a copy of its models. Scalers travel with the models, so the rows are
-shuffled only once, and narrow. A model that cannot be loaded or applied predicts null, and stops no other.
+shuffled only once, and narrow. A model that cannot be loaded or applied gives an `error`, and stops no other.
 """
 
-import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -27,6 +26,7 @@ from sunfleet.models.model import (
     MODEL_SCHEMA,
     AnyModel,
     build_table,
+    checked_predictions,
     feature_matrix,
     load_model,
     mean_of_trees,
@@ -40,8 +40,8 @@ from sunfleet.sources.tables import RANGES_TYPE
 
 ROWS_PER_CHUNK = 20_000
 
-# From a model (None if it is damaged), a feature matrix and the rows behind it to some equally long output columns.
-ModelFunction = Callable[[AnyModel | None, np.ndarray, pa.Table], dict]
+# From a model, a feature matrix and the rows behind it to some equally long output columns.
+ModelFunction = Callable[[AnyModel, np.ndarray, pa.Table], dict]
 
 
 def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table]]:
@@ -52,23 +52,33 @@ def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table
     return zip(batch.select(keys).take(bounds[:-1]).to_pylist(), runs, strict=True)
 
 
-def _unless_faulty(action: Callable):
-    """The result of an action on one model, or None if it fails. Damaged nodes or a user's code can raise anything."""
+def attempt[T](action: Callable[[], T]) -> tuple[T | None, str | None]:
+    """The result of an action on one model, or else its error. Damaged nodes or a user's code can raise anything.
+
+    A lack of memory says nothing about the model, so it still fails the task, which Spark may try again elsewhere.
+    """
     try:
-        return action()
+        return action(), None
     except MemoryError:
         raise
-    except Exception:
-        logging.getLogger(__name__).exception("a model cannot be applied")
-        return None
+    except Exception as error:
+        return None, repr(error)
 
 
 class _Loaded(NamedTuple):
     key: dict
     model: AnyModel | None
+    error: str | None
     features: list[str]
     ranges: pa.ListScalar | None
 
+    def output(self, function: ModelFunction, matrix: np.ndarray, rows: pa.Table, kept: dict, schema: pa.Schema):
+        def computed() -> pa.Table:
+            return build_table(schema, kept | function(self.model, matrix, rows), self.key)
+
+        table, error = (None, self.error) if self.error else attempt(computed)
+        return build_table(schema, kept, self.key | {"error": error}) if error else table
+
 
 class _Chunk:
     """The models of the chunk that a task is reading, loaded when its first rows arrive."""
@@ -79,8 +89,8 @@ class _Chunk:
 
     def _load(self, key: dict, rows: pa.Table) -> _Loaded:
         features, ranges = rows["features"][0].as_py() or self.features, rows["ranges"][0]
-        model = _unless_faulty(lambda: load_model(rows, features, self.kinds))
-        return _Loaded(key, model, features, ranges if ranges.is_valid else None)
+        model, error = attempt(lambda: load_model(rows, features, self.kinds))
+        return _Loaded(key, model, error, features, ranges if ranges.is_valid else None)
 
     @cached_property
     def models(self) -> list[_Loaded]:
@@ -89,12 +99,14 @@ class _Chunk:
             by_model[tuple(key.items())].append(rows.slice(place, 1))
         return [self._load(dict(key), pa.concat_tables(own)) for key, own in by_model.items()]
 
-    def score(self, rows: pa.Table, function: ModelFunction, schema: pa.Schema) -> Iterator[pa.Table]:
+    def score(self, rows: pa.Table, function: ModelFunction, kept: Sequence[str], schema: pa.Schema) -> Iterator:
         scaling = None
-        for key, model, *own_scaling in self.models if self.model_rows else ():
-            if own_scaling != scaling:
-                scaling, matrix = own_scaling, feature_matrix(rows, *own_scaling)
-            yield build_table(schema, function(model, matrix, rows), key)
+        for loaded in self.models if self.model_rows else ():
+            if (loaded.features, loaded.ranges) != scaling:
+                scaling = loaded.features, loaded.ranges
+                matrix = feature_matrix(rows, *scaling)
+                matrix.flags.writeable = False
+            yield loaded.output(function, matrix, rows, {name: rows[name] for name in kept}, schema)
 
 
 @dataclass(frozen=True)
@@ -114,41 +126,53 @@ class Scorer:
     features: Sequence[str] = FEATURES
     rows_per_chunk: int = ROWS_PER_CHUNK
 
-    def predict(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """One row per row and model: the `on`, `by` and `kept` columns, and `predicted`."""
+    def predict(self, rows: DataFrame, *kept: str, checked: bool = False) -> DataFrame:
+        """One row per row and model: the `on`, `by` and `kept` columns, and `predicted`, null if the model fails.
+
+        If `checked`, a prediction that is no finite number is a failure too, and `error` tells what each one was.
+        """
 
         def predicted(model, matrix, batch):
-            values = _unless_faulty(lambda: pa.array(model.predict(matrix).reshape(len(batch)), from_pandas=True))
-            return {name: batch[name] for name in kept} | ({} if values is None else {"predicted": values})
+            values = checked_predictions(model, matrix) if checked else np.reshape(model.predict(matrix), len(batch))
+            return {"predicted": pa.array(values, from_pandas=True)}
 
-        return self.apply(rows, kept, predicted, _fields(rows, kept, "predicted double"))
+        scored = self.row_by_row(rows, kept, predicted, "predicted double")
+        return scored if checked else scored.drop("error")
 
     def spread(self, rows: DataFrame, *kept: str) -> DataFrame:
         """Like `predict` for tree models, with their `n_trees` and the `lowest` and `highest` leaf reached."""
 
         def band(model, matrix, batch):
-            if (leaves := _unless_faulty(lambda: model.leaf_values(matrix))) is None:
-                return {name: batch[name] for name in kept}
+            leaves = model.leaf_values(matrix)
             figures = {"predicted": mean_of_trees(leaves), "lowest": leaves.min(axis=0), "highest": leaves.max(axis=0)}
-            return {name: batch[name] for name in kept} | {"n_trees": np.full(len(batch), len(leaves))} | figures
+            return {"n_trees": np.full(len(batch), len(leaves))} | figures
 
         output = "n_trees int, predicted double, lowest double, highest double"
-        return self.apply(rows, kept, band, _fields(rows, kept, output))
+        return self.row_by_row(rows, kept, band, output).drop("error")
 
     def segment_errors(self, rows: DataFrame) -> DataFrame:
-        """Partial sums of the `squared_error` against `generation`, per model and `segment`."""
+        """Partial sums of the `squared_error` against `generation`, per model and `segment`, or a model's `error`."""
 
         def errors(model, matrix, batch):
-            error = model.predict(matrix) - batch["generation"].to_numpy()
+            error = checked_predictions(model, matrix) - batch["generation"].to_numpy()
             sums = np.bincount(batch["segment"].to_numpy(), error**2)
             return {"segment": np.arange(len(sums)), "squared_error": sums}
 
         return self.apply(rows, ["row_id", "segment", "generation"], errors, "segment int, squared_error double")
 
-    def apply(self, rows: DataFrame, inputs: Sequence[str], function: ModelFunction, output: str) -> DataFrame:
-        """Run a function for each model and batch of its rows, of which it sees the features and `inputs`."""
+    def row_by_row(self, rows: DataFrame, kept: Sequence[str], function: ModelFunction, output: str) -> DataFrame:
+        """`apply` for a function with a result per row. Each row stays with its `kept` columns, even on an `error`."""
+        return self.apply(rows, kept, function, _fields(rows, kept, output), kept)
+
+    def apply(
+        self, rows: DataFrame, inputs: Sequence[str], function: ModelFunction, output: str, kept: Sequence[str] = ()
+    ) -> DataFrame:
+        """Run a function for each model and batch of its rows, of which it sees the features and `inputs`.
+
+        Where the model cannot be loaded or the function raises, the output is null and `error` tells why.
+        """
         keys, group, features = [*self.on, *self.by], [*self.on, "chunk"], list(self.features)
-        schema = StructType.fromDDL(_fields(self.models, keys, output))
+        schema = StructType.fromDDL(_fields(self.models, keys, f"{output}, error string"))
         arrow_schema, kinds = to_arrow_schema(schema), packed_kinds()
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +184,7 @@ class Scorer:
                     if chunk is None or chunk.key != key:
                         chunk = _Chunk(key, keys, features, kinds)
                     if is_row:
-                        scored += chunk.score(run, function, arrow_schema)
+                        scored += chunk.score(run, function, kept, arrow_schema)
                     else:
                         chunk.model_rows.append(run)
                 if scored:
@@ -172,8 +196,7 @@ class Scorer:
         if self.scalers:
             parts = self.scalers.select("plant_id", "ranges AS shared").attach(parts, ["plant_id"])
             parts = with_columns(parts, {"ranges": "coalesce(ranges, shared)"}).drop("shared")
-        if "further" in rows.columns:
-            inputs = [*inputs, "further"]
+        inputs = [*inputs, *(name for name in ("further", "own_values") if name in rows.columns)]
         # Arrow takes quadratic time to write a run of null lists, so after the shuffle the rows get empty ones.
         blanks = {name: f"if(is_row, array(), {name})" for name, kind in parts.dtypes if kind.startswith("array")}
         rows = rows.selectExpr(*dict.fromkeys([*self.on, *inputs, *compact(features)]), "true AS is_row")
@@ -187,6 +210,8 @@ class Scorer:
 
 def data_scorer(data: TrainingData, models: DataFrame, *by: str) -> Scorer:
     """A scorer for rows of the data that the models were fitted on."""
+    if data.own_widths and "features" not in models.columns:
+        models = data.scalers.select("plant_id", data.plant_features).attach(models, ["plant_id"])
     return Scorer(models, data.scalers, by=by, sizes=data.plants, features=data.features)
 
 

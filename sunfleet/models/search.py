@@ -101,7 +101,8 @@ class ModelSearch:
     def _chosen(self) -> Lookup:
         """The candidates to refit."""
         if self.data.split.n_folds:
-            chosen = self.candidates.selectExpr(*MODEL_KEY, "candidate", "is_best")
+            failed = self._scored_folds.where("error IS NOT NULL").select("plant_id")
+            chosen = self.candidates.select(*MODEL_KEY, "candidate", "is_best").join(failed, "plant_id", "left_anti")
             return Lookup.of(chosen if self.refit_all else chosen.where("is_best"))
         names = f"explode(CAST(array({literals(family.name for family in self.families)}) AS array<string>))"
         return self.data.plants.select("plant_id", f"{names} AS model_name", "0 AS candidate", "true AS is_best")
@@ -111,12 +112,31 @@ class ModelSearch:
         tasks = self._chosen.table.selectExpr(*MODEL_KEY, "candidate", f"{self.data.split.final_fold} AS fold_no")
         return materialize(fit_families(self.data, self.families, tasks).drop("fold_no"))
 
+    @cached_property
+    def _tested(self) -> DataFrame:
+        scorer = data_scorer(self.data, self._refitted.where("error IS NULL"), "model_name", "candidate")
+        scores = summarize(
+            scorer.predict(self.data.test_rows, "row_id", "generation", checked=True),
+            [*MODEL_KEY, "candidate", "error"],
+            "count(*) AS n_test",
+            *accuracy("generation", "predicted"),
+        )
+        return materialize(scores)
+
     @cached_property
     def failures(self) -> Lookup:
-        """`plant_id` and `error` of the plants for which some family failed. They get no model of any family."""
-        stages = [self._refitted, self._scored_folds] if self.data.split.n_folds else [self._refitted]
-        errors = union_all(stage.where("error IS NOT NULL").selectExpr("plant_id", "error") for stage in stages)
-        return Lookup.of(summarize(errors, ["plant_id"], "min(error) AS error"))
+        """The plants for which some family failed, with the first `error`, its `model_name` and its `step`.
+
+        The steps are validation, fit and test. Such a plant gets no model of any family.
+        """
+        steps = {"validation": self._scored_folds} if self.data.split.n_folds else {}
+        failure = "struct({} AS place, model_name, '{}' AS step, error) AS failure"
+        errors = union_all(
+            outcomes.where("error IS NOT NULL").selectExpr("plant_id", failure.format(place, step))
+            for place, (step, outcomes) in enumerate((steps | {"fit": self._refitted, "test": self._tested}).items())
+        )
+        first = summarize(errors, ["plant_id"], "min(failure) AS failure")
+        return Lookup.of(first.select("plant_id", "failure.*").drop("place"))
 
     def _without_failures(self, rows: DataFrame) -> DataFrame:
         return self.failures.attach(rows, ["plant_id"], "left_anti") if self.failures.n_rows else rows
@@ -136,12 +156,5 @@ class ModelSearch:
 
     def test_scores(self) -> DataFrame:
         """All metrics of each refitted candidate on its plant's test rows, with `n_train`, `n_test` and `params`."""
-        data, refitted = self.data, self._without_failures(self._refitted)
-        scorer = data_scorer(data, refitted, "model_name", "candidate")
-        scores = summarize(
-            scorer.predict(data.test_rows, "row_id", "generation"),
-            [*MODEL_KEY, "candidate"],
-            "count(*) AS n_test",
-            *accuracy("generation", "predicted"),
-        )
-        return data.plants.select("plant_id", "n_train").attach(scores, ["plant_id"]).selectExpr("*", self._params)
+        scores = self._without_failures(self._tested).selectExpr("* EXCEPT (error)", self._params)
+        return self.data.plants.select("plant_id", "n_train").attach(scores, ["plant_id"])

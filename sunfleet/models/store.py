@@ -4,8 +4,7 @@ An *artifact* is a plant's scaler or one of its models. Saving overwrites: only
 *current*, and if that one is not *loadable* (it has no content) the plant has no such artifact.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -20,16 +19,24 @@ from sunfleet.models.model import CUSTOM_KINDS, MODEL_SCHEMA
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import conform, latest_rows, no_rows, summarize, union_all, with_columns
 from sunfleet.session import run_together
+from sunfleet.sinks.runs import Runs
 from sunfleet.sources.tables import RANGES_TYPE, read_table, table_path
 
 SCALER_NAME = "processor"
 
 _ARTIFACT = ["plant_id", "artifact_kind", "model_name"]
 _SAVE = [*_ARTIFACT, "saved_at", "save_id", "revision"]
-_MODEL_ROWS = f"plant_id string, model_name string, {MODEL_SCHEMA}, features array<string>, ranges {RANGES_TYPE}"
+_MODEL_ROWS = (
+    f"plant_id string, model_name string, {MODEL_SCHEMA}, features array<string>, ranges {RANGES_TYPE},"
+    " params map<string, double>"
+)
 _SCHEMA = (
     f"{_MODEL_ROWS}, artifact_kind string, saved_at timestamp_ntz, save_id bigint, revision string, overrides boolean,"
-    " train_end_ts timestamp_ntz, params map<string, double>"
+    " train_end_ts timestamp_ntz"
+)
+_INDEX_SCHEMA = (
+    "plant_id string, artifact_kind string, model_name string, saved_at timestamp_ntz, save_id bigint, revision string,"
+    " loadable boolean, kind string, features array<string>, n_trees int, n_nodes int"
 )
 _HAS_CONTENT = """if(artifact_kind = 'scaler', size(ranges) > 0,
     size(nodes.node) > 0 OR size(linear) > 0 OR kind IS NOT NULL) IS TRUE"""
@@ -101,51 +108,62 @@ def _as_saves(scalers: DataFrame | None, models: DataFrame | None) -> DataFrame:
     return union_all(saves)
 
 
-def _current_saves(stored: DataFrame, *figures: str) -> DataFrame:
-    """Each artifact's winning save, with `loadable`, `n_saves` and further aggregates of its rows.
+def _described(stored: DataFrame) -> DataFrame:
+    """A row for each save among some stored rows: what the index tells of it, and whether it `overrides`."""
+    sizes = (
+        f"int(sum(if(size(nodes.node) > 0, size({items}), NULL))) AS {name}"
+        for name, items in (("n_trees", "array_distinct(nodes.tree)"), ("n_nodes", "nodes.node"))
+    )
+    figures = f"bool_or({_HAS_CONTENT}) AS loadable", "first(kind) AS kind", "first(features) AS features", *sizes
+    return summarize(stored, [*_SAVE, "overrides"], *figures)
+
 
-    The latest wins, of those that were not stored before the last one that `overrides`.
-    """
+def _winners(saves: DataFrame, turn: str) -> DataFrame:
+    """Each artifact's current save: the latest, of those that were not stored in an earlier `turn` than one that `overrides`."""
     artifact = f"PARTITION BY {', '.join(_ARTIFACT)}"
-    standing = "is_overridden, saved_at DESC, save_id DESC, revision DESC"
-    return (
-        summarize(stored, [*_SAVE, "overrides"], f"bool_or({_HAS_CONTENT}) AS loadable", *figures)
-        .selectExpr(
-            "*",
-            f"revision < max(if(overrides, revision, '')) OVER ({artifact}) AS is_overridden",
-            f"bigint(size(collect_set(struct(saved_at, save_id)) OVER ({artifact}))) AS n_saves",
-        )
-        .selectExpr("*", f"row_number() OVER ({artifact} ORDER BY {standing}) AS place")
-        .where("place = 1")
-    )
+    is_overridden = f"({turn} < max(if(overrides, {turn}, NULL)) OVER ({artifact})) IS TRUE AS is_overridden"
+    place = f"row_number() OVER ({artifact} ORDER BY is_overridden, saved_at DESC, save_id DESC, {turn} DESC) AS place"
+    return conform(saves.selectExpr("*", is_overridden).selectExpr("*", place).where("place = 1"), _INDEX_SCHEMA)
 
 
 class ModelStore:
-    """Scalers and models as a log of Parquet folders, with one writer at a time.
+    """Scalers and models as a log of Parquet folders, its *revisions*, with an index of the current saves.
 
-    A save adds one folder and touches no other, so it costs only what it stores. It counts once its marker exists,
-    so artifacts that are saved in one call appear together or not at all.
+    A save adds one revision and the next index, and touches no earlier file. Both count once they are published, so
+    artifacts that are saved in one call appear together or not at all. A load opens the last index and only the
+    revisions that it points to, however many saves lie behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._runs = spark, path, Runs(spark, path)
+
+    def _unindexed_revisions(self) -> list[str]:
+        """Those of a store from before version 0.3. The folders by bucket of version 0.1 are a revision without name."""
+        return ["", *storage.names_in(self.spark, f"{self.path}/committed")]
 
-    def _revisions(self) -> list[str]:
-        return storage.names_in(self.spark, f"{self.path}/committed")
+    def _read(self, revisions: Iterable[str]) -> DataFrame:
+        def folders_of(revision: str) -> list[str]:
+            if revision:
+                return [f"revisions/{revision}"]
+            return [name for name in storage.names_in(self.spark, self.path) if name.startswith("part=")]
 
-    def _stored(self) -> DataFrame:
-        # Stores of version 0.1 have a folder per bucket of plants, whose rows count as the oldest revision.
-        buckets = [name for name in storage.names_in(self.spark, self.path) if name.startswith("part=")]
-        folders = [f"{self.path}/{name}" for name in (*buckets, *(f"revisions/{name}" for name in self._revisions()))]
+        folders = [f"{self.path}/{folder}" for revision in revisions for folder in folders_of(revision)]
         reader = self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true")
         stored = reader.parquet(*folders) if folders else no_rows(self.spark, _SCHEMA)
         return with_columns(stored, {"revision": "coalesce(revision, '')"})
 
+    def _index(self) -> DataFrame:
+        if last := self._runs.last():
+            return self.spark.read.schema(_INDEX_SCHEMA).parquet(f"{self.path}/indexes/{last}")
+        return _winners(_described(self._read(self._unindexed_revisions())), turn="revision")
+
     def _append(self, saves: DataFrame, **stamps: str) -> None:
-        revision = f"{len(self._revisions()):09}-{uuid.uuid4().hex[:8]}"
-        rows = conform(with_columns(saves, {**stamps, "revision": f"'{revision}'"}), _SCHEMA)
-        rows.sortWithinPartitions("plant_id").write.parquet(f"{self.path}/revisions/{revision}")
-        storage.write_marker(self.spark, f"{self.path}/committed/{revision}")
+        with self._runs.publishing() as revision:
+            rows = conform(with_columns(saves, {**stamps, "revision": f"'{revision}'"}), _SCHEMA)
+            rows.sortWithinPartitions("plant_id").write.parquet(f"{self.path}/revisions/{revision}")
+            old, new = self._index(), _described(self._read([revision]))
+            both = union_all([old.selectExpr("*", "0 AS turn"), new.selectExpr("*", "1 AS turn")])
+            _winners(both, "turn").write.parquet(f"{self.path}/indexes/{revision}")
 
     def save(self, scalers: DataFrame | None = None, models: DataFrame | None = None) -> None:
         """Store artifacts in place of those with the same names, and leave all others as they are.
@@ -158,9 +176,8 @@ class ModelStore:
     def save_trained(self, scalers: DataFrame, models: DataFrame) -> None:
         """Like `save`, but other models that rely on a replaced scaler are saved again with its old ranges."""
         if storage.exists(self.spark, self.path):
-            stored = self.load_all()
-            replaced = stored.scalers.within(Lookup.of(scalers.select("plant_id")), ["plant_id"])
-            reliant = replaced.attach(stored.models.rows.where("ranges IS NULL").drop("ranges"), ["plant_id"])
+            stored = self.load_all(Lookup.of(scalers.select("plant_id")))
+            reliant = stored.scalers.attach(stored.models.rows.where("ranges IS NULL").drop("ranges"), ["plant_id"])
             retrained = Lookup.of(models.select(*MODEL_KEY).distinct())
             models = union_all([models, retrained.attach(reliant, MODEL_KEY, "left_anti")])
         self.save(scalers, models)
@@ -172,46 +189,53 @@ class ModelStore:
 
     def compact_into(self, path: str) -> "ModelStore":
         """A new store that holds only the current saves. This one is left as it is."""
-        stored, compacted = self._stored(), ModelStore(self.spark, path)
-        compacted._append(Lookup.of(_current_saves(stored).select(*_SAVE)).attach(stored, _SAVE, "left_semi"))
+        current, measured = Lookup.measured(self._index().select(*_SAVE), "collect_set(revision) AS revisions")
+        compacted = ModelStore(self.spark, path)
+        compacted._append(current.attach(self._read(measured["revisions"]), _SAVE, "left_semi"))
         return compacted
 
     def catalog(self) -> DataFrame:
-        """One row per artifact, in name order. `artifact_name` is only a label, and need not be unique."""
-        sizes = (
-            f"int(sum(if(size(nodes.node) > 0, size({items}), NULL))) AS {name}"
-            for name, items in (("n_trees", "array_distinct(nodes.tree)"), ("n_nodes", "nodes.node"))
-        )
+        """One row per artifact, in name order. `artifact_name` is only a label, and need not be unique.
+
+        To count `n_saves` it reads the names and times, but not the content, in all revisions.
+        """
+        past = self._read([*self._unindexed_revisions(), *self._runs.all()])
+        counts = summarize(past, _ARTIFACT, "count(DISTINCT struct(saved_at, save_id)) AS n_saves")
         label = "plant_id || '_' || replace(lower(model_name), ' ', '_') AS artifact_name"
         return (
-            _current_saves(self._stored(), *sizes)
+            self._index()
+            .join(counts, _ARTIFACT)
             .selectExpr(*_ARTIFACT, label, "n_saves", "saved_at", "loadable", "n_trees", "n_nodes")
             .orderBy("artifact_name", *_ARTIFACT)
         )
 
-    def _artifact(self, plant_id: str, model_name: str | None) -> DataFrame:
+    def _artifact(self, plant_id: str, model_name: str | None) -> DataFrame | None:
         kind, name = ("scaler", SCALER_NAME) if model_name is None else ("model", model_name)
         named = f"plant_id = {literal(plant_id)} AND artifact_kind = '{kind}' AND model_name = {literal(name)}"
-        own = self._stored().where(named)
-        return own.join(_current_saves(own).where("loadable").select(*_SAVE), _SAVE, "left_semi")
+        current = self._index().where(f"{named} AND loadable")
+        if save := current.first():
+            return self._read([save.revision]).where(named).join(current, _SAVE, "left_semi")
+        return None
 
     def exists(self, plant_id: str, model_name: str | None = None) -> bool:
         """Whether a plant's model, or without a name its scaler, can be loaded."""
-        return not self._artifact(plant_id, model_name).isEmpty()
+        return self._artifact(plant_id, model_name) is not None
 
     def load(self, plant_id: str, model_name: str | None = None) -> DataFrame:
         """The rows of a plant's model, or without a name of its scaler."""
-        if not self.exists(plant_id, model_name):
+        if (rows := self._artifact(plant_id, model_name)) is None:
             raise MissingArtifactError(f"plant {plant_id!r} has no stored {model_name or 'scaler'}")
-        return self._artifact(plant_id, model_name)
+        return rows
 
-    def load_all(self) -> Artifacts:
-        """Every current artifact. Later saves do not change what was loaded."""
-        stored = self._stored()
+    def load_all(self, plants: Lookup | None = None) -> Artifacts:
+        """Every current artifact, or those of some plants. Later saves do not change what was loaded."""
+        index = self._index()
         current, measured = Lookup.measured(
-            _current_saves(stored, "first(kind) AS kind", "first(features) AS features"),
+            index.join(plants.select("plant_id").hinted, "plant_id", "left_semi") if plants else index,
             f"count_if(exists(features, name -> startswith(name, '{COLUMN_PREFIX}'))) AS n_further",
+            "collect_set(if(loadable, revision, NULL)) AS revisions",
         )
+        stored = self._read(measured["revisions"])
 
         def content(kind: str) -> DataFrame:
             of_kind = f"artifact_kind = '{kind}'"

@@ -1,7 +1,9 @@
 """The training job: per plant validate, clean, split by time, scale, tune each family, test and store.
 
-Under its results folder it writes the CSV reports ``training_results``, ``top_features`` and ``skipped_plants``,
-and ``fold_scores`` as Parquet. From CSV files it also writes ``rejected_files``.
+In ``training`` under its results folder it publishes the CSV reports ``training_results``, ``top_features`` and
+``skipped_plants``, and ``fold_scores`` as Parquet. From CSV files it adds ``rejected_files``.
+
+An error in fitting, validating or testing any model skips only its plant, which stores nothing and keeps what it had.
 """
 
 from collections.abc import Sequence
@@ -10,7 +12,6 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet import storage
 from sunfleet.columns import FEATURES, MIN_TRAINING_ROWS, MODEL_KEY, UNUSED_VALUES
 from sunfleet.models.data import TrainingData, working_copy
 from sunfleet.models.family import ModelFamily
@@ -26,10 +27,13 @@ from sunfleet.operators.relational import summarize, union_all
 from sunfleet.operators.splits import N_FOLDS, TimeSplit
 from sunfleet.operators.steps import RowStep
 from sunfleet.session import run_together
-from sunfleet.sinks.csv import read_csv, write_csv, write_report
+from sunfleet.sinks.reports import Reports, last_reports, publishing
 from sunfleet.sources.history import open_history
 from sunfleet.workspace import materialize
 
+JOB = "training"
+SKIPPED_SCHEMA = "plant_id string, reason string, model_name string, step string, error string"
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -79,6 +83,7 @@ def train_eligible(
     results_dir: str,
     options: TrainingOptions,
     kept: Lookup | None = None,
+    rejected_files: DataFrame | None = None,
 ) -> DataFrame:
     """`train` for the verdicts of `check_plants`. The reports keep their earlier rows about the `kept` plants."""
     spark, search = history.sparkSession, start_search(history, verdicts, options)
@@ -86,19 +91,17 @@ def train_eligible(
     skipped = union_all(
         [
             verdicts.table.where("status != 'eligible'").selectExpr("plant_id", "status AS reason"),
-            search.failures.table.selectExpr("plant_id", "'failed_fit' AS reason", "error"),
+            search.failures.table.selectExpr("plant_id", "'failed_fit' AS reason", "* EXCEPT (plant_id)"),
         ]
     )
+    earlier = last_reports(spark, results_dir, JOB) if kept else None
 
-    def with_earlier(rows: DataFrame, name: str) -> DataFrame:
-        path = f"{results_dir}/{name}"
-        if kept is None or not storage.exists(spark, path):
+    def with_earlier(rows: DataFrame, name: str, file_format: str = "csv") -> DataFrame:
+        if earlier is None:
             return rows
-        is_csv = name != "fold_scores"
-        earlier = read_csv(spark, path, rows.schema) if is_csv else spark.read.schema(rows.schema).parquet(path)
-        return materialize(rows.unionByName(kept.attach(earlier, ["plant_id"], "left_semi")))
+        return rows.unionByName(kept.attach(earlier.read(name, rows.schema, file_format), ["plant_id"], "left_semi"))
 
-    def report() -> DataFrame:
+    def report(reports: Reports) -> DataFrame:
         widths = replace(search.data.scalers, table=scalers).select("plant_id", "size(ranges) AS n_features")
         results = materialize(
             widths.attach(search.test_scores(), ["plant_id"]).selectExpr(
@@ -111,22 +114,23 @@ def train_eligible(
                 "rmse",
             )
         )
-        write_report(with_earlier(results, "training_results"), results_dir, "training_results", MODEL_KEY)
+        reports.write_in_order(with_earlier(results, "training_results"), "training_results", MODEL_KEY)
         return results
 
-    def write_fold_scores() -> None:
+    def write_fold_scores(reports: Reports) -> None:
         if options.split.n_folds:
-            scores = with_earlier(search.fold_scores, "fold_scores")
-            scores.write.mode("overwrite").parquet(f"{results_dir}/fold_scores")
+            with_earlier(search.fold_scores, "fold_scores", "parquet").write.parquet(f"{reports.folder}/fold_scores")
 
-    return run_together(
-        spark,
-        report,
-        write_fold_scores,
-        lambda: store.save_trained(scalers, models),
-        lambda: write_csv(with_earlier(top_features(models), "top_features"), results_dir, "top_features"),
-        lambda: write_csv(skipped, results_dir, "skipped_plants"),
-    )[0]
+    with publishing(spark, results_dir, JOB) as reports:
+        return run_together(
+            spark,
+            lambda: report(reports),
+            lambda: write_fold_scores(reports),
+            lambda: store.save_trained(scalers, models),
+            lambda: reports.write(with_earlier(top_features(models), "top_features"), "top_features"),
+            lambda: reports.write(skipped, "skipped_plants"),
+            lambda: reports.write(rejected_files, "rejected_files"),
+        )[0]
 
 
 def train(
@@ -165,7 +169,6 @@ def run_training(
     input_format: str = "parquet",
 ) -> DataFrame:
     """`train`, from and to locations."""
-    history, files = open_history(spark, history_location, input_format)
-    if files:
-        write_csv(files.rejected(), results_dir, "rejected_files")
-    return train(history, ModelStore(spark, store_path), results_dir, options)
+    history, store = open_history(spark, history_location, input_format), ModelStore(spark, store_path)
+    verdicts = check_plants(history.rows, options)
+    return train_eligible(history.rows, verdicts, store, results_dir, options, rejected_files=history.rejected_files)

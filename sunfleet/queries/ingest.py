@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.operators import profiles, quality
-from sunfleet.operators.relational import summarize
+from sunfleet.operators.relational import summarize, with_columns
 from sunfleet.plans.preparation import export_raw_rows, list_rejected
 from sunfleet.plans.refresh import MergedHistory, PlantHistories
 from sunfleet.session import run_together
@@ -51,7 +51,8 @@ def read_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_prepared_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant's prepared CSV file as one table with standard column names."""
-    return _recorded_delivery(spark, data_dir, "prepared_files").rows().drop("file_path")
+    rows = _recorded_delivery(spark, data_dir, "prepared_files").rows()
+    return with_columns(rows.drop("file_path"), {"line_no": "int(line_no)"})
 
 
 def rejected_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def replace_prepared_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     _, delivered = run_together(
         spark,
         lambda: store.replace(history),
-        lambda: materialize(history_of(_delivery(spark, data_dir, "prepared_files"))),
+        lambda: history_of(_delivery(spark, data_dir, "prepared_files")),
     )
     store.replace(delivered)
 
@@ -120,7 +121,7 @@ def merge_prepared_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     _, delivered = run_together(
         spark,
         lambda: store.load(read_table(spark, data_dir, "plant_hours")),
-        lambda: materialize(history_of(_delivery(spark, data_dir, "prepared_files"))),
+        lambda: history_of(_delivery(spark, data_dir, "prepared_files")),
     )
     changes = store.merge(delivered)
     totals = ("max(ts) AS last_ts", "sum(generation) AS generation_sum", "sum(radiation) AS radiation_sum")

@@ -72,9 +72,10 @@ def _prepared_value(name: str) -> str:
     return f"{number(f'cells[least({places}) + 1]')} AS {name}"
 
 
-PREPARED_FILES = rf"""
+def prepared_rows(table: str) -> str:
+    return rf"""
 prepared_texts AS (
-    SELECT file_path, try(decode(file_bytes)) AS text FROM prepared_files
+    SELECT file_path, try(decode(file_bytes)) AS text FROM {table}
     WHERE regexp_full_match(file_path, '[^/]*_full\.csv') AND text <> '' AND NOT contains(text, chr(0))),
 prepared_lines AS ({_lines("prepared_texts", ",")}),
 delivered AS (
@@ -84,6 +85,8 @@ delivered AS (
     JOIN (SELECT file_path, cells AS titles FROM prepared_lines WHERE line_no = 1) USING (file_path)
     WHERE line_no > 1 AND ts IS NOT NULL)"""
 
+
+PREPARED_FILES = prepared_rows("prepared_files")
 PREPARED_FILE_ROWS = f"WITH {PREPARED_FILES} SELECT * FROM delivered"
 
 LIMITS = """
@@ -100,7 +103,7 @@ def out_of_range(rows: str) -> str:
         WHERE if(issue = 'below_min', bad_value < limit_value, bad_value > limit_value)"""
 
 
-PREPARED_FILE_ISSUES = f"""WITH {PREPARED_FILES}, {LIMITS}
+FILE_ISSUES = f"""
 SELECT plant_id, issue, column_name, count(*) AS n_rows, limit_value FROM {out_of_range("delivered")} GROUP BY ALL
 UNION ALL
 SELECT plant_id, 'duplicate_ts', 'ts', count(*) - count(DISTINCT ts) AS n_rows, NULL
@@ -112,6 +115,8 @@ FROM (SELECT *, unnest(['radiation', 'generation']) AS name,
       FROM prepared_lines WHERE line_no = 1)
 WHERE NOT list_has_any(cells[2:], titles)"""
 
+PREPARED_FILE_ISSUES = f"WITH {PREPARED_FILES}, {LIMITS} {FILE_ISSUES}"
+
 REPLACED_PLANTS = f"""WITH {PREPARED_FILES}, {HISTORY}
 SELECT plant_id, outcome, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, sum(generation) AS generation_sum
 FROM (SELECT plant_id, ts, generation, 'kept' AS outcome FROM history ANTI JOIN delivered USING (plant_id)

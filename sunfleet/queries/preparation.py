@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import HISTORY_VALUES
+from sunfleet.columns import HISTORY_VALUES, WEATHER_FEATURES
 from sunfleet.operators import clock, components, sites, station_quality
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
+from sunfleet.operators.weather_repair import repair_weather
 from sunfleet.plans import preparation
 from sunfleet.plans.matching import FleetInputs, FleetMatch, MatchOptions, find_candidates
 from sunfleet.queries.ingest import PERIOD_AND_TOTAL, parse_generation_cells
+from sunfleet.sinks.reports import publishing
 from sunfleet.sources.history import read_history
 from sunfleet.sources.tables import read_table, table_path
 from sunfleet.workspace import materialize, new_folder
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> FleetInputs:
+def _inputs(spark: SparkSession, data_dir: str, weather_dir: str | None = None) -> FleetInputs:
     return FleetInputs.landed(
         read_table(spark, data_dir, "generation_cells"),
         read_table(spark, data_dir, "station_headers"),
-        read_table(spark, data_dir, "weather_readings"),
+        read_table(spark, weather_dir or data_dir, "weather_readings"),
     )
 
 
@@ -31,6 +33,13 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.parse_headers(read_table(spark, data_dir, "station_headers"))
 
 
+def _write_repaired_feed(spark: SparkSession, data_dir: str) -> str:
+    """A new folder that holds the repaired ``weather_readings``."""
+    folder, readings = new_folder(spark, "repaired"), read_table(spark, data_dir, "weather_readings")
+    repair_weather(readings, station_sites(spark, data_dir)).write.parquet(table_path(folder, "weather_readings"))
+    return folder
+
+
 def station_candidates(spark: SparkSession, data_dir: str) -> Lookup:
     """Each located plant with its three nearest stations."""
     return find_candidates(plant_sites(spark, data_dir).drop("n_rows"), station_sites(spark, data_dir))
@@ -180,7 +189,8 @@ def skipped_plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_plants_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each solar plant of the delivered workbooks that gets no dataset was skipped."""
-    delivery = preparation.open_delivery(spark, *delivery_locations(data_dir), new_folder(spark, "prepared"))
+    with publishing(spark, new_folder(spark, "prepared"), preparation.JOB) as reports:
+        delivery = preparation.open_delivery(spark, *delivery_locations(data_dir), reports)
     return FleetMatch(FleetInputs.delivered(*delivery)).skipped()
 
 
@@ -198,3 +208,15 @@ def clock_offset_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each station's feed. Every gap removes hours from the plants near it."""
     return station_quality.station_outages(read_table(spark, data_dir, "weather_readings"))
+
+
+def repair_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the station feed with its lost hours and unusable values filled from the nearest stations."""
+    repaired = spark.read.parquet(table_path(_write_repaired_feed(spark, data_dir), "weather_readings"))
+    return repaired.select("station_id", "ts", "reading_id", *WEATHER_FEATURES, "filled_measures")
+
+
+def prepare_on_repaired_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the preparation job on the repaired station feed, in which a station's gap costs no plant its hours."""
+    inputs = _inputs(spark, data_dir, weather_dir=_write_repaired_feed(spark, data_dir))
+    return preparation.prepare(inputs, new_folder(spark, "prepared"))

@@ -19,7 +19,7 @@ stations AS (
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY folder_year, file_path) = 1)"""
 
 # Every station's distance from every plant by Vincenty's method, with no pruning to get wrong.
-CANDIDATES = f"""RECURSIVE {_PLANTS}, {_STATIONS},
+_DISTANCES = """
 passes AS (
     SELECT plant_id, site.station_id, 1 / 298.257223563::DOUBLE AS f,
            atan((1 - f) * tan(radians(lat))) AS u1, atan((1 - f) * tan(radians(site.lat))) AS u2,
@@ -41,7 +41,9 @@ distances AS (
            6378.137 * (1 - f) * (1 + k ^ 2 / 4) / (1 - k) * (arc - b * sin(arc) * (mid + b / 4 * (
                cos(arc) * (2 * mid ^ 2 - 1) - b / 6 * mid * (4 * sin(arc) ^ 2 - 3) * (4 * mid ^ 2 - 3))))
                AS distance_km
-    FROM passes WHERE pass = 5),
+    FROM passes WHERE pass = 5)"""
+
+CANDIDATES = f"""RECURSIVE {_PLANTS}, {_STATIONS}, {_DISTANCES},
 candidates AS (
     SELECT plant_id,
            (row_number() OVER (PARTITION BY plant_id ORDER BY distance_km, station_id) - 1)::INT AS station_rank,
@@ -226,3 +228,25 @@ SELECT station_id, hour + INTERVAL 1 HOUR AS first_missing, next_hour - INTERVAL
 FROM (SELECT *, lead(hour) OVER (PARTITION BY station_id ORDER BY hour) AS next_hour
       FROM (SELECT DISTINCT station_id, date_trunc('hour', ts) AS hour FROM weather_readings WHERE ts IS NOT NULL))
 WHERE n_hours > 0"""
+
+_RANGES = {"radiation": "0 AND 5000", "temperature": "-50 AND 60", "humidity": "0 AND 100"}
+_USABLE = ", ".join(f"if({name} BETWEEN {bounds}, {name}, NULL) AS {name}" for name, bounds in _RANGES.items())
+_WAS_FILLED = "if(own.{0} IS NULL AND lent.{0} IS NOT NULL, '{0}', NULL)"
+
+REPAIRED_WEATHER = f"""WITH RECURSIVE {_STATIONS}, {READINGS},
+plants AS (SELECT station_id AS plant_id, lat, lon FROM stations), {_DISTANCES},
+neighbors AS (
+    SELECT plant_id AS needy, station_id, 1 / greatest(distance_km, 1) ^ 2 AS weight FROM distances
+    WHERE plant_id <> station_id
+    QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY distance_km, station_id) <= 3),
+own AS (
+    SELECT station_id, ts, reading_id, {_USABLE} FROM readings SEMI JOIN stations USING (station_id)
+    QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, reading_id DESC) = 1),
+lent AS (
+    SELECT needy AS station_id, ts,
+           {each("sum(weight * {0}) / sum(weight) FILTER ({0} IS NOT NULL) AS {0}", [*_RANGES])}
+    FROM neighbors JOIN own USING (station_id) GROUP BY needy, ts)
+SELECT station_id, ts, reading_id, {each("coalesce(own.{0}, lent.{0}) AS {0}", [*_RANGES])},
+       [name FOR name IN [{each(_WAS_FILLED, [*_RANGES])}] IF name IS NOT NULL] AS filled_measures
+FROM (SELECT station_id, unnest((SELECT list(DISTINCT ts) FROM own)) AS ts FROM stations)
+LEFT JOIN own USING (station_id, ts) LEFT JOIN lent USING (station_id, ts)"""

@@ -9,7 +9,7 @@ from sunfleet.operators.features import with_calendar, with_month_flags
 from sunfleet.operators.forecasts import compare_models, wide_report
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.scaling import range_drift
-from sunfleet.plans import evaluation, prediction
+from sunfleet.plans import evaluation, explanation, prediction, shortfalls
 from sunfleet.sinks.csv import write_csv
 from sunfleet.sinks.upsert import by_hash
 from sunfleet.sources.tables import read_table, table_path
@@ -89,6 +89,18 @@ def raw_files_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.prepare_and_predict(spark, workbooks, stations, data_dir, new_folder(spark, "prediction"))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many MWh radiation, temperature, humidity, month and hour add to or take from each prediction."""
+    requests, output_dir = table_path(data_dir, "scoring_rows"), new_folder(spark, "explanation")
+    return explanation.run_explanation(spark, requests, data_dir, output_dir).drop("other_effect")
+
+
+def generation_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a plant metered under 80% of what its stored tree expects, with the energy lost."""
+    history = table_path(data_dir, "plant_hours")
+    return shortfalls.run_shortfalls(spark, history, data_dir, new_folder(spark, "shortfalls"))
+
+
 def prediction_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant and model of a prediction run: rows asked for and scored, the period, and what was missing."""
     return prediction.request_spans(_requests(spark, data_dir), load_artifacts(spark, data_dir))

@@ -1,6 +1,6 @@
 """Plain SQL for the results in `sunfleet.queries.serving`."""
 
-from sunfleet.queries.common_sql import CALENDAR, FEATURE_NAMES, FEATURE_VALUES, each, metrics, without_nan
+from sunfleet.queries.common_sql import CALENDAR, FEATURE_NAMES, FEATURE_VALUES, HISTORY, each, metrics, without_nan
 from sunfleet.queries.history_sql import SPLIT
 from sunfleet.queries.ingest_sql import PREPARED_FILES
 
@@ -61,6 +61,21 @@ inputs AS (SELECT * REPLACE ({_filled_within("plant_id")}), line_no AS row_id, '
            FROM delivered WHERE radiation IS NOT NULL), {PREDICTIONS}
 SELECT plant_id, row_id AS line_no, ts, predicted, actual FROM predictions"""
 
+SHORT_PERIODS = f"""WITH RECURSIVE {SCALERS}, {MODELS}, {HISTORY},
+inputs AS (
+    FROM (SELECT * REPLACE ({_filled_within("plant_id")}), 'decision_tree' AS model_name, {CALENDAR}
+          FROM history WHERE radiation IS NOT NULL)
+    WHERE generation IS NOT NULL), {PREDICTIONS},
+short AS (
+    SELECT plant_id, ts::DATE AS day, count(*) AS n, sum(predicted) AS expected, sum(actual) AS metered
+    FROM predictions GROUP BY ALL HAVING 0.8 * expected - metered > 1e-6),
+starts AS (FROM short ANTI JOIN (SELECT plant_id, day + 1 AS day FROM short) USING (plant_id, day))
+SELECT short.plant_id, starts.day AS first_day, max(short.day) AS last_day, count(*)::INT AS n_days,
+       sum(short.n)::BIGINT AS n_rows, sum(short.expected) AS expected_mwh, sum(short.metered) AS metered_mwh,
+       expected_mwh - metered_mwh AS lost_mwh
+FROM short ASOF JOIN starts ON short.plant_id = starts.plant_id AND short.day >= starts.day
+GROUP BY short.plant_id, starts.day"""
+
 _SCORES = f"""RECURSIVE {SCALERS}, {MODELS}, {SPLIT},
 inputs AS (SELECT * EXCLUDE (nodes) FROM split JOIN models USING (plant_id) WHERE n >= 10000 AND split_name = 'test'),
 {PREDICTIONS},

@@ -6,6 +6,7 @@ from sunfleet.models.store import load_artifacts
 from sunfleet.operators.relational import summarize
 from sunfleet.queries.preparation import station_candidates
 from sunfleet.sources.tables import read_table, stream_table, table_path
+from sunfleet.streaming.history_intake import HistoryIntake
 from sunfleet.streaming.monitoring import DailyErrors, QualityMonitor
 from sunfleet.streaming.predictions import LivePredictions
 from sunfleet.streaming.station_files import StationFileIngest
@@ -57,6 +58,11 @@ def stream_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_history_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the plants' history files as they land, store or quarantine their rows, and account for every file."""
+    return HistoryIntake(spark, new_folder(spark, "history_intake")).ingest(table_path(data_dir, "history_files"))
+
+
 def stream_daily_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily accuracy, kept current as forecasts and their revisions arrive."""
     job = DailyErrors(spark, new_folder(spark, "daily_errors"), read_table(spark, data_dir, "plant_hours"))

@@ -3,7 +3,7 @@
 from sunfleet.columns import STATION_MEASURES
 from sunfleet.queries.common_sql import each
 from sunfleet.queries.forecasts_sql import PAIRS
-from sunfleet.queries.ingest_sql import STATION_FILES
+from sunfleet.queries.ingest_sql import FILE_ISSUES, LIMITS, STATION_FILES, prepared_rows
 from sunfleet.queries.preparation_sql import CANDIDATES, READINGS
 from sunfleet.queries.serving_sql import MODELS, PREDICTIONS, REQUESTS, SCALERS
 
@@ -33,6 +33,19 @@ SELECT station_id, folder_year, file_path, count(*) AS n_readings, min(ts) AS fi
        sum(radiation) AS radiation_sum
 FROM file_readings GROUP BY ALL"""
 
+HISTORY_FILE_OUTCOMES = rf"""WITH {prepared_rows("history_files")}, {LIMITS},
+judged AS (
+    SELECT file_path,
+           CASE WHEN NOT regexp_full_match(file_path, '[^/]*_full\.csv') THEN 'ignored_path'
+                WHEN octet_length(file_bytes) = 0 THEN 'empty' WHEN plant_id IS NULL THEN 'not_text'
+                WHEN n > 0 THEN 'quarantined' ELSE 'accepted' END AS status,
+           plant_id, if(plant_id IS NULL, NULL, coalesce(n, 0))::INT AS n_issues
+    FROM history_files LEFT JOIN (SELECT file_path, file_path[:-10] AS plant_id FROM prepared_texts) USING (file_path)
+    LEFT JOIN (SELECT plant_id, count(*) AS n FROM ({FILE_ISSUES}) GROUP BY ALL) USING (plant_id))
+SELECT judged.*, if(judged.plant_id IS NULL, NULL, count(ts)) AS n_rows, max(line_no) AS last_line_no,
+       min(ts) AS first_ts, max(ts) AS last_ts, sum(generation) AS generation_sum
+FROM judged LEFT JOIN delivered USING (plant_id) GROUP BY file_path, status, judged.plant_id, n_issues"""
+
 DAILY_ERRORS = f"""WITH {PAIRS}
 SELECT plant_id, model_name, ts::DATE AS calendar_day, count(*) AS n_pairs, avg(abs(forecast - actual)) AS mae,
        sqrt(avg((forecast - actual) ^ 2)) AS rmse

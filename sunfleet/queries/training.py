@@ -15,10 +15,11 @@ from sunfleet.models.power_curve import PowerCurve
 from sunfleet.models.ridge import Ridge
 from sunfleet.models.scoring import data_scorer
 from sunfleet.models.search import ModelSearch
+from sunfleet.models.similar_hours import similar_hours
 from sunfleet.models.store import ModelStore
 from sunfleet.operators.forecasts import hourly_baseline
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize
+from sunfleet.operators.relational import summarize, union_all
 from sunfleet.operators.splits import N_FOLDS, TimeSplit
 from sunfleet.plans import experiments, training
 from sunfleet.plans.evaluation import evaluate, run_evaluation, write_reports
@@ -27,6 +28,7 @@ from sunfleet.plans.refresh import MergedHistory
 from sunfleet.plans.retraining import retrain_on_delivery
 from sunfleet.queries.history import plant_history, usable_history
 from sunfleet.queries.preparation import delivery_locations
+from sunfleet.sinks.reports import last_reports
 from sunfleet.sources.history import read_history
 from sunfleet.sources.tables import read_table, table_path
 from sunfleet.workspace import new_folder
@@ -67,7 +69,7 @@ def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     store, output_dir = _new_store(spark), new_folder(spark, "training")
     trained = training.train(history, store, output_dir, training.TrainingOptions(further_columns=True))
     stored = store.load_all()
-    scores = write_reports(evaluate(history, stored), f"{output_dir}/evaluation").scores
+    scores = write_reports(evaluate(history, stored), output_dir).scores
     return (
         trained.select(*MODEL_KEY, "n_samples", "n_features")
         .join(further_importance(stored.models.rows), list(MODEL_KEY))
@@ -75,6 +77,23 @@ def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_with_plant_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tree and a model of similar hours, which fails where a kind of weather is missing altogether.
+
+    Returns every plant's outcome in this run, with the models that the store holds for it afterwards.
+    """
+    store, output_dir, families = _new_store(spark), new_folder(spark, "training"), [similar_hours(), DecisionTree()]
+    results = training.train(plant_history(spark, data_dir), store, output_dir, training.TrainingOptions(families))
+    skipped = last_reports(spark, output_dir, training.JOB).read("skipped_plants", training.SKIPPED_SCHEMA)
+    figure = "max(if(model_name = '{0}', rmse, NULL)) AS {0}_rmse"
+    trained = summarize(results, ["plant_id"], "'trained' AS status", *(figure.format(own.name) for own in families))
+    untrained = skipped.selectExpr("plant_id", "if(reason = 'failed_fit', 'failed_model', reason) AS status")
+    plants, errors = union_all([trained, untrained]), trained.columns[2:]
+    kept = "sort_array(collect_set(model_name)) AS names", "int(max(params['n_similar'])) AS n_similar"
+    described = plants.join(summarize(store.load_all().models.rows, ["plant_id"], *kept), "plant_id", "left")
+    return described.selectExpr("plant_id", "status", "coalesce(names, array()) AS model_names", "n_similar", *errors)
+
+
 def raw_files_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to the stored history, then retrain and evaluate the plants that they cover."""
     output_dir = new_folder(spark, "retraining")

@@ -12,8 +12,8 @@ READ_OPTIONS = {**_FORMAT, "multiLine": "true", "nullValue": "\0null\0", "enforc
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Write one of a job's results as CSV files in ``<output_dir>/<name>``, in place of its last run's."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{output_dir}/{name}")
+    """Write one of a job's results as CSV files in the new folder ``<output_dir>/<name>``."""
+    rows.write.options(**WRITE_OPTIONS).csv(f"{output_dir}/{name}")
 
 
 def write_report(report: DataFrame, output_dir: str, name: str, order: Sequence[str] = ("plant_id",)) -> None:

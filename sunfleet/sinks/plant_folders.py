@@ -1,58 +1,58 @@
 """Datasets with a folder per plant, in which writing a plant replaces that plant and no other."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunfleet import storage
-from sunfleet.operators.relational import no_rows
-from sunfleet.session import default_settings, task_slots, wide_partitions
-from sunfleet.sinks import csv
+from sunfleet.session import wide_partitions
+from sunfleet.sinks.runs import RunTable, write_folders
 
 # Plant codes hold slashes and accents, and some differ only by case or a trailing space. A folder is therefore
 # named by a readable stem and a hash of the exact code, and the code itself stays in the rows.
 FOLDER_NAME = "left(regexp_replace(plant_id, '[^A-Za-z0-9]+', '-'), 48) || '_' || hex(xxhash64(plant_id))"
+TIME_ORDER = ("ts", "row_id")
 
-# On file: paths Hadoop adds a checksum file beside each data file, which doubles the cost of many small folders.
-_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Tasks get ranges of equal size, so a large plant is written by many, and its files continue one another."""
+    ordering = [F.asc_nulls_last(name) for name in order]
+    ranges = rows.repartitionByRange(wide_partitions(rows.sparkSession), "plant_id", *ordering)
+    return ranges.selectExpr("*", f"{FOLDER_NAME} AS plant").sortWithinPartitions("plant", *ordering)
+
+
+def _folders_of(plants: DataFrame) -> DataFrame:
+    return plants.select("plant_id").distinct().selectExpr(f"{FOLDER_NAME} AS plant")
+
+
+def write_csv_by_plant(rows: DataFrame, path: str) -> None:
+    """Write rows to a new path as ``plant=<name>/part-*.csv``, each plant in time order."""
+    write_folders(_in_order(rows, TIME_ORDER), path, ["plant"], "csv")
 
 
-@dataclass(frozen=True)
 class PlantFolders:
-    """A Parquet or CSV dataset laid out as ``<path>/plant=<name>/part-*``."""
+    """A Parquet or CSV dataset laid out as ``<path>/run=<name>/plant=<name>/part-*``.
+
+    A published table tells which run holds each plant, so read it through this class and not by its files.
+    """
 
-    spark: SparkSession
-    path: str
-    file_format: str = "parquet"
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.table = RunTable(spark, path, ["plant"], file_format)
 
-    def replace(self, rows: DataFrame, order: Sequence[str] = ("ts", "row_id")) -> None:
-        """Write the plants in `rows`, each in the given order with nulls last.
+    def replace(self, rows: DataFrame, order: Sequence[str] = TIME_ORDER, emptied: DataFrame | None = None) -> None:
+        """Write the plants in `rows`, each in the given order with nulls last, and drop any other `emptied` ones.
 
-        Tasks get ranges of equal size, so a large plant is written by many of them and its files, taken by name,
-        continue one another. Folders are swapped in only after every task has succeeded.
+        All of them change at once, and only after every task has succeeded.
         """
-        ordering = [F.asc_nulls_last(name) for name in order]
-        options = csv.WRITE_OPTIONS if self.file_format == "csv" else {}
-        (
-            rows.repartitionByRange(wide_partitions(self.spark), "plant_id", *ordering)
-            .selectExpr("*", f"{FOLDER_NAME} AS plant")
-            .sortWithinPartitions("plant", *ordering)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **_NO_SIDE_FILES, **options)
-            .partitionBy("plant")
-            .save(self.path, self.file_format)
-        )
+        self.table.replace(_in_order(rows, order), _folders_of(rows), None if emptied is None else _folders_of(emptied))
 
     def read(self, schema: str | StructType) -> DataFrame:
         """All plants' rows. A dataset that was never written is empty."""
-        if not storage.exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        options = csv.READ_OPTIONS if self.file_format == "csv" else {}
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup="true", **options)
-        # Spark would otherwise start a task to list each folder.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(self.spark))}
-        with default_settings(self.spark, listing):
-            return reader.load(self.path, self.file_format)
+        return self.table.read(schema)
+
+    def locate(self, plants: DataFrame) -> DataFrame:
+        """Each of some plants that has a dataset, with the `folder` that holds it now."""
+        named = plants.selectExpr("plant_id", f"{FOLDER_NAME} AS plant").join(self.table.catalog(), "plant")
+        folder = F.concat(F.lit(self.table.path), F.expr("'/run=' || run || '/plant=' || plant"))
+        return named.select("plant_id", folder.alias("folder"))

@@ -1,121 +1,179 @@
-"""Delivered files as rows of `file_path` (relative to the delivery) and `file_bytes`.
+"""Delivered files as rows of `file_path` (relative to the delivery) and `file_bytes`, whole or in pieces.
 
 A delivery is either a folder of files or an archive of one: a Parquet table, named ``*.parquet``, with a row per
 file. Archives spare the file system millions of small files. The format readers accept both alike.
 
-Spark's own file scans pass over empty files and names that start with ``_`` or ``.``, yet a plant's code may start
-with either. So folders are listed and read by tasks, through Arrow's file systems.
+Tasks read folders through Arrow's file systems. A file that has vanished or may not be opened has null bytes, so
+that a reader can record it and go on. Any other fault of the storage fails the task, which Spark then tries again.
+
+A *piece* holds the lines that start within one range of a text file's bytes, with its `piece_no` and the file's
+first line as `header`. So a file of any size is read by many tasks, each of which needs only its own range.
 """
 
 import warnings
 from collections.abc import Iterator
-from functools import partial
+from contextlib import suppress
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sunfleet import storage
+from sunfleet.errors import UnreachableFilesError
 from sunfleet.functions import computed_once, literal
 from sunfleet.functions.text import cells, lines
 from sunfleet.session import ship_package, wide_partitions
-from sunfleet.sources.tables import FILES_SCHEMA, file_stream_reader, stream_parquet
-from sunfleet.workspace import materialize
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRY_COLUMNS = "file_path string, is_folder boolean, n_bytes bigint"
-_ENTRIES = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64()})
+from sunfleet.sources.listing import list_folder, watch_folder
+from sunfleet.sources.tables import FILES_SCHEMA, stream_parquet
+
+RANGE_SETTING = "sunfleet.rangeBytes"
+RANGE_BYTES = 4 * 2**20
+# A file with a longer line than this is no table, and counts as unreadable.
+LONGEST_LINE_BYTES = 64 * 2**20
+
+_FILES = pa.schema({"file_path": pa.string(), "file_bytes": pa.binary()})
+_PIECES = pa.schema([*_FILES, ("piece_no", pa.int64()), ("header", pa.binary())])
+_FAULTS_OF_A_FILE = (FileNotFoundError, PermissionError)
+_LOOK_AHEAD_BYTES = 2**12
 _LINES_PER_BLOCK = 1000
 
 
-def _is_archive(location: str) -> bool:
-    return location.endswith(".parquet")
+def _line_end(file: pa.NativeFile, start: int, limit: int) -> int:
+    """Where the line that holds the byte at `start` is over, or the limit if it goes on until then."""
+    step = _LOOK_AHEAD_BYTES
+    while start < limit:
+        found = file.read_at(min(step, limit - start), start).find(b"\n")
+        if found >= 0:
+            return start + found + 1
+        start, step = start + step, 2 * step
+    return limit
 
 
-def _scan_folder(reader, folder: str) -> DataFrame:
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(folder)
+def read_piece(file: pa.NativeFile, n_bytes: int, piece_no: int, range_bytes: int) -> dict:
+    """The `file_bytes` and `header` of a piece among a file's first `n_bytes`. Both are absent if a line is too long."""
+    start, end = piece_no * range_bytes, min((piece_no + 1) * range_bytes, n_bytes)
+    start = _line_end(file, start - 1, end) if start else 0
+    if start >= end:
+        return {"file_bytes": b"", "header": b""}
+    lasts = (0, end - 1)
+    header_end, end = ends = [_line_end(file, last, min(last + LONGEST_LINE_BYTES + 1, n_bytes)) for last in lasts]
+    if any(stop - last > LONGEST_LINE_BYTES for stop, last in zip(ends, lasts, strict=True)):
+        return {}
+    return {"file_bytes": file.read_at(end - start, start), "header": file.read_at(header_end, 0)}
 
 
-def _tasks_can_reach(location: str) -> bool:
-    try:
-        file_system, path = storage.resolve_in_task(location)
-        if file_system.get_file_info(path).type != FileType.NotFound:
-            return True
-    except (OSError, pa.ArrowException):
-        pass
-    warnings.warn(f"only Spark can read {location}, so empty files and names that start with _ or . are not seen")
-    return False
-
-
-def _open_folders(location: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among some entries by its content."""
-    file_system, root = storage.resolve_in_task(location)
-    for batch in batches:
-        entries = [entry for entry in batch.to_pylist() if not entry["is_folder"]]
-        for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-            entries += [
-                {"file_path": info.path[len(root) + 1 :], "is_folder": not info.is_file, "n_bytes": info.size}
-                for info in file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-                if info.is_file or (info.type == FileType.Directory and not recursive)
-            ]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
-
-
-def _list_folder(spark: SparkSession, location: str) -> DataFrame:
-    """`file_path` and `n_bytes` of all files. One task lists the top level, and many list its sub-folders."""
+def _range_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(RANGE_SETTING, str(RANGE_BYTES)))
+
+
+def in_pieces(files: DataFrame) -> DataFrame:
+    """The pieces of files that are rows of a table, dealt over the cluster."""
+    spark, size = files.sparkSession, _range_bytes(files)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
+                file = pa.BufferReader(content.as_buffer() or b"")
+                for number in range(max(file.size() - 1, 0) // size + 1):
+                    piece = read_piece(file, file.size(), number, size) if content.is_valid else {}
+                    yield pa.RecordBatch.from_pylist([piece | {"file_path": path, "piece_no": number}], _PIECES)
+
     ship_package(spark)
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder", "0L AS n_bytes")
-    top = entries.mapInArrow(partial(_open_folders, location, False), _ENTRY_COLUMNS)
-    dealt = top.repartition(wide_partitions(spark), "file_path")
-    return materialize(dealt.mapInArrow(partial(_open_folders, location, True), _ENTRY_COLUMNS).drop("is_folder"))
+    pieces = files.select(*_FILES.names).mapInArrow(cut, from_arrow_schema(_PIECES))
+    return pieces.repartition(wide_partitions(spark), "file_path", "piece_no")
+
+
+def _read_listed(folder: str, listing: DataFrame, range_bytes: int | None = None) -> DataFrame:
+    """The listed files whole, or the listed pieces of them."""
+    spark, schema = listing.sparkSession, _PIECES if range_bytes else _FILES
 
+    def content(file: pa.NativeFile, entry: dict) -> dict:
+        if not range_bytes:
+            return {"file_bytes": file.read()}
+        is_cut_short = file.size() < entry["n_bytes"]
+        return {} if is_cut_short else read_piece(file, entry["n_bytes"], entry["piece_no"], range_bytes)
 
-def _read_listed(location: str, listing: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = storage.resolve_in_task(location)
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                with file_system.open_input_file(f"{root}/{path}") as content:
-                    yield pa.record_batch({"file_path": [path], "file_bytes": [content.read()]})
+        file_system, root = storage.resolve_in_task(folder)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with suppress(*_FAULTS_OF_A_FILE), file_system.open_input_file(f"{root}/{entry['file_path']}") as file:
+                entry.update(content(file, entry))
+            yield pa.RecordBatch.from_pylist([entry], schema)
 
-    ship_package(listing.sparkSession)
-    dealt = listing.select("file_path").repartition(wide_partitions(listing.sparkSession), "file_path")
-    return dealt.mapInArrow(read, "file_path string, file_bytes binary")
+    ship_package(spark)
+    return listing.repartition(wide_partitions(spark), *listing.columns).mapInArrow(read, from_arrow_schema(schema))
 
 
-def _relative_to(folder: str, files: DataFrame) -> DataFrame:
-    relative = f"if(length(path) > {len(folder)}, substr(path, {len(folder) + 2}), substring_index(path, '/', -1))"
-    return files.selectExpr(f"{relative} AS file_path", "content AS file_bytes")
+def _tasks_can_reach(location: str) -> bool:
+    try:
+        file_system, path = storage.resolve_in_task(location)
+        return file_system.get_file_info(path).type != FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _scanned_by_spark(spark: SparkSession, location: str) -> DataFrame:
+    """The files of a location that Arrow cannot open. It is an error if Spark's scan would miss any of them."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location).where("length > 0")
+    if (n_missed := storage.count_files(spark, location) - scan.count()) > 0:
+        raise UnreachableFilesError(
+            f"only Spark can read {location}, and it cannot see {n_missed} files there that are empty or whose names"
+            " start with _ or .; deliver them as an archive, or on a file system that Arrow can open"
+        )
+    warnings.warn(f"only Spark can read {location}, so each file is read whole by one task", stacklevel=3)
+    relative = f"if(length(path) > {len(location)}, substr(path, {len(location) + 2}), substring_index(path, '/', -1))"
+    return scan.selectExpr(f"{relative} AS file_path", "content AS file_bytes")
+
+
+class Delivery(NamedTuple):
+    """A batch or stream of files: `rows` that hold their bytes, or that list them in a `folder`."""
+
+    rows: DataFrame
+    folder: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "Delivery":
+        """A folder, an archive or one file. A missing location is an error; an empty one has no files."""
+        location = storage.require(spark, location)
+        if location.endswith(".parquet"):
+            return cls(spark.read.schema(FILES_SCHEMA).parquet(location))
+        if not _tasks_can_reach(location):
+            return cls(_scanned_by_spark(spark, location))
+        if storage.is_folder(spark, location):
+            return cls(list_folder(spark, location), location)
+        folder, name = location.rsplit("/", 1)
+        entry = f"{literal(name)} AS file_path", f"{storage.file_size(spark, location)}L AS n_bytes"
+        return cls(spark.range(1).selectExpr(*entry), folder)
+
+    @classmethod
+    def arriving(cls, spark: SparkSession, location: str, ledger: str, files_per_batch: int | None = None) -> "Delivery":
+        """The files of a folder or archive as they land. A folder's arrivals are written down in the `ledger`."""
+        location = storage.require(spark, location)
+        if location.endswith(".parquet"):
+            return cls(stream_parquet(spark, location, FILES_SCHEMA, files_per_batch))
+        if not _tasks_can_reach(location):
+            raise UnreachableFilesError(f"only Spark can read {location}, and its streams miss empty and hidden files")
+        return cls(watch_folder(spark, location, ledger, files_per_batch), location)
+
+    def files(self) -> DataFrame:
+        """A row per file."""
+        return _read_listed(self.folder, self.rows) if self.folder else self.rows.select(*_FILES.names)
+
+    def pieces(self, wanted: str = "true") -> DataFrame:
+        """At least one piece of every file. One whose `file_path` is not `wanted` is left unread, as an empty piece."""
+        if not self.folder:
+            return in_pieces(self.rows.selectExpr("file_path", f"if({wanted}, file_bytes, X'') AS file_bytes"))
+        size = _range_bytes(self.rows)
+        listing = self.rows.selectExpr("file_path", f"if({wanted}, n_bytes, 0) AS n_bytes")
+        numbers = f"explode(sequence(0, greatest(n_bytes - 1, 0) DIV {size})) AS piece_no"
+        return _read_listed(self.folder, listing.selectExpr("*", numbers), size)
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """All files of a folder or archive, or one file. A missing location is an error; an empty one gives no rows."""
-    location = storage.require(spark, location)
-    if _is_archive(location):
-        return spark.read.schema(FILES_SCHEMA).parquet(location).drop("modified_at")
-    if not _tasks_can_reach(location):
-        return _relative_to(location, _scan_folder(spark.read, location))
-    if storage.is_folder(spark, location):
-        return _read_listed(location, _list_folder(spark, location))
-    folder, name = location.rsplit("/", 1)
-    return _read_listed(folder, spark.range(1).selectExpr(f"{literal(name)} AS file_path"))
-
-
-def overlooked_files(spark: SparkSession, location: str, known: DataFrame) -> DataFrame | None:
-    """The files of a folder that `stream_files` never gives, except the `known` paths. An archive has none."""
-    location = storage.require(spark, location)
-    if _is_archive(location) or not _tasks_can_reach(location):
-        return None
-    overlooked = _list_folder(spark, location).where("n_bytes = 0 OR file_path RLIKE '(^|/)[_.]'")
-    return _read_listed(location, overlooked.join(known, "file_path", "left_anti"))
-
-
-def stream_files(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder or archive as they arrive, each one once, except the `overlooked_files`."""
-    location = storage.require(spark, location)
-    if _is_archive(location):
-        return stream_parquet(spark, location, FILES_SCHEMA, files_per_batch).drop("modified_at")
-    return _relative_to(location, _scan_folder(file_stream_reader(spark, files_per_batch), location))
+    return Delivery.at(spark, location).files()
 
 
 def delimited_lines(texts: DataFrame, separator: str, first_line: int) -> DataFrame:

@@ -4,12 +4,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.sources.files import read_files
+from sunfleet import storage
+from sunfleet.sinks.runs import RunTable
 from sunfleet.sources.prepared_files import PreparedFiles
-from sunfleet.sources.tables import read_as
-from sunfleet.workspace import materialize
+from sunfleet.sources.tables import SCHEMAS, nan_as_null, read_as
 
 INPUT_FORMATS = ("parquet", "csv")
+_OTHER_COLUMNS = "other_columns map<string, double>"
+WIDE_HISTORY_SCHEMA = f"{SCHEMAS['plant_hours']}, {_OTHER_COLUMNS}"
 
 
 def is_csv(input_format: str) -> bool:
@@ -24,18 +26,29 @@ class History(NamedTuple):
     rows: DataFrame
     files: PreparedFiles | None = None
 
+    @property
+    def rejected_files(self) -> DataFrame | None:
+        return self.files.rejected() if self.files else None
+
+
+def _read_rows(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Plain Parquet files, or the current rows of a table that this library has published, as a known table."""
+    if storage.is_folder(spark, storage.require(spark, location)) and (published := RunTable.at(spark, location)):
+        return nan_as_null(published.read(f"{SCHEMAS[table]}, {_OTHER_COLUMNS}"))
+    return read_as(spark, location, table)
+
 
 def history_of(files: PreparedFiles, other_columns: bool = False) -> DataFrame:
     """The rows of prepared files. The line number serves as `row_id`, which only has to order one plant's rows."""
-    return files.rows(other_columns).selectExpr("bigint(line_no) AS row_id", "* EXCEPT (file_path, line_no)")
+    return files.rows(other_columns).selectExpr("line_no AS row_id", "* EXCEPT (file_path, line_no)")
 
 
 def open_history(spark: SparkSession, location: str, input_format: str = "parquet") -> History:
-    """From a Parquet table, the ``hourly`` output of the preparation job, or prepared CSV files, parsed once."""
+    """From a Parquet table, a stored history such as preparation's ``hourly``, or prepared CSV files, parsed once."""
     if is_csv(input_format):
-        files = PreparedFiles(read_files(spark, location))
-        return History(materialize(history_of(files, other_columns=True)), files)
-    return History(read_as(spark, location, "plant_hours"))
+        files = PreparedFiles.at(spark, location)
+        return History(history_of(files, other_columns=True), files)
+    return History(_read_rows(spark, location, "plant_hours"))
 
 
 def read_history(spark: SparkSession, location: str, input_format: str = "parquet") -> DataFrame:
@@ -46,12 +59,12 @@ def read_history(spark: SparkSession, location: str, input_format: str = "parque
 def read_requests(
     spark: SparkSession, location: str, input_format: str = "parquet", plant_id: str | None = None
 ) -> DataFrame:
-    """Weather rows to predict from. Each CSV file is one batch.
+    """Weather rows to predict from. Each CSV file is one batch, and so are all rows without a `batch_id`.
 
     A `plant_id` picks that plant's rows from a Parquet table, and makes all CSV files that plant's.
     """
     if is_csv(input_format):
-        rows = PreparedFiles(read_files(spark, location), plant_id).rows(other_columns=True)
-        return rows.selectExpr("*", "bigint(line_no) AS row_id", "file_path AS batch_id", "string(NULL) AS model_name")
-    rows = read_as(spark, location, "scoring_rows")
+        rows = PreparedFiles.at(spark, location, plant_id).rows(other_columns=True)
+        return rows.selectExpr("*", "line_no AS row_id", "file_path AS batch_id", "string(NULL) AS model_name")
+    rows = _read_rows(spark, location, "scoring_rows").fillna(-1, ["batch_id"])
     return rows if plant_id is None else rows.where(rows.plant_id == plant_id)

@@ -1,16 +1,19 @@
 """Prepared hourly CSV files, ``<plant>_full.csv``: a timestamp, then measures under long or short titles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sunfleet.columns import HISTORY_VALUES
-from sunfleet.functions import literal, literals
+from sunfleet.functions import computed_once, literal, literals
 from sunfleet.functions.text import cells, lines, number
 from sunfleet.functions.times import full_timestamp
-from sunfleet.sources.files import delimited_lines
+from sunfleet.operators.lookup import Lookup
+from sunfleet.sources.files import Delivery, in_pieces
 from sunfleet.sources.station_files import MEASURE_TITLES
 from sunfleet.sources.workbooks import SHEET_COLUMNS
+from sunfleet.workspace import materialize, materialize_measured
 
 FILE_ENDING = "_full.csv"
+IS_PLANT_FILE = f"endswith(file_path, '{FILE_ENDING}') AND NOT contains(file_path, '/')"
 
 # A column bears its title from the workbooks or station files, or one of these short ones.
 SHORT_TITLES = {
@@ -62,68 +65,101 @@ def with_standard_names(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*kept, *(f"{measure(name)} AS {name}" for name in HISTORY_VALUES))
 
 
+def _parse_pieces(pieces: DataFrame, plant_id: str | None) -> DataFrame:
+    """A typed row per dated line, with its `place` in its piece. Each piece's first line also tells `about` the piece."""
+    in_header = f"string(unhex(substring_index(string(header), '{_SEPARATOR}', 1)))"
+    from_name = f"""CASE
+        WHEN startswith(file_path, '{_ENCODED}') AND file_path = {encoded_file_name(in_header)} THEN {in_header}
+        WHEN {IS_PLANT_FILE} THEN left(file_path, length(file_path) - {len(FILE_ENDING)}) END"""
+    present = ", ".join(f"if({name}_at IS NULL, NULL, '{name}')" for name in HISTORY_VALUES)
+    about = f"struct(fault, n_lines, array_compact(array({present})) AS column_names)"
+    others = f"transform(others_at, column_no -> {number('get(cells, column_no)')})"
+    return (
+        pieces.selectExpr(
+            "file_path",
+            "piece_no",
+            f"{from_name if plant_id is None else literal(plant_id)} AS plant_id",
+            "string(file_bytes) AS text",
+            """CASE WHEN plant_id IS NULL THEN 'ignored_path' WHEN text IS NULL THEN 'unreadable'
+                WHEN piece_no = 0 AND text = '' THEN 'empty'
+                WHEN NOT is_valid_utf8(text) OR contains(text, chr(0)) THEN 'not_text' END AS fault""",
+            f"if(fault IS NULL, {lines('make_valid_utf8(string(header))', 2)}[0], '') AS title_line",
+        )
+        # The first column is never a measure.
+        .selectExpr("*", f"{cells('title_line', _SEPARATOR)} AS named", "slice(named, 2, size(named)) AS titles")
+        .selectExpr(
+            "* EXCEPT (text, title_line, named, titles)",
+            *(f"{_position(name)} AS {name}_at" for name in HISTORY_VALUES),
+            f"array_except(titles, array({literals(_KNOWN_TITLES)})) AS other_titles",
+            "transform(other_titles, title -> int(array_position(titles, title))) AS others_at",
+            f"if(fault IS NULL, {lines('text')}, array('')) AS lines",
+            "size(lines) - 1 AS n_lines",
+        )
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
+        .selectExpr("*", f"{computed_once(cells('line', _SEPARATOR))} AS cells")
+        .selectExpr(
+            "file_path",
+            "piece_no",
+            "place",
+            "plant_id",
+            f"if(piece_no + place > 0, {full_timestamp('cells[0]')}, NULL) AS ts",
+            *(f"{number(f'get(cells, {name}_at)')} AS {name}" for name in HISTORY_VALUES),
+            f"map_from_arrays(other_titles, {others}) AS other_columns",
+            f"if(place = 0, {about}, NULL) AS about",
+        )
+        .where("place = 0 OR ts IS NOT NULL")
+    )
+
+
 class PreparedFiles:
-    """The rows, columns and faults of a delivery of prepared files.
+    """The rows, columns and faults of a delivery of prepared files, given whole or in pieces.
 
     A file's name gives its plant. With `plant_id`, all files belong to that plant whatever they are called.
+
+    The bytes are read and parsed once, each piece on its own. Only then are the pieces of a file set side by side: to
+    number its lines, and to drop all of it if any piece has a fault. `outcomes` has a row for every file, with its
+    `plant_id`, its `column_names`, and the `reason` if it is not read.
     """
 
     def __init__(self, files: DataFrame, plant_id: str | None = None):
-        in_header = f"string(unhex(substring_index(string(file_bytes), '{_SEPARATOR}', 1)))"
-        from_name = f"""CASE
-            WHEN startswith(file_path, '{_ENCODED}') AND file_path = {encoded_file_name(in_header)} THEN {in_header}
-            WHEN endswith(file_path, '{FILE_ENDING}') AND NOT contains(file_path, '/')
-            THEN left(file_path, length(file_path) - {len(FILE_ENDING)}) END"""
-        self._files = files.selectExpr(
-            "file_path",
-            f"{from_name if plant_id is None else literal(plant_id)} AS plant_id",
-            "string(file_bytes) AS text",
-            """CASE WHEN plant_id IS NULL THEN 'ignored_path' WHEN text = '' THEN 'empty'
-                WHEN NOT is_valid_utf8(text) OR contains(text, chr(0)) THEN 'not_text' END AS reason""",
-        )
-
-    def _bound(self) -> DataFrame:
-        """The readable files with the position of each measure. The first column is never a measure."""
-        header = cells("header", _SEPARATOR)
-        positions = (f"{_position(name)} AS {name}_at" for name in HISTORY_VALUES)
-        return (
-            self._files.where("reason IS NULL")
-            .selectExpr("file_path", "plant_id", "text", f"{lines('text', 2)}[0] AS header")
-            .selectExpr("*", f"{header} AS all_titles", "slice(all_titles, 2, size(all_titles)) AS titles")
+        self._parsed = materialize(_parse_pieces(files if "piece_no" in files.columns else in_pieces(files), plant_id))
+        needs_mending = "fault IS NULL AND (piece_no > 0 OR reason IS NOT NULL)"
+        pieces, measured = materialize_measured(
+            self._parsed.where("place = 0")
+            .select("file_path", "piece_no", "plant_id", "about.*")
             .selectExpr(
-                "file_path",
-                "plant_id",
-                "text",
-                *positions,
-                f"array_except(titles, array({literals(_KNOWN_TITLES)})) AS other_titles",
-                "transform(other_titles, title -> int(array_position(titles, title))) AS others_at",
-            )
+                "*",
+                "min(fault) OVER (PARTITION BY file_path) AS reason",
+                "sum(n_lines) OVER (PARTITION BY file_path ORDER BY piece_no) - n_lines AS lines_before",
+            ),
+            f"count_if({needs_mending}) AS n_to_mend",
         )
+        column_names = "if(reason IS NULL, column_names, NULL) AS column_names"
+        self.outcomes = pieces.where("piece_no = 0").selectExpr("file_path", "plant_id", column_names, "reason")
+        mendings = pieces.where(needs_mending).select("file_path", "piece_no", "reason", "lines_before")
+        self._mendings = Lookup.of(mendings) if measured["n_to_mend"] else None
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, plant_id: str | None = None) -> "PreparedFiles":
+        """The files of a folder or archive, or one file."""
+        return cls(Delivery.at(spark, location).pieces(IS_PLANT_FILE if plant_id is None else "true"), plant_id)
 
     def rows(self, other_columns: bool = False) -> DataFrame:
         """One typed row per line that starts with a timestamp, named by `file_path`, `plant_id` and `line_no`.
 
         If asked for, `other_columns` maps the titles of any further named columns to their numbers.
         """
-        others = f"transform(others_at, place -> {number('get(cells, place)')})"
-        return (
-            delimited_lines(self._bound(), _SEPARATOR, first_line=2)
-            .selectExpr(
-                "file_path",
-                "plant_id",
-                "line_no",
-                f"{full_timestamp('cells[0]')} AS ts",
-                *(f"{number(f'get(cells, {name}_at)')} AS {name}" for name in HISTORY_VALUES),
-                *([f"map_from_arrays(other_titles, {others}) AS other_columns"] if other_columns else []),
-            )
-            .where("ts IS NOT NULL")
-        )
+        rows, line_no = self._parsed.where("ts IS NOT NULL"), "place + 1L"
+        if self._mendings:
+            rows = self._mendings.attach(rows, ["file_path", "piece_no"], "left").where("reason IS NULL")
+            line_no += " + coalesce(lines_before, 0)"
+        values = [*HISTORY_VALUES, "other_columns"] if other_columns else HISTORY_VALUES
+        return rows.selectExpr("file_path", "plant_id", f"{line_no} AS line_no", "ts", *values)
 
     def columns(self) -> DataFrame:
         """`plant_id` and the standard `column_names` found in the header of each readable file."""
-        present = ", ".join(f"if({name}_at IS NULL, NULL, '{name}')" for name in HISTORY_VALUES)
-        return self._bound().selectExpr("plant_id", f"array_compact(array({present})) AS column_names")
+        return self.outcomes.where("reason IS NULL").select("plant_id", "column_names")
 
     def rejected(self) -> DataFrame:
         """`file_path` and `reason` of each file that is not read."""
-        return self._files.where("reason IS NOT NULL").selectExpr("file_path", "reason")
+        return self.outcomes.where("reason IS NOT NULL").select("file_path", "reason")

@@ -78,8 +78,9 @@ def _describe(files: DataFrame) -> DataFrame:
             f"(folder_year IS NOT NULL AND station_id != '' AND {valid_site('lat', 'lon')}) IS TRUE AS has_site",
             f"""(folder_year IS NOT NULL AND station_id != '' AND array_contains(titles, {literal(DATE_TITLE)})
                 AND array_contains(titles, {literal(TIME_TITLE)})) IS TRUE AS has_readings""",
-            """CASE WHEN folder_year IS NULL THEN 'ignored_path' WHEN is_empty THEN 'empty'
-                WHEN NOT has_site THEN 'bad_head' WHEN NOT has_readings THEN 'no_time_columns' END AS fault""",
+            """CASE WHEN folder_year IS NULL THEN 'ignored_path' WHEN is_empty IS NULL THEN 'unreadable'
+                WHEN is_empty THEN 'empty' WHEN NOT has_site THEN 'bad_head'
+                WHEN NOT has_readings THEN 'no_time_columns' END AS fault""",
         )
     )
 

@@ -55,12 +55,12 @@ def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[dict]:
         yield {"reason": "no_source_column"}
 
 
-def _unpack_file(path: str, content: bytes, layout: SheetLayout) -> list[pa.RecordBatch]:
+def _unpack_file(path: str, content: bytes | None, layout: SheetLayout) -> list[pa.RecordBatch]:
     """A file's table, or a single row with its fault. The rows are held back until the whole sheet has proved sound."""
     if "/" in path or not path.endswith(".xlsx"):
         reason = "ignored_path"
     elif not content:
-        reason = "empty"
+        reason = "unreadable" if content is None else "empty"
     else:
         try:
             parts = batched(_table_rows(content, layout), _ROWS_PER_BATCH)

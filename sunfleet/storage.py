@@ -1,6 +1,8 @@
 """Path operations on any file system that Spark can reach."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
@@ -22,6 +24,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie at or under a path, whatever their names and sizes."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def require(spark: SparkSession, path: str) -> str:
     """The fully qualified form of an input path; a missing input is an error."""
     file_system, location = resolve(spark, path)
@@ -51,7 +64,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file whose presence records that a step has finished."""
+def write_marker(spark: SparkSession, path: str, line: str = "") -> None:
+    """Create a file whose presence records that a step has finished.
+
+    If it is to hold a `line` of ASCII, it appears only when complete, and it is an error if it is there already.
+    """
+    file_system, location = resolve(spark, path)
+    if not line:
+        file_system.create(location).close()
+        return
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as file:
+        file.writeBytes(f"{line}\n")
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
     file_system, location = resolve(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as file:
+        return file.readLine()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from sunfleet import storage
 from sunfleet.operators.relational import no_rows
+from sunfleet.sources.files import Delivery
 from sunfleet.workspace import scratch_scope
 
 
@@ -60,3 +61,25 @@ class MicroBatchJob(ABC):
         if not storage.exists(self.spark, path):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
+
+class FileJob(MicroBatchJob):
+    """A job that takes up every file that lands in a folder or archive, whatever its name or size."""
+
+    def content(self, delivery: Delivery) -> DataFrame:
+        """The form in which `store` gets the files."""
+        return delivery.files()
+
+    def watch(self, location: str, interval: str = "1 minute", files_per_batch: int | None = None) -> StreamingQuery:
+        """Look for new files at every `interval` until the query is stopped. A missing location is an error."""
+        delivery = Delivery.arriving(self.spark, location, f"{self.output_dir}/arrivals", files_per_batch)
+        return self.start(self.content(delivery), interval=interval)
+
+    def ingest(self, location: str, files_per_batch: int | None = None) -> DataFrame:
+        """Take in all files that have landed since the last run, and return the result."""
+        query = self.watch(location, "0 seconds", files_per_batch)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.result()

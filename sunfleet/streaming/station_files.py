@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from sunfleet.columns import STATION_MEASURES
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize
-from sunfleet.sources.files import overlooked_files, stream_files
+from sunfleet.operators.relational import latest_rows, summarize
 from sunfleet.sources.station_files import HEADS_SCHEMA, StationFiles
 from sunfleet.sources.tables import doubles
-from sunfleet.streaming.job import MicroBatchJob
+from sunfleet.streaming.job import FileJob
 from sunfleet.workspace import materialize
 
 _SCHEMA = (
@@ -16,7 +15,7 @@ _SCHEMA = (
 )
 
 
-class StationFileIngest(MicroBatchJob):
+class StationFileIngest(FileJob):
     """Appends each file's head, and its typed readings by year in order of station. Nothing is ever rewritten.
 
     Only the file with the least path supplies a station's year. Which one that is follows from all heads so far, so
@@ -24,25 +23,17 @@ class StationFileIngest(MicroBatchJob):
     """
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        files = StationFiles(batch)
+        files = StationFiles(materialize(batch))
         readings = files.readings().drop("other_measures").sortWithinPartitions("folder_year", "station_id", "line_no")
         self.append("readings", readings, batch_no, "folder_year")
         self.append("heads", files.heads.table, batch_no)
 
-    def sweep(self, location: str) -> None:
-        """Ingest a folder's empty and hidden files, which no stream gives. Sweeps take negative batch numbers."""
-        known = self.appended("heads", "file_path string")
-        files = overlooked_files(self.spark, location, known)
-        if files is not None and not (files := materialize(files)).isEmpty():
-            self.store(files, -1 - known.count())
-
-    def ingest(self, location: str) -> DataFrame:
-        """Take in all files that have landed in a folder or archive since the last run, and return the result."""
-        self.sweep(location)
-        return self.catch_up(stream_files(self.spark, location))
+    def _heads(self) -> DataFrame:
+        """The head of each file as it was last delivered."""
+        return latest_rows(self.appended("heads", f"{HEADS_SCHEMA}, batch_no bigint"), ["file_path"], ["batch_no"])
 
     def result(self) -> DataFrame:
-        heads = self.appended("heads", f"{HEADS_SCHEMA}, batch_no bigint").where("has_readings")
+        heads = self._heads().where("has_readings")
         winners = summarize(heads, ["station_id", "folder_year"], "min(struct(file_path, batch_no)) AS winner")
         readings = self.appended("readings", f"{_SCHEMA}, batch_no bigint")
         used = Lookup.of(winners.select("winner.*")).attach(readings, ["file_path", "batch_no"], "left_semi")
@@ -50,4 +41,4 @@ class StationFileIngest(MicroBatchJob):
 
     def rejected(self) -> DataFrame:
         """The files that have a fault or a lesser rival, as a batch run over all of them would list them."""
-        return StationFiles(None, self.appended("heads", HEADS_SCHEMA).distinct()).rejected()
+        return StationFiles(None, self._heads()).rejected()

@@ -61,10 +61,19 @@ def file_times(folder: Path) -> set[tuple[Path, int]]:
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("part-*")}
 
 
-def read_report(folder: Path) -> pd.DataFrame:
+def read_csv_folder(folder: Path) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))), ignore_index=True)
 
 
+def last_run(results: Path, job: str) -> Path:
+    """The folder of a job's last published reports, found without Spark."""
+    return results / job / max((results / job).glob("_published/[0-9]*[0-9]")).read_text().strip()
+
+
+def read_report(results: Path, job: str, name: str) -> pd.DataFrame:
+    return read_csv_folder(last_run(results, job) / name)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     selected = frame.selectExpr(*columns) if columns else frame

@@ -27,37 +27,37 @@ def home(spark, tmp_path_factory) -> Path:
     folder, faulty = tmp_path_factory.mktemp("jobs"), sunny_hours("faulty", 600)
     rows = [*sunny_hours("A", 600), *sunny_hours("A_II", 500, peak=50), *sunny_hours("small", 499), *faulty, faulty[0]]
     write_table(folder / "history.parquet", "plant_hours", numbered(rows))
-    run_training(spark, f"{folder}/history.parquet", f"{folder}/models", f"{folder}/training", OPTIONS)
+    run_training(spark, f"{folder}/history.parquet", f"{folder}/models", str(folder), OPTIONS)
     return folder
 
 
 def test_training_reports(home):
-    results = read_report(home / "training/training_results")
+    results = read_report(home, "training", "training_results")
     assert results[["plant_id", "model_name", "n_samples", "n_features", "max_depth"]].to_numpy().tolist() == [
         [plant_id, model_name, n_samples, 16, 6]
         for plant_id, n_samples in (("A", 600), ("A_II", 500))
         for model_name in ("decision_tree", "random_forest")
     ]
     assert results.r2.min() > 0.95
-    skipped = read_report(home / "training/skipped_plants")
+    skipped = read_report(home, "training", "skipped_plants")
     assert dict(zip(skipped.plant_id, skipped.reason, strict=True)) == {
         "faulty": "failed_quality",
         "small": "too_small",
     }
-    features = read_report(home / "training/top_features")
+    features = read_report(home, "training", "top_features")
     assert len(features) == 40
     assert set(features[features.feature_rank == 1].feature) == {"radiation"}
 
 
 def test_evaluating_the_store_repeats_the_test_scores_of_training(spark, home, tmp_path):
     scores = run_evaluation(spark, f"{home}/history.parquet", f"{home}/models", str(tmp_path), min_rows=600)
-    trained = read_report(home / "training/training_results").query("plant_id == 'A'")
+    trained = read_report(home, "training", "training_results").query("plant_id == 'A'")
     assert [row[1] for row in rows_of(scores, "model_name", "rmse")] == pytest.approx(list(trained.rmse))
 
-    report = read_report(tmp_path / "evaluation_results")
+    report = read_report(tmp_path, "evaluation", "evaluation_results")
     assert report[["plant_id", "n_test"]].to_numpy().tolist() == [["A", 120]]
     assert [report.decision_tree_r2[0], report.random_forest_r2[0]] == pytest.approx(list(trained.r2))
-    skipped = read_report(tmp_path / "skipped_plants").set_index("plant_id").reason.to_dict()
+    skipped = read_report(tmp_path, "evaluation", "skipped_plants").set_index("plant_id").reason.to_dict()
     assert skipped == {"A_II": "too_small", "faulty": "no_scaler", "small": "no_scaler"}
     with pytest.raises(ValueError, match="unknown metrics"):
         compare_models(scores, ["mape"])
@@ -73,8 +73,8 @@ def test_prediction_reports_what_it_cannot_serve_and_fails_for_a_named_plant(spa
     locations = (f"{tmp_path}/requests.parquet", f"{home}/models", f"{tmp_path}/out")
 
     assert rows_of(run_prediction(spark, *locations), "row_id") == [(0,), (1,), (4,)]
-    assert sorted(read_report(tmp_path / "out/predictions").row_id) == [0, 1, 4]
-    assert sorted(read_report(tmp_path / "out/unserved").reason) == ["no_model", "no_scaler"]
+    assert sorted(read_report(tmp_path / "out", "prediction", "predictions").row_id) == [0, 1, 4]
+    assert sorted(read_report(tmp_path / "out", "prediction", "unserved").reason) == ["no_model", "no_scaler"]
     assert rows_of(run_prediction(spark, *locations, "A", "random_forest"), "row_id") == [(0,), (1,), (2,)]
     for named, missing in ((["A"], "ridge"), (["small"], "scaler"), (["A_II", "other"], "other")):
         with pytest.raises(MissingArtifactError, match=missing):
@@ -93,7 +93,7 @@ def test_an_extra_feature_goes_through_training_evaluation_and_prediction(spark,
 
     assert rows_of(run_training(spark, *locations, options), "n_features", "r2") == [(17, 1.0)]
     assert rows_of(run_evaluation(spark, *locations, min_rows=100, extra_features=HOUR_SINE), "r2") == [(1.0,)]
-    assert read_report(tmp_path / "out/top_features").query("feature_rank == 1").feature.item() == "hour_sin"
+    assert read_report(tmp_path / "out", "evaluation", "top_features").query("feature_rank == 1").feature.item() == "hour_sin"
     predictions = run_prediction(spark, *locations, extra_features=HOUR_SINE)
     assert rows_of(predictions, "predicted = actual") == [(True,)] * 120
 
@@ -135,11 +135,17 @@ def test_from_delivered_files_to_predictions_on_the_command_line(spark, tmp_path
     assert run("prepare", "--workbooks", books, "--stations", stations, "--output", tmp_path / "prepared") == 0
     assert run("train", *history, *shared, "--families", "random_forest", "ridge") == 0
     assert run("evaluate", *history, *shared) == 0
-    assert read_report(tmp_path / "results/evaluation_results").random_forest_r2[0] > 0.95
+    assert read_report(tmp_path / "results", "evaluation", "evaluation_results").random_forest_r2[0] > 0.95
     assert run("predict", *request, "UFV Ç/1", *shared, "--model", "ridge") == 0
-    predictions = read_report(tmp_path / "results/predictions_by_plant")
+    predictions = read_report(tmp_path / "results", "prediction", "predictions_by_plant")
     assert predictions.columns[0] == "ts"
     assert list(predictions.predicted) == pytest.approx([0, 2], abs=0.4)
+    assert run("shortfalls", *history[:2], *shared, "--model", "random_forest", "--min-share", 2) == 0
+    assert read_report(tmp_path / "results", "shortfalls", "periods").n_days.sum() > 70
+    assert run("explain", *history[:2], *shared, "--model", "ridge") == 0
+    assert list(read_report(tmp_path / "results", "explanation", "unserved").reason) == ["not_explainable"]
+    assert run("intake", "--input", stations, "--output", tmp_path / "intake") == 0
+    assert "ignored_path" in capsys.readouterr().out
     assert run("predict", *request, "unknown", *shared) == 1
     assert "has no stored scaler" in capsys.readouterr().err
 

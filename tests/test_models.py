@@ -181,7 +181,8 @@ def test_a_users_family_plugs_in_and_its_failure_costs_one_plant(folded):
     with pytest.raises(TypeError, match="fit_large"):
         Proportional()
     search = ModelSearch(folded, [DecisionTree([2]), ProportionalAtAnySize()])
-    assert rows_of(search.failures.table) == [("idle", "ArithmeticError('nothing to learn')")]
+    failure = ("idle", "proportional", "validation", "ArithmeticError('nothing to learn')")
+    assert rows_of(search.failures.table) == [failure]
     assert rows_of(search.test_scores(), "plant_id", "model_name", "params['share']", "r2 > 0.9") == [
         ("large", "decision_tree", None, True),
         ("large", "proportional", 1.0, True),

@@ -51,6 +51,7 @@ STATEMENTS = {
     preparation.preparation_hour_losses: preparation_sql.HOUR_LOSSES,
     preparation.clock_offset_scan: preparation_sql.CLOCK_OFFSETS,
     preparation.station_outages: preparation_sql.STATION_OUTAGES,
+    preparation.repair_station_weather: preparation_sql.REPAIRED_WEATHER,
     history.quality_report: history_sql.QUALITY_REPORT,
     history.quality_issues: history_sql.QUALITY_ISSUES,
     history.duplicate_timestamps: history_sql.DUPLICATE_HOURS,
@@ -76,6 +77,7 @@ STATEMENTS = {
     serving.plants_with_models: serving_sql.PLANT_READINESS,
     serving.predict_generation: serving_sql.PREDICTED_GENERATION,
     serving.predict_from_csv_files: serving_sql.PREDICTED_FILE_LINES,
+    serving.generation_shortfalls: serving_sql.SHORT_PERIODS,
     serving.prediction_spans: serving_sql.REQUEST_SPANS,
     serving.forest_prediction_spread: serving_sql.FOREST_SPREAD,
     serving.scaler_range_drift: serving_sql.RANGE_DRIFT,
@@ -95,6 +97,7 @@ STATEMENTS = {
     streams.stream_upsert_weather: streams_sql.LATEST_WEATHER,
     streams.stream_generation_weather_join: streams_sql.LIVE_JOIN,
     streams.stream_station_files: streams_sql.STATION_YEARS,
+    streams.stream_history_intake: streams_sql.HISTORY_FILE_OUTCOMES,
     streams.stream_daily_errors: streams_sql.DAILY_ERRORS,
 }
 WHOLE_JOBS = [
@@ -103,6 +106,9 @@ WHOLE_JOBS = [
     training.fit_plant_trees,
     serving.evaluate_stored_models,
     serving.predict_from_csv_files,
+    serving.generation_shortfalls,
+    preparation.repair_station_weather,
+    streams.stream_history_intake,
 ]
 JOINING_QUERIES = [
     preparation.prepare_fleet,
@@ -111,6 +117,8 @@ JOINING_QUERIES = [
     training.hourly_baseline_backtest,
     serving.predict_generation,
     serving.apply_feature_selection,
+    preparation.repair_station_weather,
+    forecasts.forecasts_with_actuals,
 ]
 
 

@@ -14,7 +14,7 @@ from sunfleet.plans.refresh import MergedHistory
 from sunfleet.plans.retraining import retrain_on_delivery
 from sunfleet.plans.training import TrainingOptions, train, train_incomplete
 from tests.builders import delivery, frame, numbered, sunny_hours, write_table
-from tests.support import assert_same_rows, read_report, rows_of
+from tests.support import assert_same_rows, last_run, read_report, rows_of
 
 OPTIONS = TrainingOptions([DecisionTree([4]), RandomForest([4], [2])], TimeSplit(n_folds=1), min_rows=100)
 ROWS = numbered([{**row, "batch_id": 1} for plant_id in "AB" for row in sunny_hours(plant_id, 200)])
@@ -41,9 +41,10 @@ def trained(spark, home):
 
 
 def test_the_reports_of_a_resumed_training_cover_both_runs(spark, home):
-    assert list(read_report(home / "training_results").plant_id) == list("AABB")
-    assert read_report(home / "top_features").plant_id.value_counts().to_dict() == {"A": 20, "B": 20}
-    assert rows_of(spark.read.parquet(f"{home}/fold_scores"), "plant_id") == [("A",), ("A",), ("B",), ("B",)]
+    assert list(read_report(home, "training", "training_results").plant_id) == list("AABB")
+    assert read_report(home, "training", "top_features").plant_id.value_counts().to_dict() == {"A": 20, "B": 20}
+    fold_scores = spark.read.parquet(str(last_run(home, "training") / "fold_scores"))
+    assert rows_of(fold_scores, "plant_id") == [("A",), ("A",), ("B",), ("B",)]
 
 
 def test_a_second_delivery_is_predicted_without_the_first(spark, home, tmp_path):
@@ -80,15 +81,15 @@ def test_an_unusable_model_is_reported_and_the_others_are_scored(spark, home, tr
     ModelStore(spark, f"{tmp_path}/models").save(trained.scalers.table, union_all([trained.models.rows, *damaged]))
 
     scores = run_evaluation(spark, f"{home}/rows.parquet", f"{tmp_path}/models", str(tmp_path), min_rows=100)
-    assert [row[-2] for row in rows_of(scores)] == pytest.approx(list(read_report(home / "training_results").rmse))
+    assert [row[-2] for row in rows_of(scores)] == pytest.approx(list(read_report(home, "training", "training_results").rmse))
     expected = [["A", name, name] for name in changes]
-    assert sorted(read_report(tmp_path / "skipped_plants").to_numpy().tolist()) == expected
+    assert sorted(read_report(tmp_path, "evaluation", "skipped_plants").to_numpy().tolist()) == expected
 
     requests = numbered([ROWS[0] | {"model_name": name} for name in (None, *changes)])
     write_table(tmp_path / "requests.parquet", "scoring_rows", requests)
     predictions = run_prediction(spark, f"{tmp_path}/requests.parquet", f"{tmp_path}/models", str(tmp_path))
     assert rows_of(predictions, "row_id") == [(0,)]
-    assert sorted(read_report(tmp_path / "unserved").to_numpy().tolist()) == [[*row, 1] for row in expected]
+    assert sorted(read_report(tmp_path, "prediction", "unserved").to_numpy().tolist()) == [[*row, 1] for row in expected]
 
 
 def test_the_evaluation_report_is_wide_for_any_families(spark, home, trained, tmp_path):
@@ -96,7 +97,7 @@ def test_the_evaluation_report_is_wide_for_any_families(spark, home, trained, tm
     trees = trained.models.rows.where("model_name = 'decision_tree'").selectExpr("* EXCEPT (model_name)", names)
     ModelStore(spark, f"{tmp_path}/models").save(trained.scalers.table, trees)
     run_evaluation(spark, f"{home}/rows.parquet", f"{tmp_path}/models", str(tmp_path), min_rows=100)
-    report = read_report(tmp_path / "evaluation_results")
+    report = read_report(tmp_path, "evaluation", "evaluation_results")
     assert report.shape == (2, 2 + 4 * 101)
     assert list(report["Ridge_r2"]) == list(report["ridge~2_r2"]) == list(report["m99_r2"])
 
@@ -115,6 +116,6 @@ def test_a_delivery_retrains_its_own_plants_and_may_come_twice(spark, tmp_path):
     ]
     assert_same_rows(first, second)
     errors = rows_of(first.where("plant_id = 'A'"), "decision_tree_rmse", "random_forest_rmse")[0]
-    assert list(errors) == pytest.approx(list(read_report(tmp_path / "out/training/training_results").rmse))
+    assert list(errors) == pytest.approx(list(read_report(tmp_path / "out", "training", "training_results").rmse))
     assert_same_rows(history.read().where("plant_id = 'B'"), frame(spark, "plant_hours", ROWS[200:]))
     assert not store.exists("B")

@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunfleet import workspace
-from sunfleet.errors import MissingArtifactError
+from sunfleet.errors import ConcurrentRunError, MissingArtifactError
 from sunfleet.models.store import ModelStore, load_artifacts
+from sunfleet.operators.lookup import Lookup
 from sunfleet.plans.refresh import MergedHistory
 from sunfleet.sinks.csv import write_report
 from sunfleet.sinks.plant_folders import PlantFolders
+from sunfleet.sinks.reports import last_reports, publishing
+from sunfleet.sinks.runs import Runs
 from sunfleet.sinks.upsert import UpsertTable, by_day
+from sunfleet.sources.history import read_history
 from sunfleet.sources.tables import read_table
 from tests.builders import frame, hour, numbered, sunny_hours, tuples
 from tests.odd_tables import PLANTS, write_odd_tables
@@ -22,7 +26,7 @@ SCHEMA = "row_id bigint, plant_id string, ts timestamp_ntz, note string"
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.glob("*=*/part-*"))
+    return set(folder.glob("**/*=*/part-*"))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -40,7 +44,7 @@ def test_a_large_plant_is_written_in_order_by_several_tasks_and_replaced_alone(s
     hot = [(at, "hot", None if at < 5 else hour(-at // 3), None) for at in range(400)]
     folders = PlantFolders(spark, str(tmp_path))
     folders.replace(tuples(spark, SCHEMA, [*hot, (0, "other", hour(0), None)]))
-    parts = sorted(tmp_path.glob("plant=hot_*/part-*"))
+    parts = sorted(tmp_path.glob("run=*/plant=hot_*/part-*"))
     written = [row["row_id"] for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
     assert len(parts) > 4
     assert written == [row[0] for row in sorted(hot, key=lambda row: (row[2] or hour(1), row[0]))]
@@ -51,6 +55,90 @@ def test_a_large_plant_is_written_in_order_by_several_tasks_and_replaced_alone(s
     assert untouched < data_files(tmp_path)
 
 
+def test_a_run_that_stops_anywhere_leaves_the_earlier_datasets_readable(spark, tmp_path, monkeypatch):
+    def rows(plants: str, note: str):
+        return tuples(spark, SCHEMA, [(0, plant_id, hour(0), note) for plant_id in plants])
+
+    folders = PlantFolders(spark, str(tmp_path))
+    folders.replace(rows("AB", "old"))
+    before, snapshot = file_times(tmp_path), folders.read(SCHEMA)
+    # Two made-up stops: a task that fails, and one between the last file and the marker.
+    failing = "if(plant_id = 'C', raise_error('made up'), note) AS note"
+    with pytest.raises(Exception, match="made up"):
+        folders.replace(workspace.materialize(rows("AC", "lost")).selectExpr("* EXCEPT (note)", failing))
+    with monkeypatch.context() as patch:
+        patch.setattr("sunfleet.storage.write_marker", lambda *_: None)
+        folders.replace(rows("AC", "lost"))
+    assert rows_of(folders.read(SCHEMA), "plant_id", "note") == [("A", "old"), ("B", "old")]
+
+    folders.replace(rows("AD", "new"))
+    assert rows_of(folders.read(SCHEMA), "plant_id", "note") == [("A", "new"), ("B", "old"), ("D", "new")]
+    assert rows_of(read_history(spark, str(tmp_path)), "plant_id") == [("A",), ("B",), ("D",)]
+    assert (before < file_times(tmp_path), rows_of(snapshot, "note")) == (True, [("old",)] * 2)
+    located = {plant_id: Path(folder) for plant_id, folder in rows_of(folders.locate(rows("ABC", "")))}
+    assert [pq.read_table(folder)["note"].to_pylist() for folder in located.values()] == [["new"], ["old"]]
+    in_use = set(tmp_path.glob("run=*")) - set(map(Path, folders.table.retired_runs()))
+    assert in_use == {folder.parent for folder in located.values()}
+
+
+def test_files_that_no_run_has_published_are_not_silently_hidden(spark, tmp_path):
+    (tmp_path / "plant=A_1").mkdir()
+    with pytest.raises(ValueError, match="no run has published"):
+        PlantFolders(spark, str(tmp_path)).replace(tuples(spark, SCHEMA, []))
+
+
+def test_runs_are_counted_and_of_two_at_once_only_one_is_published(spark, tmp_path):
+    runs, names = Runs(spark, str(tmp_path)), [None]
+    for count in range(10):
+        assert (runs.count(), runs.last(), runs.all()) == (count, names[-1], names[1:])
+        with runs.publishing() as name:
+            names.append(name)
+    with pytest.raises(ConcurrentRunError), runs.publishing(), runs.publishing() as faster:
+        pass
+    assert runs.last() == faster
+
+
+def test_reports_appear_together_and_never_mix_with_an_earlier_run(spark, tmp_path):
+    def sizes() -> list[int]:
+        return [last_reports(spark, str(tmp_path), "job").read(name, SCHEMA).count() for name in ("results", "skipped")]
+
+    def run(n_results: int, n_skipped: int | None) -> None:
+        with publishing(spark, str(tmp_path), "job") as reports:
+            reports.write_in_order(tuples(spark, SCHEMA, [(0, "A", hour(0), "")] * n_results), "results")
+            if n_skipped is None:
+                raise InterruptedError("made-up stop")
+            reports.write(tuples(spark, SCHEMA, [(0, "B", hour(0), "")] * n_skipped), "skipped")
+
+    assert last_reports(spark, str(tmp_path), "job") is None
+    run(2, 1)
+    with pytest.raises(InterruptedError):
+        run(5, None)
+    assert sizes() == [2, 1]
+    run(0, 3)
+    assert sizes() == [0, 3]
+
+
+def test_a_delivery_for_one_plant_neither_reads_nor_rewrites_other_buckets_or_months(spark, tmp_path):
+    rows = numbered([row for number in range(12) for row in sunny_hours(f"P{number}", 6, step_hours=400)])
+    MergedHistory(spark, str(tmp_path), n_buckets=4).replace_hours(frame(spark, "plant_hours", rows))
+    history, before = MergedHistory(spark, str(tmp_path)), data_files(tmp_path)
+    plant = Lookup.of(tuples(spark, "plant_id string", [("P0",)]))
+    own = {Path(uri.removeprefix("file://")) for uri in history.read(plant).inputFiles()} & before
+    assert (history.n_buckets, len({path.parents[1] for path in own})) == (4, 1)
+
+    # The other buckets are spoiled on purpose while the delivery is taken in, so that any read of them would fail.
+    others = {path: path.read_bytes() for path in before - own}
+    for path in others:
+        path.write_bytes(b"spoiled")
+    revised = rows[0] | {"generation": 99.0}
+    history.replace_hours(frame(spark, "plant_hours", [revised]))
+    assert_same_rows(history.read(plant), frame(spark, "plant_hours", [revised, *rows[1:6]]))
+    assert [path.parent.name for path in data_files(tmp_path) - before] == ["period=202301"]
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same_rows(history.read(), frame(spark, "plant_hours", [revised, *rows[1:]]))
+
+
 def test_an_empty_report_is_not_written(spark, tmp_path):
     write_report(tuples(spark, SCHEMA, []), str(tmp_path), "report")
     assert not (tmp_path / "report").exists()
@@ -137,6 +225,38 @@ def test_a_save_touches_no_earlier_file_and_counts_only_when_complete(spark, mod
     assert rows_of(compacted.catalog(), "n_saves") == [(1,), (1,)]
 
 
+def test_after_a_hundred_saves_a_load_opens_only_the_index_and_the_winning_revisions(spark, model, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    for number in range(1, 101):
+        store.save(models=model("B" if number == 7 else "A", "m", float(number)))
+    assert rows_of(store.catalog(), "plant_id", "n_saves") == [("A", 99), ("B", 1)]
+
+    def spoil_all_but(*kept: str) -> None:
+        for path in tmp_path.glob("*/*/part-*"):
+            if not str(path.relative_to(tmp_path)).startswith(kept):
+                path.write_bytes(b"spoiled on purpose, so that any read of it would fail")
+
+    spoil_all_but("indexes/000000100", "revisions/000000100", "revisions/000000007")
+    assert leaves(store) == [("A", 100.0), ("B", 7.0)]
+    spoil_all_but("indexes/000000100", "revisions/000000007")
+    one_plant = store.load_all(Lookup.of(tuples(spark, "plant_id string", [("B",)]))).models.rows
+    assert rows_of(one_plant, "nodes[0].node_value") == rows_of(store.load("B", "m"), "nodes[0].node_value") == [(7.0,)]
+
+
+def test_a_store_of_revisions_without_an_index_is_read_and_continued(spark, model, tmp_path):
+    (tmp_path / "committed").mkdir()
+    for number, (plant_id, value) in enumerate([("A", 1.0), ("B", 2.0), ("A", 3.0)]):
+        revision = f"{number:09}-old"
+        stamps = "'model' AS artifact_kind", "0L AS save_id", "true AS overrides", f"'{revision}' AS revision"
+        rows = model(plant_id, "m", value).selectExpr("* EXCEPT (saved_at)", "localtimestamp() AS saved_at", *stamps)
+        rows.write.parquet(f"{tmp_path}/revisions/{revision}")
+        (tmp_path / "committed" / revision).touch()
+    store = ModelStore(spark, str(tmp_path))
+    assert leaves(store) == [("A", 3.0), ("B", 2.0)]
+    store.save(models=model("B", "m", 4.0))
+    assert (leaves(store), rows_of(store.catalog(), "n_saves")) == ([("A", 3.0), ("B", 4.0)], [(2,), (2,)])
+
+
 def test_a_store_in_buckets_of_any_count_is_read_and_continued(spark, model, tmp_path):
     rows = model("A", "m", 1.0).union(model("B", "m", 2.0)).drop("saved_at")
     stamps = ("'model' AS artifact_kind", "TIMESTAMP_NTZ '2999-01-01' AS saved_at", "0L AS save_id", "plant_id AS part")

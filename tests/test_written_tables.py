@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pytest
 
+from sunfleet.operators.bloom import bloom_filtered
 from sunfleet.operators.forecasts import with_actuals
+from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.queries import history, serving, training
 from sunfleet.session import default_settings
 from sunfleet.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, read_report, rows_of
+from tests.builders import frame, hour, numbered
+from tests.support import assert_same_rows, data_folder, read_csv_folder, rows_of
 
 
 @pytest.fixture
@@ -51,7 +54,7 @@ def test_feature_selections(spark, run):
 
 def test_gaps_in_the_selected_features(spark, run):
     values, path = run(serving.apply_feature_selection, "feature_selection")
-    gaps = read_report(Path(path, "gaps")).merge(serving.select_features(spark, data_folder("sf0.001")).toPandas())
+    gaps = read_csv_folder(Path(path, "gaps")).merge(serving.select_features(spark, data_folder("sf0.001")).toPandas())
     assert gaps.n_absent.sum() == (gaps.n_rows * gaps.n_selected).sum() - values.count() > 0
 
 
@@ -70,3 +73,28 @@ def test_the_history_is_cut_to_the_forecast_days_before_its_first_shuffle(spark)
     assert "BroadcastHashJoin" in below_the_shuffle
     assert "LeftSemi" in below_the_shuffle
     assert "GreaterThanOrEqual(ts" in below_the_shuffle
+
+
+def test_too_many_forecast_days_to_broadcast_still_cut_the_history_before_its_first_shuffle(spark, no_broadcasts):
+    tables = (read_table(spark, data_folder("sf0.001"), name) for name in ("forecast_log", "plant_hours"))
+    plan = with_actuals(*tables)._jdf.queryExecution().executedPlan().toString()
+    below_the_shuffle = plan[: plan.rindex("generation:double")].rsplit("Exchange hashpartitioning", 1)[1]
+    assert "LeftSemi" in below_the_shuffle
+    assert "bloom_words" in below_the_shuffle
+
+
+def test_one_old_forecast_does_not_widen_the_period_that_is_scanned(spark):
+    forecasts = [{"plant_id": "A", "model_name": "m", "ts": hour(at)} for at in (-24 * 365, *range(24 * 30))]
+    history = read_table(spark, data_folder("sf0.001"), "plant_hours")
+    pairs = with_actuals(frame(spark, "forecast_log", numbered(forecasts, "forecast_id")), history)
+    assert "< 2022-01-02 00:00:00" in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(("max_bytes", "most_strays"), [(2**27, 0.01), (2**13, 0.4)])
+def test_a_bloom_filter_keeps_every_partner_and_few_others(spark, monkeypatch, max_bytes, most_strays):
+    monkeypatch.setattr("sunfleet.operators.bloom.MAX_FILTER_BYTES", max_bytes)
+    rows = spark.range(200_000).selectExpr("string(id % 1000) AS plant_id", "int(id DIV 1000) AS day")
+    partners = Lookup.of(rows.where("day < 20").selectExpr("plant_id", "bigint(day) AS day"))
+    kept = dict(rows_of(summarize(bloom_filtered(rows, partners, rows.columns), ["day < 20"], "count(*)")))
+    assert kept[True] == 20_000
+    assert kept[False] < most_strays * 180_000
