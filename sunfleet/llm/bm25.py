@@ -35,7 +35,7 @@ _ENTRY = ("number", "n_words", "top_term", "terms", "counts", "room")
 # An entry takes this much room besides its terms, which bounds the number of short ones in a task.
 _BYTES_PER_DOCUMENT = 1024
 _BYTES_PER_MATCH = 16
-_DOCUMENTS_PER_SHARD = 2048
+_DOCUMENTS_PER_SHARD = 3072
 _MOST_VOCABULARIES = 12
 # A term that joins this share of all pairs of a query and a text is added faster by a matrix product.
 _COMMON_SHARE = 1 / 200
@@ -184,10 +184,10 @@ class Statistics(NamedTuple):
 
         def lists(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
             postings, n_holders = shard.postings(held[chosen]), shard.sizes[held[chosen]]
-            text, count = shard.places[postings].astype(np.int64), shard.counts[postings].astype(np.float32)
+            text, count = np.int64(shard.places.take(postings)), np.float32(shard.counts.take(postings))
             ceiling = np.repeat(np.float32(idf[asked[chosen]] * (SATURATION + 1) / WEIGHT_STEP), n_holders)
-            weight = np.maximum(np.rint(ceiling * count / (count + damping[text])), 1)
-            query = queries.places[queries.postings(asked[chosen])]
+            weight = np.maximum(np.rint(ceiling * count / (count + damping.take(text))), 1)
+            query = queries.places.take(queries.postings(asked[chosen]))
             return queries.sizes[asked[chosen]], query, n_holders, text, weight
 
         def dense(sizes: np.ndarray, columns: np.ndarray, values: np.ndarray | int, width: int) -> np.ndarray:
@@ -205,7 +205,9 @@ class Statistics(NamedTuple):
         steps = np.searchsorted(offsets_of(sizes), np.arange(0, sizes.sum(), _POSTINGS_PER_STEP))
         for step in (slice(*ends) for ends in pairwise([*steps, len(sizes)])):
             postings = ranges(starts[step], sizes[step])
-            np.add.at(scores.reshape(-1), np.repeat(row[step], sizes[step]) + text[postings], weight[postings])
+            cells = np.repeat(row[step], sizes[step])
+            cells += text.take(postings, mode="clip")
+            np.add.at(scores.reshape(-1), cells, weight.take(postings, mode="clip"))
         return scores
 
 

@@ -6,7 +6,8 @@ fit is cut, and its rest stays in the pool. So every sequence is full, except th
 
 Windows are filled in waves, each of which about halves the pool. The shortest documents become seeds, all shards of
 an index over the others are searched for them, and Spark settles their competing claims. A seed that is left with
-room asks again in the next wave. Once the pool fits in a task, its seeds choose there one after another.
+room asks again in the next wave, for a longer list. Once the pool fits in a task, its seeds choose there one after
+another.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,17 +22,24 @@ from pyspark.sql import DataFrame
 from sunfleet.llm.batches import TEXT, cut_bytes, map_texts
 from sunfleet.llm.bm25 import ENTRY_COLUMNS, MAX_DOCUMENTS, TASK_BYTES, Index, Shard, Statistics, index_entries, invert
 from sunfleet.llm.prefix_sums import with_total_before
+from sunfleet.llm.shared_tables import COMPACT
 from sunfleet.llm.tokenizer import load_tokenizer
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all
-from sunfleet.session import task_slots
+from sunfleet.session import run_together, task_slots
 from sunfleet.workspace import materialize, materialize_in_scope
 
 # A run is some tokens of a document, at an offset in the window of a seed. Windows are numbered by their `turn`.
 _RUN = ("row_no", "number", "start", "length", "seed", "offset", "turn")
-_WINDOWS_PER_SEED = 2
-_LINKS_PER_NEIGHBOR = 28
-_CLAIMS_PER_SEARCH = 3
+# A wave opens this share of the windows that the pool has tokens for.
+_WAVE_SHARE = 0.6
+_LINKS_PER_NEIGHBOR = 56
+_MOST_DEEPENING = 6
+_CLAIMS_PER_SEARCH = 4
+# Claims end once no more than the first share of a wave's seeds has room. Above the second, the wave has stalled.
+_SETTLED_SHARE, _STALLED_SHARE = 0.1, 0.85
+# The lower, the stronger a claim: by its rank, and then by a clearly higher score.
+_STANDING = "256 * rank - int(4 * log2(1 + score))"
 _SEEDS_PER_STEP = 256
 _POOL_ROWS_PER_TASK = 100_000
 
@@ -56,7 +64,7 @@ class _Pool(NamedTuple):
 
     @property
     def n_windows_wanted(self) -> int:
-        return self.n_tokens // (_WINDOWS_PER_SEED * self.window)
+        return int(_WAVE_SHARE * self.n_tokens / self.window)
 
     def sized(self, rows: DataFrame) -> DataFrame:
         """Rows about the pool in no more partitions than it needs, for it keeps shrinking."""
@@ -78,13 +86,13 @@ class _Pool(NamedTuple):
         return ranked.where(f"place < {self.n_windows_wanted - self.n_seeds}").selectExpr("row_no", "number", *run)
 
     def settled(self, links: DataFrame) -> DataFrame:
-        """Each document is offered to the seed that ranks it highest, and each seed takes its best offers until full."""
+        """Each document is offered to the seed that ranks it highest, which takes its best offers until full."""
         seeds = self.rows.where("filled > 0").select("number AS query", "filled")
         unused = self.rows.where("left > 0").select("number", "row_no", "doc_tokens", "left")
         open_links = unused.attach(links.join(seeds.hinted, "query", "left_semi"), ["number"], "left_semi")
-        # Equal ranks are decided by lot. Rank and seed share one number, whose minimum needs no sort.
+        # Equal claims are decided by lot. Standing and seed share one number, whose minimum needs no sort.
         lot = f"(xxhash64(number) & {MAX_DOCUMENTS - 1})"
-        claims = summarize(open_links, ["number"], f"min(rank * {MAX_DOCUMENTS} + (query ^ {lot})) AS claim")
+        claims = summarize(open_links, ["number"], f"min(standing * {MAX_DOCUMENTS} + (query ^ {lot})) AS claim")
         offers = claims.selectExpr("number", "claim", f"(claim % {MAX_DOCUMENTS}) ^ {lot} AS query")
         offset = "filled + sum(left) OVER (PARTITION BY query ORDER BY claim) - left AS offset"
         run = "doc_tokens - left AS start", f"least(left, {self.window} - offset) AS length", "query AS seed", "offset"
@@ -95,18 +103,21 @@ class _Pool(NamedTuple):
 def _wave(pool: _Pool, encoded: DataFrame, statistics: Statistics, turn: int, task_bytes: int) -> DataFrame:
     """The runs that one search gives. Offers that a seed does not need go to the others, a few times over.
 
-    Where most seeds have been outbid before, as among near copies, they also claim their reserves. These differ from
-    seed to seed, so even then the pool shrinks by a steady share.
+    Longer seeds agree more on their neighbors, so the lists grow as the pool shrinks. If nearly all seeds were outbid
+    even so, as happens among copies, they also claim their reserves. These differ from seed to seed, so no crowd can
+    stall the packing.
     """
-    is_contested = 2 * pool.n_seeds > pool.n_windows_wanted
-    depth = ceil(_LINKS_PER_NEIGHBOR * pool.window * pool.rows.n_rows / pool.n_tokens)
+    has_stalled = pool.n_seeds > _STALLED_SHARE * pool.n_windows_wanted
+    n_links = _LINKS_PER_NEIGHBOR * min(statistics.n_documents, _MOST_DEEPENING * pool.rows.n_rows)
+    depth, few = ceil(n_links * pool.window / pool.n_tokens), _SETTLED_SHARE * pool.n_windows_wanted
     runs = [materialize(pool.sized(pool.new_seeds(turn)))]
     pool = pool.after(runs[-1])
     n_tasks = max(task_slots(encoded.sparkSession), pool.room // (2 * task_bytes))
     index = Index.of(pool.entries(encoded, "left > 0").coalesce(n_tasks), statistics, task_bytes)
-    links = materialize(index.search(pool.entries(encoded, "filled > 0"), depth, is_contested).drop("score"))
-    for claim in range(_CLAIMS_PER_SEARCH):
-        pool = pool.after(runs[-1]) if claim else pool
+    found = index.search(pool.entries(encoded, "filled > 0"), depth, has_stalled)
+    links = materialize(found.selectExpr("query", "number", f"{_STANDING} AS standing"))
+    runs.append(materialize(pool.sized(pool.settled(links))))
+    while len(runs) <= _CLAIMS_PER_SEARCH and (pool := pool.after(runs[-1])).n_seeds > few:
         runs.append(materialize(pool.sized(pool.settled(links))))
     return pool.sized(union_all(runs))
 
@@ -114,10 +125,10 @@ def _wave(pool: _Pool, encoded: DataFrame, statistics: Statistics, turn: int, ta
 def _fill_in_turn(
     batches: Iterable[pa.RecordBatch], statistics: Statistics, window: int, first_turn: int
 ) -> Iterator[pa.RecordBatch]:
-    """The runs that empty a small pool. Open windows come first, then the rests of cut documents, then the others."""
+    """The runs that empty a small, sorted pool. Open windows choose first, then cut documents, then the others."""
     if not (batches := list(batches)):
         return
-    pool, runs = pa.Table.from_batches(batches).sort_by("number"), []
+    pool, runs = pa.Table.from_batches(batches), []
     row_no, number, doc_tokens, left, filled = (
         pool[name].to_numpy().copy() for name in ("row_no", "number", "doc_tokens", "left", "filled")
     )
@@ -144,17 +155,17 @@ def _fill_in_turn(
     yield pa.record_batch(list(np.hstack(runs)), names=_RUN)
 
 
-def _retrieval_runs(encoded: DataFrame, heads: Lookup, window: int, task_bytes: int) -> DataFrame:
+def _retrieved(encoded: DataFrame, heads: Lookup, statistics: Statistics, window: int, task_bytes: int) -> DataFrame:
     """The runs of all tokens that do not fill windows of their document's own."""
-    statistics, waves = Statistics.of(encoded, task_bytes), []
+    waves = []
     pool = _Pool.of(heads.table.selectExpr("*", f"doc_tokens % {window} AS left", "0L AS filled"), window)
-    while pool.room > task_bytes and pool.n_windows_wanted:
+    while pool.room > 2 * task_bytes and pool.n_windows_wanted:
         wave = partial(_wave, pool, encoded, statistics, len(waves), task_bytes)
         waves.append(materialize_in_scope(encoded.sparkSession, wave))
         pool = pool.after(waves[-1])
     fill = partial(_fill_in_turn, statistics=statistics, window=window, first_turn=len(waves))
-    last = pool.entries(encoded).repartition(1).mapInArrow(fill, ", ".join(f"{name} bigint" for name in _RUN))
-    return union_all([*waves, materialize(last)])
+    last = pool.entries(encoded).repartition(1).sortWithinPartitions("number")
+    return union_all([*waves, materialize(last.mapInArrow(fill, ", ".join(f"{name} bigint" for name in _RUN)))])
 
 
 def _placed(runs: DataFrame, heads: DataFrame, window: int) -> DataFrame:
@@ -184,7 +195,7 @@ def pack_documents(
     others. Ties are broken the same way on every run. Other columns are ignored, and no rows give none.
 
     A seed asks every shard for all its words, so the work grows with the square of the number of documents. A task
-    holds about `task_bytes` of terms at a time, and the caller holds only totals.
+    holds about `task_bytes` of terms at a time, the last one twice that, and the caller holds only totals.
     """
 
     def encode(batch: pa.RecordBatch) -> dict:
@@ -196,13 +207,17 @@ def pack_documents(
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
     columns = f"doc_id bigint, text_hash bigint, ids binary, doc_tokens bigint, {ENTRY_COLUMNS}"
     encoded = map_texts(texts, encode, columns).selectExpr("*", "monotonically_increasing_id() AS row_no")
-    encoded = materialize(encoded, compression="zstd")
+    encoded = materialize(encoded, **COMPACT)
     order = ["doc_tokens", "doc_id", "text_hash", "row_no"]
-    heads = Lookup.of(with_total_before(encoded.select(*order, "room"), order, "1", "number").drop(*order[1:3]))
+    heads, statistics = run_together(
+        documents.sparkSession,
+        lambda: Lookup.of(with_total_before(encoded.select(*order, "room"), order, "1", "number").drop(*order[1:3])),
+        lambda: Statistics.of(encoded, task_bytes),
+    )
     if heads.n_rows > MAX_DOCUMENTS:
         raise ValueError(f"{heads.n_rows} documents are more than the {MAX_DOCUMENTS} that an index can number")
 
-    runs = Lookup.of(_placed(_retrieval_runs(encoded, heads, window, task_bytes), heads.table, window))
+    runs = Lookup.of(_placed(_retrieved(encoded, heads, statistics, window, task_bytes), heads.table, window))
     first = f"greatest(run_start, number * {window})"
     return (
         encoded.join(runs.hinted, "row_no")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from sunfleet import storage
 from sunfleet.workspace import new_folder
 
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # Rows may take megabytes. Parquet would otherwise gather a hundred of them before it looks at their size.
-_WIDE_ROWS = {"compression": "zstd", "parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
+_WIDE_ROWS = {**COMPACT, "parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 
 
 class SharedTable(NamedTuple):

@@ -161,7 +161,7 @@ def test_a_wave_settles_claims_as_a_plain_loop_does(spark, no_broadcasts):
 
     columns = "row_no bigint, number bigint, room bigint, doc_tokens bigint, left bigint, filled bigint"
     pool = packing._Pool.of(spark.createDataFrame(members, columns), window)
-    runs = pool.settled(spark.createDataFrame(links, "query bigint, rank int, number bigint"))
+    runs = pool.settled(spark.createDataFrame(links, "query bigint, standing int, number bigint"))
     assert rows_of(runs, "number", "seed", "offset", "length") == sorted(expected)
 
 
@@ -169,7 +169,7 @@ def test_waves_bring_each_seed_its_one_relative_from_any_shard(spark, waves):
     draw = random.Random(5)
     names = [" ".join(f"{letter}{number}" for letter in "xyz") for number in range(40)]
     texts = [*names, *(f"{name} {prose(draw, 22)}" for name in names), *(prose(draw, 15) for _ in range(520))]
-    pieces = materialize(pack_documents(documents(spark, list(enumerate(texts))), PATH, 128, task_bytes=300_000))
+    pieces = materialize(pack_documents(documents(spark, list(enumerate(texts))), PATH, 128, task_bytes=120_000))
     assert len(waves) == 2
     assert_whole_and_full(pieces, dict(enumerate(texts)), 128)
     assert {tuple(row.doc_ids[:2]) for row in assemble_sequences(pieces).collect() if row.doc_ids[0] < 40} == {
@@ -180,11 +180,11 @@ def test_waves_bring_each_seed_its_one_relative_from_any_shard(spark, waves):
 def test_crowds_of_exact_and_near_copies_take_few_waves_and_reruns_agree(spark, waves):
     texts = ["one and the same text"] * 400 + [f"nearly the same{' again' * number}" for number in range(800)]
     rows = documents(spark, list(enumerate(texts)))
-    first = materialize(pack_documents(rows, PATH, window=16, task_bytes=400_000))
+    first = materialize(pack_documents(rows, PATH, window=16, task_bytes=200_000))
     assert 2 <= len(waves) <= 4
     assert_whole_and_full(first, dict(enumerate(texts)), 16)
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        assert_same_rows(pack_documents(rows.repartition(3), PATH, window=16, task_bytes=400_000), first)
+        assert_same_rows(pack_documents(rows.repartition(3), PATH, window=16, task_bytes=200_000), first)
 
 
 def test_every_word_of_a_long_seed_finds_its_neighbor(spark):
@@ -196,7 +196,7 @@ def test_every_word_of_a_long_seed_finds_its_neighbor(spark):
 
 def test_repeated_rows_that_overfill_a_task_are_packed_without_gaps(spark, waves):
     rows, n_tokens = documents(spark, [(7, "one and the same row")] * 500), len(plain_ids("one and the same row")) + 1
-    pieces = materialize(pack_documents(rows, PATH, window=64, task_bytes=400_000))
+    pieces = materialize(pack_documents(rows, PATH, window=64, task_bytes=200_000))
     sizes = [len(row.ids) // 4 for row in assemble_sequences(pieces).orderBy("sequence_id").collect()]
     assert (waves, set(sizes[:-1]), sum(sizes)) == ([500], {64}, 500 * n_tokens)
     assert pieces.where("start = 0").count() == 500
