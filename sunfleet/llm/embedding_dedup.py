@@ -1,13 +1,16 @@
 """Near duplicates among embeddings, by comparing vectors within the cells of a spherical k-means.
 
-Unlike in SemDeDup (Abbas et al., 2023), no pair is lost at a border. If two linked vectors lie in different cells,
-one of them is within half the linking distance of the plane between those cells. So each vector also visits the
-cells whose borders are that near, and meets all its partners.
+Unlike in SemDeDup (Abbas et al., 2023), pairs are not lost at borders. If two linked vectors lie in different cells,
+one of them is within half the linking distance of the plane between those cells. So a vector also visits the cells
+whose borders are near, and is compared with their residents.
+
+In d dimensions only about one √d-th of the difference between two vectors runs across any given plane. Wide vectors
+therefore look less far, or they would visit nearly every cell.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil, isqrt, sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,13 @@ from sunfleet.llm.duplicates import spanning_links
 from sunfleet.llm.learning import bounded_sample
 from sunfleet.operators.components import with_components
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize, union_all
+from sunfleet.operators.relational import no_rows, summarize, union_all
 from sunfleet.session import ship_package, wide_partitions
 from sunfleet.workspace import materialize
 
 # All tasks get the centroids. Beyond this many numbers in them, cells grow and are compared in more blocks.
 MAX_CENTROID_VALUES = 2**23
+CAUTION = 8.0
 _SCORES_IN_MEMORY = 2**21
 _ROUNDING_SLACK = 1e-6
 _COMPARABLE = (
@@ -64,66 +68,75 @@ def spherical_kmeans(points: DataFrame, width: int, n_cells: int, n_iterations:
     return centroids
 
 
-def _assign(batches: Iterable[pa.RecordBatch], centroids: np.ndarray, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    reach = sqrt(2 - 2 * min_cosine) / 2
+def _assign(batches: Iterable[pa.RecordBatch], centroids: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, _, cosines in _scored(batch, centroids):
-            home = cosines.argmax(axis=1)
-            apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
+            homes, home = np.unique(cosines.argmax(axis=1), return_inverse=True)
+            apart = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))[home]
             visited = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + _ROUNDING_SLACK
             cells = lists(np.nonzero(visited)[1], visited.sum(axis=1))
-            yield part.append_column("home", pa.array(home)).append_column("cells", cells)
+            yield part.append_column("home", pa.array(homes[home])).append_column("cells", cells)
 
 
-def _with_cells(points: DataFrame, min_cosine: float, rows_per_cell: int, n_iterations: int) -> DataFrame:
-    """Add each point's `home` cell and all `cells` that it visits. Each width of vector has centroids of its own."""
+def with_cells(
+    points: DataFrame, min_cosine: float, caution: float, rows_per_cell: int, n_iterations: int
+) -> DataFrame:
+    """Add each point's `home` cell and all `cells` that it visits. Each `width` of vector has centroids of its own."""
     largest = summarize(points.groupBy("label", "width").count(), ["width"], "max(count) AS n_points")
-    divided = dict(largest.where(f"n_points > {rows_per_cell}").collect())
-    parts = [points.where(~points["width"].isin(*divided)).selectExpr("*", "0L AS home", "array(0L) AS cells")]
-    for width, n_points in divided.items():
+    columns = f"{points.schema.toNullable().toDDL()}, home bigint, cells array<bigint>"
+    parts = [no_rows(points.sparkSession, columns)]
+    for width, n_points in largest.where("n_points > 1").collect():
         own = points.where(f"width = {width}")
-        # With more cells than the root of the count, finding a vector's cell would cost more than comparing within it.
-        n_cells = min(ceil(n_points / rows_per_cell), isqrt(n_points), max(MAX_CENTROID_VALUES // width, 1))
-        assign = partial(_assign, centroids=spherical_kmeans(own, width, n_cells, n_iterations), min_cosine=min_cosine)
-        parts.append(own.mapInArrow(assign, f"{points.schema.toDDL()}, home bigint, cells array<bigint>"))
+        # With more cells than this, finding a vector's cells would cost more than comparing within them.
+        n_cells = min(ceil(n_points / rows_per_cell), ceil(2 * sqrt(n_points)), max(MAX_CENTROID_VALUES // width, 1))
+        reach = sqrt(2 - 2 * min_cosine) / 2 * min(caution / sqrt(width), 1)
+        assign = partial(_assign, centroids=spherical_kmeans(own, width, n_cells, n_iterations), reach=reach)
+        parts.append(own.mapInArrow(assign, columns))
     return union_all(parts)
 
 
-def _compare_blocks(key: tuple[pa.Scalar, ...], tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For two blocks of a cell: each linked `point`, its `n_links` there, and the least point that they lead to."""
-    _, width, cell, low, high = (value.as_py() for value in key)
-    point, n_rows, home, block = (tile[name].to_numpy() for name in ("point", "n_rows", "home", "block"))
-    vectors = _unit_vectors(tile["embedding"], width)
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    linked = vectors[left] @ vectors[right].T >= min_cosine
-    a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    a, b = left[a], right[b]
+def _compare_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, min_cosine: float) -> pa.Table:
+    """For some residents and some members of a cell: each linked `point`, its `n_links` and the least one reached."""
+    width = key[1].as_py()
+    point, n_rows, home, is_host = (tile[name].to_numpy() for name in ("point", "n_rows", "home", "is_host"))
+    vectors, hosts, guests = _unit_vectors(tile["embedding"], width), np.flatnonzero(is_host), np.flatnonzero(~is_host)
+    linked = vectors[hosts] @ vectors[guests].T >= min_cosine
 
-    # A pair may meet in several cells. It counts in the lesser of its two homes that both ends visit.
-    visits = (pc.list_flatten(tile["cells"]).to_numpy() << 32) + pc.list_parent_indices(tile["cells"]).to_numpy()
-    shared_homes = (np.where(np.isin((home[x] << 32) + y, visits), home[x], np.inf) for x, y in ((a, b), (b, a)))
-    counts_here = np.minimum(*shared_homes) == cell
-    a, b = a[counts_here], b[counts_here]
+    # Two points that visit each other's homes meet twice. They count where the lesser one is the host.
+    visited, visitor = pc.list_flatten(tile["cells"]).to_numpy(), pc.list_parent_indices(tile["cells"]).to_numpy()
+    cells, column = np.unique(np.concatenate([home[guests], visited]), return_inverse=True)
+    visits = np.zeros((len(tile), len(cells)), bool)
+    visits[visitor, column[len(guests) :]] = True
+    a, b = np.nonzero(linked & ((point[hosts, None] < point[guests]) | ~visits[hosts][:, column[: len(guests)]]))
+    a, b = hosts[a], guests[b]
 
-    n_links = np.bincount(a, n_rows[b], len(tile)) + np.bincount(b, n_rows[a], len(tile))
     linked_points, roots = spanning_links(point[a], point[b])
-    by_point = n_links[np.argsort(point)].astype(np.int64)
-    return pa.table({"point": linked_points, "root": roots, "n_links": by_point[by_point > 0]})
+    by_row = np.bincount(a, n_rows[b], len(tile)) + np.bincount(b, n_rows[a], len(tile))
+    n_links = np.bincount(np.searchsorted(linked_points, point[by_row > 0]), by_row[by_row > 0])
+    return pa.table({"point": linked_points, "root": roots, "n_links": n_links.astype(np.int64)})
 
 
 def _links_within_cells(assigned: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Every block of a cell's residents hosts every block of its members. Visitors never meet each other."""
     cell = ["label", "width", "cell"]
     members = assigned.selectExpr("*", "explode(cells) AS cell")
-    sizes = summarize(members, cell, f"ceil(count(*) / {block_rows}) AS n_blocks", "count(*) AS n_members")
+    blocks = f"ceil(count_if(home = cell) / {block_rows}) AS n_low", f"ceil(count(*) / {block_rows}) AS n_high"
+    sizes = summarize(members, cell, *blocks, "count(*) AS n_members").where("n_members > 1 AND n_low > 0")
     tiles = (
-        Lookup.of(sizes.where("n_members > 1").drop("n_members"))
+        Lookup.of(sizes.drop("n_members"))
         .attach(members, cell)
-        .selectExpr("*", "pmod(xxhash64(point), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (n_blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("*", "explode(if(home = cell, array(true, false), array(false))) AS is_host")
+        .selectExpr("*", "explode(sequence(0, if(is_host, n_high, n_low) - 1)) AS other")
+        .selectExpr(
+            "* EXCEPT (n_low, n_high, other, cells)",
+            "if(is_host, cells, array()) AS cells",
+            "if(is_host, pmod(xxhash64(point), n_low), other) AS low",
+            "if(is_host, other, pmod(xxhash64(point), n_high)) AS high",
+        )
     )
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _compare_blocks(key, tile, min_cosine)
+        return _compare_tile(key, tile, min_cosine)
 
     tile = [*cell, "low", "high"]
     spread = tiles.repartition(wide_partitions(tiles.sparkSession), *tile)
@@ -133,7 +146,8 @@ def _links_within_cells(assigned: DataFrame, min_cosine: float, block_rows: int)
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.98,
-    rows_per_cell: int = 512,
+    caution: float = CAUTION,
+    rows_per_cell: int = 8,
     block_rows: int = 1024,
     n_iterations: int = 3,
 ) -> DataFrame:
@@ -142,17 +156,21 @@ def embedding_duplicates(
     Every row gets `n_links`, the other rows linked to it directly; `component_id`, the least id that links lead to;
     and `kept`, whether that is its own id. A row links with nothing if its label is null, or its vector is null,
     empty or zero or has a null or non-finite component. Vectors of different lengths never link. Repeated rows link
-    with each other. A null id is the least only where no other is reached. No rows give none.
+    with each other, and so do two at exactly `min_cosine`. A null id is the least only where no other is reached.
+    Other columns are ignored, and no rows give none.
+
+    A link can be missed only if its difference runs across a border by `caution` times the usual share. So none is
+    missed in up to `caution`² dimensions, and with ``math.inf`` the search is exact in any number of them.
 
-    The other parameters never change the result. Equal vectors are compared once. A cell of any size is compared in
-    pairs of blocks of about `block_rows`, which return a row per vector and not per pair.
+    Equal vectors are compared once. A cell of any size is compared in pairs of blocks of about `block_rows`, which
+    return a row per vector and not per pair.
     """
     ship_package(embeddings.sparkSession)
     rows, vector = embeddings.select("vec_id", "label", "embedding"), ["label", "embedding"]
     points = summarize(rows.where(_COMPARABLE), vector, "count(*) AS n_rows", "min(vec_id) AS first_id")
     points = materialize(points.selectExpr("*", "size(embedding) AS width", "monotonically_increasing_id() AS point"))
 
-    assigned = materialize(_with_cells(points.drop("first_id"), min_cosine, rows_per_cell, n_iterations))
+    assigned = materialize(with_cells(points.drop("first_id"), min_cosine, caution, rows_per_cell, n_iterations))
     links = materialize(_links_within_cells(assigned, min_cosine, block_rows))
     degrees = summarize(links, ["point"], "sum(n_links) AS n_others")
     linked = points.join(degrees, "point", "left").selectExpr("*", "coalesce(n_others, 0) + n_rows - 1 AS n_links")

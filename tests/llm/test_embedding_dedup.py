@@ -1,7 +1,14 @@
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
-from sunfleet.llm import queries, queries_sql
+from sunfleet.llm import embedding_dedup, queries, queries_sql
+from sunfleet.llm.batches import matrix_rows
 from sunfleet.llm.embedding_dedup import embedding_duplicates
+from sunfleet.operators.relational import summarize
 from tests.builders import tuples, write_table
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
@@ -24,9 +31,68 @@ def test_no_link_is_lost_or_doubled_at_the_borders_of_cells_and_blocks(spark, tm
     assert_same_rows(groups, run_sql(queries_sql.EMBEDDING_GROUPS, str(tmp_path)))
 
 
-def test_the_sample_embeddings_against_sql(spark):
+@pytest.fixture
+def cell_sizes(monkeypatch) -> list:
+    """The numbers of residents and of members in each cell that is compared."""
+    sizes, compare = [], embedding_dedup._links_within_cells
+
+    def measured(assigned, *arguments):
+        members = assigned.selectExpr("label", "home", "explode(cells) AS cell")
+        counts = summarize(members, ["label", "cell"], "count_if(home = cell) AS n_residents", "count(*) AS n_members")
+        sizes.extend(rows_of(counts, "n_residents", "n_members"))
+        return compare(assigned, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_links_within_cells", measured)
+    return sizes
+
+
+def with_planted_pairs(spark, folder, vectors: np.ndarray, directions: np.ndarray):
+    """The vectors, and after them a partner for each of the first few that only just links with it."""
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    own = vectors[: len(directions)]
+    across = directions - own * (directions * own).sum(axis=1, keepdims=True)
+    partners = 0.9801 * own + math.sqrt(1 - 0.9801**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    rows = np.vstack([vectors, partners]).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": matrix_rows(rows), "label": [0] * len(rows)})
+    pq.write_table(table, folder / "embeddings.parquet", row_group_size=2500)
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+@pytest.mark.parametrize("n_topics", [1000, 19_000])
+def test_wide_vectors_need_few_products_and_keep_their_links(spark, tmp_path, cell_sizes, n_topics):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(n_topics, 768))[np.arange(19_000) % n_topics] + draw.normal(size=(19_000, 768))
+    groups = embedding_duplicates(with_planted_pairs(spark, tmp_path, vectors, draw.normal(size=(1000, 768))))
+    assert rows_of(groups.where("NOT kept"), "vec_id - component_id") == [(19_000,)] * 1000
+    assert sum(n_residents * n_members for n_residents, n_members in cell_sizes) < 0.1 * math.comb(20_000, 2)
+
+
+def test_the_exact_search_loses_no_link_among_wide_vectors_in_a_narrow_subspace(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    basis = draw.normal(size=(6, 1500))
+    table = with_planted_pairs(spark, tmp_path, draw.normal(size=(300, 6)) @ basis, draw.normal(size=(300, 6)) @ basis)
+    groups = embedding_duplicates(table, caution=math.inf)
+    assert_same_rows(groups, run_sql(queries_sql.EMBEDDING_GROUPS, str(tmp_path)))
+
+
+def test_the_standard_settings_on_a_table_with_links(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    with_planted_pairs(spark, tmp_path, draw.normal(size=(1500, 64)), draw.normal(size=(500, 64)))
+    expected = run_sql(queries_sql.EMBEDDING_GROUPS, str(tmp_path))
+    assert sum(expected["n_links"].to_pylist()) == 1000
+    assert_same_rows(queries.embedding_groups(spark, str(tmp_path)), expected)
+
+
+def test_a_cosine_at_the_threshold_links(spark):
+    rows = [(0, [1.0, 0.0, 0.0, 0.0], 0), (1, [1.0, 1.0, 1.0, 1.0], 0), (2, [1.0, -1.0, -1.0, -1.001], 0)]
+    assert rows_of(embedding_duplicates(tuples(spark, SCHEMA, rows), min_cosine=0.5), "n_links") == [(0,), (1,), (1,)]
+
+
+def test_the_sample_embeddings_against_sql(spark, cell_sizes):
     folder = data_folder("sf0.01")
     assert_same_rows(queries.embedding_groups(spark, folder), run_sql(queries_sql.EMBEDDING_GROUPS, folder))
+    n_labels = queries.read_corpus_table(spark, folder, "embeddings").select("label").distinct().count()
+    assert len(cell_sizes) > 2 * n_labels
 
 
 def test_odd_rows(spark):
