@@ -93,7 +93,8 @@ def exact_duplicates(documents: DataFrame, chunk_bytes: int = 2048, digest_bits:
     Of a group, the longest original text stays, then the least id; a null id comes last. Each document gets
     `keep_id`, `group_size`, `kept` and the `text_sha256` of its text without white space, and the `row_key` and
     `n_rows` that `duplicates.without_copies` needs. A null text is empty, and texts of any length are compared
-    whole. Rows that repeat id and text give one result row, and all count in the group's size. No rows give none.
+    whole. Rows that repeat id and text give one result row, and all count in the group's size.
+    Other columns are ignored, and no rows give none.
 
     The result depends on neither the typical `chunk_bytes` nor the `digest_bits`, since digests are never trusted.
     """

@@ -131,7 +131,7 @@ class LanguageModel(NamedTuple):
         """Each row's `doc_id` with `lang_pred`, its `score` from 0 to 1 and its `family`, from the whole `text`.
 
         A text that is null or has no letter is ``und`` with score 0, and so is any text if nothing was learned.
-        Repeated rows and null ids pass like all others. No rows give none.
+        Repeated rows and null ids pass like all others. Other columns are ignored, and no rows give none.
         """
         predicted = documents.select("doc_id", self._prediction(documents).alias("prediction"))
         return predicted.select("doc_id", "prediction.lang_pred", "prediction.score", "prediction.family")

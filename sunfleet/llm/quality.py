@@ -5,6 +5,7 @@ on the mixture less the good ones' part. Keeping this difference from going nega
 memorizing the trusted documents (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
 """
 
+from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import as_matrix, matrix_rows, text_function
+from sunfleet.llm.batches import TEXT, as_matrix, map_texts, matrix_rows, text_function, vector_total
 from sunfleet.llm.learning import bounded_sample, descend, sigmoid
 from sunfleet.llm.text import Characters, Words, all_characters, count_pairs, scramble
 from sunfleet.operators.lookup import Lookup
@@ -21,8 +22,17 @@ from sunfleet.workspace import materialize
 
 _CHARACTER_KINDS = ("symbol", "letter", "capital", "digit", "space", "line_feed", "stop", "exclamation", "punctuation")
 _WORD_SIGNALS = ("short_words", "long_words", "top_word", "stutter", "repeated_words", "repeated_phrases")
-FEATURES = (*_CHARACTER_KINDS, *_WORD_SIGNALS, "word_length", "log_words")
-
+_NOVELTIES = ("unknown_words", "unknown_bigrams")
+FEATURES = (*_CHARACTER_KINDS, *_WORD_SIGNALS, "word_length", "log_words", *_NOVELTIES)
+
+_SLOT_BITS = 23
+# Shares of unknown words are taken as if a text had this many more known ones, so that a short text is no outlier.
+_BENEFIT_OF_DOUBT = 10
+# Good text is not far more novel than all trusted text, whether or not the unlabeled text has such cases to show it.
+# So beyond that many scales from the center, the log odds fall at least this steeply with the unknown share.
+_USUAL_NOVELTY, _NOVELTY_SLOPE = 1.3, 80
+_LOWEST_WEIGHTS = np.array([-np.inf] * (2 * len(FEATURES) + 1) + [1] * len(_NOVELTIES))
+_N_PASSES = 5
 _N_STEPS = 400
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-4
@@ -48,8 +58,48 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Texts × `FEATURES`: shares of kinds of characters, of odd words and of repeats, in any language."""
+def _gram_slots(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The text and the hashed slot of every word, and of every two in a row."""
+    follows = words.text[1:] == words.text[:-1]
+    bigram = scramble(scramble(words.term[:-1]) + words.term[1:])[follows]
+    return [(words.text, words.term >> (32 - _SLOT_BITS)), (words.text[1:][follows], bigram >> (32 - _SLOT_BITS))]
+
+
+def _count_holders(batch: pa.RecordBatch) -> dict:
+    text, slot = map(np.concatenate, zip(*_gram_slots(Words.of(Characters.of(batch["text"]))), strict=True))
+    slots, n_texts = np.unique(count_pairs(slot, text)[0], return_counts=True)
+    return {"slot": slots.astype(np.int32), "n_texts": n_texts}
+
+
+class Lexicon(NamedTuple):
+    """By hashed word or bigram, whether none, one or more of some trusted texts hold it; and those texts' hashes."""
+
+    holders: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def of(cls, trusted: DataFrame, max_texts: int = 4000) -> "Lexicon":
+        """From the whole `text` of at most `max_texts` trusted rows, drawn by `doc_id`."""
+        sample = bounded_sample(trusted.selectExpr("doc_id", f"{TEXT} AS text"), max_texts, "doc_id")
+        texts = materialize(sample.select("text").distinct())
+        counts = map_texts(texts, _count_holders, "slot int, n_texts bigint")
+        counts = summarize(counts, ["slot"], "tinyint(least(sum(n_texts), 2)) AS n_texts").toArrow()
+        holders = np.zeros(2**_SLOT_BITS, np.int8)
+        holders[counts["slot"].to_numpy()] = counts["n_texts"].to_numpy()
+        return cls(holders, texts.selectExpr("xxhash64(text)").toArrow().column(0).to_numpy())
+
+    def novelties(self, words: Words, text_hashes: np.ndarray) -> list[np.ndarray]:
+        """Each text's shares of words and of bigrams that no other text of the lexicon holds."""
+        is_member, n_texts = np.isin(text_hashes, self.members), len(text_hashes)
+        return [
+            np.bincount(text, self.holders[slot] <= is_member[text], n_texts)
+            / (np.bincount(text, minlength=n_texts) + _BENEFIT_OF_DOUBT)
+            for text, slot in _gram_slots(words)
+        ]
+
+
+def text_statistics(texts: pa.Array, text_hashes: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """Texts × `FEATURES`: shares of kinds of characters, of odd, repeated and unknown words, in any language."""
     characters, n_texts = Characters.of(texts), len(texts)
     kinds = characters.count_by_text(len(_CHARACTER_KINDS), _character_kinds().take(characters.points))
     words = Words.of(characters)
@@ -75,13 +125,19 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             per_word(phrase_text, phrase_count - 1),
             np.log1p(per_word(words.text, length)),
             np.log1p(n_words),
+            *lexicon.novelties(words, text_hashes.to_numpy()),
         ]
     ).astype(np.float32)
 
 
-def measure_documents(documents: DataFrame) -> DataFrame:
+def measure_documents(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each row's `doc_id` and the `features` of its whole `text`."""
-    measured = text_function(documents, lambda texts: {"all": matrix_rows(text_statistics(texts))}, "all array<float>")
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    def measure(texts: pa.Array, text_hashes: pa.Array) -> dict:
+        return {"all": matrix_rows(text_statistics(texts, text_hashes, shared.value))}
+
+    measured = text_function(documents, measure, "all array<float>", f"xxhash64({TEXT})")
     return documents.select("doc_id", measured["all"].alias("features"))
 
 
@@ -93,9 +149,14 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     prior: float
 
+    @property
+    def _usual_limits(self) -> np.ndarray:
+        return self.center + _USUAL_NOVELTY * self.scale
+
     def design(self, features: np.ndarray) -> np.ndarray:
         distance = np.arcsinh((features - self.center) / self.scale)
-        return np.column_stack([distance, np.abs(distance), np.ones(len(features))])
+        too_novel = _NOVELTY_SLOPE * np.minimum(self._usual_limits - features, 0)[:, -len(_NOVELTIES) :]
+        return np.column_stack([distance, np.abs(distance), np.ones(len(features)), too_novel])
 
     @property
     def logit(self) -> str:
@@ -104,12 +165,15 @@ class QualityModel(NamedTuple):
             f"asinh((features[{place}] - {center!r}D) / {scale!r}D)"
             for place, (center, scale) in enumerate(zip(self.center.tolist(), self.scale.tolist(), strict=True))
         ]
-        terms = [*distances, *(f"abs({distance})" for distance in distances), "1"]
+        limits = list(enumerate(self._usual_limits.tolist()))[-len(_NOVELTIES) :]
+        too_novel = (f"{_NOVELTY_SLOPE} * least({limit!r}D - features[{place}], 0)" for place, limit in limits)
+        terms = [*distances, *(f"abs({distance})" for distance in distances), "1", *too_novel]
         return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(self.weights.tolist(), terms, strict=True))
 
     def score(self, measured: DataFrame) -> DataFrame:
-        """`doc_id` and `score` for the rows of `measure_documents`."""
-        return measured.selectExpr("doc_id", f"1 / (1 + exp(-({self.logit}))) AS score")
+        """`doc_id` and `score` for the rows of `measure_documents`. A text without a word scores 0."""
+        has_words = f"features[{FEATURES.index('log_words')}] > 0"
+        return measured.selectExpr("doc_id", f"if({has_words}, 1 / (1 + exp(-({self.logit}))), 0) AS score")
 
 
 def _tell_apart(trusted: np.ndarray, unlabeled: np.ndarray) -> np.ndarray:
@@ -136,24 +200,66 @@ def estimate_prior(trusted_counts: np.ndarray, unlabeled_counts: np.ndarray) ->
     return float(min(unlabeled[best] / trusted[best], 1))
 
 
-def minimize_non_negative_risk(trusted: np.ndarray, unlabeled: np.ndarray, prior: float, start: np.ndarray):
-    """Weights that minimize ``prior · R⁺(trusted) + max(0, R⁻(unlabeled) - prior · R⁻(trusted))`` in logistic loss."""
+def _loss_terms(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss of taking some rows for bad, summed: a row of its value, one of its slope, then its curvature."""
+    logits = design @ weights
+    curvature = design.T * sigmoid(logits) * sigmoid(-logits) @ design
+    return np.vstack([np.full(len(weights), np.logaddexp(0, logits).sum()), sigmoid(logits) @ design, curvature])
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        good, mixed = trusted @ weights, unlabeled @ weights
-        slope = _WEIGHT_DECAY * weights - prior * sigmoid(-good) @ trusted / len(trusted)
-        if np.logaddexp(0, mixed).mean() > prior * np.logaddexp(0, good).mean():
-            slope += sigmoid(mixed) @ unlabeled / len(unlabeled) - prior * sigmoid(good) @ trusted / len(trusted)
+
+class NonNegativeRisk(NamedTuple):
+    """``prior · R⁺(trusted) + max(0, R⁻(unlabeled) - prior · R⁻(trusted))`` in logistic loss, with weight decay."""
+
+    trusted: np.ndarray
+    prior: float
+
+    def value(self, weights: np.ndarray, unlabeled_loss: float) -> float:
+        good = self.trusted @ weights
+        on_bad = max(unlabeled_loss - self.prior * np.logaddexp(0, good).mean(), 0)
+        return self.prior * np.logaddexp(0, -good).mean() + on_bad + _WEIGHT_DECAY * weights @ weights / 2
+
+    def slope(self, weights: np.ndarray, unlabeled_loss: float, unlabeled_slope: np.ndarray) -> np.ndarray:
+        good, share = self.trusted @ weights, self.prior / len(self.trusted)
+        slope = _WEIGHT_DECAY * weights - share * sigmoid(-good) @ self.trusted
+        if unlabeled_loss > share * np.logaddexp(0, good).sum():
+            slope += unlabeled_slope - share * sigmoid(good) @ self.trusted
         return slope
 
-    return descend(gradient, start, _N_STEPS, _LEARNING_RATE)
+    def _step(self, proxy: np.ndarray, start: np.ndarray, exact: np.ndarray, rate: float) -> np.ndarray:
+        """Minimize with a stand-in for the unlabeled loss: that of some `proxy` rows, bent to fit the `exact` terms."""
+        (loss_gap, *_), slope_gap, *curvature_gap = exact - _loss_terms(proxy, start) / len(proxy)
+        sizes, axes = np.linalg.eigh(curvature_gap)
+        bend = axes * np.abs(sizes) @ axes.T
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            logits, moved = proxy @ weights, weights - start
+            loss = np.logaddexp(0, logits).mean() + loss_gap + (slope_gap + bend @ moved / 2) @ moved
+            return self.slope(weights, loss, sigmoid(logits) @ proxy / len(proxy) + slope_gap + bend @ moved)
+
+        return descend(gradient, start, _N_STEPS, rate, _LOWEST_WEIGHTS)
+
+    def minimize(self, all_rows: Callable, proxy: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The weights with the least risk, given a pass that takes the mean `_loss_terms` of `all_rows`.
+
+        The proxy only suggests where to look next (Shamir, Srebro and Zhang, 2014). Every suggestion is judged by its
+        risk on all rows, and the search can come to rest only where that is least.
+        """
+        weights = self._step(proxy, start, _loss_terms(proxy, start) / len(proxy), _LEARNING_RATE)
+        exact, rate = all_rows(weights), _LEARNING_RATE / 4
+        for _ in range(_N_PASSES - 1):
+            tried = all_rows(suggested := self._step(proxy, weights, exact, rate))
+            if self.value(suggested, tried[0, 0]) < self.value(weights, exact[0, 0]):
+                weights, exact = suggested, tried
+            else:
+                rate /= 8
+        return weights
 
 
 def fit_quality_model(measured: DataFrame, max_training_rows: int = 20_000) -> QualityModel:
     """Learn from rows with `features` and the flag `is_trusted`. All rows together are the unlabeled text.
 
-    Weights are fitted on at most `max_training_rows` trusted and as many unlabeled rows. The prior is estimated from
-    all rows. Without a trusted row nothing can be learned, and every text scores 0.5.
+    At most `max_training_rows` trusted rows are used. Every unlabeled row enters the prior and the risk. Without a
+    trusted row nothing can be learned, and every text with a word scores 0.5.
     """
 
     def sample_of(rows: DataFrame) -> np.ndarray:
@@ -163,7 +269,7 @@ def fit_quality_model(measured: DataFrame, max_training_rows: int = 20_000) -> Q
 
     trusted = sample_of(measured.where("is_trusted"))
     if not len(trusted):
-        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(2 * len(FEATURES) + 1), 0.5)
+        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(len(_LOWEST_WEIGHTS)), 0.5)
     model = QualityModel(np.median(trusted, axis=0), 3 * trusted.std(axis=0) + 0.03, np.empty(0), 0.5)
     trusted, unlabeled = model.design(trusted), model.design(sample_of(measured))
 
@@ -171,18 +277,29 @@ def fit_quality_model(measured: DataFrame, max_training_rows: int = 20_000) -> Q
     grade = f"floor({_GRADES_PER_LOGIT} * ({ranking.logit})) AS grade"
     counts = summarize(measured, [grade], "count_if(is_trusted) AS n_trusted", "count(*) AS n_rows").collect()
     prior = estimate_prior(*np.array(sorted(counts, reverse=True)).T[1:])
+
+    def all_rows(weights: np.ndarray) -> np.ndarray:
+        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            total += _loss_terms(model.design(as_matrix(batch["features"], len(FEATURES))), weights)
+
+        total = vector_total(measured.select("features"), add, len(weights) + 2, len(weights))
+        # Rounding hides the order of the sums, which the descent would otherwise magnify.
+        return (total / sum(row.n_rows for row in counts)).round(9)
+
     # A prior that is a little too high lets as much bad text pass, while one too low costs only some confidence.
-    weights = minimize_non_negative_risk(trusted, unlabeled, prior / (1 + len(trusted) ** -0.5), ranking.weights)
-    return model._replace(weights=weights, prior=prior)
+    risk = NonNegativeRisk(trusted, prior / (1 + len(trusted) ** -0.5))
+    return model._replace(weights=risk.minimize(all_rows, unlabeled, ranking.weights), prior=prior)
 
 
 def quality_scores(documents: DataFrame, trusted: DataFrame, max_training_rows: int = 20_000) -> DataFrame:
     """Score documents (`doc_id`, `text`) from 0 to 1, given the `doc_id` of some that are `trusted` to be good.
 
-    Texts are read once and whole, and a score depends on the text alone. A null text scores as an empty one.
-    Repeated rows and null ids get their scores like all others; a null id is never trusted. No rows give none.
+    Texts of any length are read whole, and a score depends on the text alone. A text that is null or has no word
+    scores 0. Repeated rows and null ids get their scores like all others; a null id is never trusted. Other columns
+    are ignored, and no rows give none.
     """
     known = Lookup.of(trusted.select("doc_id").distinct().selectExpr("doc_id", "true AS known"))
-    flagged = measure_documents(documents).join(known.hinted, "doc_id", "left")
+    lexicon = Lexicon.of(known.attach(documents.select("doc_id", "text"), ["doc_id"], "left_semi"))
+    flagged = measure_documents(documents, lexicon).join(known.hinted, "doc_id", "left")
     measured = materialize(flagged.selectExpr("doc_id", "features", "known IS NOT NULL AS is_trusted"))
     return fit_quality_model(measured, max_training_rows).score(measured)

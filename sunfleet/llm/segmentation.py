@@ -173,7 +173,8 @@ def sample_segmentations(
 
     Draws depend only on `seed`, id and text, so retries, repeated rows and null ids give the same samples. A text
     with fewer segmentations gives them all, with certain inclusion; a null or empty one has only the empty one.
-    A character that no piece holds is spelled by its bytes. No rows give none.
+    A character that no piece holds is spelled by its bytes.
+    Other columns are ignored, and no rows give none.
     """
     if n_samples < 1 or not 0 <= alpha <= 1:
         raise ValueError("n_samples must be at least 1, and alpha from 0 to 1")

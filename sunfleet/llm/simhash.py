@@ -49,7 +49,8 @@ def simhash_duplicates(
     Each document gets its `fingerprint`, the least id of its group as `component_id`, whether it is the one that is
     `kept`, and the `row_key` and `n_rows` that `duplicates.without_copies` needs. A null id comes last, and a tie of
     ids goes by the hash of the text. Null and blank texts have the fingerprint 0 and are linked like any other; a
-    long text counts in full. Rows that repeat id and text give one result row. No rows give none.
+    long text counts in full. Rows that repeat id and text give one result row.
+    Other columns are ignored, and no rows give none.
 
     `n_partitions` and `block_size` tune the search in `sunfleet.llm.pigeonhole`, and never change the result.
     """

@@ -92,7 +92,8 @@ class ToxicityModel(NamedTuple):
         """Each row's `doc_id`, the `score` of its whole `text` from 0 to 1, and its `offending` sentences.
 
         These have a `score` of at least `min_sentence_score`, and a `start` and exclusive `end` in code points. A
-        text that is null or has no word scores 0. Repeated rows and null ids pass like all others. No rows give none.
+        text that is null or has no word scores 0. Repeated rows and null ids pass like all others. Other columns are
+        ignored, and no rows give none.
         """
         columns = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
         predicted = text_function(documents, partial(self._predict, min_sentence_score=min_sentence_score), columns)
