@@ -1,17 +1,20 @@
-"""The block structure of web pages as flat arrays, and the features of its nodes."""
+"""The structure of web pages as flat arrays."""
 
 import html
 import re
 from collections import Counter
-from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# HTML elements by the part they play. All of these start a block; any other element is inline.
+from sunfleet.llm.page_names import NAME_KINDS, Naming, naming
+
+# HTML elements by the part they play. Other elements are inline, and are nodes only if they have a name.
 ROLES = {
     "container": "address caption center dd details div dt fieldset hgroup legend section summary",
-    "paragraph": "blockquote figcaption figure p pre",
+    "paragraph": "blockquote figcaption figure p",
+    "listing": "pre",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6",
     "list": "dl ol ul",
@@ -20,19 +23,17 @@ ROLES = {
     "landmark": "article main",
     "header": "header",
     "furniture": "aside dialog footer form menu nav",
+    "code": "code kbd samp",
+    "byline": "cite time",
+    "inline": "",
     "text": "",
 }
-# Words in ids, classes and roles that mark page furniture, and words that mark the main text.
-FURNITURE_WORDS = (
-    "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright disqus footer gdpr login masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo recommended related replies reply search share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
-).split()
-CONTENT_WORDS = "article body content entry main post prose story text".split()
+# What parts a run of text from the one before it.
+SEPARATORS = ("", " ", "\n")
 
 _ROLE_OF = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
-_TEXT_ROLE = list(ROLES).index("text")
+_FIRST_INLINE_ROLE, _INLINE_ROLE, _TEXT_ROLE = map(list(ROLES).index, ("code", "inline", "text"))
+_SPACE, _NEW_BLOCK = 1, 2
 # Elements whose content is not prose that a reader sees.
 _UNREAD = "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 _SKIPPED = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in _UNREAD}
@@ -50,33 +51,31 @@ _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
-
-
-@lru_cache(maxsize=4096)
-def _attribute_tokens(attributes: str) -> tuple[int, int, int]:
-    """Whether a tag's attributes hold a furniture word, hold a content word, and hide the element."""
-    words = {word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)}
-    return not words.isdisjoint(FURNITURE_WORDS), not words.isdisjoint(CONTENT_WORDS), bool(_HIDDEN.search(attributes))
 
 
 class Nodes(NamedTuple):
-    """Block elements and runs of text in page order. A node's subtree is the nodes from itself up to its `end`."""
+    """Elements and runs of text in page order. A node's subtree is the nodes from itself up to its `end`.
+
+    An element has the fields of its `Naming`. A run has its counts, and the number of its separator as `gap`.
+    """
 
     parent: np.ndarray
     end: np.ndarray
     depth: np.ndarray
     role: np.ndarray
-    furniture_word: np.ndarray
-    content_word: np.ndarray
+    hints: np.ndarray
     hidden: np.ndarray
+    tokens: np.ndarray
+    pattern: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
     stops: np.ndarray
+    gap: np.ndarray
     texts: dict[int, str]
 
+    def hint(self, kind: str) -> np.ndarray:
+        return self.hints >> 3 * list(NAME_KINDS).index(kind) & 7
+
     def has_role(self, role: str) -> np.ndarray:
         return self.role == list(ROLES).index(role)
 
@@ -84,15 +83,10 @@ class Nodes(NamedTuple):
     def page(self) -> np.ndarray:
         return np.cumsum(self.depth == 0) - 1
 
-    @property
-    def is_furniture(self) -> np.ndarray:
-        """Whether a node's own markup calls it furniture, unless it wraps a title and most of the page's text."""
-        is_site_header = self.has_role("header") & (self.above(self.has_role("landmark") + self.content_word) == 0)
-        prose = self.below(self.chars - self.link_chars)
-        has_article = self.below(self.has_role("title")) * self.below(self.has_role("paragraph")) > 0
-        wraps_page = has_article & (2 * prose > prose[self.depth == 0][self.page])
-        is_named = self.has_role("furniture") | (self.furniture_word > 0)
-        return is_named & ~wraps_page | is_site_header | (self.hidden > 0)
+    def joined(self, runs: list[int]) -> str:
+        """The text of some runs. Between two of them stands the widest separator on the way."""
+        gaps = (self.gap[previous + 1 : run + 1].max() for previous, run in pairwise(runs))
+        return "".join(SEPARATORS[gap] + self.texts[run] for run, gap in zip(runs, chain([0], gaps), strict=False))
 
     def below(self, amounts: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""
@@ -110,9 +104,10 @@ class _PageReader:
     def __init__(self, rows: list[list[int]], texts: dict[int, str]):
         self._rows, self._texts = rows, texts
         self._open, self._n_open = [("", len(rows))], Counter()
-        self._pieces, self._link_chars, self._named_chars = [], 0, 0
-        self._in_link, self._named_inline = False, ""
-        rows.append([len(rows), *[0] * 9])
+        self._pieces, self._link_chars, self._in_link, self._gap = [], 0, False, _NEW_BLOCK
+        # For each open inline node, how many nameless elements with its tag are open within it.
+        self._namesakes: list[int] = []
+        rows.append([len(rows), *[0] * 11])
 
     def read(self, page: str) -> None:
         position, unclosed = 0, set()
@@ -121,8 +116,9 @@ class _PageReader:
                 self._add_text(page[position : match.start()])
             (closes, tag, attributes), position = match.groups(""), match.end()
             tag = tag.lower()
-            if tag in _ROLE_OF:
-                self._end_run()
+            if _ROLE_OF.get(tag, _INLINE_ROLE) < _FIRST_INLINE_ROLE:
+                self._end_block()
+                self._in_link &= not closes
                 self._close(tag) if closes else self._start(tag, attributes)
             elif tag not in _SKIPPED:
                 self._inline(tag, attributes, bool(closes))
@@ -134,51 +130,72 @@ class _PageReader:
                 else:
                     unclosed.add(tag)
         self._add_text(page[position:])
-        self._end_run()
+        self._end_block()
         while self._open:
             self._pop()
 
     def _add_text(self, raw: str) -> None:
         self._pieces.append(text := html.unescape(raw))
         self._link_chars += len(text) * self._in_link
-        self._named_chars += len(text) * bool(self._named_inline)
 
     def _inline(self, tag: str, attributes: str, closes: bool) -> None:
+        is_namesake = bool(self._namesakes) and self._open[-1][0] == tag
         if tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
+            self._end_block()
+        elif closes and is_namesake and self._namesakes[-1]:
+            self._namesakes[-1] -= 1
+        elif closes and self._n_open[tag] > 0:
+            self._end_run()
+            self._close(tag)
+        elif closes or tag in _VOID or tag in ("html", "body") or attributes.endswith(('"/', " /")):
+            pass
+        elif tag in _ROLE_OF or (attributes and any(naming(tag, attributes)[:3])):
             self._end_run()
-        elif tag == "a":
+            self._push(tag, attributes)
+            self._namesakes.append(0)
+        elif is_namesake:
+            self._namesakes[-1] += 1
+        if tag == "a":
             self._in_link = not closes
-        elif closes and tag == self._named_inline:
-            self._named_inline = ""
-        elif attributes and tag not in _VOID and _attribute_tokens(attributes)[0]:
-            self._named_inline = tag
 
     def _end_run(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            node, is_named = len(self._rows), self._named_chars >= len(text)
+        raw = "".join(self._pieces)
+        if text := " ".join(raw.split()):
+            node, gap = len(self._rows), max(self._gap, _SPACE * raw[0].isspace())
             counts = [len(text), min(self._link_chars, len(text)), text.count(".") + text.count(",")]
-            self._rows.append([self._open[-1][1], node + 1, len(self._open), _TEXT_ROLE, is_named, 0, 0, *counts])
-            self._texts[node] = text
-        self._pieces, self._link_chars, self._named_chars, self._named_inline = [], 0, 0, ""
+            self._rows.append([self._open[-1][1], node + 1, len(self._open), _TEXT_ROLE, *Naming(), *counts, gap])
+            self._texts[node], self._gap = text, 0
+        self._pieces, self._link_chars, self._gap = [], 0, max(self._gap, _SPACE * raw[-1:].isspace())
+
+    def _end_block(self) -> None:
+        if self._pieces:
+            self._end_run()
+        self._gap = _NEW_BLOCK
+        while self._namesakes:
+            self._pop()
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS_OPEN.get(tag, ()):
             self._pop()
-        tokens = _attribute_tokens(attributes)
-        self._rows.append([self._open[-1][1], 0, len(self._open), _ROLE_OF[tag], *tokens, 0, 0, 0])
+        self._push(tag, attributes)
+
+    def _push(self, tag: str, attributes: str) -> None:
+        role = _ROLE_OF.get(tag, _INLINE_ROLE)
+        self._rows.append([self._open[-1][1], 0, len(self._open), role, *naming(tag, attributes), 0, 0, 0, 0])
         self._open.append((tag, len(self._rows) - 1))
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        self._in_link, n_open = False, self._n_open[tag]
+        n_open = self._n_open[tag]
         while n_open and self._n_open[tag] == n_open:
             self._pop()
 
     def _pop(self) -> None:
         tag, node = self._open.pop()
         self._n_open[tag] -= 1
+        del self._namesakes[-1:]
         self._rows[node][1] = len(self._rows)
 
 
@@ -188,62 +205,3 @@ def read_pages(pages: list[str]) -> Nodes:
     for page in pages:
         _PageReader(rows, texts).read(page)
     return Nodes(*np.array(rows).T.copy(), texts)
-
-
-def node_features(nodes: Nodes) -> np.ndarray:
-    """Features × nodes, as small whole numbers: shares in twentieths and counts in half doublings."""
-    parent, root = nodes.parent, np.flatnonzero(nodes.depth == 0)[nodes.page]
-    is_child, is_text = nodes.depth > 0, nodes.has_role("text")
-
-    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.ceil(20 * part / np.maximum(whole, 1))
-
-    def size(count: np.ndarray) -> np.ndarray:
-        return np.ceil(2 * np.log2(1 + count))
-
-    def among_siblings(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(parent, amounts * is_child, len(parent))[parent]
-
-    def before(amounts: np.ndarray, start: np.ndarray) -> np.ndarray:
-        running = np.cumsum(amounts) - amounts
-        return running - running[start]
-
-    is_title, is_landmark, is_furniture = nodes.has_role("title"), nodes.has_role("landmark"), nodes.is_furniture
-    in_furniture = nodes.above(is_furniture) > 0
-    chars, link_chars, runs = nodes.below(nodes.chars), nodes.below(nodes.link_chars), nodes.below(is_text)
-    prose, furniture_chars = chars - link_chars, nodes.below(nodes.chars * in_furniture)
-    largest_sibling = np.zeros_like(prose)
-    np.maximum.at(largest_sibling, parent, prose * is_child)
-    family = parent * len(ROLES) + nodes.role
-    n_alike, beside_title = size(np.bincount(family)[family]), among_siblings(is_title & ~in_furniture) > 0
-
-    markup = [*(nodes.has_role(role) for role in ROLES), nodes.role[parent], nodes.furniture_word, nodes.content_word]
-    for flag in (is_landmark & ~in_furniture, nodes.content_word * ~in_furniture, is_title & ~in_furniture):
-        holds = nodes.below(flag) > 0
-        markup += [(nodes.above(flag) > 0) & (chars > furniture_chars), holds, holds[parent], holds[root]]
-    markup += [in_furniture, share(furniture_chars[root], chars[root])]
-    density = [
-        size(chars),
-        size(runs),
-        size(chars / np.maximum(runs, 1)),
-        size(chars / (nodes.end - np.arange(len(parent)))),
-        share(link_chars, chars),
-        share(furniture_chars, chars),
-        size(100 * nodes.below(nodes.stops) / np.maximum(chars, 1)),
-        share(prose, prose[root]),
-    ]
-    place = [size(nodes.depth), share(before(nodes.chars, root), chars[root]), before(is_title, root) > 0]
-    siblings = [
-        size(among_siblings(1)),
-        n_alike,
-        n_alike[parent],
-        beside_title,
-        beside_title[parent],
-        size(among_siblings(chars) / np.maximum(among_siblings(1), 1)),
-        share(prose, prose[parent]),
-        share(among_siblings(prose * nodes.has_role("paragraph")), prose[root]),
-        share(prose, largest_sibling[parent]) * is_child,
-        share(link_chars[parent], chars[parent]),
-        share(before(nodes.chars, parent), chars[parent]),
-    ]
-    return np.array([column.astype(np.uint8) for column in (*markup, *density, *place, *siblings)])

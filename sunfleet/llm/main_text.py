@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunfleet.llm.batches import map_texts, packed, text_function, unpacked
-from sunfleet.llm.dom import ROLES, Nodes, node_features, read_pages
+from sunfleet.llm.dom import ROLES, SEPARATORS, Nodes, read_pages
 from sunfleet.llm.learning import bounded_sample, sigmoid
+from sunfleet.llm.node_features import node_features
 from sunfleet.llm.page_layouts import example_page
 from sunfleet.models.cart import CodedFeatures, grow_trees
 from sunfleet.models.model import Trees
@@ -28,7 +29,7 @@ _LEAF_PENALTY = 3.0
 # turns in this many shifts.
 _LEAST_CURVATURE = 0.02
 _N_SHIFTS = 8
-_SEMANTIC_TAGS = "|".join(" ".join(ROLES[role] for role in ("landmark", "header", "furniture")).split())
+_MOST_GUESSES = 16
 
 
 def decode(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:
@@ -41,11 +42,9 @@ def decode(nodes: Nodes, log_odds: np.ndarray) -> np.ndarray:
 
 
 def _page_texts(nodes: Nodes, kept: np.ndarray) -> dict:
-    page = nodes.page
-    blocks, runs = [[] for _ in range(page[-1] + 1)], np.flatnonzero(kept & nodes.has_role("text"))
-    for node, number in zip(runs.tolist(), page[runs].tolist(), strict=True):
-        blocks[number].append(nodes.texts[node])
-    return {"main_text": ["\n".join(own) for own in blocks]}
+    runs = np.flatnonzero(kept & nodes.has_role("text"))
+    by_page = np.split(runs, np.searchsorted(runs, np.flatnonzero(nodes.depth == 0)[1:]))
+    return {"main_text": [nodes.joined(own.tolist()) for own in by_page]}
 
 
 def _with_main_text(pages: DataFrame, find) -> DataFrame:
@@ -62,7 +61,7 @@ class Extractor(NamedTuple):
         nodes = read_pages(pages.to_pylist())
         features = node_features(nodes)
         log_odds = sum((next(tree.values_at(features, [np.inf]))[0] for tree in self.trees), np.zeros(len(nodes.end)))
-        return _page_texts(nodes, decode(nodes, log_odds))
+        return _page_texts(nodes, decode(nodes, np.where(nodes.hidden, -np.inf, log_odds)))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """All rows and columns, with the main `text` of each whole `html` in place of any they had.
@@ -76,13 +75,21 @@ class Extractor(NamedTuple):
 
 
 def _marked_text(pages: pa.Array) -> dict:
+    """The text in each page's one innermost landmark. It is left empty if anything there has a name or is an aside."""
     nodes = read_pages(pages.to_pylist())
-    is_marked = nodes.above(nodes.has_role("landmark")) > 0
-    return _page_texts(nodes, is_marked & (nodes.above(nodes.is_furniture) == 0))
+    is_landmark, roots = nodes.has_role("landmark"), np.flatnonzero(nodes.depth == 0)
+    is_innermost = is_landmark & (nodes.below(is_landmark) == 1)
+    is_marked = nodes.above(is_innermost) > 0
+    in_doubt = is_marked & ~is_innermost & (nodes.has_role("furniture") | (nodes.tokens + nodes.hidden > 0))
+    is_plain = (nodes.below(is_innermost)[roots] == 1) & (nodes.below(in_doubt)[roots] == 0)
+    return _page_texts(nodes, is_marked & is_plain[nodes.page])
 
 
 def self_labeled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
-    """`html` and `main_text` of those of up to `max_pages` pages that mark it with ``article`` or ``main``."""
+    """`html` and `main_text` of those of up to `max_pages` pages that plainly mark it with ``article`` or ``main``.
+
+    These labels follow from the tags alone, so they teach the trees what the names around an article mean.
+    """
     sample = bounded_sample(pages.select("page_id", "html"), max_pages, "page_id, html").select("html")
     return materialize(_with_main_text(sample, _marked_text).select("page.html", "main_text")).where("main_text != ''")
 
@@ -99,47 +106,58 @@ def layout_examples(spark: SparkSession, n_pages: int = 900) -> DataFrame:
     return spark.range(n_pages).mapInArrow(draw, "html string, main_text string")
 
 
+def _main_runs(nodes: Nodes, runs: list[int], lines: set[str]) -> list[int]:
+    """Those of a block's runs that make up a line of main text: all, or all but those of one or all inline elements."""
+    inline = [node for node in range(runs[0] - 1, runs[-1]) if nodes.role[node] == list(ROLES).index("inline")]
+    for dropped in ([], inline, *([node] for node in inline[:_MOST_GUESSES])):
+        gone = {run for node in dropped for run in range(node, nodes.end[node])}
+        if nodes.joined(kept := [run for run in runs if run not in gone]) in lines:
+            return kept
+    return []
+
+
 def _labeled_nodes(batch: pa.RecordBatch) -> dict:
     nodes = read_pages(batch["text"].to_pylist())
     page, lines = nodes.page, [set(text.split("\n")) for text in batch["main_text"].to_pylist()]
-    is_main = np.zeros(len(page), bool)
-    is_main[[node for node, text in nodes.texts.items() if text in lines[page[node]]]] = True
+    is_main, runs = np.zeros(len(page), bool), np.flatnonzero(nodes.has_role("text"))
+    for block in np.split(runs, np.flatnonzero(nodes.gap[runs] == SEPARATORS.index("\n")))[1:]:
+        is_main[_main_runs(nodes, block.tolist(), lines[page[block[0]]])] = True
     return {"features": packed(node_features(nodes).T), "holds_main": nodes.below(is_main) > 0}
 
 
+def boost(matrix: np.ndarray, label: np.ndarray, n_trees: int, max_depth: int) -> list[Trees]:
+    """Newton boosting of the logistic loss, for a matrix of features × nodes."""
+    features, log_odds, trees = CodedFeatures(matrix.astype(np.int16)), np.zeros(len(label)), []
+    for number in range(n_trees):
+        probability = sigmoid(log_odds)
+        curvature = np.maximum(probability * (1 - probability), _LEAST_CURVATURE)
+        on_shift = np.arange(len(label)) % _N_SHIFTS == number % _N_SHIFTS
+        weights = curvature * np.where(np.abs(label - probability) > _LEAST_CURVATURE, 1, _N_SHIFTS * on_shift)
+        if not weights.any():
+            break
+        tree = grow_trees(features, (label - probability) / curvature, weights[None], max_depth, number)
+        trees.append(tree._replace(value=_LEARNING_RATE * tree.value * tree.weight / (tree.weight + _LEAF_PENALTY)))
+        log_odds += next(trees[-1].values_at(features.matrix, [np.inf]))[0]
+    return trees
+
+
 def fit_extractor(
-    labeled: DataFrame, n_trees: int = 50, max_depth: int = 6, max_training_nodes: int = 80_000
+    labeled: DataFrame, n_trees: int = 40, max_depth: int = 6, max_training_nodes: int = 80_000
 ) -> Extractor:
     """Learn from pages with `html` and `main_text`, a line per block, by Newton boosting of the logistic loss.
 
-    A third of the pages are shown again without semantic tags and attributes, so that the trees also learn to judge
-    by density and position. At most `max_training_nodes` distinct nodes are used. Without any, nothing is kept.
+    At most `max_training_nodes` distinct nodes are used. Without any, nothing is kept.
     """
     pages = labeled.where("html IS NOT NULL AND main_text IS NOT NULL")
     pages = pages.selectExpr("make_valid_utf8(html) AS text", "main_text")
-    bare = F.regexp_replace(F.regexp_replace("text", r"(<\w++)\s[^<>]*+", "$1"), rf"(</?)({_SEMANTIC_TAGS})\b", "$1div")
-    versions = F.when(F.xxhash64("text") % 3 == 0, F.array("text", bare)).otherwise(F.array("text"))
-    shown = pages.withColumn("text", F.explode(versions))
-    nodes = materialize(map_texts(shown, _labeled_nodes, "features binary, holds_main boolean").distinct())
+    nodes = materialize(map_texts(pages, _labeled_nodes, "features binary, holds_main boolean").distinct())
     sample = bounded_sample(nodes, max_training_nodes, "features").toArrow()
     if not len(sample):
         return Extractor([])
 
     sample = sample.sort_by([("features", "ascending"), ("holds_main", "ascending")])
     matrix = unpacked(sample["features"], np.uint8, -1).T
-    features, label = CodedFeatures(matrix.astype(np.int16)), sample["holds_main"].to_numpy()
-    log_odds, trees = np.zeros(len(label)), []
-    for number in range(n_trees):
-        probability = sigmoid(log_odds)
-        curvature = np.maximum(probability * (1 - probability), _LEAST_CURVATURE)
-        on_shift = np.arange(len(label)) % _N_SHIFTS == number % _N_SHIFTS
-        weights = curvature * np.where(np.abs(label - probability) > _LEAST_CURVATURE, 1, _N_SHIFTS * on_shift)
-        if not weights.any():
-            break
-        tree = grow_trees(features, (label - probability) / curvature, weights[None], max_depth, number)
-        trees.append(tree._replace(value=_LEARNING_RATE * tree.value * tree.weight / (tree.weight + _LEAF_PENALTY)))
-        log_odds += next(trees[-1].values_at(features.matrix, [np.inf]))[0]
-    return Extractor(trees)
+    return Extractor(boost(matrix, sample["holds_main"].to_numpy(), n_trees, max_depth))
 
 
 def extract_main_text(pages: DataFrame, max_training_pages: int = 200) -> DataFrame:

@@ -1,119 +1,208 @@
 """Made-up pages in the common layouts of the web, whose main text is known.
 
 A crawl has no labels, and a sample of it may show few layouts. These pages teach the extractor the kinds of furniture
-that it might otherwise first meet in production.
+that it might otherwise first meet in production. Their names are often unknown or misleading, so that it learns to
+go by structure too.
 """
 
 from random import Random
 from string import ascii_lowercase
 
-from sunfleet.llm.dom import CONTENT_WORDS, FURNITURE_WORDS
+from sunfleet.llm.page_names import NAME_KINDS
+
+_UNWANTED = ("advert", "comments", "furniture", "doubtful")
 
 
 class _Page:
     def __init__(self, seed: int):
         self.random, self.main_text = Random(seed), []
-        self.is_semantic, self.paragraph_words = self.chance(0.6), self.random.choice([8, 40, 80, 160])
+        self.is_semantic, self.paragraph_words = self.chance(0.65), self.pick(8, 25, 40, 80, 160)
         self.is_brief = self.chance(0.25)
-        self.clutter = self.random.choice([0, 0.2] if self.is_brief else [0.1, 0.5, 0.5, 0.7])
+        self.clutter = self.pick(0, 0.2) if self.is_brief else self.pick(0.1, 0.5, 0.5, 0.7)
+        self.foreign_share, self.styled_share = self.pick(0, 0.3, 0.6, 1), self.pick(0, 0, 0.3, 0.8)
+        self.has_anchors, self.is_enclosed = self.chance(0.5), False
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
+    def pick(self, *options):
+        return self.random.choice(options)
+
     def words(self, least: int, most: int, marks: tuple[str, ...] = ("",)) -> str:
         lengths = self.random.choices(range(2, 9), k=self.random.randint(least, most))
         words = ("".join(self.random.choices(ascii_lowercase, k=length)) for length in lengths)
         return " ".join(word + self.random.choice(marks) for word in words)
 
     def prose(self, most: int) -> str:
-        return self.words(1, most, ("",) * 10 + (",", ".")) + "."
+        return self.words(1, most, ("",) * 10 + (",", ".")) + self.pick(*"......!?")
 
     def repeated(self, part, least: int, most: int) -> str:
         return "".join(part() for _ in range(self.random.randint(least, most)))
 
-    def main(self, tag: str, text: str) -> str:
-        self.main_text.append(text)
-        linked = self.random.randrange(len(text) // 3 + 1) * self.chance(0.2)
-        return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+    def hint(self, *kinds: str) -> str:
+        return self.pick(*NAME_KINDS[self.pick(*kinds)].split()).rstrip("*")
+
+    def style(self) -> str:
+        """Sometimes a class that means nothing."""
+        return f' class="{self.words(1, 2).replace(" ", self.pick(" ", "-"))}"' * self.chance(self.styled_share)
 
-    def box(self, semantic_tag: str, inner: str) -> str:
+    def anchor(self) -> str:
+        """An id after a heading's words, which may well be about cookies, searching or comments."""
+        words = [*self.words(0 if self.chance(0.15) else 1, 2).split(), self.hint(*_UNWANTED, *["doubtful"] * 3)]
+        words = self.random.sample(words, len(words)) if self.chance(0.6) else self.words(1, 3).split()
+        return f' id="{"-".join(words)}"' * self.has_anchors
+
+    def box(self, semantic_tag: str, inner: str, *kinds: str, is_told: bool = False) -> str:
+        """Furniture. It may have an unknown name or none, unless it `is_told` from the article by name alone."""
         if self.is_semantic and semantic_tag:
-            return f"<{semantic_tag}>{inner}</{semantic_tag}>"
-        name = f"{self.random.choice(CONTENT_WORDS)}-" * self.chance(0.2) + self.random.choice(FURNITURE_WORDS)
-        tag = self.random.choice(["div", "div", "section", "p" if "<" not in inner else "ul"])
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+            return f"<{semantic_tag}{self.style()}>{inner}</{semantic_tag}>"
+        attribute, name = self.pick("class", "class", "id"), self.hint(*kinds)
+        if self.chance(self.foreign_share) and not is_told:
+            name = self.words(0, 1)
+        elif attribute == "class":
+            name = self.pick(name, name, f"{self.hint('content')}-{name}", f"{name}-{self.words(1, 1)}")
+        is_list = inner.startswith("<li")
+        tag = self.pick("ol", "ul") if is_list else self.pick("div", "div", "section", "div" if "<" in inner else "p")
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
     def nested(self, inner: str) -> str:
-        depth = self.random.choice([0, 0, 0, 0, 1, 2, 6])
-        return "<div>" * depth + inner + "</div>" * depth
+        for _ in range(self.pick(0, 0, 0, 0, 1, 2, 6)):
+            inner = f"<div{self.style()}>{inner}</div>"
+        return inner
 
     def links(self, most_words: int) -> str:
         def link() -> str:
-            return f'<a href="/">{self.words(1, most_words)}</a>'
+            return f'<a href="/"{style}>{self.words(1, most_words)}</a>'
 
+        style, separator = self.style(), self.pick(" | ", " ")
         if self.chance(0.3):
-            return self.repeated(lambda: f"{link()} | ", 2, 8)
-        return f"<ul>{self.repeated(lambda: f'<li>{link()}</li>', 2, 5)}</ul>"
+            return self.repeated(lambda: link() + separator, 2, 8)
+        return f"<ul>{self.repeated(lambda: f'<li>{link()}</li>', 2, 6)}</ul>"
 
     def menu(self) -> str:
-        return self.box("nav", self.links(2))
+        return self.box("nav", self.links(2), "furniture", "doubtful")
 
     def notice(self) -> str:
-        return self.box("", self.random.choice(["{}", "<p>{}</p>", '{} <a href="/">more</a>']).format(self.prose(40)))
+        inner = self.pick("{}", "<p>{}</p>", '{} <a href="/">more</a>').format(self.prose(self.pick(6, 40)))
+        return self.box("", inner, "advert", "furniture", "doubtful", is_told=True)
 
     def form(self) -> str:
         return f"<form><p>{self.prose(15)}</p><label>{self.words(1, 3)}</label><input><button>go</button></form>"
 
     def sidebar(self) -> str:
-        teaser = self.random.choice(["", "<p>{}</p>", "<article><p>{}</p></article>" * self.is_semantic])
-        return self.box("aside", f"<h3>{self.words(1, 3)}</h3>{teaser.format(self.prose(50))}{self.links(8)}")
-
-    def comments(self) -> str:
-        tag = self.random.choice(["div", "li", "article" if self.is_semantic else "div"])
-        thread = self.repeated(lambda: f"<{tag}><b>{self.words(1, 3)}</b><p>{self.prose(80)}</p></{tag}>", 1, 5)
-        return self.box("", f"<h3>{self.words(1, 2)}</h3>" * self.chance(0.6) + thread)
+        teaser = self.pick("", "<p>{}</p>", "<article><p>{}</p></article>" * self.is_semantic).format(self.prose(50))
+        inner = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.8) + teaser + self.links(8)
+        return self.box(self.pick("aside", "aside", ""), inner, "furniture", "doubtful", is_told=bool(teaser))
+
+    def comments(self, is_inside: bool = False) -> str:
+        """A thread. Outside a titled article it may lack a name, a box or the writers' lines, but not all three."""
+        tag, style = self.pick("div", "li", "article" if self.is_semantic else "div"), self.style()
+        bylines = ["<b>{}</b>", "<cite>{}</cite>", "<div>{} <time>3 May</time></div>", "<p><b>{}</b> says:</p>"]
+        byline = self.pick(*bylines, *["<footer>{}</footer>", "<header>{}</header>"] * self.is_semantic)
+        is_unsigned = self.chance(0.35)
+        byline = self.pick("", "", "<h4>{}</h4>") if is_unsigned else byline
+        remark = self.pick("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}" if is_unsigned else "<p>{}</p>")
+
+        def comment() -> str:
+            return f"<{tag}{style}>{byline.format(self.words(1, 2))}{remark.format(self.prose(length))}</{tag}>"
+
+        length, is_set_apart = self.pick(12, 30, 80), self.is_enclosed and not is_inside
+        thread = self.repeated(comment, 1 if is_set_apart else 2, 5)
+        if tag == "article" and is_set_apart and self.chance(0.5):
+            return thread
+        if self.chance(0.6):
+            heading = self.pick("<h2>{}</h2>", "<h3>{}</h3>").format(self.words(1, 3))
+            thread = heading + (f"<ol>{thread}</ol>" if tag == "li" else thread)
+        kinds = ["comments"] * 3 + ["doubtful"]
+        return self.box("", thread, *kinds, is_told=is_unsigned and not is_set_apart)
+
+    def main(self, tag: str, text: str, attributes: str = "") -> str:
+        """A block of the article, now and then with a link, a styled phrase or an advert within it."""
+        self.main_text.append(text)
+        cut = self.random.randrange(len(text) // 2 + 1)
+        unwanted = self.pick(f'class="{self.hint("advert", "advert", "doubtful")}"', 'class="ad"', "hidden")
+        markups = {
+            "{}": 24,
+            '<a href="/">{}</a>': 5,
+            f'<span class="{self.words(1, 1)}">{{}}</span>': 3,
+            self.pick("<code>{}</code>", "<cite>{}</cite>", "<time>{}</time>"): 1,
+            f"{{}}<span {unwanted}>{self.prose(8)}</span>": 2 * (tag == "p"),
+        }
+        markup = self.random.choices(list(markups), list(markups.values()))[0]
+        cut = len(text) if self.chance(0.3) and (tag == "p" or "<a" not in markup) else cut
+        return f"<{tag}{attributes or self.style()}>{markup.format(text[:cut])}{text[cut:]}</{tag}>"
 
     def paragraph(self) -> str:
         return self.main("p", self.prose(self.paragraph_words))
 
+    def lone_link(self) -> str:
+        self.main_text.append(text := self.pick(self.words(1, 10), self.prose(12)))
+        return f'<p><a href="/">{text}</a></p>'
+
+    def listing(self) -> str:
+        parts = [self.words(1, 6) for _ in range(self.random.randint(1, 4))]
+        self.main_text.append(" ".join(parts))
+        kinds = "comment", "comment", "token comment", "hljs-comment", "keyword", "string"
+        lines = (self.pick(part, *[f'<span class="{self.pick(*kinds)}">{part}</span>'] * 2) for part in parts)
+        return self.pick("<pre>{}</pre>", "<pre><code>{}</code></pre>").format("\n".join(lines))
+
+    def chapter(self) -> str:
+        heading = self.main(self.pick("h2", "h3"), self.words(1, 6)) if self.chance(0.85) else ""
+        return f"<section{self.anchor()}>{heading}{self.paragraph()}{self.repeated(self.article_block, 0, 2)}</section>"
+
     def article_block(self) -> str:
+        def item() -> str:
+            return self.main("li", self.pick(self.words(1, 8), self.prose(20)))
+
+        def row() -> str:
+            return f"<tr>{self.repeated(lambda: self.main('td', self.words(1, 4)), 2, 3)}</tr>"
+
         blocks = {
-            self.paragraph: 10,
-            lambda: self.main(self.random.choice(["div", "blockquote", "pre"]), self.prose(self.paragraph_words)): 2,
-            lambda: self.main("h2", self.words(1, 6)) + self.paragraph(): 5,
-            lambda: f"<ul>{self.repeated(lambda: self.main('li', self.words(1, 14)), 2, 4)}</ul>": 1,
-            lambda: f"<table><tr>{self.repeated(lambda: self.main('td', self.words(1, 4)), 2, 4)}</tr></table>": 1,
-            lambda: f"<section>{self.repeated(self.article_block, 1, 3)}</section>": 1,
-            lambda: self.random.choice([self.notice, self.notice, self.menu, self.form, self.sidebar])(): 3,
+            self.paragraph: 20,
+            self.lone_link: 2,
+            self.listing: 2,
+            lambda: self.main(self.pick("div", "blockquote", "pre"), self.prose(self.paragraph_words)): 2,
+            lambda: self.pick("<blockquote>{}</blockquote>", "<figure><img>{}</figure>").format(self.paragraph()): 2,
+            lambda: self.main("h2", self.words(1, 6), self.anchor()) + self.paragraph(): 8,
+            lambda: f"<ul>{self.repeated(item, 2, 5)}</ul>": 3,
+            lambda: f"<ol>{self.repeated(lambda: f'<li>{self.paragraph()}</li>', 2, 4)}</ol>": 1,
+            lambda: f"<table>{self.repeated(row, 1, 4)}</table>": 1.5,
+            lambda: self.repeated(self.chapter, 1, 3): 4,
+            lambda: self.pick(self.notice, self.notice, self.menu, self.form, self.sidebar)(): 6,
         }
         return self.random.choices(list(blocks), list(blocks.values()))[0]()
 
     def article(self) -> str:
-        title = self.main("h1", self.words(2, 12)) if self.chance(0.5 if self.is_brief else 0.85) else ""
-        body = self.repeated(self.paragraph, 1, 1 + 80 * self.chance(0.05))
-        body += self.repeated(self.article_block, 0, 0 if self.is_brief else 9)
-        named = f'<div class="{self.random.choice(CONTENT_WORDS)}">{{}}</div>'
-        semantic = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"]
-        wrapper = self.random.choice([named, named, "<div>{}</div>", "{}", *semantic * 3 * self.is_semantic])
+        title = self.main("h1", self.words(1, 12)) if self.chance(0.6 if self.is_brief else 0.9) else ""
+        body = self.repeated(self.paragraph, self.is_brief or self.chance(0.9), self.pick(*[1, 1, 2, 3] * 6, 80))
+        body += self.repeated(self.article_block, 0, 0 if self.is_brief else self.pick(2, 9))
+        if len(self.main_text) == bool(title):
+            body += self.chapter()
+        topics = self.pick(self.style(), f' class="post {self.pick("category", "tag")}-{self.hint(*_UNWANTED)}"')
+        named = f'<div class="{self.hint("content")}">{{}}</div>'
+        semantic = [*[f"<article{topics}>{{}}</article>"] * 2, "<main>{}</main>", "<main><article>{}</article></main>"]
+        wrapper = self.pick(named, named, f"<div{topics}>{{}}</div>", "{}", *semantic * 3 * self.is_semantic)
         title = f"<header>{title}</header>" if wrapper in semantic and self.chance(0.2) else title
         body = named.format(body) if self.chance(0.3) else self.nested(body)
-        return wrapper.format(title + body + self.comments() * self.chance(0.15))
+        self.is_enclosed = wrapper in semantic or (wrapper != "{}" and bool(title))
+        return wrapper.format(title + body + self.comments(is_inside=True) * self.chance(0.15))
 
     def some(self, *parts) -> str:
         return "".join(part() for part in self.random.sample(parts, len(parts)) if self.chance(self.clutter))
 
     def html(self) -> str:
-        middle = self.some(self.notice) + self.nested(self.article()) + self.some(self.comments, self.form, self.notice)
+        middle = self.some(self.notice) + self.nested(self.article()) + self.comments() * self.chance(0.45)
         wrappers = ["{}", "{}", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"]
-        middle = self.random.choice([*wrappers, *["<main>{}</main>"] * self.is_semantic]).format(middle)
+        middle += self.some(self.form, self.notice)
+        middle = self.pick(*wrappers, *["<main>{}</main>"] * 2 * self.is_semantic).format(middle)
         columns = "".join(self.random.sample([middle, self.some(self.sidebar)], 2))
-        wrappers += ['<div class="has-sidebar">{}</div>', '<div id="content">{}</div>', "<form>{}</form>"]
-        site_name = self.random.choice(["<div>{}</div>", "<h1>{}</h1>", "<p>{}</p>", "{}"]).format(self.words(1, 8))
-        header = self.box("header", site_name + self.some(self.menu, self.form))
-        footer = self.box("footer", self.prose(25) + self.some(self.menu))
+        wrappers += ['<div class="sidebar-layout">{}</div>', '<div id="content">{}</div>', "<form>{}</form>"]
+        site_name = self.pick("<div>{}</div>", "<h1>{}</h1>", "<p>{}</p>", "{}").format(self.words(1, 8))
+        header = self.box("header", site_name + self.some(self.menu, self.form), "furniture", is_told=True)
+        footer = self.box("footer", self.prose(25) + self.some(self.menu), "furniture", is_told=not self.is_enclosed)
         top = header * self.chance(self.clutter) + self.some(self.menu, self.notice)
         bottom = footer * self.chance(1.4 * self.clutter)
-        return f"<html><body>{top}{self.random.choice(wrappers).format(columns)}{bottom}</body></html>"
+        return f"<html><body>{top}{self.pick(*wrappers).format(columns)}{bottom}</body></html>"
 
 
 def example_page(seed: int) -> tuple[str, str]:

@@ -11,11 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sunfleet.llm import queries
-from sunfleet.llm.dom import node_features, read_pages
-from sunfleet.llm.main_text import decode, extract_main_text, fit_extractor, layout_examples, self_labeled_pages
+from sunfleet.llm.dom import read_pages
+from sunfleet.llm.main_text import boost, decode, extract_main_text, fit_extractor, layout_examples, self_labeled_pages
+from sunfleet.llm.node_features import node_features
 from sunfleet.llm.page_layouts import example_page
 from tests.builders import tuples
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
+from tests.llm.handwritten_pages import HANDWRITTEN_PAGES
 from tests.support import data_folder, rows_of
 
 FIRST, SECOND, REMARK = (prose(random.Random(seed), 60) for seed in range(3))
@@ -41,7 +43,15 @@ def test_blocks_of_text():
     assert list(read_pages([page]).texts.values()) == ["One & two 3 < 4", "😀 <b>", "a", "b", "tail end"]
 
 
-MARKUP = st.lists(st.sampled_from(["<div>", "</div>", "<p>", "</p>", "<li>", "<a ", ">", '="', "<!--", "<svg>", "x"]))
+def test_inline_elements_with_a_name_are_nodes_and_leave_the_spacing_alone():
+    nodes = read_pages(['<p>a<span class="x">b <span>c</span> d</span> <i id=y> e</i>f<p><code>g</code>'])
+    runs = list(nodes.texts)
+    assert list(nodes.texts.values()) == ["a", "b c d", "e", "f", "g"]
+    assert (nodes.joined(runs), nodes.joined([runs[0], runs[3]])) == ("ab c d ef\ng", "a f")
+
+
+TAGS = ["<div>", "</div>", "<p>", "</p>", "<li>", "<a ", "<!--", "<svg>", "<b id=x>", "<b>", "</b>", "<code>", "<hr>"]
+MARKUP = st.lists(st.sampled_from([*TAGS, ">", '="', "x"]))
 
 
 @given(MARKUP.map("".join))
@@ -75,6 +85,70 @@ def test_handwritten_layouts(spark, extractor):
     assert extracted(spark, extractor, pages) == [f"A title\n{FIRST}\nPart two\nYes.\n{SECOND}"] * 3
 
 
+def test_sums_over_subtrees_and_ancestors_equal_plain_walks():
+    nodes = read_pages([example_page(seed)[0] for seed in range(3)])
+    amounts, below, above = np.arange(len(nodes.end)) % 7, np.zeros(len(nodes.end)), np.zeros(len(nodes.end))
+    for node, amount in enumerate(amounts):
+        path = [node]
+        while nodes.depth[path[-1]]:
+            path.append(nodes.parent[path[-1]])
+        below[path] += amount
+        above[node] = amounts[path].sum()
+    assert (nodes.below(amounts).tolist(), nodes.above(amounts).tolist()) == (below.tolist(), above.tolist())
+
+
+def test_boosting_equals_plain_newton_steps_over_all_stumps():
+    draw = np.random.default_rng(1)
+    matrix = draw.integers(0, 6, (4, 300))
+    label, log_odds = matrix[0] + matrix[2] + draw.integers(0, 4, 300) > 6, np.zeros(300)
+    for tree in boost(matrix, label, n_trees=6, max_depth=1):
+        probability = 1 / (1 + np.exp(-log_odds))
+        pull, curvature = label - probability, probability * (1 - probability)
+        splits = [(row <= cut, row > cut) for row in matrix for cut in range(5)]
+        sides = max(splits, key=lambda sides: sum(pull[side].sum() ** 2 / curvature[side].sum() for side in sides))
+        step = sum(side * 0.4 * pull[side].sum() / (curvature[side].sum() + 3) for side in sides)
+        assert next(tree.values_at(matrix, [1]))[0] == pytest.approx(step)
+        log_odds += step
+
+
+def story(inner: str = "", after: str = "", attributes: str = "") -> str:
+    article = f"<article{attributes}><h1>A title</h1><p>{FIRST}</p>{inner}<p>{SECOND}</p></article>"
+    return f"<nav><ul>{LINKS}</ul></nav><main>{article}{after}</main><footer>All rights reserved.</footer>"
+
+
+def test_names_that_mislead_cost_no_article_text(spark, extractor):
+    cases = {
+        f'<section id="binary-search"><h2>Binary search</h2><p>{REMARK}</p></section>': f"Binary search\n{REMARK}\n",
+        f'<section id="social-impact"><h2>Social impact</h2><p>{REMARK}</p></section>': f"Social impact\n{REMARK}\n",
+        '<h2 id="related-work">Related work</h2>': "Related work\n",
+        '<p><a href="/paper">The full report of the committee</a></p>': "The full report of the committee\n",
+        '<pre><code><span class="comment"># add them up</span></code></pre>': "# add them up\n",
+        '<pre>x = 1 <span class="comment"># the start</span></pre>': "x = 1 # the start\n",
+    }
+    pages = [*map(story, cases), story(attributes=' class="post category-social"')]
+    assert extracted(spark, extractor, pages) == [f"A title\n{FIRST}\n{text}{SECOND}" for text in (*cases.values(), "")]
+
+
+def test_comments_and_inline_adverts_go_whatever_they_are_called(spark, extractor):
+    def remarks(tag: str) -> str:
+        return "".join(f"<{tag}><b>Reader {size}</b><p>{REMARK[:size]}</p></{tag}>" for size in (90, 200))
+
+    threads = [
+        f'<ol class="commentlist">{remarks("li")}</ol>',
+        *(f'<div class="{name}">{remarks("div")}</div>' for name in ("kommentare", "discussion", "yorumlar")),
+    ]
+    pages = [story(after=thread) for thread in (*threads, remarks("article"), f"<article><p>{REMARK}</p></article>")]
+    pages += [story().replace("</article>", f"{thread}</article>") for thread in threads]
+    pages.append(story().replace(FIRST, f'{FIRST} <span class="advert">Buy one now, and get two.</span>'))
+    assert extracted(spark, extractor, pages) == [f"A title\n{FIRST}\n{SECOND}"] * len(pages)
+
+
+def test_handwritten_pages_that_no_setting_was_taken_from(spark, extractor):
+    results = list(zip(extracted(spark, extractor, list(HANDWRITTEN_PAGES)), HANDWRITTEN_PAGES.values(), strict=True))
+    assert [block for text, main in results for block in main.split("\n") if block not in text] == []
+    assert sum(text == main for text, main in results) >= 11
+
+
 def test_unseen_layouts(spark, extractor):
     pages, texts = zip(*map(example_page, range(10_000, 10_300)), strict=True)
     assert np.mean(np.array(extracted(spark, extractor, list(pages)), object) == texts) > 0.95
