@@ -34,7 +34,7 @@ TASK_BYTES = 20 * 2**20
 _ENTRY = ("number", "n_words", "top_term", "terms", "counts", "room")
 # An entry takes this much room besides its terms, which bounds the number of short ones in a task.
 _BYTES_PER_DOCUMENT = 1024
-_BYTES_PER_MATCH = 16
+_BYTES_PER_MATCH = 8
 _DOCUMENTS_PER_SHARD = 3072
 _MOST_VOCABULARIES = 12
 # A term that joins this share of all pairs of a query and a text is added faster by a matrix product.
@@ -124,13 +124,24 @@ class Shard(NamedTuple):
 _SHARD_TYPES = Shard(np.uint32, np.int64, np.int64, np.int64, np.uint16, np.int32)
 
 
+def _vocabularies(entries: pa.RecordBatch, leading: np.ndarray) -> np.ndarray:
+    """Which of some leading terms each text uses most, counted from 1, or 0 if it uses none."""
+    (hashes, offsets), (counts, _) = raw_bytes(entries["terms"]), raw_bytes(entries["counts"])
+    short, uses = hashes.view("<u4")[::2], np.zeros((len(entries), len(leading) + 1), np.int32)
+    at = np.flatnonzero(np.isin(short, leading))
+    text = np.searchsorted(offsets, 8 * at, "right") - 1
+    uses[text, np.searchsorted(leading, short[at]) + 1] = counts.view("<i4")[at]
+    return uses.argmax(axis=1)
+
+
 def invert(entries: pa.Table) -> Iterator[Shard]:
-    """Shards for a load of entries. Texts of one language and length go together, so that few pairs of shards are dense.
+    """Shards for a load of entries. Texts of like language and length go together, so few pairs of shards are dense.
 
-    A text's most used term stands for its language. This changes the time that a search takes, never its answer.
+    The terms that many texts use most stand for the languages. This changes a search's time, but never its answer.
     """
-    _, kind, sizes = np.unique(entries["top_term"].to_numpy(), return_inverse=True, return_counts=True)
-    kind = np.where(sizes[kind] * _MOST_VOCABULARIES >= len(entries), kind, -1)
+    top_terms, n_texts = np.unique(entries["top_term"].to_numpy(), return_counts=True)
+    leading = top_terms[n_texts * _MOST_VOCABULARIES >= len(entries)].astype(np.uint32)
+    kind = np.concatenate([_vocabularies(batch, leading) for batch in entries.to_batches()])
     by_length = np.argsort(entries["n_words"].to_numpy(), kind="stable")
     for own in (by_length[kind[by_length] == number] for number in np.unique(kind)):
         yield from (Shard.of(entries.take(rows)) for rows in np.array_split(own, ceil(len(own) / _DOCUMENTS_PER_SHARD)))

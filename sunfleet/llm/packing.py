@@ -40,6 +40,8 @@ _CLAIMS_PER_SEARCH = 4
 _SETTLED_SHARE, _STALLED_SHARE = 0.1, 0.85
 # The lower, the stronger a claim: by its rank, and then by a clearly higher score.
 _STANDING = "256 * rank - int(4 * log2(1 + score))"
+# Each slice of texts is held against all words that the tokenizer knows, so slices are larger than usual.
+_SLICE_BYTES = 2**21
 _SEEDS_PER_STEP = 256
 _POOL_ROWS_PER_TASK = 100_000
 
@@ -206,7 +208,7 @@ def pack_documents(
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
     columns = f"doc_id bigint, text_hash bigint, ids binary, doc_tokens bigint, {ENTRY_COLUMNS}"
-    encoded = map_texts(texts, encode, columns).selectExpr("*", "monotonically_increasing_id() AS row_no")
+    encoded = map_texts(texts, encode, columns, _SLICE_BYTES).selectExpr("*", "monotonically_increasing_id() AS row_no")
     encoded = materialize(encoded, **COMPACT)
     order = ["doc_tokens", "doc_id", "text_hash", "row_no"]
     heads, statistics = run_together(
