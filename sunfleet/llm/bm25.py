@@ -48,7 +48,7 @@ _N_RESERVES = 27
 
 
 def index_entries(texts: pa.Array) -> dict:
-    """Each text's distinct `terms`, 64-bit hashes of its words in lower case, their `counts` and the `room` for both."""
+    """Each text's distinct `terms`, 64-bit hashes of its words in lower case, their `counts` and their `room`."""
     characters, n_texts = Characters.of(texts), len(texts)
     folded = lower_case_table(digits=True).take(characters.points)
     start, end = np.flatnonzero(np.diff(folded != 0, prepend=False)).reshape(-1, 2).T

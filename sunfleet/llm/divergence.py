@@ -117,7 +117,7 @@ def _describe_groups(rows: DataFrame, counts: DataFrame, audit: Audit) -> Lookup
 
 
 class JointTables(NamedTuple):
-    """Indicator columns, each of a `group` and a count `level`, and the number of terms that any two have `together`."""
+    """Indicator columns, each of a `group` and a count `level`, and how many terms any two have `together`."""
 
     group: np.ndarray
     level: np.ndarray

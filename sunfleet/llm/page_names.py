@@ -21,10 +21,10 @@ N_TOKEN_SLOTS = 16
 ID_AMONG_WORDS, ID_ALONE, CLASS_AMONG_WORDS, CLASS_ALONE = range(1, 5)
 
 # Words that tell only an element's shape or place, and first words that make a name describe something else.
-_NEUTRAL_WORDS = frozenset(
-    "area bar block bottom box container inner item left links list page right section site slot top wrap wrapper".split()
-)
-_QUALIFIERS = frozenset("category has is no tag topic with without".split())
+_NEUTRAL_WORDS = (
+    "area bar block bottom box container inner item left links list page right section site slot top wrap wrapper"
+).split()
+_QUALIFIERS = "category has is no tag topic with without".split()
 _KIND_OF_WORD = re.compile("|".join(f"({words.replace(' ', '|').replace('*', '.*')})" for words in NAME_KINDS.values()))
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -151,7 +151,8 @@ def test_a_wave_settles_claims_as_a_plain_loop_does(spark, no_broadcasts):
     sizes = [draw.randint(1, 60) for _ in range(80)]
     members = [(at, at, 1, size, size * (at >= 20), size * (at < 20)) for at, size in enumerate(sizes)]
     # No two seeds rank a document alike, so no lots are drawn.
-    links = [(seed, 20 * rank + seed, at) for seed in range(20) for rank, at in enumerate(draw.sample(range(20, 80), 9))]
+    lists = [draw.sample(range(20, 80), 9) for _ in range(20)]
+    links = [(seed, 20 * rank + seed, at) for seed, own in enumerate(lists) for rank, at in enumerate(own)]
     offers = {at: (rank, seed) for seed, rank, at in sorted(links, key=lambda link: -link[1])}
     expected, filled = [], sizes[:20]
     for at, (_, seed) in sorted(offers.items(), key=lambda offer: offer[1]):
