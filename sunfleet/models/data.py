@@ -99,7 +99,7 @@ class TrainingData:
         return scalers, self.scalers.select("plant_id", "ranges", self.plant_features).attach(models, ["plant_id"])
 
     def in_columns(self) -> list[TrainingData]:
-        """The data for fits that need every feature as a column: plants of equal width together, with numbered slots."""
+        """For fits that need every feature as a column: plants of equal width together, with numbered slots."""
         if not self.own_widths:
             return [self]
         groups, present = [], self.scalers.within(self.plants, ["plant_id"])

@@ -1,10 +1,10 @@
 """Ridge regression as a further model family."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,23 +17,24 @@ from sunfleet.operators.features import numeric
 from sunfleet.operators.relational import summarize
 from sunfleet.session import ship_package
 
+_CELL = ("plant_id", "segment", "month")
 
-def _all_products(sums: pa.Table, features: Sequence[str]) -> np.ndarray:
-    """For each row of sums, the matrix of summed products of 1, all features and the label.
 
-    A row covers one month, in which that month's flag is the constant 1 and the other flags are 0.
+def _products_by_segment(sums: pa.Table, features: Sequence[str]) -> np.ndarray:
+    """For each segment, the matrix of summed products of 1, all features and the label.
+
+    The sorted sums hold a square of rows for each month, in which that month's flag is 1 and the other flags are 0.
     """
-    terms, wanted = [None, *numeric(features), "generation"], [None, *features, "generation"]
-    products = np.zeros((len(sums), len(terms), len(terms)))
-    upper, lower = np.triu_indices(len(terms))
-    products[:, upper, lower] = products[:, lower, upper] = sums["products"].to_pylist()
-    spelled_out = np.array(
-        [
-            [[term == (None if MONTH_FLAGS.get(name) == month else name) for term in terms] for name in wanted]
-            for month in sums["month"].to_pylist()
-        ]
-    )
-    return spelled_out @ products @ spelled_out.mT
+    places = {name: place for place, name in enumerate([None, *numeric(features), "generation"])}
+    wanted = [None, *features, "generation"]
+    term = [places.get(name, 0) for name in wanted]
+    squares = pc.list_flatten(sums["products"]).to_numpy().reshape(-1, len(places), len(places))
+    segments, months = (sums[name].to_numpy()[:: len(places)] for name in ("segment", "month"))
+    products = np.zeros((segments.max() + 1, len(wanted), len(wanted)))
+    for square, segment, month in zip(squares, segments, months, strict=True):
+        is_set = np.array([MONTH_FLAGS.get(name, month) == month for name in wanted])
+        products[segment] += square[np.ix_(term, term)] * np.outer(is_set, is_set)
+    return products
 
 
 def _solve(products: np.ndarray, lowest: float, highest: float, alpha: float) -> LinearModel:
@@ -65,24 +66,27 @@ class Ridge(ModelFamily):
         schema = to_arrow_schema(StructType.fromDDL(FITTED_SCHEMA))
 
         def solve_plant(sums: pa.Table, own_tasks: pa.Table) -> pa.Table:
-            sums, fitted = sums.sort_by([("segment", "ascending"), ("month", "ascending")]), [schema.empty_table()]
-            products = _all_products(sums, features)
+            sums = sums.sort_by([(name, "ascending") for name in ("segment", "month", "term_no")])
+            products, fitted = _products_by_segment(sums, features), [schema.empty_table()]
             segment, lowest, highest = (sums[name].to_numpy() for name in ("segment", "lowest", "highest"))
             for task in own_tasks.to_pylist():
                 fits, alpha = segment <= task["fold_no"], grid[task["candidate"]]["alpha"]
                 try:
-                    model = _solve(products[fits].sum(axis=0), lowest[fits].min(), highest[fits].max(), alpha)
+                    total = products[: task["fold_no"] + 1].sum(axis=0)
+                    model = _solve(total, lowest[fits].min(), highest[fits].max(), alpha)
                     fitted.append(build_table(schema, model.to_columns(features), task))
                 except np.linalg.LinAlgError as error:
                     fitted.append(build_table(schema, {}, task | {"error": repr(error)}))
             return pa.concat_tables(fitted)
 
         ship_package(tasks.sparkSession)
-        pairs = combinations_with_replacement(["1D", *numeric(features), "generation"], 2)
+        # One row of the matrix at a time keeps the statement's size in proportion to the number of features.
+        terms = ["1D", *(f"coalesce({name}, 0D)" for name in numeric(features)), "generation"]
+        rows = data.scaled_training_rows().selectExpr(*_CELL, "generation", f"array({', '.join(terms)}) AS terms")
         sums = summarize(
-            data.scaled_training_rows().fillna(0, numeric(features)),
-            ["plant_id", "segment", "month"],
-            f"array({', '.join(f'sum({first} * {second})' for first, second in pairs)}) AS products",
+            rows.selectExpr("*", "posexplode_outer(terms) AS (term_no, term)"),
+            [*_CELL, "term_no"],
+            f"array({', '.join(f'sum(term * terms[{place}])' for place in range(len(terms)))}) AS products",
             "min(generation) AS lowest",
             "max(generation) AS highest",
         )

@@ -53,15 +53,10 @@ def _runs(batch: pa.Table, keys: Sequence[str]) -> Iterator[tuple[dict, pa.Table
 
 
 def attempt[T](action: Callable[[], T]) -> tuple[T | None, str | None]:
-    """The result of an action on one model, or else its error. Damaged nodes or a user's code can raise anything.
-
-    A lack of memory says nothing about the model, so it still fails the task, which Spark may try again elsewhere.
-    """
+    """The result of an action on one model, or else its error. Damaged nodes or a user's code can raise anything."""
     try:
         return action(), None
-    except MemoryError:
-        raise
-    except Exception as error:
+    except (Exception, SystemExit) as error:
         return None, repr(error)
 
 

@@ -16,7 +16,7 @@ _CELLS_PER_STEP = 2**17
 
 
 class _Leaves(NamedTuple):
-    """Each leaf's `value`, and leaves × features: the values that lead there, and the `share` of the weight that does."""
+    """Each leaf's `value`, and leaves × features: the values that lead there, and the weight's `share` that does."""
 
     value: np.ndarray
     above: np.ndarray

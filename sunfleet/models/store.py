@@ -119,7 +119,7 @@ def _described(stored: DataFrame) -> DataFrame:
 
 
 def _winners(saves: DataFrame, turn: str) -> DataFrame:
-    """Each artifact's current save: the latest, of those that were not stored in an earlier `turn` than one that `overrides`."""
+    """Each artifact's latest save, of those that were not stored in an earlier `turn` than one that `overrides`."""
     artifact = f"PARTITION BY {', '.join(_ARTIFACT)}"
     is_overridden = f"({turn} < max(if(overrides, {turn}, NULL)) OVER ({artifact})) IS TRUE AS is_overridden"
     place = f"row_number() OVER ({artifact} ORDER BY is_overridden, saved_at DESC, save_id DESC, {turn} DESC) AS place"
@@ -138,7 +138,7 @@ class ModelStore:
         self.spark, self.path, self._runs = spark, path, Runs(spark, path)
 
     def _unindexed_revisions(self) -> list[str]:
-        """Those of a store from before version 0.3. The folders by bucket of version 0.1 are a revision without name."""
+        """Those from before version 0.3. The folders by bucket of version 0.1 are a revision without a name."""
         return ["", *storage.names_in(self.spark, f"{self.path}/committed")]
 
     def _read(self, revisions: Iterable[str]) -> DataFrame:
@@ -152,9 +152,14 @@ class ModelStore:
         stored = reader.parquet(*folders) if folders else no_rows(self.spark, _SCHEMA)
         return with_columns(stored, {"revision": "coalesce(revision, '')"})
 
-    def _index(self) -> DataFrame:
-        if last := self._runs.last():
-            return self.spark.read.schema(_INDEX_SCHEMA).parquet(f"{self.path}/indexes/{last}")
+    def revisions(self) -> list[str]:
+        """The names of all saves, oldest first. `load_all` can show the store as it was after any of them."""
+        return self._runs.all()
+
+    def _index(self, as_of: str | None = None) -> DataFrame:
+        if revision := as_of or self._runs.last():
+            index = storage.require(self.spark, f"{self.path}/indexes/{revision}")
+            return self.spark.read.schema(_INDEX_SCHEMA).parquet(index)
         return _winners(_described(self._read(self._unindexed_revisions())), turn="revision")
 
     def _append(self, saves: DataFrame, **stamps: str) -> None:
@@ -199,7 +204,7 @@ class ModelStore:
 
         To count `n_saves` it reads the names and times, but not the content, in all revisions.
         """
-        past = self._read([*self._unindexed_revisions(), *self._runs.all()])
+        past = self._read([*self._unindexed_revisions(), *self.revisions()])
         counts = summarize(past, _ARTIFACT, "count(DISTINCT struct(saved_at, save_id)) AS n_saves")
         label = "plant_id || '_' || replace(lower(model_name), ' ', '_') AS artifact_name"
         return (
@@ -227,9 +232,9 @@ class ModelStore:
             raise MissingArtifactError(f"plant {plant_id!r} has no stored {model_name or 'scaler'}")
         return rows
 
-    def load_all(self, plants: Lookup | None = None) -> Artifacts:
-        """Every current artifact, or those of some plants. Later saves do not change what was loaded."""
-        index = self._index()
+    def load_all(self, plants: Lookup | None = None, as_of: str | None = None) -> Artifacts:
+        """The artifacts of all or some plants, now or `as_of` a revision. Later saves do not change what was loaded."""
+        index = self._index(as_of)
         current, measured = Lookup.measured(
             index.join(plants.select("plant_id").hinted, "plant_id", "left_semi") if plants else index,
             f"count_if(exists(features, name -> startswith(name, '{COLUMN_PREFIX}'))) AS n_further",

@@ -19,7 +19,7 @@ _TIMES_PER_BLOCK = 1024
 
 
 def neighbor_weights(stations: DataFrame, n_neighbors: int = N_STATIONS) -> Lookup:
-    """For stations with `lat` and `lon`: each `station_id` that is among the nearest of a `needy` one, and its weight."""
+    """For located stations: each `station_id` that is among the nearest of a `needy` one, and its `weight`."""
     sites = stations.selectExpr("station_id AS plant_id", "lat", "lon")
     others = StationIndex(stations, n_neighbors + 1).nearest(sites).where("station_id != plant_id")
     ranked = others.selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY station_rank) AS place")

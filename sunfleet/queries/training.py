@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunfleet.columns import FOREST_MODEL, MIN_TRAINING_ROWS, MODEL_KEY, TREE_MODEL
+from sunfleet.columns import COLUMN_PREFIX, FOREST_MODEL, MIN_TRAINING_ROWS, MODEL_KEY, TREE_MODEL, UNUSED_VALUES
 from sunfleet.functions.statistics import accuracy
 from sunfleet.models.boosting import GradientBoosting, learning_curves
 from sunfleet.models.data import TrainingData
 from sunfleet.models.family import ModelFamily
 from sunfleet.models.fleet_forest import FleetForest
 from sunfleet.models.forests import DecisionTree, RandomForest
+from sunfleet.models.further import with_further
 from sunfleet.models.importance import further_importance
 from sunfleet.models.level_wise import best_splits, node_depth
 from sunfleet.models.power_curve import PowerCurve
@@ -77,6 +78,14 @@ def train_with_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def own_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The further columns that each plant's history file would add as features, with their training ranges."""
+    history = with_further(read_history(spark, table_path(data_dir, "history_files"), "csv"), UNUSED_VALUES)
+    ranges = TrainingData.build(history).scalers.table.selectExpr("plant_id", "inline(ranges)")
+    own = ranges.where(f"startswith(feature, '{COLUMN_PREFIX}')")
+    return own.selectExpr("plant_id", f"substr(feature, {len(COLUMN_PREFIX) + 1}) AS title", "lo", "hi", "mean")
+
+
 def train_with_plant_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a tree and a model of similar hours, which fails where a kind of weather is missing altogether.
 

@@ -1,7 +1,9 @@
 """Plain SQL for the results in `sunfleet.queries.training` that involve no random draws or solvers."""
 
-from sunfleet.queries.common_sql import FEATURE_NAMES, FEATURE_VALUES
+from sunfleet.queries.common_sql import FEATURE_NAMES, FEATURE_VALUES, number
 from sunfleet.queries.history_sql import FOLDS, SCALED, VERDICTS
+from sunfleet.queries.ingest_sql import prepared_rows
+from sunfleet.sources.prepared_files import LONG_TITLES, SHORT_TITLES
 
 
 def _best_splits(rows: str) -> str:
@@ -53,3 +55,20 @@ FROM (SELECT *, generation - coalesce(avg(generation) FILTER (fits) OVER (PARTIT
                                       avg(generation) FILTER (fits) OVER (PARTITION BY plant_id, fold_no)) AS error
       FROM folds)
 WHERE NOT fits GROUP BY plant_id, fold_no"""
+
+_KNOWN_TITLES = ["", *SHORT_TITLES.values(), *(LONG_TITLES[name] for name in SHORT_TITLES)]
+
+OWN_COLUMN_RANGES = f"""WITH {prepared_rows("history_files")},
+training AS (
+    SELECT plant_id, plant_id || '_full.csv' AS file_path, line_no FROM delivered
+    WHERE radiation IS NOT NULL AND generation IS NOT NULL WINDOW plant AS (PARTITION BY plant_id)
+    QUALIFY row_number() OVER (plant ORDER BY ts, line_no) <= count(*) OVER plant * 4 // 5),
+own AS (
+    SELECT file_path, title, min(place) AS place
+    FROM (SELECT file_path, unnest(cells) AS title, generate_subscripts(cells, 1) AS place
+          FROM prepared_lines WHERE line_no = 1)
+    WHERE place > 1 AND title NOT IN {_KNOWN_TITLES} GROUP BY ALL)
+SELECT plant_id, title, min(value) AS lo, max(value) AS hi, avg(value) AS mean
+FROM (SELECT plant_id, title, {number("cells[place]")} AS value
+      FROM training JOIN prepared_lines USING (file_path, line_no) JOIN own USING (file_path))
+WHERE value IS NOT NULL GROUP BY ALL"""

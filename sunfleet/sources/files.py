@@ -25,7 +25,7 @@ from sunfleet.errors import UnreachableFilesError
 from sunfleet.functions import computed_once, literal
 from sunfleet.functions.text import cells, lines
 from sunfleet.session import ship_package, wide_partitions
-from sunfleet.sources.listing import list_folder, watch_folder
+from sunfleet.sources.listing import Pace, list_folder, watch_folder
 from sunfleet.sources.tables import FILES_SCHEMA, stream_parquet
 
 RANGE_SETTING = "sunfleet.rangeBytes"
@@ -52,7 +52,7 @@ def _line_end(file: pa.NativeFile, start: int, limit: int) -> int:
 
 
 def read_piece(file: pa.NativeFile, n_bytes: int, piece_no: int, range_bytes: int) -> dict:
-    """The `file_bytes` and `header` of a piece among a file's first `n_bytes`. Both are absent if a line is too long."""
+    """The `file_bytes` and `header` of a piece among a file's first `n_bytes`, or nothing if a line is too long."""
     start, end = piece_no * range_bytes, min((piece_no + 1) * range_bytes, n_bytes)
     start = _line_end(file, start - 1, end) if start else 0
     if start >= end:
@@ -148,14 +148,14 @@ class Delivery(NamedTuple):
         return cls(spark.range(1).selectExpr(*entry), folder)
 
     @classmethod
-    def arriving(cls, spark: SparkSession, location: str, ledger: str, files_per_batch: int | None = None) -> "Delivery":
+    def arriving(cls, spark: SparkSession, location: str, ledger: str, pace: Pace = Pace()) -> "Delivery":
         """The files of a folder or archive as they land. A folder's arrivals are written down in the `ledger`."""
         location = storage.require(spark, location)
         if location.endswith(".parquet"):
-            return cls(stream_parquet(spark, location, FILES_SCHEMA, files_per_batch))
+            return cls(stream_parquet(spark, location, FILES_SCHEMA, pace.files_per_batch))
         if not _tasks_can_reach(location):
             raise UnreachableFilesError(f"only Spark can read {location}, and its streams miss empty and hidden files")
-        return cls(watch_folder(spark, location, ledger, files_per_batch), location)
+        return cls(watch_folder(spark, location, ledger, pace), location)
 
     def files(self) -> DataFrame:
         """A row per file."""

@@ -6,6 +6,7 @@ with either. These listings hold every file, as rows of `file_path` (relative to
 
 import hashlib
 import os
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -93,6 +94,13 @@ def _digests(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([hashlib.blake2b(text, digest_size=_DIGEST.itemsize).digest() for text in described], _DIGEST)
 
 
+class Pace(NamedTuple):
+    """A batch takes at most `files_per_batch`, or all if that is 0. A file waits until it is `quiet_seconds` old."""
+
+    files_per_batch: int = 0
+    quiet_seconds: int = 0
+
+
 class ArrivalReader(DataSourceStreamReader):
     """Each look at the folder that finds something new adds a numbered manifest to a ledger, and offsets count these.
 
@@ -100,8 +108,8 @@ class ArrivalReader(DataSourceStreamReader):
     of 16 bytes each stays in memory.
     """
 
-    def __init__(self, location: str, ledger: str, files_per_batch: int | None = None):
-        self._location, self._ledger, self._files_per_batch = location, ledger, files_per_batch
+    def __init__(self, location: str, ledger: str, pace: Pace = Pace()):
+        self._location, self._ledger, self._pace = location, ledger, pace
         self._n_manifests, self._seen = 0, np.empty(0, _DIGEST)
 
     def _manifest(self, name: int | str) -> tuple[FileSystem, str]:
@@ -120,7 +128,10 @@ class ArrivalReader(DataSourceStreamReader):
         self._seen.sort(kind="stable")
 
     def _arrivals(self) -> Iterator[Entry]:
-        for batch in _in_batches(entries(self._location)):
+        def is_quiet(entry: Entry) -> bool:
+            return not 0 <= time.time_ns() - (entry.changed_ns or 0) < self._pace.quiet_seconds * 10**9
+
+        for batch in _in_batches(filter(is_quiet, entries(self._location))):
             digests = _digests(batch)
             is_new = np.searchsorted(self._seen, digests) == np.searchsorted(self._seen, digests, "right")
             yield from (Entry(**entry) for entry in batch.filter(is_new).to_pylist())
@@ -130,7 +141,7 @@ class ArrivalReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         self._read_ledger()
-        batches = _in_batches(islice(self._arrivals(), self._files_per_batch))
+        batches = _in_batches(islice(self._arrivals(), self._pace.files_per_batch or None))
         if (first := next(batches, None)) is not None:
             file_system, draft = self._manifest(f"draft-{uuid.uuid4().hex}")
             with pq.ParquetWriter(draft, _ENTRIES, file_system) as manifest:
@@ -165,10 +176,11 @@ class FolderArrivals(DataSource):
         return _FILE_COLUMNS
 
     def streamReader(self, schema) -> ArrivalReader:
-        return ArrivalReader(self.options["path"], self.options["ledger"], int(self.options["files_per_batch"]) or None)
+        pace = Pace(*(int(self.options.get(name, 0)) for name in Pace._fields))
+        return ArrivalReader(self.options["path"], self.options["ledger"], pace)
 
 
-def watch_folder(spark: SparkSession, location: str, ledger: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(spark: SparkSession, location: str, ledger: str, pace: Pace = Pace()) -> DataFrame:
     """The files of a folder as a stream: each one when it lands, and again whenever its size or time changes.
 
     So a corrected file is taken up, and so is the rest of one that was met half written. The `ledger` folder belongs to
@@ -177,5 +189,5 @@ def watch_folder(spark: SparkSession, location: str, ledger: str, files_per_batc
     ship_package(spark)
     spark.dataSource.register(FolderArrivals)
     storage.make_folder(spark, ledger)
-    options = {"ledger": storage.require(spark, ledger), "files_per_batch": files_per_batch or 0}
+    options = {"ledger": storage.require(spark, ledger), **pace._asdict()}
     return spark.readStream.format(FolderArrivals.name()).options(**options).load(location)

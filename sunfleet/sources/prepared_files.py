@@ -66,7 +66,7 @@ def with_standard_names(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _parse_pieces(pieces: DataFrame, plant_id: str | None) -> DataFrame:
-    """A typed row per dated line, with its `place` in its piece. Each piece's first line also tells `about` the piece."""
+    """A typed row per dated line, with its `place` in its piece. A piece's first line also tells `about` it."""
     in_header = f"string(unhex(substring_index(string(header), '{_SEPARATOR}', 1)))"
     from_name = f"""CASE
         WHEN startswith(file_path, '{_ENCODED}') AND file_path = {encoded_file_name(in_header)} THEN {in_header}

@@ -49,15 +49,15 @@ class HistoryIntake(FileJob):
             )
         )
 
-        def replace(dataset: PlantFolders, status: str, emptied: str) -> None:
+        def replace(dataset: PlantFolders, status: str, emptied: DataFrame) -> None:
             plants = judged.where(f"status = '{status}'").select("plant_id")
             rows = plants.attach(history_of(files, other_columns=True), ["plant_id"], "left_semi")
-            dataset.replace(rows, emptied=judged.table.where(emptied))
+            dataset.replace(rows, emptied=emptied)
 
         run_together(
             self.spark,
-            lambda: replace(self.history, "accepted", emptied="status = 'accepted'"),
-            lambda: replace(self.quarantine, "quarantined", emptied="plant_id IS NOT NULL"),
+            lambda: replace(self.history, "accepted", emptied=judged.table.where("status = 'accepted'")),
+            lambda: replace(self.quarantine, "quarantined", emptied=files.outcomes.where("plant_id IS NOT NULL")),
             lambda: self.append("issues", issues, batch_no),
         )
         self.append("files", judged.table, batch_no)

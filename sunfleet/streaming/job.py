@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sunfleet import storage
 from sunfleet.operators.relational import no_rows
 from sunfleet.sources.files import Delivery
+from sunfleet.sources.listing import Pace
 from sunfleet.workspace import scratch_scope
 
 
@@ -70,14 +71,14 @@ class FileJob(MicroBatchJob):
         """The form in which `store` gets the files."""
         return delivery.files()
 
-    def watch(self, location: str, interval: str = "1 minute", files_per_batch: int | None = None) -> StreamingQuery:
+    def watch(self, location: str, interval: str = "1 minute", pace: Pace = Pace()) -> StreamingQuery:
         """Look for new files at every `interval` until the query is stopped. A missing location is an error."""
-        delivery = Delivery.arriving(self.spark, location, f"{self.output_dir}/arrivals", files_per_batch)
+        delivery = Delivery.arriving(self.spark, location, f"{self.output_dir}/arrivals", pace)
         return self.start(self.content(delivery), interval=interval)
 
-    def ingest(self, location: str, files_per_batch: int | None = None) -> DataFrame:
+    def ingest(self, location: str, pace: Pace = Pace()) -> DataFrame:
         """Take in all files that have landed since the last run, and return the result."""
-        query = self.watch(location, "0 seconds", files_per_batch)
+        query = self.watch(location, "0 seconds", pace)
         try:
             query.processAllAvailable()
         finally:

@@ -10,6 +10,7 @@ from tests.builders import (
     file_rows,
     hour,
     numbered,
+    prepared_file,
     reading_line,
     sheet_row,
     station_file,
@@ -194,6 +195,16 @@ def delivered_files() -> dict[str, dict[str, bytes]]:
     }
 
 
+def _files_with_own_columns() -> dict[str, bytes]:
+    rows = [row | {"late": 1 if at > 17 else "n/a", "same": "0,5"} for at, row in enumerate(sunny_hours("own", 20))]
+    titles = {"generation": "GERACAO", "radiation": "radiation", "temperature": "T, °C", "humidity": "T, °C"}
+    return {
+        "_own_full.csv": prepared_file(rows[::-1], titles | {"late": "LATE", "same": "t, °c", "plant_id": ""}),
+        ".empty_full.csv": b"",
+        "old/own_full.csv": prepared_file(rows, titles),
+    }
+
+
 def write_odd_tables(folder: Path, empty: bool = False) -> str:
     """Write all tables, or with `empty` only their schemas."""
     draw = random.Random(7)
@@ -210,7 +221,7 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
         "forecast_log": forecast_log(draw, history),
         **{name: file_rows(contents) for name, contents in delivered_files().items()},
     }
-    tables["history_files"] = tables["prepared_files"]
+    tables["history_files"] = tables["prepared_files"] + file_rows(_files_with_own_columns())
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", SCHEMAS.get(name, FILES_SCHEMA), [] if empty else rows)
     return str(folder)

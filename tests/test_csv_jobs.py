@@ -100,7 +100,8 @@ def test_every_stored_model_of_a_file_gets_its_errors_or_a_reason(spark, tmp_pat
         ("unscaled", "no_scaler", None, None),
     ]
     assert "unknown" in set(read_report(tmp_path / "out", "evaluation", "skipped_plants").plant_id)
-    assert read_report(tmp_path / "out", "evaluation", "rejected_files").to_numpy().tolist() == [["binary_full.csv", "not_text"]]
+    rejected = read_report(tmp_path / "out", "evaluation", "rejected_files")
+    assert rejected.to_numpy().tolist() == [["binary_full.csv", "not_text"]]
 
 
 def test_the_sample_files_score_as_their_rows_do_in_plain_sql(spark, tmp_path):

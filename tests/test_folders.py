@@ -116,8 +116,9 @@ def test_a_folder_in_which_spark_would_miss_a_file_is_refused(spark, tmp_path, u
 
 
 def test_arrivals_are_listed_in_batches_and_an_offset_always_gives_the_same_files(tmp_path, monkeypatch):
-    def reader() -> listing.ArrivalReader:
-        return listing.ArrivalReader(f"file:{tmp_path}/in", f"file:{write_files(tmp_path / 'ledger', {})}", 20)
+    def reader(quiet_seconds: int = 0) -> listing.ArrivalReader:
+        folders = (f"file:{write_files(tmp_path / name, {})}" for name in ("in", "ledger"))
+        return listing.ArrivalReader(*folders, listing.Pace(20, quiet_seconds))
 
     def batches(source: listing.ArrivalReader, start: int, end: int) -> list[list[str]]:
         parts = source.partitions({"manifests": start}, {"manifests": end})
@@ -130,6 +131,7 @@ def test_arrivals_are_listed_in_batches_and_an_offset_always_gives_the_same_file
     assert list(map(len, before := batches(first, 0, 2))) == [8, 8, 4, 5]
 
     write_files(tmp_path / "in", {"7": b"grown", "_deep/.new": b""})
+    assert reader(quiet_seconds=600).latestOffset() == {"manifests": 2}
     restarted = reader()
     assert restarted.latestOffset() == {"manifests": 3}
     assert (batches(restarted, 0, 2), sorted(*batches(restarted, 2, 3))) == (before, ["7", "_deep/.new"])

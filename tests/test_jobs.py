@@ -93,7 +93,8 @@ def test_an_extra_feature_goes_through_training_evaluation_and_prediction(spark,
 
     assert rows_of(run_training(spark, *locations, options), "n_features", "r2") == [(17, 1.0)]
     assert rows_of(run_evaluation(spark, *locations, min_rows=100, extra_features=HOUR_SINE), "r2") == [(1.0,)]
-    assert read_report(tmp_path / "out", "evaluation", "top_features").query("feature_rank == 1").feature.item() == "hour_sin"
+    features = read_report(tmp_path / "out", "evaluation", "top_features")
+    assert features.query("feature_rank == 1").feature.item() == "hour_sin"
     predictions = run_prediction(spark, *locations, extra_features=HOUR_SINE)
     assert rows_of(predictions, "predicted = actual") == [(True,)] * 120
 

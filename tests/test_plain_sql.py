@@ -67,6 +67,7 @@ STATEMENTS = {
     history.fit_scalers: history_sql.FEATURE_RANGES,
     history.scale_features: history_sql.SCALED_FEATURES,
     streams.stream_quality_report: history_sql.QUALITY_REPORT,
+    training.own_column_ranges: training_sql.OWN_COLUMN_RANGES,
     training.best_first_split: training_sql.BEST_FIRST_SPLITS,
     training.fit_plant_trees: training_sql.TREE_NODES,
     training.hourly_baseline_backtest: training_sql.HOURLY_BASELINE_SCORES,
@@ -104,6 +105,7 @@ WHOLE_JOBS = [
     ingest.read_station_readings,
     preparation.prepare_fleet,
     training.fit_plant_trees,
+    training.own_column_ranges,
     serving.evaluate_stored_models,
     serving.predict_from_csv_files,
     serving.generation_shortfalls,
@@ -147,3 +149,13 @@ def test_on_awkward_rows(spark, odd_folder, query):
 @pytest.mark.parametrize("query", JOINING_QUERIES, ids=name_of)
 def test_when_nothing_can_be_broadcast(spark, odd_folder, no_broadcasts, query):
     assert_same_rows(query(spark, odd_folder), run_sql(STATEMENTS[query], odd_folder))
+
+
+def test_monthly_coverage_is_near_the_exact_counts(spark, odd_folder):
+    exact = """SELECT date_trunc('month', ts)::DATE AS month_start, count(*) AS n_rows,
+        count(DISTINCT plant_id)::DOUBLE AS approx_plants, count(DISTINCT (plant_id, ts))::DOUBLE AS approx_plant_hours
+        FROM plant_hours GROUP BY ALL"""
+    estimates = [f"double({name}) AS {name}" for name in ("approx_plants", "approx_plant_hours")]
+    for folder in odd_folder, data_folder("sf0.01"):
+        coverage = history.approx_monthly_coverage(spark, folder).selectExpr("month_start", "n_rows", *estimates)
+        assert_same_rows(coverage, run_sql(exact, folder), tolerance=0.05)

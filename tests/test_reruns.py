@@ -81,7 +81,8 @@ def test_an_unusable_model_is_reported_and_the_others_are_scored(spark, home, tr
     ModelStore(spark, f"{tmp_path}/models").save(trained.scalers.table, union_all([trained.models.rows, *damaged]))
 
     scores = run_evaluation(spark, f"{home}/rows.parquet", f"{tmp_path}/models", str(tmp_path), min_rows=100)
-    assert [row[-2] for row in rows_of(scores)] == pytest.approx(list(read_report(home, "training", "training_results").rmse))
+    results = read_report(home, "training", "training_results")
+    assert [row[-2] for row in rows_of(scores)] == pytest.approx(list(results.rmse))
     expected = [["A", name, name] for name in changes]
     assert sorted(read_report(tmp_path, "evaluation", "skipped_plants").to_numpy().tolist()) == expected
 
@@ -89,7 +90,8 @@ def test_an_unusable_model_is_reported_and_the_others_are_scored(spark, home, tr
     write_table(tmp_path / "requests.parquet", "scoring_rows", requests)
     predictions = run_prediction(spark, f"{tmp_path}/requests.parquet", f"{tmp_path}/models", str(tmp_path))
     assert rows_of(predictions, "row_id") == [(0,)]
-    assert sorted(read_report(tmp_path, "prediction", "unserved").to_numpy().tolist()) == [[*row, 1] for row in expected]
+    unserved = read_report(tmp_path, "prediction", "unserved")
+    assert sorted(unserved.to_numpy().tolist()) == [[*row, 1] for row in expected]
 
 
 def test_the_evaluation_report_is_wide_for_any_families(spark, home, trained, tmp_path):

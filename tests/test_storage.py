@@ -230,6 +230,7 @@ def test_after_a_hundred_saves_a_load_opens_only_the_index_and_the_winning_revis
     for number in range(1, 101):
         store.save(models=model("B" if number == 7 else "A", "m", float(number)))
     assert rows_of(store.catalog(), "plant_id", "n_saves") == [("A", 99), ("B", 1)]
+    assert rows_of(store.load_all(as_of=store.revisions()[5]).models.rows, "nodes[0].node_value") == [(6.0,)]
 
     def spoil_all_but(*kept: str) -> None:
         for path in tmp_path.glob("*/*/part-*"):
