@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import arrow_schema, cut_bytes, offsets_of, ranges, raw_bytes, text_function
+from sunfleet.llm.batches import arrow_schema, cut_bytes, offsets_of, ranges, raw_bytes, text_function, text_slices
 from sunfleet.llm.shared_tables import SharedTable
 from sunfleet.llm.text import MULTIPLIER, Characters, count_pairs, lower_case_table
 from sunfleet.operators.relational import summarize
@@ -278,12 +278,27 @@ class _Ranking:
         is_listed = (ranked >= 0) & (np.diff(ranked, prepend=-1) != 0)
         query, matches = np.nonzero(is_listed)[0], ranked[is_listed]
         untag = np.uint32(pow(int(MULTIPLIER), -1, MAX_DOCUMENTS))
-        return {
-            "query": self._numbers[query],
-            "rank": is_listed.cumsum(axis=1)[is_listed],
-            "number": (matches ^ self._masks[query]).astype(np.uint32) * untag,
-            "score": (matches >> 32).astype(np.int32).view(np.float32) * WEIGHT_STEP,
-        }
+        numbers = (matches ^ self._masks[query]).astype(np.uint32) * untag
+        scores = (matches >> 32).astype(np.int32).view(np.float32) * np.float32(WEIGHT_STEP)
+        offsets = 4 * offsets_of(is_listed.sum(axis=1))
+        return {"query": self._numbers, "numbers": cut_bytes(numbers, offsets), "scores": cut_bytes(scores, offsets)}
+
+
+class Matches(NamedTuple):
+    """The content of some `Index.answers`, one entry per match. Ranks count from 1."""
+
+    query: np.ndarray
+    rank: np.ndarray
+    number: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Matches"]:
+        for answers in (batch[part] for batch in batches for part in text_slices(batch["numbers"])):
+            (numbers, offsets), (scores, _) = raw_bytes(answers["numbers"]), raw_bytes(answers["scores"])
+            sizes = np.diff(offsets) // 4
+            query, rank = np.repeat(answers["query"].to_numpy(), sizes), ranges(np.ones_like(sizes), sizes)
+            yield cls(query, rank, np.int64(numbers.view(np.uint32)), scores.view(np.float32))
 
 
 class Index(NamedTuple):
@@ -309,13 +324,20 @@ class Index(NamedTuple):
             yield Shard(*(np.frombuffer(own[0].as_buffer(), kind) for own, kind in zip(row, _SHARD_TYPES, strict=True)))
 
     def search(self, queries: DataFrame, depth: int, with_reserves: bool = False) -> DataFrame:
-        """Each `query` with the `rank`, `number` and `score` of its `depth` best documents, or of all there are.
+        """The `answers` as rows of `query`, `rank`, `number` and `score`."""
+        return self.answers(queries, depth, with_reserves).mapInArrow(
+            lambda batches: (pa.record_batch(matches._asdict()) for matches in Matches.of(batches)),
+            "query bigint, rank bigint, number bigint, score float",
+        )
+
+    def answers(self, queries: DataFrame, depth: int, with_reserves: bool = False) -> DataFrame:
+        """Each `query` with the packed `numbers` and `scores` of its `depth` best documents, or of all there are.
 
         The queries are entries, and one that is indexed may find itself. A query's reserves rank after its best: the
         best of a random 64th of the documents, of another 128th, and so on. They differ from query to query, however
         alike those are.
         """
-        columns = "query bigint, rank int, number bigint, score double"
+        columns = "query bigint, numbers binary, scores binary"
         schema, n_slots = arrow_schema(columns), task_slots(queries.sparkSession)
 
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

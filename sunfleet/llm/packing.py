@@ -20,9 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sunfleet.llm.batches import TEXT, cut_bytes, map_texts
-from sunfleet.llm.bm25 import ENTRY_COLUMNS, MAX_DOCUMENTS, TASK_BYTES, Index, Shard, Statistics, index_entries, invert
+from sunfleet.llm.bm25 import (
+    ENTRY_COLUMNS,
+    MAX_DOCUMENTS,
+    TASK_BYTES,
+    Index,
+    Matches,
+    Shard,
+    Statistics,
+    index_entries,
+    invert,
+)
 from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.shared_tables import COMPACT
+from sunfleet.llm.text import scramble
 from sunfleet.llm.tokenizer import load_tokenizer
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all
@@ -38,14 +49,31 @@ _MOST_DEEPENING = 6
 _CLAIMS_PER_SEARCH = 4
 # Claims end once no more than the first share of a wave's seeds has room. Above the second, the wave has stalled.
 _SETTLED_SHARE, _STALLED_SHARE = 0.1, 0.85
-# The lower, the stronger a claim: by its rank, and then by a clearly higher score.
-_STANDING = "256 * rank - int(4 * log2(1 + score))"
 # Each slice of texts is held against all words that the tokenizer knows, so slices are larger than usual.
 _SLICE_BYTES = 2**21
 _SEEDS_PER_STEP = 256
 _POOL_ROWS_PER_TASK = 100_000
 
 
+def _strongest_claims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document in a task's answers: the `query` with the strongest `claim` to it, which is the lowest.
+
+    Claims go by rank, then by a clearly higher score, and then by a lot from which the query can be read off again.
+    """
+
+    def masks(numbers: np.ndarray) -> np.ndarray:
+        return scramble(numbers.astype(np.uint32))
+
+    strongest = pa.table(dict.fromkeys(["number", "claim"], np.empty(0, np.int64)))
+    for query, rank, number, score in Matches.of(batches):
+        standing = 256 * rank - np.int64(4 * np.log2(1 + score))
+        claims = pa.table({"number": number, "claim": (standing << 32) | (query ^ masks(number))})
+        by_document = pa.concat_tables([strongest, claims]).group_by("number", use_threads=False)
+        strongest = by_document.aggregate([("claim", "min")]).rename_columns({"claim_min": "claim"})
+    query = (strongest["claim"].to_numpy() % MAX_DOCUMENTS) ^ masks(strongest["number"].to_numpy())
+    yield from strongest.append_column("query", pa.array(query)).to_batches()
+
+
 class _Pool(NamedTuple):
     """The documents with tokens `left`, and the seeds whose window is only partly `filled`, with their totals."""
 
@@ -87,15 +115,13 @@ class _Pool(NamedTuple):
         run = "doc_tokens - left AS start", "left AS length", "number AS seed", "0L AS offset", f"{turn}L AS turn"
         return ranked.where(f"place < {self.n_windows_wanted - self.n_seeds}").selectExpr("row_no", "number", *run)
 
-    def settled(self, links: DataFrame) -> DataFrame:
+    def settled(self, answers: DataFrame) -> DataFrame:
         """Each document is offered to the seed that ranks it highest, which takes its best offers until full."""
         seeds = self.rows.where("filled > 0").select("number AS query", "filled")
         unused = self.rows.where("left > 0").select("number", "row_no", "doc_tokens", "left")
-        open_links = unused.attach(links.join(seeds.hinted, "query", "left_semi"), ["number"], "left_semi")
-        # Equal claims are decided by lot. Standing and seed share one number, whose minimum needs no sort.
-        lot = f"(xxhash64(number) & {MAX_DOCUMENTS - 1})"
-        claims = summarize(open_links, ["number"], f"min(standing * {MAX_DOCUMENTS} + (query ^ {lot})) AS claim")
-        offers = claims.selectExpr("number", "claim", f"(claim % {MAX_DOCUMENTS}) ^ {lot} AS query")
+        open_answers = answers.join(seeds.hinted, "query", "left_semi")
+        claims = open_answers.mapInArrow(_strongest_claims, "number bigint, claim bigint, query bigint")
+        offers = summarize(claims, ["number"], "min(claim) AS claim", "min_by(query, claim) AS query")
         offset = "filled + sum(left) OVER (PARTITION BY query ORDER BY claim) - left AS offset"
         run = "doc_tokens - left AS start", f"least(left, {self.window} - offset) AS length", "query AS seed", "offset"
         placed = offers.join(unused.hinted, "number").join(seeds.hinted, "query").selectExpr("*", offset)
@@ -116,11 +142,10 @@ def _wave(pool: _Pool, encoded: DataFrame, statistics: Statistics, turn: int, ta
     pool = pool.after(runs[-1])
     n_tasks = max(task_slots(encoded.sparkSession), pool.room // (2 * task_bytes))
     index = Index.of(pool.entries(encoded, "left > 0").coalesce(n_tasks), statistics, task_bytes)
-    found = index.search(pool.entries(encoded, "filled > 0"), depth, has_stalled)
-    links = materialize(found.selectExpr("query", "number", f"{_STANDING} AS standing"))
-    runs.append(materialize(pool.sized(pool.settled(links))))
+    answers = materialize(index.answers(pool.entries(encoded, "filled > 0"), depth, has_stalled))
+    runs.append(materialize(pool.sized(pool.settled(answers))))
     while len(runs) <= _CLAIMS_PER_SEARCH and (pool := pool.after(runs[-1])).n_seeds > few:
-        runs.append(materialize(pool.sized(pool.settled(links))))
+        runs.append(materialize(pool.sized(pool.settled(answers))))
     return pool.sized(union_all(runs))
 
 

@@ -15,7 +15,7 @@ from sunfleet.llm.bm25 import WEIGHT_STEP, Index, Statistics, entries_of
 from sunfleet.llm.packing import assemble_sequences, pack_documents
 from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.tokenizer import load_tokenizer, vocabulary_path
-from sunfleet.session import default_settings
+from sunfleet.session import default_settings, ship_package
 from sunfleet.workspace import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -150,10 +150,10 @@ def test_a_wave_settles_claims_as_a_plain_loop_does(spark, no_broadcasts):
     draw, window = random.Random(4), 100
     sizes = [draw.randint(1, 60) for _ in range(80)]
     members = [(at, at, 1, size, size * (at >= 20), size * (at < 20)) for at, size in enumerate(sizes)]
-    # No two seeds rank a document alike, so no lots are drawn.
+    # Each seed's scores are clearly above those of the one before, so no lots are drawn.
     lists = [draw.sample(range(20, 80), 9) for _ in range(20)]
-    links = [(seed, 20 * rank + seed, at) for seed, own in enumerate(lists) for rank, at in enumerate(own)]
-    offers = {at: (rank, seed) for seed, rank, at in sorted(links, key=lambda link: -link[1])}
+    links = [((rank, -seed), seed, at) for seed, own in enumerate(lists) for rank, at in enumerate(own)]
+    offers = {at: (claim, seed) for claim, seed, at in sorted(links, reverse=True)}
     expected, filled = [], sizes[:20]
     for at, (_, seed) in sorted(offers.items(), key=lambda offer: offer[1]):
         if filled[seed] < window:
@@ -162,7 +162,9 @@ def test_a_wave_settles_claims_as_a_plain_loop_does(spark, no_broadcasts):
 
     columns = "row_no bigint, number bigint, room bigint, doc_tokens bigint, left bigint, filled bigint"
     pool = packing._Pool.of(spark.createDataFrame(members, columns), window)
-    runs = pool.settled(spark.createDataFrame(links, "query bigint, standing int, number bigint"))
+    answers = [(seed, np.uint32(own).tobytes(), np.float32([2**seed] * 9).tobytes()) for seed, own in enumerate(lists)]
+    ship_package(spark)
+    runs = pool.settled(spark.createDataFrame(answers, "query bigint, numbers binary, scores binary"))
     assert rows_of(runs, "number", "seed", "offset", "length") == sorted(expected)
 
 
