@@ -180,6 +180,32 @@ def test_waves_bring_each_seed_its_one_relative_from_any_shard(spark, waves):
     }
 
 
+def neighbor_ranks(spark, monkeypatch, scale: str, task_bytes: int) -> np.ndarray:
+    """For each neighbor that a wave has placed: how many documents that it left unused suit the seed better."""
+    sample, waves, wave = queries.read_corpus_table(spark, data_folder(scale), "documents"), [], packing._wave
+
+    def noted(pool, encoded, *arguments):
+        runs = wave(pool, encoded, *arguments)
+        ids = dict(rows_of(pool.entries(encoded), "number", "doc_id"))
+        placed = [(ids[seed], ids[number]) for seed, number in rows_of(runs, "seed", "number")]
+        unused = {ids[number] for (number,) in rows_of(pool.rows.table.where("left > 0"), "number")}
+        waves.append((placed, list(unused - {doc_id for _, doc_id in placed})))
+        return runs
+
+    monkeypatch.setattr(packing, "_wave", noted)
+    texts = [text or "" for _, text in rows_of(sample, "doc_id", "text")]
+    pack_documents(documents(spark, list(enumerate(texts))), PATH, task_bytes=task_bytes)
+    scores = plain_scores(texts)
+    pairs = ((seed, own, unused) for placed, unused in waves for seed, own in placed if seed != own)
+    return np.array([(scores[seed, unused] > scores[seed, own] * (1 + 1e-5)).sum() for seed, own, unused in pairs])
+
+
+def test_waves_place_neighbors_from_among_the_ten_best_unused(spark, monkeypatch):
+    ranks = neighbor_ranks(spark, monkeypatch, "sf0.01", task_bytes=1_200_000)
+    assert len(ranks) > 400
+    assert np.mean(ranks < 10) >= 0.9
+
+
 def test_crowds_of_exact_and_near_copies_take_few_waves_and_reruns_agree(spark, waves):
     texts = ["one and the same text"] * 400 + [f"nearly the same{' again' * number}" for number in range(800)]
     rows = documents(spark, list(enumerate(texts)))
