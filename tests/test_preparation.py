@@ -11,12 +11,12 @@ import pytest
 from sunfleet.plans import preparation
 from sunfleet.plans.matching import FleetInputs, FleetMatch, MatchOptions
 from sunfleet.queries.preparation import prepare_fleet_from_files
-from sunfleet.sinks.csv import read_csv
+from sunfleet.sinks.reports import last_reports
 from sunfleet.sources.files import read_files
 from sunfleet.sources.station_files import MEASURE_TITLES, StationFiles
 from sunfleet.sources.workbooks import Workbooks
 from tests.builders import STATION_TITLES, hour, reading_line, sheet_row, station_file, tuples, workbook, write_files
-from tests.support import assert_same_rows, data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, last_run, rows_of
 
 NOONS = [hour(12 + 24 * day) for day in range(-1, 3)]
 OPTIONS = MatchOptions(n_stations=2)
@@ -78,7 +78,7 @@ def test_summary(spark, run):
         ("fallback", "twice", 1, 5, 4, 1, 0, *period, -15.0, -40.0),
         ("late station", "new", 0, 3, 4, 1, 1, *period, -25.0, -40.0),
     ]
-    assert_same_rows(read_csv(spark, f"{output}/summary", summary.schema), summary)
+    assert_same_rows(last_reports(spark, str(output), "preparation").read("summary", summary.schema), summary)
 
 
 def test_a_year_without_the_chosen_station_keeps_its_hours(spark, run):
@@ -87,7 +87,8 @@ def test_a_year_without_the_chosen_station_keeps_its_hours(spark, run):
 
 
 def test_skipped_plants_and_files_are_recorded(spark, run):
-    skipped = read_csv(spark, f"{run[1]}/skipped_plants", "plant_id string, reason string, n_rows bigint")
+    reports = last_reports(spark, str(run[1]), "preparation")
+    skipped = reports.read("skipped_plants", "plant_id string, reason string, n_rows bigint")
     assert rows_of(skipped) == [
         ("bad day", "bad_timestamp", 2),
         ("no site", "no_coordinates", 2),
@@ -95,9 +96,9 @@ def test_skipped_plants_and_files_are_recorded(spark, run):
         ("no weather", "no_weather", 4),
         ("off hours", "empty_join", 1),
     ]
-    rejected = read_csv(spark, f"{run[1]}/rejected_files", "source_table string, file_path string, reason string")
+    rejected = reports.read("rejected_files", "source_table string, file_path string, reason string")
     assert rows_of(rejected) == [("generation_books", "broken.xlsx", "not_workbook")]
-    assert len(list((run[1] / "generation").glob("plant=*"))) == 8
+    assert len(list((run[1] / "generation").glob("run=*/plant=*"))) == 8
 
 
 def test_a_missing_input_folder_is_an_error(spark, delivery, tmp_path):
@@ -110,7 +111,7 @@ def test_without_stations_nothing_is_prepared_and_no_summary_written(spark, deli
         spark, delivery[0], write_files(tmp_path / "none", {}), str(tmp_path / "out")
     )
     assert summary.isEmpty()
-    assert not (tmp_path / "out" / "summary").exists()
+    assert not (last_run(tmp_path / "out", "preparation") / "summary").exists()
 
 
 def test_lenient_options_and_a_plant_register(spark, inputs):
@@ -128,7 +129,7 @@ def test_lenient_options_and_a_plant_register(spark, inputs):
 
 def test_a_resumed_run_repairs_half_written_plants_and_leaves_finished_ones(spark, inputs, run, tmp_path):
     def files() -> set[Path]:
-        return set(tmp_path.glob("hourly/*/*.parquet"))
+        return set(tmp_path.glob("hourly/run=*/plant=*/*.parquet"))
 
     complete = preparation.read_datasets(spark, str(run[1]))
     waves = preparation.prepare_in_waves(inputs, str(tmp_path), 3, OPTIONS)
