@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from sunfleet.functions import literals
 from sunfleet.models.data import TrainingData
 from sunfleet.models.further import slots_by_title
+from sunfleet.models.isolation import isolating_failures
 from sunfleet.models.model import MODEL_SCHEMA, AnyModel, build_table, checked_predictions, feature_matrix
 from sunfleet.models.scoring import attempt, data_scorer
 from sunfleet.operators.relational import conform, no_rows, summarize, union_all
@@ -53,7 +54,11 @@ class ModelFamily(ABC):
 
     @abstractmethod
     def fit(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
-        """The rows of each task's model, in `FITTED_SCHEMA`. A plant that cannot be fitted gets an `error`."""
+        """The rows of each task's model, in `FITTED_SCHEMA`.
+
+        A plant that cannot be fitted should get an `error`. An expression that raises for it has the same effect, but
+        the fit then has to be repeated to find that plant.
+        """
 
     def fold_errors(self, data: TrainingData) -> DataFrame:
         """Each candidate's summed squared error on each fold's fitting and validation rows, in `ERRORS_SCHEMA`."""
@@ -151,6 +156,10 @@ def fit_families(data: TrainingData, families: Sequence[ModelFamily], tasks: Dat
         asked = tasks.where(tasks.model_name.isin([family.name for family in own]))
         return asked if plants is data else plants.plants.attach(asked, ["plant_id"], "left_semi")
 
+    def fit_across(family: ModelFamily, plants: TrainingData) -> DataFrame:
+        fit = family.fit_large if isinstance(family, InTaskFamily) else family.fit
+        return conform(fit(plants, tasks_of(plants, family).selectExpr(*TASK_KEYS)), FITTED_SCHEMA)
+
     in_tasks, across = _division_of_work(data, families)
     schema = f"{FITTED_SCHEMA}, model_name string"
     fitted = [no_rows(tasks.sparkSession, schema)]
@@ -158,8 +167,7 @@ def fit_families(data: TrainingData, families: Sequence[ModelFamily], tasks: Dat
         runners = {family.name: family._fit_task for family in sharing}
         fitted.append(_per_plant(plants, tasks_of(plants, *sharing), runners, schema))
     for plants, family in across:
-        fit = family.fit_large if isinstance(family, InTaskFamily) else family.fit
-        models = _named(fit(plants, tasks_of(plants, family).selectExpr(*TASK_KEYS)), family)
+        models = _named(isolating_failures(plants, partial(fit_across, family)), family)
         fitted.append(slots_by_title(models, data.scalers) if data.own_widths else models)
     return union_all(fitted)
 
@@ -172,7 +180,8 @@ def score_families(data: TrainingData, families: Sequence[ModelFamily]) -> DataF
     for plants, sharing in in_tasks:
         runners = {family.name: family._score_fold for family in sharing}
         errors.append(_per_plant(plants, _named(plant_folds(plants), *sharing), runners, schema))
-    return union_all([*errors, *(_named(family.fold_errors(plants), family) for plants, family in across)])
+    errors += [_named(isolating_failures(plants, family.fold_errors), family) for plants, family in across]
+    return union_all(errors)
 
 
 def fit_in_parts(family: InTaskFamily, data: TrainingData, tasks: DataFrame) -> DataFrame:

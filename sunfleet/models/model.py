@@ -142,8 +142,21 @@ class LinearModel(NamedTuple):
 CUSTOM_KINDS: dict[str, type[CustomModel]] = {}
 
 
+def _stored_field(name: str, values: np.ndarray) -> dict:
+    """A field as a flat array of doubles. If it is anything else, its type and shape follow its name after colons."""
+    if values.dtype.kind not in "biuf":
+        raise TypeError(f"a model's field {name} must hold numbers, not {values.dtype}")
+    form = [] if values.dtype == np.float64 and values.ndim == 1 else [values.dtype, *values.shape]
+    return {"name": ":".join(map(str, [name, *form])), "values": values.astype(np.float64).ravel()}
+
+
+def _loaded_field(stored: pa.StructScalar) -> tuple[str, np.ndarray]:
+    (name, *form), values = stored["name"].as_py().split(":"), np.array(stored["values"].values)
+    return name, values.astype(form[0]).reshape(list(map(int, form[1:])))[()] if form else values
+
+
 class CustomModel(ABC):
-    """A model of your own kind: a dataclass whose fields are one-dimensional arrays of numbers, with a `predict`.
+    """A model of your own kind: a dataclass whose fields are numbers or arrays of them, with a `predict`.
 
     The store holds only the class's name and the arrays, never code. So any program that has imported the class can
     evaluate such models and predict with them.
@@ -157,7 +170,7 @@ class CustomModel(ABC):
         """A value for each column of a matrix of scaled features × rows."""
 
     def to_columns(self, features: Sequence[str]) -> dict[str, pa.Array]:
-        arrays = [{"name": name, "values": np.asarray(values, np.float64)} for name, values in vars(self).items()]
+        arrays = [_stored_field(name, np.asarray(values)) for name, values in vars(self).items()]
         return {"kind": pa.array([type(self).__name__]), "arrays": pa.array([arrays])}
 
     @classmethod
@@ -195,10 +208,7 @@ def packed_kinds() -> dict[str, bytes]:
 def load_model(rows: pa.Table, features: Sequence[str], kinds: Mapping[str, bytes] | None = None) -> AnyModel:
     """The model that some table rows make up, set to read a matrix of the given features."""
     if kinds and (kind := rows["kind"][0].as_py()):
-        members = [
-            cloudpickle.loads(kinds[kind])(**{array["name"]: np.array(array["values"]) for array in arrays})
-            for arrays in rows["arrays"].to_pylist()
-        ]
+        members = [cloudpickle.loads(kinds[kind])(**dict(map(_loaded_field, fields))) for fields in rows["arrays"]]
         return Committee(members) if len(members) > 1 else members[0]
     if terms := rows["linear"][0].as_py():
         by_feature = {term["feature"]: term["coefficient"] for term in terms}

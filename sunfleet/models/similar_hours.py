@@ -39,11 +39,11 @@ class SimilarHours(Estimator):
 
     points: np.ndarray
     generation: np.ndarray
-    n_similar: np.ndarray
+    n_similar: int
 
     @classmethod
     def fit(cls, matrix: np.ndarray, label: np.ndarray, n_similar: int) -> Self:
-        return cls(np.nan_to_num(matrix[_COMPARED], nan=np.inf).ravel(), label, np.array([min(n_similar, len(label))]))
+        return cls(np.nan_to_num(matrix[_COMPARED], nan=np.inf), label, min(n_similar, len(label)))
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         asked, predicted = matrix[_COMPARED], np.empty(matrix.shape[1])
@@ -55,7 +55,7 @@ class SimilarHours(Estimator):
 
     def _predict_box(self, asked: np.ndarray) -> np.ndarray:
         """A first look near the box bounds how far any neighbor can be, and only hours within that are compared."""
-        known, count = self.points.reshape(len(asked), -1), int(self.n_similar[0])
+        known, count = self.points, self.n_similar
         inside = np.clip(known, asked.min(axis=1, keepdims=True), asked.max(axis=1, keepdims=True))
         to_box, n_looked_at = ((known - inside) ** 2).sum(axis=0), min(count + _FIRST_LOOK, known.shape[1])
         first_look = _squared_distances(asked, known[:, np.argpartition(to_box, n_looked_at - 1)[:n_looked_at]])

@@ -22,8 +22,8 @@ def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranges.selectExpr("*", f"{FOLDER_NAME} AS plant").sortWithinPartitions("plant", *ordering)
 
 
-def _folders_of(plants: DataFrame) -> DataFrame:
-    return plants.select("plant_id").distinct().selectExpr(f"{FOLDER_NAME} AS plant")
+def _folders_of(plants: DataFrame | None) -> DataFrame | None:
+    return None if plants is None else plants.select("plant_id").distinct().selectExpr(f"{FOLDER_NAME} AS plant")
 
 
 def write_csv_by_plant(rows: DataFrame, path: str) -> None:
@@ -45,11 +45,11 @@ class PlantFolders:
 
         All of them change at once, and only after every task has succeeded.
         """
-        self.table.replace(_in_order(rows, order), _folders_of(rows), None if emptied is None else _folders_of(emptied))
+        self.table.replace(_in_order(rows, order), _folders_of(rows), _folders_of(emptied))
 
-    def read(self, schema: str | StructType) -> DataFrame:
-        """All plants' rows. A dataset that was never written is empty."""
-        return self.table.read(schema)
+    def read(self, schema: str | StructType, plants: DataFrame | None = None) -> DataFrame:
+        """The rows of all or some plants. A dataset that was never written is empty."""
+        return self.table.read(schema, _folders_of(plants))
 
     def locate(self, plants: DataFrame) -> DataFrame:
         """Each of some plants that has a dataset, with the `folder` that holds it now."""

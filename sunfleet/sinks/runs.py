@@ -133,12 +133,15 @@ class RunTable:
         with default_settings(self.spark, listing):
             return reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format)
 
-    def read(self, schema: str | StructType) -> DataFrame:
-        """The rows of all parts as they are now. Later runs do not change them. A table without a run is empty."""
-        runs = self.runs
-        if runs.count() == 1:
-            return self._scan(schema, [f"run={runs.last()}"]).drop("run", *self.keys)
-        current, measured = Lookup.measured(self.catalog(), "collect_set('run=' || run) AS folders")
+    def read(self, schema: str | StructType, parts: DataFrame | None = None) -> DataFrame:
+        """The rows of all or some parts as they are now, from only the runs that hold them.
+
+        Later runs do not change what was read. A table without a run is empty.
+        """
+        if parts is None and self.runs.count() == 1:
+            return self._scan(schema, [f"run={self.runs.all()[0]}"]).drop("run", *self.keys)
+        wanted = self.catalog() if parts is None else self.catalog().join(parts, list(self.keys), "left_semi")
+        current, measured = Lookup.measured(wanted, "collect_set('run=' || run) AS folders")
         rows = self._scan(schema, measured["folders"])
         return current.attach(rows, ["run", *self.keys], "left_semi").drop("run", *self.keys)
 

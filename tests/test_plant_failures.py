@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.errors import ArithmeticException
 
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
 from sunfleet.models.estimators import Estimator, EstimatorFamily
 from sunfleet.models.family import TASK_KEYS, ModelFamily
 from sunfleet.models.forests import DecisionTree
+from sunfleet.models.model import CustomModel, load_model, packed_kinds
 from sunfleet.models.search import ModelSearch
 from sunfleet.models.similar_hours import SimilarHours, similar_hours
 from sunfleet.models.store import ModelStore
@@ -51,7 +54,8 @@ class FragileBySpark(ModelFamily):
 
     def fit(self, data, tasks):
         levels = data.training_rows.select("plant_id", "generation").distinct().join(tasks, "plant_id")
-        return levels.selectExpr(*TASK_KEYS, *Fragile.as_columns(level="array(generation)"))
+        fails_to_fit = f"generation + 0 / (generation - {FAULTS.index('fit')})"
+        return levels.selectExpr(*TASK_KEYS, *Fragile.as_columns(level=f"array({fails_to_fit})"))
 
 
 def fleet(spark, faults: dict[str, str]):
@@ -94,6 +98,33 @@ def test_a_model_that_spark_fits_may_raise_for_one_plant(spark, tmp_path):
     assert rows_of(store.load_all().models.names.table) == [("B", "decision_tree"), ("B", "fragile")]
 
 
+def test_an_expression_that_fails_for_one_plant_costs_only_that_plant(spark, monkeypatch):
+    data = TrainingData.build(fleet(spark, {"A": "sound", "B": "fit", "C": "sound"}))
+    search = ModelSearch(data, [FragileBySpark()])
+    assert rows_of(search.failures.table, "plant_id", "step", "error LIKE '%DIVIDE_BY_ZERO%'") == [("B", "fit", True)]
+    assert rows_of(search.models, "plant_id") == [("A",), ("C",)]
+    monkeypatch.setattr("sunfleet.models.isolation.MOST_CULPRITS", 0)
+    with pytest.raises(ArithmeticException):
+        ModelSearch(data.only(data.plants.where("plant_id = 'B'")), [FragileBySpark()]).test_scores()
+
+
+def test_a_models_numbers_and_arrays_keep_their_types_and_shapes_in_a_table():
+    @dataclass
+    class Mixed(CustomModel):
+        count: int
+        rate: float
+        flags: np.ndarray
+        layers: np.ndarray
+
+        def predict(self, matrix):
+            return matrix[self.count]
+
+    model = Mixed(3, 0.5, np.array([True, False]), np.arange(6.0).reshape(2, 3).T)
+    loaded = load_model(pa.table(model.to_columns(FEATURES)), FEATURES, packed_kinds())
+    for name, values in vars(model).items():
+        np.testing.assert_array_equal(getattr(loaded, name), values, strict=True)
+
+
 def test_a_plant_too_large_for_a_task_gets_a_committee_that_has_seen_every_row_once(spark, tmp_path):
     history = frame(spark, "plant_hours", numbered([*sunny_hours("large", 1000), *sunny_hours("small", 200)]))
     family = EstimatorFamily("similar", SimilarHours, {"n_similar": [2, 99]}, max_rows_in_task=300)
@@ -106,8 +137,8 @@ def test_a_plant_too_large_for_a_task_gets_a_committee_that_has_seen_every_row_o
     assert_same_rows(scores.select("plant_id", "rmse"), results.select("plant_id", "rmse"))
 
     tested = TrainingData.build(history).scaled().where("plant_id = 'large' AND split_name = 'test'").toPandas()
-    stored = [[np.array(own.values) for own in row.arrays] for row in store.load("large", "similar").collect()]
-    mean = np.mean([SimilarHours(*arrays).predict(tested[list(FEATURES)].to_numpy(float).T) for arrays in stored], 0)
+    stored, matrix = store.load("large", "similar").toArrow(), tested[list(FEATURES)].to_numpy(float).T
+    mean = np.mean([load_model(stored.slice(row, 1), FEATURES, packed_kinds()).predict(matrix) for row in range(3)], 0)
     rmse = np.sqrt(np.mean((mean - tested.generation) ** 2))
     assert results.where("plant_id = 'large'").first().rmse == pytest.approx(rmse)
 
