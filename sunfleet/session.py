@@ -1,6 +1,7 @@
 """Building a Spark session and running work on it."""
 
 import contextvars
+import os
 import threading
 import weakref
 import zipfile
@@ -36,6 +37,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _add_to_isolated_session(spark: SparkSession, archive: Path) -> None:
+    """The tasks of such a session get only its own artifacts, and the workers beside the driver get no file at all."""
+    name, source = (spark._jvm.java.io.File(str(path)).toPath() for path in (f"files/{archive.name}", archive))
+    spark._jsparkSession.artifactManager().addArtifact(name, source, spark._jvm.scala.Option.empty(), False)
+    environment = spark.sparkContext.environment
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), str(archive)]))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, so that executors need no installed copy."""
     package = Path(__file__).parent
@@ -49,6 +58,8 @@ def ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 modules.write(module, module.relative_to(package.parent))
         spark.sparkContext.addPyFile(str(archive))
+        if spark.conf.get("spark.sql.artifact.isolation.enabled") == "true":
+            _add_to_isolated_session(spark, archive)
         _shipped_to.add(spark.sparkContext)
 
 

@@ -1,7 +1,11 @@
 """Listing folders, reading files by range, and taking them in as they land. All contents are made up for the tests."""
 
+import os
+import subprocess
+import sys
 import time
 from pathlib import Path
+from textwrap import dedent
 
 import pyarrow as pa
 import pytest
@@ -201,3 +205,20 @@ def test_watching_a_missing_folder_is_an_error_and_an_empty_one_gives_no_files(s
     with pytest.raises(FileNotFoundError):
         HistoryIntake(spark, f"{tmp_path}/out").ingest(f"{tmp_path}/in")
     assert HistoryIntake(spark, f"{tmp_path}/out").ingest(write_files(tmp_path / "in", {})).collect() == []
+
+
+def test_a_plain_session_gets_the_package_to_its_tasks_and_to_the_stream_source(tmp_path):
+    program = f"""
+        import sys
+        from pyspark.sql import SparkSession
+        sys.path.insert(0, {str(Path(listing.__file__).parents[2])!r})
+        from sunfleet.sources.files import Delivery
+        settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "1"}}
+        spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+        arrivals = Delivery.arriving(spark, "in", "ledger").files()
+        arrivals.writeStream.format("memory").queryName("arrived").start().processAllAvailable()
+        print(spark.table("arrived").first().file_path)"""
+    write_files(tmp_path / "in", {"_hidden": b""})
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", dedent(program)], cwd=tmp_path, env=environment, capture_output=True)
+    assert done.stdout.split() == [b"_hidden"], done.stderr[-2000:]
