@@ -6,7 +6,7 @@ over all documents, and neither postings nor partial answers are shuffled or bro
 and the arithmetic grows with the number of queries times the number of documents.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from math import ceil
 from operator import itemgetter
@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import arrow_schema, cut_bytes, offsets_of, ranges, raw_bytes, text_function, text_slices
+from sunfleet.llm.batches import (
+    arrow_schema,
+    cut_bytes,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    release_memory,
+    text_function,
+    text_slices,
+)
 from sunfleet.llm.shared_tables import SharedTable
 from sunfleet.llm.text import MULTIPLIER, Characters, count_pairs, lower_case_table
 from sunfleet.operators.relational import summarize
@@ -75,10 +84,10 @@ def entries_of(documents: DataFrame) -> DataFrame:
     return documents.select("number", entry.alias("entry")).select("number", "entry.*")
 
 
-def bounded_loads(batches: Iterable[pa.RecordBatch], task_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive entries whose `room` starts within one stretch of `task_bytes`, however they were batched."""
+def map_loads(entries: DataFrame, compute: Callable[[pa.Table], Iterable], columns: str, task_bytes: int) -> DataFrame:
+    """What `compute` gives for each load: the entries whose `room` starts within one stretch of `task_bytes`."""
 
-    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         taken = 0
         for batch in batches:
             offsets = taken + offsets_of(batch["room"].to_numpy())
@@ -86,9 +95,13 @@ def bounded_loads(batches: Iterable[pa.RecordBatch], task_bytes: int) -> Iterato
             yield from ((number, batch.slice(first, n_rows)) for number, first, n_rows in zip(*stretches, strict=True))
             taken = offsets[-1]
 
-    for _, slices in groupby(numbered(), itemgetter(0)):
-        yield pa.Table.from_batches([rows for _, rows in slices])
-        pa.default_memory_pool().release_unused()
+    def compute_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, slices in groupby(numbered(batches), itemgetter(0)):
+            yield from compute(pa.Table.from_batches([rows for _, rows in slices]))
+            release_memory()
+
+    ship_package(entries.sparkSession)
+    return entries.mapInArrow(compute_loads, columns)
 
 
 class Shard(NamedTuple):
@@ -109,12 +122,15 @@ class Shard(NamedTuple):
         (hashes, offsets), (counts, _) = (raw_bytes(entries[name].combine_chunks()) for name in ("terms", "counts"))
         coded = pa.array(hashes.view("<i8")).dictionary_encode()
         terms, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        rank = ranks[coded.indices.to_numpy()]
-        # Sorting the ranks with their places in the low bits is much faster than a stable argsort.
-        by_term = np.sort((rank << 32) | np.arange(len(rank))) & 0xFFFFFFFF
+        sizes = np.bincount(by_term := ranks[coded.indices.to_numpy()])
+        # Sorting the ranks with their places in the low bits is much faster and leaner than a stable argsort.
+        by_term <<= 32
+        by_term |= np.arange(len(by_term), dtype=np.uint32)
+        by_term.sort()
+        by_term &= 0xFFFFFFFF
         places = np.repeat(np.arange(len(entries), dtype=np.uint16), np.diff(offsets) // 8)
         documents = entries["number"].to_numpy().astype(np.uint32), entries["n_words"].to_numpy()
-        return cls(*documents, terms, np.bincount(rank), places[by_term], counts.view("<i4")[by_term])
+        return cls(*documents, terms, sizes, places[by_term], counts.view("<i4")[by_term])
 
     def postings(self, terms: np.ndarray) -> np.ndarray:
         """Where the postings of the terms at some positions are, one list after another."""
@@ -164,13 +180,11 @@ class Statistics(NamedTuple):
 
     @classmethod
     def of(cls, entries: DataFrame, task_bytes: int = TASK_BYTES) -> "Statistics":
-        def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for load in bounded_loads(batches, task_bytes):
-                terms = pa.chunked_array([raw_bytes(chunk)[0].view("<i8") for chunk in load["terms"].chunks])
-                yield pa.record_batch(pc.value_counts(terms).flatten(), names=["term", "n_texts"])
+        def count_terms(load: pa.Table) -> Iterator[pa.RecordBatch]:
+            terms = pa.chunked_array([raw_bytes(chunk)[0].view("<i8") for chunk in load["terms"].chunks])
+            yield pa.record_batch(pc.value_counts(terms).flatten(), names=["term", "n_texts"])
 
-        ship_package(entries.sparkSession)
-        counted = entries.select("terms", "room").mapInArrow(count_terms, "term bigint, n_texts bigint")
+        counted = map_loads(entries.select("terms", "room"), count_terms, "term bigint, n_texts bigint", task_bytes)
         frequencies = SharedTable.of(summarize(counted, ["term"], "sum(n_texts) AS n_texts"))
         n_documents, n_words = entries.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
         return cls(frequencies, n_documents, max(n_words, 1) / max(n_documents, 1))
@@ -238,11 +252,11 @@ class _Ranking:
         self._masks = _tags(queries.numbers) ^ (MAX_DOCUMENTS - 1)
         self._best = np.full((len(queries.numbers), depth), -1)
         self._reserves = np.full((len(queries.numbers), (_N_RESERVES + 1) * with_reserves), -1)
+        self._steps = [slice(at, at + _QUERIES_PER_STEP) for at in range(0, len(queries.numbers), _QUERIES_PER_STEP)]
 
     def add(self, scores: np.ndarray, shard: Shard) -> None:
         bits, tags = scores.view(np.int32), _tags(shard.numbers)
-        for first in range(0, len(bits), _QUERIES_PER_STEP):
-            step = slice(first, first + _QUERIES_PER_STEP)
+        for step in self._steps:
             self._keep_best(self._best[step], self._masks[step], bits[step], tags)
         if self._reserves.size:
             self._keep_reserves(bits, tags)
@@ -273,15 +287,15 @@ class _Ranking:
         cells = query * (_N_RESERVES + 1) + np.frexp(own[query] ^ tags[text])[1]
         np.maximum.at(self._reserves.reshape(-1), cells, matches)
 
-    def answers(self) -> dict:
-        ranked = np.sort(np.hstack([self._best, self._reserves]))[:, ::-1]
-        is_listed = (ranked >= 0) & (np.diff(ranked, prepend=-1) != 0)
-        query, matches = np.nonzero(is_listed)[0], ranked[is_listed]
+    def answers(self) -> Iterator[dict]:
         untag = np.uint32(pow(int(MULTIPLIER), -1, MAX_DOCUMENTS))
-        numbers = (matches ^ self._masks[query]).astype(np.uint32) * untag
-        scores = (matches >> 32).astype(np.int32).view(np.float32) * np.float32(WEIGHT_STEP)
-        offsets = 4 * offsets_of(is_listed.sum(axis=1))
-        return {"query": self._numbers, "numbers": cut_bytes(numbers, offsets), "scores": cut_bytes(scores, offsets)}
+        for step in self._steps:
+            ranked = np.sort(np.hstack([self._best[step], self._reserves[step]]))[:, ::-1]
+            is_listed = (ranked >= 0) & (np.diff(ranked, prepend=-1) != 0)
+            numbers = (ranked ^ self._masks[step, None])[is_listed].astype(np.uint32) * untag
+            scores = (ranked[is_listed] >> 32).astype(np.int32).view(np.float32) * np.float32(WEIGHT_STEP)
+            query, offsets = self._numbers[step], 4 * offsets_of(is_listed.sum(axis=1))
+            yield {"query": query, "numbers": cut_bytes(numbers, offsets), "scores": cut_bytes(scores, offsets)}
 
 
 class Matches(NamedTuple):
@@ -312,12 +326,13 @@ class Index(NamedTuple):
     def of(cls, entries: DataFrame, statistics: Statistics, task_bytes: int = TASK_BYTES) -> "Index":
         """Invert some entries where they lie, about `task_bytes` of them at a time."""
 
-        def shard_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in (shard for load in bounded_loads(batches, task_bytes) for shard in invert(load)):
+        def shard_rows(load: pa.Table) -> Iterator[pa.RecordBatch]:
+            for shard in invert(load):
                 yield pa.record_batch({name: [values.tobytes()] for name, values in shard._asdict().items()})
 
         columns = ", ".join(f"{name} binary" for name in Shard._fields)
-        return cls(SharedTable.of(entries.select(*_ENTRY).mapInArrow(shard_rows, columns)), statistics, task_bytes)
+        shards = map_loads(entries.select(*_ENTRY), shard_rows, columns, task_bytes)
+        return cls(SharedTable.of(shards), statistics, task_bytes)
 
     def read_shards(self) -> Iterator[Shard]:
         for row in self.shards.batches(1):
@@ -340,17 +355,17 @@ class Index(NamedTuple):
         columns = "query bigint, numbers binary, scores binary"
         schema, n_slots = arrow_schema(columns), task_slots(queries.sparkSession)
 
-        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for blocks in map(list, map(invert, bounded_loads(batches, self.task_bytes))):
-                pa.default_memory_pool().release_unused()
-                rankings = [_Ranking(block, depth, with_reserves) for block in blocks]
-                rarities = self.statistics.rarities(blocks)
-                for shard in self.read_shards():
-                    for block, idf, ranking in zip(blocks, rarities, rankings, strict=True):
-                        ranking.add(self.statistics.scores(block, idf, shard), shard)
-                yield from (pa.record_batch(ranking.answers(), schema) for ranking in rankings)
+        def answer(load: pa.Table) -> Iterator[pa.RecordBatch]:
+            blocks = list(invert(load))
+            rarities = self.statistics.rarities(blocks)
+            release_memory()
+            rankings = [_Ranking(block, depth, with_reserves) for block in blocks]
+            for shard in self.read_shards():
+                for block, idf, ranking in zip(blocks, rarities, rankings, strict=True):
+                    ranking.add(self.statistics.scores(block, idf, shard), shard)
+            return (pa.record_batch(answers, schema) for ranking in rankings for answers in ranking.answers())
 
         queries = queries.selectExpr(*_ENTRY[:-1], f"room + {_BYTES_PER_MATCH * depth} AS room")
         # Every load reads the whole index, so tasks get nearly full ones, and all cores get equally many.
         n_loads = 1.1 * queries.selectExpr("coalesce(sum(room), 1)").first()[0] / self.task_bytes
-        return queries.repartition(n_slots * ceil(n_loads / n_slots)).mapInArrow(answer, columns)
+        return map_loads(queries.repartition(n_slots * ceil(n_loads / n_slots)), answer, columns, self.task_bytes)

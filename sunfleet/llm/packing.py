@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import TEXT, cut_bytes, map_texts
+from sunfleet.llm.batches import TEXT, cut_bytes, map_texts, release_memory
 from sunfleet.llm.bm25 import (
     ENTRY_COLUMNS,
     MAX_DOCUMENTS,
@@ -30,6 +30,7 @@ from sunfleet.llm.bm25 import (
     Statistics,
     index_entries,
     invert,
+    map_loads,
 )
 from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.shared_tables import COMPACT
@@ -37,7 +38,7 @@ from sunfleet.llm.text import scramble
 from sunfleet.llm.tokenizer import load_tokenizer
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all
-from sunfleet.session import run_together, task_slots
+from sunfleet.session import default_settings, run_together, task_slots
 from sunfleet.workspace import materialize, materialize_in_scope
 
 # A run is some tokens of a document, at an offset in the window of a seed. Windows are numbered by their `turn`.
@@ -51,10 +52,36 @@ _CLAIMS_PER_SEARCH = 4
 _SETTLED_SHARE, _STALLED_SHARE = 0.1, 0.85
 # Each slice of texts is held against all words that the tokenizer knows, so slices are larger than usual.
 _SLICE_BYTES = 2**21
+# Both the executor and its worker hold a batch, so those of wide rows are kept far under the usual size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SEEDS_PER_STEP = 256
 _POOL_ROWS_PER_TASK = 100_000
 
 
+def _encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """A stored row for each document, with a `row_no`, its token `ids` and its entry for the index."""
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        ids, offsets = load_tokenizer(tokenizer_path).encode(batch["text"])
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        tokens = {"ids": cut_bytes(ids.astype("<u4"), 4 * offsets), "doc_tokens": np.diff(offsets)}
+        return {name: batch[name] for name in ("doc_id", "text_hash")} | tokens | index_entries(batch["text"])
+
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
+    columns = f"doc_id bigint, text_hash bigint, ids binary, doc_tokens bigint, {ENTRY_COLUMNS}"
+    encoded = map_texts(texts, encode, columns, _SLICE_BYTES)
+    return materialize(encoded.selectExpr("*", "monotonically_increasing_id() AS row_no"), **COMPACT)
+
+
+def _numbered(encoded: DataFrame) -> Lookup:
+    """The documents' sizes, with a `number` from the shortest up that depends on no partitioning."""
+    order = ["doc_tokens", "doc_id", "text_hash", "row_no"]
+    heads = Lookup.of(with_total_before(encoded.select(*order, "room"), order, "1", "number").drop(*order[1:3]))
+    if heads.n_rows > MAX_DOCUMENTS:
+        raise ValueError(f"{heads.n_rows} documents are more than the {MAX_DOCUMENTS} that an index can number")
+    return heads
+
+
 def _strongest_claims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document in a task's answers: the `query` with the strongest `claim` to it, which is the lowest.
 
@@ -149,17 +176,13 @@ def _wave(pool: _Pool, encoded: DataFrame, statistics: Statistics, turn: int, ta
     return pool.sized(union_all(runs))
 
 
-def _fill_in_turn(
-    batches: Iterable[pa.RecordBatch], statistics: Statistics, window: int, first_turn: int
-) -> Iterator[pa.RecordBatch]:
+def _fill_in_turn(pool: pa.Table, statistics: Statistics, window: int, first_turn: int) -> Iterator[pa.RecordBatch]:
     """The runs that empty a small, sorted pool. Open windows choose first, then cut documents, then the others."""
-    if not (batches := list(batches)):
-        return
-    pool, runs = pa.Table.from_batches(batches), []
     row_no, number, doc_tokens, left, filled = (
         pool[name].to_numpy().copy() for name in ("row_no", "number", "doc_tokens", "left", "filled")
     )
-    shards = list(invert(pool))
+    shards, runs = list(invert(pool)), []
+    release_memory()
     by_number = np.argsort(np.concatenate([shard.numbers for shard in shards]))
     waiting = np.lexsort((left == doc_tokens, filled == 0))
     steps = np.array_split(waiting, ceil(len(pool) / _SEEDS_PER_STEP))
@@ -192,7 +215,8 @@ def _retrieved(encoded: DataFrame, heads: Lookup, statistics: Statistics, window
         pool = pool.after(waves[-1])
     fill = partial(_fill_in_turn, statistics=statistics, window=window, first_turn=len(waves))
     last = pool.entries(encoded).repartition(1).sortWithinPartitions("number")
-    return union_all([*waves, materialize(last.mapInArrow(fill, ", ".join(f"{name} bigint" for name in _RUN)))])
+    columns = ", ".join(f"{name} bigint" for name in _RUN)
+    return union_all([*waves, materialize(map_loads(last, fill, columns, task_bytes=pool.room))])
 
 
 def _placed(runs: DataFrame, heads: DataFrame, window: int) -> DataFrame:
@@ -224,27 +248,12 @@ def pack_documents(
     A seed asks every shard for all its words, so the work grows with the square of the number of documents. A task
     holds about `task_bytes` of terms at a time, the last one twice that, and the caller holds only totals.
     """
-
-    def encode(batch: pa.RecordBatch) -> dict:
-        ids, offsets = load_tokenizer(tokenizer_path).encode(batch["text"])
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        tokens = {"ids": cut_bytes(ids.astype("<u4"), 4 * offsets), "doc_tokens": np.diff(offsets)}
-        return {name: batch[name] for name in ("doc_id", "text_hash")} | tokens | index_entries(batch["text"])
-
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", f"{TEXT} AS text")
-    columns = f"doc_id bigint, text_hash bigint, ids binary, doc_tokens bigint, {ENTRY_COLUMNS}"
-    encoded = map_texts(texts, encode, columns, _SLICE_BYTES).selectExpr("*", "monotonically_increasing_id() AS row_no")
-    encoded = materialize(encoded, **COMPACT)
-    order = ["doc_tokens", "doc_id", "text_hash", "row_no"]
-    heads, statistics = run_together(
-        documents.sparkSession,
-        lambda: Lookup.of(with_total_before(encoded.select(*order, "room"), order, "1", "number").drop(*order[1:3])),
-        lambda: Statistics.of(encoded, task_bytes),
-    )
-    if heads.n_rows > MAX_DOCUMENTS:
-        raise ValueError(f"{heads.n_rows} documents are more than the {MAX_DOCUMENTS} that an index can number")
-
-    runs = Lookup.of(_placed(_retrieved(encoded, heads, statistics, window, task_bytes), heads.table, window))
+    with default_settings(documents.sparkSession, _SMALL_BATCHES):
+        encoded = _encoded(documents, tokenizer_path, end_id)
+        heads, statistics = run_together(
+            documents.sparkSession, lambda: _numbered(encoded), lambda: Statistics.of(encoded, task_bytes)
+        )
+        runs = Lookup.of(_placed(_retrieved(encoded, heads, statistics, window, task_bytes), heads.table, window))
     first = f"greatest(run_start, number * {window})"
     return (
         encoded.join(runs.hinted, "row_no")
