@@ -38,11 +38,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def _add_to_isolated_session(spark: SparkSession, archive: Path) -> None:
-    """The tasks of such a session get only its own artifacts, and the workers beside the driver get no file at all."""
+    """The tasks of such a session get only its own artifacts, and none of the context's files."""
     name, source = (spark._jvm.java.io.File(str(path)).toPath() for path in (f"files/{archive.name}", archive))
     spark._jsparkSession.artifactManager().addArtifact(name, source, spark._jvm.scala.Option.empty(), False)
-    environment = spark.sparkContext.environment
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), str(archive)]))
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -58,6 +56,9 @@ def ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 modules.write(module, module.relative_to(package.parent))
         spark.sparkContext.addPyFile(str(archive))
+        # A streaming source runs in a process beside the driver, which does not look at added files.
+        environment = spark.sparkContext.environment
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), str(archive)]))
         if spark.conf.get("spark.sql.artifact.isolation.enabled") == "true":
             _add_to_isolated_session(spark, archive)
         _shipped_to.add(spark.sparkContext)
