@@ -26,12 +26,6 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its task, and would keep its largest use for good."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with a bounded amount of text."""
     ends, start = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0

@@ -18,18 +18,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import (
-    arrow_schema,
-    cut_bytes,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    release_memory,
-    text_function,
-    text_slices,
-)
+from sunfleet.llm.batches import arrow_schema, cut_bytes, offsets_of, ranges, raw_bytes, text_function, text_slices
 from sunfleet.llm.shared_tables import SharedTable
 from sunfleet.llm.text import MULTIPLIER, Characters, count_pairs, lower_case_table
+from sunfleet.llm.worker_memory import release_memory
 from sunfleet.operators.relational import summarize
 from sunfleet.session import ship_package, task_slots
 
@@ -48,7 +40,7 @@ _DOCUMENTS_PER_SHARD = 3072
 _MOST_VOCABULARIES = 12
 # A term that joins this share of all pairs of a query and a text is added faster by a matrix product.
 _COMMON_SHARE = 1 / 200
-_CELLS_PER_PRODUCT = 2**23
+_CELLS_PER_PRODUCT = 2**22
 _POSTINGS_PER_STEP = 2**15
 _QUERIES_PER_STEP = 256
 # Weights are whole multiples of this. They add up exactly to a score of 1,024, whichever shard computes it.
@@ -96,6 +88,7 @@ def map_loads(entries: DataFrame, compute: Callable[[pa.Table], Iterable], colum
             taken = offsets[-1]
 
     def compute_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for _, slices in groupby(numbered(batches), itemgetter(0)):
             yield from compute(pa.Table.from_batches([rows for _, rows in slices]))
             release_memory()

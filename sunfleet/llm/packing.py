@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sunfleet.llm.batches import TEXT, cut_bytes, map_texts, release_memory
+from sunfleet.llm.batches import TEXT, cut_bytes, map_texts
 from sunfleet.llm.bm25 import (
     ENTRY_COLUMNS,
     MAX_DOCUMENTS,
@@ -36,6 +36,7 @@ from sunfleet.llm.prefix_sums import with_total_before
 from sunfleet.llm.shared_tables import COMPACT
 from sunfleet.llm.text import scramble
 from sunfleet.llm.tokenizer import load_tokenizer
+from sunfleet.llm.worker_memory import release_memory
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize, union_all
 from sunfleet.session import default_settings, run_together, task_slots
@@ -53,7 +54,10 @@ _SETTLED_SHARE, _STALLED_SHARE = 0.1, 0.85
 # Each slice of texts is held against all words that the tokenizer knows, so slices are larger than usual.
 _SLICE_BYTES = 2**21
 # Both the executor and its worker hold a batch, so those of wide rows are kept far under the usual size.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 _SEEDS_PER_STEP = 256
 _POOL_ROWS_PER_TASK = 100_000
 

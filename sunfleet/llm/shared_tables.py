@@ -9,11 +9,18 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 
 from sunfleet import storage
+from sunfleet.llm.worker_memory import release_memory
 from sunfleet.workspace import new_folder
 
-COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-# Rows may take megabytes. Parquet would otherwise gather a hundred of them before it looks at their size.
-_WIDE_ROWS = {**COMPACT, "parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
+# Parquet options for tables of packed arrays, which no dictionary shortens.
+COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**23),
+    "parquet.page.size": str(2**18),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 class SharedTable(NamedTuple):
@@ -24,7 +31,7 @@ class SharedTable(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame) -> "SharedTable":
         path = new_folder(rows.sparkSession, "table")
-        rows.write.options(**_WIDE_ROWS).parquet(path)
+        rows.write.options(**COMPACT).parquet(path)
         return cls(storage.require(rows.sparkSession, path))
 
     def batches(self, n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -34,3 +41,4 @@ class SharedTable(NamedTuple):
             if part.base_name.startswith("part-"):
                 with pq.ParquetFile(part.path, filesystem=file_system, pre_buffer=False) as file:
                     yield from file.iter_batches(n_rows, use_threads=False)
+                release_memory()

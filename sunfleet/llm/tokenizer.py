@@ -15,6 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sunfleet.llm.batches import cut_bytes, offsets_of, raw_bytes
 from sunfleet.llm.text import all_characters
+from sunfleet.llm.worker_memory import kept_between_tasks
 
 # Common words turn up early, so a worker keeps the first ones that it sees, up to this size with their ids.
 _CACHE_BYTES = 24 * 2**20
@@ -125,7 +126,7 @@ class WordTokenizer:
         return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
 
-@cache
+@kept_between_tasks
 def load_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker, on one thread, since Spark already runs a worker for each core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
