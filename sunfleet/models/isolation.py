@@ -1,6 +1,7 @@
 """Finding the plants on whose rows a Spark computation fails, so that the others still get their results."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark import errors
 from pyspark.sql import DataFrame
@@ -25,6 +26,12 @@ _ERRORS_OF_VALUES = (
 )
 
 
+def _set_apart(data: TrainingData, plants: Lookup) -> TrainingData:
+    """Some plants with a copy of their rows, or Spark could apply a failing filter before it drops the others."""
+    own = data.only(plants)
+    return replace(own, rows=materialize(own.rows))
+
+
 def isolating_failures(data: TrainingData, compute: Callable[[TrainingData], DataFrame]) -> DataFrame:
     """The stored result of `compute`, in which a plant that makes it fail has only a row with the `error`.
 
@@ -40,7 +47,7 @@ def isolating_failures(data: TrainingData, compute: Callable[[TrainingData], Dat
             side = f"pmod(xxhash64(plant_id, {depth}), 2)"
             halves = [Lookup.of(suspects.plants.table.where(f"{side} = {half}")) for half in (0, 1)]
             if sum(half.n_rows for half in halves) > 1:
-                waiting += [(data.only(half), depth + 1) for half in halves if half.n_rows]
+                waiting += [(_set_apart(suspects, half), depth + 1) for half in halves if half.n_rows]
             elif (n_culprits := n_culprits + 1) <= MOST_CULPRITS:
                 results.append(suspects.plants.table.select("plant_id", F.lit(str(error).strip()).alias("error")))
             else:

@@ -53,9 +53,9 @@ class FragileBySpark(ModelFamily):
     name, grid = "fragile", [{}]
 
     def fit(self, data, tasks):
-        levels = data.training_rows.select("plant_id", "generation").distinct().join(tasks, "plant_id")
-        fails_to_fit = f"generation + 0 / (generation - {FAULTS.index('fit')})"
-        return levels.selectExpr(*TASK_KEYS, *Fragile.as_columns(level=f"array({fails_to_fit})"))
+        rows = data.training_rows.where(f"1 / (generation - {FAULTS.index('fit')}) != 0")
+        levels = rows.select("plant_id", "generation").distinct().join(tasks, "plant_id")
+        return levels.selectExpr(*TASK_KEYS, *Fragile.as_columns(level="array(generation)"))
 
 
 def fleet(spark, faults: dict[str, str]):
