@@ -4,7 +4,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from sunfleet.models.data import TrainingData
+from sunfleet.models.family import ModelFamily
+from sunfleet.models.search import ModelSearch
 from sunfleet.models.store import ModelStore
+from sunfleet.workspace import new_folder, scratch_scope
+from tests.builders import frame, numbered, sunny_hours
 
 N_MODELS, N_NODES = 200, 4000
 # Made up for the test: leaves only, with figures that do not compress.
@@ -26,3 +31,20 @@ def test_the_store_keeps_few_models_in_a_row_group(spark, tmp_path):
     assert sum(sizes) == N_MODELS
     assert max(sizes) < N_MODELS / 2
     assert store.load_all().models.rows.selectExpr("sum(size(nodes))").first()[0] == N_MODELS * N_NODES
+
+
+class Bulky(ModelFamily):
+    name, grid = "bulky", [{}]
+
+    def fit(self, data, tasks):
+        nodes = NODES.replace("plant_id", "part")
+        return tasks.repartition(1).selectExpr("*", f"explode(sequence(1, {N_MODELS})) AS part").selectExpr("*", nodes)
+
+
+def test_fitted_models_are_kept_few_to_a_row_group(spark):
+    data = TrainingData.build(frame(spark, "plant_hours", numbered(sunny_hours("plant", 30))))
+    with scratch_scope(spark):
+        folder = Path(new_folder(spark, "table").removeprefix("file:")).parent
+        assert ModelSearch(data, [Bulky()])._refitted.count() == N_MODELS
+        files = [file for file in folder.glob("*/part-*") if "nodes" in pq.read_schema(file).names]
+        assert max(models_per_row_group(files)) < N_MODELS / 2
