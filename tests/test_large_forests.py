@@ -33,3 +33,14 @@ def test_a_large_forest_is_loaded_a_few_trees_at_a_time():
     loaded, kept, most = traced(lambda: load_model(rows, ["a", "b"]))
     assert np.array_equal(loaded.leaf_values(matrix), forest.leaf_values(matrix))
     assert most < 1.3 * kept
+
+
+def test_a_few_rows_cost_no_copy_of_a_large_tree():
+    tree, matrix = full_tree(0, 18), np.random.rand(2, 20)
+    predicted, _, most = traced(lambda: TreeModel([tree]).predict(matrix))
+    for row, value in zip(matrix.T, predicted, strict=True):
+        at = 0
+        while tree.feature[at] != LEAF:
+            at = tree.left[at] if row[tree.feature[at]] <= tree.threshold[at] else tree.right[at]
+        assert value == tree.value[at]
+    assert most < 2 * len(tree.node)
