@@ -35,3 +35,12 @@ def test_a_hot_key_is_dealt_evenly_and_only_its_facts_are_repeated(rows, facts):
     dealt, repeated = split_hot_keys(rows, facts, ["key"], rows_per_chunk=100)
     assert dealt.groupBy("key", "chunk").count().selectExpr("max(count)").first()[0] < 140
     assert dict(repeated.groupBy("fact").count().collect()) == {1: 10, 2: 10, 3: 1, 4: 1, 5: 1}
+
+
+def test_heavy_facts_are_copied_only_once_for_each_core(spark):
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(600 * slots).selectExpr("id", "if(id % 2 = 0, 'heavy', 'light') AS key")
+    facts = spark.createDataFrame([("heavy", 10**7), ("light", 10)], "key string, n_nodes int")
+    dealt, repeated = split_hot_keys(rows, facts, ["key"], rows_per_chunk=100, weight="n_nodes")
+    assert dict(repeated.groupBy("key").count().collect()) == {"heavy": slots, "light": 3 * slots}
+    assert dealt.join(repeated, ["key", "chunk"]).count() == 600 * slots
