@@ -296,3 +296,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_merge_joins_only_the_delivered_plants_by_hour(spark, tmp_path, monkeypatch):
+    history = MergedHistory(spark, str(tmp_path), n_buckets=1)
+    history.load(frame(spark, "plant_hours", numbered([*sunny_hours("kept", 40), *sunny_hours("revised", 5)])))
+    delivery, joined = frame(spark, "plant_hours", numbered(sunny_hours("revised", 8))), []
+    join = type(delivery).join
+
+    def recording_join(rows, other, on=None, how=None):
+        if on == ["plant_id", "ts"]:
+            joined.extend([rows, other])
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(delivery), "join", recording_join)
+    assert rows_of(history.merge(delivery).table) == [("revised", 3, 5)]
+    assert max(side.count() for side in joined) == 8
+    assert rows_of(history.read().groupBy("plant_id").count()) == [("kept", 40), ("revised", 8)]
