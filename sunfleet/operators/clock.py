@@ -7,6 +7,9 @@ from sunfleet.functions.statistics import exact_variance, steady_mean
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 
+# Times that are not on the hour get days of their own, so a day has at most 24 of them.
+_DAY_START = "ts - hour(ts) * INTERVAL 1 HOUR"
+
 
 def _hourly_mean(rows: DataFrame, key: str, measure: str) -> DataFrame:
     crossed = " OR ".join(limit.crossed for limit in PHYSICAL_LIMITS if limit.measure == measure)
@@ -14,6 +17,18 @@ def _hourly_mean(rows: DataFrame, key: str, measure: str) -> DataFrame:
     return summarize(plausible, [key, "ts"], f"{steady_mean(measure)} AS {measure}")
 
 
+def _radiation_by_day(hours: DataFrame, max_shift: int) -> DataFrame:
+    """Each station's day as one list, `around`: its radiation from `max_shift` hours before it to as many after it."""
+    reach = f"sequence(int(floor((hour(ts) - {max_shift}) / 24)), int(floor((hour(ts) + {max_shift}) / 24)))"
+    days = summarize(
+        hours.selectExpr("*", f"explode({reach}) AS days_later"),
+        ["station_id", f"{_DAY_START} + 24 * days_later * INTERVAL 1 HOUR AS day_start"],
+        "map_from_entries(collect_list(struct(hour(ts) - 24 * days_later, radiation))) AS by_hour",
+    )
+    around = f"transform(sequence({-max_shift}, {23 + max_shift}), place -> try_element_at(by_hour, place)) AS around"
+    return days.selectExpr("station_id", "day_start", around)
+
+
 def offset_scan(solar: DataFrame, readings: DataFrame, choice: Lookup, max_shift: int = 6) -> DataFrame:
     """The correlation of each plant's generation with its station's radiation some `shift_hours` later.
 
@@ -23,16 +38,18 @@ def offset_scan(solar: DataFrame, readings: DataFrame, choice: Lookup, max_shift
     chosen = choice.select("plant_id", "station_id")
     generation = chosen.attach(_hourly_mean(solar, "plant_id", "generation"), ["plant_id"])
     needed = chosen.select("station_id").attach(readings, ["station_id"], "left_semi")
-    # No more stations are chosen than there are plants, so theirs is the cheaper side to repeat for each shift.
-    radiation = (
-        _hourly_mean(needed, "station_id", "radiation")
-        .selectExpr("*", shifts)
-        .selectExpr("station_id", "ts - shift_hours * INTERVAL 1 HOUR AS ts", "shift_hours", "radiation")
+    days = _radiation_by_day(_hourly_mean(needed, "station_id", "radiation"), max_shift)
+    # Spark would judge the days by the size of their compressed files, and gather them all for a broadcast.
+    pairs = (
+        generation.selectExpr("*", f"{_DAY_START} AS day_start")
+        .join(days.hint("merge"), ["station_id", "day_start"])
+        .selectExpr("*", f"posexplode(slice(around, hour(ts) + 1, {2 * max_shift + 1})) AS (place, radiation)")
+        .where("radiation IS NOT NULL")
     )
     spread = f"sqrt({exact_variance('generation')}) * sqrt({exact_variance('radiation')})"
     scores = summarize(
-        generation.join(radiation, ["station_id", "ts"]),
-        ["plant_id", "shift_hours"],
+        pairs,
+        ["plant_id", f"place - {max_shift} AS shift_hours"],
         "count(*) AS n_pairs",
         f"try_divide(covar_pop(generation, radiation), {spread}) AS correlation",
     )
