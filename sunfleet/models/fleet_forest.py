@@ -1,29 +1,37 @@
 """One forest for the whole fleet, so that plants too young for a model of their own get predictions too.
 
 Generation is divided by each plant's training peak, which lets plants of all sizes share the trees. This is a
-single large fit on all training rows, so it is left to Spark ML, which takes its thresholds from quantiles.
+single large fit on all training rows, with thresholds from quantiles. Spark ML caches some hundred bytes per row and
+reads them for every level, so a fleet that is too large for that is fitted from histograms instead.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunfleet import storage
 from sunfleet.columns import FEATURES
 from sunfleet.models.data import TrainingData
 from sunfleet.models.forests import SEED
+from sunfleet.models.histogram_forest import N_BINS, grow_histogram_forest
+from sunfleet.models.model import MODEL_SCHEMA, TreeModel, load_model
 from sunfleet.operators.features import compact, with_month_flags
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import summarize
+from sunfleet.operators.relational import conform, summarize
 from sunfleet.operators.scaling import scale
-from sunfleet.session import run_together
+from sunfleet.session import run_together, ship_package
+
+MAX_CACHED_ROWS = 2_000_000
 
-_MAX_BINS = 64
 _ROWS_PER_PARTITION = 100_000
 
 
@@ -31,21 +39,43 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.fillna(0, list(FEATURES)))
 
 
+def _with_prediction(rows: DataFrame, forest: RandomForestRegressionModel | TreeModel) -> DataFrame:
+    if not isinstance(forest, TreeModel):
+        return forest.transform(_with_vector(rows))
+
+    @F.arrow_udf("double")
+    def predicted(features: pa.Array) -> pa.Array:
+        return pa.array(forest.predict(np.array([values.to_numpy() for values in features.flatten()], np.float64)))
+
+    ship_package(rows.sparkSession)
+    return rows.fillna(0, list(FEATURES)).withColumn("prediction", predicted(F.struct(*FEATURES)))
+
+
 @dataclass(frozen=True)
 class FleetForest:
     """The forest, and the scaler, `n_train` and `peak` of the plants it serves. Without any there is no forest."""
 
-    forest: RandomForestRegressionModel | None
+    forest: RandomForestRegressionModel | TreeModel | None
     plants: Lookup
 
     @classmethod
-    def fit(cls, data: TrainingData, n_trees: int = 20, max_depth: int = 10, seed: int = SEED) -> FleetForest:
-        """Fit on the training rows of all plants whose peak is positive."""
+    def fit(
+        cls,
+        data: TrainingData,
+        n_trees: int = 20,
+        max_depth: int = 10,
+        seed: int = SEED,
+        max_cached_rows: int = MAX_CACHED_ROWS,
+    ) -> FleetForest:
+        """Fit on the training rows of all plants with a positive peak: from histograms if over `max_cached_rows`."""
         peaks = summarize(data.training_rows, ["plant_id"], "max(generation) AS peak").where("peak > 0")
         plants, measured = Lookup.measured(data.scalers.table.join(peaks, "plant_id"), "sum(n_train) AS n_train")
         if not plants.n_rows:
             return cls(None, plants)
         rows = plants.select("plant_id", "peak").attach(data.scaled_training_rows(), ["plant_id"])
+        if measured["n_train"] > max_cached_rows:
+            draws = rows.selectExpr("*", "generation / peak AS label", "xxhash64(plant_id, row_id) AS draw")
+            return cls(grow_histogram_forest(draws, FEATURES, n_trees, max_depth, seed), plants)
         # Spark ML draws its bootstrap by position. A layout that follows from the rows alone makes reruns agree.
         identity, n_partitions = ("plant_id", "row_id"), math.ceil(measured["n_train"] / _ROWS_PER_PARTITION)
         examples = (
@@ -54,7 +84,7 @@ class FleetForest:
             .sortWithinPartitions(*identity)
         )
         regressor = RandomForestRegressor(
-            numTrees=n_trees, maxDepth=max_depth, maxBins=_MAX_BINS, featureSubsetStrategy="all", seed=seed
+            numTrees=n_trees, maxDepth=max_depth, maxBins=N_BINS, featureSubsetStrategy="all", seed=seed
         )
         return cls(regressor.fit(_with_vector(with_month_flags(examples))), plants)
 
@@ -63,16 +93,24 @@ class FleetForest:
         served = self.plants.select("plant_id", "peak").attach(rows, ["plant_id"])
         if self.forest is None:
             return served.selectExpr(*rows.columns, "double(NULL) AS predicted")
-        shares = self.forest.transform(_with_vector(scale(with_month_flags(served), self.plants)))
+        shares = _with_prediction(scale(with_month_flags(served), self.plants), self.forest)
         return shares.selectExpr(*rows.columns, "prediction * peak AS predicted")
 
     def save(self, path: str) -> None:
-        writes = [lambda: self.plants.table.write.mode("overwrite").parquet(f"{path}/plants")]
-        if self.forest:
+        plants, spark, writes = self.plants.table.drop("trees_folder"), self.plants.table.sparkSession, []
+        if isinstance(self.forest, TreeModel):
+            # The plants name the folder of their trees, so no forest that was saved here earlier can pass for them.
+            folder = f"trees-{uuid.uuid4().hex}"
+            spark.createDataFrame(pa.table(self.forest.to_columns(FEATURES))).write.parquet(f"{path}/{folder}")
+            plants = plants.withColumn("trees_folder", F.lit(folder))
+        elif self.forest:
             writes.append(lambda: self.forest.write().overwrite().save(f"{path}/forest"))
-        run_together(self.plants.table.sparkSession, *writes)
+        run_together(spark, lambda: plants.write.mode("overwrite").parquet(f"{path}/plants"), *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FleetForest:
         plants = Lookup.of(spark.read.parquet(storage.require(spark, f"{path}/plants")))
+        if "trees_folder" in plants.table.columns:
+            trees = spark.read.parquet(f"{path}/{plants.table.first().trees_folder}")
+            return cls(load_model(conform(trees, MODEL_SCHEMA).toArrow(), FEATURES), plants)
         return cls(RandomForestRegressionModel.load(f"{path}/forest") if plants.n_rows else None, plants)
