@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from sunfleet.models.importance import _tree_shares
 from sunfleet.models.model import LEAF, TreeModel, Trees, load_model
 
 
@@ -44,3 +45,12 @@ def test_a_few_rows_cost_no_copy_of_a_large_tree():
             at = tree.left[at] if row[tree.feature[at]] <= tree.threshold[at] else tree.right[at]
         assert value == tree.value[at]
     assert most < 2 * len(tree.node)
+
+
+def test_importances_take_less_memory_than_a_batch_of_models():
+    trees = [full_tree(0, 13)._replace(impurity=1 / np.arange(1, 2**14)) for _ in range(64)]
+    keys = {"plant_id": list(map(str, range(64))), "model_name": ["forest"] * 64}
+    batch = pa.record_batch(keys | TreeModel(trees).to_columns(["a", "b"]))
+    shares, _, most = traced(lambda: pa.Table.from_batches(_tree_shares([batch])).to_pandas())
+    assert np.allclose(shares.groupby("plant_id").share.sum(), np.ones(64))
+    assert most < batch.nbytes / 4
