@@ -28,7 +28,7 @@ def _folders_of(plants: DataFrame | None) -> DataFrame | None:
 
 def write_csv_by_plant(rows: DataFrame, path: str) -> None:
     """Write rows to a new path as ``plant=<name>/part-*.csv``, each plant in time order."""
-    write_folders(_in_order(rows, TIME_ORDER), path, ["plant"], "csv")
+    write_folders(_in_order(rows, TIME_ORDER), path, ["plant"], "csv", is_sorted=True)
 
 
 class PlantFolders:
@@ -45,7 +45,7 @@ class PlantFolders:
 
         All of them change at once, and only after every task has succeeded.
         """
-        self.table.replace(_in_order(rows, order), _folders_of(rows), _folders_of(emptied))
+        self.table.replace(_in_order(rows, order), _folders_of(rows), _folders_of(emptied), is_sorted=True)
 
     def read(self, schema: str | StructType, plants: DataFrame | None = None) -> DataFrame:
         """The rows of all or some plants. A dataset that was never written is empty."""

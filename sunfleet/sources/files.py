@@ -16,7 +16,6 @@ from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -106,14 +105,6 @@ def _read_listed(folder: str, listing: DataFrame, range_bytes: int | None = None
     return listing.repartition(wide_partitions(spark), *listing.columns).mapInArrow(read, from_arrow_schema(schema))
 
 
-def _tasks_can_reach(location: str) -> bool:
-    try:
-        file_system, path = storage.resolve_in_task(location)
-        return file_system.get_file_info(path).type != FileType.NotFound
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _scanned_by_spark(spark: SparkSession, location: str) -> DataFrame:
     """The files of a location that Arrow cannot open. It is an error if Spark's scan would miss any of them."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location).where("length > 0")
@@ -139,7 +130,7 @@ class Delivery(NamedTuple):
         location = storage.require(spark, location)
         if location.endswith(".parquet"):
             return cls(spark.read.schema(FILES_SCHEMA).parquet(location))
-        if not _tasks_can_reach(location):
+        if not storage.tasks_can_reach(location):
             return cls(_scanned_by_spark(spark, location))
         if storage.is_folder(spark, location):
             return cls(list_folder(spark, location), location)
@@ -153,7 +144,7 @@ class Delivery(NamedTuple):
         location = storage.require(spark, location)
         if location.endswith(".parquet"):
             return cls(stream_parquet(spark, location, FILES_SCHEMA, pace.files_per_batch))
-        if not _tasks_can_reach(location):
+        if not storage.tasks_can_reach(location):
             raise UnreachableFilesError(f"only Spark can read {location}, and its streams miss empty and hidden files")
         return cls(watch_folder(spark, location, ledger, pace), location)
 
