@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunfleet import storage
 from sunfleet.session import ship_package
+from sunfleet.sinks import csv
 
 _ROW_GROUP_BYTES = 32 * 2**20
 # Spark reads a folder with this value as a null key.
@@ -39,6 +41,13 @@ def _write_parquet(file: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None
         writer.write_table(pa.Table.from_batches(held))
 
 
+def _write_lines(header: str, file: pa.NativeFile, parts: Iterator[pa.RecordBatch]) -> None:
+    file.write(f"{header}\n".encode())
+    for part in parts:
+        lines = pa.ListArray.from_arrays([0, len(part)], part["line"].cast(pa.binary()))
+        file.write(pc.binary_join(lines, b"\n")[0].as_py() + b"\n")
+
+
 def _stretches(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Cut batches wherever their key changes, and take it out of the rows."""
     for batch in batches:
@@ -64,12 +73,18 @@ def _write_files(
 
 
 def write_folder_files(rows: DataFrame, path: str, key: str, file_format: str) -> None:
-    """Write Parquet files to ``<path>/<key>=<value>``, where Arrow must reach them. Rows keep their order.
+    """Write Parquet or CSV files to ``<path>/<key>=<value>``, where Arrow must reach them. Rows keep their order.
 
     Each partition must be sorted by the key first, whose values must be text fit for folder names. A file is named
     after its partition once it is complete, so a task that is tried again replaces its own files and doubles no row.
     """
     spark, write = rows.sparkSession, _write_parquet
+    if file_format == "csv":
+        names = [name for name in rows.columns if name != key]
+        cells = F.struct(*(f"`{name}`" for name in names))
+        rows = rows.select(key, F.to_csv(cells, csv.WRITE_OPTIONS).alias("line"))
+        titles = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, names)), csv.WRITE_OPTIONS))
+        write = partial(_write_lines, titles.first()[0])
     ship_package(spark)
     write_files = partial(_write_files, storage.require(spark, path), key, file_format, write)
     rows.mapInArrow(write_files, "n_files bigint").write.format("noop").mode("append").save()

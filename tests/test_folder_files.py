@@ -8,6 +8,7 @@ import pytest
 from sunfleet.session import default_settings
 from sunfleet.sinks.folder_files import write_folder_files
 from sunfleet.sinks.plant_folders import PlantFolders
+from sunfleet.sinks.runs import write_folders
 from tests.builders import hour, tuples
 from tests.support import assert_same_rows
 
@@ -38,3 +39,16 @@ def test_a_write_that_is_tried_again_doubles_no_row(spark, rows, tmp_path):
     for _ in range(2):
         write_folder_files(keyed, str(tmp_path), "plant", "parquet")
     assert_same_rows(spark.read.schema(keyed.schema).parquet(str(tmp_path)), keyed)
+
+
+def test_csv_folders_hold_the_bytes_that_spark_would_write(spark, rows, tmp_path):
+    keyed = rows.selectExpr("*", "hex(plant_id) AS plant").coalesce(1).sortWithinPartitions("plant", "row_id")
+    with default_settings(spark, SMALL_BATCHES):
+        write_folders(keyed, str(tmp_path / "by_task"), ["plant"], "csv", is_sorted=True)
+    write_folders(keyed, str(tmp_path / "by_spark"), ["plant"], "csv")
+    by_task, by_spark = (
+        {file.parent.name: file.read_bytes() for file in (tmp_path / name).glob("*/*.csv")}
+        for name in ("by_task", "by_spark")
+    )
+    assert len(by_task) == 4
+    assert by_task == by_spark
