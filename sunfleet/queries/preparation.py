@@ -71,7 +71,7 @@ def prepare_fleet_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_on_own_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each candidate on its own hours, so that no hour is lost to a station that is not chosen."""
     match = FleetMatch(_inputs(spark, data_dir), MatchOptions(shared_hours=False))
-    preparation.write_datasets(match.datasets(), new_folder(spark, "prepared"))
+    preparation.write_datasets(materialize(match.datasets()), new_folder(spark, "prepared"))
     totals = summarize(
         match.hours,
         ["plant_id"],
