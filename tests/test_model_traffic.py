@@ -5,6 +5,7 @@ import pytest
 from sunfleet.models import level_wise
 from sunfleet.models.data import TrainingData
 from sunfleet.models.forests import DecisionTree
+from sunfleet.models.scoring import Scorer, data_scorer
 from sunfleet.models.search import ModelSearch
 from tests.builders import frame, numbered, sunny_hours
 from tests.support import assert_same_rows
@@ -31,3 +32,16 @@ def test_binned_nodes_that_fit_in_a_task_are_grown_there_to_the_same_trees(data,
     monkeypatch.setattr(level_wise, "best_splits", recording)
     assert_same_rows(nodes(500), expected)
     assert set(aggregated) == {"large"}
+
+
+def test_a_prediction_is_sent_only_the_figures_that_it_reads(data, monkeypatch):
+    models, sent, apply = ModelSearch(data, [DecisionTree([3])])._refitted, [], Scorer.apply
+
+    def recording(scorer, *arguments):
+        sent.append(scorer.models.selectExpr("inline(nodes)"))
+        return apply(scorer, *arguments)
+
+    expected = data_scorer(data, models).spread(data.test_rows, "row_id").select("plant_id", "row_id", "predicted")
+    monkeypatch.setattr(Scorer, "apply", recording)
+    assert_same_rows(data_scorer(data, models).predict(data.test_rows, "row_id"), expected)
+    assert sent[0].selectExpr("count(node_value) > 0", "count(weight)", "count(impurity)").first() == (True, 0, 0)
