@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sunfleet.session import wide_partitions
+from sunfleet.functions.times import hour_number
+from sunfleet.operators.lookup import Lookup
+from sunfleet.operators.relational import summarize
+from sunfleet.session import sorting_partitions, wide_partitions
 from sunfleet.sinks.runs import RunTable, write_folders
 
 # Plant codes hold slashes and accents, and some differ only by case or a trailing space. A folder is therefore
@@ -14,12 +17,40 @@ from sunfleet.sinks.runs import RunTable, write_folders
 FOLDER_NAME = "left(regexp_replace(plant_id, '[^A-Za-z0-9]+', '-'), 48) || '_' || hex(xxhash64(plant_id))"
 TIME_ORDER = ("ts", "row_id")
 
+# The hours of the years 1 to 9999 lie within this many of 1970.
+_HOUR_REACH = 2**27
 
-def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Tasks get ranges of equal size, so a large plant is written by many, and its files continue one another."""
-    ordering = [F.asc_nulls_last(name) for name in order]
-    ranges = rows.repartitionByRange(wide_partitions(rows.sparkSession), "plant_id", *ordering)
-    return ranges.selectExpr("*", f"{FOLDER_NAME} AS plant").sortWithinPartitions("plant", *ordering)
+
+def _coarse_order(rows: DataFrame, order: Sequence[str]) -> str:
+    """SQL for one number that ascends with a row's `plant_no` and, if the order starts with a time, with its hour."""
+    if not order or dict(rows.dtypes).get(order[0]) != "timestamp_ntz":
+        return "plant_no"
+    hour = f"greatest(least({hour_number(f'`{order[0]}`')}, {_HOUR_REACH - 1}), {-_HOUR_REACH})"
+    return f"plant_no * {2 * _HOUR_REACH} + {hour}"
+
+
+def _in_order(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their folder as `plant`, each plant's together and in order, and the distinct folders.
+
+    Tasks get ranges of equal size, so a large plant is written by many, and its files continue one another. A sort is
+    fast only where the first eight bytes of its key decide, and plant codes start alike. So the plants are numbered.
+    """
+    spark, n_lanes = rows.sparkSession, wide_partitions(rows.sparkSession)
+    lane = f"pmod(xxhash64(plant_id), {n_lanes})"
+    number = f"row_number() OVER (PARTITION BY {lane} ORDER BY plant_id) * {n_lanes}L + {lane} AS plant_no"
+    plants, measured = Lookup.measured(
+        summarize(rows, ["plant_id"], "count(*) AS n_rows").selectExpr("*", f"{FOLDER_NAME} AS plant", number),
+        "coalesce(sum(n_rows), 0) AS n_rows",
+    )
+    ordering = ["coarse_order", *map(F.asc_nulls_last, order)]
+    ordered = (
+        plants.select("plant_id", "plant", "plant_no")
+        .attach(rows, ["plant_id"], "left")
+        .selectExpr(*(f"`{name}`" for name in rows.columns), "plant", f"{_coarse_order(rows, order)} AS coarse_order")
+        .repartitionByRange(sorting_partitions(spark, measured["n_rows"]), *ordering)
+        .sortWithinPartitions(*ordering)
+    )
+    return ordered.drop("coarse_order"), plants.table.select("plant")
 
 
 def _folders_of(plants: DataFrame | None) -> DataFrame | None:
@@ -28,7 +59,7 @@ def _folders_of(plants: DataFrame | None) -> DataFrame | None:
 
 def write_csv_by_plant(rows: DataFrame, path: str) -> None:
     """Write rows to a new path as ``plant=<name>/part-*.csv``, each plant in time order."""
-    write_folders(_in_order(rows, TIME_ORDER), path, ["plant"], "csv", is_sorted=True)
+    write_folders(_in_order(rows, TIME_ORDER)[0], path, ["plant"], "csv", is_sorted=True)
 
 
 class PlantFolders:
@@ -45,7 +76,7 @@ class PlantFolders:
 
         All of them change at once, and only after every task has succeeded.
         """
-        self.table.replace(_in_order(rows, order), _folders_of(rows), _folders_of(emptied), is_sorted=True)
+        self.table.replace(*_in_order(rows, order), _folders_of(emptied), is_sorted=True)
 
     def read(self, schema: str | StructType, plants: DataFrame | None = None) -> DataFrame:
         """The rows of all or some plants. A dataset that was never written is empty."""

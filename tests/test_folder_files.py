@@ -52,3 +52,16 @@ def test_csv_folders_hold_the_bytes_that_spark_would_write(spark, rows, tmp_path
     )
     assert len(by_task) == 4
     assert by_task == by_spark
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sunfleet.session.ROWS_PER_SORT", 10)
+    times = [datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59), *map(hour, range(200)), datetime(9999, 12, 30), None]
+    rows = tuples(spark, SCHEMA, [(-n, "A", ts, None, 1.0) for n, ts in enumerate(times)] + [(1, None, None, "", 1.0)])
+    folders = PlantFolders(spark, str(tmp_path))
+    folders.replace(rows)
+    files = sorted(tmp_path.glob("run=*/plant=A_*/part-*"))
+    assert len(files) >= 20
+    written = [row_id for file in files for row_id in pq.ParquetFile(file).read()["row_id"].to_pylist()]
+    assert written == [-n for n in range(len(times))]
+    assert_same_rows(folders.read(SCHEMA), rows)
