@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -32,12 +33,41 @@ def unpack_days(days: pa.Array, n_values: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(days)), np.diff(offsets) // kind.itemsize), hours
 
 
+def key_numbers(keys: pa.RecordBatch) -> np.ndarray:
+    """For each row, the number of its key among the distinct ones, in the order in which they appear."""
+    numbers = np.zeros(len(keys), np.int64)
+    for column in keys.columns:
+        combined = numbers * len(keys) + column.dictionary_encode("encode").indices.to_numpy()
+        numbers = np.int64(pa.array(combined).dictionary_encode().indices)
+    return numbers
+
+
+def hours_later(times: pa.Array, n_hours: np.ndarray) -> pa.Array:
+    return pc.add(times, pa.array(n_hours.astype("m8[h]").astype("m8[us]")))
+
+
+def with_day_and_hour(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add the `hour` of each `ts`, and as `day_start` the time that lies that many whole hours before it."""
+    hour = pc.hour(rows["ts"])
+    return rows.append_column("hour", hour).append_column("day_start", hours_later(rows["ts"], -hour.to_numpy()))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in steps of about `n_rows`, which are cut only where the key changes."""
+    held = []
+    for step in (batch.slice(first, n_rows) for batch in batches for first in range(0, len(batch), n_rows)):
+        rows = pa.concat_batches([*held, step])
+        group = key_numbers(rows.select(keys))
+        start_of_last = int(np.searchsorted(group, group[-1]))
+        held = [rows.slice(start_of_last)]
+        if start_of_last:
+            yield rows.slice(0, start_of_last)
+    yield from held
+
+
 def _packed(keys: pa.RecordBatch, owner: np.ndarray, hours: np.ndarray) -> pa.RecordBatch:
     """The distinct keys in the order in which they appear, with the totals of the hours that their rows own."""
-    day = np.zeros(len(keys), np.int64)
-    for column in keys.columns:
-        combined = day * len(keys) + column.dictionary_encode("encode").indices.to_numpy()
-        day = np.int64(pa.array(combined).dictionary_encode().indices)
+    day = key_numbers(keys)
     cell = day[owner] * HOURS_PER_DAY + hours["hour"]
     order = np.argsort(cell, kind="stable")
     starts = np.flatnonzero(np.diff(cell[order], prepend=-1))

@@ -3,19 +3,29 @@
 An hour that one candidate station lacks is lost to every plant near it, so a repaired feed gives longer datasets.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sunfleet.columns import PHYSICAL_LIMITS, WEATHER_FEATURES
+from sunfleet.operators.day_totals import HOURS_PER_DAY, hours_later, key_numbers, whole_groups, with_day_and_hour
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.nearest import N_STATIONS, StationIndex
-from sunfleet.operators.relational import latest_rows, summarize, union_all, with_columns
-from sunfleet.session import run_together, wide_partitions
-from sunfleet.workspace import materialize
+from sunfleet.operators.relational import summarize, union_all, with_columns
+from sunfleet.session import run_together, ship_package, sorting_partitions, wide_partitions
 
 # A neighbor that is nearer than this, or at the same spot, weighs as if it were this far away.
 _LEAST_DISTANCE_KM = 1
-_HOUR = ["station_id", "ts"]
-_TIMES_PER_BLOCK = 1024
+_DAY = ["station_id", "day_start"]
+_ARRIVAL = ["received_at", "reading_id"]
+# What a station's neighbors get to see of its readings.
+_SHARED = ["hour", *_ARRIVAL, *WEATHER_FEATURES]
+_DAYS_PER_BLOCK = 1024
+_PARTS_PER_STEP = 4096
 
 
 def neighbor_weights(stations: DataFrame, n_neighbors: int = N_STATIONS) -> Lookup:
@@ -32,13 +42,74 @@ def _usable(measure: str) -> str:
     return f"if({crossed}, NULL, {measure})"
 
 
-def _all_hours(stations: Lookup, readings: DataFrame) -> DataFrame:
-    """Each station at every time that any has read. The times travel in blocks, each of which a station asks for."""
-    times = Lookup.of(readings.select("ts").distinct())
-    n_blocks = times.n_rows // _TIMES_PER_BLOCK + 1
+def _all_days(stations: Lookup, days: Lookup) -> DataFrame:
+    """Each station on each of some days. The days travel in blocks, each of which a station asks for."""
+    n_blocks = days.n_rows // _DAYS_PER_BLOCK + 1
     asked = stations.table.selectExpr("station_id", f"explode(sequence(0L, {n_blocks - 1}L)) AS block")
-    spread = asked.repartition(wide_partitions(readings.sparkSession), "station_id", "block")
-    return times.select("ts", f"pmod(xxhash64(ts), {n_blocks}) AS block").attach(spread, ["block"]).drop("block")
+    spread = asked.repartition(wide_partitions(asked.sparkSession), "station_id", "block")
+    return days.select("*", f"pmod(xxhash64(day_start), {n_blocks}) AS block").attach(spread, ["block"]).drop("block")
+
+
+def _reported_days(readings: DataFrame) -> Lookup:
+    """Each `day_start` on which any station has read, with a bit for each hour that is `wanted` of them all."""
+    times, day_start = readings.select("ts").distinct(), "ts - hour(ts) * INTERVAL 1 HOUR AS day_start"
+    return Lookup.of(summarize(times, [day_start], "bit_or(shiftleft(1, hour(ts))) AS wanted"))
+
+
+def _latest(day: np.ndarray, readings: pa.RecordBatch) -> np.ndarray:
+    """The place of the last received reading of each hour, in the order of the days' numbers and the hours."""
+    cell = day * HOURS_PER_DAY + readings["hour"].to_numpy()
+    keys = readings.select(_ARRIVAL).add_column(0, "cell", pa.array(cell))
+    ascending = [(name, "ascending") for name in keys.column_names]
+    order = np.int64(pc.sort_indices(keys, ascending, null_placement="at_start"))
+    return order[np.diff(cell[order], append=-1) != 0]
+
+
+def _pack_days(private: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's part of each station's day. It has one reading per hour, so repeats shrink before the shuffle."""
+    for rows in map(with_day_and_hour, filter(len, batches)):
+        day = key_numbers(rows.select(_DAY))
+        kept = _latest(day, rows)
+        rows, offsets = rows.take(kept), np.int32(np.searchsorted(day[kept], np.arange(day.max() + 2)))
+        parts = rows.select(_DAY).take(offsets[:-1])
+        for name, columns in (("shared", _SHARED), ("private", private)):
+            parts = parts.append_column(name, pa.ListArray.from_arrays(offsets, rows.select(columns).to_struct_array()))
+        yield parts
+
+
+def _weighted_means(cell: np.ndarray, values: np.ndarray, weight: np.ndarray, n_cells: int) -> np.ndarray:
+    """Each cell's mean, which stays within its values. What lacks a value or a weight is left out; NaN if all is."""
+    counts = ~np.isnan(values * weight)
+    cell, values, weight = cell[counts], values[counts], weight[counts]
+    low, high = np.full(n_cells, np.inf), np.full(n_cells, -np.inf)
+    np.minimum.at(low, cell, values)
+    np.maximum.at(high, cell, values)
+    with np.errstate(invalid="ignore"):
+        return np.clip(np.bincount(cell, weight * values, n_cells) / np.bincount(cell, weight, n_cells), low, high)
+
+
+def _unpack_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted parts of days to their `wanted` hours, each with its own reading and a ``<measure>_lent``."""
+    for parts in whole_groups(batches, _DAY, _PARTS_PER_STEP):
+        shared, private = (pa.RecordBatch.from_struct_array(parts[name].flatten()) for name in ("shared", "private"))
+        day, source = key_numbers(parts.select(_DAY)), key_numbers(parts.select([*_DAY, "lender"]))
+        part = np.repeat(np.arange(len(parts)), pc.list_value_length(parts["shared"]))
+        kept = _latest(source[part], shared)
+        cell = day[part[kept]] * HOURS_PER_DAY + shared["hour"].to_numpy()[kept]
+        weight = parts["weight"].to_numpy(zero_copy_only=False)[part]
+        places, is_own = np.full((day[-1] + 1) * HOURS_PER_DAY, -1), np.isnan(weight)
+        places[cell[is_own[kept]]] = (np.cumsum(is_own) - 1)[kept[is_own[kept]]]
+
+        asking, hour = np.nonzero(parts["wanted"].fill_null(0).to_numpy()[:, None] >> np.arange(HOURS_PER_DAY) & 1)
+        asked, wanted = parts.select(_DAY).take(asking), day[asking] * HOURS_PER_DAY + hour
+        own, sides = pa.array(places[wanted], mask=places[wanted] < 0), (shared.filter(is_own), private)
+        columns = {name: side[name].take(own) for side in sides for name in side.column_names}
+        columns |= {"ts": hours_later(asked["day_start"], hour), "station_id": asked["station_id"]}
+        for name in WEATHER_FEATURES:
+            values = shared[name].to_numpy(zero_copy_only=False)
+            means = _weighted_means(cell, values[kept], weight[kept], len(places))
+            columns[f"{name}_lent"] = pa.array(means[wanted], from_pandas=True)
+        yield pa.record_batch(columns)
 
 
 def repair_weather(readings: DataFrame, stations: DataFrame, n_neighbors: int = N_STATIONS) -> DataFrame:
@@ -46,28 +117,35 @@ def repair_weather(readings: DataFrame, stations: DataFrame, n_neighbors: int =
 
     Of several readings of one hour the last received counts. Radiation, temperature and humidity that are missing or
     physically impossible become the weighted mean of the neighbors' usable values, or null. Filled values never fill
-    others, and all other columns stay as they are.
+    others, and all other columns stay as they are. Readings are shuffled once, a station's day to a row.
     """
-    stations = Lookup.of(stations.select("station_id", "lat", "lon"))
-
-    def usable_readings() -> DataFrame:
-        known = stations.select("station_id").attach(readings.where("ts IS NOT NULL"), ["station_id"], "left_semi")
-        latest = latest_rows(known, _HOUR, ["received_at", "reading_id"])
-        return materialize(with_columns(latest, {name: _usable(name) for name in WEATHER_FEATURES}))
-
-    own, weights = run_together(
-        readings.sparkSession, usable_readings, lambda: neighbor_weights(stations.table, n_neighbors)
+    spark, stations = readings.sparkSession, Lookup.of(stations.select("station_id", "lat", "lon"))
+    known = stations.select("station_id").attach(readings.where("ts IS NOT NULL"), ["station_id"], "left_semi")
+    days, weights = run_together(
+        spark, lambda: _reported_days(known), lambda: neighbor_weights(stations.table, n_neighbors)
     )
-    lent = weights.attach(own, ["station_id"]).selectExpr(
-        "needy AS station_id", "ts", "weight", *(f"{name} AS {name}_lent" for name in WEATHER_FEATURES)
+    usable = with_columns(known, {name: _usable(name) for name in WEATHER_FEATURES})
+    private = [name for name in usable.columns if name not in ("station_id", *_SHARED)]
+    lists, typed = {"shared": _SHARED, "private": private}, usable.selectExpr("*", "0L AS hour", "ts AS day_start")
+    packed = typed.selectExpr(*_DAY, *(f"array(struct({', '.join(own)})) AS {name}" for name, own in lists.items()))
+    means = (f"0D AS {name}_lent" for name in WEATHER_FEATURES)
+    unpacked = typed.selectExpr(*_SHARED, *private, "station_id", *means)
+
+    ship_package(spark)
+    own = usable.mapInArrow(partial(_pack_days, private), packed.schema.toNullable())
+    receivers = Lookup.of(union_all([weights.table, stations.table.selectExpr("station_id", "station_id AS needy")]))
+    sent = receivers.attach(own, ["station_id"]).selectExpr(
+        "* EXCEPT (needy, station_id, private)",
+        "needy AS station_id",
+        "station_id AS lender",
+        "if(weight IS NULL, private, array()) AS private",
     )
-    mean = "try_divide(sum(weight * {0}), sum(if({0} IS NULL, 0, weight)))"
-    within_values = f"least(greatest({mean}, min({{0}})), max({{0}})) AS {{0}}"
-    hours = summarize(
-        union_all([own, lent, _all_hours(stations, own)]),
-        _HOUR,
-        *(f"max({name}) AS {name}" for name in own.columns if name not in _HOUR),
-        *(within_values.format(f"{name}_lent") for name in WEATHER_FEATURES),
+    asked = _all_days(stations, days).selectExpr("*", *(f"array() AS {name}" for name in lists))
+    hours = (
+        union_all([sent, asked])
+        .repartition(sorting_partitions(spark, stations.n_rows * days.n_rows * HOURS_PER_DAY), *_DAY)
+        .sortWithinPartitions(*_DAY, "lender")
+        .mapInArrow(_unpack_days, unpacked.schema.toNullable())
     )
     fills = ", ".join(f"if({name} IS NULL AND {name}_lent IS NOT NULL, '{name}', NULL)" for name in WEATHER_FEATURES)
     repairs = {name: f"coalesce({name}, {name}_lent)" for name in WEATHER_FEATURES}
