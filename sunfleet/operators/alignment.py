@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sunfleet.columns import JUDGED_MEASURES, PREPARED_MEASURES
-from sunfleet.operators.day_totals import HOURS_PER_DAY, totals_by_day, unpack_days
+from sunfleet.operators.day_totals import HOURS_PER_DAY, key_numbers, totals_by_day, unpack_days, whole_groups
 from sunfleet.operators.lookup import Lookup
 from sunfleet.operators.relational import summarize
 from sunfleet.session import wide_partitions
@@ -26,6 +26,7 @@ STATION_HOUR = ["station_id", "year", "ts"]
 PLANT_HOUR = ["plant_id", "year", "ts"]
 
 _SOLAR_VALUES = ("generation", "generation IS NOT NULL")
+_PLANT_DAY = ["plant_id", "day_start", "year"]
 _DAYS_PER_STEP = 512
 
 # How many of the plant's candidates take part in the row's year.
@@ -83,18 +84,29 @@ def plants_with_weather(candidates: Lookup, readings: DataFrame, shared_only: bo
     return counted.where("size(present) = n_reporting").select("plant_id")
 
 
-def _candidate_days(plant_days: DataFrame, station_days: DataFrame, candidates: Lookup, ranks: range) -> DataFrame:
-    """Each plant's day with the hours of all its candidates beside it, packed as ``day_<rank>``."""
+def _candidate_days(plant_days: DataFrame, station_days: DataFrame, candidates: Lookup) -> DataFrame:
+    """Each plant's day with the same day of each of its candidates, in rows that follow one another."""
     stations = candidates.select("plant_id", "station_rank", "station_id", "reported_years", "may_join")
-    pairs = stations.attach(plant_days, ["plant_id"]).join(station_days, ["station_id", "day_start"])
-    return summarize(
-        pairs.repartition(wide_partitions(pairs.sparkSession), "plant_id", "day_start"),
-        ["plant_id", "day_start", "year", "may_join", f"{_N_REPORTING} AS n_reporting"],
-        "first(solar_hours) AS solar_hours",
-        *(f"first(if(station_rank = {rank}, weather_hours, NULL), true) AS day_{rank}" for rank in ranks),
+    return (
+        plant_days.join(stations.hinted, "plant_id")
+        .join(station_days, ["station_id", "day_start"])
+        .selectExpr("* EXCEPT (station_id, reported_years)", f"{_N_REPORTING} AS n_reporting")
+        .repartition(wide_partitions(plant_days.sparkSession), "plant_id", "day_start")
+        .sortWithinPartitions(*_PLANT_DAY)
     )
 
 
+def _beside_their_plant(pairs: pa.RecordBatch, ranks: range) -> pa.RecordBatch:
+    """From rows of `_candidate_days` to one per plant's day, with the hours of its candidates as ``day_<rank>``."""
+    day = key_numbers(pairs.select(_PLANT_DAY))
+    places = np.full((len(ranks), day[-1] + 1), -1)
+    places[pairs["station_rank"].to_numpy(), day] = np.arange(len(pairs))
+    days = pairs.drop_columns("weather_hours").take(places.max(axis=0))
+    for rank, place in zip(ranks, places, strict=True):
+        days = days.append_column(f"day_{rank}", pairs["weather_hours"].take(pa.array(place, mask=place < 0)))
+    return days
+
+
 def _weather_at(station_days: pa.Array, day: np.ndarray, hour: np.ndarray) -> np.ndarray:
     """The totals at some hours of some packed days. An hour without readings has zeros."""
     owner, hours = unpack_days(station_days, len(JUDGED_MEASURES))
@@ -110,11 +122,11 @@ def _lists(fields: dict, owner: np.ndarray, is_kept: np.ndarray, n_lists: int) -
 
 
 def _match_days(days: pa.RecordBatch, ranks: range, shared_only: bool) -> pa.RecordBatch:
-    """For rows of `_candidate_days`: the `hours` that any candidate reports, and the `candidates` with their sums."""
+    """For plants' days: the `hours` that any candidate reports, and the `candidates` with their sums."""
     day, solar = unpack_days(days["solar_hours"], len(_SOLAR_VALUES))
     weather = np.stack([_weather_at(days[f"day_{rank}"], day, solar["hour"]) for rank in ranks], axis=1)
     may_join, n_reporting = (days[name].to_numpy(zero_copy_only=False)[day] for name in ("may_join", "n_reporting"))
-    is_present, weight = weather["n_rows"] > 0, np.float64(solar["n_rows"])[:, None]
+    is_present, weight = weather["n_rows"] > 0, solar["n_rows"].astype(np.float64)[:, None]
     is_joined = may_join & (is_present.sum(axis=1) == n_reporting) if shared_only else may_join
     if shared_only:
         own = np.maximum(weather["n_rows"], 1.0)
@@ -152,9 +164,8 @@ def _match_days(days: pa.RecordBatch, ranks: range, shared_only: bool) -> pa.Rec
 
 
 def _match_batches(ranks: range, shared_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for days in batches:
-        for first in range(0, len(days), _DAYS_PER_STEP):
-            yield _match_days(days.slice(first, _DAYS_PER_STEP), ranks, shared_only)
+    for pairs in whole_groups(batches, _PLANT_DAY, _DAYS_PER_STEP * len(ranks)):
+        yield _match_days(_beside_their_plant(pairs, ranks), ranks, shared_only)
 
 
 class MatchedHours:
@@ -176,7 +187,7 @@ class MatchedHours:
         self.ranks, self.shared_only = range(k), shared_only
         plant_days = totals_by_day(solar, ["plant_id"], _SOLAR_VALUES, "solar_hours")
         station_days = totals_by_day(readings, ["station_id", "year"], JUDGED_MEASURES, "weather_hours")
-        days = _candidate_days(plant_days, station_days, candidates, self.ranks)
+        days = _candidate_days(plant_days, station_days, candidates)
         plant, year, time = (days.schema[name].dataType.simpleString() for name in ("plant_id", "year", "day_start"))
         weather = ", ".join(f"n_readings_{rank} bigint, has_radiation_{rank} boolean" for rank in self.ranks)
         hours = f"ts {time}, n_solar bigint, n_values bigint, generation double, is_joined boolean, {weather}"
