@@ -1,6 +1,6 @@
 """Generation workbooks: one row per meter and hour, for plants of all energy sources."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -43,16 +43,26 @@ class SheetLayout:
     header_row: int = 15
 
 
-def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[dict]:
-    positions = {}
+def _table_rows(content: bytes, layout: SheetLayout) -> Iterator[tuple]:
+    """The rows under the titles, with the fields of `_CELLS` that follow the path."""
+    positions = []
     for row_number, texts in sheet_rows(content, layout.sheet_number):
         if row_number == layout.header_row:
             leftmost = {title: column for column, title in sorted(texts.items(), reverse=True)}
-            positions = {name: leftmost[title] for name, title in SHEET_COLUMNS.items() if title in leftmost}
-        elif "energy_source" in positions:
-            yield {"sheet_row": row_number} | {name: texts.get(column) for name, column in positions.items()}
-    if "energy_source" not in positions:
-        yield {"reason": "no_source_column"}
+            has_source = SHEET_COLUMNS["energy_source"] in leftmost
+            positions = [leftmost.get(title) for title in SHEET_COLUMNS.values()] if has_source else []
+        elif positions:
+            yield None, row_number, *map(texts.get, positions)
+    if not positions:
+        yield _fault("no_source_column")
+
+
+def _fault(reason: str) -> tuple:
+    return reason, None, *(None for _ in SHEET_COLUMNS)
+
+
+def _as_batch(path: str, rows: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([[path] * len(rows), *zip(*rows, strict=True)], schema=_CELLS)
 
 
 def _unpack_file(path: str, content: bytes | None, layout: SheetLayout) -> list[pa.RecordBatch]:
@@ -63,8 +73,7 @@ def _unpack_file(path: str, content: bytes | None, layout: SheetLayout) -> list[
         reason = "unreadable" if content is None else "empty"
     else:
         try:
-            parts = batched(_table_rows(content, layout), _ROWS_PER_BATCH)
-            return [pa.RecordBatch.from_pylist(list(rows), _CELLS) for rows in parts]
+            return [_as_batch(path, rows) for rows in batched(_table_rows(content, layout), _ROWS_PER_BATCH)]
         except MissingSheetError:
             reason = "too_few_sheets"
         except MemoryError:
@@ -72,14 +81,21 @@ def _unpack_file(path: str, content: bytes | None, layout: SheetLayout) -> list[
         except Exception:
             # Damage surfaces as any of a dozen errors from the zip, compression and XML layers.
             reason = "not_workbook"
-    return [pa.RecordBatch.from_pylist([{"reason": reason}], _CELLS)]
+    return [_as_batch(path, [_fault(reason)])]
 
 
 def _unpack(layout: SheetLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of small files are handed on together, since each batch has a cost of its own."""
+    held, n_held = [], 0
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["file_bytes"], strict=True):
             for rows in _unpack_file(path.as_py(), content.as_py(), layout):
-                yield rows.set_column(0, "file_path", pa.repeat(path, len(rows)))
+                held.append(rows)
+                n_held += len(rows)
+                if n_held >= _ROWS_PER_BATCH:
+                    yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                    held, n_held = [], 0
+    yield from pa.Table.from_batches(held, _CELLS).combine_chunks().to_batches()
 
 
 def solar_cells(cells: DataFrame, energy_source: str = SOLAR_SOURCE) -> DataFrame:
