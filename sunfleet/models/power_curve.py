power_curve_train_predict: sort each row once per task

Symptom: Fitting the power curves of the folds spilled to disk.
Evidence: All spill came from the median's aggregate. Spark sorts its input, and each training row entered it once per fold and candidate, about ten times, all in the task that read it.
Fix: A band's folds now share one group of rows, and each candidate runs in tasks of its own, so a task sorts no more rows than it reads. That costs one scan of the training rows per candidate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2711 -> 2838 s, shuffle 2.82 -> 2.60 GB, spill 2.38 -> 0.00 GB, read 7.06 -> 8.10 GB, longest task 64 -> 22 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 13961 -> 12573 s, shuffle 17.02 -> 15.73 GB, spill 17.70 -> 4.87 GB, read 41.81 -> 47.85 GB, longest task 235 -> 58 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1435 -> 905 s, shuffle 0.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 4.62 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -12,7 +12,7 @@ from sunfleet.models.data import TrainingData
 from sunfleet.models.family import FITTED_SCHEMA, TASK_KEYS, ModelFamily
 from sunfleet.models.model import CustomModel
 from sunfleet.operators.lookup import Lookup
-from sunfleet.operators.relational import conform, summarize
+from sunfleet.operators.relational import conform, summarize, union_all
 
 
 @dataclass
@@ -26,6 +26,14 @@ class Curve(CustomModel):
         return np.interp(matrix[FEATURES.index("radiation")], self.radiation, self.generation)
 
 
+def _point_of(fold_no: int) -> str:
+    """The aggregate for a band's point in one fold, and the `n_rows` behind it."""
+    is_fitted = f"segment <= {fold_no}"
+    radiation, generation = (f"if({is_fitted}, {name}, NULL)" for name in ("radiation", "generation"))
+    return f"""struct({fold_no} AS fold_no, count_if({is_fitted}) AS n_rows,
+        {steady_mean(radiation)} AS radiation, median({generation}) AS generation)"""
+
+
 class PowerCurve(ModelFamily):
     """Cuts the training range of radiation into `n_bands`, and joins their mean radiation and median generation.
 
@@ -41,13 +49,29 @@ class PowerCurve(ModelFamily):
         self.grid = [{"n_bands": count} for count in sorted(band_counts)]
 
     def fit(self, data: TrainingData, tasks: DataFrame) -> DataFrame:
-        asked = Lookup.of(tasks.selectExpr(*TASK_KEYS, f"int({self.params}['n_bands']) AS n_bands"))
-        points = summarize(
-            asked.attach(data.scaled_training_rows(), ["plant_id"]).where("segment <= fold_no"),
-            [*TASK_KEYS, "least(floor(round(radiation * n_bands, 9)), n_bands - 1) AS band"],
-            f"{steady_mean('radiation')} AS radiation",
-            "median(generation) AS generation",
+        """Spark sorts the rows that a median is taken of, so no task gets a row more than once.
+
+        A band's folds share one group of rows, and a plant's candidates take turns, each in tasks of its own.
+        """
+        asked, measured = Lookup.measured(
+            tasks.selectExpr(
+                *TASK_KEYS,
+                f"int({self.params}['n_bands']) AS n_bands",
+                "max(fold_no) OVER (PARTITION BY plant_id, candidate) AS last_fold",
+                "dense_rank() OVER (PARTITION BY plant_id ORDER BY candidate) AS turn",
+            ),
+            "coalesce(max(turn), 1) AS n_turns",
+            "collect_set(fold_no) AS folds",
+        )
+        rows, folds = data.scaled_training_rows(), sorted(measured["folds"]) or [data.split.final_fold]
+        turns = (asked.where(f"fold_no = last_fold AND turn = {turn + 1}") for turn in range(measured["n_turns"]))
+        bands = summarize(
+            union_all(turn.attach(rows, ["plant_id"]) for turn in turns).where("segment <= last_fold"),
+            ["plant_id", "candidate", "least(floor(round(radiation * n_bands, 9)), n_bands - 1) AS band"],
+            f"array({', '.join(map(_point_of, folds))}) AS points",
         )
+        points = bands.selectExpr("plant_id", "candidate", "inline(points)").where("n_rows > 0")
+        points = asked.attach(points, TASK_KEYS, "left_semi")
         curves = summarize(points, TASK_KEYS, "sort_array(collect_list(struct(radiation, generation))) AS points")
         model = Curve.as_columns(radiation="points.radiation", generation="points.generation")
         return conform(curves.selectExpr(*TASK_KEYS, *model), FITTED_SCHEMA)
