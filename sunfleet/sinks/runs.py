merge_prepared_hours: load an empty history in one pass

Symptom: Loading a history and merging a small delivery into it read nearly six times the rows of the input.
Evidence: The first load staged a copy of the whole history and scanned it three times, for its plants, its parts and the write. That was 32.5 of 70.7 million rows read, with nothing stored to merge them with.
Fix: An empty history is written directly, and its catalog is made from the folders that were written. Later loads and merges are staged as before.
Effect: at 1 GB of input CPU 2203 -> 1781 s, shuffle 9.88 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.71 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 10769 -> 8063 s, shuffle 65.63 -> 65.26 GB, spill 0.43 -> 0.43 GB, read 27.73 -> 17.57 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2094 -> 1400 s, shuffle 8.23 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.42 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -139,6 +139,24 @@ class RunTable:
                 lambda: catalog.hint("rebalance").write.parquet(f"{self.path}/_catalogs/{run}"),
             )
 
+    def fill(self, rows: DataFrame) -> None:
+        """Give an empty table its rows, in one pass over them. Their parts are then listed, so there must be few."""
+        with self.runs.publishing() as run:
+            if not self.catalog().isEmpty():
+                raise ConcurrentRunError(f"another run has already filled {self.path}; run this one again")
+            write_folders(rows, f"{self.path}/run={run}", self.keys, self.file_format)
+            folders = [f"run={run}"]
+            for key in self.keys:
+                folders = [
+                    f"{folder}/{name}"
+                    for folder in folders
+                    for name in storage.names_in(self.spark, f"{self.path}/{folder}")
+                    if name.startswith(f"{key}=")
+                ]
+            places = [[name.partition("=")[2] for name in folder.split("/")] for folder in folders]
+            catalog = self.spark.createDataFrame(places, self._places).select(*self.keys, "run")
+            catalog.coalesce(1).write.parquet(f"{self.path}/_catalogs/{run}")
+
     def _scan(self, schema: str | StructType, folders: Sequence[str]) -> DataFrame:
         schema = f"{schema if isinstance(schema, str) else schema.toNullable().toDDL()}, {self._places}"
         if not folders:
